@@ -1,0 +1,57 @@
+"""Listings and small notes on any storage that Spark can read."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. Table data never passes through here."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._locate().getFileSystem(configuration)
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._locate(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """What lies directly in the folder, or in its subfolder ``name``; nothing if that is absent."""
+        if not self.exists(name):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._locate(name))]
+
+    def write_note(self, name: str, note: dict[str, Any]) -> None:
+        stream = self._files.create(self._locate(name), True)
+        try:
+            stream.write(json.dumps(note).encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> dict[str, Any] | None:
+        """The note, or ``None`` if it is absent or its writer stopped halfway."""
+        path = self._locate(name)
+        if not self._files.exists(path):
+            return None
+        stream = self._files.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        except ValueError:
+            return None
+        finally:
+            stream.close()
+
+    def create_temporary(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._locate())
+        self._files.deleteOnExit(self._locate())
+
+    def _locate(self, name: str = ""):
+        return self._to_path(f"{self.path}/{name}")
