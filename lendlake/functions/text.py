@@ -46,10 +46,7 @@ def replace_sentinel(text: Column, replacements: Mapping[str, str]) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower the letters A to Z only, so that no other script folds into an ASCII name."""
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def pack_texts(texts: Sequence[Column]) -> Column:

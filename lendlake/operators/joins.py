@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.rows import quoted, union_all
+from lendlake.operators.rows import quoted
 
 _ROUTE = "_route"
 
@@ -68,38 +68,3 @@ def spine_left_join(
     for side in sorted(renamed, key=lambda df: len(df.columns)):
         spine = skew_join(spine, side, keys, "left")
     return spine.selectExpr(*map(quoted, columns))
-
-
-def timeline(histories: Mapping[str, DataFrame], key: str, time: str) -> DataFrame:
-    """What was known about each ``key``, as periods from ``valid_from`` until ``valid_to``.
-
-    Each history contributes a struct column under its name: its latest row so far, ``time`` first.
-    Of several rows with the same time the greatest counts, comparing the columns in order. Rows
-    are reduced to one per key and time before the window, which thus sees one row per snapshot.
-    """
-    stacked = union_all(
-        history.where(F.col(key).isNotNull()).select(
-            key,
-            F.col(time).alias("valid_from"),
-            F.struct(time, *[name for name in history.columns if name not in (key, time)]).alias(name),
-        )
-        for name, history in histories.items()
-    )
-    changes = stacked.groupBy(key, "valid_from").agg(*[F.max(name).alias(name) for name in histories])
-    in_time = Window.partitionBy(key).orderBy("valid_from")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return changes.select(
-        key,
-        "valid_from",
-        F.lead("valid_from").over(in_time).alias("valid_to"),
-        *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in histories],
-    )
-
-
-def as_of_join(spine: DataFrame, periods: DataFrame, key: str, at: str) -> DataFrame:
-    """Give every ``spine`` row the :func:`timeline` period of its key that holds the date ``at``.
-
-    Periods do not overlap, so rows never multiply, and nothing dated after ``at`` is used.
-    """
-    holds = F.expr(f"valid_from <= {at} AND (valid_to IS NULL OR {at} < valid_to)")
-    return skew_join(spine, periods, [key], "left", holds).drop("valid_from", "valid_to")

@@ -31,7 +31,7 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each weight ``w``, ``w_upto`` (this row included) and the group's ``w_total``.
 
-    ``order`` must tell all rows of a group apart, and the group columns must not be null.
+    Rows that tie on ``order`` are added in any order. The group columns must not be null.
     """
     return _accumulate(_ranges(df, groups, order, weights), groups, order, weights)
 

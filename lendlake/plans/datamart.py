@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.plans.gold import FEATURE_STORE_SCHEMA, LABEL_STORE_SCHEMA
 from lendlake.plans.quarantine import quarantine_schema
@@ -42,3 +42,9 @@ class Datamart:
 
     def store(self, name: str, schema: str, fmt: str = "parquet") -> SnapshotStore:
         return SnapshotStore(self.spark, f"{self.root}/{name}", schema, fmt)
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a Parquet table that is not split by month, and return it as read back."""
+        path = f"{self.root}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators.rows import quoted, union_all
 from lendlake.sources.feeds import Feed
+from lendlake.sources.literals import literal_table
 
 Location = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -65,7 +66,7 @@ def read_feed(
 
 def _as_feed_text(df: DataFrame, feed: Feed) -> DataFrame:
     if not df.columns:
-        return df.sparkSession.createDataFrame([], feed.raw_schema)
+        return literal_table(df.sparkSession, [], feed.raw_schema)
     names = {name: name.lower() if name.lower() in feed.columns else name for name in df.columns}
     return df.selectExpr(
         *[f"CAST({quoted(old)} AS string) AS {quoted(new)}" for old, new in names.items()]

@@ -1,0 +1,50 @@
+"""Jobs on the CSV files that branches upload."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lendlake.months import REPORTING_MONTHS
+from lendlake.plans.bronze import bronze_ingest
+from lendlake.plans.silver import to_silver
+from lendlake.runtime import output_folder
+from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, CUSTOMER_MONTH, WEB_FEATURES, Feed
+from lendlake.sources.tables import InputTables
+from lendlake.sources.uploads import broken_lines, check_uploads, scan_uploads
+
+# A feature that some branches send already, but whose type is not agreed.
+UNTYPED_FEATURE = "fe_21"
+
+
+def csv_file_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The uploaded attribute files as one all-text table; broken lines go to ``broken_lines``."""
+    uploads = _uploads(spark, data_dir, ATTRIBUTES)
+    set_aside = f"{output_folder(spark, output_dir)}/broken_lines"
+    broken_lines(uploads).hint("rebalance").write.mode("overwrite").parquet(set_aside)
+    return scan_uploads(uploads, ATTRIBUTES.columns).drop("header")
+
+
+def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every upload before it lands: its header, its faulty lines, and whether it is a resend."""
+    return check_uploads(InputTables(spark, data_dir).uploads())
+
+
+def clickstream_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean uploaded clickstream files whose columns differ, and count the features each lacks."""
+    lines = scan_uploads(
+        _uploads(spark, data_dir, CLICKSTREAM), [*CLICKSTREAM.columns, UNTYPED_FEATURE]
+    )
+    absent = F.array_size(F.array_except(F.lit(list(WEB_FEATURES)), "header"))
+    return to_silver(CLICKSTREAM, bronze_ingest(lines, REPORTING_MONTHS)).select(
+        "file_id",
+        "line_no",
+        *CUSTOMER_MONTH,
+        *WEB_FEATURES,
+        UNTYPED_FEATURE,
+        absent.alias("absent_features"),
+    )
+
+
+def _uploads(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return InputTables(spark, data_dir).uploads().where(F.col("feed") == feed.name)

@@ -18,6 +18,7 @@ from lendlake.runtime import run_concurrently
 from lendlake.sources.csv_files import STORED_CSV
 from lendlake.sources.feeds import SNAPSHOT
 from lendlake.sources.folders import Folder
+from lendlake.sources.literals import literal_table
 
 FINISHED_NOTE = "_FINISHED"
 
@@ -43,8 +44,7 @@ def in_months(months: Iterable[date]) -> Column:
 
 def month_spine(spark: SparkSession, months: Iterable[date]) -> DataFrame:
     """One ``snapshot_date`` row per month, for reports that must show their empty months."""
-    days = ", ".join(f"DATE'{month}'" for month in months)
-    return spark.sql(f"SELECT explode(CAST(array({days}) AS array<date>)) AS {SNAPSHOT}")
+    return literal_table(spark, [(month,) for month in months], f"{SNAPSHOT} date")
 
 
 def months_of(df: DataFrame) -> list[date]:
@@ -97,7 +97,7 @@ class SnapshotStore:
 
         def finish(month: date) -> None:
             if counts[month] == 0 and self._folder.exists(_folder_name(month)):
-                empty = self.spark.createDataFrame([], schema).drop(SNAPSHOT).coalesce(1)
+                empty = literal_table(self.spark, [], schema).drop(SNAPSHOT).coalesce(1)
                 self._writer(empty).save(self.path(month))
             note = Snapshot(counts[month], schema.json(), run_id)
             self._folder.write_note(f"{_folder_name(month)}/{FINISHED_NOTE}", asdict(note))
@@ -115,7 +115,7 @@ class SnapshotStore:
         for month, snapshot in snapshots.items():
             paths_by_schema[snapshot.schema] += [self.path(month)] if snapshot.rows else []
         if not paths_by_schema:
-            return self.spark.createDataFrame([], self._schema)
+            return literal_table(self.spark, [], self._schema)
         return union_all(self._scan(schema, paths) for schema, paths in paths_by_schema.items())
 
     def row_counts(self, months: Iterable[date | str] | None = None) -> dict[date, int]:
@@ -167,7 +167,7 @@ class SnapshotStore:
     def _scan(self, schema_json: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(loads(schema_json))
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return literal_table(self.spark, [], schema)
         reader = self.spark.read.format(self._format).schema(schema).options(**self._options)
         return reader.load(paths, basePath=self.root).selectExpr(*map(quoted, schema.names))
 

@@ -1,0 +1,142 @@
+"""CSV files that branches upload, held one whole file per row.
+
+Every file has its own header, so Spark's CSV reader, which takes one layout per scan, does not
+apply. Files are cut into lines and fields with built-in expressions, in the task that reads them.
+
+A line ends at LF or CRLF, even inside quotes, so a stray quote spoils one line and not the rest of
+the file. A field is either free of quotes or wholly quoted, with inner quotes doubled; any other
+line is broken. The first line that is not empty is the header.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lendlake.functions.text import ascii_lower, empty_to_null
+from lendlake.operators.joins import skew_join
+from lendlake.operators.rows import keep_where
+from lendlake.runtime import materialize
+from lendlake.sources.feeds import ALL_FEEDS
+
+BYTE_ORDER_MARK = "\ufeff"
+
+# Possessive throughout: the regular expression engine then needs no stack, however long the line.
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
+_UNBROKEN_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+
+
+def split_fields(line: Column) -> Column:
+    """A line's fields without their quotes, or null if the line is broken."""
+    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
+    unquoted = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(_UNBROKEN_LINE), F.split(unquoted, "\n")
+    )
+
+
+def fingerprint() -> Column:
+    """A digest that two uploads share when their feed, name and content are all the same."""
+    parts = [F.sha2(name, 256) for name in ("feed", "file_name", "content")]
+    return F.sha2(F.concat_ws(":", *parts), 256)
+
+
+def scan_uploads(uploads: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per unbroken data line: ``file_id``, ``line_no``, ``header`` and ``columns`` as text.
+
+    A column is taken from the first header field with its name, in any ASCII case. It is null if
+    the file lacks it, the line is too short or the field is empty.
+    """
+    places = F.transform(
+        F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1
+    )
+    files = _with_header(uploads).withColumn("places", places)
+    lines = _numbered_lines(files, F.when(F.col("header").isNotNull(), F.col("lines")))
+    data = lines.where(F.col("line_no") > F.col("header_no"))
+    return keep_where(data, F.col("fields").isNotNull()).select(
+        "file_id",
+        "line_no",
+        "header",
+        *[
+            empty_to_null(F.expr(f"get(fields, places[{index}])")).alias(name)
+            for index, name in enumerate(columns)
+        ],
+    )
+
+
+def broken_lines(uploads: DataFrame) -> DataFrame:
+    """The lines, headers included, that cannot be split, with their file and line number."""
+    quoting_files = uploads.where(F.col("content").contains('"'))
+    return (
+        _numbered_lines(quoting_files, _lines())
+        .where(F.col("line").contains('"') & ~F.col("line").rlike(_UNBROKEN_LINE))
+        .select("feed", "file_id", "line_no", "line")
+    )
+
+
+def check_uploads(uploads: DataFrame) -> DataFrame:
+    """One row per file: its faulty lines, how its header fits the feed, and the file it repeats.
+
+    The counts are null for a file without a readable header.
+    """
+    expected = F.lit([]).cast("array<string>")
+    for feed in ALL_FEEDS:
+        expected = F.when(F.col("feed") == feed.name, F.lit(list(feed.columns))).otherwise(expected)
+    widths = F.transform(
+        F.expr("slice(array_remove(lines, ''), 2, size(lines))"),
+        lambda line: F.array_size(split_fields(line)),
+    )
+    files = _with_header(uploads.withColumn("fingerprint", fingerprint())).withColumns(
+        {"expected": expected, "widths": F.when(F.col("header").isNotNull(), widths)}
+    )
+    checked = materialize(
+        files.selectExpr(
+            "fingerprint",
+            "file_id",
+            "feed",
+            "header IS NOT NULL AS readable",
+            "array_size(widths) AS data_lines",
+            "array_size(filter(widths, width -> width IS NULL)) AS broken_lines",
+            "array_size(filter(widths, width -> width < size(header))) AS short_lines",
+            "array_size(filter(widths, width -> width > size(header))) AS long_lines",
+            "array_size(array_except(expected, header)) AS missing_columns",
+            "array_size(filter(header, name -> NOT array_contains(expected, name))) AS unknown_columns",
+        )
+    )
+    originals = checked.groupBy("fingerprint").agg(F.min("file_id").alias("original"))
+    return (
+        skew_join(checked, originals, ["fingerprint"])
+        .withColumn("resend_of", F.nullif("original", "file_id"))
+        .drop("fingerprint", "original")
+    )
+
+
+def _lines() -> Column:
+    content = F.col("content")
+    text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def _with_header(uploads: DataFrame) -> DataFrame:
+    """Add ``lines``, the lower-case ``header`` (null if absent or broken) and its ``header_no``."""
+    return (
+        uploads.withColumn("lines", _lines())
+        .withColumn("header_line", F.expr("get(array_remove(lines, ''), 0)"))
+        .withColumns(
+            {
+                "header": split_fields(ascii_lower(F.col("header_line"))),
+                "header_no": F.array_position("lines", F.col("header_line")),
+            }
+        )
+    )
+
+
+def _numbered_lines(files: DataFrame, lines: Column) -> DataFrame:
+    """One row per line that is not empty, with its ``line_no`` and ``fields``."""
+    return (
+        files.select("*", F.posexplode(lines).alias("index", "line"))
+        .where(F.col("line") != "")
+        .withColumns({"line_no": F.col("index") + 1, "fields": split_fields(F.col("line"))})
+    )
