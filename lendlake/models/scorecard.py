@@ -78,6 +78,6 @@ def fit_default_model(training: DataFrame, features: Sequence[str]) -> Scorecard
 
 
 def _fit(training: DataFrame, scales: Sequence[Scale], penalty: float) -> Scorecard:
-    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=500, tol=1e-9)
+    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=500)
     model = learner.fit(training.select(feature_vector(scales).alias("features"), "label"))
     return Scorecard(model.intercept, tuple(zip(scales, model.coefficients.toArray().tolist())))

@@ -19,7 +19,7 @@ from lendlake.models.scaling import feature_vector, fit_scales, quantile_bounds
 from lendlake.models.scorecard import CLIPPED_TAIL
 from lendlake.operators.rows import union_all
 from lendlake.plans.gold import LABEL_MOB, NUMERIC_FEATURES
-from lendlake.runtime import materialize, run_concurrently
+from lendlake.runtime import materialize, output_folder, run_concurrently
 from lendlake.sources.feeds import WEB_FEATURES
 from lendlake.sources.literals import literal_table
 
@@ -94,8 +94,8 @@ def compare_models(
 
     Where no fold can be formed the figures are null and nothing is chosen.
     """
+    labelled = _in_own_session(labelled.select("loan_start_date", "label", *NUMERIC_FEATURES))
     spark = labelled.sparkSession
-    labelled = materialize(labelled.select("loan_start_date", "label", *NUMERIC_FEATURES))
     plan = walk_forward_folds(labelled, folds, months_per_fold)
     scored = run_concurrently(spark, partial(_validate, labelled, candidates), plan)
     nothing = literal_table(spark, [], "fold date, candidate int, label int, score double")
@@ -136,6 +136,22 @@ def compare_models(
     )
 
 
+def _in_own_session(df: DataFrame) -> DataFrame:
+    """Store the rows in the shared folder, and read them in a new session with the same settings.
+
+    A fitted MLlib classifier takes its session along to the executors. In Spark 4.1 that fails once
+    the session has observed a metric, as every write to a snapshot store does.
+    """
+    spark = df.sparkSession
+    path = f"{output_folder(spark)}/labelled"
+    df.write.parquet(path)
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own.read.schema(df.schema).parquet(path)
+
+
 def _validate(labelled: DataFrame, candidates: Sequence[Candidate], fold: Fold) -> DataFrame:
     """Fit every candidate, scaling included, on the fold's past, and score its validation loans."""
     training = labelled.where(vintage().isin(*fold.training))

@@ -62,12 +62,13 @@ class AppendTable(_Committed):
         self._format = fmt
         self._options = STORED_CSV if fmt == "csv" else {}
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, *, rebalance: bool = True) -> None:
+        """Add a batch unless it is there. ``rebalance`` evens out the file sizes, at a shuffle."""
         if batch_id <= self.last_commit()[0]:
             return
+        rows = rows.selectExpr(*self.schema.names)
         (
-            rows.selectExpr(*self.schema.names)
-            .hint("rebalance", *self._month)
+            (rows.hint("rebalance", *self._month) if rebalance else rows)
             .withColumn(BATCH, F.lit(batch_id))
             .write.mode("overwrite")
             .format(self._format)
@@ -81,9 +82,6 @@ class AppendTable(_Committed):
         """The rows of ``months``, or all, from the batches ``before`` an id, or all whole ones."""
         return self._batches(months, before).drop(BATCH)
 
-    def batch(self, batch_id: int) -> DataFrame:
-        return self._batches(None, batch_id + 1).where(F.col(BATCH) == batch_id).drop(BATCH)
-
     def newest(self, keys: Sequence[str]) -> DataFrame:
         """Read the table as a log of changes: each key's row from the last batch that has it."""
         return greatest_per_key(self._batches(None, None), keys, [BATCH]).drop(BATCH)
