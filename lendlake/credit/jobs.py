@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.credit import curves, exposure, transitions
 from lendlake.months import COMPLETED_BEFORE
 from lendlake.plans.gold import BAD_DPD
-from lendlake.plans.jobs import open_job, store_silver
+from lendlake.plans.job_support import open_job, store_silver
 from lendlake.plans.layers import Layers
 from lendlake.sources.feeds import LOANS
 

@@ -35,6 +35,10 @@ _SHORTHAND_CALL = re.compile(rf"\b({'|'.join(SHORTHANDS)})\(((?:[^()]|\([^()]*\)
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def has_statement(name: str) -> bool:
+    return bool(_files(name))
+
+
 def statement(name: str) -> str:
     """One self-contained ``SELECT`` for the result called ``name``."""
     parts: dict[str, str] = {}
@@ -43,11 +47,15 @@ def statement(name: str) -> str:
     return f"WITH {tables}\nSELECT * FROM {name}"
 
 
+def _files(name: str) -> list[Path]:
+    return list(Path(__file__).parent.glob(f"*/sql/{name}.sql"))
+
+
 def _gather(name: str, parts: dict[str, str]) -> None:
     """Add the file ``name`` to ``parts``, after the files that it uses."""
     if name in parts:
         return
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
+    (path,) = _files(name)
     text = path.read_text(encoding="utf-8")
     for line in _USES.findall(text):
         for used in line.split(", "):

@@ -8,7 +8,7 @@ from lendlake.credit.panel import vintage
 from lendlake.features import derived, point_in_time, stability, strength
 from lendlake.months import COMPLETED_BEFORE
 from lendlake.plans.gold import NUMERIC_FEATURES
-from lendlake.plans.jobs import open_job
+from lendlake.plans.job_support import open_job
 from lendlake.plans.layers import Layers
 from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, WEB_FEATURES, Feed
 

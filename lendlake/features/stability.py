@@ -28,11 +28,13 @@ def population_stability(
     The bins are the exact quantiles of the baseline, plus one for nulls. The tables are read once,
     into value frequencies; the cuts are one row per feature, which is safe to broadcast.
     """
-    values = union_all(cells(df, features, [SNAPSHOT], "double") for df, features in tables)
     month = F.when(F.col(SNAPSHOT) >= baseline_before, F.col(SNAPSHOT))
     counts = materialize(
-        values.groupBy(F.col("column_name").alias("feature"), month.alias(SNAPSHOT), "value").agg(
-            F.count("*").alias("frequency")
+        union_all(
+            cells(df.withColumn(SNAPSHOT, month), features, [SNAPSHOT], "double")
+            .groupBy(F.col("column_name").alias("feature"), SNAPSHOT, "value")
+            .agg(F.count("*").alias("frequency"))
+            for df, features in tables
         )
     )
     in_baseline = F.col(SNAPSHOT).isNull()

@@ -1,7 +1,8 @@
 """Read numbers and dates out of feed text; whatever cannot be read becomes null.
 
 Each cast sits behind a pattern. Spark's own casts accept more than a feed may mean (``NaN``,
-``1d``, ``0x1p3``), differ between ANSI modes and pay for an exception on every bad cell.
+``1d``, ``0x1p3``), differ between ANSI modes and pay for an exception on every bad cell. Where
+the full check is costly, a simple pattern lets the usual form through first.
 """
 
 from __future__ import annotations
@@ -12,18 +13,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
-NO_EXPONENT_PATTERN = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)\s*+\z"
 INTEGER_PATTERN = r"^\s*+[+-]?+\d++\.?+\d*+\s*+\z"
 DATE_PREFIX_PATTERN = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}"
 
+USUAL_NUMBER_PATTERN = r"^-?+\d{1,37}+(?!\d)\.?+\d*+\z"
+USUAL_DATE_PATTERN = r"^[12]\d{3}-\d\d-\d\d\z"
+
 # Every number below this size also fits a 32-bit float.
 NUMBER_LIMIT = 1e38
 
 
 def lenient_float(text: Column) -> Column:
     """Decimal text, with optional sign, exponent and padding, as a double."""
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when((value > -NUMBER_LIMIT) & (value < NUMBER_LIMIT), value)
+    value = text.try_cast("double")
+    in_range = text.rlike(NUMBER_PATTERN) & (F.abs(value) < NUMBER_LIMIT)
+    return F.when(text.rlike(USUAL_NUMBER_PATTERN) | in_range, value)
 
 
 def lenient_int(text: Column) -> Column:
@@ -34,12 +38,12 @@ def lenient_int(text: Column) -> Column:
 def lenient_decimal(text: Column, precision: int, scale: int) -> Column:
     """A number rounded half away from zero, without passing through a double.
 
-    Exponent forms that round to zero are settled first: rescaling ``1e-999999999`` exactly would
+    Unusual forms that come to zero are settled first: rescaling ``1e-999999999`` exactly would
     not finish.
     """
     dtype = f"decimal({precision},{scale})"
     vanishes = F.abs(text.try_cast("double")) < 10.0 ** -(scale + 1)
-    readable = F.when(text.rlike(NO_EXPONENT_PATTERN), text).when(
+    readable = F.when(text.rlike(USUAL_NUMBER_PATTERN), text).when(
         text.rlike(NUMBER_PATTERN), F.when(vanishes, "0").otherwise(text)
     )
     return readable.try_cast(dtype)
@@ -52,7 +56,8 @@ def leading_int(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real day written year-month-day. Zero padding is optional and what follows is ignored."""
-    return F.regexp_substr(text, F.lit(DATE_PREFIX_PATTERN)).try_cast("date")
+    prefix = F.regexp_substr(text, F.lit(DATE_PREFIX_PATTERN))
+    return F.when(text.rlike(USUAL_DATE_PATTERN), text).otherwise(prefix).try_cast("date")
 
 
 def coerce_date(text: Column, layouts: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ from lendlake.features.jobs import training_table
 from lendlake.models import behaviour, scorecard, search, unusual
 from lendlake.months import COMPLETED_BEFORE
 from lendlake.plans.gold import NUMERIC_FEATURES
-from lendlake.plans.jobs import open_job
+from lendlake.plans.job_support import open_job
 from lendlake.plans.layers import Layers
 from lendlake.runtime import materialize
 from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, CUSTOMER, FINANCIALS

@@ -6,14 +6,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.rows import cells, quoted
 
 Bounds = Mapping[str, tuple[float, float]]
 
-QUANTILE_ACCURACY = 2000
+STEPS_PER_E_FOLD = 100
 
 
 @dataclass(frozen=True)
@@ -41,10 +41,27 @@ class Scale:
 
 
 def quantile_bounds(df: DataFrame, features: Sequence[str], tail: float) -> Bounds:
-    """About the values that cut ``tail`` off each end, for the features that have any."""
-    ends = F.percentile_approx("value", [tail, 1 - tail], QUANTILE_ACCURACY)
-    rows = cells(df, features, dtype="double").groupBy("column_name").agg(ends).collect()
-    return {name: tuple(bounds) for name, bounds in rows if bounds}
+    """About the values that cut ``tail`` off each end, for the features that have any.
+
+    Values are counted in steps on a logarithmic scale, of which there are a few thousand at most.
+    Unlike a sketch, that gives the same bounds however the rows are partitioned.
+    """
+    step = F.expr(f"floor(signum(value) * log1p(abs(value)) * {STEPS_PER_E_FOLD})")
+    feature = Window.partitionBy("column_name")
+    reached = F.sum("rows").over(feature.orderBy("step")) / F.sum("rows").over(feature)
+    bounds = (
+        cells(df, features, dtype="double")
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name", step.alias("step"))
+        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumn("reached", reached)
+        .groupBy("column_name")
+        .agg(
+            F.min(F.when(F.col("reached") >= tail, F.col("low"))),
+            F.min(F.when(F.col("reached") >= 1 - tail, F.col("high"))),
+        )
+    )
+    return {name: (low, high) for name, low, high in bounds.collect()}
 
 
 def fit_scales(df: DataFrame, features: Sequence[str], bounds: Bounds | None = None) -> list[Scale]:

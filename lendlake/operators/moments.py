@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.rows import quoted
+from lendlake.operators.rows import keep_where, quoted
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,7 +60,7 @@ def covariance_matrix(df: DataFrame, columns: Sequence[str]) -> tuple[int, np.nd
     """The row count, means and sample covariances of the rows that have all ``columns``."""
     size, rows = len(columns), 0
     means, products = np.zeros(size), np.zeros((size, size))
-    complete = df.selectExpr(*map(quoted, columns)).dropna()
+    complete = keep_where(df, F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)))
     for pair in pairwise_moments(complete, columns).collect():
         rows, means[pair.a] = pair.rows, pair.mean_a
         products[pair.a, pair.b] = products[pair.b, pair.a] = pair.products

@@ -74,5 +74,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
-    """Stack tables and put each one's key in a leading column named ``tag``."""
+    """Stack tables and put each one's key in a leading column named ``tag``.
+
+    A union ends a generated loop, so reduce tables of :func:`cells` before stacking them.
+    """
     return union_all(df.select(F.lit(name).alias(tag), "*") for name, df in frames.items())

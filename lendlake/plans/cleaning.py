@@ -68,7 +68,7 @@ class Cleaning:
     @cached_property
     def verdicts(self) -> dict[str, Column]:
         """Each rule on the bronze text: true, false if out of range, null if there is no value."""
-        return {field.name: field.rule(self.values[field.name]) for field in self._ruled}
+        return {name: rule(self.values[name]) for name, rule in self._rules.items()}
 
     @cached_property
     def accepts(self) -> Column:
@@ -76,21 +76,26 @@ class Cleaning:
         return F.coalesce(reduce(and_, self.verdicts.values(), F.lit(True)), F.lit(False))
 
     def apply(self, bronze: DataFrame) -> DataFrame:
-        """The rows that pass every rule, typed. Repeated rows and keys stay."""
-        rows = with_present(bronze, self.values)
+        """The rows that pass every rule, typed. Repeated rows and keys stay.
+
+        The fields without a rule are read after the filter, and so only for the rows that are kept.
+        """
+        ruled = {name: value for name, value in self.values.items() if name in self._rules}
+        others = {name: value for name, value in self.values.items() if name not in ruled}
+        rows = with_present(rule_filter(bronze.withColumns(ruled), self._checks), others)
         for name, value in self._derivations.items():
             rows = rows.withColumn(name, value)
-        rows = conform_schema(rule_filter(rows, self._checks), self.types)
+        rows = conform_schema(rows, self.types)
         unknown = [] if self.closed else [name for name in bronze.columns if name not in self.types]
         return allow_columns(rows, [*self.types, *unknown])
 
-    @property
-    def _ruled(self) -> list[Field]:
-        return [field for field in self.fields if field.rule]
+    @cached_property
+    def _rules(self) -> dict[str, Expression]:
+        return {field.name: field.rule for field in self.fields if field.rule}
 
     @cached_property
     def _checks(self) -> list[Column]:
-        return [field.rule(F.col(field.name)) for field in self._ruled]
+        return [rule(F.col(name)) for name, rule in self._rules.items()]
 
     @cached_property
     def _derivations(self) -> dict[str, Column]:

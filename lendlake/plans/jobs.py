@@ -18,11 +18,12 @@ from lendlake.plans import accounting, backfill, corrections, gold
 from lendlake.plans.accounting import ROWS, ROWS_WITH_FINANCIALS
 from lendlake.plans.bronze import bronze_ingest, landing_account
 from lendlake.plans.datamart import Datamart
+from lendlake.plans.job_support import as_csv, open_job, store_silver
 from lendlake.plans.layers import Layers
 from lendlake.plans.quarantine import rejected_rows
 from lendlake.plans.silver import CLEANING
-from lendlake.runtime import materialize, output_folder, run_concurrently
-from lendlake.sources.csv_files import csv_export, read_feed
+from lendlake.runtime import materialize, run_concurrently
+from lendlake.sources.csv_files import read_feed
 from lendlake.sources.feeds import (
     ALL_FEEDS,
     ATTRIBUTES,
@@ -44,7 +45,7 @@ def feature_store_backfill(
 ) -> DataFrame:
     """Take the three feature feeds from CSV through bronze and silver into the feature store."""
     layers, mart = open_job(spark, data_dir, output_dir)
-    files = run_concurrently(spark, lambda feed: _as_csv(layers, feed), FEATURE_FEEDS)
+    files = run_concurrently(spark, lambda feed: as_csv(layers, feed), FEATURE_FEEDS)
     locations = {feed.name: path for feed, path in zip(FEATURE_FEEDS, files)}
     backfill.feature_backfill(spark, locations, mart.root, FIRST_MONTH, LAST_MONTH)
     return mart.feature_store.read()
@@ -55,7 +56,7 @@ def label_store_backfill(
 ) -> DataFrame:
     """Take the loan feed from CSV into the label store, and count each layer's rows per month."""
     layers, mart = open_job(spark, data_dir, output_dir)
-    backfill.label_backfill(spark, _as_csv(layers, LOANS), mart.root, FIRST_MONTH, LAST_MONTH)
+    backfill.label_backfill(spark, as_csv(layers, LOANS), mart.root, FIRST_MONTH, LAST_MONTH)
     return accounting.label_store_counts(mart, REPORTING_MONTHS)
 
 
@@ -245,26 +246,8 @@ def label_store_merge(
     )
 
 
-def open_job(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Layers, Datamart]:
-    """A job's inputs and the datamart that it writes to."""
-    return Layers(spark, data_dir), Datamart(spark, output_folder(spark, output_dir))
-
-
-def store_silver(layers: Layers, mart: Datamart, feeds: Sequence[Feed]) -> None:
-    """Fill silver straight from the input tables, for jobs that have no use for bronze."""
-    run_concurrently(
-        mart.spark, lambda feed: mart.silver(feed).replace(layers.silver(feed), layers.months), feeds
-    )
-
-
-def _as_csv(layers: Layers, feed: Feed) -> str:
-    """The feed as headered CSV files, the form in which source systems deliver it."""
-    raw = read_feed(layers.spark, feed, layers.location(feed))
-    return csv_export(raw, f"{output_folder(layers.spark)}/{feed.name}")
-
-
 def _land_csv(layers: Layers, mart: Datamart, feed: Feed) -> DataFrame:
-    raw = read_feed(mart.spark, feed, _as_csv(layers, feed))
+    raw = read_feed(mart.spark, feed, as_csv(layers, feed))
     backfill.land_feed(mart, feed, raw, layers.months)
     return mart.bronze(feed).read()
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.parsing import lenient_float, parse_date
-from lendlake.operators.ranking import histogram, interpolated_quantiles
-from lendlake.operators.rows import cells, union_tagged, with_present
+from lendlake.operators.ranking import interpolated_quantiles
+from lendlake.operators.rows import cells, quoted, union_tagged
 from lendlake.runtime import materialize
 from lendlake.sources.feeds import SNAPSHOT
 from lendlake.sources.literals import literal_table
@@ -45,7 +45,7 @@ BLANK_TEXTS = (
     "None",
 )
 
-PERSONAL_COLUMNS = ("full_name", "ssn")
+PERSONAL_COLUMNS = ("name", "full_name", "ssn")
 COLUMN = ("feed", "column_name")
 QUARTILES = {"p25": Fraction(1, 4), "p50": Fraction(1, 2), "p75": Fraction(3, 4)}
 
@@ -56,22 +56,48 @@ TYPES = ("int", "bigint", "double", "string")
 # The most common kind of cell, which is known to be in range without being parsed.
 _SHORT_INTEGER = r"^[+-]?+\d{1,37}+\z"
 
+_HEAD_ROWS = 1000
+
 
 def blank_to_null(text: Column) -> Column:
     return F.when(~text.isin(*BLANK_TEXTS), text)
 
 
-def all_cells(tables: Tables, columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """``feed``, ``column_name`` and text ``value`` of every cell, or of the given ``columns``."""
-    if columns is None:
-        return union_tagged({feed: cells(df) for feed, df in tables.items()}, "feed")
-    return union_tagged({feed: cells(tables[feed], names) for feed, names in columns.items()}, "feed")
+def value_frequencies(tables: Tables) -> DataFrame:
+    """The ``frequency`` of each text ``value``, null included, per ``feed`` and ``column_name``."""
+    counts = {
+        feed: cells(df).groupBy("column_name", "value").agg(F.count("*").alias("frequency"))
+        for feed, df in tables.items()
+    }
+    return union_tagged(counts, "feed")
+
 
+def show_samples(tables: Tables, rows: int = 5) -> None:
+    """Print the first rows of each table, with names and social security numbers masked."""
+    for feed, df in tables.items():
+        personal = [name for name in df.columns if name.lower() in PERSONAL_COLUMNS]
+        masks = {name: F.when(F.col(name).isNotNull(), "***") for name in personal}
+        print(feed)
+        df.limit(rows).withColumns(masks).show(rows)
 
-def sample_rows(df: DataFrame, rows: int = 5) -> DataFrame:
-    """The first rows that a scan finds, with names and social security numbers masked."""
-    masks = {name: F.when(F.col(name).isNotNull(), "***") for name in PERSONAL_COLUMNS}
-    return with_present(df.limit(rows), masks)
+
+def profile_tables(tables: Tables) -> DataFrame:
+    """Everything known about each column in one row, from a single scan of the tables.
+
+    The numeric figures are null for a text column, and the text figures for a numeric one.
+    """
+    counts = materialize(value_frequencies(tables))
+    filled = blank_to_null(F.col("value")).isNotNull()
+    measured = counts.groupBy(*COLUMN).agg(
+        F.sum("frequency").alias("row_count"),
+        F.max(_kind_rank(F.col("value"))).alias("kind"),
+        F.sum(F.when(filled, 0).otherwise(F.col("frequency"))).alias("blank_cells"),
+    )
+    return (
+        _with_layout(measured, tables)
+        .join(_numeric_figures(counts).drop("value_count"), list(COLUMN), "left")
+        .join(_text_figures(counts).drop("value_count"), list(COLUMN), "left")
+    )
 
 
 def column_profile(tables: Tables) -> DataFrame:
@@ -79,8 +105,84 @@ def column_profile(tables: Tables) -> DataFrame:
 
     One stray character makes a column ``text``. A table without rows still lists its columns.
     """
+    kind = _kind_rank(F.col("value"))
+    measures = [
+        F.count("*").alias("row_count"),
+        F.max("kind").alias("kind"),
+        F.count_if(F.col("kind") == KINDS.index("empty")).alias("blank_cells"),
+    ]
+    measured = {
+        feed: cells(df).withColumn("kind", kind).groupBy("column_name").agg(*measures)
+        for feed, df in tables.items()
+    }
+    return _with_layout(union_tagged(measured, "feed"), tables)
+
+
+def describe_numeric(tables: Tables) -> DataFrame:
+    """Exact count, mean, sample deviation, extremes and quartiles of the numeric columns."""
+    return _numeric_figures(materialize(value_frequencies(_without_evident_text(tables))))
+
+
+def describe_text(tables: Tables) -> DataFrame:
+    """Count, exact distinct count and most frequent value of the columns of kind ``text``.
+
+    Of equally frequent values the smallest is reported.
+    """
+    return _text_figures(value_frequencies(tables))
+
+
+def date_coverage(tables: Tables) -> DataFrame:
+    """Each table's first and last readable ``snapshot_date``, and its rows with and without one.
+
+    A table that lacks the column is skipped.
+    """
+    spans = {
+        feed: df.select(parse_date(F.col(SNAPSHOT).cast("string")).alias("day")).agg(
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+            F.count("day").alias("dated_rows"),
+            (F.count("*") - F.count("day")).alias("undated_rows"),
+        )
+        for feed, df in tables.items()
+        if SNAPSHOT in map(str.lower, df.columns)
+    }
+    if spans:
+        return union_tagged(spans, "feed")
+    schema = "feed string, first_date date, last_date date, dated_rows bigint, undated_rows bigint"
+    return literal_table(next(iter(tables.values())).sparkSession, [], schema)
+
+
+def monthly_types(tables: Tables, months: Sequence[date]) -> DataFrame:
+    """The type that inference would give each column in each month, and over the whole feed.
+
+    Where they differ, a reader that infers types month by month gets a changing schema.
+    """
+    widest, ranks = F.max(_type_rank(F.col("value"))).alias("rank"), {}
+    for feed, df in tables.items():
+        day = df.withColumn(SNAPSHOT, parse_date(F.col(SNAPSHOT)))
+        month = day.withColumn(SNAPSHOT, F.when(in_months(months), F.col(SNAPSHOT)))
+        texts = cells(month, [name for name in df.columns if name != SNAPSHOT], [SNAPSHOT])
+        ranks[feed] = texts.groupBy("column_name", SNAPSHOT).agg(widest)
+
+    def named(rank: Column) -> Column:
+        return F.coalesce(F.get(F.lit(list(TYPES)), rank), F.lit("string"))
+
+    return (
+        union_tagged(ranks, "feed")
+        .select(
+            *COLUMN,
+            SNAPSHOT,
+            named(F.col("rank")).alias("inferred_type"),
+            named(F.max("rank").over(Window.partitionBy(*COLUMN))).alias("feed_type"),
+        )
+        .where(F.col(SNAPSHOT).isNotNull())
+        .withColumn("differs", F.col("inferred_type") != F.col("feed_type"))
+    )
+
+
+def _with_layout(measured: DataFrame, tables: Tables) -> DataFrame:
     layout = literal_table(
-        next(iter(tables.values())).sparkSession,
+        measured.sparkSession,
         [
             (feed, name, position, len(df.columns))
             for feed, df in tables.items()
@@ -88,16 +190,6 @@ def column_profile(tables: Tables) -> DataFrame:
         ],
         "feed string, column_name string, position int, column_count int",
     )
-    measured = (
-        all_cells(tables)
-        .withColumn("kind", _kind_rank(F.col("value")))
-        .groupBy(*COLUMN)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.max("kind").alias("kind"),
-            F.count_if(F.col("kind") == KINDS.index("empty")).alias("blank_cells"),
-        )
-    )
     return (
         layout.join(measured, list(COLUMN), "left")
         .fillna(0)
@@ -113,27 +205,19 @@ def column_profile(tables: Tables) -> DataFrame:
     )
 
 
-def describe_numeric(tables: Tables, profile: DataFrame | None = None) -> DataFrame:
-    """Exact count, mean, sample deviation, extremes and quartiles of the numeric columns.
+def _numeric_figures(frequencies: DataFrame) -> DataFrame:
+    """Moments are taken around the median, so large values with a small spread stay precise.
 
-    The :func:`column_profile` says which these are, and only they are read a second time. All
-    figures come from one table of value frequencies; the moments are taken around the median, so
-    that large values with a small spread keep their precision.
+    What is broadcast has one row per column.
     """
-    profile = column_profile(tables) if profile is None else profile
-    numeric: dict[str, list[str]] = {}
-    for feed, name in profile.where("kind IN ('integer', 'decimal')").select(*COLUMN).collect():
-        numeric.setdefault(feed, []).append(name)
-
-    no_cells = literal_table(profile.sparkSession, [], "feed string, column_name string, value string")
-    texts = histogram(all_cells(tables, numeric) if numeric else no_cells, COLUMN)
-    counts = materialize(
-        texts.withColumn("value", lenient_float(F.col("value")))
-        .where(F.col("value").isNotNull())
+    numbers = frequencies.where(blank_to_null(F.col("value")).isNotNull()).withColumn(
+        "value", lenient_float(F.col("value"))
     )
-    quartiles = interpolated_quantiles(counts, COLUMN, QUARTILES)
+    spoiled = numbers.where(F.col("value").isNull()).select(*COLUMN).distinct()
+    numbers = numbers.join(F.broadcast(spoiled), list(COLUMN), "left_anti")
+    quartiles = interpolated_quantiles(numbers, COLUMN, QUARTILES)
     sums = (
-        counts.join(F.broadcast(quartiles), list(COLUMN))
+        numbers.join(F.broadcast(quartiles), list(COLUMN))
         .groupBy(*COLUMN, *QUARTILES)
         .agg(
             F.sum("frequency").alias("value_count"),
@@ -154,14 +238,10 @@ def describe_numeric(tables: Tables, profile: DataFrame | None = None) -> DataFr
     )
 
 
-def describe_text(tables: Tables) -> DataFrame:
-    """Count, exact distinct count and most frequent value of the columns of kind ``text``.
-
-    Of equally frequent values the smallest is reported. Kinds are judged on the distinct values.
-    """
-    counts = histogram(all_cells(tables), COLUMN).where(blank_to_null(F.col("value")).isNotNull())
+def _text_figures(frequencies: DataFrame) -> DataFrame:
     return (
-        counts.groupBy(*COLUMN)
+        frequencies.where(blank_to_null(F.col("value")).isNotNull())
+        .groupBy(*COLUMN)
         .agg(
             F.max(_kind_rank(F.col("value"))).alias("kind"),
             F.sum("frequency").alias("value_count"),
@@ -174,54 +254,20 @@ def describe_text(tables: Tables) -> DataFrame:
     )
 
 
-def date_coverage(tables: Tables) -> DataFrame:
-    """Each table's first and last readable ``snapshot_date``, and its rows with and without one.
+def _without_evident_text(tables: Tables) -> Tables:
+    """Spare the count of ids, names and dates: drop the columns whose first rows show them as text.
 
-    A table that lacks the column is skipped.
+    One such cell settles a column's kind. The columns that remain are still judged on all rows.
     """
-    spans = {
-        feed: df.select(parse_date(F.col(SNAPSHOT).cast("string")).alias("day")).agg(
-            F.min("day").alias("first_date"),
-            F.max("day").alias("last_date"),
-            F.count("day").alias("dated_rows"),
-            (F.count("*") - F.count("day")).alias("undated_rows"),
-        )
+    heads = union_tagged({feed: cells(df.limit(_HEAD_ROWS)) for feed, df in tables.items()}, "feed")
+    is_text = _kind_rank(F.col("value")) == KINDS.index("text")
+    evident = set(map(tuple, heads.where(is_text).select(*COLUMN).distinct().collect()))
+    narrowed = {
+        feed: df.selectExpr(*names)
         for feed, df in tables.items()
-        if SNAPSHOT in df.columns
+        if (names := [quoted(name) for name in df.columns if (feed, name) not in evident])
     }
-    if spans:
-        return union_tagged(spans, "feed")
-    schema = "feed string, first_date date, last_date date, dated_rows bigint, undated_rows bigint"
-    return literal_table(next(iter(tables.values())).sparkSession, [], schema)
-
-
-def monthly_types(tables: Tables, months: Sequence[date]) -> DataFrame:
-    """The type that inference would give each column in each month, and over the whole feed.
-
-    Where they differ, a reader that infers types month by month gets a changing schema.
-    """
-    dated = {}
-    for feed, df in tables.items():
-        day = df.withColumn(SNAPSHOT, parse_date(F.col(SNAPSHOT)))
-        month = day.withColumn(SNAPSHOT, F.when(in_months(months), F.col(SNAPSHOT)))
-        dated[feed] = cells(month, [name for name in df.columns if name != SNAPSHOT], [SNAPSHOT])
-
-    def named(rank: Column) -> Column:
-        return F.coalesce(F.get(F.lit(list(TYPES)), rank), F.lit("string"))
-
-    return (
-        union_tagged(dated, "feed")
-        .groupBy(*COLUMN, SNAPSHOT)
-        .agg(F.max(_type_rank(F.col("value"))).alias("rank"))
-        .select(
-            *COLUMN,
-            SNAPSHOT,
-            named(F.col("rank")).alias("inferred_type"),
-            named(F.max("rank").over(Window.partitionBy(*COLUMN))).alias("feed_type"),
-        )
-        .where(F.col(SNAPSHOT).isNotNull())
-        .withColumn("differs", F.col("inferred_type") != F.col("feed_type"))
-    )
+    return narrowed or {feed: df.limit(0) for feed, df in tables.items()}
 
 
 def _kind_rank(text: Column) -> Column:
@@ -240,7 +286,8 @@ def _type_rank(text: Column) -> Column:
     int32, int64, double, string = range(len(TYPES))
     whole = F.when(text.rlike(r"^[+-]?+\d++\z"), text.try_cast("bigint"))
     return (
-        F.when(whole.between(-(2**31), 2**31 - 1), int32)
+        F.when(text.rlike(r"^-?+\d{1,9}+\z"), int32)
+        .when(whole.between(-(2**31), 2**31 - 1), int32)
         .when(whole.isNotNull(), int64)
         .when(lenient_float(text).isNotNull(), double)
         .when(text != "", string)

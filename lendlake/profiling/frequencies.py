@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.arithmetic import ratio
-from lendlake.operators.ranking import histogram, running_totals
-from lendlake.operators.rows import cells, union_tagged
-from lendlake.profiling.columns import COLUMN, Tables, all_cells
+from lendlake.operators.ranking import running_totals
+from lendlake.operators.rows import union_tagged
+from lendlake.operators.sketches import frequent_values
+from lendlake.profiling.columns import COLUMN, Tables, value_frequencies
 from lendlake.sources.feeds import CUSTOMER, SNAPSHOT
 from lendlake.sources.snapshots import in_months
 
@@ -20,26 +21,17 @@ CUSTOMER_SKETCH_SCHEMA = f"feed string, {SNAPSHOT} date, row_count bigint, sketc
 # 2 ** 14 registers: 8 KiB per sketch and a standard error below 1%.
 DISTINCT_SKETCH_BITS = 14
 
-# Counters kept per column. A frequency is then off by less than 0.1% of the column's cells.
-TRACKED_VALUES = 3000
 
-# The rank error is at most one part in this many.
-QUANTILE_ACCURACY = 4000
-
-
-def value_counts(tables: Tables, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each distinct non-empty value of the named columns, with its count, share and position.
+def value_counts(tables: Tables) -> DataFrame:
+    """Each distinct non-empty value of the tables' columns, with its count, share and position.
 
     Positions go by falling count, then by value. Free-text columns can have about as many values
     as rows, so they are numbered by ranges rather than in one task per column.
     """
-    values = all_cells(tables, columns).where(F.col("value") != "")
-    counts = histogram(values, ["column_name"]).withColumn("place", F.lit(1))
-    ranked = running_totals(
-        counts, ["column_name"], [F.desc("frequency"), "value"], ["place", "frequency"]
-    )
+    counts = value_frequencies(tables).where(F.col("value") != "").withColumn("place", F.lit(1))
+    ranked = running_totals(counts, COLUMN, [F.desc("frequency"), "value"], ["place", "frequency"])
     return ranked.select(
-        "column_name",
+        *COLUMN,
         "value",
         F.col("frequency").alias("row_count"),
         ratio("frequency", "frequency_total").alias("share"),
@@ -47,42 +39,9 @@ def value_counts(tables: Tables, columns: Mapping[str, Sequence[str]]) -> DataFr
     )
 
 
-def frequent_values(tables: Tables, share: float = 0.015) -> DataFrame:
-    """The values that fill about ``share`` or more of a column's non-empty cells, in one pass.
-
-    Each task keeps a fixed number of counters per column, and only those are shuffled.
-    """
-    heaviest = F.expr(f"approx_top_k(value, {int(1 / share) + 10}, {TRACKED_VALUES})")
-    return (
-        all_cells(tables)
-        .where(F.col("value") != "")
-        .groupBy(*COLUMN)
-        .agg(F.count("*").alias("value_count"), heaviest.alias("heaviest"))
-        .select(*COLUMN, "value_count", F.inline("heaviest").alias("value", "estimated_count"))
-        .where(F.col("estimated_count") >= F.col("value_count") * share)
-        .select(*COLUMN, "value", "value_count", "estimated_count")
-    )
-
-
-def approximate_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """For each column and percent, one of the column's values whose rank is about that percent."""
-    shares = [percent / 100 for percent in percents]
-    return (
-        cells(df, columns, dtype="double")
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("values"),
-        )
-        .select("column_name", "value_count", F.posexplode("values").alias("index", "value"))
-        .select(
-            "column_name",
-            F.get(F.lit(list(percents)), F.col("index")).alias("percent"),
-            "value_count",
-            "value",
-        )
-    )
+def dominant_values(tables: Tables, share: float = 0.015) -> DataFrame:
+    """Per feed and column, the values that fill about ``share`` or more of the non-empty cells."""
+    return union_tagged({feed: frequent_values(df, share) for feed, df in tables.items()}, "feed")
 
 
 def customer_sketches(landed: Tables) -> DataFrame:

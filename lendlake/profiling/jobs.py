@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.months import REPORTING_MONTHS
+from lendlake.operators.sketches import approximate_quantiles
 from lendlake.plans.gold import NUMERIC_FEATURES
-from lendlake.plans.jobs import open_job
+from lendlake.plans.job_support import open_job
 from lendlake.plans.layers import Layers
 from lendlake.plans.silver import repaired_id
 from lendlake.profiling import columns, frequencies, validity
@@ -27,8 +28,8 @@ from lendlake.sources.feeds import (
 from lendlake.sources.tables import InputTables
 
 CATEGORICAL_COLUMNS = {
-    ATTRIBUTES.name: ["occupation"],
-    FINANCIALS.name: ["credit_mix", "payment_of_min_amount", "payment_behaviour", "type_of_loan"],
+    ATTRIBUTES: ["occupation"],
+    FINANCIALS: ["credit_mix", "payment_of_min_amount", "payment_behaviour", "type_of_loan"],
 }
 REPORTED_PERCENTS = (1, 25, 50, 75, 99)
 
@@ -36,12 +37,15 @@ REPORTED_PERCENTS = (1, 25, 50, 75, 99)
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, column kinds and blanks of the four raw feeds. Also prints five rows of each."""
     feeds = _raw_feeds(spark, data_dir, ALL_FEEDS)
-    for name, df in feeds.items():
-        print(name)
-        columns.sample_rows(df).show()
+    columns.show_samples(feeds)
     return columns.column_profile(feeds)
 
 
+def feed_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile, numeric summary and text summary of every raw column, from one scan."""
+    return columns.profile_tables(_raw_feeds(spark, data_dir, ALL_FEEDS))
+
+
 def feed_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of every numeric column in the four raw feeds."""
     return columns.describe_numeric(_raw_feeds(spark, data_dir, ALL_FEEDS))
@@ -75,19 +79,19 @@ def attribute_validity_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency tables of the raw categorical columns, which expose placeholders and typos."""
     tables = InputTables(spark, data_dir)
-    feeds = {feed.name: tables.raw(feed) for feed in (ATTRIBUTES, FINANCIALS)}
-    return frequencies.value_counts(feeds, CATEGORICAL_COLUMNS)
+    feeds = {feed.name: tables.raw(feed).select(names) for feed, names in CATEGORICAL_COLUMNS.items()}
+    return frequencies.value_counts(feeds).drop("feed")
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that dominate a raw column: always those at 2% of it, never those below 1%."""
-    return frequencies.frequent_values(_raw_feeds(spark, data_dir, ALL_FEEDS))
+    return frequencies.dominant_values(_raw_feeds(spark, data_dir, ALL_FEEDS))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five quantiles of every numeric feature-store column, each within 0.1% in rank."""
     store = Layers(spark, data_dir).feature_store()
-    return frequencies.approximate_quantiles(store, NUMERIC_FEATURES, REPORTED_PERCENTS)
+    return approximate_quantiles(store, NUMERIC_FEATURES, REPORTED_PERCENTS)
 
 
 def approx_distinct_customers(

@@ -92,14 +92,12 @@ def cast_losses(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
                 for name in names
             ],
         )
-        per_feed[feed.name] = troubles.unpivot(SNAPSHOT, names, "column_name", "text")
+        texts = troubles.unpivot(SNAPSHOT, names, "column_name", "text")
+        per_feed[feed.name] = texts.groupBy("column_name", SNAPSHOT, "text").count()
 
-    cell = ["feed", "column_name", SNAPSHOT]
     return (
         union_tagged(per_feed, "feed")
-        .groupBy(*cell, "text")
-        .count()
-        .groupBy(*cell)
+        .groupBy("feed", "column_name", SNAPSHOT)
         .agg(
             F.sum("count").alias("kept_rows"),
             F.expr("sum(IF(text = '', count, 0)) AS missing_cells"),

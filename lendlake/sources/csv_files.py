@@ -13,10 +13,12 @@ from lendlake.sources.literals import literal_table
 
 Location = str | os.PathLike | Sequence[str | os.PathLike]
 
-# RFC 4180: quotes are doubled, backslashes are ordinary, and padding is part of the value.
+# RFC 4180: quotes are doubled, backslashes are ordinary, and padding is part of the value. Left
+# unset, the escape's own escape is NUL, which the parser then drops from quoted values.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+PARALLEL_NOTES = 8
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Table data never passes through here."""
@@ -33,6 +37,11 @@ class Folder:
         finally:
             stream.close()
 
+    def write_notes(self, notes: Mapping[str, dict[str, Any]]) -> None:
+        """Write many notes at once; each one is mostly a wait for the file system."""
+        with ThreadPoolExecutor(PARALLEL_NOTES) as pool:
+            list(pool.map(self.write_note, notes, notes.values()))
+
     def read_note(self, name: str) -> dict[str, Any] | None:
         """The note, or ``None`` if it is absent or its writer stopped halfway."""
         path = self._locate(name)

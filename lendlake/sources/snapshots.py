@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from datetime import date
 from json import loads
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,15 +94,13 @@ class SnapshotStore:
             return {}
         counts = self._write(_rebalanced(rows, months) if rebalance else rows, months)
         schema = rows.schema.toNullable()
-
-        def finish(month: date) -> None:
-            if counts[month] == 0 and self._folder.exists(_folder_name(month)):
-                empty = literal_table(self.spark, [], schema).drop(SNAPSHOT).coalesce(1)
-                self._writer(empty).save(self.path(month))
-            note = Snapshot(counts[month], schema.json(), run_id)
-            self._folder.write_note(f"{_folder_name(month)}/{FINISHED_NOTE}", asdict(note))
-
-        run_concurrently(self.spark, finish, months)
+        present = set(self._folder.names())
+        stale = [month for month in months if not counts[month] and _folder_name(month) in present]
+        run_concurrently(self.spark, lambda month: self._empty_out(month, schema), stale)
+        described = schema.json()
+        self._folder.write_notes(
+            {_note_name(month): asdict(Snapshot(counts[month], described, run_id)) for month in months}
+        )
         return counts
 
     def read(self, months: Iterable[date | str] | None = None) -> DataFrame:
@@ -129,10 +127,7 @@ class SnapshotStore:
         present = {date.fromisoformat(name.removeprefix(prefix)) for name in names}
         if months is not None:
             present &= set(map(as_date, months))
-        notes = {
-            month: self._folder.read_note(f"{_folder_name(month)}/{FINISHED_NOTE}")
-            for month in sorted(present)
-        }
+        notes = {month: self._folder.read_note(_note_name(month)) for month in sorted(present)}
         return {month: Snapshot(**note) if note else None for month, note in notes.items()}
 
     def pending(self, months: Iterable[date], run_id: str | None) -> list[date]:
@@ -161,8 +156,15 @@ class SnapshotStore:
         )
         return {date.fromisoformat(month): count for month, count in written.get.items()}
 
-    def _writer(self, rows: DataFrame):
-        return rows.write.mode("overwrite").format(self._format).options(**self._options)
+    def _empty_out(self, month: date, schema: StructType) -> None:
+        """A dynamic overwrite skips a month without rows, and would leave its old ones in place."""
+        self._writer(literal_table(self.spark, [], schema).drop(SNAPSHOT)).save(self.path(month))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.mode("overwrite").format(self._format).options(**self._options)
+        # Unquoted, a null in a file's only column would be an empty line, which readers skip.
+        lone_column = self._format == "csv" and len(set(rows.columns) - {SNAPSHOT}) == 1
+        return writer.option("quoteAll", True) if lone_column else writer
 
     def _scan(self, schema_json: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(loads(schema_json))
@@ -176,6 +178,10 @@ def _folder_name(month: date) -> str:
     return f"{SNAPSHOT}={month}"
 
 
+def _note_name(month: date) -> str:
+    return f"{_folder_name(month)}/{FINISHED_NOTE}"
+
+
 def _rebalanced(rows: DataFrame, months: list[date]) -> DataFrame:
     """Group rows by month; adaptive execution then cuts a large month into many even tasks."""
     return rows.hint("rebalance", SNAPSHOT) if len(months) > 1 else rows.hint("rebalance")

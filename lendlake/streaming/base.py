@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 class Stream(ABC):
     """A streaming job whose checkpoint and tables all lie in ``folder``.
@@ -57,7 +60,7 @@ class Stream(ABC):
             .trigger(**trigger)
             .foreachBatch(self.write)
         )
-        with _defaults(self.spark, STATE_STORE_DEFAULTS):
+        with _STARTING, _defaults(self.spark, STATE_STORE_DEFAULTS):
             return writer.start()
 
     def catch_up(self, *sources: DataFrame) -> None:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.plans.jobs import open_job, store_silver
+from lendlake.plans.job_support import open_job, store_silver
 from lendlake.runtime import output_folder
 from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
 from lendlake.sources.tables import InputTables

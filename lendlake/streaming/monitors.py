@@ -32,7 +32,11 @@ class Monitor(Stream):
         return AppendTable(self.spark, f"{self.folder}/changes", self.schema)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.changes.append(batch, batch_id)
+        if self.changes.has(batch_id):
+            # The state moves on only when the batch is computed, even if its rows are not needed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.changes.append(batch, batch_id, rebalance=False)
 
     def current(self) -> DataFrame:
         return self.changes.newest(self.keys)

@@ -36,6 +36,9 @@ class _Committed:
                 return batch_id, note
         return -1, {}
 
+    def has(self, batch_id: int) -> bool:
+        return batch_id <= self.last_commit()[0]
+
     def _commit(self, batch_id: int, note: dict) -> None:
         self._folder.write_note(f"{COMMITS}/{batch_id}", note)
 
@@ -64,7 +67,7 @@ class AppendTable(_Committed):
 
     def append(self, rows: DataFrame, batch_id: int, *, rebalance: bool = True) -> None:
         """Add a batch unless it is there. ``rebalance`` evens out the file sizes, at a shuffle."""
-        if batch_id <= self.last_commit()[0]:
+        if self.has(batch_id):
             return
         rows = rows.selectExpr(*self.schema.names)
         (
