@@ -1,8 +1,8 @@
 """Read numbers and dates out of feed text; whatever cannot be read becomes null.
 
-Each cast sits behind a pattern. Spark's own casts accept more than a feed may mean (``NaN``,
-``1d``, ``0x1p3``), differ between ANSI modes and pay for an exception on every bad cell. Where
-the full check is costly, a simple pattern lets the usual form through first.
+Each cast is checked against a pattern. Spark's own casts accept more than a feed may mean (``NaN``,
+``1d``, ``0x1p3``), differ between ANSI modes and pay for an exception on every bad cell. The
+usual form of a value gets a cheaper check first.
 """
 
 from __future__ import annotations
@@ -31,8 +31,16 @@ def lenient_float(text: Column) -> Column:
 
 
 def lenient_int(text: Column) -> Column:
-    """Digits with an optional fraction, cut toward zero: ``-4.9`` is -4. Null beyond 32 bits."""
-    return F.when(text.rlike(INTEGER_PATTERN), F.substring_index(text, ".", 1).try_cast("int"))
+    """Digits with an optional fraction, cut toward zero: ``-4.9`` is -4. Null beyond 32 bits.
+
+    Integers are the bulk of all cells, so here the cast comes first: a value that prints as the
+    text it came from needs no pattern. Empty text and words, which sort after the digits, are not
+    offered to the cast.
+    """
+    plausible = F.when((text != "") & (text < ":"), text)
+    whole = F.substring_index(plausible, ".", 1).try_cast("int")
+    exact = (whole.cast("string") == text) | (whole.isNotNull() & text.rlike(INTEGER_PATTERN))
+    return F.when(exact, whole)
 
 
 def lenient_decimal(text: Column, precision: int, scale: int) -> Column:

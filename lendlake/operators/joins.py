@@ -8,6 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.rows import quoted
+from lendlake.runtime import estimated_bytes, materialize
+
+# A key with more rows than this on the right of a left join is joined apart from the others.
+CROWDED_KEY_ROWS = 1_000_000
+
+# A table this small is no burden for one task, so its keys are not counted.
+SMALL_TABLE_BYTES = 64 * 2**20
 
 _ROUTE = "_route"
 
@@ -46,6 +53,26 @@ def skew_join(
     )
 
 
+def many_to_many_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a key may be hot on either side.
+
+    Spark never splits the right side of a left join, but it splits both sides of an inner join.
+    Keys that are crowded on the right have a match for certain, so an inner join serves for them.
+    There is at most one per ``CROWDED_KEY_ROWS`` rows, which bounds the list that is broadcast.
+    """
+    if estimated_bytes(right) > SMALL_TABLE_BYTES:
+        counts = right.groupBy(*keys).count()
+        crowded = materialize(counts.where(F.col("count") > CROWDED_KEY_ROWS).drop("count").dropna())
+        if not crowded.isEmpty():
+
+            def both(how: str) -> list[DataFrame]:
+                return [df.join(F.broadcast(crowded), list(keys), how) for df in (left, right)]
+
+            ordinary = skew_join(*both("left_anti"), keys, "left")
+            return ordinary.unionByName(skew_join(*both("left_semi"), keys, "inner"))
+    return skew_join(left, right, keys, "left")
+
+
 def spine_left_join(
     spine: DataFrame, sides: Mapping[str, DataFrame], keys: Sequence[str]
 ) -> DataFrame:
@@ -66,5 +93,5 @@ def spine_left_join(
         renamed.append(side)
 
     for side in sorted(renamed, key=lambda df: len(df.columns)):
-        spine = skew_join(spine, side, keys, "left")
+        spine = many_to_many_left_join(spine, side, keys)
     return spine.selectExpr(*map(quoted, columns))

@@ -4,6 +4,8 @@ A window over a month or a column would sort that whole group in a single task.
 cut into ranges instead, each range is summed, and a range's window starts from the sum of the
 ranges before it. Callers first reduce their rows to one per distinct value, so a value that fills
 a third of a column is one row like any other.
+
+The groups must be few, such as columns or months. Many small groups want a plain window.
 """
 
 from __future__ import annotations
@@ -79,6 +81,7 @@ def _ranges(
     """Number the ranges and add each one's ``w_before``, ``w_within`` and ``w_total``.
 
     Range bounds come from a sample, so the numbered rows are stored before they are read twice.
+    The sums have at most one row per shuffle partition plus one per group, and are broadcast.
     """
     ranged = materialize(
         df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
@@ -94,7 +97,7 @@ def _ranges(
         .agg(*[F.sum(weight).alias(f"{weight}_within") for weight in weights])
         .withColumns(offsets)
     )
-    return ranged.join(sums, [*groups, "_range"])
+    return ranged.join(F.broadcast(sums), [*groups, "_range"])
 
 
 def _accumulate(

@@ -50,6 +50,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark's optimiser expects ``df`` to have, without running anything."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def run_concurrently(spark: SparkSession, work: Callable[..., T], items: Iterable) -> list[T]:
     """Call ``work`` on every item at once, so that one job's tail overlaps with the next job.
 

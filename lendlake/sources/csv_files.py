@@ -44,8 +44,8 @@ def csv_scan(
 
 
 def csv_export(df: DataFrame, path: str) -> str:
-    """Write a table as a folder of headered CSV files, and return its path."""
-    df.write.mode("overwrite").options(**STORED_CSV).csv(path)
+    """Write a table as a new folder of headered CSV files, and return its path."""
+    df.write.options(**STORED_CSV).csv(path)
     return path
 
 

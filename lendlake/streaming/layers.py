@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lendlake.months import REPORTING_MONTHS
 from lendlake.operators.rows import union_tagged
-from lendlake.operators.versions import greatest_per_key
 from lendlake.plans.accounting import ROWS, monthly_counts
 from lendlake.plans.bronze import bronze_ingest
 from lendlake.plans.datamart import Datamart
@@ -59,7 +58,8 @@ class UploadLanding(Stream):
         return known.select(fingerprint().alias("fingerprint"), "file_id", "feed", "content")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        distinct = greatest_per_key(batch, ["fingerprint"], ["file_id"])
+        first_copy = F.min(F.struct("file_id", "feed", "content")).alias("file")
+        distinct = batch.groupBy("fingerprint").agg(first_copy).select("fingerprint", "file.*")
         with cached(distinct.join(self.ledger.read(before=batch_id), "fingerprint", "left_anti")) as new:
             outputs = [(self.ledger, new), (self.broken, broken_lines(new))]
             for feed in ALL_FEEDS:

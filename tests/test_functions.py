@@ -74,7 +74,6 @@ def test_parsers_agree_with_plain_python(spark, settings, session_settings, func
 @hypothesis_settings(max_examples=10, deadline=None, database=None)
 @given(strategies.lists(strategies.from_regex(r"[12]\d\d\d-\d\d?-\d\d?.?", fullmatch=True), max_size=60))
 def test_any_date_shaped_text_reads_as_in_plain_python(spark, values):
-    values = [value for value in values if not value.startswith("1582-10")]
     assert evaluate(spark, parsing.parse_date, values) == [plain_date(value) for value in values]
 
 

@@ -20,23 +20,43 @@ from tests.tables import plan_of
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
 
-def test_every_join_of_a_chain_splits_a_hot_key(spark, settings):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    spine = spark.range(0, 60_000, numPartitions=16).select(key, F.sha2(F.col("id").cast("string"), 256).alias("text"))
-    plain = spark.range(30_000).selectExpr("id AS key", "id + 1 AS a")
-    aggregated = plain.groupBy("key").agg(F.max("a").alias("b"))
+@pytest.fixture
+def hot(spark, settings):
+    """60,000 rows of which a third have key 0, and settings under which that counts as skew."""
     sensitive = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(sensitive):
-        joined = joins.spine_left_join(spine, {"a": plain, "b": aggregated}, ["key"])
-        totals = joined.agg(F.count("text"), F.count("a"), F.count("b"), F.max(F.length("text")))
-        assert totals.collect() == [(60_000, 40_000, 40_000, 64)]
+        yield spark.range(0, 60_000, numPartitions=16).selectExpr(
+            "IF(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS text"
+        )
+
+
+def test_every_join_of_a_chain_splits_a_hot_key(spark, hot):
+    plain = spark.range(30_000).selectExpr("id AS key", "id + 1 AS a")
+    aggregated = plain.groupBy("key").agg(F.max("a").alias("b"))
+    joined = joins.spine_left_join(hot, {"a": plain, "b": aggregated}, ["key"])
+    totals = joined.agg(F.count("text"), F.count("a"), F.count("b"), F.max(F.length("text")))
+    assert totals.collect() == [(60_000, 40_000, 40_000, 64)]
     assert plan_of(totals).count("SortMergeJoin(skew=true)") == 2
 
 
+def test_a_key_that_is_hot_on_the_right_is_split_too(spark, hot, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "CROWDED_KEY_ROWS", 1000)
+    spine = literal_table(spark, [(0,), (0,), (1,), (3,), (None,)], "key bigint")
+    joined = joins.spine_left_join(spine, {"side": hot}, ["key"])
+    assert_same_rows(joined.collect(), spine.join(hot, "key", "left").collect())
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
+def test_both_zeros_are_one_key(spark):
+    left, right = (literal_table(spark, [(zero,)], "key double") for zero in (0.0, -0.0))
+    assert joins.skew_join(left.repartition(1), right.repartition(1), ["key"]).count() == 1
+
+
 def test_keys_of_different_types_are_refused_rather_than_missed(spark):
     with pytest.raises(TypeError, match="id"):
         joins.skew_join(spark.range(3), spark.range(3).selectExpr("CAST(id AS int) AS id"), ["id"])

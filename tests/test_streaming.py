@@ -101,7 +101,7 @@ def test_broken_lines_of_a_resent_file_are_set_aside_once(spark, tmp_path):
     folder = made_up.write_tables(tmp_path / "in", {"feed_files": [upload | {"file_id": n} for n in (1, 2)]})
     jobs.stream_file_landing(spark, folder, str(tmp_path))
     broken = UploadLanding(spark, f"{tmp_path}/streams/file_landing").broken.read()
-    assert_same_rows(broken.select("line_no", "line").collect(), [(3, 'x"y'), (4, '"open')])
+    assert_same_rows(broken.drop("feed").collect(), [(1, 3, 'x"y'), (1, 4, '"open')])
 
 
 def test_readers_never_see_half_a_batch(spark, tmp_path, monkeypatch):
