@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-AREAS = ("plans", "sources", "profiling", "quality", "features", "credit", "models", "streaming")
+AREAS = ("plans", "uploads", "profiling", "quality", "features", "credit", "models", "streaming")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -5,13 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
 from lendlake.catalog import all_jobs
-from lendlake.months import FIRST_MONTH, LAST_MONTH, as_date
+from lendlake.months import END_SETTING, FIRST_MONTH, LAST_MONTH, START_SETTING, as_date
 from lendlake.plans import backfill
 from lendlake.plans.gold import BAD_DPD, LABEL_MOB
 from lendlake.profiling import columns
@@ -30,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendlake")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(command=run)
         return sub
@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
 
     labels = command("labels", _labels)
     labels.add_argument("--loans", required=True, nargs="+", metavar="PATH")
-    labels.add_argument("--dpd", type=int, default=BAD_DPD, help="days past due that make a loan bad")
+    labels.add_argument("--dpd", type=int, default=BAD_DPD, help="days past due of a bad loan")
     labels.add_argument("--mob", type=int, default=LABEL_MOB, help="month on book to judge it at")
     _add_backfill_options(labels)
 
@@ -55,7 +55,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder of input tables")
+    run.add_argument("--data", required=True, help="a folder of input tables, or a datamart")
+    run.add_argument("--start", type=as_date, help="the first month of the reporting period")
+    run.add_argument("--end", type=as_date, help="the last month of the reporting period")
     run.add_argument("--output", help="where a job that stores tables keeps them")
     run.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
 
@@ -125,7 +127,11 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.output and "output_dir" not in inspect.signature(job).parameters:
         raise SystemExit(f"{arguments.job} stores no tables; use --save to keep its result.")
     options = {"output_dir": arguments.output} if arguments.output else {}
-    result = job(_session(), arguments.data, **options)
+    spark = _session()
+    for setting, day in ((START_SETTING, arguments.start), (END_SETTING, arguments.end)):
+        if day:
+            spark.conf.set(setting, str(day))
+    result = job(spark, arguments.data, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

@@ -17,7 +17,7 @@ from lendlake.sources.literals import literal_table
 
 
 def bad_rates(loans: DataFrame, by: Sequence[Column | str], dpd: int = BAD_DPD) -> DataFrame:
-    """The share of delinquent rows per group, in batch or on a stream. Rows without a mob are skipped."""
+    """Per group, the share of delinquent rows among those with a mob; in batch or on a stream."""
     return (
         loans.where(F.col("mob").isNotNull())
         .groupBy(*by)
@@ -40,16 +40,17 @@ def final_installments(
     loans: DataFrame, cutoff: date | str = COMPLETED_BEFORE, dpd: int = BAD_DPD, term: int = TERM
 ) -> DataFrame:
     """How completed loans ended: their rows at the last installment, flagged if delinquent."""
+    identity = ["loan_id", CUSTOMER, "loan_start_date", SNAPSHOT]
     return (
         started_before(loans, cutoff)
         .where(F.col("installment_num") == term)
-        .select("loan_id", CUSTOMER, "loan_start_date", SNAPSHOT, "mob", "dpd", "overdue_amt", "balance")
+        .select(*identity, "mob", "dpd", "overdue_amt", "balance")
         .withColumn("dpd_flag", delinquent(dpd))
     )
 
 
 def vintage_curves(loans: DataFrame, dpd: int = BAD_DPD) -> DataFrame:
-    """Per start month and month on book: the loans observed, those bad now, and those bad so far."""
+    """Per start month and month on book: the loans observed, those bad now and those ever bad."""
     observed = (
         identified(loans)
         .where(F.col("mob") >= 0)
@@ -70,7 +71,9 @@ def vintage_curves(loans: DataFrame, dpd: int = BAD_DPD) -> DataFrame:
     )
 
 
-def survival_curve(loans: DataFrame, since: date | str = FIRST_MONTH, dpd: int = BAD_DPD) -> DataFrame:
+def survival_curve(
+    loans: DataFrame, since: date | str = FIRST_MONTH, dpd: int = BAD_DPD
+) -> DataFrame:
     """The Kaplan-Meier chance of not having been delinquent up to each month on book.
 
     A loan that was never delinquent is censored at its last observation. Loans that started before

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.credit import curves, exposure, transitions
-from lendlake.months import COMPLETED_BEFORE
+from lendlake.months import Period
 from lendlake.plans.gold import BAD_DPD
 from lendlake.plans.job_support import open_job, store_silver
 from lendlake.plans.layers import Layers
@@ -18,18 +18,18 @@ def bad_rate_curve(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    cutoff: date | str = COMPLETED_BEFORE,
+    cutoff: date | str | None = None,
     dpd: int = BAD_DPD,
 ) -> DataFrame:
     """Store loan silver, and read from it the bad rate of completed loans by month on book."""
     layers, mart = open_job(spark, data_dir, output_dir)
     store_silver(layers, mart, [LOANS])
-    return curves.bad_rate_curve(mart.silver(LOANS).read(), cutoff, dpd)
+    return curves.bad_rate_curve(mart.silver(LOANS).read(), cutoff or layers.period.cutoff, dpd)
 
 
 def final_installment_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcomes of completed loans: their rows at the tenth installment, flagged if delinquent."""
-    return curves.final_installments(_loans(spark, data_dir))
+    """How completed loans ended: their rows at the tenth installment, flagged if delinquent."""
+    return curves.final_installments(_loans(spark, data_dir), Period.of(spark).cutoff)
 
 
 def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +39,12 @@ def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delinquency_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of staying under 30 days past due by month on book, using unfinished loans too."""
-    return curves.survival_curve(_loans(spark, data_dir))
+    return curves.survival_curve(_loans(spark, data_dir), Period.of(spark).start)
 
 
 def label_definition_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of 27 candidate label definitions against how loans really ended."""
-    return curves.label_definition_grid(_loans(spark, data_dir))
+    return curves.label_definition_grid(_loans(spark, data_dir), cutoff=Period.of(spark).cutoff)
 
 
 def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open loan's chance of falling four installments behind, by the observed roll rates."""
-    return transitions.default_projection(_loans(spark, data_dir))
+    return transitions.default_projection(_loans(spark, data_dir), Period.of(spark).end)
 
 
 def delinquency_spells(spark: SparkSession, data_dir: str) -> DataFrame:

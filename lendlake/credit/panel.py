@@ -35,7 +35,8 @@ def vintage() -> Column:
 
 def worst_per_month(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per loan and month, with the highest value of each of ``columns``."""
-    return identified(loans).groupBy(*LOAN_MONTH).agg(*[F.max(name).alias(name) for name in columns])
+    highest = [F.max(name).alias(name) for name in columns]
+    return identified(loans).groupBy(*LOAN_MONTH).agg(*highest)
 
 
 def one_per_month(loans: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -39,28 +39,32 @@ def roll_rates(loans: DataFrame) -> DataFrame:
 def transition_matrix(loans: DataFrame) -> np.ndarray:
     """Roll rates pooled over all months. Default is never left, nor is a state without data."""
     counts = np.zeros((DEFAULT_STATE + 1, DEFAULT_STATE + 1))
-    for source, target, moved in transitions(loans).groupBy("from_state", "to_state").sum("loans").collect():
+    pooled = transitions(loans).groupBy("from_state", "to_state").sum("loans")
+    for source, target, moved in pooled.collect():
         counts[source, target] = moved
     counts[DEFAULT_STATE] = 0
     counts += np.diag(counts.sum(axis=1) == 0)
     return counts / counts.sum(axis=1, keepdims=True)
 
 
-def default_projection(loans: DataFrame, as_of: date | str = LAST_MONTH, term: int = TERM) -> DataFrame:
+def default_projection(
+    loans: DataFrame, as_of: date | str = LAST_MONTH, term: int = TERM
+) -> DataFrame:
     """The chance that each loan open in month ``as_of`` reaches default before its term is up.
 
     The chance depends only on the state and the months left, so it is looked up in a constant.
     """
     matrix = transition_matrix(loans)
     chances = [np.linalg.matrix_power(matrix, steps)[:, DEFAULT_STATE] for steps in range(term + 1)]
-    lookup = ", ".join(f"array({', '.join(f'{float(p)!r}D' for p in row)})" for row in chances)
+    chance = F.array(*[F.lit(by_state.tolist()) for by_state in chances])
     current = loans.where(F.col(SNAPSHOT) == F.lit(as_of).cast("date"))
     return (
         worst_per_month(current, ["arrears", "mob", "balance"])
         .where((F.col("balance") > 0) & F.col("mob").between(0, term))
-        .select("loan_id", _state().alias("state"), (term - F.col("mob")).alias("months_left"), "balance")
-        .withColumn("default_probability", F.expr(f"array({lookup})[months_left][state]"))
-        .withColumn("balance_at_risk", F.col("balance").cast("double") * F.col("default_probability"))
+        .withColumns({"state": _state(), "months_left": term - F.col("mob")})
+        .select("loan_id", "state", "months_left", "balance")
+        .withColumn("default_probability", chance[F.col("months_left")][F.col("state")])
+        .withColumn("balance_at_risk", F.col("balance") * F.col("default_probability"))
     )
 
 
@@ -71,10 +75,11 @@ def delinquency_spells(loans: DataFrame) -> DataFrame:
     """
     behind = F.col("arrears") > 0
     goes_on = follows_previous_month() & F.lag(behind).over(in_time())
+    starts = behind & ~F.coalesce(goes_on, F.lit(False))
     seen_next = F.lead(SNAPSHOT).over(in_time()) == F.add_months(SNAPSHOT, 1)
     return (
         worst_per_month(loans, ["arrears", "dpd"])
-        .withColumns({"starts": behind & ~F.coalesce(goes_on, F.lit(False)), "seen_next": seen_next})
+        .withColumns({"starts": starts, "seen_next": seen_next})
         .where(behind)
         .withColumn("spell_no", F.count_if("starts").over(in_time()).cast("int"))
         .groupBy("loan_id", "spell_no")

@@ -23,9 +23,12 @@ SHORTHANDS = {
         f"CASE WHEN regexp_full_match(@, {_INTEGER})"
         " THEN try_cast(regexp_extract(@, '[+-]?[0-9]+') AS INTEGER) END"
     ),
-    "read_cents": f"CASE WHEN regexp_full_match(@, {_NUMBER}) THEN try_cast(@ AS DECIMAL(14, 2)) END",
+    "read_cents": (
+        f"CASE WHEN regexp_full_match(@, {_NUMBER}) THEN try_cast(@ AS DECIMAL(14, 2)) END"
+    ),
     "read_date": (
-        f"CASE WHEN NOT starts_with(@, '0000') THEN try_cast(regexp_extract(@, {_DATE}) AS DATE) END"
+        "CASE WHEN NOT starts_with(@, '0000')"
+        f" THEN try_cast(regexp_extract(@, {_DATE}) AS DATE) END"
     ),
     "repair_id": "CASE WHEN starts_with(@, 'CUS_') THEN @ ELSE 'CUS_' || nullif(@, '') END",
     "is_reported": "coalesce(day(@) = 1 AND year(@) IN (2023, 2024), false)",
@@ -60,4 +63,9 @@ def _gather(name: str, parts: dict[str, str]) -> None:
     for line in _USES.findall(text):
         for used in line.split(", "):
             _gather(used, parts)
-    parts[name] = _SHORTHAND_CALL.sub(lambda call: f"({SHORTHANDS[call[1]].replace('@', call[2])})", text)
+    parts[name] = _SHORTHAND_CALL.sub(_spelled_out, text)
+
+
+def _spelled_out(call: re.Match) -> str:
+    shorthand, argument = call.groups()
+    return f"({SHORTHANDS[shorthand].replace('@', argument)})"

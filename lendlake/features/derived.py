@@ -14,7 +14,7 @@ from lendlake.sources.feeds import CUSTOMER, CUSTOMER_MONTH, SNAPSHOT, WEB_FEATU
 
 
 def trailing_means(clickstream: DataFrame, months: int = 6) -> DataFrame:
-    """Each customer-month's feature means over it and the calendar months before, ``months`` in all.
+    """Each customer-month's feature means over the ``months`` calendar months that end with it.
 
     Every row weighs the same. Rows are summed per month first, so the window holds one row per
     month even for the id that all anonymous visitors share.
@@ -88,7 +88,8 @@ def affordability(financials: DataFrame) -> DataFrame:
 
 def loan_type_summary(financials: DataFrame) -> DataFrame:
     """Per month and type of loan, the rows that list it, their customers and how they pay."""
-    listed = F.array_distinct(F.transform(F.split(ascii_lower(F.col("type_of_loan")), ","), lambda item: F.trim(item)))
+    items = F.split(ascii_lower(F.col("type_of_loan")), ",")
+    listed = F.array_distinct(F.transform(items, lambda item: F.trim(item)))
     return (
         financials.withColumn("loan_type", F.explode(listed))
         .where(F.col("loan_type") != "")

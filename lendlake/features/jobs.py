@@ -6,20 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.credit.panel import vintage
 from lendlake.features import derived, point_in_time, stability, strength
-from lendlake.months import COMPLETED_BEFORE
 from lendlake.plans.gold import NUMERIC_FEATURES
 from lendlake.plans.job_support import open_job
 from lendlake.plans.layers import Layers
-from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, WEB_FEATURES, Feed
-
-MONITORED_FINANCIALS = ("annual_income", "interest_rate", "outstanding_debt", "credit_utilization_ratio")
+from lendlake.sources.feeds import (
+    ATTRIBUTES,
+    CLICKSTREAM,
+    FEATURE_FEEDS,
+    FINANCIALS,
+    LOANS,
+    WEB_FEATURES,
+    Feed,
+)
+
+MONITORED_FINANCIALS = (
+    "annual_income",
+    "interest_rate",
+    "outstanding_debt",
+    "credit_utilization_ratio",
+)
 SEGMENTS = ("occupation", "credit_mix", "frequent_late_payer")
 
 
 def labelled_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each loan's label with the features known when it started, for a model to learn from."""
+    """Store each loan's label with the features known at its start, for a model to learn from."""
     layers, mart = open_job(spark, data_dir, output_dir)
     return mart.publish("gold/labelled_features", training_table(layers))
 
@@ -77,7 +89,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         (layers.silver(CLICKSTREAM), WEB_FEATURES),
         (layers.silver(FINANCIALS), MONITORED_FINANCIALS),
     ]
-    return stability.population_stability(tables, COMPLETED_BEFORE)
+    return stability.population_stability(tables, layers.period.cutoff)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +102,12 @@ def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return strength.information_values(training_table(Layers(spark, data_dir)), NUMERIC_FEATURES)
 
 
+def feature_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each source's features were when the loans started, and the bad rate at each age."""
+    sources = [feed.name for feed in FEATURE_FEEDS]
+    return strength.staleness(training_table(Layers(spark, data_dir)), sources)
+
+
 def bad_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad rates by occupation, credit mix and late-payer flag at loan start, with all subtotals."""
     labelled = _labels_with(Layers(spark, data_dir), FINANCIALS, ATTRIBUTES)
@@ -111,4 +129,5 @@ def training_table(layers: Layers) -> DataFrame:
 def _labels_with(layers: Layers, *feeds: Feed) -> DataFrame:
     """The training table's columns from ``feeds`` alone, so that the other feeds are not read."""
     labels = point_in_time.loan_labels(layers.silver(LOANS))
-    return point_in_time.with_known(labels, {feed: layers.silver(feed) for feed in feeds}, "loan_start_date")
+    silver = {feed: layers.silver(feed) for feed in feeds}
+    return point_in_time.with_known(labels, silver, "loan_start_date")

@@ -110,7 +110,8 @@ def _mean_activity(clickstream: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _histories(silver: Mapping[Feed, DataFrame]) -> dict[str, DataFrame]:
     return {
-        feed.name: df.selectExpr(*CUSTOMER_MONTH, *feature_columns(feed)) for feed, df in silver.items()
+        feed.name: df.selectExpr(*CUSTOMER_MONTH, *feature_columns(feed))
+        for feed, df in silver.items()
     }
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.moments import pairwise_moments
@@ -57,11 +57,15 @@ def population_stability(
                 lambda rows: (rows + SMOOTHING) / (F.col("row_count") + SMOOTHING * (bins + 1)),
             ),
         )
-        .withColumn("base", F.expr(f"max(IF({SNAPSHOT} IS NULL, now, NULL)) OVER (PARTITION BY feature)"))
     )
+    baseline = F.max(F.when(in_baseline, F.col("now"))).over(Window.partitionBy("feature"))
     terms = F.zip_with("now", "base", lambda now, base: (now - base) * F.log(now / base))
     psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    return spreads.where(~in_baseline).select("feature", SNAPSHOT, "row_count", psi.alias("psi"))
+    return (
+        spreads.withColumn("base", baseline)
+        .where(~in_baseline)
+        .select("feature", SNAPSHOT, "row_count", psi.alias("psi"))
+    )
 
 
 def correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -76,10 +80,11 @@ def correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
         "a bigint, b bigint, feature_a string, feature_b string",
     )
     coefficient = F.col("products") / F.sqrt("squares_a") / F.sqrt("squares_b")
+    bounded = F.least(F.greatest(coefficient, F.lit(-1.0)), F.lit(1.0))
     varies = (F.col("squares_a") > 0) & (F.col("squares_b") > 0)
     return pairs.join(pairwise_moments(df, names), ["a", "b"], "left").select(
         "feature_a",
         "feature_b",
         F.coalesce("rows", F.lit(0)).alias("pair_rows"),
-        F.when(varies, F.least(F.greatest(coefficient, F.lit(-1.0)), F.lit(1.0))).alias("correlation"),
+        F.when(varies, bounded).alias("correlation"),
     )

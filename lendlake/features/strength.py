@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.features.stability import SMOOTHING
-from lendlake.functions.arithmetic import ratio
+from lendlake.functions.arithmetic import months_apart, ratio
 from lendlake.operators.ranking import running_totals
 from lendlake.operators.rows import cells
 
@@ -25,7 +25,7 @@ def information_values(labelled: DataFrame, features: Sequence[str], bins: int =
         .agg(*_class_counts(), F.count("value").alias("filled"))
     )
     bin_number = f"IF(value IS NULL, NULL, (filled_upto - filled) * {bins} DIV filled_total)"
-    feature = Window.partitionBy("feature")
+    feature, good, bad = Window.partitionBy("feature"), F.col("good_share"), F.col("bad_share")
 
     def share(rows: str) -> Column:
         everything = F.sum(rows).over(feature) + SMOOTHING * F.count("*").over(feature)
@@ -40,7 +40,7 @@ def information_values(labelled: DataFrame, features: Sequence[str], bins: int =
         .agg(
             F.count("*").cast("int").alias("bins"),
             F.expr("sum(IF(bin IS NULL, bad + good, 0)) AS null_rows"),
-            F.expr("sum((good_share - bad_share) * ln(good_share / bad_share)) AS information_value"),
+            F.sum((good - bad) * F.log(good / bad)).alias("information_value"),
         )
     )
 
@@ -59,7 +59,25 @@ def segment_bad_rates(labelled: DataFrame, segments: Sequence[str]) -> DataFrame
             F.expr("sum(bad + good) AS loans"),
             F.sum("bad").alias("bad_loans"),
         )
-        .select("rolled_up", *segments, "loans", "bad_loans", ratio("bad_loans", "loans").alias("bad_rate"))
+        .select("rolled_up", *segments, "loans", "bad_loans")
+        .withColumn("bad_rate", ratio("bad_loans", "loans"))
+    )
+
+
+def staleness(labelled: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Loans and bad rates by how many ``months_old`` each source's features were at loan start.
+
+    Features are taken however old they are; this shows how much of a model rests on old ones.
+    ``months_old`` is null for the loans about which the source knew nothing yet.
+    """
+    ages = [months_apart("loan_start_date", f"{name}_date").alias(name) for name in sources]
+    all_loans = F.sum("loans").over(Window.partitionBy("source"))
+    return (
+        labelled.select("label", *ages)
+        .unpivot("label", None, "source", "months_old")
+        .groupBy("source", "months_old")
+        .agg(F.count("*").alias("loans"), F.sum("label").alias("bad_loans"))
+        .withColumns({"share": ratio("loans", all_loans), "bad_rate": ratio("bad_loans", "loans")})
     )
 
 

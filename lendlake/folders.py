@@ -25,7 +25,7 @@ class Folder:
         return self._files.exists(self._locate(name))
 
     def names(self, name: str = "") -> list[str]:
-        """What lies directly in the folder, or in its subfolder ``name``; nothing if that is absent."""
+        """What lies directly in the folder, or in its subfolder ``name``; nothing if absent."""
         if not self.exists(name):
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._locate(name))]

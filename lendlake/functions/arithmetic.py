@@ -22,7 +22,7 @@ def months_apart(later: Column | str, earlier: Column | str) -> Column:
 
 
 def month_sequence(start: Column, end: Column) -> Column:
-    """The array of month starts from the month of ``start`` through ``end``; null if there is none."""
+    """The month starts from the month of ``start`` through ``end``; null if there is none."""
     months = months_apart(end, start)
     first = F.trunc(start, "month")
     return F.when(

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendlake.operators.moments import covariance_matrix
@@ -18,6 +18,11 @@ from lendlake.sources.literals import literal_table
 
 Point = Sequence[float]
 
+CENTRES_SCHEMA = "segment int, customers bigint, " + ", ".join(f"{n} double" for n in WEB_FEATURES)
+COMPONENTS_SCHEMA = (
+    "component int, feature string, loading double, variance double, variance_share double"
+)
+
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -39,22 +44,19 @@ def segment_customers(clickstream: DataFrame, segments: int = 5, restarts: int =
     A segment that k-means left empty is given the point farthest from any centre, for as long as
     there is one. The reported centres are the exact means of the members.
     """
-    spark = clickstream.sparkSession
     points = materialize(customer_points(clickstream))
-    seeds = _best_centres(points, segments, restarts)
-    found = _summarise(points, seeds)
-    while 0 < len(found) < segments and max(row.farthest.distance for row in found) > 0:
-        stray = max(row.farthest for row in found).point
-        seeds = [*[seeds[row.segment] for row in found], stray]
-        found = _summarise(points, seeds)
-
-    numbers = {row.segment: number for number, row in enumerate(found)}
-    centres = [(number, row.customers, *row.centre) for number, row in enumerate(found)]
-    members = _assign(points, [seeds[segment] for segment in numbers]).select(
-        CUSTOMER, "segment", F.sqrt(F.get(_squared_distances([row.centre for row in found]), "segment")).alias("distance")
+    found = _summarise(points, _best_seeds(points, segments, restarts))
+    while 0 < len(found) < segments and max(row.widest_gap for row in found) > 0:
+        seeds = [row.seed for row in found]
+        stray = _assign(points, seeds).orderBy(F.desc("gap"), CUSTOMER).first()
+        found = _summarise(points, [*seeds, [stray[name] for name in WEB_FEATURES]])
+
+    own_gap = F.get(_squared_distances([row.centre for row in found]), "segment")
+    members = _assign(points, [row.seed for row in found]).select(
+        CUSTOMER, "segment", F.sqrt(own_gap).alias("distance")
     )
-    schema = ", ".join(["segment int", "customers bigint", *[f"{name} double" for name in WEB_FEATURES]])
-    return Segmentation(members, literal_table(spark, centres, schema))
+    centres = [(segment, row.customers, *row.centre) for segment, row in enumerate(found)]
+    return Segmentation(members, literal_table(points.sparkSession, centres, CENTRES_SCHEMA))
 
 
 def principal_components(
@@ -71,23 +73,29 @@ def principal_components(
         variances, directions = np.linalg.eigh(covariance)
         for component in range(1, components + 1):
             variance, direction = max(variances[-component], 0.0), directions[:, -component]
-            direction = direction * np.sign(direction[np.abs(direction).argmax()])
-            rows += [(component, *entry, variance, variance / total) for entry in zip(features, direction)]
-    schema = "component int, feature string, loading double, variance double, variance_share double"
-    return literal_table(df.sparkSession, rows, schema)
+            loadings = direction * np.sign(max(direction, key=abs))
+            rows += [
+                (component, feature, loading, variance, variance / total)
+                for feature, loading in zip(features, loadings)
+            ]
+    return literal_table(df.sparkSession, rows, COMPONENTS_SCHEMA)
 
 
-def _best_centres(points: DataFrame, segments: int, restarts: int) -> list[Point]:
-    spark: SparkSession = points.sparkSession
-    vectors = points.select(array_to_vector(F.array(*WEB_FEATURES)).alias("features"))
-    if vectors.isEmpty():
-        return []
+def _best_seeds(points: DataFrame, segments: int, restarts: int) -> list[Point]:
+    """The centres of the cheapest k-means run. The runs go side by side and share one cache."""
+    vectors = points.select(array_to_vector(F.array(*WEB_FEATURES)).alias("features")).persist()
 
-    def fit(seed: int):
+    def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(vectors)
 
-    best = min(run_concurrently(spark, fit, range(restarts)), key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    try:
+        if vectors.count() == 0:
+            return []
+        models = run_concurrently(points.sparkSession, fit, range(restarts))
+    finally:
+        vectors.unpersist()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def _squared_distances(centres: Sequence[Point]) -> Column:
@@ -98,21 +106,25 @@ def _squared_distances(centres: Sequence[Point]) -> Column:
     return F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)")
 
 
-def _assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    """Add the nearest centre's ``segment`` and the squared distance to it, ``gap``."""
+def _assign(points: DataFrame, seeds: Sequence[Point]) -> DataFrame:
+    """Add the number of the nearest seed as ``segment``, and its squared distance as ``gap``."""
     return (
-        points.withColumn("gaps", _squared_distances(centres))
+        points.withColumn("gaps", _squared_distances(seeds))
         .withColumn("gap", F.array_min("gaps"))
         .withColumn("segment", (F.array_position("gaps", F.col("gap")) - 1).cast("int"))
     )
 
 
-def _summarise(points: DataFrame, centres: Sequence[Point]) -> list:
-    """One row per centre that has members, largest first: their count, mean and farthest point."""
-    features = ", ".join(WEB_FEATURES)
-    summary = _assign(points, centres).groupBy("segment").agg(
-        F.count("*").alias("customers"),
-        F.expr(f"array({', '.join(f'avg({name})' for name in WEB_FEATURES)}) AS centre"),
-        F.expr(f"max(struct(gap AS distance, array({features}) AS point)) AS farthest"),
+def _summarise(points: DataFrame, seeds: Sequence[Point]) -> list[Row]:
+    """One row per seed that has members, in the order of the seeds."""
+    means = ", ".join(f"avg({name})" for name in WEB_FEATURES)
+    summary = (
+        _assign(points, seeds)
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("customers"),
+            F.expr(f"array({means}) AS centre"),
+            F.max("gap").alias("widest_gap"),
+        )
     )
-    return sorted(summary.collect(), key=lambda row: (-row.customers, row.centre))
+    return [Row(seed=seeds[row.segment], **row.asDict()) for row in sorted(summary.collect())]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lendlake.credit.panel import started_before
 from lendlake.features.jobs import training_table
 from lendlake.models import behaviour, scorecard, search, unusual
-from lendlake.months import COMPLETED_BEFORE
 from lendlake.plans.gold import NUMERIC_FEATURES
 from lendlake.plans.job_support import open_job
 from lendlake.plans.layers import Layers
@@ -25,8 +24,9 @@ def default_scorecard_fit(
     There are no rows, and nothing is saved, unless both good and bad loans occur.
     """
     layers, mart = open_job(spark, data_dir, output_dir)
-    completed = started_before(training_table(layers), COMPLETED_BEFORE)
-    card = scorecard.fit_scorecard(materialize(completed.select("label", *NUMERIC_FEATURES)), NUMERIC_FEATURES)
+    completed = started_before(training_table(layers), layers.period.cutoff)
+    training = materialize(completed.select("label", *NUMERIC_FEATURES))
+    card = scorecard.fit_scorecard(training, NUMERIC_FEATURES)
     if card is None:
         weights = literal_table(spark, [], scorecard.SCORECARD_SCHEMA)
     else:
@@ -39,14 +39,14 @@ def default_scorecard_fit(
 def default_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on completed loans, and score every later loan with the model as it was saved."""
     layers, mart = open_job(spark, data_dir, output_dir)
-    keys = ["loan_id", CUSTOMER, "label"]
-    labelled = materialize(training_table(layers).select(*keys, "loan_start_date", *NUMERIC_FEATURES))
+    keys, cutoff = ["loan_id", CUSTOMER, "label"], layers.period.cutoff
+    loans = materialize(training_table(layers).select(*keys, "loan_start_date", *NUMERIC_FEATURES))
     path = f"{mart.root}/models/default_model"
-    scorecard.fit_default_model(started_before(labelled, COMPLETED_BEFORE), NUMERIC_FEATURES).save(spark, path)
+    scorecard.fit_default_model(started_before(loans, cutoff), NUMERIC_FEATURES).save(spark, path)
 
-    probability = scorecard.Scorecard.load(spark, path).probability()
-    later = labelled.where(F.col("loan_start_date") >= COMPLETED_BEFORE)
-    return mart.publish("gold/default_scores", later.select(*keys, probability.alias("default_probability")))
+    probability = scorecard.Scorecard.load(spark, path).probability().alias("default_probability")
+    scores = loans.where(F.col("loan_start_date") >= cutoff).select(*keys, probability)
+    return mart.publish("gold/default_scores", scores)
 
 
 def default_model_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from lendlake.operators.rows import cells, quoted
 
 Bounds = Mapping[str, tuple[float, float]]
 
+# Steps of about one percent.
 STEPS_PER_E_FOLD = 100
 
 
@@ -36,17 +37,24 @@ class Scale:
 
     @property
     def standardised(self) -> str:
-        """SQL for the deviations from the mean; 0 for a null, and for a feature that never varied."""
-        return f"coalesce(({self.clipped} - {self.mean!r}D) / {self.std!r}D, 0D)" if self.std else "0D"
+        """SQL for the deviations from the mean; 0 for a null or a feature that never varied."""
+        if not self.std:
+            return "0D"
+        return f"coalesce(({self.clipped} - {self.mean!r}D) / {self.std!r}D, 0D)"
+
+
+def signed_log(value: Column) -> Column:
+    """A logarithm that is defined, and rising, for zero and negative values too."""
+    return F.signum(value) * F.log1p(F.abs(value.cast("double")))
 
 
 def quantile_bounds(df: DataFrame, features: Sequence[str], tail: float) -> Bounds:
     """About the values that cut ``tail`` off each end, for the features that have any.
 
-    Values are counted in steps on a logarithmic scale, of which there are a few thousand at most.
+    Values are counted in steps on a logarithmic scale, of which there are fewer than 20,000.
     Unlike a sketch, that gives the same bounds however the rows are partitioned.
     """
-    step = F.expr(f"floor(signum(value) * log1p(abs(value)) * {STEPS_PER_E_FOLD})")
+    step = F.floor(signed_log(F.col("value")) * STEPS_PER_E_FOLD)
     feature = Window.partitionBy("column_name")
     reached = F.sum("rows").over(feature.orderBy("step")) / F.sum("rows").over(feature)
     bounds = (
@@ -68,7 +76,11 @@ def fit_scales(df: DataFrame, features: Sequence[str], bounds: Bounds | None = N
     """Each feature's mean and population deviation, over its non-null values within ``bounds``."""
     scales = [Scale(name, *(bounds or {}).get(name, ())) for name in features]
     clipped = df.selectExpr(*[f"{scale.clipped} AS {quoted(scale.name)}" for scale in scales])
-    moments = cells(clipped, dtype="double").groupBy("column_name").agg(F.avg("value"), F.stddev_pop("value"))
+    moments = (
+        cells(clipped, dtype="double")
+        .groupBy("column_name")
+        .agg(F.avg("value"), F.stddev_pop("value"))
+    )
     found = {name: {"mean": mean, "std": std} for name, mean, std in moments.collect()}
     return [replace(scale, **found.get(scale.name, {})) for scale in scales]
 

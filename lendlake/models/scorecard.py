@@ -1,4 +1,4 @@
-"""A logistic default model whose weights can be read, stored as a table and applied in plain SQL."""
+"""A logistic default model whose weights can be read, stored as a table and applied in SQL."""
 
 from __future__ import annotations
 
@@ -38,8 +38,10 @@ class Scorecard:
         return 1 / (1 + F.exp(-F.expr(" + ".join([f"{self.intercept!r}D", *parts]))))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        rows = [(*astuple(scale), weight) for scale, weight in ((Scale(INTERCEPT), self.intercept), *self.terms)]
-        literal_table(spark, rows, SCORECARD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+        terms = [(Scale(INTERCEPT), self.intercept), *self.terms]
+        rows = [(*astuple(scale), weight) for scale, weight in terms]
+        table = literal_table(spark, rows, SCORECARD_SCHEMA)
+        table.coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scorecard:

@@ -1,4 +1,4 @@
-"""Compare candidate default models the way they would be used: trained on the past, tried on what follows."""
+"""Compare default models as they would be used: trained on the past and tried on what follows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.ml import Estimator
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -17,6 +17,7 @@ from lendlake.credit.panel import vintage
 from lendlake.features.strength import ranking_power
 from lendlake.models.scaling import feature_vector, fit_scales, quantile_bounds
 from lendlake.models.scorecard import CLIPPED_TAIL
+from lendlake.months import shift_month
 from lendlake.operators.rows import union_all
 from lendlake.plans.gold import LABEL_MOB, NUMERIC_FEATURES
 from lendlake.runtime import materialize, output_folder, run_concurrently
@@ -43,8 +44,9 @@ class Candidate:
     feature_set: str
     settings: Mapping[str, float]
 
-    def estimator(self) -> Estimator:
-        return FAMILIES[self.family](featuresCol=self.feature_set, **self.settings)
+    def fit(self, examples: DataFrame) -> Model:
+        """``examples`` has a ``label``, and a vector column named after each feature set."""
+        return FAMILIES[self.family](featuresCol=self.feature_set, **self.settings).fit(examples)
 
 
 # The first is the yardstick: the interest rate that the lender has set already.
@@ -78,7 +80,7 @@ def walk_forward_folds(labelled: DataFrame, folds: int, months_per_fold: int) ->
     months, found = list(labels), []
     for end in range(len(months), 0, -months_per_fold)[:folds]:
         block = months[max(end - months_per_fold, 0) : end]
-        matured = [month for month in months if _months_between(month, block[0]) >= LABEL_MOB]
+        matured = [month for month in months if shift_month(month, LABEL_MOB) <= block[0]]
         if len({label for month in matured for label in labels[month]}) == 2:
             found.insert(0, Fold(tuple(matured), tuple(block)))
     return found
@@ -163,19 +165,18 @@ def _validate(labelled: DataFrame, candidates: Sequence[Candidate], fold: Fold)
     ]
     examples = training.select("label", *vectors).persist()
     try:
-        models = run_concurrently(labelled.sparkSession, lambda c: c.estimator().fit(examples), candidates)
+        models = run_concurrently(examples.sparkSession, lambda c: c.fit(examples), candidates)
     finally:
         examples.unpersist()
 
     scored = labelled.where(vintage().isin(*fold.validation)).select("label", *vectors)
-    for number, model in enumerate(models):
-        model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(f"odds_{number}")
+    outputs = [f"probability_{number}" for number in range(len(models))]
+    for model, output in zip(models, outputs):
+        model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(output)
         scored = model.transform(scored)
-    scores = F.array(*[vector_to_array(F.col(f"odds_{number}"))[1] for number in range(len(models))])
+    scores = F.array(*[vector_to_array(F.col(output))[1] for output in outputs])
     return scored.select(
-        F.lit(fold.validation[0]).alias("fold"), "label", F.posexplode(scores).alias("candidate", "score")
+        F.lit(fold.validation[0]).alias("fold"),
+        "label",
+        F.posexplode(scores).alias("candidate", "score"),
     )
-
-
-def _months_between(earlier: date, later: date) -> int:
-    return (later.year - earlier.year) * 12 + later.month - earlier.month

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.features.point_in_time import with_known
-from lendlake.models.scaling import Scale, quantile_bounds
+from lendlake.models.scaling import Scale, quantile_bounds, signed_log
 from lendlake.operators.moments import covariance_matrix
 from lendlake.operators.versions import greatest_per_key
 from lendlake.plans.silver import CLEANING
@@ -34,8 +34,8 @@ PROFILE_COLUMNS = (
     "age",
 )
 
-# Values are clipped this many times the central 80% of their range beyond it, so that one absurd
-# count weighs about as much as one contradiction and does not distort the fit.
+# Logarithms are clipped this many times the width of their central 80% beyond it, so that one
+# absurd count weighs about as much as one contradiction and does not distort the fit.
 CENTRAL_TAIL, FENCE = 0.1, 1.5
 
 # Rows that score above this are left out of the second fit, and flagged in the result.
@@ -47,73 +47,92 @@ RIDGE = 1e-4
 
 @dataclass(frozen=True)
 class NormalFinances:
-    """The mean and inverse covariance of the clipped logarithms."""
+    """The mean and the inverse covariance of some columns."""
 
+    columns: tuple[str, ...]
     mean: np.ndarray
     precision: np.ndarray
 
-    def judge(self, values: np.ndarray) -> pd.DataFrame:
-        """Per row: its score, and the column that the others explain worst, with what they suggest.
+    def verdict(self) -> Column:
+        """A row's ``score``, the column that fits ``worst``, and the value ``expected`` there."""
 
-        A missing value is set to what the known ones predict, where it adds nothing to the distance.
-        """
-        offsets, missing = values - self.mean, np.isnan(values)
-        patterns, pattern_of_row = np.unique(missing @ (1 << np.arange(missing.shape[1])), return_inverse=True)
-        for number in np.flatnonzero(patterns):
-            rows = np.flatnonzero(pattern_of_row == number)
-            gaps = missing[rows[0]]
-            pull = self.precision[np.ix_(gaps, ~gaps)] @ offsets[np.ix_(rows, ~gaps)].T
-            offsets[np.ix_(rows, gaps)] = -np.linalg.solve(self.precision[np.ix_(gaps, gaps)], pull).T
+        @F.pandas_udf("score double, worst bigint, expected double")
+        def judge(values: pd.DataFrame) -> pd.DataFrame:
+            return self._judge(values.to_numpy(dtype=float, na_value=np.nan))
 
+        return judge(F.struct(*self.columns))
+
+    def _judge(self, values: np.ndarray) -> pd.DataFrame:
+        offsets = self._fill_in(values - self.mean)
         strain, stiffness = offsets @ self.precision, np.diag(self.precision)
+        squared_distance = np.maximum((strain * offsets).sum(axis=1), 0)
+        known = np.maximum((~np.isnan(values)).sum(axis=1), 1)
         worst = (np.abs(strain) / np.sqrt(stiffness)).argmax(axis=1)
-        expected = (self.mean + offsets - strain / stiffness)[np.arange(len(values)), worst]
-        distance = np.maximum((strain * offsets).sum(axis=1), 0) / np.maximum((~missing).sum(axis=1), 1)
-        return pd.DataFrame({"score": np.sqrt(distance), "worst": worst, "expected": expected})
-
-    def verdict(self, columns: Sequence[str]) -> Column:
-        @F.pandas_udf("score double, worst bigint, expected double")
-        def judge_batch(values: pd.DataFrame) -> pd.DataFrame:
-            return self.judge(values.to_numpy(dtype=float, na_value=np.nan))
-
-        return judge_batch(F.struct(*columns))
+        expected = self.mean + offsets - strain / stiffness
+        return pd.DataFrame(
+            {
+                "score": np.sqrt(squared_distance / known),
+                "worst": worst,
+                "expected": expected[np.arange(len(values)), worst],
+            }
+        )
+
+    def _fill_in(self, offsets: np.ndarray) -> np.ndarray:
+        """Set missing values to what the known ones predict, where they add no distance."""
+        missing = np.isnan(offsets)
+        patterns = missing @ (1 << np.arange(len(self.columns)))
+        for pattern in np.unique(patterns[patterns > 0]):
+            rows = np.flatnonzero(patterns == pattern)
+            gaps = missing[rows[0]]
+            pull = self.precision[np.ix_(gaps, ~gaps)] @ offsets[np.ix_(rows, ~gaps)].T
+            predicted = -np.linalg.solve(self.precision[np.ix_(gaps, gaps)], pull)
+            offsets[np.ix_(rows, gaps)] = predicted.T
+        return offsets
 
 
 def unusual_profiles(financials: DataFrame, attributes: DataFrame) -> DataFrame:
-    """One row per customer and month, with its ``score`` and the value that fits least.
+    """One row per customer and month: its ``score``, and the value that fits the others least.
 
     The age is the latest one known. If a month has several rows, the most unusual stands for it.
     """
-    known = with_known(financials.where(F.col(CUSTOMER).isNotNull()), {ATTRIBUTES: attributes}, SNAPSHOT)
-    profiles = materialize(known.select(*CUSTOMER_MONTH, *PROFILE_COLUMNS))
-    logs = {f"log_{name}": f"signum({name}) * log1p(abs(CAST({name} AS double)))" for name in PROFILE_COLUMNS}
-    prepared = profiles.withColumns({name: F.expr(sql) for name, sql in logs.items()})
-
-    central = quantile_bounds(prepared, list(logs), CENTRAL_TAIL)
-    fences = [
-        Scale(name, low - FENCE * (high - low), high + FENCE * (high - low))
-        for name, (low, high) in central.items()
-        if high > low
-    ]
-    prepared = prepared.withColumns({scale.name: F.expr(scale.clipped) for scale in fences})
-    used = [name for name in logs if name in central] or list(logs)
-
-    first = _fit(prepared, used)
-    model = _fit(prepared.where(first.verdict(used)["score"] <= UNUSUAL_SCORE), used)
-    names = [name.removeprefix("log_") for name in used]
-    scored = prepared.withColumn("verdict", model.verdict(used)).select(
+    identified = financials.where(F.col(CUSTOMER).isNotNull())
+    profiles = with_known(identified, {ATTRIBUTES: attributes}, SNAPSHOT)
+    profiles, names = _with_logarithms(
+        materialize(profiles.select(*CUSTOMER_MONTH, *PROFILE_COLUMNS))
+    )
+    logs = [f"log_{name}" for name in names]
+    rough = _fit(profiles, logs)
+    model = _fit(profiles.where(rough.verdict()["score"] <= UNUSUAL_SCORE), logs)
+
+    worst = F.col("verdict.worst")
+    scored = profiles.withColumn("verdict", model.verdict()).select(
         *CUSTOMER_MONTH,
         "verdict.score",
         (F.col("verdict.score") > UNUSUAL_SCORE).alias("is_unusual"),
-        F.lit(names)[F.col("verdict.worst")].alias("column_name"),
-        F.array(*[F.col(name).cast("double") for name in names])[F.col("verdict.worst")].alias("value"),
+        F.lit(names)[worst].alias("column_name"),
+        F.array(*[F.col(name).cast("double") for name in names])[worst].alias("value"),
         F.expr("signum(verdict.expected) * expm1(abs(verdict.expected)) AS expected_value"),
     )
     return greatest_per_key(scored, CUSTOMER_MONTH, ["score"])
 
 
-def _fit(prepared: DataFrame, columns: Sequence[str]) -> NormalFinances:
-    rows, mean, covariance = covariance_matrix(prepared, columns)
-    if rows <= len(columns):
-        covariance = covariance + np.eye(len(columns))
-    return NormalFinances(mean, np.linalg.inv(covariance + RIDGE * np.eye(len(columns))))
+def _with_logarithms(profiles: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add the clipped ``log_<name>`` of each profile column, and name those that have values."""
+    logs = {f"log_{name}": signed_log(F.col(name)) for name in PROFILE_COLUMNS}
+    profiles = profiles.withColumns(logs)
+    central = quantile_bounds(profiles, list(logs), CENTRAL_TAIL)
+    clipped = {
+        name: F.expr(Scale(name, low - FENCE * (high - low), high + FENCE * (high - low)).clipped)
+        for name, (low, high) in central.items()
+        if high > low
+    }
+    names = [name for name in PROFILE_COLUMNS if f"log_{name}" in central]
+    return profiles.withColumns(clipped), names or list(PROFILE_COLUMNS)
+
+
+def _fit(profiles: DataFrame, columns: Sequence[str]) -> NormalFinances:
+    """With fewer complete rows than columns the covariances say little, and count for little."""
+    rows, mean, covariance = covariance_matrix(profiles, columns)
+    ridge = RIDGE if rows > len(columns) else 1.0
+    precision = np.linalg.inv(covariance + ridge * np.eye(len(columns)))
+    return NormalFinances(tuple(columns), mean, precision)

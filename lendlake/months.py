@@ -1,9 +1,15 @@
-"""Month starts: the unit in which snapshots are landed, rebuilt and replaced."""
+"""Month starts, the unit in which snapshots are landed and replaced, and the reporting period."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.sql import SparkSession
+
+START_SETTING = "spark.lendlake.start"
+END_SETTING = "spark.lendlake.end"
+
 
 def as_date(day: date | str) -> date:
     """Accept a date, a datetime or ``yyyy-MM-dd`` text."""
@@ -12,19 +18,51 @@ def as_date(day: date | str) -> date:
     return date(day.year, day.month, day.day)
 
 
+def shift_month(day: date, months: int) -> date:
+    """The first day of the month that lies ``months`` after the month of ``day``."""
+    years, month = divmod(day.month - 1 + months, 12)
+    return date(day.year + years, month + 1, 1)
+
+
 def month_starts(start: date | str, end: date | str) -> list[date]:
     """First days of the months from the one that holds ``start`` through ``end``.
 
     The first value precedes a mid-month ``start``. A reversed range is empty.
     """
-    first, last = (day.year * 12 + day.month - 1 for day in (as_date(start), as_date(end)))
-    return [date(index // 12, index % 12 + 1, 1) for index in range(first, last + 1)]
+    start, end = as_date(start), as_date(end)
+    count = (end.year - start.year) * 12 + end.month - start.month + 1
+    return [shift_month(start, offset) for offset in range(count)]
+
+
+@dataclass(frozen=True)
+class Period:
+    """The months that a job covers: by default 2023 and 2024."""
+
+    start: date = date(2023, 1, 1)
+    end: date = date(2024, 12, 1)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Period:
+        """The period in the session's ``spark.lendlake.start`` and ``spark.lendlake.end``."""
+        start = spark.conf.get(START_SETTING, None) or cls.start
+        end = spark.conf.get(END_SETTING, None) or cls.end
+        return cls(as_date(start).replace(day=1), as_date(end).replace(day=1))
+
+    @property
+    def months(self) -> tuple[date, ...]:
+        return tuple(month_starts(self.start, self.end))
+
+    @property
+    def cutoff(self) -> date:
+        """The start of the last twelve months.
 
+        Loans that started earlier have run their full term. They are what curves are drawn from
+        and models are trained on, and that earlier time is the baseline for drift.
+        """
+        return shift_month(self.end, -11)
 
-# The period that the datamart covers unless a caller names another one.
-FIRST_MONTH = date(2023, 1, 1)
-LAST_MONTH = date(2024, 12, 1)
-REPORTING_MONTHS = tuple(month_starts(FIRST_MONTH, LAST_MONTH))
 
-# Loans that started before this day have run their full term within the period.
-COMPLETED_BEFORE = date(2024, 1, 1)
+DEFAULT_PERIOD = Period()
+FIRST_MONTH, LAST_MONTH = DEFAULT_PERIOD.start, DEFAULT_PERIOD.end
+REPORTING_MONTHS = DEFAULT_PERIOD.months
+COMPLETED_BEFORE = DEFAULT_PERIOD.cutoff

@@ -72,7 +72,7 @@ def _all_stars(edges: DataFrame) -> bool:
 
 
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:
-    """Edges to one parent meet in a task unless they are too many, in which case Spark splits them."""
+    """Edges to one parent meet in a task, unless they are so many that Spark splits them."""
     return materialize(edges.hint("rebalance", "parent").mapInArrow(_merge_batches, edges.schema))
 
 

@@ -54,7 +54,8 @@ def as_of_join(spine: DataFrame, periods: DataFrame, key: str, at: str) -> DataF
 def _stacked(histories: Mapping[str, DataFrame], key: str, time: str) -> DataFrame:
     parts = []
     for name, history in histories.items():
-        fields = [time, *[quoted(column) for column in history.columns if column not in (key, time)]]
-        row = f"struct({', '.join(fields)}) AS {name}"
-        parts.append(history.where(f"{key} IS NOT NULL").selectExpr(key, f"{time} AS valid_from", row))
+        values = [quoted(column) for column in history.columns if column not in (key, time)]
+        row = f"struct({', '.join([time, *values])}) AS {name}"
+        keyed = history.where(F.col(key).isNotNull())
+        parts.append(keyed.selectExpr(key, f"{time} AS valid_from", row))
     return union_all(parts)

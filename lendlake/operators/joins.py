@@ -60,17 +60,18 @@ def many_to_many_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str
     Keys that are crowded on the right have a match for certain, so an inner join serves for them.
     There is at most one per ``CROWDED_KEY_ROWS`` rows, which bounds the list that is broadcast.
     """
-    if estimated_bytes(right) > SMALL_TABLE_BYTES:
-        counts = right.groupBy(*keys).count()
-        crowded = materialize(counts.where(F.col("count") > CROWDED_KEY_ROWS).drop("count").dropna())
-        if not crowded.isEmpty():
-
-            def both(how: str) -> list[DataFrame]:
-                return [df.join(F.broadcast(crowded), list(keys), how) for df in (left, right)]
-
-            ordinary = skew_join(*both("left_anti"), keys, "left")
-            return ordinary.unionByName(skew_join(*both("left_semi"), keys, "inner"))
-    return skew_join(left, right, keys, "left")
+    if estimated_bytes(right) <= SMALL_TABLE_BYTES:
+        return skew_join(left, right, keys, "left")
+    counts = right.select(*keys).dropna().groupBy(*keys).count()
+    crowded = materialize(counts.where(F.col("count") > CROWDED_KEY_ROWS).drop("count"))
+    if crowded.isEmpty():
+        return skew_join(left, right, keys, "left")
+
+    def sides(how: str) -> list[DataFrame]:
+        return [df.join(F.broadcast(crowded), list(keys), how) for df in (left, right)]
+
+    ordinary = skew_join(*sides("left_anti"), keys, "left")
+    return ordinary.unionByName(skew_join(*sides("left_semi"), keys, "inner"))
 
 
 def spine_left_join(

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.rows import keep_where, quoted
@@ -38,30 +38,40 @@ def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     are left out.
     """
     tasks = df.selectExpr(*map(quoted, columns)).mapInArrow(_task_moments, _TASK_SCHEMA)
-    pair = Window.partitionBy("a", "b")
-    origins = {f"origin_{end}": F.max_by(f"mean_{end}", "rows").over(pair) for end in "ab"}
-
-    def centred(within: str, x: str, y: str) -> str:
-        dx, dy = f"(mean_{x} - origin_{x})", f"(mean_{y} - origin_{y})"
-        between = f"sum(rows * {dx} * {dy}) - sum(rows * {dx}) * sum(rows * {dy}) / sum(rows)"
-        return f"sum({within}) + ({between}) AS {within}"
-
-    totals = [
-        "sum(rows) AS rows",
-        *[f"max(origin_{e}) + sum(rows * (mean_{e} - origin_{e})) / sum(rows) AS mean_{e}" for e in "ab"],
-        centred("squares_a", "a", "a"),
-        centred("squares_b", "b", "b"),
-        centred("products", "a", "b"),
-    ]
-    return tasks.withColumns(origins).groupBy("a", "b").agg(*map(F.expr, totals))
+    pair, rows = Window.partitionBy("a", "b"), F.col("rows")
+    # The tasks' means are taken relative to the largest task's, so that their gaps stay small.
+    origins = {f"origin_{end}": F.max_by(f"mean_{end}", rows).over(pair) for end in "ab"}
+
+    def gap(end: str) -> Column:
+        return F.col(f"mean_{end}") - F.col(f"origin_{end}")
+
+    def mean(end: str) -> Column:
+        return F.max(f"origin_{end}") + F.sum(rows * gap(end)) / F.sum(rows)
+
+    def centred(within: str, x: str, y: str) -> Column:
+        correction = F.sum(rows * gap(x)) * F.sum(rows * gap(y)) / F.sum(rows)
+        return F.sum(within) + (F.sum(rows * gap(x) * gap(y)) - correction)
+
+    return (
+        tasks.withColumns(origins)
+        .groupBy("a", "b")
+        .agg(
+            F.sum(rows).alias("rows"),
+            mean("a").alias("mean_a"),
+            mean("b").alias("mean_b"),
+            centred("squares_a", "a", "a").alias("squares_a"),
+            centred("squares_b", "b", "b").alias("squares_b"),
+            centred("products", "a", "b").alias("products"),
+        )
+    )
 
 
 def covariance_matrix(df: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
     """The row count, means and sample covariances of the rows that have all ``columns``."""
     size, rows = len(columns), 0
     means, products = np.zeros(size), np.zeros((size, size))
-    complete = keep_where(df, F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)))
-    for pair in pairwise_moments(complete, columns).collect():
+    is_complete = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+    for pair in pairwise_moments(keep_where(df, is_complete), columns).collect():
         rows, means[pair.a] = pair.rows, pair.mean_a
         products[pair.a, pair.b] = products[pair.b, pair.a] = pair.products
     return rows, means, products / max(rows - 1, 1)
@@ -71,7 +81,8 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Entry ``[a, b]`` of a matrix describes column ``a`` on the rows that also have ``b``."""
     rows = means = squares = products = 0.0
     for batch in batches:
-        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], float)
+        columns = batch.columns
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in columns], float)
         new_rows, new_means, new_squares, new_products = _batch_moments(values)
         share, gap = new_rows / np.maximum(rows + new_rows, 1), new_means - means
         squares = squares + new_squares + gap * gap * rows * share
@@ -89,7 +100,7 @@ def _batch_moments(values: np.ndarray) -> tuple[np.ndarray, ...]:
     present = ~np.isnan(values)
     mask = present.astype(float)
     rows = mask @ mask.T
-    origin = np.nansum(values, axis=1, keepdims=True) / np.maximum(mask.sum(axis=1, keepdims=True), 1)
+    origin = (np.nansum(values, axis=1) / np.maximum(np.diag(rows), 1))[:, None]
     shifted = np.where(present, values - origin, 0.0)
     sums, raw_squares = shifted @ mask.T, (shifted * shifted) @ mask.T
     offsets = sums / np.maximum(rows, 1)

@@ -42,10 +42,7 @@ def step_quantiles(
     counts: DataFrame, groups: Sequence[str], shares: Mapping[str, Fraction]
 ) -> DataFrame:
     """From a :func:`histogram`: the smallest values with at least each share at or below them."""
-    ranks = {
-        name: f"(frequency_total * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
-        for name, share in shares.items()
-    }
+    ranks = {name: _ceiling("frequency_total", share) for name, share in shares.items()}
     return _values_at_ranks(counts, groups, ranks).drop("frequency_total")
 
 
@@ -56,12 +53,12 @@ def interpolated_quantiles(
 
     A position between two values is interpolated, so 1, 2, 3, 4 have the lower quartile 1.75.
     """
-    ranks, quantiles = {}, []
+    ranks, quantiles, last = {}, [], "(frequency_total - 1)"
     for name, share in shares.items():
-        steps, per = f"((frequency_total - 1) * {share.numerator})", share.denominator
-        ranks[f"{name}_low"] = f"{steps} DIV {per} + 1"
-        ranks[f"{name}_high"] = f"({steps} + {per - 1}) DIV {per} + 1"
-        quantiles.append(f"{name}_low + ({name}_high - {name}_low) * ({steps} % {per} / {per}) AS {name}")
+        steps, per = f"({last} * {share.numerator})", share.denominator
+        low, high = f"{name}_low", f"{name}_high"
+        ranks[low], ranks[high] = f"{steps} DIV {per} + 1", f"{_ceiling(last, share)} + 1"
+        quantiles.append(f"{low} + ({high} - {low}) * ({steps} % {per} / {per}) AS {name}")
     return _values_at_ranks(counts, groups, ranks).selectExpr(*groups, *quantiles)
 
 
@@ -75,6 +72,11 @@ def preview(df: DataFrame, rows: int, order: Sequence[str]) -> DataFrame:
     return df.orderBy(*ascending).limit(rows).select(position.alias("position"), "*")
 
 
+def _ceiling(count: str, share: Fraction) -> str:
+    """SQL for ``count * share`` rounded up, in integers so that no rank is off by one."""
+    return f"({count} * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
+
+
 def _ranges(
     df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
 ) -> DataFrame:
@@ -121,8 +123,12 @@ def _values_at_ranks(
         f"{rank} - frequency_before BETWEEN 1 AND frequency_within" for rank in ranks.values()
     )
     wanted = _ranges(counts, groups, ["value"], ["frequency"]).where(in_range)
+    picks = [
+        F.expr(f"min(IF(frequency_upto >= {rank}, value, NULL)) AS {name}")
+        for name, rank in ranks.items()
+    ]
     return (
         _accumulate(wanted, groups, ["value"], ["frequency"])
         .groupBy(*groups, "frequency_total")
-        .agg(*[F.expr(f"min(IF(frequency_upto >= {rank}, value, NULL)) AS {name}") for name, rank in ranks.items()])
+        .agg(*picks)
     )

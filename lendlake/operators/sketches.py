@@ -30,7 +30,8 @@ def approximate_quantiles(
         f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})",
     )
     entries = ", ".join(
-        f"{percent}, kll_sketch_get_quantile_double(sketch, {percent / 100}D)" for percent in percents
+        f"{percent}, kll_sketch_get_quantile_double(sketch, {percent / 100}D)"
+        for percent in percents
     )
     return sketches.selectExpr(
         "column_name", "value_count", f"explode(map({entries})) AS (percent, value)"

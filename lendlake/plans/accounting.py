@@ -33,7 +33,9 @@ ROWS_WITH_FINANCIALS = "count(frequent_late_payer)"
 Tally = tuple[DataFrame, Mapping[str, str]]
 
 
-def monthly_counts(spark: SparkSession, months: Sequence[date], tallies: Sequence[Tally]) -> DataFrame:
+def monthly_counts(
+    spark: SparkSession, months: Sequence[date], tallies: Sequence[Tally]
+) -> DataFrame:
     """One row per month, zeros included, with each table's named SQL aggregates side by side."""
     parts = [
         df.groupBy(SNAPSHOT).agg(*[F.expr(sql).alias(name) for name, sql in counts.items()])
@@ -113,7 +115,7 @@ def stage_audit(raw: Mapping[Feed, DataFrame], months: Sequence[date]) -> DataFr
     for name in (feed.name for feed in raw):
         steps.append(("bronze", name, "NULL", f"{name}_landed"))
         steps.append(("silver", name, f"{name}_landed", f"{name}_kept"))
-    stacked = ", ".join(f"'{layer}', '{table}', {came}, {left}" for layer, table, came, left in steps)
+    stacked = ", ".join("'{}', '{}', {}, {}".format(*step) for step in steps)
     sizes = feed_sizes({feed.name: df for feed, df in raw.items()})
     return (
         monthly_counts(census.sparkSession, months, [(census, sums)])
@@ -135,10 +137,8 @@ def month_plan(requests: DataFrame, raw: Mapping[Feed, DataFrame]) -> DataFrame:
     A request with an unreadable bound or a reversed range gives no rows.
     """
     names = dict(zip(FEATURE_FEEDS, ("attribute_rows", "financial_rows", "clickstream_rows")))
-    dated = union_tagged(
-        {names[feed]: df.select(parse_date(F.col(SNAPSHOT)).alias(SNAPSHOT)) for feed, df in raw.items()},
-        "tally",
-    )
+    day = parse_date(F.col(SNAPSHOT)).alias(SNAPSHOT)
+    dated = union_tagged({names[feed]: df.select(day) for feed, df in raw.items()}, "tally")
     waiting = dated.groupBy(SNAPSHOT).agg(
         *[F.count_if(F.col("tally") == name).alias(name) for name in names.values()]
     )
@@ -155,9 +155,9 @@ def inventory(stores: Mapping[str, DataFrame]) -> DataFrame:
     """One row per store and column: its type and nulls, and the store's rows, width and months."""
     summaries = {}
     for store, df in stores.items():
+        filled = ", ".join(f"count({quoted(name)})" for name in df.columns)
         monthly = df.groupBy(SNAPSHOT).agg(
-            F.count("*").alias("month_rows"),
-            F.expr(f"array({', '.join(f'count({quoted(name)})' for name in df.columns)}) AS filled"),
+            F.count("*").alias("month_rows"), F.expr(f"array({filled}) AS filled")
         )
         columns = [
             F.struct(
@@ -173,10 +173,9 @@ def inventory(stores: Mapping[str, DataFrame]) -> DataFrame:
             F.count(SNAPSHOT).cast("int").alias("month_count"),
             F.array(*columns).alias("columns"),
         )
+    shape = ["row_count", "column_count", "month_count"]
     return (
         union_tagged(summaries, "store")
         .select("*", F.inline("columns"))
-        .select(
-            "store", "column_name", "data_type", "row_count", "column_count", "month_count", "null_count"
-        )
+        .select("store", "column_name", "data_type", *shape, "null_count")
     )

@@ -188,7 +188,7 @@ def _logged(step: Step) -> Step:
 
 
 def _report(gold: SnapshotStore, steps: list[Step]) -> BackfillReport:
-    """Describe the finished months; one that another run left unfinished is not this run's fault."""
+    """Describe the finished months, so that one left by another run does not fail this one."""
     finished = {month: snapshot for month, snapshot in gold.snapshots().items() if snapshot}
     report = BackfillReport(
         steps, sum(snapshot.rows for snapshot in finished.values()), gold.read(finished).schema

@@ -40,9 +40,9 @@ def landing_account(
         texts = [quoted(column) for column in landed.columns if column != SNAPSHOT]
         nulls = " + ".join(f"CAST({text} IS NULL AS bigint)" for text in texts)
         chars = " + ".join(f"coalesce(length({text}), 0L)" for text in texts)
-        measured = landed.selectExpr(SNAPSHOT, "1L AS row", f"{nulls} AS nulls", f"{chars} AS chars")
+        measured = landed.selectExpr(SNAPSHOT, "1L", nulls, chars)
         zeros = month_spine(landed.sparkSession, months).selectExpr(SNAPSHOT, "0L", "0L", "0L")
-        totals[name] = measured.union(zeros)
+        totals[name] = measured.union(zeros).toDF(SNAPSHOT, "row", "nulls", "chars")
 
     landed_totals = (
         union_tagged(totals, "feed")

@@ -113,9 +113,9 @@ def merge_loan_corrections(
             F.max("previous_label").alias("old_previous_label"),
         )
     )
-    previous = F.when(F.col("record_id") == F.col("old_record_id"), F.col("old_previous_label")).when(
-        F.col("record_id").isNotNull(), F.col("old_label")
-    )
+    record = F.col("record_id")
+    merged_before = F.when(record == F.col("old_record_id"), F.col("old_previous_label"))
+    previous = merged_before.when(record.isNotNull(), F.col("old_label"))
     relabelled = skew_join(labels, before, LOAN_MONTH, "left").select(
         *labels.columns, previous.alias("previous_label")
     )

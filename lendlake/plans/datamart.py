@@ -37,8 +37,11 @@ class Datamart:
 
     def refined(self) -> dict[str, SnapshotStore]:
         """Every silver and gold store, by name."""
-        stores = {f"silver_{feed.name}": self.silver(feed) for feed in ALL_FEEDS}
-        return stores | {"gold_feature_store": self.feature_store, "gold_label_store": self.label_store}
+        return {
+            **{f"silver_{feed.name}": self.silver(feed) for feed in ALL_FEEDS},
+            "gold_feature_store": self.feature_store,
+            "gold_label_store": self.label_store,
+        }
 
     def store(self, name: str, schema: str, fmt: str = "parquet") -> SnapshotStore:
         return SnapshotStore(self.spark, f"{self.root}/{name}", schema, fmt)

@@ -1,4 +1,4 @@
-"""Datamart jobs on a folder of input tables, over the reporting months.
+"""Datamart jobs on a folder of input tables, over the session's reporting period.
 
 Jobs that store something write under ``output_dir`` and return what they read back from there.
 Without it they use a scratch folder that lasts as long as the Spark application.
@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.months import FIRST_MONTH, LAST_MONTH, REPORTING_MONTHS
 from lendlake.operators.ranking import preview
 from lendlake.plans import accounting, backfill, corrections, gold
 from lendlake.plans.accounting import ROWS, ROWS_WITH_FINANCIALS
@@ -47,7 +46,7 @@ def feature_store_backfill(
     layers, mart = open_job(spark, data_dir, output_dir)
     files = run_concurrently(spark, lambda feed: as_csv(layers, feed), FEATURE_FEEDS)
     locations = {feed.name: path for feed, path in zip(FEATURE_FEEDS, files)}
-    backfill.feature_backfill(spark, locations, mart.root, FIRST_MONTH, LAST_MONTH)
+    backfill.feature_backfill(spark, locations, mart.root, layers.period.start, layers.period.end)
     return mart.feature_store.read()
 
 
@@ -56,8 +55,9 @@ def label_store_backfill(
 ) -> DataFrame:
     """Take the loan feed from CSV into the label store, and count each layer's rows per month."""
     layers, mart = open_job(spark, data_dir, output_dir)
-    backfill.label_backfill(spark, as_csv(layers, LOANS), mart.root, FIRST_MONTH, LAST_MONTH)
-    return accounting.label_store_counts(mart, REPORTING_MONTHS)
+    location = as_csv(layers, LOANS)
+    backfill.label_backfill(spark, location, mart.root, layers.period.start, layers.period.end)
+    return accounting.label_store_counts(mart, layers.months)
 
 
 def bronze_feature_ingest(
@@ -69,7 +69,7 @@ def bronze_feature_ingest(
     return landing_account(
         {feed.name: layers.raw(feed) for feed in FEATURE_FEEDS},
         {feed.name: bronze for feed, bronze in zip(FEATURE_FEEDS, landed)},
-        REPORTING_MONTHS,
+        layers.months,
     )
 
 
@@ -110,7 +110,7 @@ def financials_quarantine(
     """Store the financial rows that silver rejects, with every rule that each one broke."""
     layers, mart = open_job(spark, data_dir, output_dir)
     quarantine = mart.quarantine(FINANCIALS)
-    quarantine.replace(rejected_rows(FINANCIALS, layers.bronze(FINANCIALS)), REPORTING_MONTHS)
+    quarantine.replace(rejected_rows(FINANCIALS, layers.bronze(FINANCIALS)), layers.months)
     return quarantine.read()
 
 
@@ -137,7 +137,7 @@ def gold_label_store(
     """Label each loan by whether it is ``dpd`` or more days past due at ``mob`` months on book."""
     layers, mart = open_job(spark, data_dir, output_dir)
     store_silver(layers, mart, [LOANS])
-    backfill.build_labels(mart, REPORTING_MONTHS, dpd, mob)
+    backfill.build_labels(mart, layers.months, dpd, mob)
     return mart.label_store.read()
 
 
@@ -165,7 +165,7 @@ def store_inventory(spark: SparkSession, data_dir: str, output_dir: str | None =
     layers, mart = open_job(spark, data_dir, output_dir)
     store_silver(layers, mart, ALL_FEEDS)
     gold_steps = (backfill.build_features, backfill.build_labels)
-    run_concurrently(spark, lambda build: build(mart, REPORTING_MONTHS), gold_steps)
+    run_concurrently(spark, lambda build: build(mart, layers.months), gold_steps)
     return accounting.inventory({name: store.read() for name, store in mart.refined().items()})
 
 
@@ -173,7 +173,7 @@ def late_rows_rerun(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Backfill, rerun only the months that have late financial rows, and compare the two states."""
     layers, mart = open_job(spark, data_dir, output_dir)
     locations = {feed.name: layers.location(feed) for feed in FEATURE_FEEDS}
-    backfill.feature_backfill(spark, locations, mart.root, FIRST_MONTH, LAST_MONTH)
+    backfill.feature_backfill(spark, locations, mart.root, layers.period.start, layers.period.end)
 
     def stored(when: str) -> list[accounting.Tally]:
         gold_counts = {f"gold_{when}": ROWS, f"matched_{when}": ROWS_WITH_FINANCIALS}
@@ -183,17 +183,21 @@ def late_rows_rerun(spark: SparkSession, data_dir: str, output_dir: str | None =
         ]
 
     late = layers.late(FINANCIALS)
-    added = bronze_ingest(corrections.as_feed_rows(late), REPORTING_MONTHS)
-    before = materialize(
-        accounting.monthly_counts(
-            spark, REPORTING_MONTHS, [(added, {"late_rows": ROWS}), *stored("before")]
-        )
-    )
-    corrections.rerun_late_months(mart, FINANCIALS, layers.raw(FINANCIALS), late)
-    after = accounting.monthly_counts(spark, REPORTING_MONTHS, stored("after"))
-    pairs = [f"{what}_{when}" for what in ("silver", "gold", "matched") for when in ("before", "after")]
+    added = bronze_ingest(corrections.as_feed_rows(late), layers.months)
+    tallies = [(added, {"late_rows": ROWS}), *stored("before")]
+    before = materialize(accounting.monthly_counts(spark, layers.months, tallies))
+    corrections.rerun_late_months(mart, FINANCIALS, layers.raw(FINANCIALS), late, layers.months)
+    after = accounting.monthly_counts(spark, layers.months, stored("after"))
     return before.join(after, SNAPSHOT).select(
-        SNAPSHOT, "late_rows", (F.col("late_rows") > 0).alias("rerun"), *pairs
+        SNAPSHOT,
+        "late_rows",
+        (F.col("late_rows") > 0).alias("rerun"),
+        "silver_before",
+        "silver_after",
+        "gold_before",
+        "gold_after",
+        "matched_before",
+        "matched_after",
     )
 
 
@@ -221,7 +225,8 @@ def financials_upsert(
     """Silver financials after merging the late corrections; ``record_id`` marks the merged rows."""
     layers, mart = open_job(spark, data_dir, output_dir)
     store_silver(layers, mart, [FINANCIALS])
-    corrections.merge_corrections(mart, FINANCIALS, layers.late(FINANCIALS), CUSTOMER_MONTH)
+    late = layers.late(FINANCIALS)
+    corrections.merge_corrections(mart, FINANCIALS, late, CUSTOMER_MONTH, layers.months)
     merged = corrections.with_correction_columns(mart.silver(FINANCIALS).read())
     return merged.select(*CLEANING[FINANCIALS].types, "record_id")
 
@@ -232,8 +237,8 @@ def label_store_merge(
     """The label store after merging late loan records, showing which labels they changed."""
     layers, mart = open_job(spark, data_dir, output_dir)
     store_silver(layers, mart, [LOANS])
-    backfill.build_labels(mart, REPORTING_MONTHS)
-    corrections.merge_loan_corrections(mart, layers.late(LOANS))
+    backfill.build_labels(mart, layers.months)
+    corrections.merge_loan_corrections(mart, layers.late(LOANS), months=layers.months)
     return corrections.with_correction_columns(mart.label_store.read()).select(
         "loan_id",
         CUSTOMER,

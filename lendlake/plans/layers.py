@@ -1,14 +1,13 @@
-"""The datamart's layers computed straight from the input tables, for analyses that store nothing."""
+"""The layers that a job reads, whether they are stored or have yet to be computed."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.months import REPORTING_MONTHS
+from lendlake.folders import Folder
+from lendlake.months import Period
 from lendlake.plans.bronze import bronze_ingest
+from lendlake.plans.datamart import Datamart
 from lendlake.plans.gold import gold_feature_store
 from lendlake.plans.silver import to_silver
 from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, Feed
@@ -16,24 +15,32 @@ from lendlake.sources.tables import InputTables
 
 
 class Layers(InputTables):
-    """Lazy views with the same rows that a backfill of ``months`` would store."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        *,
-        months: Sequence[date] = REPORTING_MONTHS,
-        streaming: bool = False,
-    ) -> None:
-        super().__init__(spark, folder, streaming=streaming)
-        self.months = months
+    """Bronze, silver and gold over the session's reporting period.
+
+    If ``folder`` holds input tables, these are lazy views with the rows that a backfill would
+    store. If it is the root of a datamart instead, they are the stored tables, so that a report
+    need not clean the feeds again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.period = Period.of(spark)
+        self.months = self.period.months
+        names = Folder(spark, folder).names()
+        is_datamart = "silver" in names and not any(name.startswith("raw_") for name in names)
+        self._stored = Datamart(spark, folder) if is_datamart else None
 
     def bronze(self, feed: Feed) -> DataFrame:
+        if self._stored:
+            return self._stored.bronze(feed).read(self.months)
         return bronze_ingest(self.raw(feed), self.months)
 
     def silver(self, feed: Feed) -> DataFrame:
+        if self._stored:
+            return self._stored.silver(feed).read(self.months)
         return to_silver(feed, self.bronze(feed))
 
     def feature_store(self) -> DataFrame:
+        if self._stored:
+            return self._stored.feature_store.read(self.months)
         return gold_feature_store(*map(self.silver, (CLICKSTREAM, FINANCIALS, ATTRIBUTES)))

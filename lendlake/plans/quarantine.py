@@ -12,8 +12,8 @@ from lendlake.sources.feeds import CUSTOMER, SNAPSHOT, Feed
 
 
 def quarantine_schema(feed: Feed) -> str:
-    columns = [f"{field.name} {'date' if field.name == SNAPSHOT else 'string'}" for field in CLEANING[feed].fields]
-    return ", ".join([*columns, "failed_rules string", "failed_count int"])
+    kept = Feed(feed.name, tuple(field.name for field in CLEANING[feed].fields))
+    return f"{kept.bronze_schema}, failed_rules string, failed_count int"
 
 
 def rejected_rows(feed: Feed, bronze: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def dominant_values(tables: Tables, share: float = 0.015) -> DataFrame:
 
 
 def customer_sketches(landed: Tables) -> DataFrame:
-    """Per feed and month, the rows that have a customer id and a HyperLogLog sketch of those ids."""
+    """Per feed and month, the rows with a customer id and a HyperLogLog sketch of those ids."""
     ids = union_tagged({feed: df.select(CUSTOMER, SNAPSHOT) for feed, df in landed.items()}, "feed")
     return (
         ids.groupBy("feed", SNAPSHOT)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.months import REPORTING_MONTHS
+from lendlake.months import Period
 from lendlake.operators.sketches import approximate_quantiles
 from lendlake.plans.gold import NUMERIC_FEATURES
 from lendlake.plans.job_support import open_job
@@ -27,7 +27,7 @@ from lendlake.sources.feeds import (
 )
 from lendlake.sources.tables import InputTables
 
-CATEGORICAL_COLUMNS = {
+CATEGORIES = {
     ATTRIBUTES: ["occupation"],
     FINANCIALS: ["credit_mix", "payment_of_min_amount", "payment_behaviour", "type_of_loan"],
 }
@@ -62,8 +62,10 @@ def feed_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inferred type of each column per month, flagged where it differs from the whole feed's."""
-    return columns.monthly_types(_raw_feeds(spark, data_dir, FEATURE_FEEDS), REPORTING_MONTHS)
+    """The inferred type of each column per month, flagged where the whole feed's is another."""
+    return columns.monthly_types(
+        _raw_feeds(spark, data_dir, FEATURE_FEEDS), Period.of(spark).months
+    )
 
 
 def attribute_validity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def attribute_validity_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency tables of the raw categorical columns, which expose placeholders and typos."""
     tables = InputTables(spark, data_dir)
-    feeds = {feed.name: tables.raw(feed).select(names) for feed, names in CATEGORICAL_COLUMNS.items()}
+    feeds = {feed.name: tables.raw(feed).select(names) for feed, names in CATEGORIES.items()}
     return frequencies.value_counts(feeds).drop("feed")
 
 
@@ -111,5 +113,8 @@ def approx_distinct_customers(
 def _raw_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> dict[str, DataFrame]:
     """The feeds with the columns that they really have, since finding those is the point."""
     tables = InputTables(spark, data_dir)
-    frames = run_concurrently(spark, lambda feed: read_feed(spark, feed, tables.location(feed)), feeds)
-    return {feed.name: df for feed, df in zip(feeds, frames)}
+
+    def read(feed: Feed) -> tuple[str, DataFrame]:
+        return feed.name, read_feed(spark, feed, tables.location(feed))
+
+    return dict(run_concurrently(spark, read, feeds))

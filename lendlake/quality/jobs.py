@@ -46,7 +46,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers by the feeds they appear in, such as borrowers who never reach the feature store."""
+    """Customers by the feeds they appear in, such as borrowers who never reach the gold table."""
     layers = Layers(spark, data_dir)
     return customers.customer_overlap({feed.name: layers.silver(feed) for feed in ALL_FEEDS})
 
@@ -66,6 +66,12 @@ def loan_arrears_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return loans.arrears_mismatches(Layers(spark, data_dir).silver(LOANS))
 
 
+def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many loans of each start month have a label, and why the others have none."""
+    layers = Layers(spark, data_dir)
+    return loans.label_coverage(layers.silver(LOANS), layers.period)
+
+
 def financial_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid but extreme financial values, judged against the quartiles of their month."""
     return outliers.far_outliers(Layers(spark, data_dir).silver(FINANCIALS))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.credit.panel import follows_previous_month, in_time, one_per_month
+from lendlake.credit.panel import follows_previous_month, identified, in_time, one_per_month, vintage
 from lendlake.functions.arithmetic import months_apart
+from lendlake.months import DEFAULT_PERIOD, Period
+from lendlake.plans.gold import LABEL_MOB, delinquent
 from lendlake.sources.feeds import CUSTOMER, LOAN_MONTH, SNAPSHOT
 
 
@@ -14,7 +16,7 @@ def panel_faults(loans: DataFrame) -> DataFrame:
     """The loans with gaps, repeated months, off-schedule installments or a changing identity."""
     span = months_apart("last_month", "first_month") + 1
     return (
-        loans.where(F.col("loan_id").isNotNull())
+        identified(loans)
         .groupBy("loan_id")
         .agg(
             F.min(SNAPSHOT).alias("first_month"),
@@ -62,3 +64,34 @@ def arrears_mismatches(loans: DataFrame) -> DataFrame:
         )
         .where(F.col("difference") != 0)
     )
+
+
+def label_coverage(
+    loans: DataFrame, period: Period = DEFAULT_PERIOD, mob: int = LABEL_MOB
+) -> DataFrame:
+    """Per start month, the loans that have a label and the reasons why the others have none.
+
+    ``ever_delinquent`` shows whether the loans left out differ from those a model learns from. A
+    loan whose rows disagree about its start counts under the latest one.
+    """
+    judged_in = F.add_months("vintage", mob)
+    status = (
+        F.when(F.col("labelled"), "labelled")
+        .when(F.col("vintage").isNull(), "no_start_date")
+        .when(judged_in < period.start, "matured_before_period")
+        .when(F.col("repaid"), "repaid_early")
+        .when(judged_in > period.end, "not_matured")
+        .otherwise("month_missing")
+    )
+    return (
+        identified(loans)
+        .groupBy("loan_id")
+        .agg(
+            F.max(vintage()).alias("vintage"),
+            F.bool_or(F.col("mob") == mob).alias("labelled"),
+            F.bool_or((F.col("mob") < mob) & (F.col("balance") == 0)).alias("repaid"),
+            F.max(delinquent()).alias("delinquent"),
+        )
+        .groupBy("vintage", status.alias("status"))
+        .agg(F.count("*").alias("loans"), F.sum("delinquent").alias("ever_delinquent"))
+    )

@@ -20,7 +20,7 @@ OTHER_DATE_LAYOUTS = ("yyyy/MM/dd", "dd/MM/yyyy")
 
 
 def dropped_dates(raw: Mapping[str, DataFrame], months: Sequence[date]) -> DataFrame:
-    """Each ``snapshot_date`` text that keeps rows out of bronze, with the reason and a best reading.
+    """Each ``snapshot_date`` text that keeps rows out of bronze, with the reason and best reading.
 
     Rows are counted first, so each distinct text is parsed once.
     """
@@ -38,7 +38,8 @@ def dropped_dates(raw: Mapping[str, DataFrame], months: Sequence[date]) -> DataF
     )
     counts = texts.groupBy("feed", "date_text").agg(F.count("*").alias("row_count"))
     return (
-        keep_where(counts.withColumn(SNAPSHOT, parse_date(text)), strict.isNull() | ~in_months(months))
+        counts.withColumn(SNAPSHOT, parse_date(text))
+        .where(strict.isNull() | ~in_months(months))
         .withColumn("parsed_date", F.coalesce(strict, coerce_date(text, OTHER_DATE_LAYOUTS)))
         .select("feed", "date_text", "parsed_date", reason.alias("reason"), "row_count")
     )
@@ -80,7 +81,8 @@ def cast_losses(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     per_feed = {}
     for feed, df in bronze.items():
         cleaning = CLEANING[feed]
-        names = [f.name for f in cleaning.fields if not f.rule and f.dtype not in ("string", "date")]
+        numeric = [field for field in cleaning.fields if field.dtype not in ("string", "date")]
+        names = [field.name for field in numeric if not field.rule]
         kept = keep_where(df.withColumn("accepted", cleaning.accepts), F.col("accepted"))
         # Null for a cell that was read, and otherwise its text, which is empty if it was missing.
         troubles = kept.select(

@@ -37,7 +37,8 @@ def far_outliers(
         histogram(values, group), group, {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
     )
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
-    side = F.when(value < q1 - fence * (q3 - q1), "low").when(value > q3 + fence * (q3 - q1), "high")
+    reach = fence * (q3 - q1)
+    side = F.when(value < q1 - reach, "low").when(value > q3 + reach, "high")
     return (
         values.join(F.broadcast(quartiles), group)
         .select(*CUSTOMER_MONTH, "column_name", "value", "q1", "q3", side.alias("side"))

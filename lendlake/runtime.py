@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.sources.folders import Folder
+from lendlake.folders import Folder
 
 T = TypeVar("T")
 
@@ -36,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
-    """``output_dir``, or else a new folder in the shared one that lasts until the application ends."""
+    """``output_dir``, or else a new folder in the shared one, kept until the application ends."""
     if output_dir is not None:
         return output_dir
     scratch = Folder(spark, f"{shared_folder(spark)}/lendlake-{uuid.uuid4().hex}")

@@ -1 +1 @@
-"""Reading feeds and uploads, and keeping tables on storage month by month."""
+"""Reading feeds, and keeping tables on storage month by month."""

@@ -84,4 +84,3 @@ LOANS = Feed(
 
 FEATURE_FEEDS = (ATTRIBUTES, FINANCIALS, CLICKSTREAM)
 ALL_FEEDS = (*FEATURE_FEEDS, LOANS)
-FEEDS_BY_NAME = {feed.name: feed for feed in ALL_FEEDS}

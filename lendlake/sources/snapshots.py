@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendlake.folders import Folder
 from lendlake.months import as_date
 from lendlake.operators.rows import quoted, union_all
 from lendlake.runtime import run_concurrently
 from lendlake.sources.csv_files import STORED_CSV
 from lendlake.sources.feeds import SNAPSHOT
-from lendlake.sources.folders import Folder
 from lendlake.sources.literals import literal_table
 
 FINISHED_NOTE = "_FINISHED"
@@ -98,9 +98,8 @@ class SnapshotStore:
         stale = [month for month in months if not counts[month] and _folder_name(month) in present]
         run_concurrently(self.spark, lambda month: self._empty_out(month, schema), stale)
         described = schema.json()
-        self._folder.write_notes(
-            {_note_name(month): asdict(Snapshot(counts[month], described, run_id)) for month in months}
-        )
+        finished = {month: Snapshot(counts[month], described, run_id) for month in months}
+        self._folder.write_notes({_note_name(m): asdict(note) for m, note in finished.items()})
         return counts
 
     def read(self, months: Iterable[date | str] | None = None) -> DataFrame:
@@ -131,10 +130,10 @@ class SnapshotStore:
         return {month: Snapshot(**note) if note else None for month, note in notes.items()}
 
     def pending(self, months: Iterable[date], run_id: str | None) -> list[date]:
-        """Those of ``months`` that the run ``run_id`` has not finished; all of them without an id."""
+        """Those of ``months`` that the run ``run_id`` has not finished; without an id, all."""
         months = list(months)
         stored = self.snapshots(months) if run_id is not None else {}
-        done = {month for month, snapshot in stored.items() if snapshot and snapshot.run_id == run_id}
+        done = {month for month, note in stored.items() if note and note.run_id == run_id}
         return [month for month in months if month not in done]
 
     def _finished(self, months: Iterable[date | str] | None) -> dict[date, Snapshot]:

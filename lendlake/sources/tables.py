@@ -43,5 +43,6 @@ class InputTables:
     def _read(self, table: str, schema: str) -> DataFrame:
         if self._streaming:
             # A stream takes a plain path only if it is a folder; as a glob it may name a file too.
-            return self.spark.readStream.schema(schema).parquet(f"{self._folder}/{{{table}.parquet}}")
+            glob = f"{self._folder}/{{{table}.parquet}}"
+            return self.spark.readStream.schema(schema).parquet(glob)
         return self.spark.read.schema(schema).parquet(f"{self._folder}/{table}.parquet")

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lendlake.months import REPORTING_MONTHS
+from lendlake.months import Period
+from lendlake.plans.bronze import bronze_ingest
+from lendlake.plans.silver import to_silver
 from lendlake.runtime import run_concurrently
+from lendlake.sources.feeds import Feed
 from lendlake.streaming.sinks import AppendTable
 
 # State on local disk rather than on the heap, with only its changes uploaded after each batch.
@@ -35,12 +37,10 @@ class Stream(ABC):
 
     output_mode = "append"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, months: Sequence[date] = REPORTING_MONTHS
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.months = months
+        self.months = Period.of(spark).months
 
     @abstractmethod
     def prepare(self, *sources: DataFrame) -> DataFrame:
@@ -67,9 +67,19 @@ class Stream(ABC):
         """Process everything that has arrived, then stop."""
         self.start(*sources).awaitTermination()
 
-    def append_all(self, outputs: Sequence[tuple[AppendTable, DataFrame]], batch_id: int) -> None:
+    def cleaned(self, feed: Feed, raw: DataFrame) -> DataFrame:
+        """A feed's silver rows of the reporting period, exactly as the batch jobs make them."""
+        return to_silver(feed, bronze_ingest(raw, self.months))
+
+    def table(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def monthly_table(self, name: str, schema: str, fmt: str = "parquet") -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema, by_month=True, fmt=fmt)
+
+    def append_all(self, outputs: Mapping[AppendTable, DataFrame], batch_id: int) -> None:
         """Append to several tables at once. Those that have the batch already are skipped."""
-        run_concurrently(self.spark, lambda output: output[0].append(output[1], batch_id), outputs)
+        run_concurrently(self.spark, lambda table: table.append(outputs[table], batch_id), outputs)
 
 
 @contextmanager

@@ -52,7 +52,7 @@ def stream_financials_upsert(
     """Each customer's current finances, kept from late, repeated and out-of-order records."""
     stream = CurrentFinances(spark, _folder(spark, output_dir, "current_finances"))
     stream.catch_up(_arrivals(spark, data_dir).late(FINANCIALS))
-    return stream.table.read().drop("received_at")
+    return stream.current.read().drop("received_at")
 
 
 def stream_label_feature_join(
@@ -86,7 +86,7 @@ def stream_loan_status(
 def stream_late_arrivals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Late records per feed and week, and how far back they reach, to tell which months to rerun."""
+    """Late records per feed and week and how far back they reach, to tell which months to rerun."""
     arrivals = _arrivals(spark, data_dir)
     monitor = LateArrivalMonitor(spark, _folder(spark, output_dir, "late_arrivals"))
     monitor.catch_up(arrivals.late(FINANCIALS), arrivals.late(LOANS))

@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.months import REPORTING_MONTHS
 from lendlake.operators.rows import union_tagged
 from lendlake.plans.accounting import ROWS, monthly_counts
 from lendlake.plans.bronze import bronze_ingest
@@ -22,15 +17,12 @@ from lendlake.sources.feeds import (
     ATTRIBUTES,
     CLICKSTREAM,
     CUSTOMER,
-    FEEDS_BY_NAME,
     FINANCIALS,
     SNAPSHOT,
-    Feed,
 )
 from lendlake.sources.snapshots import months_of
-from lendlake.sources.uploads import broken_lines, fingerprint, scan_uploads
 from lendlake.streaming.base import Stream, cached
-from lendlake.streaming.sinks import AppendTable
+from lendlake.uploads.parsing import broken_lines, fingerprint, scan_uploads
 
 
 class UploadLanding(Stream):
@@ -39,38 +31,38 @@ class UploadLanding(Stream):
     A ledger of digests remembers the files. Landed rows keep their file and line number.
     """
 
-    def bronze(self, feed: Feed) -> AppendTable:
-        schema = f"file_id bigint, line_no int, {feed.bronze_schema}"
-        return AppendTable(self.spark, f"{self.folder}/bronze/{feed.name}", schema, SNAPSHOT, "csv")
-
-    @cached_property
-    def broken(self) -> AppendTable:
-        schema = "feed string, file_id bigint, line_no int, line string"
-        return AppendTable(self.spark, f"{self.folder}/broken_lines", schema)
-
-    @cached_property
-    def ledger(self) -> AppendTable:
-        schema = "fingerprint string, file_id bigint, feed string"
-        return AppendTable(self.spark, f"{self.folder}/landed_files", schema)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        origin = "file_id bigint, line_no int"
+        self.ledger = self.table("landed_files", "fingerprint string, file_id bigint, feed string")
+        self.broken = self.table("broken_lines", f"feed string, {origin}, line string")
+        self.bronze = {
+            feed: self.monthly_table(
+                f"bronze/{feed.name}", f"{origin}, {feed.bronze_schema}", "csv"
+            )
+            for feed in ALL_FEEDS
+        }
 
     def prepare(self, uploads: DataFrame) -> DataFrame:
-        known = uploads.where(F.col("feed").isin(*FEEDS_BY_NAME))
+        known = uploads.where(F.col("feed").isin([feed.name for feed in ALL_FEEDS]))
         return known.select(fingerprint().alias("fingerprint"), "file_id", "feed", "content")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         first_copy = F.min(F.struct("file_id", "feed", "content")).alias("file")
         distinct = batch.groupBy("fingerprint").agg(first_copy).select("fingerprint", "file.*")
-        with cached(distinct.join(self.ledger.read(before=batch_id), "fingerprint", "left_anti")) as new:
-            outputs = [(self.ledger, new), (self.broken, broken_lines(new))]
-            for feed in ALL_FEEDS:
+        landed = self.ledger.read(before=batch_id)
+        with cached(distinct.join(landed, "fingerprint", "left_anti")) as new:
+            outputs = {self.ledger: new, self.broken: broken_lines(new)}
+            for feed, bronze in self.bronze.items():
                 lines = scan_uploads(new.where(F.col("feed") == feed.name), feed.columns)
-                outputs.append((self.bronze(feed), bronze_ingest(lines, self.months)))
+                outputs[bronze] = bronze_ingest(lines, self.months)
             self.append_all(outputs, batch_id)
 
     def summary(self) -> DataFrame:
         """Per feed and month: the files, rows and distinct customer id texts in bronze."""
         landed = {
-            feed.name: self.bronze(feed).read().select(SNAPSHOT, "file_id", CUSTOMER) for feed in ALL_FEEDS
+            feed.name: bronze.read().select(SNAPSHOT, "file_id", CUSTOMER)
+            for feed, bronze in self.bronze.items()
         }
         return (
             union_tagged(landed, "feed")
@@ -86,28 +78,29 @@ class UploadLanding(Stream):
 class FinancialsValidation(Stream):
     """Sends each arriving financial row either to silver or to the quarantine."""
 
-    @cached_property
-    def silver(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/silver", CLEANING[FINANCIALS].schema, SNAPSHOT)
-
-    @cached_property
-    def quarantine(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/quarantine", quarantine_schema(FINANCIALS), SNAPSHOT)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.silver = self.monthly_table("silver", CLEANING[FINANCIALS].schema)
+        self.quarantine = self.monthly_table("quarantine", quarantine_schema(FINANCIALS))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return bronze_ingest(raw, self.months)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Each write scans the batch's files itself, which is cheaper than caching their text."""
-        outputs = [
-            (self.silver, to_silver(FINANCIALS, batch)),
-            (self.quarantine, rejected_rows(FINANCIALS, batch)),
-        ]
+        outputs = {
+            self.silver: to_silver(FINANCIALS, batch),
+            self.quarantine: rejected_rows(FINANCIALS, batch),
+        }
         self.append_all(outputs, batch_id)
 
     def summary(self) -> DataFrame:
         """Per month with any rows: how many went either way, and the flags among those kept."""
-        kept = {"silver_rows": ROWS, "late_payers": "sum(frequent_late_payer)", "min_payers": "sum(is_min_payment_only)"}
+        kept = {
+            "silver_rows": ROWS,
+            "late_payers": "sum(frequent_late_payer)",
+            "min_payers": "sum(is_min_payment_only)",
+        }
         tallies = [(self.silver.read(), kept), (self.quarantine.read(), {"quarantined_rows": ROWS})]
         return monthly_counts(self.spark, [], tallies).select(
             SNAPSHOT, "silver_rows", "quarantined_rows", "late_payers", "min_payers"
@@ -115,25 +108,23 @@ class FinancialsValidation(Stream):
 
 
 class FeatureWidening(Stream):
-    """Appends arriving clickstream rows to gold, with the stored finances and profile of their month.
+    """Appends arriving clickstream rows to gold, with their month's stored finances and profile.
 
     A row equal to an earlier one in every column is a resend. Gold itself is the memory of what has
     come before, and a batch reads only its own months of it and of the silver stores in ``mart``.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, mart: Datamart, months: Sequence[date] = REPORTING_MONTHS
-    ) -> None:
-        super().__init__(spark, folder, months)
+    def __init__(self, spark: SparkSession, folder: str, mart: Datamart) -> None:
+        super().__init__(spark, folder)
         self.mart = mart
-        self.gold = AppendTable(spark, f"{self.folder}/gold", FEATURE_STORE_SCHEMA, SNAPSHOT)
+        self.gold = self.monthly_table("gold", FEATURE_STORE_SCHEMA)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return to_silver(CLICKSTREAM, bronze_ingest(raw, self.months)).select(*CLICKSTREAM.columns)
+        return self.cleaned(CLICKSTREAM, raw).select(*CLICKSTREAM.columns)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:
             months = months_of(arrived)
-            new = arrived.subtract(self.gold.read(months, before=batch_id).select(*CLICKSTREAM.columns))
+            earlier = self.gold.read(months, before=batch_id).select(*CLICKSTREAM.columns)
             sides = [self.mart.silver(feed).read(months) for feed in (FINANCIALS, ATTRIBUTES)]
-            self.gold.append(gold_feature_store(new, *sides), batch_id)
+            self.gold.append(gold_feature_store(arrived.subtract(earlier), *sides), batch_id)

@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import skew_join
 from lendlake.operators.rows import union_all, union_tagged
-from lendlake.plans.bronze import bronze_ingest
 from lendlake.plans.gold import gold_label_store
-from lendlake.plans.silver import CLEANING, to_silver
+from lendlake.plans.silver import CLEANING
 from lendlake.sources.feeds import ARRIVAL, CUSTOMER, CUSTOMER_MONTH, FINANCIALS, LOANS, SNAPSHOT
 from lendlake.sources.snapshots import months_of
 from lendlake.streaming.base import Stream, cached
-from lendlake.streaming.sinks import AppendTable, KeyedTable
-
-_LABEL_FIELDS = f"loan_id string, {CUSTOMER} string, label_date date, label int"
-_FINANCE_FIELDS = (
-    "annual_income float, interest_rate float, outstanding_debt float, frequent_late_payer int"
-)
+from lendlake.streaming.sinks import KeyedTable
 
 
 class CurrentFinances(Stream):
@@ -29,17 +21,18 @@ class CurrentFinances(Stream):
     A correction for an older month never displaces a newer month, whenever it arrives.
     """
 
-    @cached_property
-    def table(self) -> KeyedTable:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
+        super().__init__(spark, folder)
         schema = f"{CLEANING[FINANCIALS].schema}, record_id bigint, received_at timestamp_ntz"
-        return KeyedTable(self.spark, f"{self.folder}/current", schema, CUSTOMER, [SNAPSHOT, *ARRIVAL])
+        newest = [SNAPSHOT, *ARRIVAL]
+        self.current = KeyedTable(spark, f"{folder}/current", schema, CUSTOMER, newest, buckets)
 
     def prepare(self, late: DataFrame) -> DataFrame:
-        return to_silver(FINANCIALS, bronze_ingest(late, self.months)).where(F.col(CUSTOMER).isNotNull())
+        return self.cleaned(FINANCIALS, late).where(F.col(CUSTOMER).isNotNull())
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.table.merge(batch, batch_id)
+            self.current.merge(batch, batch_id)
 
 
 class LabelPairing(Stream):
@@ -49,43 +42,42 @@ class LabelPairing(Stream):
     finances to the labels of earlier batches, which finds every pair exactly once.
     """
 
-    @cached_property
-    def labels(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/labels", f"{_LABEL_FIELDS}, {SNAPSHOT} date", SNAPSHOT)
-
-    @cached_property
-    def finances(self) -> AppendTable:
-        schema = f"{CUSTOMER} string, {_FINANCE_FIELDS}, {SNAPSHOT} date"
-        return AppendTable(self.spark, f"{self.folder}/finances", schema, SNAPSHOT)
-
-    @cached_property
-    def pairs(self) -> AppendTable:
-        schema = f"{_LABEL_FIELDS}, financials_date date, {_FINANCE_FIELDS}"
-        return AppendTable(self.spark, f"{self.folder}/pairs", schema)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        label = f"loan_id string, {CUSTOMER} string, label_date date, label int"
+        figures = (
+            "annual_income float, interest_rate float, outstanding_debt float,"
+            " frequent_late_payer int"
+        )
+        month = f"{SNAPSHOT} date"
+        self.labels = self.monthly_table("labels", f"{label}, {month}")
+        self.finances = self.monthly_table("finances", f"{CUSTOMER} string, {figures}, {month}")
+        self.pairs = self.table("pairs", f"{label}, financials_date date, {figures}")
 
     def prepare(self, loans: DataFrame, financials: DataFrame) -> DataFrame:
-        labels = gold_label_store(to_silver(LOANS, bronze_ingest(loans, self.months)), carry=["loan_start_date"])
-        sides = {
-            "labels": labels.withColumnRenamed(SNAPSHOT, "label_date")
+        labels = (
+            gold_label_store(self.cleaned(LOANS, loans), carry=["loan_start_date"])
+            .withColumnRenamed(SNAPSHOT, "label_date")
             .withColumn(SNAPSHOT, F.trunc("loan_start_date", "month"))
-            .select(*self.labels.schema.names),
-            "finances": to_silver(FINANCIALS, bronze_ingest(financials, self.months)).select(
-                *self.finances.schema.names
-            ),
+        )
+        sides = {
+            "labels": labels.select(self.labels.columns),
+            "finances": self.cleaned(FINANCIALS, financials).select(self.finances.columns),
         }
         return union_tagged(sides, "side").where(F.col(CUSTOMER).isNotNull())
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             months = months_of(batch)
-            labels = batch.where("side = 'labels'").select(*self.labels.schema.names)
-            finances = batch.where("side = 'finances'").select(*self.finances.schema.names)
+            labels = batch.where("side = 'labels'").select(self.labels.columns)
+            finances = batch.where("side = 'finances'").select(self.finances.columns)
+            old_labels = self.labels.read(months, before=batch_id)
             all_finances = union_all([self.finances.read(months, before=batch_id), finances])
             pairs = union_all(
                 [
                     skew_join(labels, all_finances, CUSTOMER_MONTH),
-                    skew_join(self.labels.read(months, before=batch_id), finances, CUSTOMER_MONTH),
+                    skew_join(old_labels, finances, CUSTOMER_MONTH),
                 ]
             ).withColumnRenamed(SNAPSHOT, "financials_date")
-            outputs = [(self.labels, labels), (self.finances, finances), (self.pairs, pairs)]
+            outputs = {self.labels: labels, self.finances: finances, self.pairs: pairs}
             self.append_all(outputs, batch_id)

@@ -2,34 +2,29 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.credit.curves import bad_rates
 from lendlake.credit.panel import identified, vintage
+from lendlake.functions.arithmetic import months_apart
 from lendlake.functions.parsing import parse_date
-from lendlake.months import month_starts
 from lendlake.operators.rows import union_all, union_tagged
-from lendlake.plans.bronze import bronze_ingest
 from lendlake.plans.gold import BAD_DPD
-from lendlake.plans.silver import to_silver
 from lendlake.sources.feeds import FINANCIALS, LOANS, SNAPSHOT
 from lendlake.streaming.base import Stream, cached
-from lendlake.streaming.sinks import AppendTable
 
 
 class Monitor(Stream):
-    """A stream whose output is a log of changed rows with the columns ``schema``, one per ``keys``."""
+    """A stream whose output is a log of changes to a table with ``schema`` and ``keys``."""
 
     output_mode = "update"
     schema: str
     keys: tuple[str, ...]
 
-    @cached_property
-    def changes(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/changes", self.schema)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.changes = self.table("changes", self.schema)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         if self.changes.has(batch_id):
@@ -43,20 +38,21 @@ class Monitor(Stream):
 
 
 class BadRateMonitor(Monitor):
-    """The bad-rate curve of every cohort. The state is two counts per start month and month on book."""
+    """The bad-rate curve of every cohort. The state is two counts per point on a curve."""
 
     schema = "vintage date, mob int, observations bigint, bad_observations bigint, bad_rate double"
     keys = ("vintage", "mob")
 
     def prepare(self, loans: DataFrame) -> DataFrame:
-        return bad_rates(to_silver(LOANS, bronze_ingest(loans, self.months)), [vintage(), "mob"])
+        return bad_rates(self.cleaned(LOANS, loans), [vintage(), "mob"])
 
 
 class LoanStatusMonitor(Monitor):
     """Each loan's current and worst delinquency and its running streak, in any order of arrival.
 
     The state is the highest days past due for each month of the period, so it has a fixed size per
-    loan, and a late row that fills a gap can still lengthen a streak.
+    loan, and a late row that fills a gap can still lengthen a streak. A checkpoint therefore
+    belongs to one period: choose one that reaches far enough ahead.
     """
 
     schema = (
@@ -66,23 +62,23 @@ class LoanStatusMonitor(Monitor):
     keys = ("loan_id",)
 
     def prepare(self, loans: DataFrame) -> DataFrame:
-        calendar = month_starts(min(self.months), max(self.months))
-        first = f"DATE'{calendar[0]}'"
-        by_month = ", ".join(f"max(IF({SNAPSHOT} = DATE'{month}', dpd, NULL))" for month in calendar)
+        first = F.lit(self.months[0])
+        slots = ", ".join(f"max(IF({SNAPSHOT} = DATE'{m}', dpd, NULL))" for m in self.months)
+        until_latest = F.slice("dpds", 1, months_apart("latest_month", first) + 1)
+        bad_slots = F.transform("dpds", lambda dpd, slot: F.when(dpd >= BAD_DPD, slot))
         return (
-            identified(to_silver(LOANS, bronze_ingest(loans, self.months)))
+            identified(self.cleaned(LOANS, loans))
             .groupBy("loan_id")
-            .agg(F.max(SNAPSHOT).alias("latest_month"), F.expr(f"array({by_month}) AS dpds"))
-            .withColumn("dpds", F.expr(f"slice(dpds, 1, CAST(months_between(latest_month, {first}) AS int) + 1)"))
-            .selectExpr(
+            .agg(F.max(SNAPSHOT).alias("latest_month"), F.expr(f"array({slots}) AS dpds"))
+            .withColumn("dpds", until_latest)
+            .select(
                 "loan_id",
                 "latest_month",
-                "element_at(dpds, -1) AS current_dpd",
-                "array_max(dpds) AS worst_dpd",
-                f"add_months({first}, array_min(transform(dpds, (dpd, n) -> IF(dpd >= {BAD_DPD}, n, NULL))))"
-                " AS first_bad_month",
-                "size(array_compact(dpds)) AS months_seen",
-                "aggregate(dpds, 0, (run, dpd) -> IF(dpd > 0, run + 1, 0)) AS streak",
+                F.element_at("dpds", -1).alias("current_dpd"),
+                F.array_max("dpds").alias("worst_dpd"),
+                F.add_months(first, F.array_min(bad_slots)).alias("first_bad_month"),
+                F.size(F.array_compact("dpds")).alias("months_seen"),
+                F.expr("aggregate(dpds, 0, (run, dpd) -> IF(dpd > 0, run + 1, 0)) AS streak"),
             )
         )
 
@@ -96,15 +92,15 @@ class LateArrivalMonitor(Monitor):
 
     output_mode = "append"
     schema = (
-        "feed string, week_start date, records bigint, undated_records bigint, oldest_snapshot date,"
-        " max_lag_days int"
+        "feed string, week_start date, records bigint, undated_records bigint,"
+        " oldest_snapshot date, max_lag_days int"
     )
     keys = ("feed", "week_start")
 
-    @cached_property
-    def records(self) -> AppendTable:
-        schema = f"feed string, week_start date, record_id bigint, {SNAPSHOT} date, lag_days int"
-        return AppendTable(self.spark, f"{self.folder}/records", schema)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        record = f"feed string, week_start date, record_id bigint, {SNAPSHOT} date, lag_days int"
+        self.records = self.table("records", record)
 
     def prepare(self, late_financials: DataFrame, late_loans: DataFrame) -> DataFrame:
         feeds = {FINANCIALS.name: late_financials, LOANS.name: late_loans}
@@ -132,5 +128,4 @@ class LateArrivalMonitor(Monitor):
                     F.max("lag_days").alias("max_lag_days"),
                 )
             )
-            outputs = [(self.records, new), (self.changes, figures)]
-            self.append_all(outputs, batch_id)
+            self.append_all({self.records: new, self.changes: figures}, batch_id)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendlake.folders import Folder
 from lendlake.operators.rows import union_all
 from lendlake.operators.versions import greatest_per_key
 from lendlake.sources.csv_files import STORED_CSV
-from lendlake.sources.folders import Folder
+from lendlake.sources.feeds import SNAPSHOT
 from lendlake.sources.literals import literal_table
 
 BATCH = "batch_id"
@@ -26,6 +27,7 @@ class _Committed:
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema)
+        self.columns = self.schema.names
         self._folder = Folder(spark, root)
 
     def last_commit(self) -> tuple[int, dict]:
@@ -47,7 +49,7 @@ class _Committed:
 
 
 class AppendTable(_Committed):
-    """Rows in one folder per batch, within one per month if ``month_column`` is given.
+    """Rows in one folder per batch, within one per ``snapshot_date`` if ``by_month``.
 
     A batch that is written again replaces its own folders. Readers see whole batches only.
     """
@@ -57,11 +59,12 @@ class AppendTable(_Committed):
         spark: SparkSession,
         root: str,
         schema: str,
-        month_column: str | None = None,
+        *,
+        by_month: bool = False,
         fmt: str = "parquet",
     ) -> None:
         super().__init__(spark, root, schema)
-        self._month = [month_column] if month_column else []
+        self._month = [SNAPSHOT] if by_month else []
         self._format = fmt
         self._options = STORED_CSV if fmt == "csv" else {}
 
@@ -69,7 +72,7 @@ class AppendTable(_Committed):
         """Add a batch unless it is there. ``rebalance`` evens out the file sizes, at a shuffle."""
         if self.has(batch_id):
             return
-        rows = rows.selectExpr(*self.schema.names)
+        rows = rows.selectExpr(*self.columns)
         (
             (rows.hint("rebalance", *self._month) if rebalance else rows)
             .withColumn(BATCH, F.lit(batch_id))
@@ -93,7 +96,7 @@ class AppendTable(_Committed):
         before = self.last_commit()[0] + 1 if before is None else before
         folders = [name for name in self._folder.names() if "=" in name]
         if months is not None:
-            wanted = {f"{self._month[0]}={month}" for month in months}
+            wanted = {f"{SNAPSHOT}={month}" for month in months}
             folders = [name for name in folders if name in wanted]
         if not folders or before <= 0:
             return self._empty().withColumn(BATCH, F.lit(0).cast("bigint"))
@@ -130,7 +133,7 @@ class KeyedTable(_Committed):
         slots = note.get("slots", [None] * self._buckets)
         bucket = F.pmod(F.xxhash64(self._key), F.lit(len(slots))).cast("int")
         touched = [row[0] for row in rows.select(bucket).distinct().collect()]
-        candidates = union_all([self._read(slots, touched), rows.selectExpr(*self.schema.names)])
+        candidates = union_all([self._read(slots, touched), rows.selectExpr(*self.columns)])
         for number in touched:
             slots[number] = 1 if slots[number] == 0 else 0
         if touched:

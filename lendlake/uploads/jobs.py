@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.months import REPORTING_MONTHS
+from lendlake.months import Period
 from lendlake.plans.bronze import bronze_ingest
 from lendlake.plans.silver import to_silver
 from lendlake.runtime import output_folder
 from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, CUSTOMER_MONTH, WEB_FEATURES, Feed
 from lendlake.sources.tables import InputTables
-from lendlake.sources.uploads import broken_lines, check_uploads, scan_uploads
+from lendlake.uploads.parsing import broken_lines, check_uploads, scan_uploads
 
 # A feature that some branches send already, but whose type is not agreed.
 UNTYPED_FEATURE = "fe_21"
@@ -26,7 +26,7 @@ def csv_file_scan(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every upload before it lands: its header, its faulty lines, and whether it is a resend."""
+    """Check every upload before it lands: its header, its faulty lines and whether it is resent."""
     return check_uploads(InputTables(spark, data_dir).uploads())
 
 
@@ -36,7 +36,7 @@ def clickstream_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         _uploads(spark, data_dir, CLICKSTREAM), [*CLICKSTREAM.columns, UNTYPED_FEATURE]
     )
     absent = F.array_size(F.array_except(F.lit(list(WEB_FEATURES)), "header"))
-    return to_silver(CLICKSTREAM, bronze_ingest(lines, REPORTING_MONTHS)).select(
+    return to_silver(CLICKSTREAM, bronze_ingest(lines, Period.of(spark).months)).select(
         "file_id",
         "line_no",
         *CUSTOMER_MONTH,

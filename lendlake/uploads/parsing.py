@@ -102,7 +102,7 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
             "array_size(filter(widths, width -> width < size(header))) AS short_lines",
             "array_size(filter(widths, width -> width > size(header))) AS long_lines",
             "array_size(array_except(expected, header)) AS missing_columns",
-            "array_size(filter(header, name -> NOT array_contains(expected, name))) AS unknown_columns",
+            "array_size(filter(header, h -> NOT array_contains(expected, h))) AS unknown_columns",
         )
     )
     originals = checked.groupBy("fingerprint").agg(F.min("file_id").alias("original"))
@@ -115,7 +115,8 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
 
 def _lines() -> Column:
     content = F.col("content")
-    text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    is_marked = content.startswith(BYTE_ORDER_MARK)
+    text = F.when(is_marked, F.substr(content, F.lit(2))).otherwise(content)
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 

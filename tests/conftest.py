@@ -44,7 +44,7 @@ def settings(spark):
 
 @pytest.fixture
 def many_tasks(settings):
-    """Keep small data spread over all shuffle partitions and off the broadcast path, as if large."""
+    """Keep small data spread over all shuffle partitions and unbroadcast, as if it were large."""
     with settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -22,17 +22,55 @@ ODD_NUMBERS = [
 ]
 ODD_DATES = [
     *[None, "", "n/a", "0000-01-01", "2023-02-30", "2023-13-01", "2023-1-1", "2023-01-15"],
-    *["2023-02-01 10:30:00", "2023-02-01T", "2023-02-011", " 2023-02-01", "2023/02/01", "01/02/2023"],
-    *["31/02/2023", "1/2/2023", "2023/02/01\n", "2022-12-01", "2025-01-01", "0001-01-01", "２０２３-01-01"],
+    *[
+        "2023-02-01 10:30:00",
+        "2023-02-01T",
+        "2023-02-011",
+        " 2023-02-01",
+        "2023/02/01",
+        "01/02/2023",
+    ],
+    *[
+        "31/02/2023",
+        "1/2/2023",
+        "2023/02/01\n",
+        "2022-12-01",
+        "2025-01-01",
+        "0001-01-01",
+        "２０２３-01-01",
+    ],
 ]
 ODD_TEXTS = [
-    *[None, "", " ", "N/A", "None", "____", "!@9#%8", "x!@9#%8", "Yes", "yes", "Yes ", "a|b", "a\\"],
+    *[
+        None,
+        "",
+        " ",
+        "N/A",
+        "None",
+        "____",
+        "!@9#%8",
+        "x!@9#%8",
+        "Yes",
+        "yes",
+        "Yes ",
+        "a|b",
+        "a\\",
+    ],
     *['say "hi"', '"', '""', "a,b", " padded ", "two\nlines", "cr\rlf\r\n", "back\\slash", "#hash"],
     *["\u00e9", "e\u0301", "K", "\u212a", "日本", "\U0001f600", "\uffff", "\ufeffmark"],
     "Auto, auto ,,HOME, \tHome",
 ]
 ODD_IDS = [None, "", "cus_01", " CUS_01", "CUS_01 ", "CUS_", "01", "02", "00"]
-ODD_SSNS = [None, "", "N/A", "000-00-0000", "900000001", "900-00-0001\n", " 900-00-0001", "９00-00-0001"]
+ODD_SSNS = [
+    None,
+    "",
+    "N/A",
+    "000-00-0000",
+    "900000001",
+    "900-00-0001\n",
+    " 900-00-0001",
+    "９00-00-0001",
+]
 
 MONTHS = [*month_starts("2023-01-01", "2023-03-01"), *month_starts("2024-06-01", "2024-07-01")]
 
@@ -70,11 +108,16 @@ def _texts(names) -> list:
 
 SCHEMAS = {
     **{f"raw_{feed.name}": pa.schema(_texts(feed.columns)) for feed in ALL_FEEDS},
-    **{f"late_{feed.name}": pa.schema(_STAMPS + _texts(feed.columns)) for feed in (FINANCIALS, LOANS)},
+    **{
+        f"late_{feed.name}": pa.schema(_STAMPS + _texts(feed.columns))
+        for feed in (FINANCIALS, LOANS)
+    },
     "feed_files": pa.schema(
         [("file_id", pa.int64()), *_texts(["feed", "file_name"]), _STAMPS[1], *_texts(["content"])]
     ),
-    "backfill_requests": pa.schema([("request_id", pa.int64()), *_texts(["start_date", "end_date"])]),
+    "backfill_requests": pa.schema(
+        [("request_id", pa.int64()), *_texts(["start_date", "end_date"])]
+    ),
 }
 
 
@@ -82,7 +125,9 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every input table; those not given are empty, and cells not given are null."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -154,7 +199,10 @@ class _Maker:
         sunday_night = datetime(2024, 6, 30, 23, 30)
         stamps = [sunday_night + timedelta(hours=self.rng.choice([0, 1, 200, -900])) for _ in rows]
         return self.repeated(
-            [{**row, "record_id": n, "received_at": at} for n, (row, at) in enumerate(zip(rows, stamps))]
+            [
+                {**row, "record_id": n, "received_at": at}
+                for n, (row, at) in enumerate(zip(rows, stamps))
+            ]
         )
 
     def profile(self) -> dict:
@@ -195,7 +243,9 @@ class _Maker:
 
     def loan(self, number: int) -> list[dict]:
         rng = self.rng
-        first = rng.choice(month_starts("2022-11-01", "2023-03-01") + month_starts("2024-02-01", "2024-06-01"))
+        first = rng.choice(
+            month_starts("2022-11-01", "2023-03-01") + month_starts("2024-02-01", "2024-06-01")
+        )
         identity = {
             "loan_id": f"LN{number:02}",
             "customer_id": self.customer(),
@@ -218,8 +268,20 @@ class _Maker:
         return rows
 
     def uploads(self, raw: dict[str, list[dict]]) -> list[dict]:
-        files = [(feed.name, self.upload(feed, raw[feed.name])) for feed in ALL_FEEDS for _ in range(12)]
-        special = [None, None, "", "\n\r\n", "\ufeff", "age", 'a"ge\n1', "\n\nage,AGE\r\n1,2\r", '"age"\n""\n']
+        files = [
+            (feed.name, self.upload(feed, raw[feed.name])) for feed in ALL_FEEDS for _ in range(12)
+        ]
+        special = [
+            None,
+            None,
+            "",
+            "\n\r\n",
+            "\ufeff",
+            "age",
+            'a"ge\n1',
+            "\n\nage,AGE\r\n1,2\r",
+            '"age"\n""\n',
+        ]
         files += [("attributes", content) for content in special]
         files += [("Attributes", files[0][1]), ("unknown", "a,b\n1\n")]
         named = [(feed, self.rng.choice("ab"), content) for feed, content in files]
@@ -242,12 +304,18 @@ class _Maker:
         def line(fields: list) -> str:
             texts = [field or "" for field in fields]
             return ",".join(
-                '"' + text.replace('"', '""') + '"' if set(text) & set('",') or rng.random() < 0.1 else text
+                '"' + text.replace(
+                    '"', '""'
+                ) + '"' if set(text) & set('",') or rng.random() < 0.1 else text
                 for text in texts
             )
 
         lines = [line([rng.choice([name, name.upper()]) for name in names])]
         for row in rng.sample(rows, 8):
             whole = line([row.get(name, "007") for name in names])
-            lines.append(rng.choice([*[whole] * 8, "", " ", whole + ",x", whole[:30], f'x"{whole}', '"a"b']))
-        return rng.choice(["", "\ufeff", "\n"]) + rng.choice(["\n", "\r\n"]).join(lines) + rng.choice(["", "\n"])
+            lines.append(
+                rng.choice([*[whole] * 8, "", " ", whole + ",x", whole[:30], f'x"{whole}', '"a"b'])
+            )
+        return rng.choice(
+            ["", "\ufeff", "\n"]
+        ) + rng.choice(["\n", "\r\n"]).join(lines) + rng.choice(["", "\n"])

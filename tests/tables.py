@@ -18,9 +18,11 @@ def feed_rows(spark: SparkSession, feed: Feed, rows: Sequence[dict]) -> DataFram
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: Sequence, dtype: str = "string"
+    spark: SparkSession, function: Callable[
+        [Column], Column
+    ], values: Sequence, dtype: str = "string"
 ) -> list:
-    """The function's result for each value, in order. The shuffle makes Spark generate code for it."""
+    """The function's result for each value, in order. The shuffle makes Spark generate code."""
     table = literal_table(spark, enumerate(values), f"n int, value {dtype}").repartition(1)
     return [result for _, result in sorted(table.select("n", function(F.col("value"))).collect())]
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lendlake.folders import Folder
 from lendlake.months import FIRST_MONTH, LAST_MONTH, REPORTING_MONTHS
 from lendlake.plans import backfill, corrections
 from lendlake.plans.datamart import Datamart
@@ -21,7 +22,6 @@ from lendlake.sources.feeds import (
     FINANCIALS,
     LOANS,
 )
-from lendlake.sources.folders import Folder
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.tables import changed_folders, files_under
@@ -68,7 +68,9 @@ def test_a_range_equals_its_months_one_by_one_and_a_rerun_touches_only_its_own(r
     assert_same_rows(mart.feature_store.read().collect(), expected)
 
 
-def test_the_report_agrees_with_the_audit_and_no_personal_data_passes_bronze(spark, run, mart, odd_dir):
+def test_the_report_agrees_with_the_audit_and_no_personal_data_passes_bronze(
+    spark, run, mart, odd_dir
+):
     report = run()
     audit = {row[:3]: row for row in stage_row_audit(spark, odd_dir).collect()}
     for step in report.steps:
@@ -80,7 +82,9 @@ def test_the_report_agrees_with_the_audit_and_no_personal_data_passes_bronze(spa
     assert report.schema == mart.feature_store.read().schema
 
     for path in (mart.silver(ATTRIBUTES).root, mart.feature_store.root):
-        assert not {"full_name", "ssn"} & set(spark.read.option("mergeSchema", True).parquet(path).columns)
+        assert not {"full_name", "ssn"} & set(
+            spark.read.option("mergeSchema", True).parquet(path).columns
+        )
 
 
 def test_a_reversed_range_leaves_an_empty_store(run):
@@ -112,23 +116,46 @@ def test_feeds_may_lack_features_and_bring_columns_of_their_own(spark, mart, tmp
     key = {"Customer_ID": "7", "snapshot_date": "2023-01-01"}
     finances = {name.title(): value for name, value in made_up.VALID_FINANCES.items()}
     rows = {
-        "attributes": {"Name": "Made Up", "Age": "30_", "SSN": "000-11-2222", "Occupation": "Clerk", **key},
+        "attributes": {
+            "Name": "Made Up",
+            "Age": "30_",
+            "SSN": "000-11-2222",
+            "Occupation": "Clerk",
+            **key,
+        },
         "financials": {"branch": "north", **finances, "Customer_Id": "CUS_7"},
         "clickstream": {"fe_2": "4.9", "fe_21": "007", "branch": "web", "page.views": "3", **key},
     }
-    locations = {name: made_up.write_csv(tmp_path / f"{name}.csv", [row]) for name, row in rows.items()}
+    locations = {
+        name: made_up.write_csv(tmp_path / f"{name}.csv", [row]) for name, row in rows.items()
+    }
     backfill.feature_backfill(spark, locations, mart.root, JAN, JAN)
 
     gold = mart.feature_store.read().first().asDict()
     assert not {"fe_1", "Name", "ssn"} & set(gold)
-    wanted = {"fe_2": 4, "fe_21": "007", "page.views": "3", "branch": "web", "financials_branch": "north"}
-    assert gold.items() >= {**wanted, "customer_id": "CUS_7", "interest_rate": 12.5, "age": 30}.items()
+    wanted = {
+        "fe_2": 4,
+        "fe_21": "007",
+        "page.views": "3",
+        "branch": "web",
+        "financials_branch": "north",
+    }
+    assert gold.items() >= {
+        **wanted,
+        "customer_id": "CUS_7",
+        "interest_rate": 12.5,
+        "age": 30,
+    }.items()
 
 
 def test_labels_follow_their_parameters(spark, layers, mart):
     backfill.label_backfill(spark, layers.location(LOANS), mart.root, JAN, MAR, dpd=60, mob=3)
     loans = layers.silver(LOANS).where(F.col("snapshot_date") <= MAR).collect()
-    expected = [(r.loan_id, r.customer_id, r.snapshot_date, int(r.dpd >= 60), 60, 3) for r in loans if r.mob == 3]
+    expected = [
+        (r.loan_id, r.customer_id, r.snapshot_date, int(r.dpd >= 60), 60, 3)
+        for r in loans
+        if r.mob == 3
+    ]
     assert {label for *_, label, _, _ in expected} == {0, 1}
     assert_same_rows(mart.label_store.read().collect(), expected)
 
@@ -138,21 +165,27 @@ def test_the_monthly_run_refuses_a_day_that_is_no_snapshot(spark, mart):
         backfill.feature_month(spark, mart.root, "2023-01-15")
 
 
-def test_a_late_rerun_equals_a_full_backfill_and_touches_only_its_months(spark, run, layers, mart):
+def test_a_late_rerun_equals_a_full_backfill_and_touches_only_its_months(
+    spark, run, layers, mart, odd_dir
+):
     run()
     late = layers.late(FINANCIALS).where("snapshot_date = '2023-02-01'")
     before = files_under(mart.root)
     for _ in range(2):
         corrections.rerun_late_months(mart, FINANCIALS, layers.raw(FINANCIALS), late)
     tables = ["bronze/financials", "silver/financials", "gold/feature_store"]
-    assert changed_folders(before, files_under(mart.root)) == {f"{t}/snapshot_date={FEB}" for t in tables}
+    assert changed_folders(before, files_under(mart.root)) == {
+        f"{t}/snapshot_date={FEB}" for t in tables
+    }
 
     class Enlarged(Layers):
         def raw(self, feed):
             rows = layers.raw(feed)
             return rows.unionByName(corrections.as_feed_rows(late)) if feed == FINANCIALS else rows
 
-    assert_same_rows(mart.feature_store.read().collect(), Enlarged(spark, "").feature_store().collect())
+    assert_same_rows(
+        mart.feature_store.read().collect(), Enlarged(spark, odd_dir).feature_store().collect()
+    )
 
 
 def test_merges_may_be_split_repeated_and_reordered(layers, mart, odd_dir):
@@ -161,7 +194,9 @@ def test_merges_may_be_split_repeated_and_reordered(layers, mart, odd_dir):
     newer = F.col("received_at") > "2024-07-01 00:00:00"
     for part in (late.where(newer), late.where(~newer), late.where("record_id < 40")):
         corrections.merge_corrections(mart, FINANCIALS, part, CUSTOMER_MONTH)
-    assert_matches_sql(mart.silver(FINANCIALS).read().drop("received_at"), odd_dir, "financials_upsert")
+    assert_matches_sql(
+        mart.silver(FINANCIALS).read().drop("received_at"), odd_dir, "financials_upsert"
+    )
 
 
 def test_a_merge_rewrites_only_months_with_a_valid_record(layers, mart):
@@ -170,7 +205,9 @@ def test_a_merge_rewrites_only_months_with_a_valid_record(layers, mart):
     invalid_but_in_march = F.when(F.col("snapshot_date") == "2023-03-01", "5").otherwise("0")
     late = layers.late(FINANCIALS).withColumn("interest_rate", invalid_but_in_march)
     assert corrections.merge_corrections(mart, FINANCIALS, late, CUSTOMER_MONTH) == [MAR]
-    assert changed_folders(before, files_under(mart.root)) == {f"silver/financials/snapshot_date={MAR}"}
+    assert changed_folders(before, files_under(mart.root)) == {
+        f"silver/financials/snapshot_date={MAR}"
+    }
 
 
 def test_merging_loan_corrections_again_changes_nothing(layers, mart):

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from lendlake.catalog import all_jobs
 from lendlake.cli import main
+from lendlake.credit.jobs import roll_rates
+from lendlake.months import END_SETTING, START_SETTING
 from lendlake.plans.datamart import Datamart
 from tests.comparing import assert_matches_sql
 from tests.made_up import VALID_FINANCES, write_csv
@@ -14,8 +18,14 @@ KEY = {"Customer_ID": "01", "snapshot_date": "2023-01-01"}
 
 
 def test_features_then_one_month(spark, tmp_path, capsys):
-    rows = {"attributes": {"Age": "30", **KEY}, "financials": VALID_FINANCES, "clickstream": {"fe_1": "5", **KEY}}
-    feeds = [f"--{name}={write_csv(tmp_path / f'{name}.csv', [row] * 2)}" for name, row in rows.items()]
+    rows = {
+        "attributes": {"Age": "30", **KEY},
+        "financials": VALID_FINANCES,
+        "clickstream": {"fe_1": "5", **KEY},
+    }
+    feeds = [
+        f"--{name}={write_csv(tmp_path / f'{name}.csv', [row] * 2)}" for name, row in rows.items()
+    ]
     main(["features", *feeds, f"--output={tmp_path}/mart", "--end=2023-02-01", "--single-line"])
     assert capsys.readouterr().out.startswith("8 rows\nroot\n |-- customer_id: string")
     main(["month", "2023-01-01", f"--output={tmp_path}/mart"])
@@ -28,7 +38,12 @@ def test_labels(spark, odd_dir, tmp_path):
 
 
 def test_profile(spark, tmp_path, capsys):
-    main(["profile", write_csv(tmp_path / "visits.csv", [{"fe_1": "5", **KEY}, {"fe_1": "8", **KEY}])])
+    main(
+        [
+            "profile",
+            write_csv(tmp_path / "visits.csv", [{"fe_1": "5", **KEY}, {"fe_1": "8", **KEY}]),
+        ]
+    )
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("visits", "integer", "6.5", "first_date"))
 
@@ -43,6 +58,19 @@ def test_a_job_is_saved_but_never_over_existing_files(spark, odd_dir, tmp_path):
         main([*arguments, f"--output={tmp_path}"])
 
 
+def test_a_report_runs_on_a_stored_datamart_and_over_another_period(
+    spark, odd_dir, settings, tmp_path
+):
+    main(["labels", f"--loans={odd_dir}/raw_loans.parquet", f"--output={tmp_path}/mart"])
+    assert_matches_sql(roll_rates(spark, f"{tmp_path}/mart"), odd_dir, "roll_rates")
+
+    with settings({START_SETTING: "2023-01-01", END_SETTING: "2024-12-01"}):
+        period = ["--start=2022-11-20", "--end=2023-01-01"]
+        main(["run", "roll_rates", f"--data={odd_dir}", *period, f"--save={tmp_path}/rates"])
+    months = {row.snapshot_date for row in spark.read.parquet(f"{tmp_path}/rates").collect()}
+    assert months == {date(2022, 12, 1), date(2023, 1, 1)}
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -72,7 +72,11 @@ def test_parsers_agree_with_plain_python(spark, settings, session_settings, func
 
 
 @hypothesis_settings(max_examples=10, deadline=None, database=None)
-@given(strategies.lists(strategies.from_regex(r"[12]\d\d\d-\d\d?-\d\d?.?", fullmatch=True), max_size=60))
+@given(
+    strategies.lists(
+        strategies.from_regex(r"[12]\d\d\d-\d\d?-\d\d?.?", fullmatch=True), max_size=60
+    )
+)
 def test_any_date_shaped_text_reads_as_in_plain_python(spark, values):
     assert evaluate(spark, parsing.parse_date, values) == [plain_date(value) for value in values]
 
@@ -84,8 +88,18 @@ def test_a_vanishing_exponent_is_not_rescaled_digit_by_digit(spark):
 
 
 def test_other_date_layouts_must_fit_the_whole_text(spark):
-    values = ["2024/01/05", "05/01/2024", "5/1/2024", "30/02/2024", "2024/01/05\n", "2024.01.05", None]
-    results = evaluate(spark, lambda value: parsing.coerce_date(value, ["yyyy/MM/dd", "dd/MM/yyyy"]), values)
+    values = [
+        "2024/01/05",
+        "05/01/2024",
+        "5/1/2024",
+        "30/02/2024",
+        "2024/01/05\n",
+        "2024.01.05",
+        None,
+    ]
+    results = evaluate(
+        spark, lambda value: parsing.coerce_date(value, ["yyyy/MM/dd", "dd/MM/yyyy"]), values
+    )
     assert results == [date(2024, 1, 5), date(2024, 1, 5), None, None, None, None, None]
 
 
@@ -94,10 +108,22 @@ def test_other_date_layouts_must_fit_the_whole_text(spark):
     [
         (
             lambda value: text.ensure_prefix(value, "CUS_"),
-            {"CUS_7": "CUS_7", "7": "CUS_7", "cus_7": "CUS_cus_7", " CUS_7": "CUS_ CUS_7", None: None},
+            {
+                "CUS_7": "CUS_7",
+                "7": "CUS_7",
+                "cus_7": "CUS_cus_7",
+                " CUS_7": "CUS_ CUS_7",
+                None: None,
+            },
+        ),
+        (
+            lambda value: text.strip_chars(value, "_ "),
+            {"2_5": "25", "__1 0__": "10", "_": "", None: None},
+        ),
+        (
+            lambda value: text.truncate_at(value, "_"),
+            {"2_5": "2", "_25": "", "34": "34", None: None},
         ),
-        (lambda value: text.strip_chars(value, "_ "), {"2_5": "25", "__1 0__": "10", "_": "", None: None}),
-        (lambda value: text.truncate_at(value, "_"), {"2_5": "2", "_25": "", "34": "34", None: None}),
         (lambda value: text.default_if_null(value, "0"), {None: "0", "": "0", "NA": "NA"}),
         (
             lambda value: text.replace_sentinel(value, {"?": "Unknown", "-": "None"}),
@@ -132,7 +158,9 @@ def test_numeric_functions_at_their_bounds(spark, function, expected):
 def test_packed_texts_differ_whenever_the_cells_do(spark):
     pairs = [list(pair) for pair in product(["", "|", "\\", "\\|", "|\\", "a", "a|"], repeat=2)]
     packed = evaluate(
-        spark, lambda pair: text.pack_texts([pair[0], pair[1]]), [*pairs, [None, ""]], "array<string>"
+        spark, lambda pair: text.pack_texts(
+            [pair[0], pair[1]]
+        ), [*pairs, [None, ""]], "array<string>"
     )
     assert len(set(packed[:-1])) == len(pairs)
     assert packed[-1] == packed[0]
@@ -149,6 +177,8 @@ def test_packed_texts_differ_whenever_the_cells_do(spark):
 def test_month_ranges(spark, start, end, expected):
     assert month_starts(start, end) == expected
     sequence = evaluate(
-        spark, lambda day: arithmetic.month_sequence(day.cast("date"), F.lit(end).cast("date")), [start]
+        spark, lambda day: arithmetic.month_sequence(
+            day.cast("date"), F.lit(end).cast("date")
+        ), [start]
     )
     assert sequence == [expected or None]

@@ -49,11 +49,20 @@ def test_ages(spark):
 @pytest.mark.parametrize(
     "column, cases",
     [
-        ("annual_income", {"1200.5_": 1200.5, "-1": -1.0, "abc": None, "19114.12": 19114.119140625}),
-        ("interest_rate", {"0": DROPPED, "1": 1.0, "100": 100.0, "100.0000001": DROPPED, "5_": DROPPED}),
+        (
+            "annual_income",
+            {"1200.5_": 1200.5, "-1": -1.0, "abc": None, "19114.12": 19114.119140625},
+        ),
+        (
+            "interest_rate",
+            {"0": DROPPED, "1": 1.0, "100": 100.0, "100.0000001": DROPPED, "5_": DROPPED},
+        ),
         ("credit_utilization_ratio", {"-1": DROPPED, "0": 0.0, "100": 100.0, "101": DROPPED}),
         ("changed_credit_limit", {"0.25": 0.25, "0": DROPPED, "_": DROPPED}),
-        ("num_credit_card", {"0": 0, "3.9": 3, "1e2": 100, "-0.5": DROPPED, "3e9": None, None: DROPPED}),
+        (
+            "num_credit_card",
+            {"0": 0, "3.9": 3, "1e2": 100, "-0.5": DROPPED, "3e9": None, None: DROPPED},
+        ),
         ("credit_history_age", {"12 Years 11 Months": 12, None: 0, "": 0, "NA": None}),
         ("amount_invested_monthly", {"__250__": 250.0, None: 0.0, "_": None}),
         ("payment_behaviour", {"!@9#%8": "Unknown", "x!@9#%8": "x!@9#%8", "": None}),
@@ -65,7 +74,9 @@ def test_financial_columns(spark, column, cases):
 
 def test_the_late_payer_flag_sees_the_value_before_it_is_cut(spark):
     read = "array(num_of_delayed_payment, frequent_late_payer)"
-    results = cleaned(spark, FINANCIALS, VALID_FINANCES, "num_of_delayed_payment", ["6", "7_", "6.5"], read)
+    results = cleaned(
+        spark, FINANCIALS, VALID_FINANCES, "num_of_delayed_payment", ["6", "7_", "6.5"], read
+    )
     assert results == [[6, 0], [7, 1], [6, 1]]
 
 
@@ -87,7 +98,9 @@ def test_absent_features_stay_absent_and_unknown_columns_pass(spark):
 
 
 def test_profiles_lose_every_column_that_is_not_allowed(spark):
-    raw = feed_rows(spark, ATTRIBUTES, [JANUARY | {"age": "30"}]).withColumn("passport", F.lit("X1"))
+    raw = feed_rows(spark, ATTRIBUTES, [JANUARY | {"age": "30"}]).withColumn(
+        "passport", F.lit("X1")
+    )
     columns = to_silver(ATTRIBUTES, bronze_ingest(raw, REPORTING_MONTHS)).columns
     assert columns == ["customer_id", "age", "occupation", "snapshot_date"]
 
@@ -106,7 +119,12 @@ def test_profiles_lose_every_column_that_is_not_allowed(spark):
     ],
 )
 def test_arrears_and_days_past_due(spark, month, due, overdue, arrears, dpd):
-    row = {"loan_start_date": "2023-01-31", "snapshot_date": month, "due_amt": due, "overdue_amt": overdue}
+    row = {
+        "loan_start_date": "2023-01-31",
+        "snapshot_date": month,
+        "due_amt": due,
+        "overdue_amt": overdue,
+    }
     result = silver(spark, LOANS, [row]).first()
     assert (result.mob, result.arrears, result.dpd) == (int(month[5:7]) - 1, arrears, dpd)
 
@@ -130,7 +148,9 @@ def test_gold_keeps_every_clickstream_row_and_fills_nothing_in(spark):
         silver(spark, ATTRIBUTES, [of("rejected", age="40")]),
     )
     assert gold.dtypes == literal_table(spark, [], FEATURE_STORE_SCHEMA).dtypes
-    assert sorted(map(tuple, gold.select("customer_id", "frequent_late_payer", "age").collect()), key=str) == [
+    assert sorted(
+        map(tuple, gold.select("customer_id", "frequent_late_payer", "age").collect()), key=str
+    ) == [
         ("CUS_last_month", None, None),
         ("CUS_rejected", None, 40),
         ("CUS_twice", 0, None),
@@ -141,10 +161,20 @@ def test_gold_keeps_every_clickstream_row_and_fills_nothing_in(spark):
 
 def test_labels_and_the_curve_count_the_threshold_itself_as_bad(spark):
     old, new = date(2023, 12, 31), date(2024, 1, 1)
-    observed = [(7, 0, old), (6, 30, old), (6, 29, old), (6, None, old), (6, 60, old), (5, 90, new), (-1, 0, old)]
+    observed = [
+        (7, 0, old),
+        (6, 30, old),
+        (6, 29, old),
+        (6, None, old),
+        (6, 60, old),
+        (5, 90, new),
+        (-1, 0, old),
+    ]
     loans = literal_table(spark, observed, "mob int, dpd int, loan_start_date date").withColumns(
         {name: F.lit("x") for name in ("loan_id", "customer_id", "snapshot_date")}
     )
     assert [row.label for row in gold_label_store(loans).collect()] == [1, 0, 0, 1]
-    assert gold_label_store(loans, dpd=90, mob=5).select("label", "dpd_threshold").collect() == [(1, 90)]
+    assert gold_label_store(loans, dpd=90, mob=5).select(
+        "label", "dpd_threshold"
+    ).collect() == [(1, 90)]
     assert bad_rate_curve(loans).collect() == [(-1, 1, 0, 0.0), (6, 4, 2, 0.5), (7, 1, 0, 0.0)]

@@ -51,7 +51,9 @@ def best_k_means_cost(points: np.ndarray, k: int = 5, starts: int = 150) -> floa
             centres = np.r_[centres, points[[rng.choice(len(points), p=gaps / gaps.sum())]]]
         for _ in range(30):
             gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([points[gaps.argmin(axis=1) == n].mean(axis=0) for n in set(gaps.argmin(axis=1))])
+            centres = np.array(
+                [points[gaps.argmin(axis=1) == n].mean(axis=0) for n in set(gaps.argmin(axis=1))]
+            )
         costs.append(gaps.min(axis=1).sum())
     return min(costs)
 
@@ -62,9 +64,13 @@ def activity(spark, points: list[list]):
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
-def test_the_scorecard_is_the_penalised_optimum_and_scores_after_loading(spark, request, data, tmp_path):
+def test_the_scorecard_is_the_penalised_optimum_and_scores_after_loading(
+    spark, request, data, tmp_path
+):
     folder = request.getfixturevalue(data)
-    terms = {row.term: row for row in jobs.default_scorecard_fit(spark, folder, str(tmp_path)).collect()}
+    terms = {
+        row.term: row for row in jobs.default_scorecard_fit(spark, folder, str(tmp_path)).collect()
+    }
     labelled = frame(folder, "labelled_features")
     training = labelled[labelled.loan_start_date < COMPLETED_BEFORE]
     values = training[FEATURES].astype(float)
@@ -72,21 +78,29 @@ def test_the_scorecard_is_the_penalised_optimum_and_scores_after_loading(spark,
     standardised = ((values - mean) / std.where(std > 0)).fillna(0).to_numpy()
     optimum = newton_logistic(standardised, training.label.to_numpy(), scorecard.PENALTY)
 
-    assert [terms[name].weight for name in ["intercept", *FEATURES]] == pytest.approx(optimum, abs=5e-4)
+    assert [
+        terms[name].weight for name in ["intercept", *FEATURES]
+    ] == pytest.approx(optimum, abs=5e-4)
     for figure, expected in (("mean", mean), ("std", std)):
         found = np.array([terms[name][figure] for name in FEATURES], float)
         assert found == pytest.approx(expected.to_numpy(), rel=1e-9, nan_ok=True)
 
     card = scorecard.Scorecard.load(spark, f"{tmp_path}/models/scorecard")
-    rows = literal_table(spark, values.replace(np.nan, None).to_numpy(), ", ".join(f"{n} double" for n in FEATURES))
+    rows = literal_table(
+        spark, values.replace(np.nan, None).to_numpy(), ", ".join(f"{n} double" for n in FEATURES)
+    )
     scores = [row[0] for row in rows.select(card.probability()).collect()]
-    assert scores == pytest.approx(1 / (1 + np.exp(-optimum[0] - standardised @ optimum[1:])), abs=1e-3)
+    assert scores == pytest.approx(
+        1 / (1 + np.exp(-optimum[0] - standardised @ optimum[1:])), abs=1e-3
+    )
 
 
 def test_one_label_gives_no_scorecard_but_still_a_score(spark):
     training = literal_table(spark, [(0, 1.0), (0, None), (0, 3.0)], "label int, x double")
     assert scorecard.fit_scorecard(training, ["x"]) is None
-    assert training.select(scorecard.fit_default_model(training, ["x"]).probability()).first()[0] == pytest.approx(0.125)
+    assert training.select(
+        scorecard.fit_default_model(training, ["x"]).probability()
+    ).first()[0] == pytest.approx(0.125)
 
 
 def test_later_loans_are_ranked_better_than_by_interest_rate(spark, medium_dir):
@@ -97,24 +111,39 @@ def test_later_loans_are_ranked_better_than_by_interest_rate(spark, medium_dir):
 
     assert len(both) == len(later) == len(scores)
     assert both.default_probability.between(0, 1).all()
-    assert auc(both.default_probability, both.label) > auc(both.interest_rate.fillna(-1), both.label)
+    assert auc(both.default_probability, both.label) > auc(
+        both.interest_rate.fillna(-1), both.label
+    )
     assert abs(both.default_probability.mean() - both.label.mean()) < 0.05
     assert (both.groupby(FEATURES, dropna=False).default_probability.nunique() == 1).all()
 
 
 def test_the_default_model_does_not_depend_on_how_the_rows_are_partitioned(spark):
-    rows = spark.range(20_000).selectExpr("CAST(hash(id) % 1000 AS double) AS x", "CAST(hash(id) % 1000 + hash(-id) % 900 > 0 AS int) AS label")
-    first, second = (scorecard.fit_default_model(rows.repartition(n), ["x"]).terms[0] for n in (1, 7))
+    rows = spark.range(20_000).selectExpr(
+        "CAST(hash(id) % 1000 AS double) AS x",
+        "CAST(hash(id) % 1000 + hash(-id) % 900 > 0 AS int) AS label",
+    )
+    first, second = (
+        scorecard.fit_default_model(rows.repartition(n), ["x"]).terms[0] for n in (1, 7)
+    )
     assert (first[0].low, first[0].high) == (second[0].low, second[0].high)
     assert first[1] == pytest.approx(second[1], abs=1e-9)
 
 
 def test_folds_learn_only_from_labels_that_had_matured(spark):
-    loans = [(month.replace(day=9), label) for month in month_starts("2023-01-01", "2023-10-01") for label in (0, 1)]
-    folds = search.walk_forward_folds(literal_table(spark, loans, "loan_start_date date, label int"), 3, 2)
+    loans = [
+        (month.replace(day=9), label)
+        for month in month_starts("2023-01-01", "2023-10-01")
+        for label in (0, 1)
+    ]
+    folds = search.walk_forward_folds(
+        literal_table(spark, loans, "loan_start_date date, label int"), 3, 2
+    )
     assert folds == [
         search.Fold((date(2023, 1, 1),), (date(2023, 7, 1), date(2023, 8, 1))),
-        search.Fold(tuple(month_starts("2023-01-01", "2023-03-01")), (date(2023, 9, 1), date(2023, 10, 1))),
+        search.Fold(
+            tuple(month_starts("2023-01-01", "2023-03-01")), (date(2023, 9, 1), date(2023, 10, 1))
+        ),
     ]
 
 
@@ -131,8 +160,12 @@ def test_the_search_beats_its_yardstick_even_after_a_store_was_written(spark, me
 @pytest.mark.parametrize("data", ["small_dir", "medium_dir"])
 def test_segments_are_near_the_best_and_stable(spark, request, data, tmp_path):
     folder = request.getfixturevalue(data)
-    members = jobs.clickstream_segments(spark, folder, str(tmp_path)).toPandas().set_index("customer_id")
-    means = frame(folder, "silver_clickstream").groupby("customer_id")[list(WEB_FEATURES)].mean().dropna()
+    members = jobs.clickstream_segments(
+        spark, folder, str(tmp_path)
+    ).toPandas().set_index("customer_id")
+    means = frame(
+        folder, "silver_clickstream"
+    ).groupby("customer_id")[list(WEB_FEATURES)].mean().dropna()
     assert sorted(members.index) == sorted(means.index)
 
     points, segments = means.loc[members.index].to_numpy(float), members.segment.to_numpy()
@@ -161,8 +194,12 @@ def test_components_are_the_eigenvectors_of_the_complete_rows(spark, medium_dir)
     for number, rows in found.set_index("feature").groupby("component"):
         direction = directions[number - 1] * np.sign(max(directions[number - 1], key=abs))
         assert rows.loading[list(WEB_FEATURES)].to_numpy() == pytest.approx(direction, abs=1e-8)
-        assert rows.variance.iloc[0] == pytest.approx(spreads[number - 1] ** 2 / (len(complete) - 1))
-        assert rows.variance_share.iloc[0] == pytest.approx(spreads[number - 1] ** 2 / (spreads**2).sum())
+        assert rows.variance.iloc[0] == pytest.approx(
+            spreads[number - 1] ** 2 / (len(complete) - 1)
+        )
+        assert rows.variance_share.iloc[0] == pytest.approx(
+            spreads[number - 1] ** 2 / (spreads**2).sum()
+        )
 
 
 @pytest.mark.parametrize("points", [[[1] * 20], [[7] * 20] * 3, [[1] * 20, [None] + [2] * 19]])
@@ -173,11 +210,17 @@ def test_there_are_no_components_without_variation(spark, points):
 def test_a_salary_that_contradicts_the_income_stands_out(spark, medium_dir):
     """Some customers get a made-up salary that is common in itself but a fifth of what fits."""
     layers = Layers(spark, medium_dir)
-    planted = (F.abs(F.hash("customer_id")) % 40 == 0) & F.col("annual_income").between(50_000, 200_000)
+    planted = (
+        F.abs(F.hash("customer_id")) % 40 == 0
+    ) & F.col("annual_income").between(50_000, 200_000)
     financials = layers.silver(FINANCIALS).withColumn("planted", F.coalesce(planted, F.lit(False)))
     salary = F.col("monthly_inhand_salary")
-    financials = financials.withColumn("monthly_inhand_salary", F.when(planted, salary / 5).otherwise(salary))
-    truth = financials.dropna(subset="customer_id").groupBy("customer_id", "snapshot_date").agg(F.max("planted").alias("planted"))
+    financials = financials.withColumn(
+        "monthly_inhand_salary", F.when(planted, salary / 5).otherwise(salary)
+    )
+    truth = financials.dropna(subset="customer_id").groupBy("customer_id", "snapshot_date").agg(
+        F.max("planted").alias("planted")
+    )
     scores = unusual.unusual_profiles(financials, layers.silver(ATTRIBUTES)).toPandas()
     both = truth.toPandas().merge(scores, validate="1:1")
 
@@ -185,10 +228,21 @@ def test_a_salary_that_contradicts_the_income_stands_out(spark, medium_dir):
     assert both.score.notna().all()
     assert auc(both.score, both.planted.astype(int)) > 0.98
     assert both[both.planted].is_unusual.mean() > 0.9 > 0.03 > both[~both.planted].is_unusual.mean()
-    assert both[both.planted].column_name.isin(["annual_income", "monthly_inhand_salary"]).mean() > 0.9
-
-
-@pytest.mark.parametrize("name", ["default_scores", "default_model_search", "clickstream_segments", "clickstream_components", "unusual_profile_scores"])
+    assert both[both.planted].column_name.isin(
+        ["annual_income", "monthly_inhand_salary"]
+    ).mean() > 0.9
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "default_scores",
+        "default_model_search",
+        "clickstream_segments",
+        "clickstream_components",
+        "unusual_profile_scores",
+    ],
+)
 def test_odd_rows_give_finite_figures(spark, odd_dir, name):
     rows = getattr(jobs, name)(spark, odd_dir).collect()
     assert all(np.isfinite(value) for row in rows for value in row if isinstance(value, float))

@@ -66,7 +66,11 @@ def test_as_of_join_takes_whole_rows_and_nothing_from_the_future(spark):
     rng = random.Random(1)
 
     def row(*cells):
-        return (rng.choice([None, "a", "b", "c"]), date(2023, 1, 1) + timedelta(rng.randrange(12)), *cells)
+        return (
+            rng.choice([None, "a", "b", "c"]),
+            date(2023, 1, 1) + timedelta(rng.randrange(12)),
+            *cells,
+        )
 
     spine = [row() for _ in range(80)]
     past = [row(rng.choice([None, 1, 2]), rng.choice([None, "x", "y"])) for _ in range(30)]
@@ -77,18 +81,28 @@ def test_as_of_join_takes_whole_rows_and_nothing_from_the_future(spark):
         return max(known, key=lambda r: (r[0], r[1] or 0, r[2] or ""), default=(None, None, None))
 
     periods = history.timeline(histories, "key", "day")
-    joined = history.as_of_join(literal_table(spark, spine, "key string, at date"), periods, "key", "at")
-    assert_same_rows(joined.select("key", "at", "seen.*").collect(), [(*r, *newest(*r)) for r in spine])
+    joined = history.as_of_join(
+        literal_table(spark, spine, "key string, at date"), periods, "key", "at"
+    )
+    assert_same_rows(
+        joined.select("key", "at", "seen.*").collect(), [(*r, *newest(*r)) for r in spine]
+    )
     latest = history.latest(histories, "key", "day").select("key", "seen.*").collect()
     assert_same_rows(latest, [(key, *newest(key, date.max)) for key in "abc"])
 
 
 def test_upsert_replaces_all_rows_of_a_key_and_keeps_null_keys(spark):
     schema = "key string, version int, text string"
-    stored = literal_table(spark, [("a", 0, "x"), ("a", 0, "y"), ("b", 0, "z"), (None, 0, "n")], schema)
-    late = literal_table(spark, [("a", 1, "old"), ("a", 2, None), ("a", None, "zz"), ("c", 1, "new")], schema)
+    stored = literal_table(
+        spark, [("a", 0, "x"), ("a", 0, "y"), ("b", 0, "z"), (None, 0, "n")], schema
+    )
+    late = literal_table(
+        spark, [("a", 1, "old"), ("a", 2, None), ("a", None, "zz"), ("c", 1, "new")], schema
+    )
     merged = versions.upsert(stored, versions.greatest_per_key(late, ["key"], ["version"]), ["key"])
-    assert_same_rows(merged.collect(), [("a", 2, None), ("b", 0, "z"), ("c", 1, "new"), (None, 0, "n")])
+    assert_same_rows(
+        merged.collect(), [("a", 2, None), ("b", 0, "z"), ("c", 1, "new"), (None, 0, "n")]
+    )
 
 
 def skewed_values() -> dict[str, list[float]]:
@@ -103,7 +117,9 @@ def skewed_values() -> dict[str, list[float]]:
 
 @pytest.fixture
 def counts(spark):
-    rows = [(group, value) for group, values in skewed_values().items() for value in [*values, None]]
+    rows = [
+        (group, value) for group, values in skewed_values().items() for value in [*values, None]
+    ]
     return ranking.histogram(literal_table(spark, rows, "name string, value double"), ["name"])
 
 
@@ -114,23 +130,35 @@ def test_running_totals_carry_over_from_range_to_range(counts):
         totals = accumulate(count for _, count in pairs)
         expected += [(name, value, upto, len(values)) for (value, _), upto in zip(pairs, totals)]
     result = ranking.running_totals(counts, ["name"], [F.desc("value")], ["frequency"])
-    assert_same_rows(result.select("name", "value", "frequency_upto", "frequency_total").collect(), expected)
+    assert_same_rows(
+        result.select("name", "value", "frequency_upto", "frequency_total").collect(), expected
+    )
 
 
 @pytest.mark.parametrize(
-    "operator, method", [(ranking.step_quantiles, "inverted_cdf"), (ranking.interpolated_quantiles, "linear")]
+    "operator, method", [
+        (ranking.step_quantiles, "inverted_cdf"),
+        (ranking.interpolated_quantiles, "linear"),
+    ]
 )
 def test_quantiles_are_exact(counts, operator, method):
     shares = {f"q{k}": Fraction(k, 8) for k in range(1, 9)}
     expected = [
-        (name, *np.quantile(values, [float(share) for share in shares.values()], method=method).tolist())
+        (
+            name,
+            *np.quantile(
+                values, [float(share) for share in shares.values()], method=method
+            ).tolist(),
+        )
         for name, values in skewed_values().items()
     ]
     assert_same_rows(operator(counts, ["name"], shares).collect(), expected)
 
 
 def test_a_preview_is_ordered_with_nulls_last(spark):
-    rows = literal_table(spark, [("b",), (None,), ("a",), ("a",), ("B",)], "name string").repartition(3)
+    rows = literal_table(
+        spark, [("b",), (None,), ("a",), ("a",), ("B",)], "name string"
+    ).repartition(3)
     assert ranking.preview(rows, 3, ["name"]).collect() == [(1, "B"), (2, "a"), (3, "a")]
     assert ranking.preview(rows, 9, ["name"]).collect()[-1] == (5, None)
 
@@ -140,10 +168,16 @@ def test_components_of_long_chains_hubs_and_cycles(spark, monkeypatch):
     rng = random.Random(4)
     names = [f"n{number}" for number in rng.sample(range(10**6), 1000)]
     chain, hub, cycle, pair = names[:600], names[600:950], names[950:998], ["\uffff", "\U0001f600"]
-    edges = [*zip(chain, chain[1:]), *[(hub[0], leaf) for leaf in hub], *zip(cycle, cycle[1:] + cycle[:1])]
+    edges = [
+        *zip(chain, chain[1:]),
+        *[(hub[0], leaf) for leaf in hub],
+        *zip(cycle, cycle[1:] + cycle[:1]),
+    ]
     edges += [tuple(pair), *rng.sample(edges, 100), (names[-1], names[-1]), (None, names[-2])]
     found = components.connected_components(literal_table(spark, edges, "a string, b string"))
-    expected = [(node, min(group), len(group)) for group in (chain, hub, cycle, pair) for node in group]
+    expected = [
+        (node, min(group), len(group)) for group in (chain, hub, cycle, pair) for node in group
+    ]
     assert_same_rows(found.select("node", "component", "size").collect(), expected)
 
 
@@ -159,7 +193,9 @@ def test_pairwise_moments_survive_offsets_outliers_and_constants(spark, settings
     rows = [[None if np.isnan(value) else value for value in row] for row in values]
     table = literal_table(spark, rows, ", ".join(f"c{n} double" for n in range(6))).repartition(5)
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
-        found = {(row.a, row.b): row for row in moments.pairwise_moments(table, table.columns).collect()}
+        found = {
+            (row.a, row.b): row for row in moments.pairwise_moments(table, table.columns).collect()
+        }
 
     assert set(found) == {(a, b) for b in range(5) for a in range(b + 1)}
     for (a, b), row in found.items():
@@ -167,4 +203,6 @@ def test_pairwise_moments_survive_offsets_outliers_and_constants(spark, settings
         x, y = (pair - pair[0] - (pair - pair[0]).mean(axis=0)).T
         assert row.rows == len(pair)
         assert (row.mean_a, row.mean_b) == pytest.approx(pair.mean(axis=0), rel=1e-9)
-        assert (row.squares_a, row.squares_b, row.products) == pytest.approx((x @ x, y @ y, x @ y), rel=1e-7, abs=0)
+        assert (row.squares_a, row.squares_b, row.products) == pytest.approx(
+            (x @ x, y @ y, x @ y), rel=1e-7, abs=0
+        )

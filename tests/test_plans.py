@@ -48,7 +48,9 @@ def test_cleaning_is_one_generated_loop_that_the_jvm_will_compile(layers, capsys
 
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_no_python_and_no_nested_loops(spark, small_dir, name):
-    assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan_of(all_jobs()[name](spark, small_dir)))
+    assert not re.search(
+        "Python|InArrow|Cartesian|NestedLoop", plan_of(all_jobs()[name](spark, small_dir))
+    )
 
 
 def test_gold_broadcasts_nothing_of_its_own_accord(layers, many_tasks):
@@ -59,8 +61,11 @@ def test_gold_broadcasts_nothing_of_its_own_accord(layers, many_tasks):
 def test_an_analysis_reads_only_the_columns_it_needs(spark, small_dir, settings):
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(credit.roll_rates(spark, small_dir))
-    assert "ReadSchema: struct<loan_id:string,due_amt:string,overdue_amt:string,snapshot_date:string>" in plan
+    (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert re.findall(r"(\w+):", read) == ["loan_id", "due_amt", "overdue_amt", "snapshot_date"]
 
 
 def test_the_collections_list_is_cut_before_its_last_shuffle(spark, small_dir):
-    assert re.search(r"WindowGroupLimit .* 100, Partial", plan_of(credit.top_overdue_customers(spark, small_dir)))
+    assert re.search(
+        r"WindowGroupLimit .* 100, Partial", plan_of(credit.top_overdue_customers(spark, small_dir))
+    )

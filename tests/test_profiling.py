@@ -29,32 +29,53 @@ def test_a_csv_file_is_described_as_pandas_describes_it(spark, tmp_path):
     }
     path = write_csv(tmp_path / "t.csv", [dict(zip(cells, row)) for row in zip(*cells.values())])
     frame = pd.read_csv(path)
-    found = {row.column_name: row for row in columns.profile_tables({"t": csv_scan(spark, path)}).collect()}
+    found = {
+        row.column_name: row
+        for row in columns.profile_tables({"t": csv_scan(spark, path)}).collect()
+    }
 
     assert [found[name].kind for name in cells] == ["integer", "decimal", "text", "empty"]
     assert {name: row.blank_cells for name, row in found.items()} == frame.isna().sum().to_dict()
     for name in ("whole", "large"):
         row, expected = found[name], frame[name].describe().tolist()[1:]
-        assert [row.mean, row.std, row.min_value, row.p25, row.p50, row.p75, row.max_value] == pytest.approx(expected, rel=1e-9)
+        assert [
+            row.mean,
+            row.std,
+            row.min_value,
+            row.p25,
+            row.p50,
+            row.p75,
+            row.max_value,
+        ] == pytest.approx(expected, rel=1e-9)
     text = found["spoiled"]
-    assert [text.distinct_count, text.top_value, text.top_count] == frame["spoiled"].describe().tolist()[1:]
+    assert [
+        text.distinct_count,
+        text.top_value,
+        text.top_count,
+    ] == frame["spoiled"].describe().tolist()[1:]
 
 
 def test_junk_far_down_a_column_still_makes_it_text(spark):
-    table = spark.range(0, 5000, numPartitions=1).selectExpr("id", "IF(id = 4999, '1_', string(id)) AS spoiled")
+    table = spark.range(0, 5000, numPartitions=1).selectExpr(
+        "id", "IF(id = 4999, '1_', string(id)) AS spoiled"
+    )
     assert [row.column_name for row in columns.describe_numeric({"t": table}).collect()] == ["id"]
     assert columns.describe_numeric({"t": table.selectExpr("'x' AS text")}).count() == 0
 
 
 def test_date_coverage_skips_a_table_without_dates(spark):
     dated = literal_table(spark, [("2023-01-15",), ("n/a",)], "Snapshot_Date string")
-    assert [row.feed for row in columns.date_coverage({"a": dated, "b": spark.range(1)}).collect()] == ["a"]
+    assert [
+        row.feed for row in columns.date_coverage({"a": dated, "b": spark.range(1)}).collect()
+    ] == ["a"]
     assert columns.date_coverage({"b": spark.range(1)}).count() == 0
 
 
 def test_samples_hide_personal_data(spark, capsys):
     # The name and the number are made up.
-    people = literal_table(spark, [("ゼル", "900-11-2222", "Clerk")] * 9, "Name string, SSN string, job string")
+    people = literal_table(
+        spark, [("ゼル", "900-11-2222", "Clerk")] * 9, "Name string, SSN string, job string"
+    )
     columns.show_samples({"people": people})
     shown = capsys.readouterr().out
     assert shown.count("Clerk") == 5
@@ -62,7 +83,9 @@ def test_samples_hide_personal_data(spark, capsys):
 
 
 def assert_quantiles_within_bounds(rows, exact: dict[str, np.ndarray]) -> None:
-    assert Counter(row.column_name for row in rows) == dict.fromkeys(exact, len(jobs.REPORTED_PERCENTS))
+    assert Counter(row.column_name for row in rows) == dict.fromkeys(
+        exact, len(jobs.REPORTED_PERCENTS)
+    )
     for row in rows:
         values, share = exact[row.column_name], row.percent / 100
         assert row.value_count == len(values) and row.value in values
@@ -73,13 +96,16 @@ def assert_quantiles_within_bounds(rows, exact: dict[str, np.ndarray]) -> None:
 @pytest.mark.parametrize("data", DATA)
 def test_feature_quantiles_are_within_their_rank_error(spark, request, data):
     folder = request.getfixturevalue(data)
-    sql = f"SELECT feature, list(value) FROM ({statement('feature_store_cells')}) WHERE value IS NOT NULL GROUP BY 1"
+    cells = statement("feature_store_cells")
+    sql = f"SELECT feature, list(value) FROM ({cells}) WHERE value IS NOT NULL GROUP BY 1"
     exact = {name: np.array(values) for name, values in run_sql(folder, sql).fetchall()}
     assert_quantiles_within_bounds(jobs.approx_feature_quantiles(spark, folder).collect(), exact)
 
 
 def test_quantile_sketches_keep_their_bound_when_many_are_merged(spark):
-    table = spark.range(0, 900_000, numPartitions=300).selectExpr("id", "IF(id % 3 = 0, 5, id) AS hot")
+    table = spark.range(0, 900_000, numPartitions=300).selectExpr(
+        "id", "IF(id % 3 = 0, 5, id) AS hot"
+    )
     ids = np.arange(900_000)
     rows = approximate_quantiles(table, table.columns, jobs.REPORTED_PERCENTS).collect()
     assert_quantiles_within_bounds(rows, {"id": ids, "hot": np.where(ids % 3 == 0, 5, ids)})
@@ -90,7 +116,8 @@ def test_dominant_values_are_found_and_rare_ones_are_not(spark, request, data):
     folder = request.getfixturevalue(data)
     exact = run_sql(
         folder,
-        "SELECT feed, column_name, value, count(*), sum(count(*)) OVER (PARTITION BY feed, column_name)"
+        "SELECT feed, column_name, value, count(*),"
+        " sum(count(*)) OVER (PARTITION BY feed, column_name)"
         f" FROM ({statement('raw_cells')}) WHERE value <> '' GROUP BY 1, 2, 3",
     ).fetchall()
     found = {row[:3]: row for row in jobs.approx_frequent_values(spark, folder).collect()}
@@ -104,7 +131,10 @@ def test_dominant_values_are_found_and_rare_ones_are_not(spark, request, data):
 
 
 def test_a_dominant_value_is_found_among_far_more_values_than_counters(spark):
-    text = "CASE WHEN id % 2 = 0 THEN NULL WHEN id % 100 = 1 THEN 'common' WHEN id % 222 = 3 THEN 'rare' ELSE string(id) END"
+    text = (
+        "CASE WHEN id % 2 = 0 THEN NULL WHEN id % 100 = 1 THEN 'common'"
+        " WHEN id % 222 = 3 THEN 'rare' ELSE string(id) END"
+    )
     table = spark.range(0, 2_000_000, numPartitions=40).selectExpr(f"{text} AS text")
     (row,) = frequent_values(table, 0.015).collect()
     assert (row.value, row.value_count) == ("common", 1_000_000)
@@ -116,7 +146,8 @@ def test_customer_estimates_are_within_five_percent(spark, request, data, tmp_pa
     folder = request.getfixturevalue(data)
     ids: dict[tuple, list] = {}
     for feed in ("attributes", "financials", "clickstream", "loans"):
-        sql = f"SELECT snapshot_date, customer_id FROM ({statement(f'bronze_{feed}')}) WHERE customer_id IS NOT NULL"
+        bronze = statement(f"bronze_{feed}")
+        sql = f"SELECT snapshot_date, customer_id FROM ({bronze}) WHERE customer_id IS NOT NULL"
         for month, customer in run_sql(folder, sql).fetchall():
             ids.setdefault((feed, month), []).append(customer.removeprefix("CUS_"))
 
@@ -125,10 +156,14 @@ def test_customer_estimates_are_within_five_percent(spark, request, data, tmp_pa
         assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
     rows = jobs.approx_distinct_customers(spark, folder, str(tmp_path)).collect()
-    assert {row[:2]: row.row_count for row in rows} == {key: len(found) for key, found in ids.items()}
+    assert {row[:2]: row.row_count for row in rows} == {
+        key: len(found) for key, found in ids.items()
+    }
     for row in rows:
         assert_close(row.month_customers, row.feed, [row.snapshot_date])
-        assert_close(row.customers_to_date, row.feed, [m for m in REPORTING_MONTHS if m <= row.snapshot_date])
+        assert_close(
+            row.customers_to_date, row.feed, [m for m in REPORTING_MONTHS if m <= row.snapshot_date]
+        )
     if rows:
         stored = spark.read.parquet(f"{tmp_path}/summaries/customer_sketches")
         for feed, estimate in frequencies.customers_in(stored, REPORTING_MONTHS[1:18]).collect():

@@ -30,9 +30,13 @@ def store(request, spark, tmp_path):
 
 def awkward_rows() -> list[tuple]:
     rng = random.Random(3)
-    noise = ["".join(rng.choices('a ,"\\\r\n\t\0#\ufeff', k=rng.randint(1, 6))) for _ in range(3000)]
+    noise = [
+        "".join(rng.choices('a ,"\\\r\n\t\0#\ufeff', k=rng.randint(1, 6))) for _ in range(3000)
+    ]
     texts = [*ODD_TEXTS, *ODD_NUMBERS, *noise, "x" * 100_000]
-    return [(first, JAN, second) for first, second in zip(texts, reversed(texts))] + [(None, JAN, None)]
+    return [
+        (first, JAN, second) for first, second in zip(texts, reversed(texts))
+    ] + [(None, JAN, None)]
 
 
 def with_empty_as_null(rows):
@@ -60,8 +64,12 @@ def test_any_text_survives_an_export_and_a_scan(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_feeds_are_read_by_column_name_in_any_case_and_order(spark, tmp_path, line_end):
-    first = write_csv(tmp_path / "a.csv", [{"Age": "007", "Customer_ID": 'a, "b"\nc', "Branch": ""}], line_end)
-    second = write_csv(tmp_path / "b.csv", [{"\ufeffcustomer_id": " d ", "ssn": "\\", "age": "1"}], line_end)
+    first = write_csv(
+        tmp_path / "a.csv", [{"Age": "007", "Customer_ID": 'a, "b"\nc', "Branch": ""}], line_end
+    )
+    second = write_csv(
+        tmp_path / "b.csv", [{"\ufeffcustomer_id": " d ", "ssn": "\\", "age": "1"}], line_end
+    )
     feed = read_feed(spark, ATTRIBUTES, [first, second])
     assert feed.columns == ["age", "customer_id", "Branch", "ssn"]
     assert_same_rows(feed.collect(), [("007", 'a, "b"\nc', None, None), ("1", " d ", None, "\\")])
@@ -75,8 +83,14 @@ def test_a_folder_with_clashing_headers_is_refused(spark, tmp_path):
 
 
 def test_types_are_inferred_on_request(spark, tmp_path):
-    path = write_csv(tmp_path / "a.csv", [{"n": "1", "x": "1.5", "t": "2_"}, {"n": "", "x": "2", "t": "3"}])
-    assert csv_scan(spark, path, infer=True).dtypes == [("n", "int"), ("x", "double"), ("t", "string")]
+    path = write_csv(
+        tmp_path / "a.csv", [{"n": "1", "x": "1.5", "t": "2_"}, {"n": "", "x": "2", "t": "3"}]
+    )
+    assert csv_scan(spark, path, infer=True).dtypes == [
+        ("n", "int"),
+        ("x", "double"),
+        ("t", "string"),
+    ]
 
 
 def test_a_single_line_feed_is_split_between_tasks(spark, settings, tmp_path):
@@ -94,13 +108,19 @@ def test_a_store_that_was_never_written_is_empty(spark, store):
 
 def test_replacing_months_empties_them_and_spares_the_others(spark, store):
     old = [("a", JAN, "1"), ("b", FEB, "2"), ("b", FEB, "2"), ("c", MAR, "3")]
-    assert store.replace(literal_table(spark, old, SCHEMA), [JAN, FEB, MAR]) == {JAN: 1, FEB: 2, MAR: 1}
+    assert store.replace(literal_table(spark, old, SCHEMA), [JAN, FEB, MAR]) == {
+        JAN: 1,
+        FEB: 2,
+        MAR: 1,
+    }
     before = files_under(store.root)
 
     new = literal_table(spark, [("d", JAN, "4"), ("not asked for", MAR, "5")], SCHEMA)
     assert store.replace(new, [JAN, FEB]) == {JAN: 1, FEB: 0}
     assert_same_rows(store.read().collect(), [("d", JAN, "4"), ("c", MAR, "3")])
-    assert changed_folders(before, files_under(store.root)) == {f"snapshot_date={m}" for m in (JAN, FEB)}
+    assert changed_folders(before, files_under(store.root)) == {
+        f"snapshot_date={m}" for m in (JAN, FEB)
+    }
     assert store.read([FEB]).count() == 0
 
 
@@ -114,12 +134,17 @@ def test_other_readers_see_an_emptied_month_as_empty(spark, tmp_path):
 
 def test_reading_a_month_opens_no_other(spark, store):
     store.replace(literal_table(spark, [("a", JAN, "1"), ("b", FEB, "2")], SCHEMA), [JAN, FEB])
-    assert {Path(file).parent.name for file in store.read(["2023-02-01"]).inputFiles()} == {f"snapshot_date={FEB}"}
+    assert {Path(file).parent.name for file in store.read(["2023-02-01"]).inputFiles()} == {
+        f"snapshot_date={FEB}"
+    }
 
 
 def test_months_with_different_columns_are_read_by_name(spark, store):
     store.replace(literal_table(spark, [("a", JAN, "1")], SCHEMA), [JAN])
-    store.replace(literal_table(spark, [("x", "b", FEB)], "extra string, name string, snapshot_date date"), [FEB])
+    store.replace(
+        literal_table(spark, [("x", "b", FEB)], "extra string, name string, snapshot_date date"),
+        [FEB],
+    )
     assert_same_rows(store.read().collect(), [("a", JAN, "1", None), ("b", FEB, None, "x")])
 
 

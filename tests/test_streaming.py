@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lendlake.sources.folders import Folder
+from lendlake.folders import Folder
 from lendlake.sources.literals import literal_table
 from lendlake.streaming import jobs
 from lendlake.streaming.layers import FinancialsValidation, UploadLanding
@@ -41,7 +41,9 @@ def deliveries(folder: Path, streamed: list[str], parts: int = 3):
     for part in range(parts):
         for name, rows in tables.items():
             if name in streamed or part == 0:
-                table = pa.Table.from_pylist(rows[part::parts] if name in streamed else rows, made_up.SCHEMAS[name])
+                table = pa.Table.from_pylist(
+                    rows[part::parts] if name in streamed else rows, made_up.SCHEMAS[name]
+                )
                 pq.write_table(table, folder / f"{name}.parquet" / f"part-{part}.parquet")
         yield part
 
@@ -59,12 +61,21 @@ def stop_at_commit(monkeypatch, number: int = 0) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_stream_survives_batches_restarts_and_a_crash(spark, odd_dir, tmp_path, monkeypatch, name):
+def test_a_stream_survives_batches_restarts_and_a_crash(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
     job, inputs, output = getattr(jobs, name), tmp_path / "in", str(tmp_path / "out")
-    several_tables = name in ("stream_file_landing", "stream_silver_financials", "stream_label_feature_join", "stream_late_arrivals")
+    several_tables = name in (
+        "stream_file_landing",
+        "stream_silver_financials",
+        "stream_label_feature_join",
+        "stream_late_arrivals",
+    )
     for part in deliveries(inputs, STREAMED_TABLES[name]):
         if part == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+            with monkeypatch.context() as patch, pytest.raises(
+                StreamingQueryException, match="made-up crash"
+            ):
                 stop_at_commit(patch, 1 if several_tables else 0)
                 job(spark, str(inputs), output)
         else:
@@ -72,7 +83,9 @@ def test_a_stream_survives_batches_restarts_and_a_crash(spark, odd_dir, tmp_path
     assert_matches_sql(result, odd_dir, name)
 
 
-def test_a_stateful_batch_that_was_stored_but_not_acknowledged_is_not_lost(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stateful_batch_that_was_stored_but_not_acknowledged_is_not_lost(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     inputs, output, append = tmp_path / "in", str(tmp_path / "out"), AppendTable.append
 
     def append_then_crash(*arguments, **options):
@@ -98,7 +111,9 @@ def test_both_outputs_of_validation_hold_the_batch_rows(spark, odd_dir, tmp_path
 
 def test_broken_lines_of_a_resent_file_are_set_aside_once(spark, tmp_path):
     upload = {"feed": "loans", "file_name": "a.csv", "content": 'loan_id\n\nx"y\n"open\nfine'}
-    folder = made_up.write_tables(tmp_path / "in", {"feed_files": [upload | {"file_id": n} for n in (1, 2)]})
+    folder = made_up.write_tables(
+        tmp_path / "in", {"feed_files": [upload | {"file_id": n} for n in (1, 2)]}
+    )
     jobs.stream_file_landing(spark, folder, str(tmp_path))
     broken = UploadLanding(spark, f"{tmp_path}/streams/file_landing").broken.read()
     assert_same_rows(broken.drop("feed").collect(), [(1, 3, 'x"y'), (1, 4, '"open')])
@@ -123,5 +138,7 @@ def test_a_merge_rewrites_only_its_buckets_and_ignores_a_replay(spark, tmp_path)
     for batch_id, version in ((1, 6), (1, 9), (2, 4), (3, 7)):
         before = files_under(tmp_path)
         table.merge(literal_table(spark, [("k0", version)], schema), batch_id)
-        assert len([name for name in changed_folders(before, files_under(tmp_path)) if "bucket" in name]) <= 1
+        assert len(
+            [name for name in changed_folders(before, files_under(tmp_path)) if "bucket" in name]
+        ) <= 1
     assert_same_rows(table.read().collect(), [("k0", 7), *[(f"k{n}", 5) for n in range(1, 100)]])

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from itertools import product
 
-from lendlake.sources.jobs import csv_file_scan
-from lendlake.sources.uploads import split_fields
+from lendlake.uploads.jobs import csv_file_scan
+from lendlake.uploads.parsing import split_fields
 from tests.comparing import assert_same_rows
 from tests.made_up import write_tables
 from tests.tables import evaluate
@@ -30,7 +30,9 @@ def read_slowly(line: str) -> list[str] | None:
 def test_every_short_line_splits_as_by_hand(spark):
     lines = ["".join(chars) for size in range(1, 8) for chars in product('a,"', repeat=size)]
     lines += ['"$1\\",\\', '"\r",\r', '" a ", b ']
-    assert dict(zip(lines, evaluate(spark, split_fields, lines))) == {line: read_slowly(line) for line in lines}
+    assert dict(zip(lines, evaluate(spark, split_fields, lines))) == {
+        line: read_slowly(line) for line in lines
+    }
 
 
 def test_very_long_lines_do_not_exhaust_the_stack(spark):
@@ -39,9 +41,20 @@ def test_very_long_lines_do_not_exhaust_the_stack(spark):
 
 
 def test_files_are_read_by_their_own_header_and_broken_lines_are_set_aside(spark, tmp_path):
-    contents = ['\ufeff\r\nAGE,x,Customer_ID,age\r\n1,,"a,""b""",2\r\n\r\n""\r\n3,"\r\n', '"age\n4', None]
-    files = [{"file_id": n, "feed": "attributes", "content": text} for n, text in enumerate(contents)]
-    lines = csv_file_scan(spark, write_tables(tmp_path / "in", {"feed_files": files}), str(tmp_path))
-    assert_same_rows(lines.select("file_id", "line_no", "customer_id", "age").collect(), [(0, 3, 'a,"b"', "1"), (0, 5, None, None)])
+    contents = [
+        '\ufeff\r\nAGE,x,Customer_ID,age\r\n1,,"a,""b""",2\r\n\r\n""\r\n3,"\r\n',
+        '"age\n4',
+        None,
+    ]
+    files = [
+        {"file_id": n, "feed": "attributes", "content": text} for n, text in enumerate(contents)
+    ]
+    lines = csv_file_scan(
+        spark, write_tables(tmp_path / "in", {"feed_files": files}), str(tmp_path)
+    )
+    assert_same_rows(
+        lines.select("file_id", "line_no", "customer_id", "age").collect(),
+        [(0, 3, 'a,"b"', "1"), (0, 5, None, None)],
+    )
     broken = spark.read.parquet(f"{tmp_path}/broken_lines").select("file_id", "line_no", "line")
     assert_same_rows(broken.collect(), [(0, 6, '3,"'), (1, 1, '"age')])
