@@ -1,14 +1,14 @@
 """Build the stored layers over a range of months.
 
 Cleaning is row by row and the month is a join key, so a whole range gives the same rows as its
-months one by one. Each table is therefore written in one job, and each feed is scanned once,
-however many months there are.
+months one by one. Each feed is therefore scanned once, however many months there are, and after
+bronze the months are grouped into Spark jobs by their size.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,6 +27,9 @@ from lendlake.sources.snapshots import SnapshotStore
 
 log = logging.getLogger(__name__)
 
+# A month with this many rows is worth a Spark job of its own.
+LARGE_MONTH_ROWS = 5_000_000
+
 
 @dataclass(frozen=True)
 class Step:
@@ -64,17 +67,27 @@ def build_silver(
 ) -> Step:
     """Replace ``months`` of a feed's silver from the stored bronze, without a shuffle."""
     bronze = mart.bronze(feed)
-    rows = to_silver(feed, bronze.read(months))
-    saved = mart.silver(feed).replace(rows, months, run_id=run_id, rebalance=False)
-    return _logged(Step("silver", feed.name, _loaded(bronze, months), saved))
+
+    def write(part: list[date]) -> dict[date, int]:
+        rows = to_silver(feed, bronze.read(part))
+        return mart.silver(feed).replace(rows, part, run_id=run_id, rebalance=False)
+
+    return _build("silver", feed.name, bronze, months, write)
 
 
 def build_features(mart: Datamart, months: Sequence[date], run_id: str | None = None) -> Step:
-    """Replace ``months`` of the feature store from the same months of the three silver stores."""
+    """Replace ``months`` of the feature store from the same months of the three silver stores.
+
+    A month that is built alone is written straight from its join: the widest table of all is then
+    never shuffled.
+    """
     silver = [mart.silver(feed) for feed in (CLICKSTREAM, FINANCIALS, ATTRIBUTES)]
-    rows = gold_feature_store(*[store.read(months) for store in silver])
-    saved = mart.feature_store.replace(rows, months, run_id=run_id, rebalance=len(months) > 1)
-    return _logged(Step("gold", "feature_store", _loaded(silver[0], months), saved))
+
+    def write(part: list[date]) -> dict[date, int]:
+        rows = gold_feature_store(*[store.read(part) for store in silver])
+        return mart.feature_store.replace(rows, part, run_id=run_id, rebalance=len(part) > 1)
+
+    return _build("gold", "feature_store", silver[0], months, write)
 
 
 def build_labels(
@@ -86,9 +99,12 @@ def build_labels(
 ) -> Step:
     """Replace ``months`` of the label store from the same months of loan silver."""
     silver = mart.silver(LOANS)
-    rows = gold_label_store(silver.read(months), dpd, mob)
-    saved = mart.label_store.replace(rows, months, run_id=run_id)
-    return _logged(Step("gold", "label_store", _loaded(silver, months), saved))
+
+    def write(part: list[date]) -> dict[date, int]:
+        rows = gold_label_store(silver.read(part), dpd, mob)
+        return mart.label_store.replace(rows, part, run_id=run_id)
+
+    return _build("gold", "label_store", silver, months, write)
 
 
 def feature_month(spark: SparkSession, output_dir: str, snapshot_date: date | str) -> Step:
@@ -171,8 +187,24 @@ def _due(
     return sorted({*store.pending(months, run_id), *(m for step in upstream for m in step.months)})
 
 
-def _loaded(source: SnapshotStore, months: Sequence[date]) -> dict[date, int]:
-    return dict.fromkeys(months, 0) | source.row_counts(months)
+def _build(
+    layer: str,
+    table: str,
+    source: SnapshotStore,
+    months: Sequence[date],
+    write: Callable[[list[date]], dict[date, int]],
+) -> Step:
+    """Call ``write`` for each month that is large in ``source``, and once for all the others.
+
+    A large month is finished as soon as its own job is, so a stop loses only the months under way.
+    Small ones share a job, because starting one each would take longer than their rows do.
+    """
+    loaded = dict.fromkeys(months, 0) | source.row_counts(months)
+    small = [month for month, rows in loaded.items() if rows < LARGE_MONTH_ROWS]
+    parts = [[month] for month in loaded if month not in small] + ([small] if small else [])
+    written = run_concurrently(source.spark, write, parts)
+    saved = {month: rows for counts in written for month, rows in counts.items()}
+    return _logged(Step(layer, table, loaded, saved))
 
 
 def _logged(step: Step) -> Step:

@@ -17,11 +17,13 @@ from lendlake.plans.jobs import stage_row_audit
 from lendlake.plans.layers import Layers
 from lendlake.sources.feeds import (
     ATTRIBUTES,
+    CLICKSTREAM,
     CUSTOMER_MONTH,
     FEATURE_FEEDS,
     FINANCIALS,
     LOANS,
 )
+from lendlake.sources.snapshots import SnapshotStore
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.tables import changed_folders, files_under
@@ -112,6 +114,33 @@ def test_a_stopped_run_redoes_only_what_it_had_not_finished(run, mart, odd_dir,
     assert run(run_id="nightly").steps == []
 
 
+def test_large_months_are_built_alone_and_outlast_the_failure_of_another(
+    run, mart, layers, monkeypatch
+):
+    sizes = layers.bronze(CLICKSTREAM).groupBy("snapshot_date").count()
+    sizes = {month: rows for month, rows in sizes.collect() if month <= MAR}
+    monkeypatch.setattr(backfill, "LARGE_MONTH_ROWS", min(sizes.values()))
+    replace, gold_jobs = SnapshotStore.replace, []
+
+    def stop_in_february(store, rows, months, **options):
+        if store.root == mart.feature_store.root:
+            gold_jobs.append((*months, options["rebalance"]))
+            if months == [FEB]:
+                raise Stopped
+        return replace(store, rows, months, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SnapshotStore, "replace", stop_in_february)
+        run("2022-09-01", MAR, run_id="nightly")
+    assert {(JAN, False), (FEB, False), (MAR, False)} <= set(gold_jobs)
+    assert any(job[:2] == (date(2022, 9, 1), date(2022, 10, 1)) for job in gold_jobs)
+
+    (step,) = run("2022-09-01", MAR, run_id="nightly").steps
+    assert (step.table, step.months) == ("feature_store", [FEB])
+    expected = layers.feature_store().where(F.col("snapshot_date") <= MAR)
+    assert_same_rows(mart.feature_store.read([JAN, FEB, MAR]).collect(), expected.collect())
+
+
 def test_feeds_may_lack_features_and_bring_columns_of_their_own(spark, mart, tmp_path):
     key = {"Customer_ID": "7", "snapshot_date": "2023-01-01"}
     finances = {name.title(): value for name, value in made_up.VALID_FINANCES.items()}
