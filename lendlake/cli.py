@@ -15,7 +15,7 @@ from lendlake.months import END_SETTING, FIRST_MONTH, LAST_MONTH, START_SETTING,
 from lendlake.plans import backfill
 from lendlake.plans.gold import BAD_DPD, LABEL_MOB
 from lendlake.profiling import columns
-from lendlake.sources.csv_files import csv_scan
+from lendlake.sources.csv_files import csv_export, csv_scan
 from lendlake.sources.feeds import FEATURE_FEEDS
 
 
@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--start", type=as_date, help="the first month of the reporting period")
     run.add_argument("--end", type=as_date, help="the last month of the reporting period")
     run.add_argument("--output", help="where a job that stores tables keeps them")
-    run.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
+    run.add_argument("--save", metavar="PATH", help="a new folder: Parquet, or CSV if *.csv")
 
     command("jobs", _jobs)
     return parser
@@ -132,10 +132,12 @@ def _run(arguments: argparse.Namespace) -> None:
         if day:
             spark.conf.set(setting, str(day))
     result = job(spark, arguments.data, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
+    if not arguments.save:
         result.show()
+    elif arguments.save.rstrip("/").endswith(".csv"):
+        csv_export(result, arguments.save)
+    else:
+        result.write.parquet(arguments.save)
 
 
 def _jobs(arguments: argparse.Namespace) -> None:

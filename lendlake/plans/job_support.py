@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 from lendlake.plans.datamart import Datamart
 from lendlake.plans.layers import Layers
 from lendlake.runtime import output_folder, run_concurrently
-from lendlake.sources.csv_files import csv_export, read_feed
 from lendlake.sources.feeds import Feed
 
 
@@ -25,9 +24,3 @@ def store_silver(layers: Layers, mart: Datamart, feeds: Sequence[Feed]) -> None:
         mart.silver(feed).replace(layers.silver(feed), layers.months)
 
     run_concurrently(mart.spark, store, feeds)
-
-
-def as_csv(layers: Layers, feed: Feed) -> str:
-    """The location of the feed as headered CSV, the form in which source systems deliver it."""
-    raw = read_feed(layers.spark, feed, layers.location(feed))
-    return csv_export(raw, f"{output_folder(layers.spark)}/{feed.name}")

@@ -17,7 +17,7 @@ from lendlake.plans import accounting, backfill, corrections, gold
 from lendlake.plans.accounting import ROWS, ROWS_WITH_FINANCIALS
 from lendlake.plans.bronze import bronze_ingest, landing_account
 from lendlake.plans.datamart import Datamart
-from lendlake.plans.job_support import as_csv, open_job, store_silver
+from lendlake.plans.job_support import open_job, store_silver
 from lendlake.plans.layers import Layers
 from lendlake.plans.quarantine import rejected_rows
 from lendlake.plans.silver import CLEANING
@@ -42,20 +42,18 @@ PREVIEW_ROWS = 20
 def feature_store_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Take the three feature feeds from CSV through bronze and silver into the feature store."""
+    """Take the three feature feeds through bronze and silver into the feature store."""
     layers, mart = open_job(spark, data_dir, output_dir)
-    files = run_concurrently(spark, lambda feed: as_csv(layers, feed), FEATURE_FEEDS)
-    locations = {feed.name: path for feed, path in zip(FEATURE_FEEDS, files)}
-    backfill.feature_backfill(spark, locations, mart.root, layers.period.start, layers.period.end)
+    _backfill_features(layers, mart)
     return mart.feature_store.read()
 
 
 def label_store_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Take the loan feed from CSV into the label store, and count each layer's rows per month."""
+    """Take the loan feed into the label store, and count each layer's rows per month."""
     layers, mart = open_job(spark, data_dir, output_dir)
-    location = as_csv(layers, LOANS)
+    location = layers.location(LOANS)
     backfill.label_backfill(spark, location, mart.root, layers.period.start, layers.period.end)
     return accounting.label_store_counts(mart, layers.months)
 
@@ -63,19 +61,21 @@ def label_store_backfill(
 def bronze_feature_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the three feature feeds from CSV, and account for what landed per feed and month."""
+    """Land the three feature feeds uncleaned, and account for what landed per feed and month."""
     layers, mart = open_job(spark, data_dir, output_dir)
-    landed = run_concurrently(spark, lambda feed: _land_csv(layers, mart, feed), FEATURE_FEEDS)
+    raw = run_concurrently(spark, lambda feed: _land(layers, mart, feed), FEATURE_FEEDS)
     return landing_account(
-        {feed.name: layers.raw(feed) for feed in FEATURE_FEEDS},
-        {feed.name: bronze for feed, bronze in zip(FEATURE_FEEDS, landed)},
+        {feed.name: rows for feed, rows in zip(FEATURE_FEEDS, raw)},
+        {feed.name: mart.bronze(feed).read() for feed in FEATURE_FEEDS},
         layers.months,
     )
 
 
 def bronze_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the loan feed from CSV, uncleaned, as one snapshot per month."""
-    return _land_csv(*open_job(spark, data_dir, output_dir), LOANS)
+    """Land the loan feed, uncleaned, as one snapshot per month."""
+    layers, mart = open_job(spark, data_dir, output_dir)
+    _land(layers, mart, LOANS)
+    return mart.bronze(LOANS).read()
 
 
 def silver_attributes(
@@ -172,8 +172,7 @@ def store_inventory(spark: SparkSession, data_dir: str, output_dir: str | None =
 def late_rows_rerun(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill, rerun only the months that have late financial rows, and compare the two states."""
     layers, mart = open_job(spark, data_dir, output_dir)
-    locations = {feed.name: layers.location(feed) for feed in FEATURE_FEEDS}
-    backfill.feature_backfill(spark, locations, mart.root, layers.period.start, layers.period.end)
+    _backfill_features(layers, mart)
 
     def stored(when: str) -> list[accounting.Tally]:
         gold_counts = {f"gold_{when}": ROWS, f"matched_{when}": ROWS_WITH_FINANCIALS}
@@ -251,14 +250,20 @@ def label_store_merge(
     )
 
 
-def _land_csv(layers: Layers, mart: Datamart, feed: Feed) -> DataFrame:
-    raw = read_feed(mart.spark, feed, as_csv(layers, feed))
-    backfill.land_feed(mart, feed, raw, layers.months)
-    return mart.bronze(feed).read()
+def _backfill_features(layers: Layers, mart: Datamart) -> None:
+    locations = {feed.name: layers.location(feed) for feed in FEATURE_FEEDS}
+    period = layers.period
+    backfill.feature_backfill(mart.spark, locations, mart.root, period.start, period.end)
 
 
-def _through_silver(layers: Layers, mart: Datamart, feed: Feed) -> DataFrame:
+def _land(layers: Layers, mart: Datamart, feed: Feed) -> DataFrame:
+    """Land a feed with all the columns that it has, and return the whole feed."""
     raw = read_feed(mart.spark, feed, layers.location(feed))
     backfill.land_feed(mart, feed, raw, layers.months)
+    return raw
+
+
+def _through_silver(layers: Layers, mart: Datamart, feed: Feed) -> DataFrame:
+    _land(layers, mart, feed)
     backfill.build_silver(mart, feed, layers.months)
     return mart.silver(feed).read()

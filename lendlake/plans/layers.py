@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.folders import Folder
 from lendlake.months import Period
 from lendlake.plans.bronze import bronze_ingest
 from lendlake.plans.datamart import Datamart
@@ -26,8 +25,8 @@ class Layers(InputTables):
         super().__init__(spark, folder)
         self.period = Period.of(spark)
         self.months = self.period.months
-        names = Folder(spark, folder).names()
-        is_datamart = "silver" in names and not any(name.startswith("raw_") for name in names)
+        has_feeds = any(name.startswith("raw_") for name in self._names)
+        is_datamart = "silver" in self._names and not has_feeds
         self._stored = Datamart(spark, folder) if is_datamart else None
 
     def bronze(self, feed: Feed) -> DataFrame:

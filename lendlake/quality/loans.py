@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.credit.panel import follows_previous_month, identified, in_time, one_per_month, vintage
+from lendlake.credit.panel import (
+    follows_previous_month,
+    identified,
+    in_time,
+    one_per_month,
+    vintage,
+)
 from lendlake.functions.arithmetic import months_apart
 from lendlake.months import DEFAULT_PERIOD, Period
 from lendlake.plans.gold import LABEL_MOB, delinquent

@@ -43,6 +43,12 @@ def csv_scan(
     return spark.read.options(**_DIALECT, **options).csv(path)
 
 
+def csv_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Headered CSV files as they appear. One whose header is not ``schema`` stops the stream."""
+    options = {"multiLine": True, "enforceSchema": False}
+    return spark.readStream.schema(schema).options(**_DIALECT, **options).csv(path)
+
+
 def csv_export(df: DataFrame, path: str) -> str:
     """Write a table as a new folder of headered CSV files, and return its path."""
     df.write.options(**STORED_CSV).csv(path)

@@ -1,9 +1,11 @@
-"""A folder of Parquet input tables: the raw feeds, late records, uploads and backfill requests."""
+"""A folder of input tables: the raw feeds, late records, uploads and backfill requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.folders import Folder
+from lendlake.sources.csv_files import csv_stream, read_feed
 from lendlake.sources.feeds import Feed
 
 UPLOADS_SCHEMA = (
@@ -15,34 +17,51 @@ REQUESTS_SCHEMA = "request_id bigint, start_date string, end_date string"
 class InputTables:
     """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with a declared schema.
 
-    With ``streaming`` every table is read as a stream of the files that appear there.
+    A raw feed may lie there as headered CSV instead, named ``raw_<feed>.csv``. With ``streaming``
+    every table is read as a stream of the files that appear in its place.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, streaming: bool = False) -> None:
         self.spark = spark
         self._folder = str(folder).rstrip("/")
+        self._names = Folder(spark, self._folder).names()
         self._streaming = streaming
 
     def location(self, feed: Feed) -> str:
-        return f"{self._folder}/raw_{feed.name}.parquet"
+        return f"{self._folder}/{self._file_name(feed)}"
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self._read(f"raw_{feed.name}", feed.raw_schema)
+        """A feed's declared columns. One that its files lack is null."""
+        name = self._file_name(feed)
+        if name.endswith(".parquet"):
+            return self._parquet(name, feed.raw_schema)
+        if self._streaming:
+            return csv_stream(self.spark, self._glob(name), feed.raw_schema)
+        rows = read_feed(self.spark, feed, self.location(feed))
+        return rows.selectExpr(
+            *[c if c in rows.columns else f"CAST(NULL AS string) AS {c}" for c in feed.columns]
+        )
 
     def late(self, feed: Feed) -> DataFrame:
         """Rows that came after their month was processed. A record may be handed over twice."""
-        return self._read(f"late_{feed.name}", feed.late_schema)
+        return self._parquet(f"late_{feed.name}.parquet", feed.late_schema)
 
     def uploads(self) -> DataFrame:
         """CSV files sent by branches, one whole file per row."""
-        return self._read("feed_files", UPLOADS_SCHEMA)
+        return self._parquet("feed_files.parquet", UPLOADS_SCHEMA)
 
     def backfill_requests(self) -> DataFrame:
-        return self._read("backfill_requests", REQUESTS_SCHEMA)
+        return self._parquet("backfill_requests.parquet", REQUESTS_SCHEMA)
+
+    def _file_name(self, feed: Feed) -> str:
+        csv = f"raw_{feed.name}.csv"
+        return csv if csv in self._names else f"raw_{feed.name}.parquet"
 
-    def _read(self, table: str, schema: str) -> DataFrame:
+    def _parquet(self, name: str, schema: str) -> DataFrame:
         if self._streaming:
-            # A stream takes a plain path only if it is a folder; as a glob it may name a file too.
-            glob = f"{self._folder}/{{{table}.parquet}}"
-            return self.spark.readStream.schema(schema).parquet(glob)
-        return self.spark.read.schema(schema).parquet(f"{self._folder}/{table}.parquet")
+            return self.spark.readStream.schema(schema).parquet(self._glob(name))
+        return self.spark.read.schema(schema).parquet(f"{self._folder}/{name}")
+
+    def _glob(self, name: str) -> str:
+        """A stream takes a plain path only if it is a folder; as a glob it may name a file too."""
+        return f"{self._folder}/{{{name}}}"

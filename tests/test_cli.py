@@ -8,7 +8,7 @@ import pytest
 
 from lendlake.catalog import all_jobs
 from lendlake.cli import main
-from lendlake.credit.jobs import roll_rates
+from lendlake.credit.jobs import bad_rate_curve, roll_rates
 from lendlake.months import END_SETTING, START_SETTING
 from lendlake.plans.datamart import Datamart
 from tests.comparing import assert_matches_sql
@@ -58,6 +58,13 @@ def test_a_job_is_saved_but_never_over_existing_files(spark, odd_dir, tmp_path):
         main([*arguments, f"--output={tmp_path}"])
 
 
+def test_a_result_can_be_saved_as_csv(spark, odd_dir, tmp_path):
+    main(["run", "bad_rate_curve", f"--data={odd_dir}", f"--save={tmp_path}/curve.csv"])
+    schema = bad_rate_curve(spark, odd_dir).schema
+    curve = spark.read.csv(f"{tmp_path}/curve.csv", schema, header=True)
+    assert_matches_sql(curve, odd_dir, "bad_rate_curve")
+
+
 def test_a_report_runs_on_a_stored_datamart_and_over_another_period(
     spark, odd_dir, settings, tmp_path
 ):
