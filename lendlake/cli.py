@@ -88,7 +88,7 @@ def _backfill_options(arguments: argparse.Namespace) -> dict:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("lendlake").getOrCreate()
+    return SparkSession.builder.appName("lendlake").config("spark.ui.enabled", False).getOrCreate()
 
 
 def _features(arguments: argparse.Namespace) -> None:

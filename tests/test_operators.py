@@ -52,6 +52,13 @@ def test_a_key_that_is_hot_on_the_right_is_split_too(spark, hot, monkeypatch):
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def test_an_upsert_splits_a_key_that_is_hot_in_the_stored_table(spark, hot):
+    updates = literal_table(spark, [(1, "changed"), (-1, "added")], "key bigint, text string")
+    merged = versions.upsert(hot, updates, ["key"]).hint("rebalance")
+    assert_same_rows(merged.collect(), hot.where("key != 1").union(updates).collect())
+    assert "SortMergeJoin(skew=true)" in plan_of(merged)
+
+
 def test_both_zeros_are_one_key(spark):
     left, right = (literal_table(spark, [(zero,)], "key double") for zero in (0.0, -0.0))
     assert joins.skew_join(left.repartition(1), right.repartition(1), ["key"]).count() == 1
