@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -50,6 +51,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def release_finished_steps(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of DataFrames that nothing refers to any more.
+
+    It notices them only in a garbage collection, which a loop that merely submits jobs never causes.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The size that Spark's optimiser expects ``df`` to have, without running anything."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
