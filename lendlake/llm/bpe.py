@@ -101,7 +101,8 @@ def decode_documents(
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     encoded = encoded.drop("decoded").withColumn(ids_column, column(ids_column).cast("binary"))
-    return encoded.mapInArrow(decode, encoded.withColumn("decoded", F.lit(None).cast("string")).schema)
+    layout = encoded.withColumn("decoded", F.lit(None).cast("string"))
+    return encoded.mapInArrow(decode, layout.schema)
 
 
 def halves(text: str, leaf_bytes: int) -> list[str]:

@@ -174,7 +174,7 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
         return F.struct((end + len(CLOSE) + 1).alias("at"), spans.alias("spans"))
 
     parts = parts.withColumn("turns", F.transform("turns", rendered))
-    texts = F.transform("turns", lambda turn: F.concat(turn["head"], turn.text, F.lit(f"{CLOSE}\n")))
+    texts = F.transform("turns", lambda x: F.concat(x["head"], x.text, F.lit(f"{CLOSE}\n")))
     nothing = F.struct(F.lit(0), F.array()).cast(
         "struct<at: long, spans: array<struct<start: long, end: long>>>"
     )

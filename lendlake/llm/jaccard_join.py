@@ -90,7 +90,8 @@ def near_duplicate_classes(
 
     components = connected_components(links.union(copies.select("doc_id", "original")))
     components = components.select(F.col("node").alias("doc_id"), "component")
-    return skew_join(profiles.select("doc_id", "n_shingles"), components, ["doc_id"], "left").select(
+    sizes = profiles.select("doc_id", "n_shingles")
+    return skew_join(sizes, components, ["doc_id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
@@ -144,7 +145,7 @@ def _first_regions(profiles: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _join_regions(members: DataFrame, sets: DataFrame, min_percent: int, limit: int) -> DataFrame:
-    """Links that connect all that any region connects, after cutting the regions down to ``limit``."""
+    """Links that connect all that any region connects, with the regions cut down to ``limit``."""
     ready, links = [], []
     while True:
         sizes = members.groupBy("region").agg(
@@ -173,8 +174,8 @@ def _join_regions(members: DataFrame, sets: DataFrame, min_percent: int, limit:
 
     regions = skew_join(reduce(DataFrame.union, ready), sets, ["doc_id"]).repartition("region")
     regions = regions.sortWithinPartitions("region", F.xxhash64("doc_id"))
-    links.append(map_batches(regions.select("region", "doc_id", "shingles"), join, "a long, b long"))
-    return reduce(DataFrame.union, links)
+    within = map_batches(regions.select("region", "doc_id", "shingles"), join, "a long, b long")
+    return reduce(DataFrame.union, links, within)
 
 
 def _voronoi(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:

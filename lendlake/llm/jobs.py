@@ -22,6 +22,8 @@ from lendlake.llm.tokenizing import TOKEN, tokenizer_file
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+_MARKUP = r"(?is)<(script|style)\b.*?</\1>|<[^<>]*>|&\w+;"
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -50,7 +52,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text after repeated runs of lines are removed, and how many lines went."""
-    return remove_repeated_chunks(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = corpus_table(spark, data_dir, "documents")
+    return remove_repeated_chunks(docs.select("doc_id", "text"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,7 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id",
         "url",
         language.declared_language(column("html")).alias("declared"),
-        F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^<>]*>|&\w+;", " ").alias("text"),
+        F.regexp_replace("html", _MARKUP, " ").alias("text"),
     )
     return language.identify_languages(
         pages, model, ["page_id", "declared"], address_column="url", declared_column="declared"

@@ -1,8 +1,8 @@
 """Language identification that fuses the text with what the page and its host say.
 
 The posterior of a language is the product of three parts: the likelihood of the text's letter
-trigrams, the likelihood of the language that the markup declares, and a prior. The prior is smoothed
-down a hierarchy, from the corpus through the address suffix and the domain to the host.
+trigrams, the likelihood of the language that the markup declares, and a prior. The prior is
+smoothed down a hierarchy, from the corpus through the address suffix and the domain to the host.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ FOREIGN_SHARE = 0.2
 # Each letter lies in three trigrams, which would count its evidence three times.
 TRIGRAM_OVERLAP = 3
 
-# Country-code suffixes under which one language prevails.
+# Country-code suffixes under which one language prevails, and its weight against the corpus's mix.
+SUFFIX_WEIGHT = 4.0
 SUFFIX_LANGUAGES = {
     "ar": "es", "at": "de", "au": "en", "br": "pt", "cl": "es", "cn": "zh", "cz": "cs",
     "de": "de", "dk": "da", "es": "es", "fi": "fi", "fr": "fr", "gr": "el", "hu": "hu",
@@ -45,7 +46,7 @@ _LEVELS = ("suffix", "domain", "host")
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """Per language and hashed trigram, the log-likelihood over that of text in no known language."""
+    """Per language and hashed trigram, the log-likelihood over that of an unknown language."""
 
     languages: tuple[str, ...]
     weights: np.ndarray
@@ -155,12 +156,12 @@ def identify_languages(
     fused = skew_join(scored, totals.drop("suffix", "domain"), ["host"], "left")
 
     own = F.col("text_posterior")
-    prior = _normalized(F.zip_with(F.lit(corpus), own, lambda n, x: F.greatest(n - x, F.lit(0)) + 1))
+    prior = _normalized(F.transform(F.zip_with(F.lit(corpus), own, _without), lambda n: n + 1))
     usual = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair])
-    hint = naming(F.try_element_at(usual, "suffix"), 1.0, 0.0)
-    prior = _normalized(F.zip_with(prior, hint, lambda share, named: share + 4 * named))
+    hint = naming(F.try_element_at(usual, "suffix"), SUFFIX_WEIGHT, 0.0)
+    prior = _normalized(F.zip_with(prior, hint, lambda share, named: share + named))
     for level in _LEVELS:
-        others = F.zip_with(f"{level}_votes", own, lambda n, x: F.greatest(n - x, F.lit(0)))
+        others = F.zip_with(f"{level}_votes", own, _without)
         prior = _normalized(
             F.zip_with(prior, F.coalesce(others, F.array()), _smoothed(prior_strength))
         )
@@ -235,6 +236,10 @@ def _smoothed(strength: float):
     return lambda share, votes: strength * share + F.coalesce(votes, F.lit(0.0))
 
 
+def _without(votes: Column, own: Column) -> Column:
+    return F.greatest(votes - own, F.lit(0.0))
+
+
 def _product(first: Column, second: Column) -> Column:
     return first * second
 

@@ -87,7 +87,8 @@ def remove_repeated_chunks(
     """
     repeats = repeated_chunks(line_chunks(docs, window, id_column, text_column), min_chars)
     lines = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-    cuts = materialize(repeats.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_set(lines)).alias("cut")))
+    cut = F.flatten(F.collect_set(lines)).alias("cut")
+    cuts = materialize(repeats.groupBy(*_DOCUMENT).agg(cut))
 
     names = [name for name in docs.columns if name.lower() != "removed_lines"]
     text = column(text_column).cast("string")

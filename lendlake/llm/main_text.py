@@ -165,7 +165,8 @@ def _main_text(blocks: list[Block], support: list[int], n_pages: int) -> tuple[s
         content = [at for at in content if 2 * blocks[at].link_chars <= len(blocks[at].text)]
         own = [at for at in content if not repeated[at]]
         between = range(own[0], own[-1]) if own else ()
-        run = [at for at in content if not repeated[at] or (at in between and blocks[at].tag == "p")]
+        quotations = {at for at in content if at in between and blocks[at].tag == "p"}
+        run = sorted({*own, *quotations})
 
     def chars(chosen) -> int:
         return sum(len(blocks[at].text) for at in chosen)

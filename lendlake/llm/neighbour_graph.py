@@ -29,6 +29,10 @@ _GROUPS_AT_ONCE = 512
 # A candidate neighbour. It is open until a query has looked at its neighbourhood.
 _HIT = np.dtype([("id", "<i8"), ("score", "<f8"), ("open", "?")])
 _OFFERS = "vec_id long, hits binary"
+_HELD = (
+    "vec_id long, point binary, hits binary, ids array<long>, scores array<double>,"
+    " open array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -74,8 +78,8 @@ def build_graph(
     vectors = materialize(skew_join(vectors, nodes, ["vector"]))
 
     points = materialize(_points(vectors.where("vec_id = node"), dimensions))
-    cell_bits = min(max((count // cell_size).bit_length() - 1, 0), _CODE_BITS)
-    offers = _offers_within_cells(points, dimensions, neighbours, tables, cell_bits, cell_size, seed)
+    bits = min(max((count // cell_size).bit_length() - 1, 0), _CODE_BITS)
+    offers = _offers_within_cells(points, dimensions, neighbours, tables, bits, cell_size, seed)
     graph = _merged(points.withColumn("hits", F.lit(b"")), offers, dimensions, neighbours)
     for _ in range(passes):
         meetings = _neighbourhoods(graph, 2 * neighbours).select("members")
@@ -111,9 +115,9 @@ def search(
     nodes = graph.vectors.where("vec_id = node").select("vector", "node")
     fixed = [row.node for row in nodes.orderBy(F.xxhash64("node")).select("node").take(ENTRY_NODES)]
     starts = F.when(F.col("node").isNull(), F.lit(fixed).cast("array<long>"))
-    starts = starts.otherwise(F.array("node")).alias("open")
-    walks = _points(skew_join(queries, nodes, ["vector"], "left").withColumn("open", starts), dimensions)
-    walks = materialize(walks.withColumn("hits", F.lit(b"")))
+    walks = skew_join(queries, nodes, ["vector"], "left")
+    walks = walks.withColumns({"open": starts.otherwise(F.array("node")), "hits": F.lit(b"")})
+    walks = materialize(_points(walks, dimensions))
     for _ in range(max_steps):
         visits = walks.select(F.explode("open").alias("hub"), "vec_id", "point")
         visitors = visits.groupBy("hub", F.pmod(F.xxhash64("vec_id"), F.lit(salts))).agg(
@@ -132,7 +136,9 @@ def search(
     return _nearest(skew_join(found, equals, ["node"]), k)
 
 
-def recall(found: DataFrame, vectors: DataFrame, queries: np.ndarray, ids: list[int], k: int) -> float:
+def recall(
+    found: DataFrame, vectors: DataFrame, queries: np.ndarray, ids: list[int], k: int
+) -> float:
     """The share of the true ``k`` nearest that ``found`` has for one block of ``queries``.
 
     ``vectors`` is a graph's, and ``ids`` are the queries' ids. Every row is scored against the
@@ -144,12 +150,14 @@ def recall(found: DataFrame, vectors: DataFrame, queries: np.ndarray, ids: list[
             scores = queries @ batch["vector"].flatten().to_numpy().reshape(len(batch), -1).T
             scores[np.array(ids)[:, None] == batch["vec_id"].to_numpy()] = -np.inf
             best = -np.sort(-scores, axis=1)[:, :k]
-            yield pa.record_batch({"query_id": np.repeat(ids, best.shape[1]), "score": best.ravel()})
+            owners = np.repeat(ids, best.shape[1])
+            yield pa.record_batch({"query_id": owners, "score": best.ravel()})
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
     scores = vectors.mapInArrow(best_scores, "query_id long, score double")
-    best = scores.where(F.col("score") > float("-inf")).withColumn("rank", rank).where(f"rank <= {k}")
-    bars = materialize(best.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("n")))
+    ranked = scores.where(F.col("score") > float("-inf")).withColumn("rank", rank)
+    best = ranked.where(f"rank <= {k}").groupBy("query_id")
+    bars = materialize(best.agg(F.min("score").alias("bar"), F.count("*").alias("n")))
     hits = found.join(bars, "query_id").where(F.col("score") >= F.expr("bar - 1e-9 * abs(bar)"))
     return hits.count() / (bars.agg(F.sum("n")).first()[0] or 1)
 
@@ -164,7 +172,8 @@ def _nearest(pairs: DataFrame, k: int) -> DataFrame:
 
 def _point_type(dimensions: int) -> np.dtype:
     """A vector as it travels. ``bar`` is the score that a new neighbour of it has to beat."""
-    return np.dtype([("id", "<i8"), ("bar", "<f8"), ("scale", "<f8"), ("code", "<i2", (dimensions,))])
+    code = ("code", "<i2", (dimensions,))
+    return np.dtype([("id", "<i8"), ("bar", "<f8"), ("scale", "<f8"), code])
 
 
 def _binary(records: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
@@ -228,7 +237,7 @@ def _offers_within_cells(
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = flat_bytes(batch["point"])[0].view(kind)
-            codes = [(held["code"] @ normals > 0) @ (1 << np.arange(_CODE_BITS)) for normals in planes]
+            codes = list((held["code"] @ planes > 0) @ (1 << np.arange(_CODE_BITS)))
             codes.append(held["id"] * 0x1E3779B97F4A7C15 >> 23 & (2**_CODE_BITS - 1))
             for table, code in enumerate(codes):
                 code = table << _CODE_BITS | code
@@ -243,16 +252,17 @@ def _offers_within_cells(
             yield from _compared(zip(parts, parts), k, own=False)
 
     located = points.select("point").mapInArrow(locate, "cell long, code long, point binary")
-    return located.hint("rebalance", "cell").sortWithinPartitions("code").mapInArrow(compare, _OFFERS)
+    cells = located.hint("rebalance", "cell").sortWithinPartitions("code")
+    return cells.mapInArrow(compare, _OFFERS)
 
 
 def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
-    """Per ``hub``, its own point and those of its ``degree`` best neighbours in either direction."""
+    """Per ``hub``, its own point and those of its ``degree`` best neighbours, either way."""
     edges = graph.select("vec_id", F.inline(F.arrays_zip("ids", "scores")))
     both = edges.selectExpr("stack(2, vec_id, ids, ids, vec_id) AS (hub, vec_id)", "scores")
     rank = F.row_number().over(Window.partitionBy("hub").orderBy(F.desc("score"), "vec_id"))
-    best = both.groupBy("hub", "vec_id").agg(F.max("scores").alias("score")).withColumn("rank", rank)
-    members = best.where(f"rank <= {degree}").select("hub", "vec_id")
+    best = both.groupBy("hub", "vec_id").agg(F.max("scores").alias("score"))
+    members = best.withColumn("rank", rank).where(f"rank <= {degree}").select("hub", "vec_id")
     members = members.union(graph.select("vec_id", "vec_id"))
     located = skew_join(members, graph.select("vec_id", "point"), ["vec_id"])
     return located.groupBy("hub").agg(F.collect_list("point").alias("members"))
@@ -304,7 +314,7 @@ def _merged(held: DataFrame, offers: DataFrame, dimensions: int, k: int) -> Data
         }
         return pa.record_batch(
             {"vec_id": batch["vec_id"], "point": _binary(points), "hits": _binary(hits, offsets)}
-            | {name: pa.ListArray.from_arrays(at.astype(np.int32), x) for name, (at, x) in lists.items()}
+            | {name: pa.ListArray.from_arrays(*parts) for name, parts in lists.items()}
         )
 
     def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -312,6 +322,7 @@ def _merged(held: DataFrame, offers: DataFrame, dimensions: int, k: int) -> Data
             yield from (merge(batch.slice(at, 256)) for at in range(0, len(batch), 256))
 
     rows = held.select("vec_id", "hits", "point").unionByName(offers, allowMissingColumns=True)
-    gathered = rows.groupBy("vec_id").agg(F.max("point").alias("point"), F.collect_list("hits").alias("hits"))
-    layout = "vec_id long, point binary, hits binary, ids array<long>, scores array<double>, open array<long>"
-    return materialize(gathered.mapInArrow(merge_all, layout))
+    gathered = rows.groupBy("vec_id").agg(
+        F.max("point").alias("point"), F.collect_list("hits").alias("hits")
+    )
+    return materialize(gathered.mapInArrow(merge_all, _HELD))

@@ -151,7 +151,7 @@ def training_sequences(pieces: DataFrame, window: int = 1024, padding_id: int =
     """One row per sequence: its padded ``token_ids``, and the offset and length of each piece."""
     padding = F.lit(np.array([padding_id], TOKEN).tobytes())
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
-    ids = F.aggregate("pieces.token_ids", F.lit(b""), F.concat)
+    ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))

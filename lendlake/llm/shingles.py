@@ -28,8 +28,8 @@ def word_commonness(texts: DataFrame) -> np.ndarray:
         for batch in slices(batches, "text"):
             cells = (_words(batch["text"])[0] % WORD_CELLS).astype(np.int64)
             counts += np.bincount(cells, minlength=WORD_CELLS)
-        blocks = enumerate(counts.reshape(_CELL_BLOCKS, -1))
-        return ((block, cells.astype(np.float32).tobytes()) for block, cells in blocks if cells.any())
+        blocks = enumerate(counts.astype(np.float32).reshape(_CELL_BLOCKS, -1))
+        return ((block, cells.tobytes()) for block, cells in blocks if cells.any())
 
     def add(rows: Iterator[tuple]) -> Iterator[tuple]:
         for block, parts in groupby(rows, itemgetter(0)):
@@ -39,7 +39,8 @@ def word_commonness(texts: DataFrame) -> np.ndarray:
     layout = "block int, counts binary"
     partial = map_batches(texts.select("text"), count, layout)
     counts = np.zeros((_CELL_BLOCKS, WORD_CELLS // _CELL_BLOCKS))
-    for row in map_rows(partial.repartition("block").sortWithinPartitions("block"), add, layout).collect():
+    gathered = partial.repartition("block").sortWithinPartitions("block")
+    for row in map_rows(gathered, add, layout).collect():
         counts[row.block] = np.frombuffer(row.counts)
     levels = np.log1p(counts.ravel())
     return (127 * levels / max(levels.max(), 1)).astype(np.uint8)

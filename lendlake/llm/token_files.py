@@ -48,7 +48,8 @@ def write_token_files(
             if (ids == separator_id).any() or ids.max(initial=0) > np.iinfo(stored).max:
                 raise ValueError(f"An id is the separator or does not fit {token_bytes} bytes.")
             offsets = offsets // TOKEN.itemsize * token_bytes
-            yield pa.record_batch({"ids": from_flat_bytes(ids.astype(stored), offsets, pa.binary())})
+            narrow = from_flat_bytes(ids.astype(stored), offsets, pa.binary())
+            yield pa.record_batch({"ids": narrow})
 
     # The text format writes a value's bytes as they are, and then its line separator.
     separator = np.array([separator_id], stored).tobytes().decode("latin-1")

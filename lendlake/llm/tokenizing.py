@@ -36,7 +36,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """The file's content, for executors that may not have the file. Its size is the vocabulary's."""
+    """The file's content, of the vocabulary's size, for executors that may not have the file."""
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
