@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lendlake.features.point_in_time import with_known
 from lendlake.models.scaling import Scale, quantile_bounds, signed_log
-from lendlake.operators.moments import covariance_matrix
+from lendlake.operators.moments import pairwise_moments
 from lendlake.operators.versions import greatest_per_key
 from lendlake.plans.silver import CLEANING
 from lendlake.runtime import materialize
@@ -131,8 +131,21 @@ def _with_logarithms(profiles: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def _fit(profiles: DataFrame, columns: Sequence[str]) -> NormalFinances:
-    """With fewer complete rows than columns the covariances say little, and count for little."""
-    rows, mean, covariance = covariance_matrix(profiles, columns)
-    ridge = RIDGE if rows > len(columns) else 1.0
-    precision = np.linalg.inv(covariance + ridge * np.eye(len(columns)))
-    return NormalFinances(tuple(columns), mean, precision)
+    """Every row counts, for the columns and pairs of columns that it has.
+
+    Correlations from different rows need not fit together, so negative eigenvalues are dropped.
+    The ridge fades smoothly as a column gets more rows, from one where it has none.
+    """
+    size = len(columns)
+    rows, mean, spread, correlation = np.zeros(size), np.zeros(size), np.zeros(size), np.eye(size)
+    for pair in pairwise_moments(profiles, columns).collect():
+        if pair.a == pair.b:
+            rows[pair.a], mean[pair.a] = pair.rows, pair.mean_a
+            spread[pair.a] = np.sqrt(max(pair.squares_a, 0) / max(pair.rows - 1, 1))
+        elif min(pair.squares_a, pair.squares_b) > 0:
+            share = pair.products / np.sqrt(pair.squares_a * pair.squares_b)
+            correlation[pair.a, pair.b] = correlation[pair.b, pair.a] = share
+    values, vectors = np.linalg.eigh(correlation)
+    covariance = (vectors * np.maximum(values, 0)) @ vectors.T * np.outer(spread, spread)
+    ridge = RIDGE + (size / (size + rows)) ** 2
+    return NormalFinances(tuple(columns), mean, np.linalg.inv(covariance + np.diag(ridge)))

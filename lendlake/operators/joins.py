@@ -7,14 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.rows import quoted
-from lendlake.runtime import estimated_bytes, materialize
+from lendlake.operators.bitmaps import KeyBitmap, without_keys
+from lendlake.operators.rows import quoted, union_all
+from lendlake.runtime import materialize
 
-# A key with more rows than this on the right of a left join is joined apart from the others.
-CROWDED_KEY_ROWS = 1_000_000
-
-# A table this small is no burden for one task, so its keys are not counted.
-SMALL_TABLE_BYTES = 64 * 2**20
+# A key whose repeats multiply to more than this squared is joined in tiles of so many rows a side.
+TILE_ROWS = 1000
 
 _ROUTE = "_route"
 
@@ -54,24 +52,44 @@ def skew_join(
 
 
 def many_to_many_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which a key may be hot on either side.
+    """A left join in which a key may be hot on either side, or on both.
 
-    Spark never splits the right side of a left join, but it splits both sides of an inner join.
-    Keys that are crowded on the right have a match for certain, so an inner join serves for them.
-    There is at most one per ``CROWDED_KEY_ROWS`` rows, which bounds the list that is broadcast.
+    Spark splits a key by its input and only on the left, so it cannot see the output that repeats
+    on both sides make. Such a key's rows are dealt into blocks on each side, and every pair of
+    blocks is joined as a tile of its own.
     """
-    if estimated_bytes(right) <= SMALL_TABLE_BYTES:
-        return skew_join(left, right, keys, "left")
-    counts = right.select(*keys).dropna().groupBy(*keys).count()
-    crowded = materialize(counts.where(F.col("count") > CROWDED_KEY_ROWS).drop("count"))
+    crowded = _crowded_keys([left, right], keys)
     if crowded.isEmpty():
         return skew_join(left, right, keys, "left")
+    bitmap = KeyBitmap(crowded, keys)
+    tile = ["_block_0", "_block_1"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(side: DataFrame, own: int) -> DataFrame:
+        # Equal rows must not share a block, so rows are numbered, and stored to keep their numbers.
+        rows = skew_join(bitmap.maybe_wanted(side), crowded, keys)
+        rows = materialize(rows.withColumn("_number", F.monotonically_increasing_id()))
+        blocks = [F.ceil(F.col(f"_rows_{n}") / TILE_ROWS) for n in (own, 1 - own)]
+        return (
+            rows.withColumn(tile[own], F.pmod(F.xxhash64("_number"), blocks[0]))
+            .withColumn(tile[1 - own], F.explode(F.sequence(F.lit(0), blocks[1] - 1)))
+            .drop("_number", "_rows_0", "_rows_1")
+            .repartition(tasks, *keys, *tile)
+        )
+
+    # A crowded key has a match for certain, so an inner join serves for it.
+    tiles = tiled(left, 0).join(tiled(right, 1), [*keys, *tile]).drop(*tile)
+    ordinary = [without_keys(side, crowded, keys) for side in (left, right)]
+    return skew_join(*ordinary, keys, "left").unionByName(tiles)
 
-    def sides(how: str) -> list[DataFrame]:
-        return [df.join(F.broadcast(crowded), list(keys), how) for df in (left, right)]
 
-    ordinary = skew_join(*sides("left_anti"), keys, "left")
-    return ordinary.unionByName(skew_join(*sides("left_semi"), keys, "inner"))
+def _crowded_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The keys that left joins of ``tables`` multiply beyond a tile, with their rows in each."""
+    tagged = union_all(df.select(*keys, F.lit(n).alias("_table")) for n, df in enumerate(tables))
+    counts = [F.count_if(F.col("_table") == n).alias(f"_rows_{n}") for n in range(len(tables))]
+    matches = " * ".join(f"greatest(_rows_{n}, 1D)" for n in range(1, len(tables))) or "1"
+    crowded = f"{matches} > 1 AND _rows_0 * {matches} > {TILE_ROWS**2}"
+    return materialize(tagged.dropna().groupBy(*keys).agg(*counts).where(crowded))
 
 
 def spine_left_join(
@@ -93,6 +111,10 @@ def spine_left_join(
         columns += [name for name in side.columns if name not in keys]
         renamed.append(side)
 
+    multiplies = not _crowded_keys([spine, *renamed], keys).isEmpty()
     for side in sorted(renamed, key=lambda df: len(df.columns)):
-        spine = many_to_many_left_join(spine, side, keys)
+        if multiplies:
+            spine = many_to_many_left_join(spine, side, keys)
+        else:
+            spine = skew_join(spine, side, keys, "left")
     return spine.selectExpr(*map(quoted, columns))

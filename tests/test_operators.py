@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.operators import components, history, joins, moments, ranking, versions
+from lendlake.operators.bitmaps import KeyBitmap, without_keys
 from lendlake.sources.literals import literal_table
 from tests.comparing import assert_same_rows
 from tests.tables import plan_of
@@ -43,13 +44,35 @@ def test_every_join_of_a_chain_splits_a_hot_key(spark, hot):
     assert plan_of(totals).count("SortMergeJoin(skew=true)") == 2
 
 
-def test_a_key_that_is_hot_on_the_right_is_split_too(spark, hot, monkeypatch):
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(joins, "CROWDED_KEY_ROWS", 1000)
-    spine = literal_table(spark, [(0,), (0,), (1,), (3,), (None,)], "key bigint")
-    joined = joins.spine_left_join(spine, {"side": hot}, ["key"])
-    assert_same_rows(joined.collect(), spine.join(hot, "key", "left").collect())
-    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark):
+    spine = spark.range(5100).selectExpr("IF(id < 5000, 0, nullif(id, 5099)) AS key", "1 AS same")
+    side = spark.range(5050).selectExpr("IF(id < 5000, 0, id) AS key", "id % 7 AS value")
+    once = spark.range(1).selectExpr("id AS key", "3 AS other")
+    joined = joins.spine_left_join(spine, {"side": side, "once": once}, ["key"])
+    plain = spine.join(side, "key", "left").join(once, "key", "left")
+    assert_same_rows(*(df.groupBy(*plain.columns).count().collect() for df in (joined, plain)))
+    tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in tasks) < 25_000_000 / 3
+
+
+def test_a_key_that_is_hot_on_the_right_is_split_too(spark):
+    spine = literal_table(spark, [(0,), (0,), (1,), (None,)], "key bigint")
+    side = spark.range(600_000).selectExpr("0L AS key", "id AS value")
+    joined = joins.spine_left_join(spine, {"side": side}, ["key"])
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("value")).collect()
+    assert sum(rows for _, rows, _ in tasks) == 1_200_002 > 4 * max(rows for _, rows, _ in tasks)
+    assert sum(total or 0 for *_, total in tasks) == 600_000 * 599_999
+
+
+@pytest.mark.parametrize("words", [1, 2**18])
+def test_a_bitmap_parts_the_rows_and_loses_no_wanted_key(spark, words):
+    rows = spark.range(2000).selectExpr("nullif(id, 7) AS key")
+    wanted = rows.where("key IS NULL OR key % 100 = 0")
+    bitmap = KeyBitmap(wanted, ["key"], words)
+    maybe = bitmap.maybe_wanted(rows).collect()
+    assert set(wanted.collect()) <= set(maybe) and len(maybe) < (1000 if words == 1 else 25)
+    assert_same_rows(maybe + bitmap.never_wanted(rows).collect(), rows.collect())
+    assert_same_rows(without_keys(rows, wanted, ["key"]).collect(), rows.subtract(wanted).collect())
 
 
 def test_an_upsert_splits_a_key_that_is_hot_in_the_stored_table(spark, hot):
