@@ -6,17 +6,30 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from pathlib import PurePosixPath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.catalog import all_jobs
-from lendlake.months import END_SETTING, FIRST_MONTH, LAST_MONTH, START_SETTING, as_date
-from lendlake.plans import backfill
-from lendlake.plans.gold import BAD_DPD, LABEL_MOB
-from lendlake.profiling import columns
+from lendlake.months import (
+    END_SETTING,
+    FIRST_MONTH,
+    LAST_MONTH,
+    START_SETTING,
+    as_date,
+    month_starts,
+)
+from lendlake.plans import backfill, closing, corrections, erasure
+from lendlake.plans.datamart import Datamart
+from lendlake.profiling import columns, validity
 from lendlake.sources.csv_files import csv_export, csv_scan
-from lendlake.sources.feeds import FEATURE_FEEDS
+from lendlake.sources.feeds import ALL_FEEDS, FEATURE_FEEDS, FINANCIALS, LOANS, Feed
+
+FEEDS = {feed.name: feed for feed in ALL_FEEDS}
+
+# The options of the run command that are passed on to a job with a parameter of that name.
+JOB_OPTIONS = {"dpd": int, "mob": int, "cutoff": as_date, "snapshot_date": as_date}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -42,13 +55,44 @@ def _parser() -> argparse.ArgumentParser:
 
     labels = command("labels", _labels)
     labels.add_argument("--loans", required=True, nargs="+", metavar="PATH")
-    labels.add_argument("--dpd", type=int, default=BAD_DPD, help="days past due of a bad loan")
-    labels.add_argument("--mob", type=int, default=LABEL_MOB, help="month on book to judge it at")
+    _add_label_options(labels)
     _add_backfill_options(labels)
 
+    land = command("land", _land)
+    land.add_argument("feed", choices=FEEDS)
+    land.add_argument("paths", nargs="+", metavar="PATH")
+    _add_range_options(land)
+
+    rebuild = command("rebuild", _rebuild)
+    rebuild.add_argument("layer", choices=backfill.LAYERS)
+    _add_label_options(rebuild)
+    _add_range_options(rebuild)
+    _add_job_size_option(rebuild)
+
     month = command("month", _month)
     month.add_argument("snapshot_date", type=as_date)
-    month.add_argument("--output", required=True, help="the datamart's root folder")
+    _add_datamart_option(month)
+
+    merge = command("merge", _merge)
+    merge.add_argument("feed", choices=FEEDS)
+    merge.add_argument("path", help="late records as Parquet, with record_id and received_at")
+    _add_range_options(merge)
+
+    close = command("close", _close)
+    close.add_argument("snapshot_date", type=as_date)
+    for feed in ALL_FEEDS:
+        close.add_argument(f"--{feed.name}", required=True, nargs="+", metavar="PATH")
+    for feed in (FINANCIALS, LOANS):
+        close.add_argument(f"--late-{feed.name}", metavar="PATH")
+    _add_datamart_option(close)
+
+    erase = command("erase", _erase)
+    erase.add_argument("path", help="a table with a customer_id column: CSV, or *.parquet")
+    _add_datamart_option(erase)
+
+    audit = command("audit", _audit)
+    audit.add_argument("path")
+    audit.add_argument("--save", metavar="PATH", help="a new folder for the flagged rows")
 
     profile = command("profile", _profile)
     profile.add_argument("paths", nargs="+", metavar="PATH")
@@ -60,21 +104,36 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--end", type=as_date, help="the last month of the reporting period")
     run.add_argument("--output", help="where a job that stores tables keeps them")
     run.add_argument("--save", metavar="PATH", help="a new folder: Parquet, or CSV if *.csv")
+    for name, kind in JOB_OPTIONS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", type=kind, help="for jobs that take it")
 
     command("jobs", _jobs)
     return parser
 
 
-def _add_backfill_options(parser: argparse.ArgumentParser) -> None:
+def _add_datamart_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="the datamart's root folder")
+
+
+def _add_range_options(parser: argparse.ArgumentParser) -> None:
+    _add_datamart_option(parser)
     parser.add_argument("--start", type=as_date, default=FIRST_MONTH)
     parser.add_argument("--end", type=as_date, default=LAST_MONTH)
+
+
+def _add_label_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--dpd", type=int, help="days past due of a bad loan: as stored, or 30")
+    parser.add_argument("--mob", type=int, help="month on book to judge it at: as stored, or 6")
+
+
+def _add_job_size_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--months-per-job", type=int, help="the most that a stop loses; all")
+
+
+def _add_backfill_options(parser: argparse.ArgumentParser) -> None:
+    _add_range_options(parser)
+    _add_job_size_option(parser)
     parser.add_argument("--run-id", help="give the same id again to resume after a stop")
-    parser.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no value holds a line break, so large files may be split between tasks",
-    )
 
 
 def _backfill_options(arguments: argparse.Namespace) -> dict:
@@ -83,7 +142,7 @@ def _backfill_options(arguments: argparse.Namespace) -> dict:
         "start": arguments.start,
         "end": arguments.end,
         "run_id": arguments.run_id,
-        "multiline": not arguments.single_line,
+        "months_per_job": arguments.months_per_job,
     }
 
 
@@ -109,12 +168,62 @@ def _month(arguments: argparse.Namespace) -> None:
     print(f"{step.saved[arguments.snapshot_date]} rows in {arguments.snapshot_date}")
 
 
+def _land(arguments: argparse.Namespace) -> None:
+    """Land one feed in bronze, and say what became of its lines."""
+    feed, months = FEEDS[arguments.feed], (arguments.start, arguments.end)
+    lines = backfill.land(_datamart(arguments), feed, arguments.paths, *months)
+    print(", ".join(f"{count} {name.replace('_', ' ')}" for name, count in asdict(lines).items()))
+
+
+def _rebuild(arguments: argparse.Namespace) -> None:
+    """Build one layer of a stored datamart from the layer below it."""
+    options = {name: getattr(arguments, name) for name in ("dpd", "mob", "months_per_job")}
+    months = (arguments.start, arguments.end)
+    _print_steps(backfill.rebuild_layer(_datamart(arguments), arguments.layer, *months, **options))
+
+
+def _merge(arguments: argparse.Namespace) -> None:
+    """Merge late records into silver, and bring gold up to date."""
+    feed, months = FEEDS[arguments.feed], month_starts(arguments.start, arguments.end)
+    late = _late_records(feed, arguments.path)
+    changed = corrections.merge_corrections(_datamart(arguments), feed, late, months)
+    print(f"{len(changed)} months changed")
+
+
+def _close(arguments: argparse.Namespace) -> None:
+    """Add a month from all four feeds, and carry the late records that are due into gold."""
+    locations = {name: getattr(arguments, name) for name in FEEDS}
+    paths = {feed: getattr(arguments, f"late_{feed.name}") for feed in (FINANCIALS, LOANS)}
+    late = {feed: _late_records(feed, path) for feed, path in paths.items() if path}
+    mart = _datamart(arguments)
+    _print_steps(closing.close_month(mart, locations, late, arguments.snapshot_date))
+
+
+def _erase(arguments: argparse.Namespace) -> None:
+    """Erase customers from every table of a datamart, for good."""
+    spark, path = _session(), arguments.path
+    is_parquet = path.rstrip("/").endswith(".parquet")
+    requests = spark.read.parquet(path) if is_parquet else csv_scan(spark, path)
+    erased = erasure.erase_customers(_datamart(arguments), requests)
+    for store, rows in sorted(erased.groupBy("store").sum("erased_rows").collect()):
+        print(f"{store}: {rows} rows erased")
+
+
+def _audit(arguments: argparse.Namespace) -> None:
+    """Count valid and invalid ages and SSNs, and null cells, in any headered CSV file."""
+    flagged = validity.validity_flags(csv_scan(_session(), arguments.path, set_aside=_print_broken))
+    validity.validity_tally(flagged).show()
+    if arguments.save:
+        _save(flagged, arguments.save)
+
+
 def _profile(arguments: argparse.Namespace) -> None:
     """Show sample rows, statistics and the date range of any headered CSV files."""
     spark = _session()
     names = [PurePosixPath(path).stem for path in arguments.paths]
     names = names if len(set(names)) == len(names) else arguments.paths
-    tables = {name: csv_scan(spark, path) for name, path in zip(names, arguments.paths)}
+    scans = [csv_scan(spark, path, set_aside=_print_broken) for path in arguments.paths]
+    tables = dict(zip(names, scans))
     columns.show_samples(tables)
     profile = columns.profile_tables(tables).orderBy("feed", "position")
     profile.show(sum(len(df.columns) for df in tables.values()))
@@ -124,20 +233,23 @@ def _profile(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job on a folder of input tables, and show or save its result."""
     job = all_jobs()[arguments.job]
-    if arguments.output and "output_dir" not in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if arguments.output and "output_dir" not in parameters:
         raise SystemExit(f"{arguments.job} stores no tables; use --save to keep its result.")
-    options = {"output_dir": arguments.output} if arguments.output else {}
+    given = {name: getattr(arguments, name) for name in JOB_OPTIONS}
+    given["output_dir"] = arguments.output
+    options = {name: value for name, value in given.items() if value is not None}
+    if unknown := sorted(options.keys() - parameters.keys()):
+        raise SystemExit(f"{arguments.job} takes no {' and no '.join(unknown)}.")
     spark = _session()
     for setting, day in ((START_SETTING, arguments.start), (END_SETTING, arguments.end)):
         if day:
             spark.conf.set(setting, str(day))
     result = job(spark, arguments.data, **options)
-    if not arguments.save:
-        result.show()
-    elif arguments.save.rstrip("/").endswith(".csv"):
-        csv_export(result, arguments.save)
+    if arguments.save:
+        _save(result, arguments.save)
     else:
-        result.write.parquet(arguments.save)
+        result.show()
 
 
 def _jobs(arguments: argparse.Namespace) -> None:
@@ -146,6 +258,31 @@ def _jobs(arguments: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _datamart(arguments: argparse.Namespace) -> Datamart:
+    return Datamart(_session(), arguments.output)
+
+
+def _late_records(feed: Feed, path: str) -> DataFrame:
+    return _session().read.schema(feed.late_schema).parquet(path)
+
+
+def _save(result: DataFrame, path: str) -> None:
+    if path.rstrip("/").endswith(".csv"):
+        csv_export(result, path)
+    else:
+        result.write.parquet(path)
+
+
+def _print_broken(lines: DataFrame) -> None:
+    print(f"{lines.count()} broken lines left out")
+
+
+def _print_steps(steps: Sequence[backfill.Step]) -> None:
+    for step in steps:
+        rows = sum(step.saved.values())
+        print(f"{step.layer} {step.table}: {rows} rows in {len(step.saved)} months")
+
+
 def _print_report(report: backfill.BackfillReport) -> None:
     print(f"{report.row_count} rows")
     print(report.schema.treeString())

@@ -21,10 +21,15 @@ def bad_rate_curve(
     cutoff: date | str | None = None,
     dpd: int = BAD_DPD,
 ) -> DataFrame:
-    """Store loan silver, and read from it the bad rate of completed loans by month on book."""
+    """The bad rate of completed loans by month on book, from all months of stored loan silver.
+
+    A datamart is only read. From input tables, the months that silver lacks are stored first.
+    """
     layers, mart = open_job(spark, data_dir, output_dir)
-    store_silver(layers, mart, [LOANS])
-    return curves.bad_rate_curve(mart.silver(LOANS).read(), cutoff or layers.period.cutoff, dpd)
+    if not layers.stored:
+        store_silver(layers, mart, [LOANS])
+    loans = (layers.stored or mart).silver(LOANS).read()
+    return curves.bad_rate_curve(loans, cutoff or layers.period.cutoff, dpd)
 
 
 def final_installment_loans(spark: SparkSession, data_dir: str) -> DataFrame:

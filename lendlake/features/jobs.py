@@ -25,6 +25,7 @@ MONITORED_FINANCIALS = (
     "outstanding_debt",
     "credit_utilization_ratio",
 )
+TRAINING_TABLE = "gold/labelled_features"
 SEGMENTS = ("occupation", "credit_mix", "frequent_late_payer")
 
 
@@ -33,7 +34,7 @@ def labelled_features(
 ) -> DataFrame:
     """Store each loan's label with the features known at its start, for a model to learn from."""
     layers, mart = open_job(spark, data_dir, output_dir)
-    return mart.publish("gold/labelled_features", training_table(layers))
+    return mart.publish(TRAINING_TABLE, _derived_training_table(layers))
 
 
 def features_carried_forward(
@@ -121,6 +122,14 @@ def risk_ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_table(layers: Layers) -> DataFrame:
+    """A datamart's published training table if it has one, or else the same rows from silver."""
+    published = layers.stored.published() if layers.stored else {}
+    if TRAINING_TABLE in published:
+        return published[TRAINING_TABLE]
+    return _derived_training_table(layers)
+
+
+def _derived_training_table(layers: Layers) -> DataFrame:
     return point_in_time.labelled_features(
         *map(layers.silver, (LOANS, FINANCIALS, ATTRIBUTES, CLICKSTREAM))
     )

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.credit.panel import identified
+from lendlake.operators.bitmaps import KeyBitmap
 from lendlake.operators.history import as_of_join, latest, timeline
 from lendlake.operators.joins import skew_join
 from lendlake.operators.versions import greatest_per_key
 from lendlake.plans.gold import BAD_DPD, LABEL_MOB, delinquent
 from lendlake.plans.silver import feature_columns
+from lendlake.runtime import materialize
 from lendlake.sources.feeds import (
     ATTRIBUTES,
     CLICKSTREAM,
@@ -103,8 +105,10 @@ def latest_features(
 
 
 def _mean_activity(clickstream: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The feature means of each ``wanted`` row's customer and month."""
-    rows = skew_join(clickstream.select(*CUSTOMER_MONTH, *WEB_FEATURES), wanted, CUSTOMER_MONTH)
+    """The feature means of each ``wanted`` row's customer and month; other rows stay unshuffled."""
+    wanted = materialize(wanted)
+    clicks = KeyBitmap(wanted, CUSTOMER_MONTH).maybe_wanted(clickstream)
+    rows = skew_join(clicks.select(*CUSTOMER_MONTH, *WEB_FEATURES), wanted, CUSTOMER_MONTH)
     return rows.groupBy(*wanted.columns).agg(*[F.expr(f"avg({n}) AS {n}") for n in WEB_FEATURES])
 
 

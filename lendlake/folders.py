@@ -17,6 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._temporary = False
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._locate().getFileSystem(configuration)
@@ -61,6 +62,12 @@ class Folder:
             raise FileExistsError(self.path)
         self._files.mkdirs(self._locate())
         self._files.deleteOnExit(self._locate())
+        self._temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove this folder now, if :meth:`create_temporary` has made it."""
+        if self._temporary:
+            self._files.delete(self._locate(), True)
 
     def _locate(self, name: str = ""):
         return self._to_path(f"{self.path}/{name}")

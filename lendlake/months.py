@@ -18,6 +18,14 @@ def as_date(day: date | str) -> date:
     return date(day.year, day.month, day.day)
 
 
+def as_month(day: date | str) -> date:
+    """Like :func:`as_date`, for a day that must be the first of its month."""
+    month = as_date(day)
+    if month.day != 1:
+        raise ValueError(f"A snapshot is dated on the first of its month, not {month}.")
+    return month
+
+
 def shift_month(day: date, months: int) -> date:
     """The first day of the month that lies ``months`` after the month of ``day``."""
     years, month = divmod(day.month - 1 + months, 12)

@@ -15,6 +15,7 @@ from lendlake.plans.bronze import bronze_ingest, feed_sizes
 from lendlake.plans.datamart import Datamart
 from lendlake.plans.silver import CLEANING, repaired_id
 from lendlake.sources.feeds import (
+    ALL_FEEDS,
     ATTRIBUTES,
     CLICKSTREAM,
     CUSTOMER,
@@ -29,6 +30,7 @@ from lendlake.sources.snapshots import month_spine
 
 ROWS = "count(*)"
 ROWS_WITH_FINANCIALS = "count(frequent_late_payer)"
+LABELS = {"label_rows": ROWS, "bad_labels": "count_if(label = 1)"}
 
 Tally = tuple[DataFrame, Mapping[str, str]]
 
@@ -65,6 +67,41 @@ def feature_store_counts(mart: Datamart, months: Sequence[date]) -> DataFrame:
     return monthly_counts(mart.spark, months, tallies)
 
 
+def datamart_counts(mart: Datamart, months: Sequence[date]) -> DataFrame:
+    """Rows per month in the four silver stores and the two of gold, counted from the files."""
+    names = ("attribute_rows", "financial_rows", "clickstream_rows", "loan_rows")
+    silver = [(mart.silver(f).read(months), {name: ROWS}) for f, name in zip(ALL_FEEDS, names)]
+    gold_counts = {
+        "gold_rows": ROWS,
+        "gold_with_financials": ROWS_WITH_FINANCIALS,
+        "gold_with_attributes": "count(age)",
+    }
+    gold = [(mart.feature_store.read(months), gold_counts), (mart.label_store.read(months), LABELS)]
+    return monthly_counts(mart.spark, months, silver + gold)
+
+
+def corrected_counts(mart: Datamart, months: Sequence[date]) -> DataFrame:
+    """Per month: the rows of the stores that late records reach, and how many are corrections."""
+
+    def silver(feed: Feed, rows: str, corrected: str) -> Tally:
+        stored = mart.silver(feed).read(months)
+        winners = "count(record_id)" if "record_id" in stored.columns else "0L"
+        return stored, {rows: ROWS, corrected: winners}
+
+    gold_counts = {
+        "gold_rows": ROWS,
+        "gold_with_financials": ROWS_WITH_FINANCIALS,
+        "gold_delay_days": "sum(delay_from_due_date)",
+    }
+    tallies = [
+        silver(FINANCIALS, "financial_rows", "corrected_financials"),
+        silver(LOANS, "loan_rows", "corrected_loans"),
+        (mart.feature_store.read(months), gold_counts),
+        (mart.label_store.read(months), LABELS),
+    ]
+    return monthly_counts(mart.spark, months, tallies)
+
+
 def label_store_counts(mart: Datamart, months: Sequence[date]) -> DataFrame:
     """Rows per month in loan bronze, loan silver and the label store, counted from the files."""
     label_counts = {

@@ -1,34 +1,45 @@
 """Build the stored layers over a range of months.
 
 Cleaning is row by row and the month is a join key, so a whole range gives the same rows as its
-months one by one. Each feed is therefore scanned once, however many months there are, and after
-bronze the months are grouped into Spark jobs by their size.
+months one by one. Each feed is therefore scanned once, however many months there are. After bronze
+``months_per_job`` says how many months share a Spark job, by default all: the months of a job are
+finished together, so that is the most that a stop can lose of a table.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lendlake.months import as_date, month_starts
+from lendlake.months import as_month, month_starts
+from lendlake.operators.rows import union_all
+from lendlake.operators.versions import upsert
 from lendlake.plans.bronze import bronze_ingest
-from lendlake.plans.datamart import Datamart
-from lendlake.plans.gold import BAD_DPD, LABEL_MOB, gold_feature_store, gold_label_store
+from lendlake.plans.datamart import Datamart, LabelDefinition
+from lendlake.plans.gold import gold_feature_store, gold_label_store
 from lendlake.plans.silver import to_silver
 from lendlake.runtime import run_concurrently
 from lendlake.sources.csv_files import Location, read_feed
-from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FEATURE_FEEDS, FINANCIALS, LOANS, Feed
+from lendlake.sources.feeds import (
+    ALL_FEEDS,
+    ATTRIBUTES,
+    CLICKSTREAM,
+    FEATURE_FEEDS,
+    FINANCIALS,
+    LOANS,
+    UPLOAD_BATCH,
+    Feed,
+)
 from lendlake.sources.snapshots import SnapshotStore
 
 log = logging.getLogger(__name__)
 
-# A month with this many rows is worth a Spark job of its own.
-LARGE_MONTH_ROWS = 5_000_000
+LAYERS = ("silver", "features", "labels")
 
 
 @dataclass(frozen=True)
@@ -39,12 +50,23 @@ class Step:
     table: str
     loaded: dict[date, int]
     saved: dict[date, int]
+    broken_lines: int = 0
 
     @property
     def months(self) -> list[date]:
         return sorted(self.saved)
 
 
+@dataclass(frozen=True)
+class Landing:
+    """What became of the data lines of a feed's files."""
+
+    read: int
+    landed: int
+    outside_months: int
+    broken: int
+
+
 @dataclass(frozen=True)
 class BackfillReport:
     """What a run wrote, and the size and schema of the whole gold store afterwards."""
@@ -57,62 +79,139 @@ class BackfillReport:
 def land_feed(
     mart: Datamart, feed: Feed, raw: DataFrame, months: Sequence[date], run_id: str | None = None
 ) -> Step:
-    """Replace ``months`` of a feed's bronze with its rows of those months."""
-    saved = mart.bronze(feed).replace(bronze_ingest(raw, months), months, run_id=run_id)
+    """Replace ``months`` of a feed's bronze with its rows of those months.
+
+    Erased customers are left out, and lines that were uploaded in addition to the feed stay.
+    """
+    bronze, rows = mart.bronze(feed), mart.without_erased(bronze_ingest(raw, months))
+    uploaded = bronze.marked_rows(UPLOAD_BATCH, months)
+    if uploaded is None:
+        saved = bronze.replace(rows, months, run_id=run_id)
+    else:
+        saved = bronze.rewrite(union_all([rows, uploaded]), months, run_id)
     return _logged(Step("bronze", feed.name, saved, saved))
 
 
+def land_files(
+    mart: Datamart,
+    feed: Feed,
+    location: Location,
+    months: Sequence[date],
+    run_id: str | None = None,
+) -> tuple[Step, DataFrame]:
+    """Land a feed's files, setting their broken lines aside. Also returns all of their rows."""
+    broken = []
+
+    def set_aside(lines: DataFrame) -> None:
+        mart.set_aside(feed, lines)
+        broken.append(lines.count())
+        log.warning("%s: %d broken lines are in %s/broken_lines", feed.name, broken[-1], mart.root)
+
+    raw = read_feed(mart.spark, feed, location, set_aside=set_aside)
+    return replace(land_feed(mart, feed, raw, months, run_id), broken_lines=sum(broken)), raw
+
+
+def land(
+    mart: Datamart, feed: Feed, location: Location, start: date | str, end: date | str
+) -> Landing:
+    """Land one feed for the months from ``start`` through ``end``, and account for every line."""
+    step, raw = land_files(mart, feed, location, month_starts(start, end))
+    rows, landed = raw.count(), bronze_ingest(raw, step.months).count()
+    return Landing(rows + step.broken_lines, landed, rows - landed, step.broken_lines)
+
+
 def build_silver(
-    mart: Datamart, feed: Feed, months: Sequence[date], run_id: str | None = None
+    mart: Datamart,
+    feed: Feed,
+    months: Sequence[date],
+    run_id: str | None = None,
+    months_per_job: int | None = None,
 ) -> Step:
-    """Replace ``months`` of a feed's silver from the stored bronze, without a shuffle."""
-    bronze = mart.bronze(feed)
+    """Replace ``months`` of a feed's silver from the stored bronze, without a shuffle.
 
-    def write(part: list[date]) -> dict[date, int]:
-        rows = to_silver(feed, bronze.read(part))
-        return mart.silver(feed).replace(rows, part, run_id=run_id, rebalance=False)
+    Corrections that were merged into those months are not in bronze; they are applied again.
+    """
+    bronze, silver = mart.bronze(feed), mart.silver(feed)
 
-    return _build("silver", feed.name, bronze, months, write)
+    def write(part: list[date]) -> dict[date, int]:
+        rows = to_silver(feed, bronze.read(part).drop(UPLOAD_BATCH))
+        merged = silver.marked_rows("record_id", part)
+        if merged is None:
+            return silver.replace(rows, part, run_id=run_id, rebalance=False)
+        return silver.rewrite(upsert(rows, merged, feed.key), part, run_id)
 
+    return _build("silver", feed.name, bronze, months, write, months_per_job)
 
-def build_features(mart: Datamart, months: Sequence[date], run_id: str | None = None) -> Step:
-    """Replace ``months`` of the feature store from the same months of the three silver stores.
 
-    A month that is built alone is written straight from its join: the widest table of all is then
-    never shuffled.
-    """
+def build_features(
+    mart: Datamart,
+    months: Sequence[date],
+    run_id: str | None = None,
+    months_per_job: int | None = None,
+) -> Step:
+    """Replace ``months`` of the feature store from the same months of the three silver stores."""
     silver = [mart.silver(feed) for feed in (CLICKSTREAM, FINANCIALS, ATTRIBUTES)]
 
     def write(part: list[date]) -> dict[date, int]:
         rows = gold_feature_store(*[store.read(part) for store in silver])
-        return mart.feature_store.replace(rows, part, run_id=run_id, rebalance=len(part) > 1)
+        return _replace_gold(mart.feature_store, rows, part, run_id)
 
-    return _build("gold", "feature_store", silver[0], months, write)
+    return _build("gold", "feature_store", silver[0], months, write, months_per_job)
 
 
 def build_labels(
     mart: Datamart,
     months: Sequence[date],
-    dpd: int = BAD_DPD,
-    mob: int = LABEL_MOB,
+    dpd: int | None = None,
+    mob: int | None = None,
     run_id: str | None = None,
+    months_per_job: int | None = None,
 ) -> Step:
-    """Replace ``months`` of the label store from the same months of loan silver."""
-    silver = mart.silver(LOANS)
+    """Replace ``months`` of the label store from the same months of loan silver.
+
+    ``dpd`` and ``mob`` default to the store's own. Other values become its definition, which is
+    refused unless ``months`` covers all the labels that it has.
+    """
+    silver, definition = mart.silver(LOANS), _label_definition(mart, months, dpd, mob)
+    mart.record_label_definition(definition)
 
     def write(part: list[date]) -> dict[date, int]:
-        rows = gold_label_store(silver.read(part), dpd, mob)
-        return mart.label_store.replace(rows, part, run_id=run_id)
+        rows = gold_label_store(silver.read(part), *definition)
+        return _replace_gold(mart.label_store, rows, part, run_id)
 
-    return _build("gold", "label_store", silver, months, write)
+    return _build("gold", "label_store", silver, months, write, months_per_job)
 
 
 def feature_month(spark: SparkSession, output_dir: str, snapshot_date: date | str) -> Step:
     """The monthly run: rebuild one month of the feature store from the stored silver."""
-    month = as_date(snapshot_date)
-    if month.day != 1:
-        raise ValueError(f"A snapshot is dated on the first of its month, not {month}.")
-    return build_features(Datamart(spark, output_dir), [month])
+    return build_features(Datamart(spark, output_dir), [as_month(snapshot_date)])
+
+
+def rebuild_layer(
+    mart: Datamart,
+    layer: str,
+    start: date | str,
+    end: date | str,
+    *,
+    dpd: int | None = None,
+    mob: int | None = None,
+    months_per_job: int | None = None,
+) -> list[Step]:
+    """Build one of ``LAYERS`` from the stored layer below it, for the months that this one has."""
+
+    def stored(source: SnapshotStore) -> list[date]:
+        return list(source.snapshots(month_starts(start, end)))
+
+    def silver(feed: Feed) -> Step:
+        return build_silver(mart, feed, stored(mart.bronze(feed)), None, months_per_job)
+
+    if layer == "silver":
+        return run_concurrently(mart.spark, silver, ALL_FEEDS)
+    if layer == "features":
+        return [build_features(mart, stored(mart.silver(CLICKSTREAM)), None, months_per_job)]
+    if layer == "labels":
+        return [build_labels(mart, stored(mart.silver(LOANS)), dpd, mob, None, months_per_job)]
+    raise ValueError(f"The layer must be one of {', '.join(LAYERS)}, not {layer}.")
 
 
 def feature_backfill(
@@ -123,7 +222,7 @@ def feature_backfill(
     end: date | str,
     *,
     run_id: str | None = None,
-    multiline: bool = True,
+    months_per_job: int | None = None,
 ) -> BackfillReport:
     """Build bronze, silver and the feature store for the months from ``start`` through ``end``.
 
@@ -134,11 +233,11 @@ def feature_backfill(
     mart, months = Datamart(spark, output_dir), month_starts(start, end)
 
     def refine(feed: Feed) -> list[Step]:
-        return _refine(mart, feed, locations[feed.name], months, run_id, multiline)
+        return refine_feed(mart, feed, locations[feed.name], months, run_id, months_per_job)
 
     steps = [step for chain in run_concurrently(spark, refine, FEATURE_FEEDS) for step in chain]
     if due := _due(mart.feature_store, months, run_id, steps):
-        steps.append(build_features(mart, due, run_id))
+        steps.append(build_features(mart, due, run_id, months_per_job))
     return _report(mart.feature_store, steps)
 
 
@@ -149,37 +248,57 @@ def label_backfill(
     start: date | str,
     end: date | str,
     *,
-    dpd: int = BAD_DPD,
-    mob: int = LABEL_MOB,
+    dpd: int | None = None,
+    mob: int | None = None,
     run_id: str | None = None,
-    multiline: bool = True,
+    months_per_job: int | None = None,
 ) -> BackfillReport:
     """Build loan bronze, loan silver and the label store; restartable like the feature backfill."""
     mart, months = Datamart(spark, output_dir), month_starts(start, end)
-    steps = _refine(mart, LOANS, location, months, run_id, multiline)
+    definition = _label_definition(mart, months, dpd, mob)
+    steps = refine_feed(mart, LOANS, location, months, run_id, months_per_job)
     if due := _due(mart.label_store, months, run_id, steps):
-        steps.append(build_labels(mart, due, dpd, mob, run_id))
+        steps.append(build_labels(mart, due, *definition, run_id, months_per_job))
     return _report(mart.label_store, steps)
 
 
-def _refine(
+def refine_feed(
     mart: Datamart,
     feed: Feed,
     location: Location,
     months: Sequence[date],
-    run_id: str | None,
-    multiline: bool,
+    run_id: str | None = None,
+    months_per_job: int | None = None,
 ) -> list[Step]:
     """Take one feed through bronze and silver."""
     steps = []
     if due := _due(mart.bronze(feed), months, run_id, steps):
-        raw = read_feed(mart.spark, feed, location, multiline=multiline)
-        steps.append(land_feed(mart, feed, raw, due, run_id))
+        steps.append(land_files(mart, feed, location, due, run_id)[0])
     if due := _due(mart.silver(feed), months, run_id, steps):
-        steps.append(build_silver(mart, feed, due, run_id))
+        steps.append(build_silver(mart, feed, due, run_id, months_per_job))
     return steps
 
 
+def _label_definition(
+    mart: Datamart, months: Sequence[date], dpd: int | None, mob: int | None
+) -> LabelDefinition:
+    stored = mart.label_definition()
+    wanted = LabelDefinition(stored.dpd if dpd is None else dpd, stored.mob if mob is None else mob)
+    if wanted != stored:
+        notes = mart.label_store.snapshots().items()
+        if left := [str(m) for m, note in notes if note and note.rows and m not in months]:
+            raise ValueError(f"{', '.join(left)} would keep the labels of {stored}.")
+    return wanted
+
+
+def _replace_gold(
+    gold: SnapshotStore, rows: DataFrame, months: list[date], run_id: str | None
+) -> dict[date, int]:
+    saved = gold.replace(rows, months, run_id=run_id)
+    gold.mark_stale(months, False)
+    return saved
+
+
 def _due(
     store: SnapshotStore, months: Sequence[date], run_id: str | None, upstream: Sequence[Step]
 ) -> list[date]:
@@ -193,17 +312,15 @@ def _build(
     source: SnapshotStore,
     months: Sequence[date],
     write: Callable[[list[date]], dict[date, int]],
+    months_per_job: int | None,
 ) -> Step:
-    """Call ``write`` for each month that is large in ``source``, and once for all the others.
-
-    A large month is finished as soon as its own job is, so a stop loses only the months under way.
-    Small ones share a job, because starting one each would take longer than their rows do.
-    """
+    """Call ``write`` for the months in order, ``months_per_job`` at a time."""
+    if months_per_job is not None and months_per_job < 1:
+        raise ValueError("A job must have at least one month.")
     loaded = dict.fromkeys(months, 0) | source.row_counts(months)
-    small = [month for month, rows in loaded.items() if rows < LARGE_MONTH_ROWS]
-    parts = [[month] for month in loaded if month not in small] + ([small] if small else [])
-    written = run_concurrently(source.spark, write, parts)
-    saved = {month: rows for counts in written for month, rows in counts.items()}
+    months, size, saved = sorted(loaded), months_per_job or max(len(loaded), 1), {}
+    for first in range(0, len(months), size):
+        saved |= write(months[first : first + size])
     return _logged(Step(layer, table, loaded, saved))
 
 

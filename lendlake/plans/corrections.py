@@ -19,9 +19,9 @@ from lendlake.operators.versions import greatest_per_key, upsert
 from lendlake.plans.backfill import Step, build_features, build_labels, build_silver, land_feed
 from lendlake.plans.bronze import bronze_ingest
 from lendlake.plans.datamart import Datamart
-from lendlake.plans.gold import BAD_DPD, LABEL_MOB, gold_label_store
+from lendlake.plans.gold import gold_label_store
 from lendlake.plans.silver import to_silver
-from lendlake.runtime import materialize
+from lendlake.runtime import materialize, run_concurrently
 from lendlake.sources.feeds import ARRIVAL, LOAN_MONTH, LOANS, Feed
 from lendlake.sources.snapshots import months_of
 
@@ -58,52 +58,69 @@ def replace_deliveries(
     mart: Datamart, feed: Feed, delivery: DataFrame, months: Sequence[date]
 ) -> dict[date, int]:
     """Make landed rows the whole content of ``months`` in silver, even where there are none."""
-    return mart.silver(feed).replace(to_silver(feed, delivery), months)
+    _outdate_gold(mart, feed, months)
+    return mart.silver(feed).replace(to_silver(feed, mart.without_erased(delivery)), months)
 
 
 def merge_corrections(
-    mart: Datamart,
-    feed: Feed,
-    late: DataFrame,
-    keys: Sequence[str],
-    months: Sequence[date] = REPORTING_MONTHS,
+    mart: Datamart, feed: Feed, late: DataFrame, months: Sequence[date] = REPORTING_MONTHS
+) -> list[date]:
+    """Merge late records into silver and bring gold up to date. Returns the months that changed."""
+    touched = merge_into_silver(mart, feed, late, months)
+    refresh_gold(mart)
+    return touched
+
+
+def merge_into_silver(
+    mart: Datamart, feed: Feed, late: DataFrame, months: Sequence[date] = REPORTING_MONTHS
 ) -> list[date]:
     """Let the newest valid late record of each key replace its silver rows, or add it.
 
     Invalid records and records without a key replace nothing. Winners keep their arrival stamps in
     the store and compete again in later merges, so neither repeats nor the order of the merges
-    matter. Returns the months that were rewritten.
+    matter. Only months with a new winner are rewritten; they are returned, and are stale in gold.
     """
-    valid = to_silver(feed, bronze_ingest(late, months)).dropna(subset=list(keys))
-    winners = materialize(greatest_per_key(valid, keys, ARRIVAL))
+    store, landed = mart.silver(feed), mart.without_erased(bronze_ingest(late, months))
+    candidates = to_silver(feed, landed).dropna(subset=list(feed.key))
+    candidates = candidates.withColumn("_stored", F.lit(False))
+    if (earlier := store.marked_rows("record_id", months)) is not None:
+        candidates = union_all([candidates, earlier.withColumn("_stored", F.lit(True))])
+    winners = greatest_per_key(candidates, feed.key, [*ARRIVAL, "_stored"])
+    winners = materialize(winners.where("NOT _stored").drop("_stored"))
     touched = months_of(winners)
-    if not touched:
-        return []
-    store = mart.silver(feed)
-    stored = store.read(touched)
-    if "record_id" in stored.columns:
-        earlier = stored.where(F.col("record_id").isNotNull())
-        winners = greatest_per_key(union_all([winners, earlier]), keys, ARRIVAL)
-    store.replace(upsert(stored, winners, keys), touched)
+    _outdate_gold(mart, feed, touched)
+    store.rewrite(upsert(store.read(touched), winners, feed.key), touched)
     return touched
 
 
+def refresh_gold(mart: Datamart) -> list[Step]:
+    """Rebuild the months of both gold stores whose silver has changed, in this run or before."""
+    builds = {build_features: mart.feature_store, build_labels: mart.label_store}
+    due = {build: months for build, store in builds.items() if (months := store.stale_months())}
+    return run_concurrently(mart.spark, lambda build: build(mart, due[build]), due)
+
+
+def _outdate_gold(mart: Datamart, feed: Feed, months: Sequence[date]) -> None:
+    """Noted before silver changes, so that a stop in between cannot leave gold behind for good."""
+    gold = mart.gold(feed)
+    gold.mark_stale(gold.snapshots(months))
+
+
 def merge_loan_corrections(
-    mart: Datamart,
-    late: DataFrame,
-    dpd: int = BAD_DPD,
-    mob: int = LABEL_MOB,
-    months: Sequence[date] = REPORTING_MONTHS,
+    mart: Datamart, late: DataFrame, months: Sequence[date] = REPORTING_MONTHS
 ) -> list[date]:
-    """Merge late loan records into silver and relabel the months that changed.
+    """Merge late loan records and relabel the months that changed, keeping a trail of the changes.
 
     A label made from a late record carries its ``record_id``, and in ``previous_label`` the highest
-    label that its key had before that record was merged.
+    label that its key had before that record was merged. The store's definition stays.
     """
-    touched = merge_corrections(mart, LOANS, late, LOAN_MONTH, months)
+    mart.label_store.recover()
+    merged = merge_into_silver(mart, LOANS, late, months)
+    touched = sorted({*merged, *mart.label_store.stale_months()})
     if not touched:
         return []
-    labels = gold_label_store(mart.silver(LOANS).read(touched), dpd, mob, carry=["record_id"])
+    loans = with_correction_columns(mart.silver(LOANS).read(touched))
+    labels = gold_label_store(loans, *mart.label_definition(), carry=["record_id"])
     before = (
         with_correction_columns(mart.label_store.read(touched))
         .groupBy(*LOAN_MONTH)
@@ -119,7 +136,8 @@ def merge_loan_corrections(
     relabelled = skew_join(labels, before, LOAN_MONTH, "left").select(
         *labels.columns, previous.alias("previous_label")
     )
-    mart.label_store.replace(relabelled, touched)
+    mart.label_store.rewrite(relabelled, touched)
+    mart.label_store.mark_stale(touched, False)
     return touched
 
 

@@ -1,22 +1,44 @@
-"""Where each stored table of the datamart lives."""
+"""Where each stored table of the datamart lives, and what the datamart remembers about itself."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
 
-from lendlake.plans.gold import FEATURE_STORE_SCHEMA, LABEL_STORE_SCHEMA
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from lendlake.folders import Folder
+from lendlake.operators.bitmaps import without_keys
+from lendlake.operators.joins import skew_join
+from lendlake.plans.gold import BAD_DPD, FEATURE_STORE_SCHEMA, LABEL_MOB, LABEL_STORE_SCHEMA
 from lendlake.plans.quarantine import quarantine_schema
-from lendlake.plans.silver import CLEANING
-from lendlake.sources.feeds import ALL_FEEDS, Feed
+from lendlake.plans.silver import CLEANING, repaired_id
+from lendlake.runtime import materialize
+from lendlake.sources.feeds import ALL_FEEDS, CUSTOMER, LOANS, SNAPSHOT, Feed
+from lendlake.sources.literals import literal_table
 from lendlake.sources.snapshots import SnapshotStore
 
+ERASED = "erased_customers"
+_DEFINITION_NOTE = "gold/label_store/_DEFINITION"
+_EDITION = "edition"
+_CURRENT = f"{_EDITION}=current"
+
+
+class LabelDefinition(NamedTuple):
+    dpd: int = BAD_DPD
+    mob: int = LABEL_MOB
+
 
 class Datamart:
-    """The stores under one root folder. Only bronze holds names and social security numbers."""
+    """The stores under one root folder.
+
+    Only bronze and the broken lines beside it hold names and social security numbers.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._folder = Folder(spark, self.root)
 
     def bronze(self, feed: Feed) -> SnapshotStore:
         return self.store(f"bronze/{feed.name}", feed.bronze_schema, "csv")
@@ -35,6 +57,10 @@ class Datamart:
     def label_store(self) -> SnapshotStore:
         return self.store("gold/label_store", LABEL_STORE_SCHEMA)
 
+    def gold(self, feed: Feed) -> SnapshotStore:
+        """The store that is built from a feed's silver."""
+        return self.label_store if feed == LOANS else self.feature_store
+
     def refined(self) -> dict[str, SnapshotStore]:
         """Every silver and gold store, by name."""
         return {
@@ -43,11 +69,89 @@ class Datamart:
             "gold_label_store": self.label_store,
         }
 
+    def monthly_stores(self) -> list[SnapshotStore]:
+        """Every table of a layer that is split by month, whichever job has made it."""
+        return [
+            self.store(name, f"{SNAPSHOT} date", "csv" if layer == "bronze" else "parquet")
+            for layer in ("bronze", "quarantine", "silver", "gold")
+            for name in (f"{layer}/{table}" for table in self._folder.names(layer))
+            if any(part.startswith(f"{SNAPSHOT}=") for part in self._folder.names(name))
+        ]
+
     def store(self, name: str, schema: str, fmt: str = "parquet") -> SnapshotStore:
         return SnapshotStore(self.spark, f"{self.root}/{name}", schema, fmt)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a Parquet table that is not split by month, and return it as read back."""
-        path = f"{self.root}/{name}"
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        """Replace a Parquet table that is not split by month, and return it as read back.
+
+        The table is one partition, which Spark writes aside and moves in only once it is whole.
+        """
+        path, written = f"{self.root}/{name}", Observation()
+        edition = rows.observe(written, F.count("*").alias("rows"))
+        self._replace_partitions(edition.withColumn(_EDITION, F.lit("current")), path, _EDITION)
+        if not written.get["rows"]:
+            nothing = literal_table(self.spark, [], rows.schema)
+            nothing.write.mode("overwrite").parquet(f"{path}/{_CURRENT}")
+        return self.spark.read.schema(rows.schema).parquet(f"{path}/{_CURRENT}")
+
+    def published(self) -> dict[str, DataFrame]:
+        """The tables that :meth:`publish` has put in gold, by name."""
+        names = [f"gold/{table}" for table in self._folder.names("gold")]
+        return {
+            name: self.spark.read.parquet(f"{self.root}/{name}/{_CURRENT}")
+            for name in names
+            if self._folder.exists(f"{name}/{_CURRENT}")
+        }
+
+    def label_definition(self) -> LabelDefinition:
+        """The definition that the label store was built with; the standard one before that."""
+        return LabelDefinition(**self._folder.read_note(_DEFINITION_NOTE) or {})
+
+    def record_label_definition(self, definition: LabelDefinition) -> None:
+        if definition != self.label_definition():
+            self._folder.write_note(_DEFINITION_NOTE, definition._asdict())
+
+    def set_aside(self, feed: Feed, lines: DataFrame) -> None:
+        """Keep each unreadable ``line`` for repair, in place of those that its ``file`` had before.
+
+        The text is withheld if it names an erased customer.
+        """
+        lines = lines.select("file", "line")
+        if self._folder.exists(ERASED):
+            cells = lines.withColumn("cell", F.explode(F.array_distinct(F.split("line", '[,"]'))))
+            ids = cells.select("line", repaired_id(F.col("cell")).alias(CUSTOMER))
+            naming = skew_join(ids, self.erased(), [CUSTOMER]).select("line").distinct()
+            lines = skew_join(lines, naming.withColumn("erased", F.lit(True)), ["line"], "left")
+            lines = lines.selectExpr("file", "IF(erased, NULL, line) AS line")
+        by_file = lines.withColumn("delivery", F.md5("file")).hint("rebalance", "delivery")
+        self._replace_partitions(by_file, f"{self.root}/broken_lines/{feed.name}", "delivery")
+
+    def broken_lines(self, feed: Feed) -> DataFrame:
+        schema = "file string, line string"
+        return self._table(f"broken_lines/{feed.name}", schema).select("file", "line")
+
+    def erased(self) -> DataFrame:
+        """The repaired id of every customer who was ever erased."""
+        return self._table(ERASED, f"{CUSTOMER} string").distinct()
+
+    def record_erased(self, ids: DataFrame) -> None:
+        new = materialize(ids.dropna().subtract(self.erased()))
+        if not new.isEmpty():
+            new.write.mode("append").parquet(f"{self.root}/{ERASED}")
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """Raw or cleaned ``rows`` but for those of erased customers."""
+        if CUSTOMER not in rows.columns or not self._folder.exists(ERASED):
+            return rows
+        repaired = rows.withColumn("_id", repaired_id(F.col(CUSTOMER)))
+        return without_keys(repaired, self.erased().toDF("_id"), ["_id"]).drop("_id")
+
+    def _table(self, name: str, schema: str) -> DataFrame:
+        if not self._folder.exists(name):
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+
+    @staticmethod
+    def _replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(partition).parquet(path)

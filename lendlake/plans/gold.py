@@ -11,6 +11,7 @@ from lendlake.functions.flags import threshold_flag
 from lendlake.operators.joins import spine_left_join
 from lendlake.plans.silver import CLEANING, feature_columns
 from lendlake.sources.feeds import (
+    ARRIVAL,
     ATTRIBUTES,
     CLICKSTREAM,
     CUSTOMER,
@@ -44,10 +45,11 @@ def gold_feature_store(
     """Every silver clickstream row, widened with the finances and profile of the same month.
 
     Nothing is filled in or carried forward: without a match, all of that side's columns are null.
-    A customer-month that a side repeats gives one row per repeat.
+    A customer-month that a side repeats gives one row per repeat. The stamps that merged
+    corrections carry in silver are left behind.
     """
-    sides = {FINANCIALS.name: financials, ATTRIBUTES.name: attributes}
-    return spine_left_join(clickstream, sides, CUSTOMER_MONTH)
+    sides = {FINANCIALS.name: financials.drop(*ARRIVAL), ATTRIBUTES.name: attributes.drop(*ARRIVAL)}
+    return spine_left_join(clickstream.drop(*ARRIVAL), sides, CUSTOMER_MONTH)
 
 
 def delinquent(dpd: int = BAD_DPD) -> Column:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
+from lendlake.months import month_starts
+from lendlake.plans.backfill import feature_backfill, label_backfill
 from lendlake.plans.datamart import Datamart
 from lendlake.plans.layers import Layers
 from lendlake.runtime import output_folder, run_concurrently
-from lendlake.sources.feeds import Feed
+from lendlake.sources.feeds import FEATURE_FEEDS, LOANS, Feed
 
 
 def open_job(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Layers, Datamart]:
@@ -18,9 +21,31 @@ def open_job(spark: SparkSession, data_dir: str, output_dir: str | None) -> tupl
 
 
 def store_silver(layers: Layers, mart: Datamart, feeds: Sequence[Feed]) -> None:
-    """Fill silver straight from the input tables, for jobs that have no use for bronze."""
+    """Fill the months that silver lacks straight from the input tables, without bronze.
+
+    A month that is stored already may hold corrections, and is never touched.
+    """
 
     def store(feed: Feed) -> None:
-        mart.silver(feed).replace(layers.silver(feed), layers.months)
+        silver = mart.silver(feed)
+        silver.recover()
+        stored = silver.snapshots(layers.months)
+        if missing := [month for month in layers.months if not stored.get(month)]:
+            silver.replace(mart.without_erased(layers.whole_silver(feed)), missing)
 
     run_concurrently(mart.spark, store, feeds)
+
+
+def load_datamart(layers: Layers, mart: Datamart, end: date | None = None) -> None:
+    """Backfill features and labels from the start of the period, unless that was done before."""
+    start, end = layers.period.start, end or layers.period.end
+    features = {feed.name: layers.location(feed) for feed in FEATURE_FEEDS}
+    runs = {feature_backfill: features, label_backfill: layers.location(LOANS)}
+    stores = {feature_backfill: mart.feature_store, label_backfill: mart.label_store}
+
+    def load(backfill) -> None:
+        stored = stores[backfill].snapshots()
+        if not all(stored.get(month) for month in month_starts(start, end)):
+            backfill(mart.spark, runs[backfill], mart.root, start, end, run_id="first-load")
+
+    run_concurrently(mart.spark, load, runs)

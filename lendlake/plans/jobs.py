@@ -12,23 +12,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.months import month_starts, shift_month
 from lendlake.operators.ranking import preview
-from lendlake.plans import accounting, backfill, corrections, gold
+from lendlake.operators.rows import union_all
+from lendlake.plans import accounting, backfill, closing, corrections, gold
 from lendlake.plans.accounting import ROWS, ROWS_WITH_FINANCIALS
 from lendlake.plans.bronze import bronze_ingest, landing_account
 from lendlake.plans.datamart import Datamart
-from lendlake.plans.job_support import open_job, store_silver
+from lendlake.plans.job_support import load_datamart, open_job, store_silver
 from lendlake.plans.layers import Layers
 from lendlake.plans.quarantine import rejected_rows
 from lendlake.plans.silver import CLEANING
 from lendlake.runtime import materialize, run_concurrently
-from lendlake.sources.csv_files import read_feed
 from lendlake.sources.feeds import (
     ALL_FEEDS,
     ATTRIBUTES,
     CLICKSTREAM,
     CUSTOMER,
-    CUSTOMER_MONTH,
     FEATURE_FEEDS,
     FINANCIALS,
     LOANS,
@@ -131,10 +131,13 @@ def gold_label_store(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    dpd: int = gold.BAD_DPD,
-    mob: int = gold.LABEL_MOB,
+    dpd: int | None = None,
+    mob: int | None = None,
 ) -> DataFrame:
-    """Label each loan by whether it is ``dpd`` or more days past due at ``mob`` months on book."""
+    """Label each loan by whether it is ``dpd`` or more days past due at ``mob`` months on book.
+
+    Both default to the store's own definition, which is 30 and 6 for a new one.
+    """
     layers, mart = open_job(spark, data_dir, output_dir)
     store_silver(layers, mart, [LOANS])
     backfill.build_labels(mart, layers.months, dpd, mob)
@@ -225,7 +228,7 @@ def financials_upsert(
     layers, mart = open_job(spark, data_dir, output_dir)
     store_silver(layers, mart, [FINANCIALS])
     late = layers.late(FINANCIALS)
-    corrections.merge_corrections(mart, FINANCIALS, late, CUSTOMER_MONTH, layers.months)
+    corrections.merge_corrections(mart, FINANCIALS, late, layers.months)
     merged = corrections.with_correction_columns(mart.silver(FINANCIALS).read())
     return merged.select(*CLEANING[FINANCIALS].types, "record_id")
 
@@ -236,7 +239,7 @@ def label_store_merge(
     """The label store after merging late loan records, showing which labels they changed."""
     layers, mart = open_job(spark, data_dir, output_dir)
     store_silver(layers, mart, [LOANS])
-    backfill.build_labels(mart, layers.months)
+    backfill.build_labels(mart, sorted(set(layers.months) - set(mart.label_store.snapshots())))
     corrections.merge_loan_corrections(mart, layers.late(LOANS), months=layers.months)
     return corrections.with_correction_columns(mart.label_store.read()).select(
         "loan_id",
@@ -250,6 +253,22 @@ def label_store_merge(
     )
 
 
+def datamart_month_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Backfill all but the last two months, close those two, and count the stores after each."""
+    layers, mart = open_job(spark, data_dir, output_dir)
+    load_datamart(layers, mart, shift_month(layers.period.end, -2))
+    locations = {feed.name: layers.location(feed) for feed in ALL_FEEDS}
+    late = {feed: layers.late(feed) for feed in (FINANCIALS, LOANS)}
+    reports = []
+    for month in layers.months[-2:]:
+        closing.close_month(mart, locations, late, month)
+        counts = accounting.corrected_counts(mart, month_starts(layers.period.start, month))
+        reports.append(materialize(counts.select(F.lit(month).alias("close_month"), "*")))
+    return union_all(reports)
+
+
 def _backfill_features(layers: Layers, mart: Datamart) -> None:
     locations = {feed.name: layers.location(feed) for feed in FEATURE_FEEDS}
     period = layers.period
@@ -258,9 +277,7 @@ def _backfill_features(layers: Layers, mart: Datamart) -> None:
 
 def _land(layers: Layers, mart: Datamart, feed: Feed) -> DataFrame:
     """Land a feed with all the columns that it has, and return the whole feed."""
-    raw = read_feed(mart.spark, feed, layers.location(feed))
-    backfill.land_feed(mart, feed, raw, layers.months)
-    return raw
+    return backfill.land_files(mart, feed, layers.location(feed), layers.months)[1]
 
 
 def _through_silver(layers: Layers, mart: Datamart, feed: Feed) -> DataFrame:

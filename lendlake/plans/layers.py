@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.months import Period
+from lendlake.operators.rows import union_all
 from lendlake.plans.bronze import bronze_ingest
 from lendlake.plans.datamart import Datamart
-from lendlake.plans.gold import gold_feature_store
-from lendlake.plans.silver import to_silver
-from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, Feed
+from lendlake.plans.gold import FEATURE_STORE_SCHEMA, gold_feature_store
+from lendlake.plans.silver import CLEANING, to_silver
+from lendlake.sources.csv_files import read_feed
+from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, UPLOAD_BATCH, Feed
+from lendlake.sources.snapshots import SnapshotStore
 from lendlake.sources.tables import InputTables
+from lendlake.streaming.sinks import AppendTable
+
+# Where the streams that keep tables of their own put them in a datamart.
+STREAMED_SILVER = {FINANCIALS: "streams/silver_financials/silver"}
+STREAMED_FEATURES = "streams/gold_features/gold"
 
 
 class Layers(InputTables):
@@ -18,7 +26,7 @@ class Layers(InputTables):
 
     If ``folder`` holds input tables, these are lazy views with the rows that a backfill would
     store. If it is the root of a datamart instead, they are the stored tables, so that a report
-    need not clean the feeds again.
+    need not clean the feeds again. Months that only a stream has stored there count too.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -26,20 +34,35 @@ class Layers(InputTables):
         self.period = Period.of(spark)
         self.months = self.period.months
         has_feeds = any(name.startswith("raw_") for name in self._names)
-        is_datamart = "silver" in self._names and not has_feeds
-        self._stored = Datamart(spark, folder) if is_datamart else None
+        is_datamart = not has_feeds and not {"silver", "streams"}.isdisjoint(self._names)
+        self.stored = Datamart(spark, folder) if is_datamart else None
 
     def bronze(self, feed: Feed) -> DataFrame:
-        if self._stored:
-            return self._stored.bronze(feed).read(self.months)
+        if self.stored:
+            return self.stored.bronze(feed).read(self.months).drop(UPLOAD_BATCH)
         return bronze_ingest(self.raw(feed), self.months)
 
     def silver(self, feed: Feed) -> DataFrame:
-        if self._stored:
-            return self._stored.silver(feed).read(self.months)
+        if self.stored:
+            streamed = STREAMED_SILVER.get(feed)
+            return self._read(self.stored.silver(feed), streamed, CLEANING[feed].schema)
         return to_silver(feed, self.bronze(feed))
 
+    def whole_silver(self, feed: Feed) -> DataFrame:
+        """Like :meth:`silver`, with the columns that the feed really has, as a backfill stores."""
+        if self.stored:
+            return self.silver(feed)
+        raw = read_feed(self.spark, feed, self.location(feed))
+        return to_silver(feed, bronze_ingest(raw, self.months))
+
     def feature_store(self) -> DataFrame:
-        if self._stored:
-            return self._stored.feature_store.read(self.months)
+        if self.stored:
+            return self._read(self.stored.feature_store, STREAMED_FEATURES, FEATURE_STORE_SCHEMA)
         return gold_feature_store(*map(self.silver, (CLICKSTREAM, FINANCIALS, ATTRIBUTES)))
+
+    def _read(self, store: SnapshotStore, streamed: str | None, schema: str) -> DataFrame:
+        rows = store.read(self.months)
+        if not streamed or "streams" not in self._names:
+            return rows
+        table = AppendTable(self.spark, f"{self.stored.root}/{streamed}", schema, by_month=True)
+        return union_all([rows, table.read(set(self.months) - set(store.snapshots()))])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.parsing import lenient_float, parse_date
 from lendlake.operators.ranking import interpolated_quantiles
 from lendlake.operators.rows import cells, quoted, union_tagged
-from lendlake.runtime import materialize
+from lendlake.runtime import materialize, scratch_table
 from lendlake.sources.feeds import SNAPSHOT
 from lendlake.sources.literals import literal_table
 from lendlake.sources.snapshots import in_months
@@ -84,20 +84,22 @@ def show_samples(tables: Tables, rows: int = 5) -> None:
 def profile_tables(tables: Tables) -> DataFrame:
     """Everything known about each column in one row, from a single scan of the tables.
 
-    The numeric figures are null for a text column, and the text figures for a numeric one.
+    The numeric figures are null for a text column, and the text figures for a numeric one. The
+    counted values include names and the like, so their files are removed before this returns.
     """
-    counts = materialize(value_frequencies(tables))
     filled = blank_to_null(F.col("value")).isNotNull()
-    measured = counts.groupBy(*COLUMN).agg(
-        F.sum("frequency").alias("row_count"),
-        F.max(_kind_rank(F.col("value"))).alias("kind"),
-        F.sum(F.when(filled, 0).otherwise(F.col("frequency"))).alias("blank_cells"),
-    )
-    return (
-        _with_layout(measured, tables)
-        .join(_numeric_figures(counts).drop("value_count"), list(COLUMN), "left")
-        .join(_text_figures(counts).drop("value_count"), list(COLUMN), "left")
-    )
+    with scratch_table(value_frequencies(tables)) as counts:
+        measured = counts.groupBy(*COLUMN).agg(
+            F.sum("frequency").alias("row_count"),
+            F.max(_kind_rank(F.col("value"))).alias("kind"),
+            F.sum(F.when(filled, 0).otherwise(F.col("frequency"))).alias("blank_cells"),
+        )
+        profile = (
+            _with_layout(measured, tables)
+            .join(_numeric_figures(counts).drop("value_count"), list(COLUMN), "left")
+            .join(_text_figures(counts).drop("value_count"), list(COLUMN), "left")
+        )
+        return literal_table(profile.sparkSession, profile.collect(), profile.schema)
 
 
 def column_profile(tables: Tables) -> DataFrame:
@@ -120,7 +122,7 @@ def column_profile(tables: Tables) -> DataFrame:
 
 def describe_numeric(tables: Tables) -> DataFrame:
     """Exact count, mean, sample deviation, extremes and quartiles of the numeric columns."""
-    return _numeric_figures(materialize(value_frequencies(_without_evident_text(tables))))
+    return _numeric_figures(value_frequencies(_without_evident_text(tables)))
 
 
 def describe_text(tables: Tables) -> DataFrame:
@@ -208,11 +210,11 @@ def _with_layout(measured: DataFrame, tables: Tables) -> DataFrame:
 def _numeric_figures(frequencies: DataFrame) -> DataFrame:
     """Moments are taken around the median, so large values with a small spread stay precise.
 
-    What is broadcast has one row per column.
+    Each distinct text is parsed once, and only numbers are stored. What is broadcast has one row
+    per column.
     """
-    numbers = frequencies.where(blank_to_null(F.col("value")).isNotNull()).withColumn(
-        "value", lenient_float(F.col("value"))
-    )
+    filled = frequencies.where(blank_to_null(F.col("value")).isNotNull())
+    numbers = materialize(filled.withColumn("value", lenient_float(F.col("value"))))
     spoiled = numbers.where(F.col("value").isNull()).select(*COLUMN).distinct()
     numbers = numbers.join(F.broadcast(spoiled), list(COLUMN), "left_anti")
     quartiles = interpolated_quantiles(numbers, COLUMN, QUARTILES)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.flags import pattern_flag, range_flag
@@ -12,36 +14,90 @@ from lendlake.operators.rows import quoted
 from lendlake.plans.silver import OLDEST_AGE, YOUNGEST_AGE
 from lendlake.profiling.columns import blank_to_null
 from lendlake.sources.feeds import SNAPSHOT
+from lendlake.uploads.parsing import data_lines
 
 # A social security number: three, two and four digits.
 SSN_PATTERN = r"\d{3}-\d{2}-\d{4}"
 
+_FLAGS = {
+    "age": lambda age: range_flag(age, YOUNGEST_AGE, OLDEST_AGE),
+    "ssn": lambda ssn: pattern_flag(ssn, SSN_PATTERN),
+}
+
 
 def validity_flags(attributes: DataFrame) -> DataFrame:
     """Add ``is_age_valid`` and ``is_ssn_valid``, after turning blanks into nulls.
 
-    The audit is stricter about ages than silver, on purpose. It stops reading at an underscore and
-    keeps fractions, so ``2_5``, ``_25`` and ``99.5`` are flagged although silver accepts them.
+    The table may have any columns, in any case; a flag is null if its column is absent. The audit
+    is stricter about ages than silver, on purpose. It stops reading at an underscore and keeps
+    fractions, so ``2_5``, ``_25`` and ``99.5`` are flagged although silver accepts them.
     """
     values = {name: blank_to_null(F.col(quoted(name))) for name in attributes.columns}
-    values["age"] = lenient_float(truncate_at(F.col("age"), "_"))
-    values[SNAPSHOT] = parse_date(F.col(SNAPSHOT))
-    return attributes.withColumns(values).withColumns(
-        {
-            "is_age_valid": range_flag(F.col("age"), YOUNGEST_AGE, OLDEST_AGE),
-            "is_ssn_valid": pattern_flag(F.col("ssn"), SSN_PATTERN),
-        }
-    )
+    names = {name.lower(): name for name in attributes.columns}
+    for name, read in (("age", _age), (SNAPSHOT, parse_date)):
+        if name in names:
+            values[names[name]] = read(F.col(name))
+    flags = {
+        f"is_{name}_valid": flag(F.col(name)) if name in names else F.lit(None).cast("boolean")
+        for name, flag in _FLAGS.items()
+    }
+    return attributes.withColumns(values).withColumns(flags)
 
 
 def validity_tally(flagged: DataFrame) -> DataFrame:
     """One row of totals. A blank SSN is neither valid nor invalid, and makes two null cells."""
-    filled = " + ".join(f"count({quoted(name)})" for name in flagged.columns)
-    return flagged.selectExpr(
-        "count(*) AS row_count",
-        "count_if(is_age_valid) AS age_valid",
-        "count_if(NOT is_age_valid) AS age_invalid",
-        "count_if(is_ssn_valid) AS ssn_valid",
-        "count_if(NOT is_ssn_valid) AS ssn_invalid",
-        f"count(*) * {len(flagged.columns)} - ({filled}) AS null_cells",
+    audited = {name.lower() for name in flagged.columns} & set(_FLAGS)
+    idle = [f"is_{name}_valid" for name in _FLAGS if name not in audited]
+    filled = [f"count({quoted(name)})" for name in flagged.columns if name not in idle]
+    return flagged.select(
+        F.count("*").alias("row_count"),
+        *[
+            F.when(F.lit(name in audited), count).alias(label)
+            for name in _FLAGS
+            for label, count in _verdict_counts(name, F.col(f"is_{name}_valid")).items()
+        ],
+        F.expr(f"count(*) * {len(filled)} - ({' + '.join(filled) or 0}) AS null_cells"),
+    )
+
+
+def upload_validity(uploads: DataFrame) -> DataFrame:
+    """The totals of :func:`validity_tally` for each uploaded file, over that file's own columns."""
+
+    def place(name: str) -> Column:
+        return F.array_position("header", name).cast("int")
+
+    def cell(name: str) -> Column:
+        return blank_to_null(F.get("fields", place(name) - 1))
+
+    def lost(name: str, read: Callable[[Column], Column]) -> Column:
+        return (cell(name).isNotNull() & read(cell(name)).isNull()).cast("int")
+
+    own_cells = F.slice("fields", 1, F.size("header"))
+    filled = F.size(F.filter(own_cells, lambda text: blank_to_null(text).isNotNull()))
+    unflagged = ((place("ssn") > 0) & cell("ssn").isNull()).cast("int")
+    nulls = F.size("header") - filled + lost("age", _age) + lost(SNAPSHOT, parse_date) + unflagged
+    audited = F.col("is_data") & F.col("fields").isNotNull()
+    verdicts = {"age": _FLAGS["age"](_age(cell("age"))), "ssn": _FLAGS["ssn"](cell("ssn"))}
+    return (
+        data_lines(uploads)
+        .groupBy("file_id")
+        .agg(
+            F.count_if(audited).alias("row_count"),
+            F.count_if(F.col("fields").isNull()).alias("broken_lines"),
+            F.max(F.size("header")).alias("column_count"),
+            *[
+                F.when(F.max(place(name)) > 0, count).alias(label)
+                for name, verdict in verdicts.items()
+                for label, count in _verdict_counts(name, F.when(audited, verdict)).items()
+            ],
+            F.sum(F.when(audited, nulls).otherwise(0)).alias("null_cells"),
+        )
     )
+
+
+def _age(text: Column) -> Column:
+    return lenient_float(truncate_at(text, "_"))
+
+
+def _verdict_counts(name: str, flag: Column) -> dict[str, Column]:
+    return {f"{name}_valid": F.count_if(flag), f"{name}_invalid": F.count_if(~flag)}

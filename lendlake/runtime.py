@@ -5,8 +5,9 @@ from __future__ import annotations
 import gc
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage.")
-        folder = tempfile.mkdtemp(prefix="lendlake-")
+        folder = _temporary(spark, tempfile.gettempdir()).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -38,11 +39,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """``output_dir``, or else a new folder in the shared one, kept until the application ends."""
-    if output_dir is not None:
-        return output_dir
-    scratch = Folder(spark, f"{shared_folder(spark)}/lendlake-{uuid.uuid4().hex}")
-    scratch.create_temporary()
-    return scratch.path
+    return _temporary(spark, shared_folder(spark)).path if output_dir is None else output_dir
+
+
+@contextmanager
+def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` once, into files that are removed when the block ends, however it ends."""
+    spark = df.sparkSession
+    folder = _temporary(spark, shared_folder(spark))
+    try:
+        df.write.parquet(f"{folder.path}/table")
+        yield spark.read.schema(df.schema).parquet(f"{folder.path}/table")
+    finally:
+        folder.remove_temporary()
+
+
+def _temporary(spark: SparkSession, parent: str) -> Folder:
+    folder = Folder(spark, f"{parent}/lendlake-{uuid.uuid4().hex}")
+    folder.create_temporary()
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -54,17 +69,12 @@ def materialize(df: DataFrame) -> DataFrame:
 def release_finished_steps(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of DataFrames that nothing refers to any more.
 
-    It notices them only in a garbage collection, which a loop that merely submits jobs never causes.
+    It notices them only in a garbage collection, which merely submitting jobs seldom causes.
     """
     gc.collect()
     spark._jvm.System.gc()
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that Spark's optimiser expects ``df`` to have, without running anything."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def run_concurrently(spark: SparkSession, work: Callable[..., T], items: Iterable) -> list[T]:
     """Call ``work`` on every item at once, so that one job's tail overlaps with the next job.
 

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lendlake.operators.rows import quoted, union_all
+from lendlake.functions.text import empty_to_null
+from lendlake.operators.rows import keep_where, quoted, union_all
+from lendlake.sources.csv_lines import file_lines, irregular_files, is_broken, split_fields
 from lendlake.sources.feeds import Feed
 from lendlake.sources.literals import literal_table
 
+# Takes the ``file`` and ``line`` of the lines that cannot be read.
+SetAside = Callable[[DataFrame], None]
 Location = str | os.PathLike | Sequence[str | os.PathLike]
 
 # RFC 4180: quotes are doubled, backslashes are ordinary, and padding is part of the value. Left
@@ -28,25 +34,62 @@ _DIALECT = {
 STORED_CSV = {**_DIALECT, "multiLine": "true", "lineSep": "\n", "emptyValue": ""}
 
 
+class BrokenLinesError(ValueError):
+    """A CSV file has a stray quote, and the caller has no place for the lines that it spoils."""
+
+
 def csv_scan(
-    spark: SparkSession, path: str, *, infer: bool = False, multiline: bool = True
+    spark: SparkSession, path: str, *, infer: bool = False, set_aside: SetAside | None = None
 ) -> DataFrame:
     """Read a headered CSV file, or a folder of files that share a header.
 
     Empty fields are null. Columns are text unless ``infer`` is set, which costs an extra pass.
     A file whose header differs from the others fails the read rather than shifting its columns.
 
-    Files whose values may hold line breaks cannot be split between tasks. For a feed that comes as
-    one very large file without such values, turn ``multiline`` off.
+    The quotes are checked first, in parallel. A file is split between tasks unless it has a line
+    break inside a quoted value. A file with a stray quote is read line by line, so the quote costs
+    its own line: such lines go to ``set_aside``, and without it the scan fails.
+    """
+    lines = file_lines(spark, path)
+    spanning, damaged = irregular_files(lines)
+    if damaged and not set_aside:
+        raise BrokenLinesError(f"{damaged[0]} has a stray quote; land it to see the lines.")
+
+    def parsed(multiline: bool) -> DataFrame:
+        options = {"multiLine": multiline, "inferSchema": infer, "enforceSchema": False}
+        return spark.read.options(**_DIALECT, **options).csv(path)
+
+    if not spanning and not damaged:
+        return parsed(False)
+    file, parts = F.col("_metadata.file_path"), []
+    if len(lines.inputFiles()) > len(spanning) + len(damaged):
+        parts.append(parsed(False).where(~file.isin(spanning + damaged)))
+    if spanning:
+        parts.append(parsed(True).where(file.isin(spanning)))
+    if damaged:
+        lines = lines.where(F.col("file").isin(damaged) & (F.col("line") != ""))
+        parts.append(_unbroken_rows(lines, parsed(False).columns))
+        set_aside(lines.where(is_broken(F.col("line"))).select("file", "line"))
+    return union_all(parts)
+
+
+def csv_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """Headered CSV files as they appear, each read by one task.
+
+    A file whose header is not ``schema`` stops the stream, and so does one in which a stray quote
+    has drawn later records into a value.
     """
-    options = {"multiLine": multiline, "inferSchema": infer, "enforceSchema": False}
-    return spark.read.options(**_DIALECT, **options).csv(path)
+    options = {"multiLine": True, "enforceSchema": False, **options}
+    rows = spark.readStream.schema(schema).options(**_DIALECT, **options).csv(path)
+    *others, last = map(F.col, StructType.fromDDL(schema).names)
 
+    def holds_record(cell: Column) -> Column:
+        return cell.rlike(rf"\n(?:[^,\n]*+,){{{len(others)}}}")
 
-def csv_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Headered CSV files as they appear. One whose header is not ``schema`` stops the stream."""
-    options = {"multiLine": True, "enforceSchema": False}
-    return spark.readStream.schema(schema).options(**_DIALECT, **options).csv(path)
+    # The value that swallows the records is the last that its row has.
+    swallowed = holds_record(F.coalesce(last, *reversed(others)))
+    message = F.concat(F.col("_metadata.file_path"), F.lit(" has a stray quote."))
+    return rows.where(F.when(swallowed, F.raise_error(message)).isNull())
 
 
 def csv_export(df: DataFrame, path: str) -> str:
@@ -56,7 +99,7 @@ def csv_export(df: DataFrame, path: str) -> str:
 
 
 def read_feed(
-    spark: SparkSession, feed: Feed, location: Location, *, multiline: bool = True
+    spark: SparkSession, feed: Feed, location: Location, *, set_aside: SetAside | None = None
 ) -> DataFrame:
     """All rows of a feed as text, from one location or from several with differing columns.
 
@@ -67,11 +110,26 @@ def read_feed(
     parts = []
     for path in map(os.fspath, paths):
         is_parquet = path.rstrip("/").endswith(".parquet")
-        df = spark.read.parquet(path) if is_parquet else csv_scan(spark, path, multiline=multiline)
+        df = spark.read.parquet(path) if is_parquet else csv_scan(spark, path, set_aside=set_aside)
         parts.append(_as_feed_text(df, feed))
     return union_all(parts)
 
 
+def _unbroken_rows(lines: DataFrame, names: list[str]) -> DataFrame:
+    """The records among the lines of damaged files, whose header must be ``names``."""
+    starts = lines.where("block = 0").withColumn("place", F.monotonically_increasing_id())
+    headers = starts.groupBy("file").agg(F.min_by("line", "place").alias("line"))
+    headers = headers.select("file", "line", split_fields(F.col("line")).alias("fields")).collect()
+    for header in headers:
+        if [name.lower() for name in header.fields or []] != [name.lower() for name in names]:
+            raise BrokenLinesError(f"The header of {header.file} is broken, repeats or differs.")
+    records = lines.where(~F.col("line").isin(sorted({header.line for header in headers})))
+    records = records.select(split_fields(F.col("line")).alias("fields"))
+    return keep_where(records, F.col("fields").isNotNull()).select(
+        *[empty_to_null(F.get("fields", index)).alias(name) for index, name in enumerate(names)]
+    )
+
+
 def _as_feed_text(df: DataFrame, feed: Feed) -> DataFrame:
     if not df.columns:
         return literal_table(df.sparkSession, [], feed.raw_schema)

@@ -12,6 +12,9 @@ LOAN_MONTH = ("loan_id", SNAPSHOT)
 # Stamped on a record that comes after its month was processed; the later stamp wins.
 ARRIVAL = ("received_at", "record_id")
 
+# In bronze, the stream batch that brought a row; null for a row of the feed itself.
+UPLOAD_BATCH = "upload_batch"
+
 WEB_FEATURES = tuple(f"fe_{number}" for number in range(1, 21))
 
 
@@ -22,6 +25,11 @@ class Feed:
     name: str
     columns: tuple[str, ...]
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        """What a late record has in common with the rows that it corrects."""
+        return LOAN_MONTH if "loan_id" in self.columns else CUSTOMER_MONTH
+
     @property
     def raw_schema(self) -> str:
         return ", ".join(f"{column} string" for column in self.columns)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from json import loads
@@ -21,6 +21,8 @@ from lendlake.sources.feeds import SNAPSHOT
 from lendlake.sources.literals import literal_table
 
 FINISHED_NOTE = "_FINISHED"
+_REWRITE_NOTE = "_REWRITING"
+_STALE_NOTE = "_STALE"
 
 
 class UnfinishedSnapshotError(RuntimeError):
@@ -35,6 +37,10 @@ class Snapshot:
     schema: str
     run_id: str | None
 
+    @property
+    def columns(self) -> list[str]:
+        return [field["name"] for field in loads(self.schema)["fields"]]
+
 
 def in_months(months: Iterable[date]) -> Column:
     """Whether ``snapshot_date``, a date, is one of ``months``."""
@@ -102,6 +108,48 @@ class SnapshotStore:
         self._folder.write_notes({_note_name(m): asdict(note) for m, note in finished.items()})
         return counts
 
+    def rewrite(
+        self, rows: DataFrame, months: Sequence[date], run_id: str | None = None
+    ) -> dict[date, int]:
+        """Like :meth:`replace`, for ``rows`` that come from those very months.
+
+        They cannot be made again after a stop, so :meth:`recover` is told how to finish them.
+        """
+        if not months:
+            return {}
+        note = {"months": list(map(str, months)), "schema": rows.schema.toNullable().json()}
+        self._folder.write_note(_REWRITE_NOTE, note)
+        counts = self.replace(rows, months, run_id=run_id)
+        self._folder.write_note(_REWRITE_NOTE, {})
+        return counts
+
+    def recover(self) -> None:
+        """Finish the months whose rewritten files had moved in, without their note, at a stop."""
+        if note := self._folder.read_note(_REWRITE_NOTE):
+            for month, snapshot in self.snapshots(note["months"]).items():
+                if snapshot is None:
+                    rows = self._scan(note["schema"], [self.path(month)]).count()
+                    finished = Snapshot(rows, note["schema"], None)
+                    self._folder.write_note(_note_name(month), asdict(finished))
+            self._folder.write_note(_REWRITE_NOTE, {})
+
+    def marked_rows(self, column: str, months: Iterable[date]) -> DataFrame | None:
+        """The rows that have a value in ``column``, or ``None`` if no finished month has it."""
+        self.recover()
+        stored = self.snapshots(months).items()
+        having = [month for month, note in stored if note and column in note.columns]
+        return self.read(having).where(F.col(column).isNotNull()) if having else None
+
+    def stale_months(self) -> list[date]:
+        """The months whose sources have changed since they were built."""
+        return list(map(as_date, (self._folder.read_note(_STALE_NOTE) or {}).get("months", [])))
+
+    def mark_stale(self, months: Iterable[date], stale: bool = True) -> None:
+        before = set(self.stale_months())
+        after = before | set(months) if stale else before - set(months)
+        if after != before:
+            self._folder.write_note(_STALE_NOTE, {"months": sorted(map(str, after))})
+
     def read(self, months: Iterable[date | str] | None = None) -> DataFrame:
         """The given months, or all, as one table. Other months are not even listed.
 

@@ -13,6 +13,10 @@ UPLOADS_SCHEMA = (
 )
 REQUESTS_SCHEMA = "request_id bigint, start_date string, end_date string"
 
+# A stream takes a backlog in batches of files of this size, so a stop loses at most one of them.
+BATCH_BYTES_SETTING = "spark.lendlake.batchBytes"
+BATCH_BYTES = 16 * 2**30
+
 
 class InputTables:
     """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with a declared schema.
@@ -36,7 +40,7 @@ class InputTables:
         if name.endswith(".parquet"):
             return self._parquet(name, feed.raw_schema)
         if self._streaming:
-            return csv_stream(self.spark, self._glob(name), feed.raw_schema)
+            return csv_stream(self.spark, self._glob(name), feed.raw_schema, **self._batch_size())
         rows = read_feed(self.spark, feed, self.location(feed))
         return rows.selectExpr(
             *[c if c in rows.columns else f"CAST(NULL AS string) AS {c}" for c in feed.columns]
@@ -59,9 +63,13 @@ class InputTables:
 
     def _parquet(self, name: str, schema: str) -> DataFrame:
         if self._streaming:
-            return self.spark.readStream.schema(schema).parquet(self._glob(name))
+            reader = self.spark.readStream.schema(schema).options(**self._batch_size())
+            return reader.parquet(self._glob(name))
         return self.spark.read.schema(schema).parquet(f"{self._folder}/{name}")
 
+    def _batch_size(self) -> dict[str, str]:
+        return {"maxBytesPerTrigger": self.spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))}
+
     def _glob(self, name: str) -> str:
         """A stream takes a plain path only if it is a folder; as a glob it may name a file too."""
         return f"{self._folder}/{{{name}}}"

@@ -77,6 +77,14 @@ class Stream(ABC):
     def monthly_table(self, name: str, schema: str, fmt: str = "parquet") -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", schema, by_month=True, fmt=fmt)
 
+    def keep(self, table: AppendTable, batch: DataFrame, batch_id: int) -> None:
+        """Append the batch of a stateful stream as it is."""
+        if table.has(batch_id):
+            # The state moves on only when the batch is computed, even if its rows are not needed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, batch_id, rebalance=False)
+
     def append_all(self, outputs: Mapping[AppendTable, DataFrame], batch_id: int) -> None:
         """Append to several tables at once. Those that have the batch already are skipped."""
         run_concurrently(self.spark, lambda table: table.append(outputs[table], batch_id), outputs)
@@ -87,6 +95,7 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Compute a batch once for several writes. A lost copy is recomputed from the source files."""
     batch.persist()
     try:
+        batch.count()  # All of it, also if no write needs it: only that moves the state on.
         yield batch
     finally:
         batch.unpersist()

@@ -8,11 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.plans.job_support import open_job, store_silver
+from lendlake.plans.accounting import datamart_counts
+from lendlake.plans.job_support import load_datamart, open_job, store_silver
 from lendlake.runtime import output_folder
 from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
 from lendlake.sources.tables import InputTables
-from lendlake.streaming.layers import FeatureWidening, FinancialsValidation, UploadLanding
+from lendlake.streaming.layers import (
+    FeatureWidening,
+    FinancialsValidation,
+    UploadLanding,
+    UploadRefinement,
+)
 from lendlake.streaming.merging import CurrentFinances, LabelPairing
 from lendlake.streaming.monitors import BadRateMonitor, LateArrivalMonitor, LoanStatusMonitor
 
@@ -26,6 +32,17 @@ def stream_file_landing(
     return stream.summary()
 
 
+def stream_uploads_to_gold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry uploaded files into a backfilled datamart's gold, and count its stores per month."""
+    layers, mart = open_job(spark, data_dir, output_dir)
+    load_datamart(layers, mart)
+    stream = UploadRefinement(spark, _folder(spark, mart.root, "uploads_to_gold"), mart)
+    stream.catch_up(_arrivals(spark, data_dir).uploads())
+    return datamart_counts(mart, layers.months)
+
+
 def stream_silver_financials(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -52,7 +69,7 @@ def stream_financials_upsert(
     """Each customer's current finances, kept from late, repeated and out-of-order records."""
     stream = CurrentFinances(spark, _folder(spark, output_dir, "current_finances"))
     stream.catch_up(_arrivals(spark, data_dir).late(FINANCIALS))
-    return stream.current.read().drop("received_at")
+    return stream.current().drop("received_at")
 
 
 def stream_label_feature_join(

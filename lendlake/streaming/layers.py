@@ -2,39 +2,54 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.rows import union_tagged
+from lendlake.operators.bitmaps import KeyBitmap
+from lendlake.operators.rows import union_all, union_tagged
 from lendlake.plans.accounting import ROWS, monthly_counts
+from lendlake.plans.backfill import build_silver
 from lendlake.plans.bronze import bronze_ingest
+from lendlake.plans.corrections import refresh_gold
 from lendlake.plans.datamart import Datamart
 from lendlake.plans.gold import FEATURE_STORE_SCHEMA, gold_feature_store
 from lendlake.plans.quarantine import quarantine_schema, rejected_rows
 from lendlake.plans.silver import CLEANING, to_silver
+from lendlake.runtime import run_concurrently
 from lendlake.sources.feeds import (
     ALL_FEEDS,
     ATTRIBUTES,
     CLICKSTREAM,
     CUSTOMER,
+    CUSTOMER_MONTH,
     FINANCIALS,
     SNAPSHOT,
+    UPLOAD_BATCH,
+    Feed,
 )
 from lendlake.sources.snapshots import months_of
 from lendlake.streaming.base import Stream, cached
 from lendlake.uploads.parsing import broken_lines, fingerprint, scan_uploads
 
 
+def _distinct_files(uploads: DataFrame) -> DataFrame:
+    """The first copy of each file of a known feed. The state is one digest per file."""
+    known = uploads.where(F.col("feed").isin([feed.name for feed in ALL_FEEDS]))
+    files = known.withColumn("fingerprint", F.unhex(fingerprint()))
+    return files.select("fingerprint", "file_id", "feed", "content").dropDuplicates(["fingerprint"])
+
+
 class UploadLanding(Stream):
     """Lands uploaded CSV files in bronze, each file once however often it is sent.
 
-    A ledger of digests remembers the files. Landed rows keep their file and line number.
+    Landed rows keep their file and line number.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         origin = "file_id bigint, line_no int"
-        self.ledger = self.table("landed_files", "fingerprint string, file_id bigint, feed string")
         self.broken = self.table("broken_lines", f"feed string, {origin}, line string")
         self.bronze = {
             feed: self.monthly_table(
@@ -44,15 +59,11 @@ class UploadLanding(Stream):
         }
 
     def prepare(self, uploads: DataFrame) -> DataFrame:
-        known = uploads.where(F.col("feed").isin([feed.name for feed in ALL_FEEDS]))
-        return known.select(fingerprint().alias("fingerprint"), "file_id", "feed", "content")
+        return _distinct_files(uploads)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        first_copy = F.min(F.struct("file_id", "feed", "content")).alias("file")
-        distinct = batch.groupBy("fingerprint").agg(first_copy).select("fingerprint", "file.*")
-        landed = self.ledger.read(before=batch_id)
-        with cached(distinct.join(landed, "fingerprint", "left_anti")) as new:
-            outputs = {self.ledger: new, self.broken: broken_lines(new)}
+        with cached(batch) as new:
+            outputs = {self.broken: broken_lines(new)}
             for feed, bronze in self.bronze.items():
                 lines = scan_uploads(new.where(F.col("feed") == feed.name), feed.columns)
                 outputs[bronze] = bronze_ingest(lines, self.months)
@@ -75,6 +86,45 @@ class UploadLanding(Stream):
         )
 
 
+class UploadRefinement(Stream):
+    """Carries uploaded CSV files into the bronze, silver and gold stores that batch jobs use.
+
+    Uploaded finances and profiles change gold rows that are stored already, so a batch rewrites
+    the months that it has lines for. In bronze a line carries its batch, which lets a replayed
+    batch replace its own lines and a later backfill keep them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, mart: Datamart) -> None:
+        super().__init__(spark, folder)
+        self.mart = mart
+
+    def prepare(self, uploads: DataFrame) -> DataFrame:
+        return _distinct_files(uploads)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        def refine(feed: Feed) -> list[date]:
+            return self._refine(feed, batch.where(F.col("feed") == feed.name), str(batch_id))
+
+        with cached(batch):
+            touched = run_concurrently(self.spark, refine, ALL_FEEDS)
+        for feed, months in zip(ALL_FEEDS, touched):
+            self.mart.gold(feed).mark_stale(months)
+        refresh_gold(self.mart)
+
+    def _refine(self, feed: Feed, files: DataFrame, batch: str) -> list[date]:
+        unreadable = broken_lines(files).withColumn("file", F.lit(f"uploads of batch {batch}"))
+        self.mart.set_aside(feed, unreadable)
+        lines = bronze_ingest(scan_uploads(files, feed.columns), self.months).select(*feed.columns)
+        months, bronze = months_of(lines), self.mart.bronze(feed)
+        bronze.recover()
+        stored = bronze.read(months)
+        if UPLOAD_BATCH in stored.columns:
+            stored = stored.where(~F.col(UPLOAD_BATCH).eqNullSafe(batch))
+        added = self.mart.without_erased(lines).withColumn(UPLOAD_BATCH, F.lit(batch))
+        bronze.rewrite(union_all([stored, added]), months)
+        return build_silver(self.mart, feed, months).months
+
+
 class FinancialsValidation(Stream):
     """Sends each arriving financial row either to silver or to the quarantine."""
 
@@ -110,21 +160,25 @@ class FinancialsValidation(Stream):
 class FeatureWidening(Stream):
     """Appends arriving clickstream rows to gold, with their month's stored finances and profile.
 
-    A row equal to an earlier one in every column is a resend. Gold itself is the memory of what has
-    come before, and a batch reads only its own months of it and of the silver stores in ``mart``.
+    A row equal to an earlier one in every column is a resend; the state store remembers a digest
+    of each. A stateful batch runs without adaptive execution, so the new rows are stored first and
+    joined from there, to those rows of the silver stores in ``mart`` that have their keys.
     """
 
     def __init__(self, spark: SparkSession, folder: str, mart: Datamart) -> None:
         super().__init__(spark, folder)
         self.mart = mart
+        self.silver = self.table("silver", CLEANING[CLICKSTREAM].schema)
         self.gold = self.monthly_table("gold", FEATURE_STORE_SCHEMA)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return self.cleaned(CLICKSTREAM, raw).select(*CLICKSTREAM.columns)
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*CLICKSTREAM.columns)), 256))
+        rows = self.cleaned(CLICKSTREAM, raw).select(*CLICKSTREAM.columns, digest.alias("digest"))
+        return rows.dropDuplicates(["digest"])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            months = months_of(arrived)
-            earlier = self.gold.read(months, before=batch_id).select(*CLICKSTREAM.columns)
-            sides = [self.mart.silver(feed).read(months) for feed in (FINANCIALS, ATTRIBUTES)]
-            self.gold.append(gold_feature_store(arrived.subtract(earlier), *sides), batch_id)
+        self.keep(self.silver, batch, batch_id)
+        arrived = self.silver.batches([batch_id]).select(*CLICKSTREAM.columns)
+        months, keys = months_of(arrived), KeyBitmap(arrived, CUSTOMER_MONTH)
+        sides = [self.mart.silver(feed).read(months) for feed in (FINANCIALS, ATTRIBUTES)]
+        self.gold.append(gold_feature_store(arrived, *map(keys.maybe_wanted, sides)), batch_id)

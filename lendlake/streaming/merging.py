@@ -5,79 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import skew_join
-from lendlake.operators.rows import union_all, union_tagged
+from lendlake.operators.versions import greatest_per_key
 from lendlake.plans.gold import gold_label_store
 from lendlake.plans.silver import CLEANING
-from lendlake.sources.feeds import ARRIVAL, CUSTOMER, CUSTOMER_MONTH, FINANCIALS, LOANS, SNAPSHOT
-from lendlake.sources.snapshots import months_of
-from lendlake.streaming.base import Stream, cached
-from lendlake.streaming.sinks import KeyedTable
+from lendlake.sources.feeds import ARRIVAL, CUSTOMER, FINANCIALS, LOANS, SNAPSHOT
+from lendlake.streaming.base import Stream
+from lendlake.streaming.monitors import Monitor
 
+FIGURES = {
+    "annual_income": "float",
+    "interest_rate": "float",
+    "outstanding_debt": "float",
+    "frequent_late_payer": "int",
+}
 
-class CurrentFinances(Stream):
+
+class CurrentFinances(Monitor):
     """Keeps one row per customer: the valid record of the latest month, and of those the newest.
 
-    A correction for an older month never displaces a newer month, whenever it arrives.
+    A correction for an older month never displaces a newer month, whenever it arrives. The state
+    is that row, so a batch reads and writes only its own customers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
-        super().__init__(spark, folder)
-        schema = f"{CLEANING[FINANCIALS].schema}, record_id bigint, received_at timestamp_ntz"
-        newest = [SNAPSHOT, *ARRIVAL]
-        self.current = KeyedTable(spark, f"{folder}/current", schema, CUSTOMER, newest, buckets)
+    schema = f"{CLEANING[FINANCIALS].schema}, record_id bigint, received_at timestamp_ntz"
+    keys = (CUSTOMER,)
 
     def prepare(self, late: DataFrame) -> DataFrame:
-        return self.cleaned(FINANCIALS, late).where(F.col(CUSTOMER).isNotNull())
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.current.merge(batch, batch_id)
+        records = self.cleaned(FINANCIALS, late).where(F.col(CUSTOMER).isNotNull())
+        return greatest_per_key(records, self.keys, [SNAPSHOT, *ARRIVAL])
 
 
 class LabelPairing(Stream):
     """Pairs each maturing label with the finances of its start month, whichever comes first.
 
-    Both sides are stored by that month. A batch joins its labels to all finances so far, and its
-    finances to the labels of earlier batches, which finds every pair exactly once.
+    Both sides wait in the state store, where a batch looks up only its own keys. Spark cannot split
+    a hot key there, so a customer's labels are dealt by loan over ``salts`` copies of the finances.
+    A checkpoint belongs to one number of them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, salts: int = 8) -> None:
         super().__init__(spark, folder)
+        self._salts = salts
         label = f"loan_id string, {CUSTOMER} string, label_date date, label int"
-        figures = (
-            "annual_income float, interest_rate float, outstanding_debt float,"
-            " frequent_late_payer int"
-        )
-        month = f"{SNAPSHOT} date"
-        self.labels = self.monthly_table("labels", f"{label}, {month}")
-        self.finances = self.monthly_table("finances", f"{CUSTOMER} string, {figures}, {month}")
+        figures = ", ".join(map(" ".join, FIGURES.items()))
         self.pairs = self.table("pairs", f"{label}, financials_date date, {figures}")
 
     def prepare(self, loans: DataFrame, financials: DataFrame) -> DataFrame:
-        labels = (
-            gold_label_store(self.cleaned(LOANS, loans), carry=["loan_start_date"])
-            .withColumnRenamed(SNAPSHOT, "label_date")
-            .withColumn(SNAPSHOT, F.trunc("loan_start_date", "month"))
+        labels = gold_label_store(self.cleaned(LOANS, loans), carry=["loan_start_date"]).select(
+            "loan_id",
+            CUSTOMER,
+            F.col(SNAPSHOT).alias("label_date"),
+            "label",
+            F.trunc("loan_start_date", "month").alias("financials_date"),
+            F.pmod(F.hash("loan_id"), F.lit(self._salts)).alias("salt"),
+        )
+        finances = self.cleaned(FINANCIALS, financials).select(
+            CUSTOMER,
+            F.col(SNAPSHOT).alias("financials_date"),
+            *FIGURES,
+            F.explode(F.lit(list(range(self._salts)))).alias("salt"),
         )
-        sides = {
-            "labels": labels.select(self.labels.columns),
-            "finances": self.cleaned(FINANCIALS, financials).select(self.finances.columns),
-        }
-        return union_tagged(sides, "side").where(F.col(CUSTOMER).isNotNull())
+        return labels.join(finances, [CUSTOMER, "financials_date", "salt"])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            months = months_of(batch)
-            labels = batch.where("side = 'labels'").select(self.labels.columns)
-            finances = batch.where("side = 'finances'").select(self.finances.columns)
-            old_labels = self.labels.read(months, before=batch_id)
-            all_finances = union_all([self.finances.read(months, before=batch_id), finances])
-            pairs = union_all(
-                [
-                    skew_join(labels, all_finances, CUSTOMER_MONTH),
-                    skew_join(old_labels, finances, CUSTOMER_MONTH),
-                ]
-            ).withColumnRenamed(SNAPSHOT, "financials_date")
-            outputs = {self.labels: labels, self.finances: finances, self.pairs: pairs}
-            self.append_all(outputs, batch_id)
+        self.keep(self.pairs, batch, batch_id)

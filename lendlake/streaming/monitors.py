@@ -13,6 +13,7 @@ from lendlake.operators.rows import union_all, union_tagged
 from lendlake.plans.gold import BAD_DPD
 from lendlake.sources.feeds import FINANCIALS, LOANS, SNAPSHOT
 from lendlake.streaming.base import Stream, cached
+from lendlake.streaming.sinks import ChangeLog
 
 
 class Monitor(Stream):
@@ -24,17 +25,14 @@ class Monitor(Stream):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.changes = self.table("changes", self.schema)
+        self.changes = ChangeLog(spark, f"{self.folder}/changes", self.schema, self.keys)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if self.changes.has(batch_id):
-            # The state moves on only when the batch is computed, even if its rows are not needed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.changes.append(batch, batch_id, rebalance=False)
+        self.keep(self.changes, batch, batch_id)
+        self.changes.fold_if_due()
 
     def current(self) -> DataFrame:
-        return self.changes.newest(self.keys)
+        return self.changes.current()
 
 
 class BadRateMonitor(Monitor):
@@ -129,3 +127,4 @@ class LateArrivalMonitor(Monitor):
                 )
             )
             self.append_all({self.records: new, self.changes: figures}, batch_id)
+        self.changes.fold_if_due()

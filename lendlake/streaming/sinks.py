@@ -18,40 +18,14 @@ from lendlake.sources.literals import literal_table
 
 BATCH = "batch_id"
 COMMITS = "_commits"
+FOLD_EVERY = 32
 
 
-class _Committed:
-    """A table folder with one note per batch, written after the batch's data."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
-        self.spark = spark
-        self.root = root
-        self.schema = StructType.fromDDL(schema)
-        self.columns = self.schema.names
-        self._folder = Folder(spark, root)
-
-    def last_commit(self) -> tuple[int, dict]:
-        """The id and note of the newest whole batch; -1 before the first."""
-        for batch_id in sorted(map(int, self._folder.names(COMMITS)), reverse=True):
-            note = self._folder.read_note(f"{COMMITS}/{batch_id}")
-            if note is not None:
-                return batch_id, note
-        return -1, {}
-
-    def has(self, batch_id: int) -> bool:
-        return batch_id <= self.last_commit()[0]
-
-    def _commit(self, batch_id: int, note: dict) -> None:
-        self._folder.write_note(f"{COMMITS}/{batch_id}", note)
-
-    def _empty(self) -> DataFrame:
-        return literal_table(self.spark, [], self.schema)
-
-
-class AppendTable(_Committed):
+class AppendTable:
     """Rows in one folder per batch, within one per ``snapshot_date`` if ``by_month``.
 
-    A batch that is written again replaces its own folders. Readers see whole batches only.
+    A batch that is written again replaces its own folders. It counts once it has a note, which is
+    written after its data, so readers see whole batches only.
     """
 
     def __init__(
@@ -63,11 +37,25 @@ class AppendTable(_Committed):
         by_month: bool = False,
         fmt: str = "parquet",
     ) -> None:
-        super().__init__(spark, root, schema)
+        self.spark = spark
+        self.root = root
+        self.schema = StructType.fromDDL(schema)
+        self.columns = self.schema.names
+        self._folder = Folder(spark, root)
         self._month = [SNAPSHOT] if by_month else []
         self._format = fmt
         self._options = STORED_CSV if fmt == "csv" else {}
 
+    def last_batch(self) -> int:
+        """The id of the newest whole batch; -1 before the first."""
+        for batch_id in sorted(map(int, self._folder.names(COMMITS)), reverse=True):
+            if self._folder.read_note(f"{COMMITS}/{batch_id}") is not None:
+                return batch_id
+        return -1
+
+    def has(self, batch_id: int) -> bool:
+        return batch_id <= self.last_batch()
+
     def append(self, rows: DataFrame, batch_id: int, *, rebalance: bool = True) -> None:
         """Add a batch unless it is there. ``rebalance`` evens out the file sizes, at a shuffle."""
         if self.has(batch_id):
@@ -82,35 +70,35 @@ class AppendTable(_Committed):
             .partitionBy(*self._month, BATCH)
             .save(self.root)
         )
-        self._commit(batch_id, {})
+        self._folder.write_note(f"{COMMITS}/{batch_id}", {})
 
     def read(self, months: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
         """The rows of ``months``, or all, from the batches ``before`` an id, or all whole ones."""
-        return self._batches(months, before).drop(BATCH)
-
-    def newest(self, keys: Sequence[str]) -> DataFrame:
-        """Read the table as a log of changes: each key's row from the last batch that has it."""
-        return greatest_per_key(self._batches(None, None), keys, [BATCH]).drop(BATCH)
-
-    def _batches(self, months: Iterable[date] | None, before: int | None) -> DataFrame:
-        before = self.last_commit()[0] + 1 if before is None else before
-        folders = [name for name in self._folder.names() if "=" in name]
+        before = self.last_batch() + 1 if before is None else before
+        folders = [name for name in self._folder.names() if "=" in name and before > 0]
         if months is not None:
             wanted = {f"{SNAPSHOT}={month}" for month in months}
             folders = [name for name in folders if name in wanted]
-        if not folders or before <= 0:
-            return self._empty().withColumn(BATCH, F.lit(0).cast("bigint"))
-        schema = StructType(self.schema.fields).add(BATCH, "long")
+        return self._scan(folders).where(F.col(BATCH) < before).drop(BATCH)
+
+    def batches(self, ids: Iterable[int]) -> DataFrame:
+        """Those batches of a table that is not split by month, with their ``batch_id``."""
+        return self._scan([name for n in ids if self._folder.exists(name := f"{BATCH}={n}")])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema.fields)).add(BATCH, "long")
+        if not folders:
+            return literal_table(self.spark, [], schema)
         reader = self.spark.read.format(self._format).schema(schema).options(**self._options)
         rows = reader.load([f"{self.root}/{name}" for name in folders], basePath=self.root)
-        return rows.where(F.col(BATCH) < before).selectExpr(*schema.names)
+        return rows.selectExpr(*schema.names)
 
 
-class KeyedTable(_Committed):
-    """One row per ``key``, the greatest by ``order``, in hash buckets that are merged one by one.
+class ChangeLog(AppendTable):
+    """The changed rows of a table with ``keys``. A batch costs what it changes.
 
-    A bucket has two slots. A merge reads the current one and writes the other, and the batch's
-    note then switches them all at once, so a stop at any point leaves the previous table whole.
+    Every ``fold_every`` batches the whole table is written out, so a reader needs that copy and
+    the batches since. Two folders take turns for it, and a note says which one is whole.
     """
 
     def __init__(
@@ -118,41 +106,29 @@ class KeyedTable(_Committed):
         spark: SparkSession,
         root: str,
         schema: str,
-        key: str,
-        order: Sequence[str],
-        buckets: int = 16,
+        keys: Sequence[str],
+        fold_every: int = FOLD_EVERY,
     ) -> None:
         super().__init__(spark, root, schema)
-        self._key, self._order, self._buckets = key, order, buckets
-
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Rewrite the buckets that ``rows`` touch. The bucket count of the first batch stays."""
-        last_id, note = self.last_commit()
-        if batch_id <= last_id:
-            return
-        slots = note.get("slots", [None] * self._buckets)
-        bucket = F.pmod(F.xxhash64(self._key), F.lit(len(slots))).cast("int")
-        touched = [row[0] for row in rows.select(bucket).distinct().collect()]
-        candidates = union_all([self._read(slots, touched), rows.selectExpr(*self.columns)])
-        for number in touched:
-            slots[number] = 1 if slots[number] == 0 else 0
-        if touched:
-            (
-                greatest_per_key(candidates, [self._key], self._order)
-                .withColumn("bucket", bucket)
-                .hint("rebalance", "bucket")
-                .withColumn("slot", F.lit(slots)[F.col("bucket")])
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket", "slot")
-                .parquet(self.root)
-            )
-        self._commit(batch_id, {"slots": slots})
-
-    def read(self) -> DataFrame:
-        slots = self.last_commit()[1].get("slots", [])
-        return self._read(slots, range(len(slots)))
-
-    def _read(self, slots: Sequence[int | None], buckets: Iterable[int]) -> DataFrame:
-        paths = [f"{self.root}/bucket={n}/slot={slots[n]}" for n in buckets if slots[n] is not None]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._empty()
+        self._keys, self._fold_every = keys, fold_every
+
+    def current(self) -> DataFrame:
+        """Each key's row from the last batch that has it."""
+        folded, slot = self._fold()
+        rows = self.batches(range(folded + 1, self.last_batch() + 1))
+        if folded >= 0:
+            table = self.spark.read.schema(self.schema).parquet(f"{self.root}_folded/{slot}")
+            rows = union_all([rows, table.withColumn(BATCH, F.lit(folded))])
+        return greatest_per_key(rows, self._keys, [BATCH]).drop(BATCH)
+
+    def fold_if_due(self) -> None:
+        (folded, slot), last = self._fold(), self.last_batch()
+        if last - folded >= self._fold_every:
+            self.current().write.mode("overwrite").parquet(f"{self.root}_folded/{1 - slot}")
+            self._folder.write_note(f"_folds/{last}", {"slot": 1 - slot})
+
+    def _fold(self) -> tuple[int, int]:
+        for batch_id in sorted(map(int, self._folder.names("_folds")), reverse=True):
+            if note := self._folder.read_note(f"_folds/{batch_id}"):
+                return batch_id, note["slot"]
+        return -1, 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.months import Period
 from lendlake.plans.bronze import bronze_ingest
 from lendlake.plans.silver import to_silver
+from lendlake.profiling.validity import upload_validity
 from lendlake.runtime import output_folder
 from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, CUSTOMER_MONTH, WEB_FEATURES, Feed
 from lendlake.sources.tables import InputTables
@@ -30,6 +31,11 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_uploads(InputTables(spark, data_dir).uploads())
 
 
+def csv_attribute_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid and invalid ages and SSNs, and null cells, in each uploaded attributes file."""
+    return upload_validity(_uploads(spark, data_dir, ATTRIBUTES))
+
+
 def clickstream_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean uploaded clickstream files whose columns differ, and count the features each lacks."""
     lines = scan_uploads(

@@ -19,23 +19,11 @@ from lendlake.functions.text import ascii_lower, empty_to_null
 from lendlake.operators.joins import skew_join
 from lendlake.operators.rows import keep_where
 from lendlake.runtime import materialize
+from lendlake.sources.csv_lines import is_broken, split_fields
 from lendlake.sources.feeds import ALL_FEEDS
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# Possessive throughout: the regular expression engine then needs no stack, however long the line.
-_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
-_UNBROKEN_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-
-
-def split_fields(line: Column) -> Column:
-    """A line's fields without their quotes, or null if the line is broken."""
-    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
-    unquoted = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_UNBROKEN_LINE), F.split(unquoted, "\n")
-    )
-
 
 def fingerprint() -> Column:
     """A digest that two uploads share when their feed, name and content are all the same."""
@@ -66,12 +54,22 @@ def scan_uploads(uploads: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def data_lines(uploads: DataFrame) -> DataFrame:
+    """The ``fields`` of each line under a readable ``header``; null for a broken line.
+
+    The header's own line is among them, so that every such file has a row, but is not ``is_data``.
+    """
+    files = _with_header(uploads)
+    lines = _numbered_lines(files, F.when(F.col("header").isNotNull(), F.col("lines")))
+    return lines.selectExpr("file_id", "header", "fields", "line_no > header_no AS is_data")
+
+
 def broken_lines(uploads: DataFrame) -> DataFrame:
     """The lines, headers included, that cannot be split, with their file and line number."""
     quoting_files = uploads.where(F.col("content").contains('"'))
     return (
         _numbered_lines(quoting_files, _lines())
-        .where(F.col("line").contains('"') & ~F.col("line").rlike(_UNBROKEN_LINE))
+        .where(is_broken(F.col("line")))
         .select("feed", "file_id", "line_no", "line")
     )
 

@@ -15,14 +15,7 @@ from lendlake.plans.datamart import Datamart
 from lendlake.plans.job_support import store_silver
 from lendlake.plans.jobs import stage_row_audit
 from lendlake.plans.layers import Layers
-from lendlake.sources.feeds import (
-    ATTRIBUTES,
-    CLICKSTREAM,
-    CUSTOMER_MONTH,
-    FEATURE_FEEDS,
-    FINANCIALS,
-    LOANS,
-)
+from lendlake.sources.feeds import ATTRIBUTES, FEATURE_FEEDS, FINANCIALS, LOANS
 from lendlake.sources.snapshots import SnapshotStore
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -114,29 +107,23 @@ def test_a_stopped_run_redoes_only_what_it_had_not_finished(run, mart, odd_dir,
     assert run(run_id="nightly").steps == []
 
 
-def test_large_months_are_built_alone_and_outlast_the_failure_of_another(
-    run, mart, layers, monkeypatch
-):
-    sizes = layers.bronze(CLICKSTREAM).groupBy("snapshot_date").count()
-    sizes = {month: rows for month, rows in sizes.collect() if month <= MAR}
-    monkeypatch.setattr(backfill, "LARGE_MONTH_ROWS", min(sizes.values()))
+def test_months_of_finished_jobs_outlast_a_stop(run, mart, layers, monkeypatch):
     replace, gold_jobs = SnapshotStore.replace, []
 
     def stop_in_february(store, rows, months, **options):
         if store.root == mart.feature_store.root:
-            gold_jobs.append((*months, options["rebalance"]))
-            if months == [FEB]:
+            gold_jobs.append(months)
+            if FEB in months:
                 raise Stopped
         return replace(store, rows, months, **options)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(SnapshotStore, "replace", stop_in_february)
-        run("2022-09-01", MAR, run_id="nightly")
-    assert {(JAN, False), (FEB, False), (MAR, False)} <= set(gold_jobs)
-    assert any(job[:2] == (date(2022, 9, 1), date(2022, 10, 1)) for job in gold_jobs)
+        run("2022-12-01", MAR, run_id="nightly", months_per_job=2)
+    assert gold_jobs == [[date(2022, 12, 1), JAN], [FEB, MAR]]
 
-    (step,) = run("2022-09-01", MAR, run_id="nightly").steps
-    assert (step.table, step.months) == ("feature_store", [FEB])
+    (step,) = run("2022-12-01", MAR, run_id="nightly", months_per_job=2).steps
+    assert (step.table, step.months) == ("feature_store", [FEB, MAR])
     expected = layers.feature_store().where(F.col("snapshot_date") <= MAR)
     assert_same_rows(mart.feature_store.read([JAN, FEB, MAR]).collect(), expected.collect())
 
@@ -222,7 +209,7 @@ def test_merges_may_be_split_repeated_and_reordered(layers, mart, odd_dir):
     late = layers.late(FINANCIALS)
     newer = F.col("received_at") > "2024-07-01 00:00:00"
     for part in (late.where(newer), late.where(~newer), late.where("record_id < 40")):
-        corrections.merge_corrections(mart, FINANCIALS, part, CUSTOMER_MONTH)
+        corrections.merge_corrections(mart, FINANCIALS, part)
     assert_matches_sql(
         mart.silver(FINANCIALS).read().drop("received_at"), odd_dir, "financials_upsert"
     )
@@ -233,10 +220,10 @@ def test_a_merge_rewrites_only_months_with_a_valid_record(layers, mart):
     before = files_under(mart.root)
     invalid_but_in_march = F.when(F.col("snapshot_date") == "2023-03-01", "5").otherwise("0")
     late = layers.late(FINANCIALS).withColumn("interest_rate", invalid_but_in_march)
-    assert corrections.merge_corrections(mart, FINANCIALS, late, CUSTOMER_MONTH) == [MAR]
-    assert changed_folders(before, files_under(mart.root)) == {
-        f"silver/financials/snapshot_date={MAR}"
-    }
+    assert corrections.merge_corrections(mart, FINANCIALS, late) == [MAR]
+    assert corrections.merge_corrections(mart, FINANCIALS, late) == []
+    changed = changed_folders(before, files_under(mart.root))
+    assert changed - {"silver/financials"} == {f"silver/financials/snapshot_date={MAR}"}
 
 
 def test_merging_loan_corrections_again_changes_nothing(layers, mart):

@@ -26,7 +26,7 @@ def test_features_then_one_month(spark, tmp_path, capsys):
     feeds = [
         f"--{name}={write_csv(tmp_path / f'{name}.csv', [row] * 2)}" for name, row in rows.items()
     ]
-    main(["features", *feeds, f"--output={tmp_path}/mart", "--end=2023-02-01", "--single-line"])
+    main(["features", *feeds, f"--output={tmp_path}/mart", "--end=2023-02-01"])
     assert capsys.readouterr().out.startswith("8 rows\nroot\n |-- customer_id: string")
     main(["month", "2023-01-01", f"--output={tmp_path}/mart"])
     assert capsys.readouterr().out == "8 rows in 2023-01-01\n"
@@ -37,6 +37,22 @@ def test_labels(spark, odd_dir, tmp_path):
     assert_matches_sql(Datamart(spark, tmp_path).label_store.read(), odd_dir, "gold_label_store")
 
 
+def test_landing_accounts_for_every_line(tmp_path, capsys):
+    path = tmp_path / "loans.csv"
+    path.write_text('loan_id,snapshot_date\n"LN1,2023-01-01\nLN2,2023-01-01\nLN3,2023-01-15\n')
+    main(["land", "loans", str(path), f"--output={tmp_path}/mart", "--end=2023-01-01"])
+    assert capsys.readouterr().out == "3 read, 1 landed, 1 outside months, 1 broken\n"
+
+
+def test_any_file_is_audited_over_its_own_columns(spark, tmp_path, capsys):
+    # Made-up people, without a column for the social security number.
+    rows = [{"Name": "NA", "AGE": "34_"}, {"Name": "Made Up", "AGE": "_25"}]
+    main(["audit", write_csv(tmp_path / "people.csv", rows), f"--save={tmp_path}/flagged"])
+    assert "|2|1|1|NULL|NULL|2|" in capsys.readouterr().out.replace(" ", "")
+    flagged = spark.read.parquet(f"{tmp_path}/flagged")
+    assert flagged.columns == ["Name", "AGE", "is_age_valid", "is_ssn_valid"]
+
+
 def test_profile(spark, tmp_path, capsys):
     main(
         [

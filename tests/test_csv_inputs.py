@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from lendlake.catalog import all_jobs
 from lendlake.sources.csv_files import csv_export
-from lendlake.sources.feeds import ALL_FEEDS, ATTRIBUTES
+from lendlake.sources.feeds import ALL_FEEDS, ATTRIBUTES, LOANS
 from lendlake.sources.tables import InputTables
 from lendlake.streaming.jobs import stream_bad_rate_curve
 from tests.comparing import assert_matches_sql
@@ -47,6 +47,13 @@ def test_columns_are_found_by_name_and_absent_ones_are_null(spark, tmp_path):
     assert raw.collect() == [("7", None, "30", None, None, "2023-01-01")]
 
 
+def test_a_stream_stops_at_a_stray_quote(spark, tmp_path):
+    line = "LN1,7,2023-01-01,0,0,0,0,0,2023-01-01\n"
+    (tmp_path / "raw_loans.csv").write_text(f'{",".join(LOANS.columns)}\n"{line * 3}')
+    with pytest.raises(StreamingQueryException, match="stray quote"):
+        stream_bad_rate_curve(spark, str(tmp_path))
+
+
 def test_a_stream_stops_at_a_file_whose_columns_have_moved(spark, tmp_path):
     write_csv(tmp_path / "raw_loans.csv", [{"snapshot_date": "2023-01-01", "loan_id": "LN1"}])
     with pytest.raises(StreamingQueryException, match="(?i)header"):

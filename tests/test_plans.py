@@ -53,9 +53,10 @@ def test_no_python_and_no_nested_loops(spark, small_dir, name):
     )
 
 
-def test_gold_broadcasts_nothing_of_its_own_accord(layers, many_tasks):
+def test_gold_broadcasts_nothing_but_a_bitmap_of_fixed_size(layers, many_tasks):
     assert "Broadcast" not in plan_of(layers.feature_store())
-    assert "Broadcast" not in plan_of(training_table(layers))
+    joins = re.findall(r"Broadcast\w*Join.*", plan_of(training_table(layers)))
+    assert all("_bitmap_word" in join for join in joins)
 
 
 def test_an_analysis_reads_only_the_columns_it_needs(spark, small_dir, settings):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake import runtime
-from lendlake.sources.csv_files import csv_export, csv_scan, read_feed
+from lendlake.sources.csv_files import BrokenLinesError, csv_export, csv_scan, read_feed
 from lendlake.sources.feeds import ATTRIBUTES
 from lendlake.sources.literals import literal_table
 from lendlake.sources.snapshots import FINISHED_NOTE, SnapshotStore, UnfinishedSnapshotError
@@ -94,13 +94,34 @@ def test_types_are_inferred_on_request(spark, tmp_path):
 
 
 def test_a_single_line_feed_is_split_between_tasks(spark, settings, tmp_path):
-    path = write_csv(tmp_path / "a.csv", [{"n": str(n), "m": "x"} for n in range(2000)])
+    path = write_csv(tmp_path / "a.csv", [{"n": str(n), "m": 'x,"y"'} for n in range(2000)])
     with settings({"spark.sql.files.maxPartitionBytes": "2000"}):
-        scan = csv_scan(spark, path, multiline=False)
+        scan = csv_scan(spark, path)
         assert scan.select(F.spark_partition_id()).distinct().count() > 1
         assert scan.count() == 2000
 
 
+@pytest.mark.parametrize(
+    "strays",
+    [{0: '"0,x'}, {3: '3,5"', 900: '"900,x'}, {5: '"5,x', 700: '700,x"'}, {9: '9,a"b"c'}],
+    ids=["unclosed", "closed first", "across quoted lines", "within a field"],
+)
+def test_a_stray_quote_costs_only_its_line(spark, settings, tmp_path, strays):
+    lines = [strays.get(n, f'{n},"x,y"') for n in range(1001)]
+    (tmp_path / "damaged.csv").write_text("\n".join(["N,m", *lines, ""]))
+    write_csv(tmp_path / "spanning.csv", [{"N": "-1", "m": 'two\n"lines"\n' * 500}])
+    write_csv(tmp_path / "plain.csv", [{"N": "-2", "m": ""}])
+    broken = []
+    with settings({"spark.sql.files.maxPartitionBytes": "2000"}):
+        with pytest.raises(BrokenLinesError, match="damaged.csv"):
+            csv_scan(spark, str(tmp_path))
+        scan = csv_scan(spark, str(tmp_path), set_aside=lambda df: broken.extend(df.collect()))
+        assert scan.select(F.spark_partition_id()).distinct().count() > 4
+        sound = [(str(n), "x,y") for n in range(1001) if n not in strays]
+        assert_same_rows(scan.collect(), [*sound, ("-1", 'two\n"lines"\n' * 500), ("-2", None)])
+    assert sorted(row.line for row in broken) == sorted(strays.values())
+
+
 def test_a_store_that_was_never_written_is_empty(spark, store):
     assert store.read().dtypes == literal_table(spark, [], SCHEMA).dtypes
     assert store.read().count() == store.read([JAN]).count() == 0

@@ -11,14 +11,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lendlake.duckdb_sql import statement
 from lendlake.folders import Folder
+from lendlake.plans.jobs import feature_store_backfill
+from lendlake.plans.layers import Layers
+from lendlake.sources.feeds import FINANCIALS
 from lendlake.sources.literals import literal_table
-from lendlake.streaming import jobs
+from lendlake.sources.tables import BATCH_BYTES_SETTING
+from lendlake.streaming import jobs, layers
 from lendlake.streaming.layers import FinancialsValidation, UploadLanding
-from lendlake.streaming.sinks import AppendTable, KeyedTable
+from lendlake.streaming.sinks import AppendTable, ChangeLog
 from tests import made_up
-from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.tables import changed_folders, files_under
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.tables import files_under
 
 STREAMED_TABLES = {
     "stream_file_landing": ["feed_files"],
@@ -68,7 +73,6 @@ def test_a_stream_survives_batches_restarts_and_a_crash(
     several_tables = name in (
         "stream_file_landing",
         "stream_silver_financials",
-        "stream_label_feature_join",
         "stream_late_arrivals",
     )
     for part in deliveries(inputs, STREAMED_TABLES[name]):
@@ -121,24 +125,93 @@ def test_broken_lines_of_a_resent_file_are_set_aside_once(spark, tmp_path):
 
 def test_readers_never_see_half_a_batch(spark, tmp_path, monkeypatch):
     schema = "key string, version int"
-    log = AppendTable(spark, f"{tmp_path}/log", schema)
-    keyed = KeyedTable(spark, f"{tmp_path}/keyed", schema, "key", ["version"])
-    for table, write in ((log, log.append), (keyed, keyed.merge)):
-        write(literal_table(spark, [("a", 1)], schema), 0)
-        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-            stop_at_commit(patch)
-            write(literal_table(spark, [("a", 2), ("b", 2)], schema), 1)
-        assert table.read().collect() == [("a", 1)]
+    log = ChangeLog(spark, f"{tmp_path}/log", schema, ["key"])
+    log.append(literal_table(spark, [("a", 1)], schema), 0)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        stop_at_commit(patch)
+        log.append(literal_table(spark, [("a", 2), ("b", 2)], schema), 1)
+    assert log.read().collect() == log.current().collect() == [("a", 1)]
 
 
-def test_a_merge_rewrites_only_its_buckets_and_ignores_a_replay(spark, tmp_path):
+def test_a_change_log_is_folded_and_ignores_a_replay(spark, tmp_path):
     schema = "key string, version int"
-    table = KeyedTable(spark, str(tmp_path), schema, "key", ["version"])
-    table.merge(literal_table(spark, [(f"k{n}", 5) for n in range(100)], schema), 0)
-    for batch_id, version in ((1, 6), (1, 9), (2, 4), (3, 7)):
-        before = files_under(tmp_path)
-        table.merge(literal_table(spark, [("k0", version)], schema), batch_id)
-        assert len(
-            [name for name in changed_folders(before, files_under(tmp_path)) if "bucket" in name]
-        ) <= 1
-    assert_same_rows(table.read().collect(), [("k0", 7), *[(f"k{n}", 5) for n in range(1, 100)]])
+    log = ChangeLog(spark, f"{tmp_path}/log", schema, ["key"], fold_every=2)
+    log.append(literal_table(spark, [(f"k{n}", 5) for n in range(100)], schema), 0)
+    for batch_id, version in ((1, 6), (1, 9), (2, 4), (3, 8), (4, 7), (3, 1)):
+        log.append(literal_table(spark, [("k0", version)], schema), batch_id)
+        log.fold_if_due()
+    assert_same_rows(log.current().collect(), [("k0", 7), *[(f"k{n}", 5) for n in range(1, 100)]])
+    assert {Path(file).parent.name for file in log.current().inputFiles()} == {"1", "batch_id=4"}
+
+
+def bytes_read(spark) -> int:
+    """Of Parquet and CSV alike, by every task of this local session so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalInputBytes()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_file_landing",
+        "stream_gold_features",
+        "stream_financials_upsert",
+        "stream_label_feature_join",
+    ],
+)
+def test_a_small_batch_costs_the_same_after_a_longer_history(spark, medium_dir, tmp_path, name):
+    def cost(history_rows: int) -> tuple[int, int]:
+        inputs, output = tmp_path / f"in{history_rows}", tmp_path / f"out{history_rows}"
+        tables = {x: pq.read_table(f"{medium_dir}/{x}.parquet") for x in made_up.SCHEMAS}
+        for table, rows in tables.items():
+            (inputs / f"{table}.parquet").mkdir(parents=True)
+            history = rows.slice(20, history_rows) if table in STREAMED_TABLES[name] else rows
+            pq.write_table(history, inputs / f"{table}.parquet" / "history.parquet")
+        getattr(jobs, name)(spark, str(inputs), str(output))
+        for table in STREAMED_TABLES[name]:
+            pq.write_table(tables[table].slice(0, 20), inputs / f"{table}.parquet" / "new.parquet")
+        read, before = bytes_read(spark), files_under(output)
+        getattr(jobs, name)(spark, str(inputs), str(output))
+        new = [path for path, _ in set(files_under(output).items()) - set(before.items())]
+        written = sum((output / path).stat().st_size for path in new if "part-" in path)
+        return bytes_read(spark) - read, written
+
+    for short, long in zip(cost(20), cost(10**6)):
+        assert long <= 1.2 * short + 10_000
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, odd_dir, settings, tmp_path):
+    list(deliveries(tmp_path / "in", ["raw_loans"]))
+    with settings({BATCH_BYTES_SETTING: "1"}):
+        curve = jobs.stream_bad_rate_curve(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_matches_sql(curve, odd_dir, "stream_bad_rate_curve")
+    assert len(list(tmp_path.glob("out/streams/*/changes/batch_id=*"))) == 3
+
+
+def test_batch_jobs_read_what_streams_have_stored(spark, odd_dir, tmp_path):
+    jobs.stream_silver_financials(spark, odd_dir, f"{tmp_path}/a")
+    silver = Layers(spark, f"{tmp_path}/a").silver(FINANCIALS)
+    assert_matches_sql(silver, odd_dir, "silver_financials")
+    jobs.stream_gold_features(spark, odd_dir, f"{tmp_path}/b")
+    gold = Layers(spark, f"{tmp_path}/b").feature_store()
+    assert_matches_sql(gold, odd_dir, "stream_gold_features")
+
+
+def test_uploads_reach_gold_as_if_the_feeds_had_held_them(spark, odd_dir, tmp_path, monkeypatch):
+    enlarged = made_up.odd_tables()
+    for name, cells in run_sql(odd_dir, statement("uploaded_records")).fetchall():
+        if rows := enlarged.get(f"raw_{name}"):
+            rows.append({x: cells.get(x) for x in made_up.SCHEMAS[f"raw_{name}"].names})
+    expected = made_up.write_tables(tmp_path / "enlarged", enlarged)
+
+    inputs, output = tmp_path / "in", str(tmp_path / "out")
+    for part in deliveries(inputs, ["feed_files"], parts=2):
+        if part == 0:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(layers, "refresh_gold", lambda mart: 1 / 0)
+                jobs.stream_uploads_to_gold(spark, str(inputs), output)
+    counts = jobs.stream_uploads_to_gold(spark, str(inputs), output)
+    assert_matches_sql(counts, expected, "datamart_counts")
+    rerun = feature_store_backfill(spark, str(inputs), output)
+    assert_matches_sql(rerun, expected, "feature_store_backfill")
