@@ -8,6 +8,7 @@ where its first document began.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -126,4 +127,4 @@ def document_lengths(
 
 def _as_uri(file: str) -> str:
     """Arrow's spelling of a Hadoop path."""
-    return file.replace("s3a://", "s3://", 1).replace("%", "%25").replace(" ", "%20")
+    return quote(file.replace("s3a://", "s3://", 1), safe=":/@")
