@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.batches import column, flat_bytes, slices, text_of
 from lendlake.operators.joins import skew_join
 from lendlake.runtime import materialize
+from lendlake.sources.literals import literal_table
 
 UNKNOWN = "und"
 TRIGRAM_BITS = 16
@@ -76,13 +77,8 @@ def fit_trigrams(
         F.lower(column(label_column).cast("string")).alias("label"),
         text_of(text_column).alias("text"),
     ).where(~F.col("label").isin("", UNKNOWN) & (F.col("text") != ""))
-    rows = rows.withColumn("draw", F.xxhash64("text"))
-    rank = F.dense_rank().over(Window.partitionBy("label").orderBy("draw"))
-    drawn = rows.select("label", "draw").distinct().withColumn("rank", rank)
-    limits = drawn.where(F.col("rank") <= rows_per_language).groupBy("label").agg(F.max("draw"))
-    limits = dict(sorted(limits.take(MAX_LANGUAGES + 1)))
-    if len(limits) > MAX_LANGUAGES:
-        raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} labels.")
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    limits = _highest_draws(materialize(rows.select("label", "draw").distinct()), rows_per_language)
     languages, size = tuple(limits), 2**TRIGRAM_BITS
     if not languages:
         return TrigramModel((), np.zeros((0, size), np.float32))
@@ -186,6 +182,22 @@ def identify_languages(
     )
 
 
+def _highest_draws(draws: DataFrame, wanted: int) -> dict[str, int]:
+    """Per label, the draw up to which it has ``wanted`` rows.
+
+    Draws are uniform, so only those low enough to matter are ranked, a few times ``wanted``.
+    """
+    counts = dict(sorted(draws.groupBy("label").count().take(MAX_LANGUAGES + 1)))
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"There are more than {MAX_LANGUAGES} language labels.")
+    bars = [(label, 2.0**63 * (2 * wanted + 50) / count) for label, count in counts.items()]
+    bars = literal_table(draws.sparkSession, bars, "label string, bar double")
+    low = draws.join(F.broadcast(bars), "label").where("draw <= bar")
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    chosen = low.withColumn("rank", rank).where(F.col("rank") <= wanted)
+    return dict(sorted(chosen.groupBy("label").agg(F.max("draw")).collect()))
+
+
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed byte trigrams around every letter, and the offsets that part the texts.
 
