@@ -37,8 +37,7 @@ class KeyBitmap:
         return F.coalesce(F.col("_bitmap_bits"), F.lit(0)).bitwiseAND(self._bit) != 0
 
     def _where(self, rows: DataFrame, condition: Column) -> DataFrame:
-        bitmap = F.broadcast(self._bitmap.alias("_bitmap"))
-        marked = rows.join(bitmap, self._word == F.col("_bitmap_word"), "left")
+        marked = rows.join(F.broadcast(self._bitmap), self._word == F.col("_bitmap_word"), "left")
         return marked.where(condition).drop(*self._bitmap.columns)
 
 

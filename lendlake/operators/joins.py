@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from lendlake.operators.bitmaps import KeyBitmap, without_keys
 from lendlake.operators.rows import quoted, union_all
 from lendlake.runtime import materialize
 
-# A key whose repeats multiply to more than this squared is joined in tiles of so many rows a side.
-TILE_ROWS = 1000
+# A key whose repeats multiply to more rows than this is joined in tiles of at most this many.
+TILE_ROWS = 1_000_000
 
 _ROUTE = "_route"
 
@@ -51,47 +52,6 @@ def skew_join(
     )
 
 
-def many_to_many_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which a key may be hot on either side, or on both.
-
-    Spark splits a key by its input and only on the left, so it cannot see the output that repeats
-    on both sides make. Such a key's rows are dealt into blocks on each side, and every pair of
-    blocks is joined as a tile of its own.
-    """
-    crowded = _crowded_keys([left, right], keys)
-    if crowded.isEmpty():
-        return skew_join(left, right, keys, "left")
-    bitmap = KeyBitmap(crowded, keys)
-    tile = ["_block_0", "_block_1"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def tiled(side: DataFrame, own: int) -> DataFrame:
-        # Equal rows must not share a block, so rows are numbered, and stored to keep their numbers.
-        rows = skew_join(bitmap.maybe_wanted(side), crowded, keys)
-        rows = materialize(rows.withColumn("_number", F.monotonically_increasing_id()))
-        blocks = [F.ceil(F.col(f"_rows_{n}") / TILE_ROWS) for n in (own, 1 - own)]
-        return (
-            rows.withColumn(tile[own], F.pmod(F.xxhash64("_number"), blocks[0]))
-            .withColumn(tile[1 - own], F.explode(F.sequence(F.lit(0), blocks[1] - 1)))
-            .drop("_number", "_rows_0", "_rows_1")
-            .repartition(tasks, *keys, *tile)
-        )
-
-    # A crowded key has a match for certain, so an inner join serves for it.
-    tiles = tiled(left, 0).join(tiled(right, 1), [*keys, *tile]).drop(*tile)
-    ordinary = [without_keys(side, crowded, keys) for side in (left, right)]
-    return skew_join(*ordinary, keys, "left").unionByName(tiles)
-
-
-def _crowded_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The keys that left joins of ``tables`` multiply beyond a tile, with their rows in each."""
-    tagged = union_all(df.select(*keys, F.lit(n).alias("_table")) for n, df in enumerate(tables))
-    counts = [F.count_if(F.col("_table") == n).alias(f"_rows_{n}") for n in range(len(tables))]
-    matches = " * ".join(f"greatest(_rows_{n}, 1D)" for n in range(1, len(tables))) or "1"
-    crowded = f"{matches} > 1 AND _rows_0 * {matches} > {TILE_ROWS**2}"
-    return materialize(tagged.dropna().groupBy(*keys).agg(*counts).where(crowded))
-
-
 def spine_left_join(
     spine: DataFrame, sides: Mapping[str, DataFrame], keys: Sequence[str]
 ) -> DataFrame:
@@ -100,6 +60,9 @@ def spine_left_join(
     Null keys match nothing, and repeated keys give one row per combination. The result has the
     keys, then the spine's columns, then each side's; a name already taken gets the side's name as
     a prefix. Narrow sides are joined first, which keeps the later shuffles small.
+
+    Spark splits a hot key by its input and only on the left, so it cannot see the output that
+    repeats on several sides make. The keys are counted first, and such keys are joined in tiles.
     """
     columns = [*keys, *[name for name in spine.columns if name not in keys]]
     renamed = []
@@ -111,10 +74,47 @@ def spine_left_join(
         columns += [name for name in side.columns if name not in keys]
         renamed.append(side)
 
-    multiplies = not _crowded_keys([spine, *renamed], keys).isEmpty()
-    for side in sorted(renamed, key=lambda df: len(df.columns)):
-        if multiplies:
-            spine = many_to_many_left_join(spine, side, keys)
-        else:
-            spine = skew_join(spine, side, keys, "left")
-    return spine.selectExpr(*map(quoted, columns))
+    def chained(tables: Sequence[DataFrame]) -> DataFrame:
+        return reduce(lambda left, right: skew_join(left, right, keys, "left"), tables)
+
+    tables = [spine, *sorted(renamed, key=lambda df: len(df.columns))]
+    crowded = _crowded_keys(tables, keys)
+    if crowded.isEmpty():
+        return chained(tables).selectExpr(*map(quoted, columns))
+    ordinary = chained([without_keys(table, crowded, keys) for table in tables])
+    parts = (ordinary, _tiled_join(tables, crowded, keys))
+    return union_all(part.selectExpr(*map(quoted, columns)) for part in parts)
+
+
+def _crowded_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The keys that left joins of ``tables`` multiply beyond a tile, and their ``_rows``."""
+    tagged = union_all(df.select(*keys, F.lit(n).alias("_table")) for n, df in enumerate(tables))
+    counts = F.array(*[F.count_if(F.col("_table") == n) for n in range(len(tables))])
+    matches = " * ".join(["1D", *[f"greatest(_rows[{n}], 1)" for n in range(1, len(tables))]])
+    crowded = f"{matches} > 1 AND _rows[0] * {matches} > {TILE_ROWS}"
+    return materialize(tagged.dropna().groupBy(*keys).agg(counts.alias("_rows")).where(crowded))
+
+
+def _tiled_join(tables: Sequence[DataFrame], crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal each table's rows of a crowded key into blocks, and join each combination apart."""
+    bitmap, blocks = KeyBitmap(crowded, keys), [f"_block_{n}" for n in range(len(tables))]
+    tasks = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_rows = F.expr(f"pow({TILE_ROWS}, 1 / size(filter(_rows, n -> n > 1)))")
+
+    def tiled(own: int) -> DataFrame:
+        # Equal rows must not share a block, so rows are numbered, and stored to keep their numbers.
+        rows = skew_join(bitmap.maybe_wanted(tables[own]), crowded, keys)
+        rows = materialize(rows.withColumn(f"_number_{own}", F.monotonically_increasing_id()))
+        for n, block in enumerate(blocks):
+            count = F.greatest(F.ceil(F.col("_rows")[n] / block_rows), F.lit(1))
+            dealt = F.pmod(F.xxhash64(f"_number_{own}"), count)
+            every = F.explode(F.sequence(F.lit(0), count - 1))
+            rows = rows.withColumn(block, dealt if n == own else every)
+        return (rows.drop("_rows") if own else rows).repartition(tasks, *keys, *blocks)
+
+    joined = tiled(0)
+    for n in range(1, len(tables)):
+        # A block that happens to be empty does not mean that the key has no match.
+        joined = joined.join(tiled(n), [*keys, *blocks], "left")
+        joined = joined.where(f"_number_{n} IS NOT NULL OR _rows[{n}] = 0")
+    return joined

@@ -49,16 +49,24 @@ def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark):
     side = spark.range(5050).selectExpr("IF(id < 5000, 0, id) AS key", "id % 7 AS value")
     once = spark.range(1).selectExpr("id AS key", "3 AS other")
     joined = joins.spine_left_join(spine, {"side": side, "once": once}, ["key"])
-    plain = spine.join(side, "key", "left").join(once, "key", "left")
-    assert_same_rows(*(df.groupBy(*plain.columns).count().collect() for df in (joined, plain)))
-    tasks = joined.groupBy(F.spark_partition_id()).count().collect()
-    assert max(row["count"] for row in tasks) < 25_000_000 / 3
+    tasks = joined.groupBy(F.spark_partition_id(), "key", "value", "other").count().collect()
+    per_task, per_row = Counter(), Counter()
+    for task, *values, count in tasks:
+        per_task[task] += count
+        per_row[tuple(values)] += count
+    assert max(per_task.values()) < 25_000_000 / 3
+    assert per_row == {
+        **{(0, value, 3): 5000 * len(range(value, 5000, 7)) for value in range(7)},
+        **{(key, key % 7, None): 1 for key in range(5000, 5050)},
+        **{(key, None, None): 1 for key in [*range(5050, 5099), None]},
+    }
 
 
 def test_a_key_that_is_hot_on_the_right_is_split_too(spark):
     spine = literal_table(spark, [(0,), (0,), (1,), (None,)], "key bigint")
     side = spark.range(600_000).selectExpr("0L AS key", "id AS value")
-    joined = joins.spine_left_join(spine, {"side": side}, ["key"])
+    unmatched = spark.range(1, 2).selectExpr("id AS key", "id AS other")
+    joined = joins.spine_left_join(spine, {"side": side, "unmatched": unmatched}, ["key"])
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("value")).collect()
     assert sum(rows for _, rows, _ in tasks) == 1_200_002 > 4 * max(rows for _, rows, _ in tasks)
     assert sum(total or 0 for *_, total in tasks) == 600_000 * 599_999
