@@ -17,6 +17,7 @@ from lendlake.llm import jobs
 from lendlake.llm.hash_index import KEY_BITS, Directory, exact_duplicates
 from lendlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from lendlake.llm.line_chunks import line_chunks, remove_repeated_chunks
+from tests.comparing import assert_matches_sql
 
 
 def test_the_directory_doubles_only_for_overfull_buckets():
@@ -141,10 +142,19 @@ def test_one_id_of_each_class_stays(documents, prose):
     assert Counter(row.doc_id for row in kept.collect()) == {2: 2, None: 1, 4: 1, 5: 1}
 
 
-def test_the_similarity_job_equals_all_pairs(spark, medium_dir):
-    rows = jobs.corpus_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
-    found = jobs.similar_documents(spark, medium_dir).collect()
-    assert set(map(tuple, found)) == brute_force_classes(rows, 4, 85)
+@pytest.mark.parametrize("name", ["similar_documents", "duplicate_documents"])
+def test_a_job_matches_its_statement(spark, medium_dir, name):
+    assert_matches_sql(getattr(jobs, name)(spark, medium_dir), medium_dir, name)
+
+
+def test_the_line_job_returns_every_document_with_its_lines_accounted_for(spark, medium_dir):
+    docs = jobs.corpus_table(spark, medium_dir, "documents")
+    before = dict(docs.select("doc_id", "text").collect())
+    found = jobs.documents_without_repeated_lines(spark, medium_dir).collect()
+    assert len(found) == len(before) and any(row.removed_lines for row in found)
+    for row in found:
+        old, new = before[row.doc_id].split("\n"), row.text.split("\n") if row.text else []
+        assert len(old) - len(new) == row.removed_lines and not Counter(new) - Counter(old)
 
 
 @pytest.mark.parametrize("run", [exact_duplicates, remove_repeated_chunks, drop_near_duplicates])
