@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice, pairwise
 
@@ -15,7 +17,9 @@ from pyspark.sql.types import StructType
 
 from lendlake.operators.rows import quoted
 
-SLICE_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 2**20
+SLICE_BYTES = 2**20
 ROWS_AT_ONCE = 256
 
 
@@ -69,6 +73,29 @@ def as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(values.to_pylist() for values in columns))
 
 
+def map_arrow(
+    df: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str | StructType,
+) -> DataFrame:
+    """``mapInArrow`` that leaves an executor its memory.
+
+    Unless the session has chosen a batch size in bytes, it gets a small one. A Python worker lives
+    on after its task, so what the task has freed is handed back to the system.
+    """
+    settings = df.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(allocator := ctypes.CDLL(None), "malloc_trim"):
+            allocator.malloc_trim(0)
+
+    return df.mapInArrow(task, schema)
+
+
 def map_batches(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str
 ) -> DataFrame:
@@ -82,7 +109,7 @@ def map_batches(
             columns = [pa.array(values, field.type) for values, field in zip(zip(*held), layout)]
             yield pa.record_batch(columns, schema=layout)
 
-    return df.mapInArrow(task, declared)
+    return map_arrow(df, task, declared)
 
 
 def map_rows(

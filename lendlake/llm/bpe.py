@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import column, id_of, map_rows, slices, text_of
+from lendlake.llm.batches import column, id_of, map_arrow, map_rows, slices, text_of
 from lendlake.llm.tokenizing import TOKEN, Encoder, load_tokenizer, share_tokenizer
 
 LEAF_BYTES = 2**16
@@ -80,7 +80,7 @@ def encode_documents(
         .drop("digest")
     )
     whole = _with_token_ids(texts.where(is_leaf), definition, keep_text=False)
-    return whole.unionByName(trees.mapInArrow(joined, whole.schema))
+    return whole.unionByName(map_arrow(trees, joined, whole.schema))
 
 
 def decode_documents(
@@ -102,7 +102,7 @@ def decode_documents(
 
     encoded = encoded.drop("decoded").withColumn(ids_column, column(ids_column).cast("binary"))
     layout = encoded.withColumn("decoded", F.lit(None).cast("string"))
-    return encoded.mapInArrow(decode, layout.schema)
+    return map_arrow(encoded, decode, layout.schema)
 
 
 def halves(text: str, leaf_bytes: int) -> list[str]:
@@ -171,4 +171,4 @@ def _with_token_ids(texts: DataFrame, definition: Broadcast, keep_text: bool) ->
             yield batch.select(kept).append_column("token_ids", encoder.encode(batch["text"]))
 
     layout = texts.select(*kept, F.lit(None).cast("binary").alias("token_ids"))
-    return texts.mapInArrow(encode, layout.schema)
+    return map_arrow(texts, encode, layout.schema)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.folders import Folder
-from lendlake.llm.batches import column, id_of, map_rows, slices, task_bytes
+from lendlake.llm.batches import column, id_of, map_arrow, map_rows, task_bytes
 from lendlake.operators.joins import skew_join
 from lendlake.runtime import materialize, output_folder
 
@@ -133,14 +133,14 @@ def _owned_buckets(texts: DataFrame, directory: Directory) -> DataFrame:
     shift = KEY_BITS - directory.depth
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 16 * 2**20):
+        for batch in batches:
             groups = pa.table(batch).group_by(["key", "text"], use_threads=False)
             totals = groups.aggregate([("doc_id", "max"), ([], "count_all")])
             totals = totals.rename_columns(["key", "text", "keep_id", "group_size"])
             buckets = slots.value[totals["key"].to_numpy() >> shift]
             yield from totals.append_column("bucket", pa.array(buckets)).to_batches()
 
-    routed = texts.mapInArrow(entries, f"{_LINKS}, bucket int")
+    routed = map_arrow(texts, entries, f"{_LINKS}, bucket int")
     owned = routed.repartitionById(directory.buckets, "bucket").sortWithinPartitions("key")
     return map_rows(owned.drop("bucket"), _chained, _LINKS)
 

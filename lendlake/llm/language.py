@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import column, flat_bytes, slices, text_of
+from lendlake.llm.batches import column, flat_bytes, map_arrow, slices, text_of
 from lendlake.operators.joins import skew_join
 from lendlake.runtime import materialize
 from lendlake.sources.literals import literal_table
@@ -88,13 +88,13 @@ def fit_trigrams(
         for batch in slices(batches, "text"):
             trigrams, offsets = _trigrams(batch["text"])
             language = batch["language"].to_numpy().repeat(np.diff(offsets))
-            counts += np.bincount(language * size + trigrams, minlength=len(counts))
+            np.add.at(counts, language * size + trigrams, 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     position = F.array_position(F.lit(list(languages)), F.col("label")) - 1
     sample = rows.where(F.col("draw") <= F.get(F.lit(list(limits.values())), position.cast("int")))
     sample = sample.distinct().select(position.alias("language"), "text")
-    cells = sample.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    cells = map_arrow(sample, count, "cell long, count long").groupBy("cell").sum("count").toArrow()
     counts = np.zeros((len(languages), size))
     counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -236,7 +236,7 @@ def _text_posteriors(rows: DataFrame, model: TrigramModel) -> DataFrame:
             "text_posterior": F.lit(None).cast("array<double>"),
         }
     )
-    return rows.mapInArrow(score, layout.schema)
+    return map_arrow(rows, score, layout.schema)
 
 
 def _totals(rows: DataFrame, name: str, keys: list[str], length: int) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import column, flat_bytes, from_flat_bytes, id_of
+from lendlake.llm.batches import column, flat_bytes, from_flat_bytes, id_of, map_arrow
 from lendlake.operators.joins import skew_join
 from lendlake.runtime import materialize, release_finished_steps
 
@@ -154,7 +154,7 @@ def recall(
             yield pa.record_batch({"query_id": owners, "score": best.ravel()})
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
-    scores = vectors.mapInArrow(best_scores, "query_id long, score double")
+    scores = map_arrow(vectors, best_scores, "query_id long, score double")
     ranked = scores.where(F.col("score") > float("-inf")).withColumn("rank", rank)
     best = ranked.where(f"rank <= {k}").groupBy("query_id")
     bars = materialize(best.agg(F.min("score").alias("bar"), F.count("*").alias("n")))
@@ -202,7 +202,7 @@ def _points(vectors: DataFrame, dimensions: int) -> DataFrame:
             yield batch.drop_columns("vector").append_column("point", _binary(points))
 
     layout = vectors.drop("vector").withColumn("point", F.lit(None).cast("binary"))
-    return vectors.mapInArrow(convert, layout.schema)
+    return map_arrow(vectors, convert, layout.schema)
 
 
 def _compared(meetings: Iterable[tuple[np.ndarray, np.ndarray]], k: int, own: bool) -> Iterator:
@@ -251,9 +251,9 @@ def _offers_within_cells(
             parts = [x for cell in cells for x in np.array_split(cell, len(cell) // (2 * size) + 1)]
             yield from _compared(zip(parts, parts), k, own=False)
 
-    located = points.select("point").mapInArrow(locate, "cell long, code long, point binary")
+    located = map_arrow(points.select("point"), locate, "cell long, code long, point binary")
     cells = located.hint("rebalance", "cell").sortWithinPartitions("code")
-    return cells.mapInArrow(compare, _OFFERS)
+    return map_arrow(cells, compare, _OFFERS)
 
 
 def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
@@ -284,7 +284,7 @@ def _offers(meetings: DataFrame, dimensions: int, k: int) -> DataFrame:
                 asking = groups(part["visitors"]) if visited else members
                 yield from _compared(zip(asking, members), k, own=visited)
 
-    return meetings.mapInArrow(compare, _OFFERS)
+    return map_arrow(meetings, compare, _OFFERS)
 
 
 def _merged(held: DataFrame, offers: DataFrame, dimensions: int, k: int) -> DataFrame:
@@ -325,4 +325,4 @@ def _merged(held: DataFrame, offers: DataFrame, dimensions: int, k: int) -> Data
     gathered = rows.groupBy("vec_id").agg(
         F.max("point").alias("point"), F.collect_list("hits").alias("hits")
     )
-    return materialize(gathered.mapInArrow(merge_all, _HELD))
+    return materialize(map_arrow(gathered, merge_all, _HELD))

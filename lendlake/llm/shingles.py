@@ -26,8 +26,7 @@ def word_commonness(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         counts = np.zeros(WORD_CELLS, np.int64)
         for batch in slices(batches, "text"):
-            cells = (_words(batch["text"])[0] % WORD_CELLS).astype(np.int64)
-            counts += np.bincount(cells, minlength=WORD_CELLS)
+            np.add.at(counts, (_words(batch["text"])[0] % WORD_CELLS).astype(np.int64), 1)
         blocks = enumerate(counts.astype(np.float32).reshape(_CELL_BLOCKS, -1))
         return ((block, cells.tobytes()) for block, cells in blocks if cells.any())
 

@@ -16,7 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import flat_bytes, from_flat_bytes, map_rows, slices, text_of
+from lendlake.llm.batches import flat_bytes, from_flat_bytes, map_arrow, map_rows, slices, text_of
 from lendlake.llm.tokenizing import TOKEN, Encoder, share_tokenizer
 from lendlake.runtime import materialize
 
@@ -54,7 +54,7 @@ def write_token_files(
 
     # The text format writes a value's bytes as they are, and then its line separator.
     separator = np.array([separator_id], stored).tobytes().decode("latin-1")
-    encoded = docs.select(text_of(text_column).alias("text")).mapInArrow(encode, "ids binary")
+    encoded = map_arrow(docs.select(text_of(text_column).alias("text")), encode, "ids binary")
     writer = encoded.select(F.col("ids").cast("string")).write.option("encoding", "ISO-8859-1")
     writer.text(folder, compression="none", lineSep=separator)
 
