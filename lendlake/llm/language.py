@@ -7,18 +7,18 @@ smoothed down a hierarchy, from the corpus through the address suffix and the do
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.batches import column, flat_bytes, map_arrow, slices, text_of
 from lendlake.operators.joins import skew_join
 from lendlake.runtime import materialize
-from lendlake.sources.literals import literal_table
 
 UNKNOWN = "und"
 TRIGRAM_BITS = 16
@@ -42,6 +42,7 @@ SUFFIX_LANGUAGES = {
 
 _DECLARED = r"""(?is)<html\b[^>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})\b"""
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_DRAW_STEPS = 64
 _LEVELS = ("suffix", "domain", "host")
 
 
@@ -69,7 +70,7 @@ def fit_trigrams(
     label_column: str = "lang",
     text_column: str = "text",
 ) -> TrigramModel:
-    """Count trigrams in the ``rows_per_language`` distinct texts of each label that hash lowest.
+    """Count trigrams in at most ``rows_per_language`` distinct texts per label, drawn by hash.
 
     Rows without a label or a text teach nothing. Without any, the model knows no language.
     """
@@ -77,8 +78,9 @@ def fit_trigrams(
         F.lower(column(label_column).cast("string")).alias("label"),
         text_of(text_column).alias("text"),
     ).where(~F.col("label").isin("", UNKNOWN) & (F.col("text") != ""))
-    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    limits = _highest_draws(materialize(rows.select("label", "draw").distinct()), rows_per_language)
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    rows = rows.withColumns({"draw": draw, "level": F.floor(_DRAW_STEPS * F.log1p(draw))})
+    limits = _highest_levels(rows, rows_per_language)
     languages, size = tuple(limits), 2**TRIGRAM_BITS
     if not languages:
         return TrigramModel((), np.zeros((0, size), np.float32))
@@ -92,7 +94,7 @@ def fit_trigrams(
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     position = F.array_position(F.lit(list(languages)), F.col("label")) - 1
-    sample = rows.where(F.col("draw") <= F.get(F.lit(list(limits.values())), position.cast("int")))
+    sample = rows.where(F.col("level") <= F.get(F.lit(list(limits.values())), position.cast("int")))
     sample = sample.distinct().select(position.alias("language"), "text")
     cells = map_arrow(sample, count, "cell long, count long").groupBy("cell").sum("count").toArrow()
     counts = np.zeros((len(languages), size))
@@ -182,20 +184,18 @@ def identify_languages(
     )
 
 
-def _highest_draws(draws: DataFrame, wanted: int) -> dict[str, int]:
-    """Per label, the draw up to which it has ``wanted`` rows.
-
-    Draws are uniform, so only those low enough to matter are ranked, a few times ``wanted``.
-    """
-    counts = dict(sorted(draws.groupBy("label").count().take(MAX_LANGUAGES + 1)))
-    if len(counts) > MAX_LANGUAGES:
+def _highest_levels(rows: DataFrame, wanted: int) -> dict[str, int]:
+    """Per label, the last level of the draws up to which it has no more than ``wanted`` texts."""
+    histogram = rows.select("label", "level", "draw").distinct().groupBy("label", "level").count()
+    most = MAX_LANGUAGES * _DRAW_STEPS * 44  # The logarithm of a draw is below 44.
+    taken, limits = Counter(), {}
+    for label, level, count in sorted(histogram.take(most + 1)):
+        taken[label] += count
+        if taken[label] <= wanted:
+            limits[label] = level
+    if len(taken) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} language labels.")
-    bars = [(label, 2.0**63 * (2 * wanted + 50) / count) for label, count in counts.items()]
-    bars = literal_table(draws.sparkSession, bars, "label string, bar double")
-    low = draws.join(F.broadcast(bars), "label").where("draw <= bar")
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = low.withColumn("rank", rank).where(F.col("rank") <= wanted)
-    return dict(sorted(chosen.groupBy("label").agg(F.max("draw")).collect()))
+    return limits
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
