@@ -149,16 +149,28 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     turn. A span gives, in code points, the ``start`` and ``end`` of an assistant's text.
 
     A conversation gets a row per ``part``, which holds ``turns_per_part`` positions; in order of
-    part they add up to the whole. Records without a position come last, and records at the same
-    position are ordered by role and text. Records with a null id form one conversation.
+    part they add up to the whole. A row ``is_whole`` if it is part 0 and there is no other.
+    Records without a position come last, and records at the same position are ordered by role and
+    text. Records with a null id form one conversation.
     """
-    last = F.lit(2**63 - 1)
-    position = F.coalesce("position", last)
+    position = F.coalesce("position", F.lit(2**63 - 1))
+    records = turns.where(F.size("turns") > 0).select(
+        "conv_id",
+        F.floor(position / turns_per_part).alias("own_part"),
+        F.struct(position, "turns").alias("record"),
+    )
+    # A record of another part also reports to part 0, without its text.
+    told = F.explode(F.array_distinct(F.array("own_part", F.lit(0).cast("long"))))
+    own = F.when(F.col("part") == F.col("own_part"), F.col("record"))
     parts = (
-        turns.where(F.size("turns") > 0)
-        .groupBy("conv_id", F.floor(position / turns_per_part).alias("part"))
-        .agg(F.array_sort(F.collect_list(F.struct(position, "turns"))).alias("records"))
-        .select("conv_id", "part", F.flatten("records.turns").alias("turns"))
+        records.withColumn("part", told)
+        .groupBy("conv_id", "part")
+        .agg(
+            F.array_sort(F.collect_list(own)).alias("records"),
+            F.every(F.col("own_part") == 0).alias("is_whole"),
+        )
+        .where(F.size("records") > 0)
+        .select("conv_id", "part", "is_whole", F.flatten("records.turns").alias("turns"))
     )
 
     def rendered(turn: Column) -> Column:
@@ -183,6 +195,7 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
         "part",
         F.array_join(texts, "").alias("formatted"),
         F.aggregate("turns", nothing, advance).spans.alias("loss_spans"),
+        "is_whole",
     )
 
 
@@ -190,14 +203,15 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Parse ``format_conversations`` output again, into counts and digests per conversation.
 
     ``turns_sha256`` covers each role and text, each followed by a line feed. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the mask. The parts stream through in order.
+    ``loss_sha256`` cover the unescaped text under the mask. A whole conversation is read where it
+    lies; only those in several parts are shuffled, and their parts stream through in order.
     """
 
     def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows, itemgetter(0)):
             turns, loss = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = formatted_chars = 0
-            for _, _, text, spans in parts:
+            for _, text, spans in parts:
                 formatted_chars += len(text)
                 for role, said in parse_turns(text):
                     n_turns += 1
@@ -208,12 +222,17 @@ def read_back(formatted: DataFrame) -> DataFrame:
                     loss.update(trained.encode())
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    return map_rows(
-        formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part"),
-        digests,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
-        " formatted_chars long",
-    )
+    def read(parts: DataFrame) -> DataFrame:
+        return map_rows(
+            parts.select("conv_id", "formatted", "loss_spans"),
+            digests,
+            "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
+            " formatted_chars long",
+        )
+
+    long = formatted.where("NOT is_whole").repartition("conv_id")
+    in_order = long.sortWithinPartitions("conv_id", "part")
+    return read(formatted.where("is_whole")).union(read(in_order))
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import random
+from collections import Counter
 
 from lendlake.llm import chat
 from lendlake.llm.chat import Layout, Turn, canonical_turns, format_conversations, read_back
@@ -91,6 +92,22 @@ def test_conversations_read_back_as_they_were(spark):
         assert row.loss_sha256 == hashlib.sha256(trained.encode()).hexdigest()
 
 
+def test_only_conversations_in_several_parts_are_shuffled_again(spark, many_tasks):
+    positions = {1: [0, 1, 3], 2: [0, 4, 9], 3: [5, 6], 4: [-1, 0], 5: [0, None], None: [2]}
+    record = json.dumps({"role": "assistant", "text": "Yo"})
+    rows = [(conv_id, turn, record) for conv_id, own in positions.items() for turn in own]
+    turns = canonical_turns(spark.createDataFrame(rows, RECORDS), order_column="turn")
+    formatted = format_conversations(turns, turns_per_part=4)
+    parts = formatted.collect()
+    assert {row.conv_id for row in parts if row.is_whole} == {1, None}
+    assert len(parts) == 10 and all(row.formatted for row in parts)
+
+    digests = read_back(formatted)
+    counts = [(row.conv_id, row.n_turns) for row in digests.collect()]
+    assert Counter(counts) == Counter((conv_id, len(own)) for conv_id, own in positions.items())
+    assert "ReusedExchange" in digests._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_records_give_no_rows(spark):
     turns = canonical_turns(spark.createDataFrame([], RECORDS))
     assert read_back(format_conversations(turns)).count() == 0
