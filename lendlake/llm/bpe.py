@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from lendlake.llm.batches import column, id_of, map_arrow, map_rows, slices, text_of
 from lendlake.llm.tokenizing import TOKEN, Encoder, load_tokenizer, share_tokenizer
 
-LEAF_BYTES = 2**14
+# A text of several leaves is shuffled twice, so smaller leaves move much more of a corpus.
+LEAF_BYTES = 2**16
 FIRST_WINDOW_CHARS = 128
 
 # So many tokens in a row must be alike in the window and in a half before they count as agreed.
