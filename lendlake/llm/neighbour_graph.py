@@ -3,11 +3,13 @@
 NN-descent is from Dong et al., "Efficient K-Nearest Neighbor Graph Construction" (2011): a
 neighbour's neighbour is likely a neighbour. Each pass joins every node's neighbours in both
 directions into its neighbourhood, whose members are then compared with one another. A query walks
-the finished graph greedily, with a beam; one step of all queries is one join.
+the finished graph greedily, with a beam. One step of all queries is one join with the stored
+neighbourhoods, which are bucketed so that only the queries move.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,11 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.llm.batches import column, flat_bytes, from_flat_bytes, id_of, map_arrow
+from lendlake.operators.bitmaps import KeyBitmap, without_keys
 from lendlake.operators.joins import skew_join
-from lendlake.runtime import materialize, release_finished_steps
+from lendlake.runtime import materialize, output_folder, release_finished_steps
 
 ENTRY_NODES = 16
-QUERIES_AT_ONCE = 4096
 _CODE_BITS = 40
 _GROUPS_AT_ONCE = 512
 
@@ -37,11 +39,15 @@ _HELD = (
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``vectors`` has every indexed row with the ``node`` that stands for it and its equals."""
+    """``vectors`` has every indexed row with the ``node`` that stands for it and its equals.
+
+    ``neighbourhoods`` lies in the shared folder, in so many ``buckets`` by ``hub``.
+    """
 
     dimensions: int
     vectors: DataFrame
     neighbourhoods: DataFrame
+    buckets: int
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -66,9 +72,11 @@ def build_graph(
 
     The first lists of ``neighbours`` come from cells of about ``cell_size`` nodes, cut by random
     hyperplanes in each of ``tables`` tables, and ``passes`` of NN-descent improve them. The graph
-    works on 16-bit copies of the vectors. An id that repeats keeps its least vector.
+    works on 16-bit copies of the vectors, and has a bucket per shuffle partition. An id that
+    repeats keeps its least vector.
     """
     spark = rows.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vectors = usable_vectors(rows, id_column, vector_column)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -82,11 +90,13 @@ def build_graph(
     offers = _offers_within_cells(points, dimensions, neighbours, tables, bits, cell_size, seed)
     graph = _merged(points.withColumn("hits", F.lit(b"")), offers, dimensions, neighbours)
     for _ in range(passes):
-        meetings = _neighbourhoods(graph, 2 * neighbours).select("members")
-        offers = _offers(meetings, dimensions, neighbours)
+        meetings = _neighbourhoods(graph, 2 * neighbours, buckets)
+        offers = _offers(meetings, dimensions, neighbours, own=False)
         graph = _merged(graph, offers, dimensions, neighbours)
+        del meetings, offers
         release_finished_steps(spark)
-    return NeighbourGraph(dimensions, vectors, materialize(_neighbourhoods(graph, 2 * neighbours)))
+    neighbourhoods = _neighbourhoods(graph, 2 * neighbours, buckets).select("hub", "members")
+    return NeighbourGraph(dimensions, vectors, _stored_by_hub(neighbourhoods, buckets), buckets)
 
 
 def search(
@@ -95,6 +105,7 @@ def search(
     k: int = 20,
     beam: int = 192,
     max_steps: int = 8,
+    visitors_at_once: int = 4096,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -105,12 +116,15 @@ def search(
     done. Scores are then computed from the original vectors in double precision, and ties go to
     the smaller id. The row with the query's own id is no candidate. Unusable queries, and those of
     another length, find nothing; a repeated query id keeps its least vector.
+
+    A node that more than ``visitors_at_once`` queries look at in one step is shared among tasks;
+    that does not change the result.
     """
     dimensions, beam = graph.dimensions, max(beam, 2 * k)
     queries = usable_vectors(queries, id_column, vector_column)
     queries = queries.where(F.size("vector") == dimensions)
     queries = materialize(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    salts = queries.count() // QUERIES_AT_ONCE + 1
+    may_crowd = queries.count() > visitors_at_once
 
     nodes = graph.vectors.where("vec_id = node").select("vector", "node")
     fixed = [row.node for row in nodes.orderBy(F.xxhash64("node")).select("node").take(ENTRY_NODES)]
@@ -120,11 +134,8 @@ def search(
     walks = materialize(_points(walks, dimensions))
     for _ in range(max_steps):
         visits = walks.select(F.explode("open").alias("hub"), "vec_id", "point")
-        visitors = visits.groupBy("hub", F.pmod(F.xxhash64("vec_id"), F.lit(salts))).agg(
-            F.collect_list("point").alias("visitors")
-        )
-        meetings = skew_join(visitors, graph.neighbourhoods, ["hub"]).select("members", "visitors")
-        walks = _merged(walks, _offers(meetings, dimensions, beam), dimensions, beam)
+        meetings = _spread(visits, graph, visitors_at_once) if may_crowd else _met(visits, graph)
+        walks = _merged(walks, _offers(meetings, dimensions, beam, own=True), dimensions, beam)
         release_finished_steps(queries.sparkSession)
         if walks.where("size(open) > 0").isEmpty():
             break
@@ -256,21 +267,65 @@ def _offers_within_cells(
     return map_arrow(cells, compare, _OFFERS)
 
 
-def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
-    """Per ``hub``, its own point and those of its ``degree`` best neighbours, either way."""
+def _neighbourhoods(graph: DataFrame, degree: int, buckets: int) -> DataFrame:
+    """Per ``hub``, the points of its ``members``: itself and its best neighbours, either way.
+
+    Any number of hubs can have one member. It is among the ``visitors``, who look for better
+    neighbours, only at those that it has as members too, so what it is offered stays bounded.
+    """
     edges = graph.select("vec_id", F.inline(F.arrays_zip("ids", "scores")))
-    both = edges.selectExpr("stack(2, vec_id, ids, ids, vec_id) AS (hub, vec_id)", "scores")
-    rank = F.row_number().over(Window.partitionBy("hub").orderBy(F.desc("score"), "vec_id"))
-    best = both.groupBy("hub", "vec_id").agg(F.max("scores").alias("score"))
-    members = best.withColumn("rank", rank).where(f"rank <= {degree}").select("hub", "vec_id")
-    members = members.union(graph.select("vec_id", "vec_id"))
-    located = skew_join(members, graph.select("vec_id", "point"), ["vec_id"])
-    return located.groupBy("hub").agg(F.collect_list("point").alias("members"))
+    both = edges.selectExpr("stack(2, vec_id, ids, ids, vec_id) AS (vec_id, other)", "scores")
+    rank = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("scores"), "other"))
+
+    # An edge that both of its ends list comes twice.
+    ranked = both.withColumn("rank", rank).where(f"rank <= {2 * degree}")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "other")))["other"]
+    best = ranked.groupBy("vec_id").agg(F.slice(F.array_distinct(in_order), 1, degree).alias("ids"))
+    nodes = graph.select("vec_id", "point").join(best, "vec_id", "left")
+    nodes = nodes.withColumn("ids", F.array_append(F.coalesce("ids", F.array()), F.col("vec_id")))
+
+    members = nodes.select(F.col("vec_id").alias("hub"), F.explode("ids").alias("vec_id"))
+    located = skew_join(members, nodes, ["vec_id"]).select(
+        "hub", "point", F.array_contains("ids", F.col("hub")).alias("mutual")
+    )
+    return located.repartition(buckets, "hub").groupBy("hub").agg(
+        F.collect_list("point").alias("members"),
+        F.collect_list(F.when(F.col("mutual"), F.col("point"))).alias("visitors"),
+    )
 
 
-def _offers(meetings: DataFrame, dimensions: int, k: int) -> DataFrame:
-    """Compare each row's ``members`` with its ``visitors``, or with one another if it has none."""
-    kind, visited = _point_type(dimensions), "visitors" in meetings.columns
+def _stored_by_hub(neighbourhoods: DataFrame, buckets: int) -> DataFrame:
+    """Only a catalog table can have buckets. The DataFrame keeps them once the name is dropped."""
+    spark, name = neighbourhoods.sparkSession, f"neighbourhoods_{uuid.uuid4().hex}"
+    writer = neighbourhoods.write.bucketBy(buckets, "hub")
+    writer.saveAsTable(name, format="parquet", path=f"{output_folder(spark)}/neighbourhoods")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _met(visits: DataFrame, graph: NeighbourGraph) -> DataFrame:
+    """Each hub's ``members`` and ``visitors``, who go to the bucket where it is stored."""
+    by_hub = visits.select("hub", "point").repartition(graph.buckets, "hub").groupBy("hub")
+    return by_hub.agg(F.collect_list("point").alias("visitors")).join(graph.neighbourhoods, "hub")
+
+
+def _spread(visits: DataFrame, graph: NeighbourGraph, limit: int) -> DataFrame:
+    """Like ``_met``, but a hub with over ``limit`` visitors goes to them, in parts of that size."""
+    busy = materialize(visits.groupBy("hub").count().where(F.col("count") > limit))
+    if busy.isEmpty():
+        return _met(visits, graph)
+    crowds = skew_join(KeyBitmap(busy, ["hub"]).maybe_wanted(visits), busy, ["hub"])
+    part = F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("count") / limit)).alias("part")
+    parts = crowds.groupBy("hub", part).agg(F.collect_list("point").alias("visitors")).drop("part")
+    apart = skew_join(parts, graph.neighbourhoods.join(busy, "hub", "left_semi"), ["hub"])
+    return _met(without_keys(visits, busy, ["hub"]), graph).unionByName(apart)
+
+
+def _offers(meetings: DataFrame, dimensions: int, k: int, own: bool) -> DataFrame:
+    """Compare each row's ``visitors`` with its ``members``; with ``own``, also with themselves."""
+    kind = _point_type(dimensions)
 
     def groups(lists: pa.Array) -> list[np.ndarray]:
         points, offsets = _records(lists, kind)
@@ -280,11 +335,9 @@ def _offers(meetings: DataFrame, dimensions: int, k: int) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), _GROUPS_AT_ONCE):
                 part = batch.slice(start, _GROUPS_AT_ONCE)
-                members = groups(part["members"])
-                asking = groups(part["visitors"]) if visited else members
-                yield from _compared(zip(asking, members), k, own=visited)
+                yield from _compared(zip(groups(part["visitors"]), groups(part["members"])), k, own)
 
-    return map_arrow(meetings, compare, _OFFERS)
+    return map_arrow(meetings.select("visitors", "members"), compare, _OFFERS)
 
 
 def _merged(held: DataFrame, offers: DataFrame, dimensions: int, k: int) -> DataFrame:

@@ -30,6 +30,22 @@ def test_recall_holds_with_uneven_lengths_and_a_crowd_of_copies(spark, many_task
     assert recall(found, graph.vectors, vectors[ids], ids, 10) == pytest.approx(share, abs=0.01)
 
 
+def test_nodes_that_all_queries_visit_are_shared_among_tasks_with_the_same_result(spark):
+    vectors = abs(np.random.default_rng(2).normal(size=(400, 8))).astype(np.float32)
+    vectors[:5] *= 100
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    graph = build_graph(table, neighbours=8, passes=1, tables=1, cell_size=32)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("neighbourhoods")]
+
+    whole, shared = (
+        sorted(search(graph, table, k=3, beam=8, max_steps=2, visitors_at_once=limit).collect())
+        for limit in (400, 50)
+    )
+    assert len(whole) == 1200
+    assert shared == whole
+    assert {row.vec_id for row in whole} <= set(range(5))
+
+
 def test_few_candidates_are_all_returned_with_ties_by_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (1, [2.0, -1.0]), (2, [-3e38, 1.0]), (4, [1.0, 0.0])]
