@@ -16,10 +16,13 @@ from itertools import groupby
 from operator import itemgetter
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from lendlake.llm.batches import column, id_of, map_rows, text_of
+from lendlake.llm.batches import column, id_of, map_arrow, map_rows, text_of
 
 OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>"
 TRAINED_ROLE = "assistant"
@@ -148,29 +151,31 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     backslash is doubled and one is put after the ``<`` of a control string, so no text can forge a
     turn. A span gives, in code points, the ``start`` and ``end`` of an assistant's text.
 
-    A conversation gets a row per ``part``, which holds ``turns_per_part`` positions; in order of
-    part they add up to the whole. A row ``is_whole`` if it is part 0 and there is no other.
-    Records without a position come last, and records at the same position are ordered by role and
-    text. Records with a null id form one conversation.
+    A conversation gets a row per ``part`` of ``turns_per_part`` positions. Where positions repeat,
+    a part goes on in a further ``piece`` after that many records, so no row holds more. In order
+    of part and piece the rows add up to the conversation; a row ``is_whole`` if it is part 0 and
+    there is no other. Records without a position come last, and records at the same position are
+    ordered by role and text. Records with a null id form one conversation.
     """
     position = F.coalesce("position", F.lit(2**63 - 1))
-    records = turns.where(F.size("turns") > 0).select(
-        "conv_id",
-        F.floor(position / turns_per_part).alias("own_part"),
-        F.struct(position, "turns").alias("record"),
-    )
-    # A record of another part also reports to part 0, without its text.
-    told = F.explode(F.array_distinct(F.array("own_part", F.lit(0).cast("long"))))
-    own = F.when(F.col("part") == F.col("own_part"), F.col("record"))
+    part = F.floor(position / turns_per_part).alias("part")
+    records = turns.where(F.size("turns") > 0)
+    records = records.select("conv_id", part, position.alias("position"), "turns")
+
+    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("position"), "turns")
+    entire = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.row_number().over(in_order)
+    alone = F.every((F.col("part") == 0) & F.col("position").isNotNull()).over(entire)
     parts = (
-        records.withColumn("part", told)
-        .groupBy("conv_id", "part")
-        .agg(
-            F.array_sort(F.collect_list(own)).alias("records"),
-            F.every(F.col("own_part") == 0).alias("is_whole"),
+        _with_notices(records)
+        .withColumns(
+            {"place": place, "is_whole": alone & (F.count("*").over(entire) <= turns_per_part)}
         )
-        .where(F.size("records") > 0)
-        .select("conv_id", "part", "is_whole", F.flatten("records.turns").alias("turns"))
+        .where(F.col("position").isNotNull())
+        .withColumn("piece", F.floor((F.col("place") - 1) / turns_per_part))
+        .groupBy("conv_id", "part", "piece", "is_whole")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "turns"))).alias("records"))
+        .withColumn("turns", F.flatten("records.turns"))
     )
 
     def rendered(turn: Column) -> Column:
@@ -193,6 +198,7 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     return parts.select(
         "conv_id",
         "part",
+        "piece",
         F.array_join(texts, "").alias("formatted"),
         F.aggregate("turns", nothing, advance).spans.alias("loss_spans"),
         "is_whole",
@@ -231,7 +237,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
         )
 
     long = formatted.where("NOT is_whole").repartition("conv_id")
-    in_order = long.sortWithinPartitions("conv_id", "part")
+    in_order = long.sortWithinPartitions("conv_id", "part", "piece")
     return read(formatted.where("is_whole")).union(read(in_order))
 
 
@@ -257,6 +263,20 @@ def fingerprint(paths: set[str]) -> str:
     return hashlib.blake2b(json.dumps(sorted(paths)).encode(), digest_size=16).hexdigest()
 
 
+def _with_notices(records: DataFrame) -> DataFrame:
+    """Tell part 0 of a conversation that it has others, by a row per batch without a position."""
+    declared = records.schema.toNullable()
+    layout = to_arrow_schema(declared)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pc.unique(batch["conv_id"].filter(pc.not_equal(batch["part"], 0))).to_pylist()
+            yield batch.cast(layout)
+            yield pa.RecordBatch.from_pylist([{"conv_id": x, "part": 0} for x in ids], layout)
+
+    return map_arrow(records, add, declared)
+
+
 def _turns(record: Any, layout: Layout) -> Iterator[tuple[str, str]]:
     for turn in layout.turns:
         for item in _values(record, turn.each) if turn.each else [record]:

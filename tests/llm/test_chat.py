@@ -7,6 +7,8 @@ import json
 import random
 from collections import Counter
 
+import pytest
+
 from lendlake.llm import chat
 from lendlake.llm.chat import Layout, Turn, canonical_turns, format_conversations, read_back
 
@@ -108,6 +110,21 @@ def test_only_conversations_in_several_parts_are_shuffled_again(spark, many_task
     assert "ReusedExchange" in digests._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("conv_id, position", [(1, 0), (None, None)])
+def test_records_that_share_id_and_position_never_fill_one_row(spark, conv_id, position):
+    texts = sorted(f"Yo {n % 7}" for n in range(22))
+    rows = [(conv_id, position, json.dumps({"role": "assistant", "text": x})) for x in texts[::-1]]
+    turns = canonical_turns(spark.createDataFrame(rows, RECORDS), order_column="turn")
+    formatted = format_conversations(turns, turns_per_part=4)
+    pieces = formatted.orderBy("part", "piece").collect()
+    assert [len(row.loss_spans) for row in pieces] == [4, 4, 4, 4, 4, 2]
+    assert not any(row.is_whole for row in pieces)
+
+    (row,) = read_back(formatted).collect()
+    assert (row.conv_id, row.n_turns) == (conv_id, 22)
+    assert row.loss_sha256 == hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
 def test_no_records_give_no_rows(spark):
     turns = canonical_turns(spark.createDataFrame([], RECORDS))
     assert read_back(format_conversations(turns)).count() == 0
