@@ -1,8 +1,8 @@
 """Remove runs of lines that occur more than once in a corpus, found by content-defined chunking.
 
-A rolling hash runs over the hashes of a document's lines, and a chunk starts wherever it is lower
-than at the lines on either side. That depends on the nearby lines alone, so a passage is cut alike
-wherever it stands, and two starts are never adjacent.
+A window rolls over a document's lines, and each of its places is a chunk; over short lines it grows
+until it has enough characters. That depends on the chunk's own lines alone, and chunks overlap, so
+those inside a passage cover it whole and are the same wherever it stands.
 """
 
 from __future__ import annotations
@@ -19,12 +19,17 @@ _DOCUMENT = ["doc_id", "text_hash"]
 
 
 def line_chunks(
-    docs: DataFrame, window: int = 2, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    window: int = 2,
+    min_chars: int = 40,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Each ``chunk`` of every text, with its ``first_line``, from 0, and its ``n_lines``.
 
-    Lines end at a line feed. The rolling hash covers ``window`` lines. A chunk has three lines on
-    average, and fewer than two only if that is the whole text.
+    Lines end at a line feed. Of the runs with at least ``window`` lines and ``min_chars``
+    characters, the shortest that starts at each line and the shortest that ends there are chunks.
+    The second kind carries a match on over the short lines at the end of a passage.
     """
     text = column(text_column).cast("string")
     lines = docs.select(
@@ -32,33 +37,34 @@ def line_chunks(
         F.xxhash64(text).alias("text_hash"),
         _once(F.split(text, "\n")).alias("lines"),
     )
-    hashes = lines.withColumn("hashes", _once(F.transform("lines", lambda x: F.xxhash64(x))))
-    rolling = hashes.withColumn("rolling", _once(_rolling_hashes("hashes", window)))
+    sizes = lines.withColumn("sizes", _once(F.transform("lines", lambda x: F.length(x) + 1)))
+    ahead = sizes.withColumn("ahead", _once(_shortest_runs("sizes", 1, window, min_chars)))
+
+    def starting(n_lines: Column, line: Column) -> Column:
+        return F.struct(line.alias("first_line"), n_lines.alias("n_lines"))
 
-    def opens_chunk(line: Column) -> Column:
-        here, before, after = (F.get("rolling", line + step) for step in (0, -1, 1))
-        return (line == 0) | ((line > 1) & (here < before) & (here < after))
+    def ending(n_lines: Column, line: Column) -> Column:
+        first_line = line - n_lines + 1
+        return F.when(F.get("ahead", first_line) != n_lines, starting(n_lines, first_line))
 
-    line_numbers = F.sequence(F.lit(0), F.size("lines") - 1)
-    starts = rolling.withColumn("starts", _once(F.filter(line_numbers, opens_chunk)))
-    length = F.coalesce(F.get("starts", F.col("index") + 1), F.size("lines")) - F.col("first_line")
-    return starts.select("*", F.posexplode("starts").alias("index", "first_line")).select(
+    behind = _shortest_runs("sizes", -1, window, min_chars)
+    runs = F.concat(F.transform("ahead", starting), F.transform(behind, ending))
+    runs = ahead.withColumn("runs", _once(F.filter(runs, lambda run: run["n_lines"].isNotNull())))
+    return runs.select("*", F.inline("runs")).select(
         *_DOCUMENT,
         "first_line",
-        length.alias("n_lines"),
-        F.array_join(F.slice("lines", F.col("first_line") + 1, length), "\n").alias("chunk"),
+        "n_lines",
+        F.array_join(F.slice("lines", F.col("first_line") + 1, "n_lines"), "\n").alias("chunk"),
     )
 
 
-def repeated_chunks(chunks: DataFrame, min_chars: int = 40) -> DataFrame:
-    """The multi-line chunks of at least ``min_chars`` whose bytes also stand at an earlier place.
+def repeated_chunks(chunks: DataFrame) -> DataFrame:
+    """The chunks whose bytes also stand at an earlier place that they do not overlap.
 
     Earlier means a smaller id, then a smaller line. Only hashes are counted over the whole corpus;
     the bytes are fetched and compared for chunks whose hash came twice.
     """
-    chunks = chunks.where(
-        F.col("doc_id").isNotNull() & (F.col("n_lines") > 1) & (F.length("chunk") >= min_chars)
-    ).withColumn("chunk_hash", F.xxhash64("chunk"))
+    chunks = chunks.where(F.col("doc_id").isNotNull()).withColumn("chunk_hash", F.xxhash64("chunk"))
     twice = chunks.groupBy("chunk_hash").count().where("count > 1")
     candidates = materialize(KeyBitmap(twice, ["chunk_hash"]).maybe_wanted(chunks))
 
@@ -67,7 +73,9 @@ def repeated_chunks(chunks: DataFrame, min_chars: int = 40) -> DataFrame:
         F.min(place).alias("first_place"), F.count("*").alias("occurrences")
     )
     compared = skew_join(candidates, firsts.where("occurrences > 1"), ["chunk_hash", "chunk"])
-    return compared.where(place != F.col("first_place")).select(*_DOCUMENT, "first_line", "n_lines")
+    in_first_text = F.expr("doc_id = first_place.doc_id AND text_hash = first_place.text_hash")
+    overlaps_first = in_first_text & F.expr("first_line < first_place.first_line + n_lines")
+    return compared.where(~overlaps_first).select(*_DOCUMENT, "first_line", "n_lines")
 
 
 def remove_repeated_chunks(
@@ -77,17 +85,18 @@ def remove_repeated_chunks(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """``docs`` with every repeated chunk cut from its text but the first, and ``removed_lines``.
-
-    A single line that repeats among other neighbours stays, and so may the outer lines of a
-    repeated passage, whose chunks reach into the text around it. A copy of an earlier document
-    ends up empty unless its chunks are too short to count. Null texts and rows with a null id pass
-    unchanged. Rows that repeat both id and text are one document, and all get its result. Other
-    columns are carried along, but one called ``removed_lines`` is replaced.
+    """``docs`` with every repeated run of lines cut but the first, and ``removed_lines``.
+
+    A line goes exactly if it is in a run of at least ``window`` lines and ``min_chars`` characters
+    that also stands wholly before that run; empty lines count. So a single line that repeats among
+    other neighbours stays, and a copy of an earlier document ends up empty unless it is too short
+    to be such a run. Null texts and rows with a null id pass unchanged. Rows that repeat both id
+    and text are one document, and all get its result. Other columns are carried along, but one
+    called ``removed_lines`` is replaced.
     """
-    repeats = repeated_chunks(line_chunks(docs, window, id_column, text_column), min_chars)
+    repeats = repeated_chunks(line_chunks(docs, window, min_chars, id_column, text_column))
     lines = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-    cut = F.flatten(F.collect_set(lines)).alias("cut")
+    cut = F.array_distinct(F.flatten(F.collect_set(lines))).alias("cut")
     cuts = materialize(repeats.groupBy(*_DOCUMENT).agg(cut))
 
     names = [name for name in docs.columns if name.lower() != "removed_lines"]
@@ -113,17 +122,30 @@ def remove_repeated_chunks(
     )
 
 
-def _rolling_hashes(hashes: str, window: int) -> Column:
-    """A cyclic polynomial: each line's hash, rotated by its distance from the window's end."""
+def _shortest_runs(sizes: str, step: int, window: int, min_chars: int) -> Column:
+    """How many lines make a chunk from each line on, by ``step``; null if the text ends first.
+
+    A line's size includes its line feed, of which a chunk has one fewer than lines.
+    """
+
+    def run_of(n_lines: Column, size: Column) -> Column:
+        return F.struct(n_lines.alias("n_lines"), size.alias("size"))
+
+    def at(size: Column, line: Column) -> Column:
+        def grown(run: Column, _: Column) -> Column:
+            added = F.get(sizes, line + step * run["n_lines"])
+            longer = run_of(run["n_lines"] + 1, run["size"] + added)
+            return F.when(run["size"] <= min_chars, longer).otherwise(run)
+
+        def length(run: Column) -> Column:
+            return F.when(run["size"] > min_chars, run["n_lines"])
 
-    def at(value: Column, line: Column) -> Column:
-        for back in range(1, window):
-            old = F.coalesce(F.get(hashes, line - back), F.lit(0).cast("long"))
-            rotated = F.shiftleft(old, back).bitwiseOR(F.shiftrightunsigned(old, 64 - back))
-            value = value.bitwiseXOR(rotated)
-        return value
+        size = sum((F.get(sizes, line + step * n) for n in range(1, window)), size)
+        tries = F.array_repeat(F.lit(0), min_chars)
+        longer = F.aggregate(tries, run_of(F.lit(window), size), grown, length)
+        return F.when(size > min_chars, window).when(size.isNotNull(), longer)
 
-    return F.transform(hashes, at)
+    return F.transform(sizes, at)
 
 
 def _once(value: Column) -> Column:

@@ -56,10 +56,52 @@ def test_chunks_cover_the_text_and_resist_shifts(documents, prose):
     rows = [(0, "\n".join(lines)), (1, "\n".join(["new", "", "lines", *lines, ""]))]
     chunks = line_chunks(documents(rows)).orderBy("first_line").collect()
     for doc_id, text in rows:
-        assert "\n".join(row.chunk for row in chunks if row.doc_id == doc_id) == text
+        own = [row for row in chunks if row.doc_id == doc_id]
+        placed = {x for row in own for x in enumerate(row.chunk.split("\n"), row.first_line)}
+        assert sorted(placed) == list(enumerate(text.split("\n")))
     assert min(row.n_lines for row in chunks) >= 2
     first, shifted = ([row.chunk for row in chunks if row.doc_id == n] for n in (0, 1))
-    assert len(first) > 10 and set(first[2:-1]) <= set(shifted)
+    assert len(first) > 10 and set(first) <= set(shifted)
+
+
+def brute_force_cuts(texts: dict, window: int = 2, min_chars: int = 40) -> dict:
+    """Each text without the runs of lines, of any length, that stand wholly before as well."""
+    left, before = {}, "\n"
+    for doc_id, text in sorted(texts.items()):
+        lines, cut = (text or "").split("\n"), set()
+        for start in range(len(lines)):
+            for end in range(start + window, len(lines) + 1):
+                run = "\n".join(lines[start:end])
+                if f"\n{run}\n" not in before:
+                    break
+                cut.update(range(start, end) if len(run) >= min_chars else ())
+            before += f"{lines[start]}\n"
+        before += "\0\n"
+        left[doc_id] = ("\n".join(x for n, x in enumerate(lines) if n not in cut), len(cut))
+    return left
+
+
+@pytest.mark.parametrize("words", [8, 1], ids=["long lines", "short lines"])
+def test_a_short_passage_goes_whole_between_any_neighbours(documents, prose, words):
+    rows, expected = [], []
+    for n_lines in range(2, 7):
+        passage = [prose(12), *(prose(words) for _ in range(n_lines - 1))]
+        for n in range(12):
+            above, below = [prose(8) for _ in range(n % 3)], [prose(8) for _ in range(n % 4)]
+            rows.append((len(rows), "\n".join([*above, *passage, *below])))
+            expected.append(("\n".join([*above, *below]), n_lines) if n else (rows[-1][1], 0))
+    found = remove_repeated_chunks(documents(rows)).orderBy("doc_id").collect()
+    assert [(row.text, row.removed_lines) for row in found] == expected
+
+
+@pytest.mark.parametrize("window, min_chars", [(2, 40), (3, 12)])
+def test_the_cuts_equal_those_of_all_runs(documents, window, min_chars):
+    draw, lines = random.Random(5), ["", "a", "é" * 9, "b" * 19, "c" * 20, "d" * 45]
+    texts = {n: "\n".join(draw.choices(lines, k=draw.randrange(14))) for n in range(150)}
+    texts |= {200: "\n" * 90, 201: "\n".join(["e" * 30] * 3), 202: "\n".join(["f" * 30] * 7)}
+    found = remove_repeated_chunks(documents(texts.items()), window, min_chars).collect()
+    expected = brute_force_cuts(texts, window, min_chars)
+    assert {row.doc_id: (row.text, row.removed_lines) for row in found} == expected
 
 
 def test_only_the_first_of_a_repeated_chunk_stays(documents, prose):
@@ -72,22 +114,17 @@ def test_only_the_first_of_a_repeated_chunk_stays(documents, prose):
     rows |= {20: rows[3], 21: None, 22: "", 23: notice, 24: "\n".join(lines(3000) + passage * 2)}
     table = documents([*rows.items(), (5, rows[5]), (None, rows[0])])
 
-    seen, expected = set(), defaultdict(list)
-    chunks = line_chunks(documents(rows.items())).orderBy("doc_id", "first_line").collect()
-    for row in chunks:
-        if row.chunk not in seen or row.n_lines < 2 or len(row.chunk) < 40:
-            expected[row.doc_id].append(row.chunk)
-        seen.add(row.chunk)
+    expected = {doc_id: text for doc_id, (text, _) in brute_force_cuts(rows).items()}
     result = remove_repeated_chunks(table)
     assert result.columns == [*table.columns, "removed_lines"]
     found = result.collect()
     assert len(found) == len(rows) + 2 and {row["a.b"] for row in found} == {"x"}
     for row in found:
         unchanged = {None: rows[0], 21: None}
-        assert row.text == unchanged.get(row.doc_id, "\n".join(expected[row.doc_id]))
+        assert row.text == (expected | unchanged)[row.doc_id]
     cleaned = {row.doc_id: row for row in found}
     assert cleaned[0].text == rows[0] and cleaned[20].text == ""
-    assert all(cleaned[n].removed_lines >= 20 and notice in cleaned[n].text for n in range(1, 12))
+    assert all(cleaned[n].removed_lines == 30 and notice in cleaned[n].text for n in range(1, 12))
 
 
 def brute_force_classes(rows, size: int, percent: int) -> set[tuple]:
