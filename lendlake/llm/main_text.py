@@ -4,6 +4,8 @@ The token streams of a host's pages are concatenated and their suffixes sorted.
 order share long substrings, and those that come from distinct pages are the host's template. What
 no such substring covers is the page's own, and shows which element holds the article. Markup
 settles what repetition cannot, such as a rotating advert or the menu of a host with one page.
+
+A large host is sorted shard by shard, and each substring's pages are added up over all its shards.
 """
 
 from __future__ import annotations
@@ -11,11 +13,13 @@ from __future__ import annotations
 import marshal
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +33,19 @@ SHARD_BYTES = 2**20
 # Any other host has at most this fraction of the corpus, and its one task takes it shard by shard.
 SPREAD_HOSTS = 2**18
 
+# A host's substrings are added up in at least so many buckets, each no larger than so many shards.
+MIN_BUCKETS = 32
+SHARDS_PER_BUCKET = 8
+
+# A substring's hash and its number of pages. The empty one, with hash 0, is on every page.
+TALLY = np.dtype([("hash", "<u8"), ("pages", "<u4")])
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 # A block counts as repeated on as many pages as repeat this share of its tokens.
 COVERED_SHARE = 0.8
 PROSE_CHARS = 80
 
-# Within an article, a block must be on this many pages and this share of the shard to be template.
+# Within an article, a block must be on this many pages and this share of the host to be template.
 SITE_WIDE_PAGES = 8
 SITE_WIDE_SHARE = 0.6
 
@@ -50,7 +62,8 @@ def extract_main_text(
 
     The text is the article's blocks in page order, joined by blank lines. ``repeated_chars`` were
     removed as the host's template, and ``marked_chars`` on the markup's word alone. A host is
-    compared in shards of about ``shard_bytes`` of HTML, dealt by hash.
+    sorted in shards of about ``shard_bytes`` of HTML, dealt by hash. Their size has no effect on
+    the result, for repeats are counted over the whole host, between shards by a 64-bit hash.
 
     A null or empty page gives empty text. Pages without a host are compared with no others. Copies
     of one article all keep it. Every row gives one row, repeated or not, and other columns are
@@ -73,19 +86,51 @@ def extract_main_text(
         for *page, html in rows:
             yield *page, zlib.compress(marshal.dumps([tuple(x) for x in page_blocks(html)]), 1)
 
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (host, shard, shards), group in groupby(rows, lambda row: row[:3]):
+            parts = _parts(group, 2 * shard_bytes)
+            first = list(islice(parts, 2))
+            if host is not None and (shards or len(first) > 1):
+                buckets = max(MIN_BUCKETS, (shards or 1) // SHARDS_PER_BUCKET)
+                for held in chain(first, parts):
+                    tally = _Substrings(_blocks(held), min_repeat_tokens).tally()
+                    for bucket, share in _dealt(tally, buckets):
+                        yield host, bucket, shard, _packed(share)
+
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for held in _shards(rows, 2 * shard_bytes):
-            parsed = [[Block(*x) for x in marshal.loads(zlib.decompress(row[-1]))] for row in held]
-            for row, blocks, support in zip(held, parsed, block_support(parsed, min_repeat_tokens)):
-                yield row[3], row[4], *_main_text(blocks, support, len(held))
+        # A shard's totals come before its pages.
+        for _, group in groupby(rows, lambda row: row[:2]):
+            totals = np.empty(0, TALLY)
+            for is_page, run in groupby(group, lambda row: row[-1] is None):
+                if not is_page:
+                    totals = np.concatenate([_unpacked(row[-1]) for row in run])
+                    totals = totals[np.argsort(totals["hash"])]
+                    continue
+                for held in _parts(run, 2 * shard_bytes):
+                    parsed = _blocks(held)
+                    supports = _Substrings(parsed, min_repeat_tokens).block_support(totals)
+                    n_pages = int(totals["pages"][0]) if len(totals) else len(held)
+                    for row, blocks, support in zip(held, parsed, supports):
+                        yield row[4], row[5], *_main_text(blocks, support, n_pages)
 
     parsed = map_rows(
-        pages.select("host", "shard", "bytes", "page_id", "url", "html"),
+        pages.select("host", "shard", "shards", "bytes", "page_id", "url", "html"),
         parse,
-        "host string, shard long, bytes int, page_id long, url string, blocks binary",
+        "host string, shard long, shards long, bytes int, page_id long, url string, blocks binary",
+    ).repartition("host", "shard")
+    tallies = map_rows(
+        parsed.sortWithinPartitions("host", "shard"),
+        count,
+        "host string, bucket long, shard long, tally binary",
     )
+    totals = map_rows(
+        tallies.repartition("host", "bucket").sortWithinPartitions("host", "bucket"),
+        _host_totals,
+        "host string, shard long, totals binary",
+    )
+    both = parsed.unionByName(totals, allowMissingColumns=True).repartition("host", "shard")
     return map_rows(
-        parsed.repartition("host", "shard").sortWithinPartitions("host", "shard", "page_id", "url"),
+        both.sortWithinPartitions("host", "shard", F.isnull("totals"), "page_id", "url"),
         extract,
         "page_id long, url string, text string, repeated_chars long, marked_chars long",
     )
@@ -109,46 +154,126 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = differs.cumsum()
 
 
-def block_support(pages: list[list[Block]], depth: int) -> list[list[int]]:
-    """For each block, on how many pages the substrings of ``depth`` tokens that cover it occur."""
-    # A block's stream is its tag and then its words. Each page ends in a stretch of its own.
-    streams = [
-        text
-        for number, blocks in enumerate(pages)
-        for text in (*(f"<{x.tag}> {x.text}" for x in blocks), f"\t{number} " * depth)
-    ]
-    words = pc.split_pattern(pa.array(streams, pa.large_string()), " ")
-    lengths = np.diff(words.offsets.to_numpy())
-    counts = np.array([len(blocks) + 1 for blocks in pages])
-    block_at = np.arange(len(streams)).repeat(lengths)
-    page_at = np.arange(len(pages)).repeat(counts)[block_at]
-
-    order, differs = suffix_array(words.values.dictionary_encode().indices.to_numpy(), depth)
-    interval = differs.cumsum() - 1
-    new_page = differs | (np.diff(page_at[order], prepend=-1) != 0)
-    starting = np.empty(len(order), np.int64)
-    starting[order] = np.bincount(interval[new_page])[interval]
-    covering = starting.copy()
-    for back in range(1, depth):
-        np.maximum(covering[back:], starting[:-back], out=covering[back:])
-
-    ascending = np.sort(block_at << 32 | covering) & 0xFFFFFFFF
-    reached = lengths.cumsum() - np.ceil(COVERED_SHARE * lengths).astype(np.int64)
-    return [part[:-1].tolist() for part in np.split(ascending[reached], counts.cumsum()[:-1])]
-
-
-def _shards(rows: Iterator[tuple], limit: int) -> Iterator[list[tuple]]:
+class _Substrings:
+    """The distinct substrings of ``depth`` tokens in some pages, and how many pages have each."""
+
+    def __init__(self, pages: list[list[Block]], depth: int) -> None:
+        # A block's stream is its tag and then its words. Each page opens with an empty token and
+        # ends in a stretch of its own.
+        streams = [
+            text
+            for number, blocks in enumerate(pages)
+            for text in ("", *(f"<{x.tag}> {x.text}" for x in blocks), _stretch(number, depth))
+        ]
+        words = pc.split_pattern(pa.array(streams, pa.large_string()), " ")
+        self._depth, self._words = depth, words.values.dictionary_encode()
+        self._lengths = np.diff(words.offsets.to_numpy())
+        self._counts = np.array([len(blocks) + 2 for blocks in pages])
+        self._block_at = np.arange(len(streams)).repeat(self._lengths)
+        page_at = np.arange(len(pages)).repeat(self._counts)[self._block_at]
+
+        self._order, differs = suffix_array(self._words.indices.to_numpy(), depth)
+        self._interval, self._starts = differs.cumsum() - 1, self._order[differs]
+        new_page = differs | (np.diff(page_at[self._order], prepend=-1) != 0)
+        self._pages = np.bincount(self._interval[new_page])
+        page_ends = self._lengths.cumsum()[self._counts.cumsum() - 1] - depth
+        self._in_page = np.flatnonzero(self._starts + depth <= page_ends[page_at[self._starts]])
+
+    def tally(self) -> np.ndarray:
+        """The empty substring, and those that lie within a page."""
+        tally = np.empty(len(self._in_page) + 1, TALLY)
+        tally[0] = 0, len(self._counts)
+        tally["hash"][1:], tally["pages"][1:] = self._hashes(), self._pages[self._in_page]
+        return tally
+
+    def block_support(self, totals: np.ndarray) -> list[list[int]]:
+        """For each block, on how many pages the substrings that cover it occur.
+
+        ``totals``, sorted by hash, has the host's counts of those that other pages have too.
+        """
+        pages = self._pages.copy()
+        if len(totals):
+            hashes = self._hashes()
+            found = totals[np.searchsorted(totals["hash"], hashes).clip(max=len(totals) - 1)]
+            elsewhere = found["hash"] == hashes
+            pages[self._in_page[elsewhere]] = found["pages"][elsewhere]
+        starting = np.empty(len(self._order), np.int64)
+        starting[self._order] = pages[self._interval]
+        covering = starting.copy()
+        for back in range(1, self._depth):
+            np.maximum(covering[back:], starting[:-back], out=covering[back:])
+
+        ascending = np.sort(self._block_at << 32 | covering) & 0xFFFFFFFF
+        reached = self._lengths.cumsum() - np.ceil(COVERED_SHARE * self._lengths).astype(np.int64)
+        parts = np.split(ascending[reached], self._counts.cumsum()[:-1])
+        return [part[1:-1].tolist() for part in parts]
+
+    def _hashes(self) -> np.ndarray:
+        distinct = self._words.dictionary.cast(pa.large_binary()).to_pylist()
+        tokens = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
+        tokens, starts = tokens[self._words.indices.to_numpy()], self._starts[self._in_page]
+        hashes = np.zeros(len(starts), np.uint64)
+        for ahead in range(self._depth):
+            hashes = (hashes ^ tokens[starts + ahead]) * _MIXER
+            hashes ^= hashes >> np.uint64(32)
+        return hashes
+
+
+def _stretch(number: int, depth: int) -> str:
+    return " ".join([f"\t{number}"] * depth)
+
+
+def _parts(rows: Iterable[tuple], limit: int) -> Iterator[list[tuple]]:
+    """A shard's pages, as many at a time as fit into ``limit`` bytes."""
     held, size = [], 0
     for row in rows:
-        if held and (row[:2] != held[0][:2] or size + row[2] > limit):
+        if held and size + row[3] > limit:
             yield held
             held, size = [], 0
         held.append(row)
-        size += row[2] + PROSE_CHARS
+        size += row[3] + PROSE_CHARS
     if held:
         yield held
 
 
+def _blocks(held: list[tuple]) -> list[list[Block]]:
+    return [[Block(*x) for x in marshal.loads(zlib.decompress(row[6]))] for row in held]
+
+
+def _dealt(tally: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The substrings of each bucket that has any."""
+    bucket = (tally["hash"] % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket)
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    for start, end in pairwise([*edges, len(order)]):
+        yield int(bucket[order[start]]), tally[order[start:end]]
+
+
+def _packed(tally: np.ndarray) -> bytes:
+    """Hashes apart from counts, which are small and so compress well."""
+    return tally["hash"].tobytes() + tally["pages"].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    tally = np.empty(len(data) // TALLY.itemsize, TALLY)
+    tally["hash"] = np.frombuffer(data, TALLY["hash"], len(tally))
+    tally["pages"] = np.frombuffer(data, TALLY["pages"], offset=tally["hash"].nbytes)
+    return tally
+
+
+def _host_totals(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """For each tally of a bucket, the host's counts of the substrings that others have too."""
+    for (host, _), group in groupby(rows, lambda row: row[:2]):
+        shards, tallies = zip(*((row[2], _unpacked(row[3])) for row in group))
+        totals = np.concatenate(tallies)
+        _, substring = np.unique(totals["hash"], return_inverse=True)
+        totals["pages"] = np.bincount(substring, totals["pages"])[substring]
+        ends = np.cumsum([len(own) for own in tallies])
+        for shard, own, total in zip(shards, tallies, np.split(totals, ends[:-1])):
+            if len(shared := total[total["pages"] > own["pages"]]):
+                yield host, shard, _packed(shared)
+
+
 def _main_text(blocks: list[Block], support: list[int], n_pages: int) -> tuple[str, int, int]:
     """The text, and the characters removed as repeats and for other reasons."""
     # Even its least repeated prose is on several pages if the page has copies.

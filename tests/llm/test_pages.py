@@ -66,6 +66,30 @@ def test_an_article_keeps_its_quotations_but_not_the_site_wide_notice(spark, pro
     assert [found[n].text for n in range(12)] == ["\n\n".join(body) for body in bodies]
 
 
+@pytest.mark.parametrize("shard_bytes", [300, 4000])
+def test_a_rare_notice_is_found_across_the_shards_of_its_host(spark, prose, shard_bytes):
+    notice, bodies = prose(40), [prose(3000 if n == 0 else 60) for n in range(60)]
+    ends = [f"<div>{notice} day{n}</div>" * (n % 20 == 0) for n in range(60)]
+    rows = [(n, f"http://a.example/{n}", f"<p>{bodies[n]}</p>{ends[n]}") for n in range(60)]
+    rows += [(60, "http://b.example/", rows[20][2]), (61, None, rows[20][2])]
+    found = extracted(spark, rows, shard_bytes=shard_bytes)
+    assert [found[n].text for n in range(60)] == bodies
+    assert found[0].repeated_chars == len(f"{notice} day0")
+    assert notice in found[60].text and notice in found[61].text
+
+
+def test_the_size_of_the_shards_has_no_effect(spark, prose):
+    top, notice, quotation = prose(6), prose(12), prose(30)
+    page = "<div>{}</div><article><p>{}<p>{}<p>{}</article>"
+    texts = [page.format(top, prose(60), quotation * (n < 12), notice) for n in range(30)]
+    rows = [(n, "http://a.example", text) for n, text in enumerate([*texts, texts[0], None])]
+    rows += [(100 + n, "http://b.example", f"<p>{top}<p>{n}") for n in range(40)]
+    whole = extracted(spark, rows)
+    assert quotation in whole[1].text and notice not in whole[1].text
+    for shard_bytes in (1, 2200):
+        assert extracted(spark, rows, shard_bytes=shard_bytes) == whole
+
+
 def test_markup_settles_a_page_without_siblings(spark, prose):
     long = prose(50_000)
     page = f"""<html><head><title>Title</title><style>p{{}}</style><script>"</p>x"</script>
