@@ -1,8 +1,9 @@
 """The operators applied to a folder of corpus tables, each with its production settings.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html)
-and ``embeddings`` (vec_id, embedding). Results carry digests in place of bulky outputs, so that
-runs can be compared; the operators themselves return the texts and ids.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
+``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id, embedding). Results carry
+digests in place of bulky outputs, so that runs can be compared; the operators themselves return the
+texts and ids.
 """
 
 from __future__ import annotations
@@ -17,7 +18,10 @@ from lendlake.llm.jaccard_join import near_duplicate_classes
 from lendlake.llm.line_chunks import remove_repeated_chunks
 from lendlake.llm.main_text import extract_main_text
 from lendlake.llm.packing import pack_documents
+from lendlake.llm.periodic_runs import periodic_runs, run_report
+from lendlake.llm.personal_data import find_personal_data, span_report
 from lendlake.llm.tokenizing import TOKEN, tokenizer_file
+from lendlake.llm.turn_repair import repair_conversations, with_digests
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -117,3 +121,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one with the same text that stays, and how many have that text."""
     return exact_duplicates(corpus_table(spark, data_dir, "documents"))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's faults, the cheapest edits that mend it, and a digest of the result."""
+    return with_digests(repair_conversations(corpus_table(spark, data_dir, "conversations")))
+
+
+def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's stretches of 24 words or more that repeat themselves at least thrice."""
+    return run_report(periodic_runs(corpus_table(spark, data_dir, "documents")))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, by a model fitted on the documents themselves."""
+    return span_report(find_personal_data(corpus_table(spark, data_dir, "documents")))
