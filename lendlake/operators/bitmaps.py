@@ -33,12 +33,18 @@ class KeyBitmap:
         """The rows that ``maybe_wanted`` leaves out."""
         return self._where(rows, ~self._is_set())
 
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column that says whether ``maybe_wanted`` would keep them."""
+        return self._joined(rows).withColumn(name, self._is_set()).drop(*self._bitmap.columns)
+
     def _is_set(self) -> Column:
         return F.coalesce(F.col("_bitmap_bits"), F.lit(0)).bitwiseAND(self._bit) != 0
 
     def _where(self, rows: DataFrame, condition: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(self._bitmap), self._word == F.col("_bitmap_word"), "left")
-        return marked.where(condition).drop(*self._bitmap.columns)
+        return self._joined(rows).where(condition).drop(*self._bitmap.columns)
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self._bitmap), self._word == F.col("_bitmap_word"), "left")
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,15 +3,28 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.functions.text import empty_to_null
-from lendlake.operators.rows import keep_where, quoted, union_all
-from lendlake.sources.csv_lines import file_lines, irregular_files, is_broken, split_fields
+from lendlake.functions.cell_types import fitting_types, narrowest_type, read_as
+from lendlake.operators.bitmaps import KeyBitmap
+from lendlake.operators.rows import cells, keep_where, quoted, union_all
+from lendlake.operators.tallies import Tally
+from lendlake.sources.csv_lines import field_count, split_fields, split_record
+from lendlake.sources.csv_records import (
+    BROKEN,
+    ENCLOSED,
+    RECORD,
+    WRONG_HEADER,
+    Verdicts,
+    judge_lines,
+)
 from lendlake.sources.feeds import Feed
 from lendlake.sources.literals import literal_table
 
@@ -38,39 +51,136 @@ class BrokenLinesError(ValueError):
     """A CSV file has a stray quote, and the caller has no place for the lines that it spoils."""
 
 
+class CsvFiles:
+    """A headered CSV file, or a folder of files that share a header, read by many tasks each.
+
+    Lines end at LF or CRLF and empty ones are skipped. A quoted value may span lines, and a stray
+    quote costs its own line; :mod:`lendlake.sources.csv_records` tells the two apart. A short line
+    is filled with nulls and a long one is cut. Empty fields are null. A name that is empty or
+    repeats in the header gets its position appended.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._lines, self._header = _lines_and_header(spark, path)
+        taken = Counter(name.lower() for name in self._header)
+        self.names = [
+            name if name and taken[name.lower()] == 1 else f"{name or '_c'}{position}"
+            for position, name in enumerate(self._header)
+        ]
+        self.files = self._lines.inputFiles()
+        self._tally: Tally | None = None
+
+    def plain_rows(self) -> DataFrame:
+        """The lines that are records by themselves, for one action that comes before any check.
+
+        That action shows whether the files hold anything else. If not, they are never read again.
+        """
+        lines = self._lines.withColumn("fields", split_fields(F.col("line")))
+        self._tally = Tally(lines, **self._signs(F.array_size("fields")))
+        return self._plain(self._tally.rows)
+
+    def other_rows(self) -> DataFrame:
+        """The records that span lines or differ in width from the header."""
+        records = self.verdicts.of(RECORD)
+        return self._cells(records.select(split_record(F.col("text")).alias("fields")))
+
+    def rows(self) -> DataFrame:
+        """All records, as text."""
+        lines = self._lines.select("line", "is_header")
+        if self.verdicts.count(ENCLOSED):
+            enclosed = self.verdicts.of(ENCLOSED).selectExpr("text AS line", "false AS is_header")
+            alike = KeyBitmap(enclosed, ["line"])
+            lines = alike.never_wanted(lines).union(alike.maybe_wanted(lines).exceptAll(enclosed))
+        plain = self._plain(lines.withColumn("fields", split_fields(F.col("line"))))
+        return plain.union(self.other_rows()) if self.verdicts.count(RECORD) else plain
+
+    def broken_lines(self) -> DataFrame:
+        """The ``file`` and ``line`` of each line that is neither a record nor part of one."""
+        return self.verdicts.of(BROKEN).withColumnRenamed("text", "line")
+
+    @cached_property
+    def verdicts(self) -> Verdicts:
+        """A file whose header differs from the others fails here, rather than shift its columns."""
+        if self._tally:
+            signs = self._tally.counts()
+        else:
+            tests = self._signs(field_count(F.col("line"))).items()
+            signs = self._lines.agg(*[F.count_if(test).alias(name) for name, test in tests]).first()
+        if not self._header or (not signs["irregular"] and signs["headers"] == len(self.files)):
+            nothing = literal_table(self.spark, [], "file string, verdict int, text string")
+            return Verdicts(nothing, {})
+        verdicts = judge_lines(self._lines, len(self._header))
+        if verdicts.count(WRONG_HEADER):
+            file = verdicts.of(WRONG_HEADER).first().file
+            raise BrokenLinesError(f"In {file}, the header does not conform to {self._header}.")
+        return verdicts
+
+    def _signs(self, width: Column) -> dict[str, Column]:
+        irregular = (F.col("line") != "") & ~width.eqNullSafe(len(self._header))
+        return {"irregular": irregular, "headers": F.col("is_header")}
+
+    def _plain(self, lines: DataFrame) -> DataFrame:
+        plain = f"array_size(fields) = {len(self._header)} AND line != '' AND NOT is_header"
+        return self._cells(keep_where(lines, F.expr(plain)))
+
+    def _cells(self, records: DataFrame) -> DataFrame:
+        names = enumerate(map(quoted, self.names))
+        return records.selectExpr(*[f"nullif(get(fields, {n}), '') AS {name}" for n, name in names])
+
+
 def csv_scan(
     spark: SparkSession, path: str, *, infer: bool = False, set_aside: SetAside | None = None
 ) -> DataFrame:
-    """Read a headered CSV file, or a folder of files that share a header.
+    """The records of :class:`CsvFiles`, after a parallel check of their quotes and headers.
 
-    Empty fields are null. Columns are text unless ``infer`` is set, which costs an extra pass.
-    A file whose header differs from the others fails the read rather than shifting its columns.
-
-    The quotes are checked first, in parallel. A file is split between tasks unless it has a line
-    break inside a quoted value. A file with a stray quote is read line by line, so the quote costs
-    its own line: such lines go to ``set_aside``, and without it the scan fails.
+    Broken lines go to ``set_aside``, and without it the scan fails. Columns are text unless
+    ``infer`` is set, which costs another pass; broken lines have no say in the types.
     """
-    lines = file_lines(spark, path)
-    spanning, damaged = irregular_files(lines)
-    if damaged and not set_aside:
-        raise BrokenLinesError(f"{damaged[0]} has a stray quote; land it to see the lines.")
-
-    def parsed(multiline: bool) -> DataFrame:
-        options = {"multiLine": multiline, "inferSchema": infer, "enforceSchema": False}
-        return spark.read.options(**_DIALECT, **options).csv(path)
-
-    if not spanning and not damaged:
-        return parsed(False)
-    file, parts = F.col("_metadata.file_path"), []
-    if len(lines.inputFiles()) > len(spanning) + len(damaged):
-        parts.append(parsed(False).where(~file.isin(spanning + damaged)))
-    if spanning:
-        parts.append(parsed(True).where(file.isin(spanning)))
-    if damaged:
-        lines = lines.where(F.col("file").isin(damaged) & (F.col("line") != ""))
-        parts.append(_unbroken_rows(lines, parsed(False).columns))
-        set_aside(lines.where(is_broken(F.col("line"))).select("file", "line"))
-    return union_all(parts)
+    files = CsvFiles(spark, path)
+    if files.verdicts.count(BROKEN):
+        if not set_aside:
+            file = files.broken_lines().first().file
+            raise BrokenLinesError(f"{file} has a stray quote; land it to see the lines.")
+        set_aside(files.broken_lines())
+    return with_inferred_types(files.rows()) if infer else files.rows()
+
+
+@dataclass(frozen=True)
+class CsvImport:
+    """The stored ``records`` and ``broken_lines`` of CSV files, and how many there are of each."""
+
+    records: DataFrame
+    broken_lines: DataFrame
+    n_records: int
+    n_broken: int
+
+
+def import_csv(
+    spark: SparkSession,
+    path: str,
+    folder: str,
+    convert: Callable[[DataFrame], DataFrame] = lambda texts: texts,
+) -> CsvImport:
+    """Store any headered CSV as two new Parquet tables in ``folder``, after ``convert``."""
+    files, written = CsvFiles(spark, path), Observation()
+    tables = {
+        "records": convert(files.rows()).observe(written, F.count("*").alias("rows")),
+        "broken_lines": files.broken_lines(),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}")
+        tables[name] = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    return CsvImport(*tables.values(), written.get["rows"], files.verdicts.count(BROKEN))
+
+
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Each text column as the narrowest of ``cell_types.TYPES`` that fits all of its cells."""
+    if not (names := [name for name, dtype in texts.dtypes if dtype == "string"]):
+        return texts
+    inferred = narrowest_type(F.bit_and(fitting_types(F.col("value"))))
+    types = cells(texts, names).groupBy("column_name").agg(inferred).collect()
+    return texts.withColumns({name: read_as(F.col(quoted(name)), kind) for name, kind in types})
 
 
 def csv_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
@@ -106,34 +216,53 @@ def read_feed(
     A location is headered CSV, or Parquet if its name ends in ``.parquet``. Known columns are
     recognised in any case and order; unknown ones are kept and absent ones stay absent.
     """
+    parts = [
+        spark.read.parquet(path) if is_parquet(path) else csv_scan(spark, path, set_aside=set_aside)
+        for path in paths_of(location)
+    ]
+    return union_all(as_feed_text(df, feed) for df in parts)
+
+
+def paths_of(location: Location) -> list[str]:
     paths = [location] if isinstance(location, (str, os.PathLike)) else location
-    parts = []
-    for path in map(os.fspath, paths):
-        is_parquet = path.rstrip("/").endswith(".parquet")
-        df = spark.read.parquet(path) if is_parquet else csv_scan(spark, path, set_aside=set_aside)
-        parts.append(_as_feed_text(df, feed))
-    return union_all(parts)
-
-
-def _unbroken_rows(lines: DataFrame, names: list[str]) -> DataFrame:
-    """The records among the lines of damaged files, whose header must be ``names``."""
-    starts = lines.where("block = 0").withColumn("place", F.monotonically_increasing_id())
-    headers = starts.groupBy("file").agg(F.min_by("line", "place").alias("line"))
-    headers = headers.select("file", "line", split_fields(F.col("line")).alias("fields")).collect()
-    for header in headers:
-        if [name.lower() for name in header.fields or []] != [name.lower() for name in names]:
-            raise BrokenLinesError(f"The header of {header.file} is broken, repeats or differs.")
-    records = lines.where(~F.col("line").isin(sorted({header.line for header in headers})))
-    records = records.select(split_fields(F.col("line")).alias("fields"))
-    return keep_where(records, F.col("fields").isNotNull()).select(
-        *[empty_to_null(F.get("fields", index)).alias(name) for index, name in enumerate(names)]
-    )
+    return list(map(os.fspath, paths))
+
 
+def is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
-def _as_feed_text(df: DataFrame, feed: Feed) -> DataFrame:
+
+def as_feed_text(df: DataFrame, feed: Feed) -> DataFrame:
+    """Every column as text, and those that the feed declares under their declared names."""
     if not df.columns:
         return literal_table(df.sparkSession, [], feed.raw_schema)
     names = {name: name.lower() if name.lower() in feed.columns else name for name in df.columns}
     return df.selectExpr(
         *[f"CAST({quoted(old)} AS string) AS {quoted(new)}" for old, new in names.items()]
     )
+
+
+def _lines_and_header(
+    spark: SparkSession, path: str, line_end: str = "\n"
+) -> tuple[DataFrame, list[str]]:
+    """The lines as :func:`judge_lines` takes them, and the header's fields; none without lines."""
+    lines = spark.read.text(path, lineSep=line_end).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "value AS raw",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+    )
+    fields = split_fields(F.col("line"))
+    first = lines.where("block = 0 AND line != ''").select("file", "line", fields).first()
+    file, line, header = first or (None, "", [])
+    if "\r" in line:
+        return _lines_and_header(spark, path, "\r")
+    if header is None:
+        raise BrokenLinesError(f"The header of {file} has a stray quote.")
+
+    # The first two characters rule out nearly every other line, at little cost.
+    bare = ",".join(header)
+    openings = [F.lower(F.lit(text[:2])) for text in (bare, f'"{bare}', '""', ',"')]
+    alike = F.lower(F.array_join(fields, "\n")) == F.lower(F.lit("\n".join(header)))
+    is_header = F.lower(F.substring("line", 1, 2)).isin(*openings) & alike.eqNullSafe(True)
+    return lines.withColumn("is_header", is_header), header

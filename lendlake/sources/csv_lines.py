@@ -1,18 +1,20 @@
-"""CSV taken line by line: which lines are whole records, and which files are damaged.
+"""What can be told from one line of CSV by itself.
 
 A field is either free of quotes or wholly quoted, with inner quotes doubled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive throughout: the regular expression engine then needs no stack, however long the line.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"({_QUOTED_TEXT})"|([^",]*+))'
 _WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_RECORD_SO_FAR = rf'^(?:{_FIELD},)*+(?:"{_QUOTED_TEXT}"?+|[^",]*+)\z'
+
+# Of a line's quotes, so many and the last are tried as the stray one, which keeps the work linear.
+_SUSPECTS = 256
 
 
 def is_broken(line: Column) -> Column:
@@ -29,46 +31,43 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` with its ``file`` and the start of the ``block`` in which a task reads it."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
+def split_record(record: Column) -> Column:
+    """Like :func:`split_fields`, for a sound record that may span lines. It is slower."""
+
+    def unquoted(field: Column) -> Column:
+        return F.replace(F.regexp_replace(field, r'^,"?|"\z', ""), F.lit('""'), F.lit('"'))
 
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"), 0)
+    return F.transform(fields, unquoted)
 
-def irregular_files(lines: DataFrame) -> tuple[list[str], list[str]]:
-    """The files with line breaks inside quoted values, and those with quotes that make no sense.
-
-    A line is read differently inside a quoted value than outside. Each block is therefore judged
-    for both ways of entering it, and the count of quotes before it then picks one verdict.
-    """
-    line = F.col("line")
-    files = [row.file for row in lines.where(is_broken(line)).select("file").distinct().collect()]
-    if not files:
-        return [], []
-    quoting = lines.where(F.col("file").isin(files) & line.contains('"')).select(
-        "file",
-        "block",
-        F.monotonically_increasing_id().alias("place"),
-        (F.length(line) - F.length(F.replace(line, F.lit('"')))).alias("quotes"),
-        line.rlike(_RECORD_SO_FAR).alias("if_outside"),
-        F.concat(F.lit('"'), line).rlike(_RECORD_SO_FAR).alias("if_inside"),
+
+def field_count(line: Column) -> Column:
+    """How many fields a line has, or null if it is broken."""
+    outside_quotes = F.regexp_replace(line, '"[^"]*+"', "")
+    return F.when(~line.contains('"'), _count(line, ",") + 1).when(
+        line.rlike(_WHOLE_RECORD), _count(outside_quotes, ",") + 1
     )
 
-    def combined(parts: DataFrame, keys: list[str], order: str) -> DataFrame:
-        before = F.sum("quotes").over(Window.partitionBy(*keys).orderBy(order)) - F.col("quotes")
-        return (
-            parts.withColumn("flipped", before % 2 == 1)
-            .groupBy(*keys)
-            .agg(
-                F.sum("quotes").alias("quotes"),
-                F.expr("every(IF(flipped, if_inside, if_outside)) AS if_outside"),
-                F.expr("every(IF(flipped, if_outside, if_inside)) AS if_inside"),
-            )
-        )
-
-    verdicts = combined(combined(quoting, ["file", "block"], "place"), ["file"], "block")
-    sound = {row.file for row in verdicts.where("if_outside AND quotes % 2 = 0").collect()}
-    return sorted(sound), sorted(set(files) - sound)
+
+def has_odd_quotes(line: Column) -> Column:
+    """Only such a line can begin or end a record that spans lines."""
+    return _count(line, '"') % 2 == 1
+
+
+def is_record_but_for_a_quote(line: Column, width: int) -> Column:
+    """Whether a line with quotes would have ``width`` sound fields without one of them."""
+    quotes = _count(line, '"')
+
+    def mends(nth: Column) -> Column:
+        halves = [
+            F.call_function("substring_index", line, F.lit('"'), count)
+            for count in (nth, nth - quotes - 1)
+        ]
+        return field_count(F.concat(*halves)).eqNullSafe(width)
+
+    suspects = F.sequence(F.lit(1), F.least(quotes, F.lit(_SUSPECTS)))
+    return F.exists(F.array_union(suspects, F.array(quotes)), mends)
+
+
+def _count(line: Column, character: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(character)))
