@@ -7,6 +7,7 @@ usual form of a value gets a cheaper check first.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -74,10 +75,28 @@ def coerce_date(text: Column, layouts: Sequence[str]) -> Column:
     A layout holds ``yyyy``, ``MM`` and ``dd`` once each, and literal separators. The result does
     not depend on the session's time parser policy.
     """
-    return F.coalesce(*[_date_in_layout(text, layout) for layout in layouts])
+    return F.coalesce(*[_padded_date(text, layout) for layout in layouts])
 
 
-def _date_in_layout(text: Column, layout: str) -> Column:
+def day_text(text: Column) -> Column:
+    """What comes before the space or ``T`` that starts a time of day."""
+    return F.substring_index(F.substring_index(text, " ", 1), "T", 1)
+
+
+def date_in_layout(text: Column, layout: str) -> Column:
+    """Like :func:`coerce_date` for one layout, but a time may follow the day.
+
+    Where the layout has separators, day and month need no zero padding.
+    """
+    short = r"(\d\d)" if layout.isalpha() else r"(\d\d?)"
+    shape = re.sub("yyyy|MM|dd", lambda x: r"(\d{4})" if "y" in x[0] else short, re.escape(layout))
+    groups = [re.findall("yyyy|MM|dd", layout).index(part) + 1 for part in ("yyyy", "MM", "dd")]
+    day = day_text(text)
+    reordered = F.regexp_replace(day, rf"^{shape}\z", "${}-${}-${}".format(*groups))
+    return parse_date(F.when(day.rlike(rf"^{shape}\z"), reordered))
+
+
+def _padded_date(text: Column, layout: str) -> Column:
     shape = "".join(r"\d" if letter in "yMd" else rf"\Q{letter}\E" for letter in layout)
     parts = [F.substring(text, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")]
     return F.when(text.rlike(rf"^{shape}\z"), parse_date(F.concat_ws("-", *parts)))

@@ -32,7 +32,7 @@ def validity_flags(attributes: DataFrame) -> DataFrame:
     is stricter about ages than silver, on purpose. It stops reading at an underscore and keeps
     fractions, so ``2_5``, ``_25`` and ``99.5`` are flagged although silver accepts them.
     """
-    values = {name: blank_to_null(F.col(quoted(name))) for name in attributes.columns}
+    values = {x: blank_to_null(F.col(quoted(x)).cast("string")) for x in attributes.columns}
     names = {name.lower(): name for name in attributes.columns}
     for name, read in (("age", _age), (SNAPSHOT, parse_date)):
         if name in names:
