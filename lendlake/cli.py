@@ -12,6 +12,8 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.catalog import all_jobs
+from lendlake.models.jobs import SCORECARD
+from lendlake.models.scoring import score_customers
 from lendlake.months import (
     END_SETTING,
     FIRST_MONTH,
@@ -20,11 +22,19 @@ from lendlake.months import (
     as_date,
     month_starts,
 )
-from lendlake.plans import backfill, closing, corrections, erasure
+from lendlake.plans import backfill, closing, corrections, erasure, refresh
 from lendlake.plans.datamart import Datamart
-from lendlake.profiling import columns, validity
-from lendlake.sources.csv_files import csv_export, csv_scan
-from lendlake.sources.feeds import ALL_FEEDS, FEATURE_FEEDS, FINANCIALS, LOANS, Feed
+from lendlake.plans.freshness import Lineage
+from lendlake.plans.layers import Layers
+from lendlake.profiling import columns, dates, validity
+from lendlake.sources.csv_files import (
+    csv_export,
+    csv_scan,
+    import_csv,
+    is_parquet,
+    with_inferred_types,
+)
+from lendlake.sources.feeds import ALL_FEEDS, FEATURE_FEEDS, FINANCIALS, LOANS, SNAPSHOT, Feed
 
 FEEDS = {feed.name: feed for feed in ALL_FEEDS}
 
@@ -52,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     for feed in FEATURE_FEEDS:
         features.add_argument(f"--{feed.name}", required=True, nargs="+", metavar="PATH")
     _add_backfill_options(features)
+    _add_buckets_option(features)
 
     labels = command("labels", _labels)
     labels.add_argument("--loans", required=True, nargs="+", metavar="PATH")
@@ -68,6 +79,26 @@ def _parser() -> argparse.ArgumentParser:
     _add_label_options(rebuild)
     _add_range_options(rebuild)
     _add_job_size_option(rebuild)
+    _add_buckets_option(rebuild)
+
+    for name, work in (("status", _status), ("refresh", _refresh), ("compact", _compact)):
+        _add_datamart_option(command(name, work))
+
+    add = command("add", _add)
+    add.add_argument("feed", choices=FEEDS)
+    add.add_argument("path", help="late records as Parquet, with record_id and received_at")
+    add.add_argument("--delivery", required=True, help="a name; each is added only once")
+    _add_range_options(add)
+
+    score = command("score", _score)
+    score.add_argument("--scorecard", metavar="PATH", help="by default the datamart's own")
+    _add_datamart_option(score)
+
+    scan = command("scan", _scan)
+    scan.add_argument("path")
+    scan.add_argument("--save", required=True, metavar="PATH", help="a folder for the two tables")
+    scan.add_argument("--text", action="store_true", help="infer no types")
+    scan.add_argument("--dates", nargs="+", default=[], metavar="COLUMN", help="in any layout")
 
     month = command("month", _month)
     month.add_argument("snapshot_date", type=as_date)
@@ -130,6 +161,10 @@ def _add_job_size_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--months-per-job", type=int, help="the most that a stop loses; all")
 
 
+def _add_buckets_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--buckets", type=int, help="of silver by customer, from now on; 0 for none")
+
+
 def _add_backfill_options(parser: argparse.ArgumentParser) -> None:
     _add_range_options(parser)
     _add_job_size_option(parser)
@@ -153,7 +188,8 @@ def _session() -> SparkSession:
 def _features(arguments: argparse.Namespace) -> None:
     """Build bronze, silver and the feature store over a range of months."""
     locations = {feed.name: getattr(arguments, feed.name) for feed in FEATURE_FEEDS}
-    _print_report(backfill.feature_backfill(_session(), locations, **_backfill_options(arguments)))
+    spark = _datamart(arguments).spark
+    _print_report(backfill.feature_backfill(spark, locations, **_backfill_options(arguments)))
 
 
 def _labels(arguments: argparse.Namespace) -> None:
@@ -182,6 +218,52 @@ def _rebuild(arguments: argparse.Namespace) -> None:
     _print_steps(backfill.rebuild_layer(_datamart(arguments), arguments.layer, *months, **options))
 
 
+def _status(arguments: argparse.Namespace) -> None:
+    """List the months and published tables that are stale, and change nothing."""
+    stale = Lineage(_datamart(arguments)).everything_stale()
+    for name, months in stale.items():
+        print(name, *filter(None, months))
+    print(f"{len(stale)} tables are stale")
+
+
+def _refresh(arguments: argparse.Namespace) -> None:
+    """Rebuild whatever is stale from its stored inputs, up to the training and serving tables."""
+    _print_steps(refresh.refresh(_datamart(arguments)))
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Fold the additions and patches of every month into its ordinary files."""
+    for store in _datamart(arguments).monthly_stores():
+        print(f"{store.root}: {len(store.compact())} months compacted")
+
+
+def _add(arguments: argparse.Namespace) -> None:
+    """Add late rows to a feed's bronze, where the next refresh finds them."""
+    feed, months = FEEDS[arguments.feed], month_starts(arguments.start, arguments.end)
+    late = _late_records(feed, arguments.path)
+    added = corrections.add_late_rows(_datamart(arguments), feed, late, arguments.delivery, months)
+    print(f"{sum(added.values())} rows added")
+
+
+def _score(arguments: argparse.Namespace) -> None:
+    """Score every customer of a stored datamart with a saved scorecard."""
+    mart = _datamart(arguments)
+    card = arguments.scorecard or f"{mart.root}/{SCORECARD}"
+    print(f"{score_customers(Layers(mart.spark, mart.root), mart, card).count()} customers scored")
+
+
+def _scan(arguments: argparse.Namespace) -> None:
+    """Store the records of any headered CSV file as a typed table, and its broken lines apart."""
+
+    def convert(texts: DataFrame) -> DataFrame:
+        dated = dates.with_dates(texts, arguments.dates)
+        return dated if arguments.text else with_inferred_types(dated)
+
+    imported = import_csv(_session(), arguments.path, arguments.save, convert)
+    print(f"{imported.n_records} records read, {imported.n_broken} lines broken")
+    print(imported.records.schema.treeString())
+
+
 def _merge(arguments: argparse.Namespace) -> None:
     """Merge late records into silver, and bring gold up to date."""
     feed, months = FEEDS[arguments.feed], month_starts(arguments.start, arguments.end)
@@ -202,8 +284,7 @@ def _close(arguments: argparse.Namespace) -> None:
 def _erase(arguments: argparse.Namespace) -> None:
     """Erase customers from every table of a datamart, for good."""
     spark, path = _session(), arguments.path
-    is_parquet = path.rstrip("/").endswith(".parquet")
-    requests = spark.read.parquet(path) if is_parquet else csv_scan(spark, path)
+    requests = spark.read.parquet(path) if is_parquet(path) else csv_scan(spark, path)
     erased = erasure.erase_customers(_datamart(arguments), requests)
     for store, rows in sorted(erased.groupBy("store").sum("erased_rows").collect()):
         print(f"{store}: {rows} rows erased")
@@ -211,14 +292,16 @@ def _erase(arguments: argparse.Namespace) -> None:
 
 def _audit(arguments: argparse.Namespace) -> None:
     """Count valid and invalid ages and SSNs, and null cells, in any headered CSV file."""
-    flagged = validity.validity_flags(csv_scan(_session(), arguments.path, set_aside=_print_broken))
+    rows = csv_scan(_session(), arguments.path, set_aside=_print_broken)
+    dated = [name for name in rows.columns if name.lower() == SNAPSHOT]
+    flagged = validity.validity_flags(dates.with_dates(rows, dated))
     validity.validity_tally(flagged).show()
     if arguments.save:
         _save(flagged, arguments.save)
 
 
 def _profile(arguments: argparse.Namespace) -> None:
-    """Show sample rows, statistics and the date range of any headered CSV files."""
+    """Show sample rows, statistics and the ranges of dates, in any layout, of any headered CSV files."""
     spark = _session()
     names = [PurePosixPath(path).stem for path in arguments.paths]
     names = names if len(set(names)) == len(names) else arguments.paths
@@ -227,7 +310,8 @@ def _profile(arguments: argparse.Namespace) -> None:
     columns.show_samples(tables)
     profile = columns.profile_tables(tables).orderBy("feed", "position")
     profile.show(sum(len(df.columns) for df in tables.values()))
-    columns.date_coverage(tables).show(len(tables))
+    ranges = dates.date_layouts(tables).where(f"dated_rows > 0 OR lower(column_name) = '{SNAPSHOT}'")
+    ranges.orderBy("feed", "column_name").show(profile.count())
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -259,7 +343,10 @@ def _jobs(arguments: argparse.Namespace) -> None:
 
 
 def _datamart(arguments: argparse.Namespace) -> Datamart:
-    return Datamart(_session(), arguments.output)
+    mart = Datamart(_session(), arguments.output)
+    if getattr(arguments, "buckets", None) is not None:
+        mart.use_buckets(arguments.buckets)
+    return mart
 
 
 def _late_records(feed: Feed, path: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.credit.panel import vintage
 from lendlake.features import derived, point_in_time, stability, strength
+from lendlake.plans.freshness import OCCUPATION_TABLE, SERVING_TABLE, TRAINING_TABLE
 from lendlake.plans.gold import NUMERIC_FEATURES
 from lendlake.plans.job_support import open_job
 from lendlake.plans.layers import Layers
+from lendlake.plans.refresh import current_table, publish_derived
 from lendlake.sources.feeds import (
     ATTRIBUTES,
     CLICKSTREAM,
@@ -25,7 +27,6 @@ MONITORED_FINANCIALS = (
     "outstanding_debt",
     "credit_utilization_ratio",
 )
-TRAINING_TABLE = "gold/labelled_features"
 SEGMENTS = ("occupation", "credit_mix", "frequent_late_payer")
 
 
@@ -33,8 +34,7 @@ def labelled_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each loan's label with the features known at its start, for a model to learn from."""
-    layers, mart = open_job(spark, data_dir, output_dir)
-    return mart.publish(TRAINING_TABLE, _derived_training_table(layers))
+    return publish_derived(*open_job(spark, data_dir, output_dir), TRAINING_TABLE)
 
 
 def features_carried_forward(
@@ -54,18 +54,14 @@ def latest_customer_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the serving table, which has one current feature row per customer."""
-    layers, mart = open_job(spark, data_dir, output_dir)
-    rows = point_in_time.latest_features(*map(layers.silver, (FINANCIALS, ATTRIBUTES, CLICKSTREAM)))
-    return mart.publish("gold/latest_customer_features", rows)
+    return publish_derived(*open_job(spark, data_dir, output_dir), SERVING_TABLE)
 
 
 def occupation_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each customer's occupations as a history with validity periods."""
-    layers, mart = open_job(spark, data_dir, output_dir)
-    history = derived.occupation_history(layers.silver(ATTRIBUTES))
-    return mart.publish("gold/occupation_history", history)
+    return publish_derived(*open_job(spark, data_dir, output_dir), OCCUPATION_TABLE)
 
 
 def clickstream_trailing_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,17 +118,8 @@ def risk_ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_table(layers: Layers) -> DataFrame:
-    """A datamart's published training table if it has one, or else the same rows from silver."""
-    published = layers.stored.published() if layers.stored else {}
-    if TRAINING_TABLE in published:
-        return published[TRAINING_TABLE]
-    return _derived_training_table(layers)
-
-
-def _derived_training_table(layers: Layers) -> DataFrame:
-    return point_in_time.labelled_features(
-        *map(layers.silver, (LOANS, FINANCIALS, ATTRIBUTES, CLICKSTREAM))
-    )
+    """A datamart's published training table if it is fresh, or else the same rows from silver."""
+    return current_table(layers, TRAINING_TABLE)
 
 
 def _labels_with(layers: Layers, *feeds: Feed) -> DataFrame:

@@ -31,6 +31,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._locate(name))]
 
+    def subfolders(self) -> list[str]:
+        found = self._files.listStatus(self._locate()) if self.exists() else []
+        return [status.getPath().getName() for status in found if status.isDirectory()]
+
     def write_note(self, name: str, note: dict[str, Any]) -> None:
         stream = self._files.create(self._locate(name), True)
         try:
@@ -56,6 +60,17 @@ class Folder:
         finally:
             stream.close()
 
+    def qualified(self, path: str) -> str:
+        """A path on this folder's file system, made absolute."""
+        return self._files.makeQualified(self._to_path(path)).toString()
+
+    def move(self, name: str, target: str) -> None:
+        """Give a file or subfolder another place, which must be free, within this folder."""
+        path = self._locate(target)
+        self._files.mkdirs(path.getParent())
+        if self._files.exists(path) or not self._files.rename(self._locate(name), path):
+            raise OSError(f"Cannot move {name} to {target} in {self.path}.")
+
     def create_temporary(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

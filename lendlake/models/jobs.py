@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.credit.panel import started_before
 from lendlake.features.jobs import training_table
-from lendlake.models import behaviour, scorecard, search, unusual
+from lendlake.models import behaviour, scorecard, scoring, search, unusual
 from lendlake.plans.gold import NUMERIC_FEATURES
 from lendlake.plans.job_support import open_job
 from lendlake.plans.layers import Layers
@@ -15,6 +15,8 @@ from lendlake.runtime import materialize
 from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, CUSTOMER, FINANCIALS
 from lendlake.sources.literals import literal_table
 
+SCORECARD = "models/scorecard"
+
 
 def default_scorecard_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -30,12 +32,23 @@ def default_scorecard_fit(
     if card is None:
         weights = literal_table(spark, [], scorecard.SCORECARD_SCHEMA)
     else:
-        path = f"{mart.root}/models/scorecard"
+        path = f"{mart.root}/{SCORECARD}"
         card.save(spark, path)
         weights = scorecard.scorecard_table(spark, path)
     return weights.select("term", "mean", "std", "weight")
 
 
+def customer_risk_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit and save the scorecard, then score every customer with it and give the main reasons."""
+    layers, mart = open_job(spark, data_dir, output_dir)
+    if default_scorecard_fit(spark, data_dir, mart.root).isEmpty():
+        nobody = literal_table(spark, [], f"{CUSTOMER} string")
+        return scoring.explained_scores(nobody, scorecard.Scorecard(0.0))
+    return scoring.score_customers(layers, mart, f"{mart.root}/{SCORECARD}")
+
+
 def default_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on completed loans, and score every later loan with the model as it was saved."""
     layers, mart = open_job(spark, data_dir, output_dir)

@@ -52,8 +52,26 @@ def skew_join(
     )
 
 
+def anti_join(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` but for those with a key of ``unwanted``, which has no null keys.
+
+    Spark broadcasts a table that it knows to be small. A larger one is joined behind a bitmap, so
+    that either way the rows which stay are not shuffled.
+    """
+    unwanted = unwanted.select(*keys)
+    if is_small(unwanted):
+        return rows.join(unwanted, list(keys), "left_anti").selectExpr(*map(quoted, rows.columns))
+    return without_keys(rows, unwanted, keys)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's limit for broadcasts."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def spine_left_join(
-    spine: DataFrame, sides: Mapping[str, DataFrame], keys: Sequence[str]
+    spine: DataFrame, sides: Mapping[str, DataFrame], keys: Sequence[str], *, skewed: bool = True
 ) -> DataFrame:
     """Widen every ``spine`` row with the matching rows of each side.
 
@@ -63,6 +81,7 @@ def spine_left_join(
 
     Spark splits a hot key by its input and only on the left, so it cannot see the output that
     repeats on several sides make. The keys are counted first, and such keys are joined in tiles.
+    Tables that are known not to be ``skewed`` are joined as they lie, without that count.
     """
     columns = [*keys, *[name for name in spine.columns if name not in keys]]
     renamed = []
@@ -78,6 +97,9 @@ def spine_left_join(
         return reduce(lambda left, right: skew_join(left, right, keys, "left"), tables)
 
     tables = [spine, *sorted(renamed, key=lambda df: len(df.columns))]
+    if not skewed:
+        joined = reduce(lambda left, right: left.join(right, list(keys), "left"), tables)
+        return joined.selectExpr(*map(quoted, columns))
     crowded = _crowded_keys(tables, keys)
     if crowded.isEmpty():
         return chained(tables).selectExpr(*map(quoted, columns))

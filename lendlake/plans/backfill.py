@@ -4,43 +4,59 @@ Cleaning is row by row and the month is a join key, so a whole range gives the s
 months one by one. Each feed is therefore scanned once, however many months there are. After bronze
 ``months_per_job`` says how many months share a Spark job, by default all: the months of a job are
 finished together, so that is the most that a stop can lose of a table.
+
+A ``build`` replaces the months that it is given. An ``update`` finds the stale ones itself, and if
+their inputs have only been added to, works on the additions alone.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlake.months import as_month, month_starts
-from lendlake.operators.rows import union_all
+from lendlake.operators.joins import anti_join
 from lendlake.operators.versions import upsert
 from lendlake.plans.bronze import bronze_ingest
-from lendlake.plans.datamart import Datamart, LabelDefinition
-from lendlake.plans.gold import gold_feature_store, gold_label_store
+from lendlake.plans.datamart import (
+    FEATURE_STORE,
+    LABEL_STORE,
+    NEXT_LABEL_STORE,
+    Datamart,
+    LabelDefinition,
+)
+from lendlake.plans.feature_joins import (
+    JOINED_FEEDS,
+    changed_features,
+    colocated_features,
+    count_customers,
+)
+from lendlake.plans.freshness import MONTHLY_SOURCES, Lineage, bronze_name, silver_name
+from lendlake.plans.gold import LABEL_STORE_SCHEMA, gold_feature_store, gold_label_store
+from lendlake.plans.landing import Landing, land_files, replace_bronze
 from lendlake.plans.silver import to_silver
 from lendlake.runtime import run_concurrently
-from lendlake.sources.csv_files import Location, read_feed
-from lendlake.sources.feeds import (
-    ALL_FEEDS,
-    ATTRIBUTES,
-    CLICKSTREAM,
-    FEATURE_FEEDS,
-    FINANCIALS,
-    LOANS,
-    UPLOAD_BATCH,
-    Feed,
-)
-from lendlake.sources.snapshots import SnapshotStore
+from lendlake.sources.csv_files import Location
+from lendlake.sources.feeds import ALL_FEEDS, CLICKSTREAM, FEATURE_FEEDS, LOANS, UPLOAD_BATCH, Feed
+from lendlake.sources.snapshots import Addition, Inputs, Snapshot, SnapshotStore
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("silver", "features", "labels")
 
+# A month of the feature store is joined anew, not patched, once it has so many patches or they hold
+# this share of its rows. That bounds what its readers pay, at a small multiple of the patches' cost.
+MAX_PATCHES = 64
+MAX_PATCHED_SHARE = 0.25
+
+# By source store and month, the additions that a store has yet to take in.
+Gains = Mapping[str, Mapping[date, Sequence[Addition]]]
+
 
 @dataclass(frozen=True)
 class Step:
@@ -57,16 +73,6 @@ class Step:
         return sorted(self.saved)
 
 
-@dataclass(frozen=True)
-class Landing:
-    """What became of the data lines of a feed's files."""
-
-    read: int
-    landed: int
-    outside_months: int
-    broken: int
-
-
 @dataclass(frozen=True)
 class BackfillReport:
     """What a run wrote, and the size and schema of the whole gold store afterwards."""
@@ -83,41 +89,15 @@ def land_feed(
 
     Erased customers are left out, and lines that were uploaded in addition to the feed stay.
     """
-    bronze, rows = mart.bronze(feed), mart.without_erased(bronze_ingest(raw, months))
-    uploaded = bronze.marked_rows(UPLOAD_BATCH, months)
-    if uploaded is None:
-        saved = bronze.replace(rows, months, run_id=run_id)
-    else:
-        saved = bronze.rewrite(union_all([rows, uploaded]), months, run_id)
+    saved = replace_bronze(mart, feed, bronze_ingest(raw, months), months, run_id)
     return _logged(Step("bronze", feed.name, saved, saved))
 
 
-def land_files(
-    mart: Datamart,
-    feed: Feed,
-    location: Location,
-    months: Sequence[date],
-    run_id: str | None = None,
-) -> tuple[Step, DataFrame]:
-    """Land a feed's files, setting their broken lines aside. Also returns all of their rows."""
-    broken = []
-
-    def set_aside(lines: DataFrame) -> None:
-        mart.set_aside(feed, lines)
-        broken.append(lines.count())
-        log.warning("%s: %d broken lines are in %s/broken_lines", feed.name, broken[-1], mart.root)
-
-    raw = read_feed(mart.spark, feed, location, set_aside=set_aside)
-    return replace(land_feed(mart, feed, raw, months, run_id), broken_lines=sum(broken)), raw
-
-
 def land(
     mart: Datamart, feed: Feed, location: Location, start: date | str, end: date | str
 ) -> Landing:
     """Land one feed for the months from ``start`` through ``end``, and account for every line."""
-    step, raw = land_files(mart, feed, location, month_starts(start, end))
-    rows, landed = raw.count(), bronze_ingest(raw, step.months).count()
-    return Landing(rows + step.broken_lines, landed, rows - landed, step.broken_lines)
+    return land_files(mart, feed, location, month_starts(start, end))[1]
 
 
 def build_silver(
@@ -127,18 +107,23 @@ def build_silver(
     run_id: str | None = None,
     months_per_job: int | None = None,
 ) -> Step:
-    """Replace ``months`` of a feed's silver from the stored bronze, without a shuffle.
+    """Replace ``months`` of a feed's silver from the stored bronze; only buckets need a shuffle.
 
     Corrections that were merged into those months are not in bronze; they are applied again.
     """
     bronze, silver = mart.bronze(feed), mart.silver(feed)
+    bronze.recover()
 
     def write(part: list[date]) -> dict[date, int]:
+        inputs = Lineage(mart, part).inputs(silver_name(feed), part)
         rows = to_silver(feed, bronze.read(part).drop(UPLOAD_BATCH))
         merged = silver.marked_rows("record_id", part)
         if merged is None:
-            return silver.replace(rows, part, run_id=run_id, rebalance=False)
-        return silver.rewrite(upsert(rows, merged, feed.key), part, run_id)
+            saved = silver.replace(rows, part, run_id=run_id, inputs=inputs, rebalance=False)
+        else:
+            saved = silver.rewrite(upsert(rows, merged, feed.key), part, run_id, inputs=inputs)
+        count_customers(mart, feed, part)
+        return saved
 
     return _build("silver", feed.name, bronze, months, write, months_per_job)
 
@@ -149,12 +134,20 @@ def build_features(
     run_id: str | None = None,
     months_per_job: int | None = None,
 ) -> Step:
-    """Replace ``months`` of the feature store from the same months of the three silver stores."""
-    silver = [mart.silver(feed) for feed in (CLICKSTREAM, FINANCIALS, ATTRIBUTES)]
+    """Replace ``months`` of the feature store from the same months of the three silver stores.
+
+    Silver that is stale in those months is refused.
+    """
+    silver, lineage = [mart.silver(feed) for feed in JOINED_FEEDS], Lineage(mart, months)
+    for source in MONTHLY_SOURCES[FEATURE_STORE]:
+        lineage.require_fresh(source)
 
     def write(part: list[date]) -> dict[date, int]:
+        options = {"run_id": run_id, "inputs": lineage.inputs(FEATURE_STORE, part)}
+        if (rows := colocated_features(mart, part)) is not None:
+            return mart.feature_store.replace(rows, part, rebalance=False, **options)
         rows = gold_feature_store(*[store.read(part) for store in silver])
-        return _replace_gold(mart.feature_store, rows, part, run_id)
+        return mart.feature_store.replace(rows, part, **options)
 
     return _build("gold", "feature_store", silver[0], months, write, months_per_job)
 
@@ -167,19 +160,82 @@ def build_labels(
     run_id: str | None = None,
     months_per_job: int | None = None,
 ) -> Step:
-    """Replace ``months`` of the label store from the same months of loan silver.
+    """Replace ``months`` of the label store from the same months of loan silver, unless stale.
 
     ``dpd`` and ``mob`` default to the store's own. Other values become its definition, which is
-    refused unless ``months`` covers all the labels that it has.
+    refused unless ``months`` covers all the labels that it has. The switch has two phases. The new
+    labels are first built aside, while readers keep the old ones, and a stopped run goes on where
+    it was. Then the definition is recorded and one job moves them in; if that is stopped, the old
+    months are refused until a refresh has finished the switch.
     """
     silver, definition = mart.silver(LOANS), _label_definition(mart, months, dpd, mob)
-    mart.record_label_definition(definition)
+    lineage, labels = Lineage(mart, months), mart.label_store
+    lineage.require_fresh(silver_name(LOANS))
+    inputs = lineage.inputs(LABEL_STORE, months, definition)
+
+    def build(store: SnapshotStore, due: Sequence[date]) -> Step:
+        def write(part: list[date]) -> dict[date, int]:
+            rows = gold_label_store(silver.read(part), *definition)
+            return store.replace(rows, part, run_id=run_id, inputs=inputs)
+
+        return _build("gold", store.root.rpartition("/")[2], silver, due, write, months_per_job)
+
+    if definition == labels.definition() or not labels.snapshots():
+        labels.define(definition)
+        return build(labels, months)
+    staged = mart.store(NEXT_LABEL_STORE, LABEL_STORE_SCHEMA)
+    build(staged, lineage.unstaged(months, definition))
+    labels.define(definition)
+    saved = labels.replace(staged.read(months), months, run_id=run_id, inputs=inputs, rebalance=False)
+    return _logged(Step("gold", "label_store", silver.row_counts(months), saved))
+
+
+def update_silver(mart: Datamart, feed: Feed, months: Sequence[date] | None = None) -> list[Step]:
+    """Bring the stale months of a feed's silver, among ``months`` or all, up to date with bronze."""
+    bronze, silver = mart.bronze(feed), mart.silver(feed)
+
+    def extend(gains: Gains, inputs: Inputs) -> dict[date, int]:
+        rows = to_silver(feed, bronze.added(gains[bronze_name(feed)]).drop(UPLOAD_BATCH))
+        if (merged := silver.marked_rows("record_id", inputs)) is not None:
+            rows = anti_join(rows, merged, feed.key)
+        return silver.append(rows, list(inputs), inputs=inputs)
+
+    def build(due: list[date]) -> Step:
+        # An unfinished month without bronze has nothing to be built from, and is refused here.
+        silver.row_counts(set(due) - set(bronze.snapshots(due)))
+        return build_silver(mart, feed, due)
+
+    bronze.recover()
+    return _update(mart, silver_name(feed), months, extend, build)
 
-    def write(part: list[date]) -> dict[date, int]:
-        rows = gold_label_store(silver.read(part), *definition)
-        return _replace_gold(mart.label_store, rows, part, run_id)
 
-    return _build("gold", "label_store", silver, months, write, months_per_job)
+def update_features(mart: Datamart, months: Sequence[date] | None = None) -> list[Step]:
+    """Bring the stale months of the feature store up to date, and its silver before it."""
+    chains = run_concurrently(mart.spark, lambda x: update_silver(mart, x, months), JOINED_FEEDS)
+
+    def extend(gains: Gains, inputs: Inputs) -> dict[date, int]:
+        silver = {feed: mart.silver(feed).read(inputs) for feed in JOINED_FEEDS}
+        added = {feed: mart.silver(feed).added(gains[silver_name(feed)]) for feed in JOINED_FEEDS}
+        return mart.feature_store.patch(*changed_features(silver, added), inputs)
+
+    def has_room(note: Snapshot) -> bool:
+        patched = sum(patch.rows for patch in note.additions)
+        return len(note.additions) < MAX_PATCHES and patched <= MAX_PATCHED_SHARE * note.rows
+
+    own = _update(mart, FEATURE_STORE, months, extend, lambda x: build_features(mart, x), has_room)
+    return [step for chain in (*chains, own) for step in chain]
+
+
+def update_labels(mart: Datamart, months: Sequence[date] | None = None) -> list[Step]:
+    """Bring the stale months of the label store up to date by its own definition, silver first."""
+    steps = update_silver(mart, LOANS, months)
+
+    def extend(gains: Gains, inputs: Inputs) -> dict[date, int]:
+        loans = mart.silver(LOANS).added(gains[silver_name(LOANS)])
+        rows = gold_label_store(loans, *mart.label_definition())
+        return mart.label_store.append(rows, list(inputs), inputs=inputs)
+
+    return steps + _update(mart, LABEL_STORE, months, extend, lambda due: build_labels(mart, due))
 
 
 def feature_month(spark: SparkSession, output_dir: str, snapshot_date: date | str) -> Step:
@@ -257,7 +313,8 @@ def label_backfill(
     mart, months = Datamart(spark, output_dir), month_starts(start, end)
     definition = _label_definition(mart, months, dpd, mob)
     steps = refine_feed(mart, LOANS, location, months, run_id, months_per_job)
-    if due := _due(mart.label_store, months, run_id, steps):
+    relabels = definition != mart.label_definition()
+    if due := months if relabels else _due(mart.label_store, months, run_id, steps):
         steps.append(build_labels(mart, due, *definition, run_id, months_per_job))
     return _report(mart.label_store, steps)
 
@@ -273,7 +330,8 @@ def refine_feed(
     """Take one feed through bronze and silver."""
     steps = []
     if due := _due(mart.bronze(feed), months, run_id, steps):
-        steps.append(land_files(mart, feed, location, due, run_id)[0])
+        saved, lines = land_files(mart, feed, location, due, run_id)
+        steps.append(_logged(Step("bronze", feed.name, saved, saved, lines.broken)))
     if due := _due(mart.silver(feed), months, run_id, steps):
         steps.append(build_silver(mart, feed, due, run_id, months_per_job))
     return steps
@@ -291,12 +349,27 @@ def _label_definition(
     return wanted
 
 
-def _replace_gold(
-    gold: SnapshotStore, rows: DataFrame, months: list[date], run_id: str | None
-) -> dict[date, int]:
-    saved = gold.replace(rows, months, run_id=run_id)
-    gold.mark_stale(months, False)
-    return saved
+def _update(
+    mart: Datamart,
+    store: str,
+    months: Sequence[date] | None,
+    extend: Callable[[Gains, Inputs], dict[date, int]],
+    build: Callable[[list[date]], Step],
+    has_room: Callable[[Snapshot], bool] = lambda note: True,
+) -> list[Step]:
+    """Call ``extend`` for the stale months whose sources have only grown, ``build`` for the rest."""
+    mart.named(store).recover()
+    lineage, steps = Lineage(mart, months), []
+    stale = {month: lineage.growth(store, month) for month in lineage.stale_months(store)}
+    grown = {m: gain for m, gain in stale.items() if gain and has_room(lineage.notes(store)[m])}
+    if grown:
+        gains = {x: {m: gain.get(x, ()) for m, gain in grown.items()} for x in MONTHLY_SOURCES[store]}
+        loaded = {m: sum(x.rows for own in gains.values() for x in own[m]) for m in grown}
+        saved = extend(gains, lineage.inputs(store, grown))
+        steps.append(_logged(Step(*store.split("/"), loaded, saved)))
+    if others := [month for month in stale if month not in grown]:
+        steps.append(build(others))
+    return steps
 
 
 def _due(

@@ -29,7 +29,7 @@ def feed_sizes(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def landing_account(
-    raw: Mapping[str, DataFrame], bronze: Mapping[str, DataFrame], months: Sequence[date]
+    feed_rows: Mapping[str, int], bronze: Mapping[str, DataFrame], months: Sequence[date]
 ) -> DataFrame:
     """Per feed and month: the feed's size, and the rows, null cells and characters that landed.
 
@@ -42,17 +42,15 @@ def landing_account(
         chars = " + ".join(f"coalesce(length({text}), 0L)" for text in texts)
         measured = landed.selectExpr(SNAPSHOT, "1L", nulls, chars)
         zeros = month_spine(landed.sparkSession, months).selectExpr(SNAPSHOT, "0L", "0L", "0L")
-        totals[name] = measured.union(zeros).toDF(SNAPSHOT, "row", "nulls", "chars")
+        rows = measured.union(zeros).toDF(SNAPSHOT, "row", "nulls", "chars")
+        totals[name] = rows.withColumn("feed_rows", F.lit(feed_rows[name]).cast("long"))
 
-    landed_totals = (
+    return (
         union_tagged(totals, "feed")
-        .groupBy("feed", SNAPSHOT)
+        .groupBy("feed", SNAPSHOT, "feed_rows")
         .agg(
             F.sum("row").alias("landed_rows"),
             F.sum("nulls").alias("null_cells"),
             F.sum("chars").alias("text_chars"),
         )
     )
-    return landed_totals.join(feed_sizes(raw), "feed").select(
-        "feed", SNAPSHOT, "feed_rows", "landed_rows", "null_cells", "text_chars"
-    )

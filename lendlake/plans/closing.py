@@ -31,8 +31,6 @@ def close_month(
     """
     month = as_month(month)
     deadline = F.lit(shift_month(month, 1)).cast("timestamp_ntz")
-    for gold in (mart.feature_store, mart.label_store):
-        gold.mark_stale([month])
 
     def advance(feed: Feed) -> list[Step]:
         steps = refine_feed(mart, feed, locations[feed.name], [month])
@@ -42,4 +40,4 @@ def close_month(
         return steps
 
     chains = run_concurrently(mart.spark, advance, ALL_FEEDS)
-    return [step for chain in chains for step in chain] + refresh_gold(mart)
+    return [step for chain in chains for step in chain] + refresh_gold(mart, [month])

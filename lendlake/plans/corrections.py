@@ -1,7 +1,7 @@
 """Bring rows that came late into the stored layers, touching only the months they belong to.
 
-There are two ways. A rerun adds the rows to the feed and rebuilds their months from bronze up. A
-merge treats them as new versions, each replacing the silver rows with its key.
+They are either added to the feed, by a rerun of their months or as a delivery of their own, or
+merged as new versions, each replacing the silver rows with its key.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from lendlake.months import REPORTING_MONTHS
 from lendlake.operators.joins import skew_join
 from lendlake.operators.rows import union_all
 from lendlake.operators.versions import greatest_per_key, upsert
-from lendlake.plans.backfill import Step, build_features, build_labels, build_silver, land_feed
+from lendlake.plans.backfill import Step, land_feed, update_features, update_labels, update_silver
 from lendlake.plans.bronze import bronze_ingest
-from lendlake.plans.datamart import Datamart
+from lendlake.plans.datamart import LABEL_STORE, Datamart
+from lendlake.plans.freshness import Lineage, silver_name
 from lendlake.plans.gold import gold_label_store
+from lendlake.plans.landing import add_to_bronze
 from lendlake.plans.silver import to_silver
 from lendlake.runtime import materialize, run_concurrently
 from lendlake.sources.feeds import ARRIVAL, LOAN_MONTH, LOANS, Feed
@@ -46,20 +48,31 @@ def rerun_late_months(
     touched = months_of(bronze_ingest(late, months))
     if not touched:
         return []
-    build_gold = build_labels if feed == LOANS else build_features
-    return [
-        land_feed(mart, feed, union_all([raw, as_feed_rows(late)]), touched),
-        build_silver(mart, feed, touched),
-        build_gold(mart, touched),
-    ]
+    update_gold = update_labels if feed == LOANS else update_features
+    landed = land_feed(mart, feed, union_all([raw, as_feed_rows(late)]), touched)
+    return [landed, *update_gold(mart, touched)]
+
+
+def add_late_rows(
+    mart: Datamart,
+    feed: Feed,
+    late: DataFrame,
+    delivery: str,
+    months: Sequence[date] = REPORTING_MONTHS,
+) -> dict[date, int]:
+    """Add late rows to bronze alone, once for each name of a ``delivery``, for the next refresh."""
+    return add_to_bronze(mart, feed, bronze_ingest(as_feed_rows(late), months), months, delivery)
 
 
 def replace_deliveries(
     mart: Datamart, feed: Feed, delivery: DataFrame, months: Sequence[date]
 ) -> dict[date, int]:
-    """Make landed rows the whole content of ``months`` in silver, even where there are none."""
-    _outdate_gold(mart, feed, months)
-    return mart.silver(feed).replace(to_silver(feed, mart.without_erased(delivery)), months)
+    """Make landed rows the whole content of ``months`` in silver, even where there are none.
+
+    They stand in for what bronze has now, until that changes.
+    """
+    inputs = Lineage(mart, months).inputs(silver_name(feed), months)
+    return mart.silver(feed).replace(to_silver(feed, delivery), months, inputs=inputs)
 
 
 def merge_corrections(
@@ -88,22 +101,16 @@ def merge_into_silver(
     winners = greatest_per_key(candidates, feed.key, [*ARRIVAL, "_stored"])
     winners = materialize(winners.where("NOT _stored").drop("_stored"))
     touched = months_of(winners)
-    _outdate_gold(mart, feed, touched)
     store.rewrite(upsert(store.read(touched), winners, feed.key), touched)
     return touched
 
 
-def refresh_gold(mart: Datamart) -> list[Step]:
-    """Rebuild the months of both gold stores whose silver has changed, in this run or before."""
-    builds = {build_features: mart.feature_store, build_labels: mart.label_store}
-    due = {build: months for build, store in builds.items() if (months := store.stale_months())}
-    return run_concurrently(mart.spark, lambda build: build(mart, due[build]), due)
-
-
-def _outdate_gold(mart: Datamart, feed: Feed, months: Sequence[date]) -> None:
-    """Noted before silver changes, so that a stop in between cannot leave gold behind for good."""
-    gold = mart.gold(feed)
-    gold.mark_stale(gold.snapshots(months))
+def refresh_gold(mart: Datamart, new_months: Sequence[date] = ()) -> list[Step]:
+    """Update whatever is stale, since this run or before, in the months that gold has or gains."""
+    stores = {update_features: mart.feature_store, update_labels: mart.label_store}
+    months = {update: [*store.snapshots(), *new_months] for update, store in stores.items()}
+    chains = run_concurrently(mart.spark, lambda update: update(mart, months[update]), months)
+    return [step for chain in chains for step in chain]
 
 
 def merge_loan_corrections(
@@ -116,9 +123,12 @@ def merge_loan_corrections(
     """
     mart.label_store.recover()
     merged = merge_into_silver(mart, LOANS, late, months)
-    touched = sorted({*merged, *mart.label_store.stale_months()})
+    labelled = list(mart.label_store.snapshots())
+    touched = sorted({*merged, *Lineage(mart, labelled).stale_months(LABEL_STORE)})
     if not touched:
         return []
+    update_silver(mart, LOANS, touched)
+    inputs = Lineage(mart, touched).inputs(LABEL_STORE, touched)
     loans = with_correction_columns(mart.silver(LOANS).read(touched))
     labels = gold_label_store(loans, *mart.label_definition(), carry=["record_id"])
     before = (
@@ -136,8 +146,7 @@ def merge_loan_corrections(
     relabelled = skew_join(labels, before, LOAN_MONTH, "left").select(
         *labels.columns, previous.alias("previous_label")
     )
-    mart.label_store.rewrite(relabelled, touched)
-    mart.label_store.mark_stale(touched, False)
+    mart.label_store.rewrite(relabelled, touched, inputs=inputs)
     return touched
 
 

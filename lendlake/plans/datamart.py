@@ -2,37 +2,82 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from datetime import date
+from functools import cached_property
+from hashlib import md5
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.folders import Folder
-from lendlake.operators.bitmaps import without_keys
-from lendlake.operators.joins import skew_join
+from lendlake.months import Period, as_date
+from lendlake.operators.joins import anti_join, skew_join
+from lendlake.operators.rows import quoted, union_all
 from lendlake.plans.gold import BAD_DPD, FEATURE_STORE_SCHEMA, LABEL_MOB, LABEL_STORE_SCHEMA
 from lendlake.plans.quarantine import quarantine_schema
 from lendlake.plans.silver import CLEANING, repaired_id
 from lendlake.runtime import materialize
-from lendlake.sources.feeds import ALL_FEEDS, CUSTOMER, LOANS, SNAPSHOT, Feed
+from lendlake.sources.buckets import BucketedStore
+from lendlake.sources.feeds import ALL_FEEDS, CUSTOMER, SNAPSHOT, Feed
 from lendlake.sources.literals import literal_table
-from lendlake.sources.snapshots import SnapshotStore
+from lendlake.sources.patches import PatchedStore
+from lendlake.sources.snapshots import Snapshot, SnapshotStore
 
+FEATURE_STORE = "gold/feature_store"
+LABEL_STORE = "gold/label_store"
+NEXT_LABEL_STORE = "gold/next_label_store"
+STREAMS = "streams"
 ERASED = "erased_customers"
-_DEFINITION_NOTE = "gold/label_store/_DEFINITION"
+
+# Among the inputs of a month of labels, the definition that it was made by.
+DEFINITION = "definition"
+
+_DEFINITION_NOTE = "_DEFINITION"
+_LAYOUT_NOTE = "_LAYOUT"
+_ORIGIN_NOTE = "_ORIGIN"
 _EDITION = "edition"
 _CURRENT = f"{_EDITION}=current"
 
 
+class StaleTableError(RuntimeError):
+    """Stored months do not follow from their inputs any more."""
+
+    def __init__(self, root: str, months: Iterable[date]) -> None:
+        super().__init__(f"{root} is stale in {', '.join(map(str, months))}; refresh the datamart.")
+
+
 class LabelDefinition(NamedTuple):
     dpd: int = BAD_DPD
     mob: int = LABEL_MOB
 
+    def __str__(self) -> str:
+        return f"{self.dpd} days past due at month {self.mob}"
+
+
+class LabelStore(SnapshotStore):
+    """Labels of one definition. Months that were made by another are never read."""
+
+    def definition(self) -> LabelDefinition:
+        return LabelDefinition(**self._folder.read_note(_DEFINITION_NOTE) or {})
+
+    def define(self, definition: LabelDefinition) -> None:
+        if definition != self.definition():
+            self._folder.write_note(_DEFINITION_NOTE, definition._asdict())
+
+    def _finished(self, months: Iterable[date | str] | None) -> dict[date, Snapshot]:
+        notes, own = super()._finished(months), str(self.definition())
+        if others := [m for m, x in notes.items() if x.rows and x.inputs.get(DEFINITION, own) != own]:
+            raise StaleTableError(self.root, others)
+        return notes
+
 
 class Datamart:
     """The stores under one root folder.
 
-    Only bronze and the broken lines beside it hold names and social security numbers.
+    Only bronze and the broken lines beside it hold names and social security numbers. Every store
+    and table that it hands out leaves the rows of erased customers out of what is written to it.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -41,7 +86,7 @@ class Datamart:
         self._folder = Folder(spark, self.root)
 
     def bronze(self, feed: Feed) -> SnapshotStore:
-        return self.store(f"bronze/{feed.name}", feed.bronze_schema, "csv")
+        return self.store(f"bronze/{feed.name}", feed.bronze_schema)
 
     def silver(self, feed: Feed) -> SnapshotStore:
         return self.store(f"silver/{feed.name}", CLEANING[feed].schema)
@@ -49,17 +94,19 @@ class Datamart:
     def quarantine(self, feed: Feed) -> SnapshotStore:
         return self.store(f"quarantine/{feed.name}", quarantine_schema(feed))
 
-    @property
-    def feature_store(self) -> SnapshotStore:
-        return self.store("gold/feature_store", FEATURE_STORE_SCHEMA)
+    def frequent_customers(self, feed: Feed) -> SnapshotStore:
+        """With a bucketed layout: the customers who have many of a month's silver rows."""
+        schema = f"{CUSTOMER} string, {SNAPSHOT} date, count bigint"
+        return self.store(f"summaries/frequent_in_{feed.name}", schema)
 
-    @property
-    def label_store(self) -> SnapshotStore:
-        return self.store("gold/label_store", LABEL_STORE_SCHEMA)
+    @cached_property
+    def feature_store(self) -> PatchedStore:
+        return self.store(FEATURE_STORE, FEATURE_STORE_SCHEMA)
 
-    def gold(self, feed: Feed) -> SnapshotStore:
-        """The store that is built from a feed's silver."""
-        return self.label_store if feed == LOANS else self.feature_store
+    @cached_property
+    def label_store(self) -> LabelStore:
+        root = f"{self.root}/{LABEL_STORE}"
+        return LabelStore(self.spark, root, LABEL_STORE_SCHEMA, admit=self.without_erased)
 
     def refined(self) -> dict[str, SnapshotStore]:
         """Every silver and gold store, by name."""
@@ -72,79 +119,128 @@ class Datamart:
     def monthly_stores(self) -> list[SnapshotStore]:
         """Every table of a layer that is split by month, whichever job has made it."""
         return [
-            self.store(name, f"{SNAPSHOT} date", "csv" if layer == "bronze" else "parquet")
-            for layer in ("bronze", "quarantine", "silver", "gold")
+            self.named(name)
+            for layer in ("bronze", "quarantine", "silver", "gold", "summaries")
             for name in (f"{layer}/{table}" for table in self._folder.names(layer))
-            if any(part.startswith(f"{SNAPSHOT}=") for part in self._folder.names(name))
+            if not self._folder.exists(f"{name}/{_CURRENT}")
         ]
 
-    def store(self, name: str, schema: str, fmt: str = "parquet") -> SnapshotStore:
-        return SnapshotStore(self.spark, f"{self.root}/{name}", schema, fmt)
+    def named(self, name: str) -> SnapshotStore:
+        """A store by its folder, for the sake of the months that it has."""
+        return self.store(name, f"{SNAPSHOT} date")
+
+    def store(self, name: str, schema: str) -> SnapshotStore:
+        place, admit = (self.spark, f"{self.root}/{name}", schema), self.without_erased
+        if name == FEATURE_STORE:
+            return PatchedStore(*place, admit=admit)
+        if name.startswith("silver/") and (buckets := self.buckets()):
+            return BucketedStore(*place, buckets, admit)
+        return SnapshotStore(*place, "csv" if name.startswith("bronze/") else "parquet", admit)
+
+    def has(self, name: str) -> bool:
+        return self._folder.exists(name)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def buckets(self) -> int:
+        """How many buckets by customer a month of silver is written in; 0 for none."""
+        return (self._folder.read_note(_LAYOUT_NOTE) or {}).get("buckets", 0)
+
+    def use_buckets(self, buckets: int) -> None:
+        """For all months that are written from now on. The others still join, with a shuffle."""
+        if buckets < 0:
+            raise ValueError("The number of buckets cannot be negative.")
+        self._folder.write_note(_LAYOUT_NOTE, {"buckets": buckets})
+
+    def publish(self, name: str, rows: DataFrame, origin: dict | None = None) -> DataFrame:
         """Replace a Parquet table that is not split by month, and return it as read back.
 
         The table is one partition, which Spark writes aside and moves in only once it is whole.
+        Its ``origin`` is noted afterwards, so a table that lacks one never counts as fresh.
         """
         path, written = f"{self.root}/{name}", Observation()
-        edition = rows.observe(written, F.count("*").alias("rows"))
+        edition = self.without_erased(rows).observe(written, F.count("*").alias("rows"))
         self._replace_partitions(edition.withColumn(_EDITION, F.lit("current")), path, _EDITION)
         if not written.get["rows"]:
             nothing = literal_table(self.spark, [], rows.schema)
             nothing.write.mode("overwrite").parquet(f"{path}/{_CURRENT}")
+        if origin:
+            self._folder.write_note(f"{name}/{_CURRENT}/{_ORIGIN_NOTE}", origin)
         return self.spark.read.schema(rows.schema).parquet(f"{path}/{_CURRENT}")
 
+    def table(self, name: str) -> DataFrame:
+        """A published table as it is, fresh or not."""
+        return self.spark.read.parquet(f"{self.root}/{name}/{_CURRENT}")
+
     def published(self) -> dict[str, DataFrame]:
-        """The tables that :meth:`publish` has put in gold, by name."""
-        names = [f"gold/{table}" for table in self._folder.names("gold")]
-        return {
-            name: self.spark.read.parquet(f"{self.root}/{name}/{_CURRENT}")
-            for name in names
-            if self._folder.exists(f"{name}/{_CURRENT}")
-        }
+        """The tables that :meth:`publish` has put in gold or among the broken lines, by name."""
+        names = [f"{top}/{x}" for top in ("gold", "broken_lines") for x in self._folder.names(top)]
+        return {name: self.table(name) for name in names if self.has(f"{name}/{_CURRENT}")}
+
+    def origin(self, name: str) -> dict | None:
+        """What a published table was made from, if that is known."""
+        return self._folder.read_note(f"{name}/{_CURRENT}/{_ORIGIN_NOTE}")
+
+    def period_of(self, name: str) -> Sequence[date]:
+        """The months that a published table covers; the session's if it does not say."""
+        months = (self.origin(name) or {}).get("months")
+        return Period.of(self.spark).months if months is None else list(map(as_date, months))
 
     def label_definition(self) -> LabelDefinition:
         """The definition that the label store was built with; the standard one before that."""
-        return LabelDefinition(**self._folder.read_note(_DEFINITION_NOTE) or {})
+        return self.label_store.definition()
 
-    def record_label_definition(self, definition: LabelDefinition) -> None:
-        if definition != self.label_definition():
-            self._folder.write_note(_DEFINITION_NOTE, definition._asdict())
-
-    def set_aside(self, feed: Feed, lines: DataFrame) -> None:
+    def set_aside(self, feed: Feed, lines: DataFrame | None, files: Sequence[str] = ()) -> None:
         """Keep each unreadable ``line`` for repair, in place of those that its ``file`` had before.
 
-        The text is withheld if it names an erased customer.
+        Those of ``files`` that have none any more are struck from the list.
         """
-        lines = lines.select("file", "line")
-        if self._folder.exists(ERASED):
-            cells = lines.withColumn("cell", F.explode(F.array_distinct(F.split("line", '[,"]'))))
-            ids = cells.select("line", repaired_id(F.col("cell")).alias(CUSTOMER))
-            naming = skew_join(ids, self.erased(), [CUSTOMER]).select("line").distinct()
-            lines = skew_join(lines, naming.withColumn("erased", F.lit(True)), ["line"], "left")
-            lines = lines.selectExpr("file", "IF(erased, NULL, line) AS line")
-        by_file = lines.withColumn("delivery", F.md5("file")).hint("rebalance", "delivery")
-        self._replace_partitions(by_file, f"{self.root}/broken_lines/{feed.name}", "delivery")
+        name, parts = f"broken_lines/{feed.name}", []
+        if lines is not None:
+            kept = self.without_erased(lines.select("file", "line"))
+            parts.append(kept.withColumn("delivery", F.md5(F.regexp_replace("file", ":/+", ":/"))))
+        listed = set(self._folder.names(name))
+        if struck := [(x,) for x in map(_delivery, files) if f"delivery={x}" in listed]:
+            parts.append(literal_table(self.spark, struck, "delivery string"))
+        if parts:
+            rows = union_all([literal_table(self.spark, [], "file string, line string"), *parts])
+            by_file = rows.hint("rebalance", "delivery")
+            self._replace_partitions(by_file, f"{self.root}/{name}", "delivery")
 
     def broken_lines(self, feed: Feed) -> DataFrame:
-        schema = "file string, line string"
-        return self._table(f"broken_lines/{feed.name}", schema).select("file", "line")
+        lines = self._table(f"broken_lines/{feed.name}", "file string, line string")
+        return lines.select("file", "line").where("file IS NOT NULL")
 
     def erased(self) -> DataFrame:
-        """The repaired id of every customer who was ever erased."""
-        return self._table(ERASED, f"{CUSTOMER} string").distinct()
+        """The repaired id of every customer who was ever erased, each once."""
+        return self._table(ERASED, f"{CUSTOMER} string")
+
+    def erasures(self) -> int:
+        """A number that grows whenever customers are added to the erased ones."""
+        return len(self._folder.names(ERASED))
 
     def record_erased(self, ids: DataFrame) -> None:
         new = materialize(ids.dropna().subtract(self.erased()))
         if not new.isEmpty():
             new.write.mode("append").parquet(f"{self.root}/{ERASED}")
 
-    def without_erased(self, rows: DataFrame) -> DataFrame:
-        """Raw or cleaned ``rows`` but for those of erased customers."""
-        if CUSTOMER not in rows.columns or not self._folder.exists(ERASED):
+    def without_erased(self, rows: DataFrame, *, read_once: bool = False) -> DataFrame:
+        """Raw or cleaned ``rows`` but for those of erased customers.
+
+        In a table of unreadable lines, a ``line`` that names such a customer is withheld. Rows that
+        can only be ``read_once``, such as a stream's, are shuffled if the erased ids are many.
+        """
+        if not {CUSTOMER, "line"} & set(rows.columns) or not self._folder.exists(ERASED):
             return rows
+        erased, columns = self.erased().toDF("_id"), list(map(quoted, rows.columns))
+        if CUSTOMER not in rows.columns:
+            cells = rows.withColumn("cell", F.explode(F.array_distinct(F.split("line", '[,"]'))))
+            ids = cells.select("line", repaired_id(F.col("cell")).alias("_id"))
+            naming = skew_join(ids, erased, ["_id"]).groupBy("line").agg(F.min("_id").alias("_id"))
+            marked = skew_join(rows, naming, ["line"], "left")
+            return marked.withColumn("line", F.expr("IF(_id IS NULL, line, NULL)")).drop("_id")
         repaired = rows.withColumn("_id", repaired_id(F.col(CUSTOMER)))
-        return without_keys(repaired, self.erased().toDF("_id"), ["_id"]).drop("_id")
+        if read_once:
+            return repaired.join(erased, "_id", "left_anti").selectExpr(*columns)
+        return anti_join(repaired, erased, ["_id"]).selectExpr(*columns)
 
     def _table(self, name: str, schema: str) -> DataFrame:
         if not self._folder.exists(name):
@@ -155,3 +251,9 @@ class Datamart:
     def _replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(partition).parquet(path)
+
+
+def _delivery(file: str) -> str:
+    """A listing and a scan spell the slashes after a file's scheme differently."""
+    scheme, _, rest = file.partition(":")
+    return md5(f"{scheme}:/{rest.lstrip('/')}".encode()).hexdigest()

@@ -7,14 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.folders import Folder
 from lendlake.operators.bitmaps import KeyBitmap
 from lendlake.operators.joins import skew_join
-from lendlake.plans.datamart import Datamart
+from lendlake.plans.datamart import STREAMS, Datamart
 from lendlake.plans.silver import repaired_id
 from lendlake.runtime import run_concurrently
 from lendlake.sources.feeds import ALL_FEEDS, CUSTOMER, SNAPSHOT
 from lendlake.sources.literals import literal_table
 from lendlake.sources.snapshots import SnapshotStore
+from lendlake.streaming.sealing import destroy_outdated_secret
+from lendlake.streaming.sinks import AppendTable, tables_under
 
 ERASED_SCHEMA = f"store string, {SNAPSHOT} date, erased_rows bigint, erased_customers bigint"
 
@@ -22,35 +25,48 @@ ERASED_SCHEMA = f"store string, {SNAPSHOT} date, erased_rows bigint, erased_cust
 def erase_customers(mart: Datamart, requests: DataFrame) -> DataFrame:
     """Delete the rows of every ``customer_id`` in ``requests``; count them per store and month.
 
-    Ids are compared after repair, also in bronze. They are recorded first, so every later landing
-    and merge leaves them out, and an erasure that stopped is finished by running any erasure
-    again. Only months that hold a listed customer are rewritten. The folders of streams that keep
-    tables of their own are not covered.
+    Ids are compared after repair, also in bronze. They are recorded first, so every later write
+    leaves them out, and an erasure that stopped is finished by running any erasure again. Only the
+    months, published tables and stream batches that hold a listed customer are rewritten. They keep
+    their versions, so an erasure makes nothing stale. Broken lines that name such a customer lose
+    their text, and the keyed state of streams its secret. No stream may be running meanwhile.
     """
     mart.record_erased(requests.select(repaired_id(F.col(CUSTOMER).cast("string")).alias(CUSTOMER)))
-    erased = mart.erased()
+    spark, erased = mart.spark, mart.erased()
     listed = KeyBitmap(erased, [CUSTOMER])
 
     def matches(rows: DataFrame) -> DataFrame:
+        if CUSTOMER not in rows.columns:
+            return rows.exceptAll(mart.without_erased(rows))
         ids = rows.withColumn(CUSTOMER, repaired_id(F.col(CUSTOMER)))
         return skew_join(listed.maybe_wanted(ids), erased, [CUSTOMER])
 
     def erase_from(store: SnapshotStore) -> list[tuple[str, date, int, int]]:
-        store.recover()
+        store.forget_uncommitted()
         rows = store.read()
         if CUSTOMER not in rows.columns:
             return []
-        by_month = matches(rows.select(CUSTOMER, SNAPSHOT)).groupBy(SNAPSHOT)
+        by_month = matches(rows).groupBy(SNAPSHOT)
         found = by_month.agg(F.count("*"), F.count_distinct(CUSTOMER)).collect()
         months = [row[SNAPSHOT] for row in found]
-        store.rewrite(mart.without_erased(store.read(months)), months)
+        store.rewrite(store.read(months), months, same_version=True)
         return [(store.root.removeprefix(f"{mart.root}/"), *row) for row in found]
 
-    counts = run_concurrently(mart.spark, erase_from, mart.monthly_stores())
+    def erase_from_stream(table: AppendTable) -> None:
+        if {CUSTOMER, "line"} & set(table.columns):
+            table.rewrite_holding(matches)
+
+    counts = run_concurrently(spark, erase_from, mart.monthly_stores())
     for name, rows in mart.published().items():
-        if CUSTOMER in rows.columns and not matches(rows.select(CUSTOMER)).isEmpty():
-            mart.publish(name, mart.without_erased(rows))
+        if not matches(rows).isEmpty():
+            mart.publish(name, rows, mart.origin(name))
     for feed in ALL_FEEDS:
-        if not (lines := mart.broken_lines(feed)).isEmpty():
+        lines = mart.broken_lines(feed)
+        if not lines.isEmpty() and not matches(lines).isEmpty():
             mart.set_aside(feed, lines)
-    return literal_table(mart.spark, [row for rows in counts for row in rows], ERASED_SCHEMA)
+
+    streams = f"{mart.root}/{STREAMS}"
+    for name in Folder(spark, streams).names():
+        destroy_outdated_secret(Folder(spark, f"{streams}/{name}"), mart.erasures())
+    run_concurrently(spark, erase_from_stream, tables_under(spark, streams, mart.without_erased))
+    return literal_table(spark, [row for rows in counts for row in rows], ERASED_SCHEMA)

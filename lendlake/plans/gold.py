@@ -40,7 +40,12 @@ LABEL_STORE_SCHEMA = (
 
 
 def gold_feature_store(
-    clickstream: DataFrame, financials: DataFrame, attributes: DataFrame
+    clickstream: DataFrame,
+    financials: DataFrame,
+    attributes: DataFrame,
+    *,
+    keys: Sequence[str] = CUSTOMER_MONTH,
+    skewed: bool = True,
 ) -> DataFrame:
     """Every silver clickstream row, widened with the finances and profile of the same month.
 
@@ -49,7 +54,7 @@ def gold_feature_store(
     corrections carry in silver are left behind.
     """
     sides = {FINANCIALS.name: financials.drop(*ARRIVAL), ATTRIBUTES.name: attributes.drop(*ARRIVAL)}
-    return spine_left_join(clickstream.drop(*ARRIVAL), sides, CUSTOMER_MONTH)
+    return spine_left_join(clickstream.drop(*ARRIVAL), sides, keys, skewed=skewed)
 
 
 def delinquent(dpd: int = BAD_DPD) -> Column:

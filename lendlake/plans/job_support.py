@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from lendlake.months import month_starts
-from lendlake.plans.backfill import feature_backfill, label_backfill
+from lendlake.plans.backfill import feature_backfill, label_backfill, update_silver
 from lendlake.plans.datamart import Datamart
 from lendlake.plans.layers import Layers
 from lendlake.runtime import output_folder, run_concurrently
@@ -23,7 +23,7 @@ def open_job(spark: SparkSession, data_dir: str, output_dir: str | None) -> tupl
 def store_silver(layers: Layers, mart: Datamart, feeds: Sequence[Feed]) -> None:
     """Fill the months that silver lacks straight from the input tables, without bronze.
 
-    A month that is stored already may hold corrections, and is never touched.
+    A month that is stored already may hold corrections, and only ever follows its own bronze.
     """
 
     def store(feed: Feed) -> None:
@@ -31,7 +31,8 @@ def store_silver(layers: Layers, mart: Datamart, feeds: Sequence[Feed]) -> None:
         silver.recover()
         stored = silver.snapshots(layers.months)
         if missing := [month for month in layers.months if not stored.get(month)]:
-            silver.replace(mart.without_erased(layers.whole_silver(feed)), missing)
+            silver.replace(layers.whole_silver(feed), missing)
+        update_silver(mart, feed, layers.months)
 
     run_concurrently(mart.spark, store, feeds)
 

@@ -20,6 +20,7 @@ from lendlake.plans.accounting import ROWS, ROWS_WITH_FINANCIALS
 from lendlake.plans.bronze import bronze_ingest, landing_account
 from lendlake.plans.datamart import Datamart
 from lendlake.plans.job_support import load_datamart, open_job, store_silver
+from lendlake.plans.landing import Landing, land_files
 from lendlake.plans.layers import Layers
 from lendlake.plans.quarantine import rejected_rows
 from lendlake.plans.silver import CLEANING
@@ -37,6 +38,7 @@ from lendlake.sources.feeds import (
 )
 
 PREVIEW_ROWS = 20
+BUCKET_ROWS = 2_000_000
 
 
 def feature_store_backfill(
@@ -48,6 +50,21 @@ def feature_store_backfill(
     return mart.feature_store.read()
 
 
+def bucketed_feature_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the feature store over silver that is bucketed by customer, and joins without a shuffle.
+
+    A datamart without a layout gets buckets of about ``BUCKET_ROWS`` clickstream rows a month.
+    """
+    layers, mart = open_job(spark, data_dir, output_dir)
+    if not mart.buckets():
+        monthly_rows = layers.raw(CLICKSTREAM).count() // max(len(layers.months), 1)
+        mart.use_buckets(2 + monthly_rows // BUCKET_ROWS)
+    _backfill_features(layers, mart)
+    return mart.feature_store.read()
+
+
 def label_store_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -63,9 +80,9 @@ def bronze_feature_ingest(
 ) -> DataFrame:
     """Land the three feature feeds uncleaned, and account for what landed per feed and month."""
     layers, mart = open_job(spark, data_dir, output_dir)
-    raw = run_concurrently(spark, lambda feed: _land(layers, mart, feed), FEATURE_FEEDS)
+    lines = run_concurrently(spark, lambda feed: _land(layers, mart, feed), FEATURE_FEEDS)
     return landing_account(
-        {feed.name: rows for feed, rows in zip(FEATURE_FEEDS, raw)},
+        {feed.name: own.read - own.broken for feed, own in zip(FEATURE_FEEDS, lines)},
         {feed.name: mart.bronze(feed).read() for feed in FEATURE_FEEDS},
         layers.months,
     )
@@ -275,9 +292,8 @@ def _backfill_features(layers: Layers, mart: Datamart) -> None:
     backfill.feature_backfill(mart.spark, locations, mart.root, period.start, period.end)
 
 
-def _land(layers: Layers, mart: Datamart, feed: Feed) -> DataFrame:
-    """Land a feed with all the columns that it has, and return the whole feed."""
-    return backfill.land_files(mart, feed, layers.location(feed), layers.months)[1]
+def _land(layers: Layers, mart: Datamart, feed: Feed) -> Landing:
+    return land_files(mart, feed, layers.location(feed), layers.months)[1]
 
 
 def _through_silver(layers: Layers, mart: Datamart, feed: Feed) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.months import Period
 from lendlake.operators.rows import union_all
 from lendlake.plans.bronze import bronze_ingest
-from lendlake.plans.datamart import Datamart
+from lendlake.plans.datamart import FEATURE_STORE, Datamart
+from lendlake.plans.freshness import Lineage, silver_name
 from lendlake.plans.gold import FEATURE_STORE_SCHEMA, gold_feature_store
 from lendlake.plans.silver import CLEANING, to_silver
 from lendlake.sources.csv_files import read_feed
 from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, UPLOAD_BATCH, Feed
-from lendlake.sources.snapshots import SnapshotStore
 from lendlake.sources.tables import InputTables
 from lendlake.streaming.sinks import AppendTable
 
@@ -26,7 +26,8 @@ class Layers(InputTables):
 
     If ``folder`` holds input tables, these are lazy views with the rows that a backfill would
     store. If it is the root of a datamart instead, they are the stored tables, so that a report
-    need not clean the feeds again. Months that only a stream has stored there count too.
+    need not clean the feeds again. Months that only a stream has stored there count too, and
+    stale months are refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -34,7 +35,7 @@ class Layers(InputTables):
         self.period = Period.of(spark)
         self.months = self.period.months
         has_feeds = any(name.startswith("raw_") for name in self._names)
-        is_datamart = not has_feeds and not {"silver", "streams"}.isdisjoint(self._names)
+        is_datamart = not has_feeds and not {"bronze", "silver", "streams"}.isdisjoint(self._names)
         self.stored = Datamart(spark, folder) if is_datamart else None
 
     def bronze(self, feed: Feed) -> DataFrame:
@@ -45,7 +46,7 @@ class Layers(InputTables):
     def silver(self, feed: Feed) -> DataFrame:
         if self.stored:
             streamed = STREAMED_SILVER.get(feed)
-            return self._read(self.stored.silver(feed), streamed, CLEANING[feed].schema)
+            return self._read(silver_name(feed), streamed, CLEANING[feed].schema)
         return to_silver(feed, self.bronze(feed))
 
     def whole_silver(self, feed: Feed) -> DataFrame:
@@ -57,12 +58,15 @@ class Layers(InputTables):
 
     def feature_store(self) -> DataFrame:
         if self.stored:
-            return self._read(self.stored.feature_store, STREAMED_FEATURES, FEATURE_STORE_SCHEMA)
+            return self._read(FEATURE_STORE, STREAMED_FEATURES, FEATURE_STORE_SCHEMA)
         return gold_feature_store(*map(self.silver, (CLICKSTREAM, FINANCIALS, ATTRIBUTES)))
 
-    def _read(self, store: SnapshotStore, streamed: str | None, schema: str) -> DataFrame:
-        rows = store.read(self.months)
-        if not streamed or "streams" not in self._names:
-            return rows
-        table = AppendTable(self.spark, f"{self.stored.root}/{streamed}", schema, by_month=True)
-        return union_all([rows, table.read(set(self.months) - set(store.snapshots()))])
+    def _read(self, name: str, streamed: str | None, schema: str) -> DataFrame:
+        lineage = Lineage(self.stored, self.months)
+        parts, only_streamed = [self.stored.store(name, schema).read(self.months)], set()
+        if streamed and "streams" in self._names:
+            table = AppendTable(self.spark, f"{self.stored.root}/{streamed}", schema, by_month=True)
+            only_streamed = set(self.months) & set(table.months()) - set(lineage.notes(name))
+            parts.append(table.read(only_streamed))
+        lineage.require_fresh(name, excused=only_streamed)
+        return union_all(parts)

@@ -1,12 +1,13 @@
-"""Tables kept as one folder per month, replaced a whole month at a time."""
+"""Tables kept as one folder per month. A month is replaced as a whole, or added to."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from json import loads
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,24 +23,59 @@ from lendlake.sources.literals import literal_table
 
 FINISHED_NOTE = "_FINISHED"
 _REWRITE_NOTE = "_REWRITING"
-_STALE_NOTE = "_STALE"
+_ADDING_NOTE = "_ADDING"
+_ADDED = "_added"
+STAGING = "_staging"
+
+# A month that has so many additions is compacted before it takes another.
+MAX_ADDITIONS = 256
+
+# Per month, the version of each table that it was built from.
+Inputs = Mapping[date, Mapping[str, str]]
 
 
 class UnfinishedSnapshotError(RuntimeError):
     """A month has files, but the run that wrote them did not get to the end."""
 
 
+@dataclass(frozen=True)
+class Addition:
+    """Rows that made ``version`` of a month out of its ``parent``, which is null for a new one."""
+
+    version: str
+    parent: str | None
+    rows: int
+    schema: str
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """What a finished month says about itself."""
+    """What a finished month says about itself. Its ``version`` changes whenever its rows may have.
+
+    ``schema`` is that of the files which the month was written with, before any ``additions``.
+    """
 
     rows: int
     schema: str
-    run_id: str | None
+    run_id: str | None = None
+    version: str = ""
+    inputs: Mapping[str, str] = field(default_factory=dict)
+    additions: tuple[Addition, ...] = ()
+    buckets: int = 0
+
+    @classmethod
+    def from_note(cls, note: dict) -> Snapshot:
+        return cls(**note | {"additions": tuple(Addition(**x) for x in note.get("additions", ()))})
 
     @property
-    def columns(self) -> list[str]:
-        return [field["name"] for field in loads(self.schema)["fields"]]
+    def columns(self) -> set[str]:
+        schemas = {self.schema, *(addition.schema for addition in self.additions)}
+        return {column["name"] for schema in schemas for column in loads(schema)["fields"]}
+
+    def since(self, version: str | None) -> tuple[Addition, ...] | None:
+        """What was added after ``version``, or ``None`` if the month has changed in other ways."""
+        history = [*(addition.parent for addition in self.additions), self.version]
+        return self.additions[history.index(version) :] if version in history else None
 
 
 def in_months(months: Iterable[date]) -> Column:
@@ -66,19 +102,29 @@ class SnapshotStore:
     months that differ in them are still read by name. Any Spark or Hive-style reader can read the
     folders as they are.
 
-    ``schema`` describes the table for as long as nothing is stored.
+    ``schema`` describes the table for as long as nothing is stored. Whatever is written passes
+    through ``admit`` first.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, fmt: str = "parquet") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        fmt: str = "parquet",
+        admit: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.buckets = 0
         self._schema = schema
         self._format = fmt
+        self._admit = admit
         self._options = STORED_CSV if fmt == "csv" else {}
         self._folder = Folder(spark, self.root)
 
     def path(self, month: date) -> str:
-        return f"{self.root}/{_folder_name(month)}"
+        return f"{self.root}/{folder_name(month)}"
 
     def replace(
         self,
@@ -86,6 +132,7 @@ class SnapshotStore:
         months: Iterable[date | str],
         *,
         run_id: str | None = None,
+        inputs: Inputs | None = None,
         rebalance: bool = True,
     ) -> dict[date, int]:
         """Make ``rows`` the whole content of ``months`` and return the rows stored per month.
@@ -95,43 +142,110 @@ class SnapshotStore:
         this store. Pass ``rebalance=False`` if the rows come from files that are split by month
         already, which saves the shuffle that otherwise evens out the file sizes.
         """
+        self.recover()
+        counts = self.draft(rows, months, rebalance=rebalance)
+        self.finish(counts, rows.schema, run_id, inputs)
+        return counts
+
+    def draft(
+        self,
+        rows: DataFrame,
+        months: Iterable[date | str],
+        *,
+        rebalance: bool = True,
+        mode: str = "overwrite",
+    ) -> dict[date, int]:
+        """The files of :meth:`replace`, without the notes. Mode ``append`` goes on with a draft."""
         months = sorted(set(map(as_date, months)))
         if not months:
             return {}
-        counts = self._write(_rebalanced(rows, months) if rebalance else rows, months)
-        schema = rows.schema.toNullable()
-        present = set(self._folder.names())
-        stale = [month for month in months if not counts[month] and _folder_name(month) in present]
-        run_concurrently(self.spark, lambda month: self._empty_out(month, schema), stale)
-        described = schema.json()
-        finished = {month: Snapshot(counts[month], described, run_id) for month in months}
-        self._folder.write_notes({_note_name(m): asdict(note) for m, note in finished.items()})
+        counts = self._write(self._arranged(self._admit(rows), months, rebalance), months, mode)
+        present = set(self._folder.names()) if mode == "overwrite" else set()
+        stale = [month for month in months if not counts[month] and folder_name(month) in present]
+        run_concurrently(self.spark, lambda m: self._empty_out(self.path(m), rows.schema), stale)
         return counts
 
+    def finish(
+        self,
+        counts: Mapping[date, int],
+        schema: StructType,
+        run_id: str | None = None,
+        inputs: Inputs | None = None,
+    ) -> None:
+        """Let drafted months count, each with a new version."""
+        self._write_notes(self._new_notes(counts, schema, run_id, inputs or {}))
+
     def rewrite(
-        self, rows: DataFrame, months: Sequence[date], run_id: str | None = None
+        self,
+        rows: DataFrame,
+        months: Sequence[date],
+        run_id: str | None = None,
+        *,
+        inputs: Inputs | None = None,
+        same_version: bool = False,
     ) -> dict[date, int]:
         """Like :meth:`replace`, for ``rows`` that come from those very months.
 
-        They cannot be made again after a stop, so :meth:`recover` is told how to finish them.
+        They cannot be made again after a stop, so :meth:`recover` is told how to finish them. The
+        months keep their inputs unless others are given. With ``same_version`` the change is none
+        for what was built from them.
         """
         if not months:
             return {}
-        note = {"months": list(map(str, months)), "schema": rows.schema.toNullable().json()}
-        self._folder.write_note(_REWRITE_NOTE, note)
-        counts = self.replace(rows, months, run_id=run_id)
+        self.recover()
+        before = {month: note for month, note in self.snapshots(months).items() if note}
+        inputs = inputs or {month: note.inputs for month, note in before.items()}
+        notes = self._new_notes(dict.fromkeys(months, 0), rows.schema, run_id, inputs)
+        for month, old in before.items() if same_version else ():
+            notes[month] = replace(notes[month], version=old.version, run_id=old.run_id)
+        self._folder.write_note(_REWRITE_NOTE, _spelled(notes))
+        counts = self.draft(rows, months)
+        self._write_notes({m: replace(note, rows=counts[m]) for m, note in notes.items()})
         self._folder.write_note(_REWRITE_NOTE, {})
         return counts
 
+    def append(
+        self,
+        rows: DataFrame,
+        months: Sequence[date],
+        name: str | None = None,
+        *,
+        inputs: Inputs | None = None,
+    ) -> dict[date, int]:
+        """Add ``rows`` to ``months`` in new files, and return how many each month got.
+
+        No stored file is touched, and the columns may differ from the stored ones. The rows are
+        written aside; one note then commits all months, and :meth:`recover` can move them in after
+        a stop. Rows that come again under the same ``name`` are ignored, whatever has happened to
+        their months since. A month without rows changes only if it is given ``inputs``.
+        """
+        return self._add(rows, months, name, inputs or {}, {})
+
+    def compact(self, months: Iterable[date] | None = None, additions: int = 1) -> list[date]:
+        """Write the months that have so many ``additions`` anew, in few files, and return them."""
+        self.recover()
+        due = [m for m, note in self._finished(months).items() if len(note.additions) >= additions]
+        if due:
+            self.rewrite(self.read(due), due, same_version=True)
+        return due
+
     def recover(self) -> None:
-        """Finish the months whose rewritten files had moved in, without their note, at a stop."""
-        if note := self._folder.read_note(_REWRITE_NOTE):
-            for month, snapshot in self.snapshots(note["months"]).items():
+        """Finish a rewrite whose files had moved in at a stop, or a committed addition."""
+        if intent := self._folder.read_note(_REWRITE_NOTE):
+            for month, snapshot in self.snapshots(intent).items():
                 if snapshot is None:
-                    rows = self._scan(note["schema"], [self.path(month)]).count()
-                    finished = Snapshot(rows, note["schema"], None)
-                    self._folder.write_note(_note_name(month), asdict(finished))
+                    note = Snapshot.from_note(intent[str(month)])
+                    rows = self._scan(note.schema, [self.path(month)]).count()
+                    self._folder.write_note(_note_name(month), asdict(replace(note, rows=rows)))
             self._folder.write_note(_REWRITE_NOTE, {})
+        self._finish_addition()
+
+    def forget_uncommitted(self) -> None:
+        """Stage no rows in place of those that an addition wrote aside and never committed."""
+        self.recover()
+        staged = [f"{STAGING}/{name}" for name in self._folder.names(STAGING)]
+        if any(self._folder.names(name) for name in staged if "=" in name):
+            self._empty_out(f"{self.root}/{STAGING}", StructType.fromDDL("nothing string"))
 
     def marked_rows(self, column: str, months: Iterable[date]) -> DataFrame | None:
         """The rows that have a value in ``column``, or ``None`` if no finished month has it."""
@@ -140,28 +254,29 @@ class SnapshotStore:
         having = [month for month, note in stored if note and column in note.columns]
         return self.read(having).where(F.col(column).isNotNull()) if having else None
 
-    def stale_months(self) -> list[date]:
-        """The months whose sources have changed since they were built."""
-        return list(map(as_date, (self._folder.read_note(_STALE_NOTE) or {}).get("months", [])))
-
-    def mark_stale(self, months: Iterable[date], stale: bool = True) -> None:
-        before = set(self.stale_months())
-        after = before | set(months) if stale else before - set(months)
-        if after != before:
-            self._folder.write_note(_STALE_NOTE, {"months": sorted(map(str, after))})
-
     def read(self, months: Iterable[date | str] | None = None) -> DataFrame:
         """The given months, or all, as one table. Other months are not even listed.
 
         A month that was never written has no rows. One that was left unfinished is an error.
         """
         snapshots = self._finished(months)
+        if not snapshots:
+            return literal_table(self.spark, [], self._schema)
         paths_by_schema = defaultdict(list)
         for month, snapshot in snapshots.items():
             paths_by_schema[snapshot.schema] += [self.path(month)] if snapshot.rows else []
-        if not paths_by_schema:
-            return literal_table(self.spark, [], self._schema)
-        return union_all(self._scan(schema, paths) for schema, paths in paths_by_schema.items())
+        rows = union_all(self._scan(schema, paths) for schema, paths in paths_by_schema.items())
+        additions = {month: note.additions for month, note in snapshots.items() if note.additions}
+        return self._with_added(rows, self.added(additions)) if additions else rows
+
+    def added(self, additions: Mapping[date, Sequence[Addition]]) -> DataFrame:
+        """The rows of some additions, without opening any other file of their months."""
+        by_schema = defaultdict(list)
+        for month, own in additions.items():
+            for addition in own:
+                by_schema[addition.schema] += [(month, addition.version)] if addition.rows else []
+        scans = [self._scan_added(schema, places) for schema, places in by_schema.items()]
+        return union_all(scans) if scans else literal_table(self.spark, [], self._schema)
 
     def row_counts(self, months: Iterable[date | str] | None = None) -> dict[date, int]:
         """Rows per written month, without reading any."""
@@ -175,7 +290,7 @@ class SnapshotStore:
         if months is not None:
             present &= set(map(as_date, months))
         notes = {month: self._folder.read_note(_note_name(month)) for month in sorted(present)}
-        return {month: Snapshot(**note) if note else None for month, note in notes.items()}
+        return {month: Snapshot.from_note(x) if x else None for month, x in notes.items()}
 
     def pending(self, months: Iterable[date], run_id: str | None) -> list[date]:
         """Those of ``months`` that the run ``run_id`` has not finished; without an id, all."""
@@ -191,21 +306,89 @@ class SnapshotStore:
             raise UnfinishedSnapshotError(f"Rebuild {', '.join(unfinished)} of {self.root} first.")
         return snapshots
 
-    def _write(self, rows: DataFrame, months: list[date]) -> dict[date, int]:
+    def _new_notes(
+        self, counts: Mapping[date, int], schema: StructType, run_id: str | None, inputs: Inputs
+    ) -> dict[date, Snapshot]:
+        note = Snapshot(0, schema.toNullable().json(), run_id, buckets=self.buckets)
+        return {
+            month: replace(note, rows=rows, version=uuid4().hex, inputs=inputs.get(month, {}))
+            for month, rows in counts.items()
+        }
+
+    def _write_notes(self, notes: Mapping[date, Snapshot]) -> None:
+        self._folder.write_notes({_note_name(month): asdict(x) for month, x in notes.items()})
+
+    def _add(
+        self,
+        rows: DataFrame,
+        months: Sequence[date],
+        name: str | None,
+        inputs: Inputs,
+        superseded: Mapping[date, int],
+    ) -> dict[date, int]:
+        self.compact(months, MAX_ADDITIONS)
+        if not months or (name and self._folder.exists(f"{_ADDED}/{name}")):
+            return {}
+        arranged = _rebalanced(self._admit(rows), months)
+        counts = self._write(arranged, list(months), path=f"{self.root}/{STAGING}")
+        before, notes = self._finished(months), {}
+        for month, new in self._new_notes(counts, rows.schema, None, inputs).items():
+            if new.rows or month in inputs:
+                parent = before[month].version if month in before else None
+                old = before.get(month) or Snapshot(0, new.schema)
+                notes[month] = replace(
+                    old,
+                    rows=old.rows + new.rows - superseded.get(month, 0),
+                    version=new.version,
+                    inputs=inputs.get(month, old.inputs),
+                    additions=(*old.additions, Addition(new.version, parent, new.rows, new.schema)),
+                )
+        self._folder.write_note(_ADDING_NOTE, {"name": name, "months": _spelled(notes)})
+        self._finish_addition()
+        return counts
+
+    def _finish_addition(self) -> None:
+        """Every step can be repeated."""
+        if intent := self._folder.read_note(_ADDING_NOTE):
+            notes = {as_date(m): Snapshot.from_note(x) for m, x in intent["months"].items()}
+            for month, note in notes.items():
+                self._move_in(folder_name(month), note.version)
+            self._write_notes(notes)
+            if intent["name"]:
+                self._folder.write_note(f"{_ADDED}/{intent['name']}", {})
+            self._folder.write_note(_ADDING_NOTE, {})
+
+    def _move_in(self, month: str, version: str) -> None:
+        for file in self._folder.names(f"{STAGING}/{month}"):
+            self._folder.move(f"{STAGING}/{month}/{file}", f"{month}/added-{version}-{file}")
+
+    def _scan_added(self, schema: str, places: Sequence[tuple[date, str]]) -> DataFrame:
+        paths = sorted({self.path(month) for month, _ in places})
+        versions = ",".join(version for _, version in places)
+        return self._scan(schema, paths, f"added-{{{versions}}}-*")
+
+    def _with_added(self, rows: DataFrame, added: DataFrame) -> DataFrame:
+        return union_all([rows, added])
+
+    def _arranged(self, rows: DataFrame, months: Sequence[date], rebalance: bool) -> DataFrame:
+        return _rebalanced(rows, months) if rebalance else rows
+
+    def _write(
+        self, rows: DataFrame, months: list[date], mode: str = "overwrite", path: str | None = None
+    ) -> dict[date, int]:
         """Rows are counted in the writing stage, where Spark counts a retried task only once."""
         written = Observation()
         tallies = [F.expr(f"count_if({SNAPSHOT} = DATE'{month}') AS `{month}`") for month in months]
-        (
-            self._writer(rows.observe(written, *tallies).where(in_months(months)))
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(SNAPSHOT)
-            .save(self.root)
-        )
+        self._save(rows.observe(written, *tallies).where(in_months(months)), mode, path)
         return {date.fromisoformat(month): count for month, count in written.get.items()}
 
-    def _empty_out(self, month: date, schema: StructType) -> None:
+    def _save(self, rows: DataFrame, mode: str, path: str | None) -> None:
+        writer = self._writer(rows).mode(mode).partitionBy(SNAPSHOT)
+        writer.save(path or self.root, partitionOverwriteMode="static" if path else "dynamic")
+
+    def _empty_out(self, path: str, schema: StructType) -> None:
         """A dynamic overwrite skips a month without rows, and would leave its old ones in place."""
-        self._writer(literal_table(self.spark, [], schema).drop(SNAPSHOT)).save(self.path(month))
+        self._writer(literal_table(self.spark, [], schema.toNullable()).drop(SNAPSHOT)).save(path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.mode("overwrite").format(self._format).options(**self._options)
@@ -213,22 +396,27 @@ class SnapshotStore:
         lone_column = self._format == "csv" and len(set(rows.columns) - {SNAPSHOT}) == 1
         return writer.option("quoteAll", True) if lone_column else writer
 
-    def _scan(self, schema_json: str, paths: list[str]) -> DataFrame:
+    def _scan(self, schema_json: str, paths: list[str], files: str = "part-*") -> DataFrame:
         schema = StructType.fromJson(loads(schema_json))
         if not paths:
             return literal_table(self.spark, [], schema)
         reader = self.spark.read.format(self._format).schema(schema).options(**self._options)
-        return reader.load(paths, basePath=self.root).selectExpr(*map(quoted, schema.names))
+        rows = reader.load(paths, basePath=self.root, pathGlobFilter=files)
+        return rows.selectExpr(*map(quoted, schema.names))
 
 
-def _folder_name(month: date) -> str:
+def folder_name(month: date) -> str:
     return f"{SNAPSHOT}={month}"
 
 
 def _note_name(month: date) -> str:
-    return f"{_folder_name(month)}/{FINISHED_NOTE}"
+    return f"{folder_name(month)}/{FINISHED_NOTE}"
+
+
+def _spelled(notes: Mapping[date, Snapshot]) -> dict[str, dict]:
+    return {str(month): asdict(note) for month, note in notes.items()}
 
 
-def _rebalanced(rows: DataFrame, months: list[date]) -> DataFrame:
+def _rebalanced(rows: DataFrame, months: Sequence[date]) -> DataFrame:
     """Group rows by month; adaptive execution then cuts a large month into many even tasks."""
     return rows.hint("rebalance", SNAPSHOT) if len(months) > 1 else rows.hint("rebalance")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.months import Period
 from lendlake.plans.bronze import bronze_ingest
+from lendlake.plans.datamart import STREAMS, Datamart
 from lendlake.plans.silver import to_silver
 from lendlake.runtime import run_concurrently
 from lendlake.sources.feeds import Feed
@@ -33,13 +34,17 @@ class Stream(ABC):
 
     Spark may hand a batch to :meth:`write` again after a failure, with the same rows and id. Every
     ``write`` must then leave the tables as if it had run once.
+
+    The stream belongs to ``mart``, by default the datamart in whose ``streams`` its folder lies,
+    and stores no customer who is erased there.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, mart: Datamart | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.mart = mart or Datamart(spark, self.folder.rsplit(f"/{STREAMS}/", 1)[0])
         self.months = Period.of(spark).months
 
     @abstractmethod
@@ -53,29 +58,38 @@ class Stream(ABC):
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at intervals such as ``"5 minutes"``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoint, first_batch = self.open_checkpoint()
         writer = (
             self.prepare(*sources)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/_checkpoint")
+            .option("checkpointLocation", f"{self.folder}/{checkpoint}")
             .trigger(**trigger)
-            .foreachBatch(self.write)
+            .foreachBatch(lambda batch, number: self.write(batch, first_batch + number))
         )
         with _STARTING, _defaults(self.spark, STATE_STORE_DEFAULTS):
             return writer.start()
 
+    def open_checkpoint(self) -> tuple[str, int]:
+        """The checkpoint's name, and the id under which its first batch is stored."""
+        return "_checkpoint", 0
+
     def catch_up(self, *sources: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
         self.start(*sources).awaitTermination()
 
     def cleaned(self, feed: Feed, raw: DataFrame) -> DataFrame:
         """A feed's silver rows of the reporting period, exactly as the batch jobs make them."""
-        return to_silver(feed, bronze_ingest(raw, self.months))
+        return self.admitted(to_silver(feed, bronze_ingest(raw, self.months)))
+
+    def admitted(self, rows: DataFrame) -> DataFrame:
+        return self.mart.without_erased(rows, read_once=True)
 
     def table(self, name: str, schema: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema, admit=self.admitted)
 
     def monthly_table(self, name: str, schema: str, fmt: str = "parquet") -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{name}", schema, by_month=True, fmt=fmt)
+        root = f"{self.folder}/{name}"
+        return AppendTable(self.spark, root, schema, by_month=True, fmt=fmt, admit=self.admitted)
 
     def keep(self, table: AppendTable, batch: DataFrame, batch_id: int) -> None:
         """Append the batch of a stateful stream as it is."""

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.bitmaps import KeyBitmap
-from lendlake.operators.rows import union_all, union_tagged
+from lendlake.operators.rows import union_tagged
 from lendlake.plans.accounting import ROWS, monthly_counts
-from lendlake.plans.backfill import build_silver
 from lendlake.plans.bronze import bronze_ingest
 from lendlake.plans.corrections import refresh_gold
 from lendlake.plans.datamart import Datamart
 from lendlake.plans.gold import FEATURE_STORE_SCHEMA, gold_feature_store
+from lendlake.plans.landing import add_to_bronze
 from lendlake.plans.quarantine import quarantine_schema, rejected_rows
 from lendlake.plans.silver import CLEANING, to_silver
 from lendlake.runtime import run_concurrently
@@ -26,7 +26,6 @@ from lendlake.sources.feeds import (
     CUSTOMER_MONTH,
     FINANCIALS,
     SNAPSHOT,
-    UPLOAD_BATCH,
     Feed,
 )
 from lendlake.sources.snapshots import months_of
@@ -89,40 +88,27 @@ class UploadLanding(Stream):
 class UploadRefinement(Stream):
     """Carries uploaded CSV files into the bronze, silver and gold stores that batch jobs use.
 
-    Uploaded finances and profiles change gold rows that are stored already, so a batch rewrites
-    the months that it has lines for. In bronze a line carries its batch, which lets a replayed
-    batch replace its own lines and a later backfill keep them.
+    A batch is added to bronze under its own name, so a replay adds nothing. Silver and the labels
+    then take in what bronze has gained, and the feature store joins only the keys that it changes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, mart: Datamart) -> None:
-        super().__init__(spark, folder)
-        self.mart = mart
-
     def prepare(self, uploads: DataFrame) -> DataFrame:
         return _distinct_files(uploads)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        def refine(feed: Feed) -> list[date]:
-            return self._refine(feed, batch.where(F.col("feed") == feed.name), str(batch_id))
+        delivery = f"{self.folder.rpartition('/')[2]}-{batch_id}"
+
+        def land(feed: Feed) -> list[date]:
+            files = batch.where(F.col("feed") == feed.name)
+            self.mart.set_aside(feed, broken_lines(files).withColumn("file", F.lit(delivery)))
+            lines = bronze_ingest(scan_uploads(files, feed.columns), self.months)
+            add_to_bronze(self.mart, feed, lines.select(*feed.columns), self.months, delivery)
+            stored = self.mart.bronze(feed).snapshots(self.months)
+            return [month for month, note in stored.items() if note.additions]
 
         with cached(batch):
-            touched = run_concurrently(self.spark, refine, ALL_FEEDS)
-        for feed, months in zip(ALL_FEEDS, touched):
-            self.mart.gold(feed).mark_stale(months)
-        refresh_gold(self.mart)
-
-    def _refine(self, feed: Feed, files: DataFrame, batch: str) -> list[date]:
-        unreadable = broken_lines(files).withColumn("file", F.lit(f"uploads of batch {batch}"))
-        self.mart.set_aside(feed, unreadable)
-        lines = bronze_ingest(scan_uploads(files, feed.columns), self.months).select(*feed.columns)
-        months, bronze = months_of(lines), self.mart.bronze(feed)
-        bronze.recover()
-        stored = bronze.read(months)
-        if UPLOAD_BATCH in stored.columns:
-            stored = stored.where(~F.col(UPLOAD_BATCH).eqNullSafe(batch))
-        added = self.mart.without_erased(lines).withColumn(UPLOAD_BATCH, F.lit(batch))
-        bronze.rewrite(union_all([stored, added]), months)
-        return build_silver(self.mart, feed, months).months
+            added_to = run_concurrently(self.spark, land, ALL_FEEDS)
+        refresh_gold(self.mart, [month for months in added_to for month in months])
 
 
 class FinancialsValidation(Stream):
@@ -166,8 +152,7 @@ class FeatureWidening(Stream):
     """
 
     def __init__(self, spark: SparkSession, folder: str, mart: Datamart) -> None:
-        super().__init__(spark, folder)
-        self.mart = mart
+        super().__init__(spark, folder, mart)
         self.silver = self.table("silver", CLEANING[CLICKSTREAM].schema)
         self.gold = self.monthly_table("gold", FEATURE_STORE_SCHEMA)
 

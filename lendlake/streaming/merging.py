@@ -9,8 +9,9 @@ from lendlake.operators.versions import greatest_per_key
 from lendlake.plans.gold import gold_label_store
 from lendlake.plans.silver import CLEANING
 from lendlake.sources.feeds import ARRIVAL, CUSTOMER, FINANCIALS, LOANS, SNAPSHOT
-from lendlake.streaming.base import Stream
 from lendlake.streaming.monitors import Monitor
+from lendlake.streaming.sealing import SealedStream
+from lendlake.streaming.sinks import AppendTable
 
 FIGURES = {
     "annual_income": "float",
@@ -18,9 +19,13 @@ FIGURES = {
     "outstanding_debt": "float",
     "frequent_late_payer": "int",
 }
+_FIGURES_SCHEMA = ", ".join(map(" ".join, FIGURES.items()))
+_LABEL_SCHEMA = (
+    f"loan_id string, {CUSTOMER} string, label_date date, label int, financials_date date"
+)
 
 
-class CurrentFinances(Monitor):
+class CurrentFinances(Monitor, SealedStream):
     """Keeps one row per customer: the valid record of the latest month, and of those the newest.
 
     A correction for an older month never displaces a newer month, whenever it arrives. The state
@@ -32,40 +37,54 @@ class CurrentFinances(Monitor):
 
     def prepare(self, late: DataFrame) -> DataFrame:
         records = self.cleaned(FINANCIALS, late).where(F.col(CUSTOMER).isNotNull())
-        return greatest_per_key(records, self.keys, [SNAPSHOT, *ARRIVAL])
+        sealed = records.select(
+            self.pseudonym(CUSTOMER).alias("key"),
+            F.col(SNAPSHOT).alias("month"),
+            *ARRIVAL,
+            self.sealed(*CLEANING[FINANCIALS].types).alias("finances"),
+        )
+        return greatest_per_key(sealed, ["key"], ["month", *ARRIVAL])
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        super().write(self.unsealed(batch, finances=CLEANING[FINANCIALS].schema), batch_id)
 
+    def start_over(self) -> AppendTable:
+        return self.changes
 
-class LabelPairing(Stream):
+
+class LabelPairing(SealedStream):
     """Pairs each maturing label with the finances of its start month, whichever comes first.
 
     Both sides wait in the state store, where a batch looks up only its own keys. Spark cannot split
-    a hot key there, so a customer's labels are dealt by loan over ``salts`` copies of the finances.
+    a hot key there, so a customer's labels are dealt over ``salts`` copies of the finances.
     A checkpoint belongs to one number of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, salts: int = 8) -> None:
         super().__init__(spark, folder)
         self._salts = salts
-        label = f"loan_id string, {CUSTOMER} string, label_date date, label int"
-        figures = ", ".join(map(" ".join, FIGURES.items()))
-        self.pairs = self.table("pairs", f"{label}, financials_date date, {figures}")
+        self.pairs = self.table("pairs", f"{_LABEL_SCHEMA}, {_FIGURES_SCHEMA}")
 
     def prepare(self, loans: DataFrame, financials: DataFrame) -> DataFrame:
-        labels = gold_label_store(self.cleaned(LOANS, loans), carry=["loan_start_date"]).select(
-            "loan_id",
-            CUSTOMER,
-            F.col(SNAPSHOT).alias("label_date"),
-            "label",
-            F.trunc("loan_start_date", "month").alias("financials_date"),
-            F.pmod(F.hash("loan_id"), F.lit(self._salts)).alias("salt"),
+        key = self.pseudonym(CUSTOMER, "financials_date").alias("key")
+        labels = gold_label_store(self.cleaned(LOANS, loans), carry=["loan_start_date", "balance"])
+        labels = labels.withColumns(
+            {"label_date": F.col(SNAPSHOT), "financials_date": F.trunc("loan_start_date", "month")}
         )
-        finances = self.cleaned(FINANCIALS, financials).select(
-            CUSTOMER,
-            F.col(SNAPSHOT).alias("financials_date"),
-            *FIGURES,
-            F.explode(F.lit(list(range(self._salts)))).alias("salt"),
+        labels = labels.select(
+            key,
+            F.pmod(F.hash(*labels.columns), F.lit(self._salts)).alias("salt"),
+            self.sealed("loan_id", CUSTOMER, "label_date", "label", "financials_date").alias("loan"),
         )
-        return labels.join(finances, [CUSTOMER, "financials_date", "salt"])
+        finances = self.cleaned(FINANCIALS, financials).withColumnRenamed(SNAPSHOT, "financials_date")
+        finances = finances.select(key, self.sealed(*FIGURES).alias("figures"))
+        copies = finances.withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
+        return labels.join(copies, ["key", "salt"])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.keep(self.pairs, batch, batch_id)
+        pairs = self.unsealed(batch, loan=_LABEL_SCHEMA, figures=_FIGURES_SCHEMA)
+        self.keep(self.pairs, pairs, batch_id)
+
+    def start_over(self) -> AppendTable:
+        self.pairs.start_over()
+        return self.pairs

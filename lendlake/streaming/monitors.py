@@ -25,7 +25,8 @@ class Monitor(Stream):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.changes = ChangeLog(spark, f"{self.folder}/changes", self.schema, self.keys)
+        root = f"{self.folder}/changes"
+        self.changes = ChangeLog(spark, root, self.schema, self.keys, admit=self.admitted)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.keep(self.changes, batch, batch_id)

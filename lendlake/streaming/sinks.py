@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.folders import Folder
+from lendlake.months import as_date
 from lendlake.operators.rows import union_all
 from lendlake.operators.versions import greatest_per_key
 from lendlake.sources.csv_files import STORED_CSV
@@ -19,13 +20,18 @@ from lendlake.sources.literals import literal_table
 BATCH = "batch_id"
 COMMITS = "_commits"
 FOLD_EVERY = 32
+_TABLE_NOTE = "_TABLE"
+_START_NOTE = "_START"
+
+Filter = Callable[[DataFrame], DataFrame]
 
 
 class AppendTable:
     """Rows in one folder per batch, within one per ``snapshot_date`` if ``by_month``.
 
     A batch that is written again replaces its own folders. It counts once it has a note, which is
-    written after its data, so readers see whole batches only.
+    written after its data, so readers see whole batches only. Whatever is written passes through
+    ``admit`` first.
     """
 
     def __init__(
@@ -36,6 +42,7 @@ class AppendTable:
         *,
         by_month: bool = False,
         fmt: str = "parquet",
+        admit: Filter = lambda rows: rows,
     ) -> None:
         self.spark = spark
         self.root = root
@@ -44,6 +51,8 @@ class AppendTable:
         self._folder = Folder(spark, root)
         self._month = [SNAPSHOT] if by_month else []
         self._format = fmt
+        self._admit = admit
+        self._description = {"schema": schema, "by_month": by_month, "fmt": fmt}
         self._options = STORED_CSV if fmt == "csv" else {}
 
     def last_batch(self) -> int:
@@ -60,18 +69,37 @@ class AppendTable:
         """Add a batch unless it is there. ``rebalance`` evens out the file sizes, at a shuffle."""
         if self.has(batch_id):
             return
-        rows = rows.selectExpr(*self.columns)
-        (
-            (rows.hint("rebalance", *self._month) if rebalance else rows)
-            .withColumn(BATCH, F.lit(batch_id))
-            .write.mode("overwrite")
-            .format(self._format)
-            .options(partitionOverwriteMode="dynamic", **self._options)
-            .partitionBy(*self._month, BATCH)
-            .save(self.root)
-        )
+        if not self._folder.read_note(_TABLE_NOTE):
+            self._folder.write_note(_TABLE_NOTE, self._description)
+        rows = self._admit(rows.selectExpr(*self.columns))
+        rows = rows.hint("rebalance", *self._month) if rebalance else rows
+        self._replace_folders(rows.withColumn(BATCH, F.lit(batch_id)))
         self._folder.write_note(f"{COMMITS}/{batch_id}", {})
 
+    def start_over(self) -> None:
+        """Leave the batches so far out of all reading, because their rows will come again."""
+        self._folder.write_note(_START_NOTE, {BATCH: self.last_batch() + 1})
+
+    def rewrite_holding(self, unwanted: Filter) -> None:
+        """Pass the folders that have ``unwanted`` rows through ``admit`` again, whole or not."""
+        parts = [F.concat(F.lit(f"{x}="), F.col(x).cast("string")) for x in (*self._month, BATCH)]
+
+        def folders_of(rows: DataFrame) -> set[str]:
+            return {name for name, in rows.select(F.concat_ws("/", *parts)).distinct().collect()}
+
+        holding = folders_of(unwanted(self._scan([x for x in self._folder.names() if "=" in x])))
+        if holding:
+            rows = self._admit(self._scan(sorted(holding)))
+            emptied = holding - folders_of(rows)
+            self._replace_folders(rows)
+            nothing = literal_table(self.spark, [], self.schema).drop(*self._month)
+            for name in emptied:
+                self._writer(nothing).save(f"{self.root}/{name}")
+
+    def months(self) -> list[date]:
+        names = [name for name in self._folder.names() if name.startswith(f"{SNAPSHOT}=")]
+        return sorted(as_date(name.partition("=")[2]) for name in names)
+
     def read(self, months: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
         """The rows of ``months``, or all, from the batches ``before`` an id, or all whole ones."""
         before = self.last_batch() + 1 if before is None else before
@@ -79,12 +107,20 @@ class AppendTable:
         if months is not None:
             wanted = {f"{SNAPSHOT}={month}" for month in months}
             folders = [name for name in folders if name in wanted]
-        return self._scan(folders).where(F.col(BATCH) < before).drop(BATCH)
+        first = (self._folder.read_note(_START_NOTE) or {}).get(BATCH, 0)
+        return self._scan(folders).where(F.col(BATCH).between(first, before - 1)).drop(BATCH)
 
     def batches(self, ids: Iterable[int]) -> DataFrame:
         """Those batches of a table that is not split by month, with their ``batch_id``."""
         return self._scan([name for n in ids if self._folder.exists(name := f"{BATCH}={n}")])
 
+    def _replace_folders(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).partitionBy(*self._month, BATCH)
+        writer.save(self.root, partitionOverwriteMode="dynamic")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.mode("overwrite").format(self._format).options(**self._options)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add(BATCH, "long")
         if not folders:
@@ -108,8 +144,10 @@ class ChangeLog(AppendTable):
         schema: str,
         keys: Sequence[str],
         fold_every: int = FOLD_EVERY,
+        admit: Filter = lambda rows: rows,
     ) -> None:
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, admit=admit)
+        self._description = {"schema": schema, "keys": list(keys)}
         self._keys, self._fold_every = keys, fold_every
 
     def current(self) -> DataFrame:
@@ -122,13 +160,35 @@ class ChangeLog(AppendTable):
         return greatest_per_key(rows, self._keys, [BATCH]).drop(BATCH)
 
     def fold_if_due(self) -> None:
-        (folded, slot), last = self._fold(), self.last_batch()
-        if last - folded >= self._fold_every:
-            self.current().write.mode("overwrite").parquet(f"{self.root}_folded/{1 - slot}")
-            self._folder.write_note(f"_folds/{last}", {"slot": 1 - slot})
+        if self.last_batch() - self._fold()[0] >= self._fold_every:
+            self._write_fold()
+
+    def rewrite_holding(self, unwanted: Filter) -> None:
+        """Both folded copies come first: while the batches have such rows, a rerun finds them."""
+        logged = self._scan([name for name in self._folder.names() if "=" in name])
+        if Folder(self.spark, f"{self.root}_folded").exists() and not unwanted(logged).isEmpty():
+            self._write_fold()
+            self._write_fold()
+        super().rewrite_holding(unwanted)
+
+    def _write_fold(self) -> None:
+        slot = 1 - self._fold()[1]
+        self._writer(self._admit(self.current())).save(f"{self.root}_folded/{slot}")
+        self._folder.write_note(f"_folds/{self.last_batch()}", {"slot": slot})
 
     def _fold(self) -> tuple[int, int]:
         for batch_id in sorted(map(int, self._folder.names("_folds")), reverse=True):
             if note := self._folder.read_note(f"_folds/{batch_id}"):
                 return batch_id, note["slot"]
         return -1, 1
+
+
+def tables_under(spark: SparkSession, path: str, admit: Filter) -> Iterator[AppendTable]:
+    """Every table that a stream has written anywhere below ``path``, by the note that it left."""
+    folder = Folder(spark, path)
+    if note := folder.read_note(_TABLE_NOTE):
+        yield (ChangeLog if "keys" in note else AppendTable)(spark, path, **note, admit=admit)
+        return
+    for name in folder.subfolders():
+        if not name.startswith(("_", ".")):
+            yield from tables_under(spark, f"{path}/{name}", admit)

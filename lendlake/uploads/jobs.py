@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from lendlake.months import Period
 from lendlake.plans.bronze import bronze_ingest
+from lendlake.plans.datamart import Datamart
 from lendlake.plans.silver import to_silver
 from lendlake.profiling.validity import upload_validity
 from lendlake.runtime import output_folder
 from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, CUSTOMER_MONTH, WEB_FEATURES, Feed
 from lendlake.sources.tables import InputTables
+from lendlake.uploads.column_types import upload_types
 from lendlake.uploads.parsing import broken_lines, check_uploads, scan_uploads
 
 # A feature that some branches send already, but whose type is not agreed.
@@ -19,10 +21,10 @@ UNTYPED_FEATURE = "fe_21"
 
 
 def csv_file_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The uploaded attribute files as one all-text table; broken lines go to ``broken_lines``."""
+    """The uploaded attribute files as one all-text table; broken lines are stored apart."""
     uploads = _uploads(spark, data_dir, ATTRIBUTES)
-    set_aside = f"{output_folder(spark, output_dir)}/broken_lines"
-    broken_lines(uploads).hint("rebalance").write.mode("overwrite").parquet(set_aside)
+    mart = Datamart(spark, output_folder(spark, output_dir))
+    mart.publish("broken_lines/uploads", broken_lines(uploads).hint("rebalance"))
     return scan_uploads(uploads, ATTRIBUTES.columns).drop("header")
 
 
@@ -31,6 +33,11 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_uploads(InputTables(spark, data_dir).uploads())
 
 
+def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and range of every column of every upload, inferred from that file alone."""
+    return upload_types(InputTables(spark, data_dir).uploads())
+
+
 def csv_attribute_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid and invalid ages and SSNs, and null cells, in each uploaded attributes file."""
     return upload_validity(_uploads(spark, data_dir, ATTRIBUTES))

@@ -40,3 +40,16 @@ def files_under(folder: str | Path) -> dict[str, int]:
 
 def changed_folders(before: dict[str, int], after: dict[str, int]) -> set[str]:
     return {str(Path(path).parent) for path, _ in set(before.items()) ^ set(after.items())}
+
+
+def data_files(folder: str | Path) -> dict[str, int]:
+    """Like :func:`files_under`, without notes and checksums."""
+    files = files_under(folder).items()
+    return {path: time for path, time in files if path.endswith((".csv", ".parquet"))}
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """Of Parquet and CSV alike, by every task of this local session so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalInputBytes()

@@ -23,7 +23,7 @@ from lendlake.streaming.layers import FinancialsValidation, UploadLanding
 from lendlake.streaming.sinks import AppendTable, ChangeLog
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
-from tests.tables import files_under
+from tests.tables import bytes_read, files_under
 
 STREAMED_TABLES = {
     "stream_file_landing": ["feed_files"],
@@ -144,13 +144,6 @@ def test_a_change_log_is_folded_and_ignores_a_replay(spark, tmp_path):
     assert {Path(file).parent.name for file in log.current().inputFiles()} == {"1", "batch_id=4"}
 
 
-def bytes_read(spark) -> int:
-    """Of Parquet and CSV alike, by every task of this local session so far."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorList(True).head().totalInputBytes()
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -209,7 +202,7 @@ def test_uploads_reach_gold_as_if_the_feeds_had_held_them(spark, odd_dir, tmp_pa
     for part in deliveries(inputs, ["feed_files"], parts=2):
         if part == 0:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(layers, "refresh_gold", lambda mart: 1 / 0)
+                patch.setattr(layers, "refresh_gold", lambda mart, months: 1 / 0)
                 jobs.stream_uploads_to_gold(spark, str(inputs), output)
     counts = jobs.stream_uploads_to_gold(spark, str(inputs), output)
     assert_matches_sql(counts, expected, "datamart_counts")

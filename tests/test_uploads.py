@@ -56,5 +56,5 @@ def test_files_are_read_by_their_own_header_and_broken_lines_are_set_aside(spark
         lines.select("file_id", "line_no", "customer_id", "age").collect(),
         [(0, 3, 'a,"b"', "1"), (0, 5, None, None)],
     )
-    broken = spark.read.parquet(f"{tmp_path}/broken_lines").select("file_id", "line_no", "line")
+    broken = spark.read.parquet(f"{tmp_path}/broken_lines/uploads")[["file_id", "line_no", "line"]]
     assert_same_rows(broken.collect(), [(0, 6, '3,"'), (1, 1, '"age')])
