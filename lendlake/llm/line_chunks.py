@@ -1,8 +1,12 @@
 """Remove runs of lines that occur more than once in a corpus, found by content-defined chunking.
 
-A window rolls over a document's lines, and each of its places is a chunk; over short lines it grows
-until it has enough characters. That depends on the chunk's own lines alone, and chunks overlap, so
-those inside a passage cover it whole and are the same wherever it stands.
+Each line is hashed once, and a hash rolls over those hashes, in a window that grows over short lines
+until it has enough characters. Where that hash is a multiple of ``spacing``, a chunk begins. This
+depends on the window's own lines alone, so a passage is cut alike wherever it stands. Chunks whose
+hash comes twice are compared byte for byte, and go whole.
+
+The ends of a passage, and a passage shorter than a chunk, share their chunks with other text. So
+matches are extended window by window through the chunks that stay, again by comparing bytes.
 """
 
 from __future__ import annotations
@@ -15,7 +19,10 @@ from lendlake.operators.bitmaps import KeyBitmap
 from lendlake.operators.joins import skew_join
 from lendlake.runtime import materialize
 
+SPACING = 4
+
 _DOCUMENT = ["doc_id", "text_hash"]
+_PLACE = ["first_line", "n_lines"]
 
 
 def line_chunks(
@@ -24,12 +31,13 @@ def line_chunks(
     min_chars: int = 40,
     id_column: str = "doc_id",
     text_column: str = "text",
+    spacing: int = SPACING,
 ) -> DataFrame:
-    """Each ``chunk`` of every text, with its ``first_line``, from 0, and its ``n_lines``.
+    """Each ``chunk`` of every text: its ``first_line``, from 0, ``n_lines``, hash and ``windows``.
 
     Lines end at a line feed. Of the runs with at least ``window`` lines and ``min_chars``
-    characters, the shortest that starts at each line and the shortest that ends there are chunks.
-    The second kind carries a match on over the short lines at the end of a passage.
+    characters, the shortest that starts at each line and the shortest that ends there are windows.
+    A chunk has ``spacing`` of them on average, and reaches to the end of its last one.
     """
     text = column(text_column).cast("string")
     lines = docs.select(
@@ -37,45 +45,64 @@ def line_chunks(
         F.xxhash64(text).alias("text_hash"),
         _once(F.split(text, "\n")).alias("lines"),
     )
-    sizes = lines.withColumn("sizes", _once(F.transform("lines", lambda x: F.length(x) + 1)))
-    ahead = sizes.withColumn("ahead", _once(_shortest_runs("sizes", 1, window, min_chars)))
+
+    def rolled(state: Column, line_hash: Column) -> Column:
+        return F.shiftleft(state, 7).bitwiseOR(F.shiftrightunsigned(state, 57)).bitwiseXOR(line_hash)
+
+    def run_of(first_line: Column, n_lines: Column) -> Column:
+        hashes = F.slice("hashes", first_line + 1, n_lines)
+        chunk_hash = F.aggregate(hashes, F.lit(1).cast("long"), rolled).alias("chunk_hash")
+        return F.struct(first_line.alias("first_line"), n_lines.alias("n_lines"), chunk_hash)
 
     def starting(n_lines: Column, line: Column) -> Column:
-        return F.struct(line.alias("first_line"), n_lines.alias("n_lines"))
+        return F.when(n_lines.isNotNull(), run_of(line, n_lines))
 
     def ending(n_lines: Column, line: Column) -> Column:
         first_line = line - n_lines + 1
-        return F.when(F.get("ahead", first_line) != n_lines, starting(n_lines, first_line))
+        return F.when(F.get("ahead", first_line) != n_lines, run_of(first_line, n_lines))
+
+    def boundary(run: Column, at: Column) -> Column:
+        # Monotonous text may never hit a multiple, so its chunks are also cut by size.
+        return F.when((run["chunk_hash"] % spacing == 0) | (at % (256 * spacing) == 0), at)
+
+    def chunk(start: Column, at: Column) -> Column:
+        end = F.coalesce(F.get("boundaries", at + 1), F.size("runs"))
+        own, first_line = F.slice("runs", start + 1, end - start), F.get("runs", start)["first_line"]
+        end_line = F.array_max(F.transform(own, lambda run: run["first_line"] + run["n_lines"]))
+        return run_of(first_line, end_line - first_line).withField("windows", own)
 
     behind = _shortest_runs("sizes", -1, window, min_chars)
     runs = F.concat(F.transform("ahead", starting), F.transform(behind, ending))
-    runs = ahead.withColumn("runs", _once(F.filter(runs, lambda run: run["n_lines"].isNotNull())))
-    return runs.select("*", F.inline("runs")).select(
-        *_DOCUMENT,
-        "first_line",
-        "n_lines",
-        F.array_join(F.slice("lines", F.col("first_line") + 1, "n_lines"), "\n").alias("chunk"),
-    )
+    steps = {
+        "sizes": F.transform("lines", lambda line: F.length(line) + 1),
+        "hashes": F.transform("lines", lambda line: F.xxhash64(line)),
+        "ahead": _shortest_runs("sizes", 1, window, min_chars),
+        "runs": F.sort_array(F.array_compact(runs)),
+        "boundaries": F.array_compact(F.transform("runs", boundary)),
+        "chunks": F.transform("boundaries", chunk),
+    }
+    for name, value in steps.items():
+        lines = lines.withColumn(name, _once(value))
+    chunks = lines.select("*", F.inline("chunks"))
+    return chunks.select(*_DOCUMENT, *_PLACE, "chunk_hash", "windows", _text_of_lines(F.lit(0)))
 
 
 def repeated_chunks(chunks: DataFrame) -> DataFrame:
-    """The chunks whose bytes also stand at an earlier place that they do not overlap.
+    """The chunks, and windows of the others, whose bytes also stand wholly at an earlier place.
 
-    Earlier means a smaller id, then a smaller line. Only hashes are counted over the whole corpus;
-    the bytes are fetched and compared for chunks whose hash came twice.
+    Earlier means a smaller id, then a smaller line; ``whole`` tells a chunk from a window. Only
+    hashes are counted over the whole corpus; bytes are fetched where a hash came twice.
     """
-    chunks = chunks.where(F.col("doc_id").isNotNull()).withColumn("chunk_hash", F.xxhash64("chunk"))
-    twice = chunks.groupBy("chunk_hash").count().where("count > 1")
-    candidates = materialize(KeyBitmap(twice, ["chunk_hash"]).maybe_wanted(chunks))
+    chunks = chunks.where(F.col("doc_id").isNotNull())
+    itself = F.array(F.struct(*_PLACE, "chunk_hash"))
+    hashes = chunks.select(F.inline(F.array_union(itself, "windows")))
+    twice = KeyBitmap(hashes.groupBy("chunk_hash").count().where("count > 1"), ["chunk_hash"])
+    candidates = materialize(twice.maybe_wanted(_unless_whole(twice.marked(chunks, "whole"))))
 
-    place = F.struct("doc_id", "first_line", "text_hash")
-    firsts = candidates.groupBy("chunk_hash", "chunk").agg(
-        F.min(place).alias("first_place"), F.count("*").alias("occurrences")
-    )
-    compared = skew_join(candidates, firsts.where("occurrences > 1"), ["chunk_hash", "chunk"])
-    in_first_text = F.expr("doc_id = first_place.doc_id AND text_hash = first_place.text_hash")
-    overlaps_first = in_first_text & F.expr("first_line < first_place.first_line + n_lines")
-    return compared.where(~overlaps_first).select(*_DOCUMENT, "first_line", "n_lines")
+    judged = materialize(_judged(candidates.where("whole")))
+    staying = judged.where("NOT repeats").withColumn("whole", F.lit(False))
+    windows = twice.maybe_wanted(_unless_whole(staying)).union(candidates.where("NOT whole"))
+    return judged.union(_judged(windows)).where("repeats").select(*_DOCUMENT, *_PLACE, "whole")
 
 
 def remove_repeated_chunks(
@@ -92,7 +119,7 @@ def remove_repeated_chunks(
     other neighbours stays, and a copy of an earlier document ends up empty unless it is too short
     to be such a run. Null texts and rows with a null id pass unchanged. Rows that repeat both id
     and text are one document, and all get its result. Other columns are carried along, but one
-    called ``removed_lines`` is replaced.
+    called ``removed_lines`` is replaced. A long text is taken whole, and no rows give no rows.
     """
     repeats = repeated_chunks(line_chunks(docs, window, min_chars, id_column, text_column))
     lines = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
@@ -122,6 +149,34 @@ def remove_repeated_chunks(
     )
 
 
+def _text_of_lines(offset: Column) -> Column:
+    lines = F.slice("lines", F.col("first_line") - offset + 1, "n_lines")
+    return F.array_join(lines, "\n").alias("chunk")
+
+
+def _unless_whole(chunks: DataFrame) -> DataFrame:
+    """A chunk that is ``whole`` as it is, and any other as its windows."""
+    parts = F.when(F.col("whole"), F.array(F.struct(*_PLACE, "chunk_hash")))
+    return chunks.withColumn("lines", _once(F.split("chunk", "\n"))).select(
+        *_DOCUMENT,
+        "whole",
+        "lines",
+        F.when(F.col("whole"), F.col("windows")).alias("windows"),
+        F.col("first_line").alias("offset"),
+        F.inline(parts.otherwise(F.col("windows"))),
+    ).select(*_DOCUMENT, *_PLACE, "whole", "chunk_hash", "windows", _text_of_lines(F.col("offset")))
+
+
+def _judged(chunks: DataFrame) -> DataFrame:
+    """Whether each chunk ``repeats`` the bytes of an earlier one; if so, they are not kept."""
+    place = F.struct("doc_id", "first_line", "text_hash")
+    firsts = chunks.groupBy("chunk_hash", "chunk").agg(F.min(place).alias("first"))
+    in_first_text = "doc_id = first.doc_id AND text_hash = first.text_hash"
+    repeats = F.expr(f"NOT ({in_first_text} AND first_line < first.first_line + n_lines)")
+    compared = skew_join(chunks, firsts, ["chunk_hash", "chunk"]).withColumn("repeats", repeats)
+    return compared.withColumn("chunk", F.expr("IF(repeats, NULL, chunk)")).drop("first")
+
+
 def _shortest_runs(sizes: str, step: int, window: int, min_chars: int) -> Column:
     """How many lines make a chunk from each line on, by ``step``; null if the text ends first.
 

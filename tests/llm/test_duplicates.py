@@ -16,7 +16,7 @@ import pytest
 from lendlake.llm import jobs
 from lendlake.llm.hash_index import KEY_BITS, Directory, exact_duplicates
 from lendlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
-from lendlake.llm.line_chunks import line_chunks, remove_repeated_chunks
+from lendlake.llm.line_chunks import line_chunks, remove_repeated_chunks, repeated_chunks
 from tests.comparing import assert_matches_sql
 
 
@@ -54,7 +54,7 @@ def test_equal_bytes_and_nothing_else_make_a_group(documents, prose, tmp_path, k
 def test_chunks_cover_the_text_and_resist_shifts(documents, prose):
     lines = [prose(5) for _ in range(60)]
     rows = [(0, "\n".join(lines)), (1, "\n".join(["new", "", "lines", *lines, ""]))]
-    chunks = line_chunks(documents(rows)).orderBy("first_line").collect()
+    chunks = line_chunks(documents(rows), spacing=1).orderBy("first_line").collect()
     for doc_id, text in rows:
         own = [row for row in chunks if row.doc_id == doc_id]
         placed = {x for row in own for x in enumerate(row.chunk.split("\n"), row.first_line)}
@@ -64,6 +64,15 @@ def test_chunks_cover_the_text_and_resist_shifts(documents, prose):
     assert len(first) > 10 and set(first) <= set(shifted)
 
 
+def test_the_rolling_hash_cuts_a_passage_alike_wherever_it_stands(documents, prose):
+    lines = [prose(9) for _ in range(400)]
+    chunks = line_chunks(documents([(0, "\n".join(lines)), (1, "\n".join([prose(9), *lines]))]))
+    ordered = chunks.orderBy("first_line").collect()
+    first, shifted = ([row.chunk for row in ordered if row.doc_id == n] for n in (0, 1))
+    assert 70 < len(first) < 130 and first[1:] == shifted[1 - len(first) :]
+    assert repeated_chunks(chunks).where("whole").count() >= len(first) - 1
+
+
 def brute_force_cuts(texts: dict, window: int = 2, min_chars: int = 40) -> dict:
     """Each text without the runs of lines, of any length, that stand wholly before as well."""
     left, before = {}, "\n"
@@ -164,6 +173,14 @@ def test_classes_equal_those_of_all_pairs(documents, prose, many_tasks, size, pe
     assert set(map(tuple, found)) == brute_force_classes(rows, size, percent)
 
 
+def test_a_crowd_of_form_letters_loses_no_link(documents, prose, many_tasks):
+    draw, form = random.Random(4), prose(150)
+    texts = [f"{form} {prose(20)}" for _ in range(200)]
+    rows = list(enumerate([*texts, *(edited(text, 1, draw) for text in texts[::10])]))
+    found = near_duplicate_classes(documents(rows), 4, 85, region_shingles=10_000).collect()
+    assert set(map(tuple, found)) == brute_force_classes(rows, 4, 85)
+
+
 def test_a_link_at_exactly_the_threshold_counts(documents):
     words = [f"w{n}" for n in range(100)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:85])), (3, " ".join(words[16:]))]
