@@ -53,7 +53,8 @@ def near_duplicate_classes(
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and links
     with nothing, as does a row with a null id, whose component is null. Rows that share an id
-    share a component. Other columns are ignored, and no rows give no rows.
+    share a component. A long text is taken whole, at 8 bytes a shingle. Other columns are ignored,
+    and no rows give no rows.
     """
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("min_percent must be from 1 to 100, and shingle_words at least 1.")
@@ -97,10 +98,19 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings: int
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    also_as: DataFrame | None = None,
+    **settings: int,
 ) -> DataFrame:
-    """The rows of ``docs`` whose id is the least of its class in ``near_duplicate_classes``."""
-    classes = near_duplicate_classes(docs, id_column=id_column, text_column=text_column, **settings)
+    """The rows of ``docs`` whose id is the least of its class in ``near_duplicate_classes``.
+
+    ``also_as`` has other texts of some of these ids, such as earlier versions, which link them too.
+    """
+    texts = docs if also_as is None else docs.unionByName(also_as, allowMissingColumns=True)
+    columns = {"id_column": id_column, "text_column": text_column}
+    classes = near_duplicate_classes(texts, **columns, **settings)
     dropped = materialize(classes.where("doc_id != component_id").select("doc_id"))
     rows = docs.select(id_of(id_column).alias("doc_id"), F.struct("*").alias("row"))
     return without_keys(rows, dropped, ["doc_id"]).select("row.*")
@@ -178,12 +188,17 @@ def _join_regions(members: DataFrame, sets: DataFrame, min_percent: int, limit:
     return reduce(DataFrame.union, links, within)
 
 
+def _with_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Only large regions are cut again, so the sets of all others stay out of these shuffles."""
+    return skew_join(members, KeyBitmap(members, ["doc_id"]).maybe_wanted(sets), ["doc_id"])
+
+
 def _voronoi(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Compare each member with its region's pivots, for its links to them and its ``cells``."""
     drawn = Window.partitionBy("region").orderBy(F.xxhash64("region", "doc_id"), "doc_id")
     chosen = members.withColumn("rank", F.row_number().over(drawn)).where(f"rank <= {PIVOTS}")
     pivots = (
-        skew_join(chosen, sets, ["doc_id"])
+        _with_sets(materialize(chosen), sets)
         .groupBy("region")
         .agg(F.array_sort(F.collect_set(F.struct("doc_id", "shingles"))).alias("pivots"))
     )
@@ -199,7 +214,7 @@ def _voronoi(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     def links(pair: Column) -> Column:
         return 100 * pair.overlap >= min_percent * (pair.sizes - pair.overlap)
 
-    measured = skew_join(skew_join(members, sets, ["doc_id"]), pivots, ["region"]).select(
+    measured = skew_join(_with_sets(members, sets), pivots, ["region"]).select(
         "region",
         "doc_id",
         "n_shingles",
