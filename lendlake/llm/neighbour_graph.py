@@ -10,9 +10,10 @@ neighbourhoods, which are bucketed so that only the queries move.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,12 @@ from pyspark.sql import functions as F
 from lendlake.llm.batches import column, flat_bytes, from_flat_bytes, id_of, map_arrow
 from lendlake.operators.bitmaps import KeyBitmap, without_keys
 from lendlake.operators.joins import skew_join
+from lendlake.operators.rows import union_all
 from lendlake.runtime import materialize, output_folder, release_finished_steps
 
-ENTRY_NODES = 16
+# A query that is no node itself starts among so many nodes of each hyperplane cell that it lies in.
+ENTRY_NODES = 64
+
 _CODE_BITS = 40
 _GROUPS_AT_ONCE = 512
 
@@ -38,18 +42,33 @@ _HELD = (
 
 
 @dataclass(frozen=True)
-class NeighbourGraph:
-    """``vectors`` has every indexed row with the ``node`` that stands for it and its equals.
+class _Space:
+    """The graph of the vectors of one length.
 
-    ``neighbourhoods`` lies in the shared folder, in so many ``buckets`` by ``hub``.
+    ``neighbourhoods`` lies in the shared folder, in so many ``buckets`` by ``hub``. ``locate`` puts
+    points into the hyperplane cells that ``points``, the nodes, were first compared in.
     """
 
     dimensions: int
     vectors: DataFrame
+    points: DataFrame
+    locate: Callable[[DataFrame], DataFrame]
     neighbourhoods: DataFrame
     buckets: int
 
 
+@dataclass(frozen=True)
+class NeighbourGraph:
+    """Vectors of different lengths have no inner product, so each length is a space of its own."""
+
+    spaces: tuple[_Space, ...]
+
+    @property
+    def vectors(self) -> DataFrame:
+        """Every indexed row, with the ``node`` that stands for it and its equals."""
+        return union_all(space.vectors for space in self.spaces)
+
+
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``vec_id`` and ``vector``, without null ids and null, zero or partly non-finite vectors."""
     vector = column(vector_column).cast("array<double>")
@@ -68,35 +87,39 @@ def build_graph(
     vector_column: str = "embedding",
     seed: int = 0,
 ) -> NeighbourGraph:
-    """Index every usable vector of the most common length; equal vectors share one node.
+    """Index every usable vector; equal vectors share one node.
 
     The first lists of ``neighbours`` come from cells of about ``cell_size`` nodes, cut by random
     hyperplanes in each of ``tables`` tables, and ``passes`` of NN-descent improve them. The graph
     works on 16-bit copies of the vectors, and has a bucket per shuffle partition. An id that
-    repeats keeps its least vector.
+    repeats keeps its least vector, other columns are ignored, and no rows give an empty graph.
     """
     spark = rows.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vectors = usable_vectors(rows, id_column, vector_column)
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    vectors = vectors.where(F.size("vector") == dimensions)
-    vectors = vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    nodes = vectors.groupBy("vector").agg(F.min("vec_id").alias("node"))
-    vectors = materialize(skew_join(vectors, nodes, ["vector"]))
-
-    points = materialize(_points(vectors.where("vec_id = node"), dimensions))
-    bits = min(max((count // cell_size).bit_length() - 1, 0), _CODE_BITS)
-    offers = _offers_within_cells(points, dimensions, neighbours, tables, bits, cell_size, seed)
-    graph = _merged(points.withColumn("hits", F.lit(b"")), offers, dimensions, neighbours)
-    for _ in range(passes):
-        meetings = _neighbourhoods(graph, 2 * neighbours, buckets)
-        offers = _offers(meetings, dimensions, neighbours, own=False)
-        graph = _merged(graph, offers, dimensions, neighbours)
-        del meetings, offers
-        release_finished_steps(spark)
-    neighbourhoods = _neighbourhoods(graph, 2 * neighbours, buckets).select("hub", "members")
-    return NeighbourGraph(dimensions, vectors, _stored_by_hub(neighbourhoods, buckets), buckets)
+    usable = usable_vectors(rows, id_column, vector_column)
+    usable = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    nodes = usable.groupBy("vector").agg(F.min("vec_id").alias("node"))
+    usable = materialize(skew_join(usable, nodes, ["vector"]))
+
+    def space(dimensions: int, count: int) -> _Space:
+        vectors = usable.where(F.size("vector") == dimensions)
+        points = materialize(_points(vectors.where("vec_id = node"), dimensions))
+        planes = np.random.default_rng(seed).normal(size=(tables, dimensions, _CODE_BITS))
+        bits = min(max((count // cell_size).bit_length() - 1, 0), _CODE_BITS)
+        locate = partial(_located, planes=planes, bits=bits)
+        offers = _offers_within_cells(locate(points), dimensions, neighbours, cell_size)
+        graph = _merged(points.withColumn("hits", F.lit(b"")), offers, dimensions, neighbours)
+        for _ in range(passes):
+            meetings = _neighbourhoods(graph, 2 * neighbours, buckets)
+            offers = _offers(meetings, dimensions, neighbours, own=False)
+            graph = _merged(graph, offers, dimensions, neighbours)
+            del meetings, offers
+            release_finished_steps(spark)
+        hubs = _neighbourhoods(graph, 2 * neighbours, buckets).select("hub", "members")
+        return _Space(dimensions, vectors, points, locate, _stored_by_hub(hubs, buckets), buckets)
+
+    lengths = usable.groupBy(F.size("vector")).count().collect() or [(1, 0)]
+    return NeighbourGraph(tuple(space(*length) for length in sorted(lengths)))
 
 
 def search(
@@ -104,47 +127,65 @@ def search(
     queries: DataFrame,
     k: int = 20,
     beam: int = 192,
-    max_steps: int = 8,
     visitors_at_once: int = 4096,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest rows found.
 
-    A query starts at the node with its own vector, or else at a few fixed ones. Each step looks at
-    the neighbourhoods of the ``beam`` best nodes so far, until none is new or ``max_steps`` are
-    done. Scores are then computed from the original vectors in double precision, and ties go to
-    the smaller id. The row with the query's own id is no candidate. Unusable queries, and those of
-    another length, find nothing; a repeated query id keeps its least vector.
+    A query starts at the node with its own vector, or else at nodes of its hyperplane cells. Each
+    step looks at the neighbourhoods of the ``beam`` best nodes so far, until none of them is new.
+    Scores are then computed from the original vectors in double precision, and ties go to the
+    smaller id. The row with the query's own id is no candidate, and neither is one of another
+    length. Unusable queries find nothing, and a repeated query id keeps its least vector.
 
     A node that more than ``visitors_at_once`` queries look at in one step is shared among tasks;
     that does not change the result.
     """
-    dimensions, beam = graph.dimensions, max(beam, 2 * k)
-    queries = usable_vectors(queries, id_column, vector_column)
-    queries = queries.where(F.size("vector") == dimensions)
-    queries = materialize(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    may_crowd = queries.count() > visitors_at_once
-
-    nodes = graph.vectors.where("vec_id = node").select("vector", "node")
-    fixed = [row.node for row in nodes.orderBy(F.xxhash64("node")).select("node").take(ENTRY_NODES)]
-    starts = F.when(F.col("node").isNull(), F.lit(fixed).cast("array<long>"))
-    walks = skew_join(queries, nodes, ["vector"], "left")
-    walks = walks.withColumns({"open": starts.otherwise(F.array("node")), "hits": F.lit(b"")})
-    walks = materialize(_points(walks, dimensions))
-    for _ in range(max_steps):
-        visits = walks.select(F.explode("open").alias("hub"), "vec_id", "point")
-        meetings = _spread(visits, graph, visitors_at_once) if may_crowd else _met(visits, graph)
-        walks = _merged(walks, _offers(meetings, dimensions, beam, own=True), dimensions, beam)
-        release_finished_steps(queries.sparkSession)
-        if walks.where("size(open) > 0").isEmpty():
-            break
-
-    found = walks.select("vec_id", F.explode(F.slice("ids", 1, 2 * k)).alias("node"))
-    found = skew_join(found, queries, ["vec_id"]).toDF("query_id", "node", "query")
-    place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
-    equals = graph.vectors.withColumn("place", place).where(F.col("place") <= k + 1)
-    return _nearest(skew_join(found, equals, ["node"]), k)
+    queries, beam = _distinct_queries(queries, id_column, vector_column), max(beam, 2 * k)
+    pairs = []
+    for space in graph.spaces:
+        own = queries.where(F.size("vector") == space.dimensions)
+        walks = _walked(space, own, beam, visitors_at_once)
+        found = walks.select("vec_id", F.explode(F.slice("ids", 1, 2 * k)).alias("node"))
+        found = skew_join(found, own, ["vec_id"]).toDF("query_id", "node", "query")
+        place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
+        equals = space.vectors.withColumn("place", place).where(F.col("place") <= k + 1)
+        pairs.append(skew_join(found, equals, ["node"]))
+    return _nearest(union_all(pairs), k)
+
+
+def exact_search(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 20,
+    queries_at_once: int = 1024,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> DataFrame:
+    """Like :func:`search`, but every row is scored, against one block of queries after another."""
+    queries, found = _distinct_queries(queries, id_column, vector_column), []
+
+    def best_of(block: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, asked = map(np.array, zip(*block))
+        for batch in (unsorted.sort_by("vec_id") for unsorted in batches):
+            scores = asked @ batch["vector"].flatten().to_numpy().reshape(len(batch), -1).T
+            best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
+            yield pa.record_batch(
+                {
+                    "query_id": ids.repeat(best.shape[1]),
+                    "vec_id": batch["vec_id"].take(best.ravel()),
+                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                }
+            )
+
+    layout = "query_id long, vec_id long, score double"
+    for space in graph.spaces:
+        own = map(tuple, queries.where(F.size("vector") == space.dimensions).toLocalIterator())
+        while block := list(islice(own, queries_at_once)):
+            scored = map_arrow(space.vectors, partial(best_of, block), layout)
+            found.append(materialize(_ranked(scored, k)))
+    return union_all(found or [_ranked(queries.sparkSession.createDataFrame([], layout), k)])
 
 
 def recall(
@@ -173,12 +214,55 @@ def recall(
     return hits.count() / (bars.agg(F.sum("n")).first()[0] or 1)
 
 
+def _distinct_queries(queries: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    usable = usable_vectors(queries, id_column, vector_column)
+    return materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+
+
+def _walked(space: _Space, queries: DataFrame, beam: int, visitors_at_once: int) -> DataFrame:
+    """Each query's best nodes. A walk that has come to rest takes no part in later steps."""
+    dimensions, spark = space.dimensions, queries.sparkSession
+    nodes = space.vectors.where("vec_id = node").select("vector", "node")
+    walks = skew_join(queries, nodes, ["vector"], "left").withColumns(
+        {"open": F.array("node"), "ids": F.array("node"), "hits": F.lit(b"")}
+    )
+    walks = materialize(_points(walks, dimensions))
+    n_walking, n_indexed = walks.agg(F.count("*"), F.count("node")).first()
+    entering = [_at_entrances(space, walks.where("node IS NULL"))] if n_indexed < n_walking else []
+
+    at_rest = [walks.limit(0)]
+    while n_walking:
+        visits = walks.select(F.explode("open").alias("hub"), "vec_id", "point").dropna()
+        crowded = n_walking > visitors_at_once
+        meetings = _spread(visits, space, visitors_at_once) if crowded else _met(visits, space)
+        offers = _offers(union_all([meetings, *entering]), dimensions, beam, own=True)
+        walks, entering = _merged(walks, offers, dimensions, beam), []
+        release_finished_steps(spark)
+        at_rest.append(walks.where("size(open) = 0"))
+        walks = walks.where("size(open) > 0")
+        n_walking = walks.count()
+    return union_all(part.select("vec_id", "ids") for part in at_rest)
+
+
+def _at_entrances(space: _Space, walks: DataFrame) -> DataFrame:
+    """Each walk as the only one of the ``visitors`` to some ``members`` of each of its cells."""
+    drawn = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("cell", "point")))
+    chosen = space.locate(space.points).withColumn("drawn", drawn).where(f"drawn <= {ENTRY_NODES}")
+    entrances = chosen.groupBy("cell").agg(F.collect_list("point").alias("members"))
+    arrivals = space.locate(walks).select("cell", F.array("point").alias("visitors"))
+    return skew_join(arrivals, entrances, ["cell"])
+
+
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:
     products = F.zip_with("query", "vector", lambda x, y: x * y)
     score = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
-    scored = pairs.where("query_id != vec_id").select("query_id", "vec_id", score.alias("score"))
+    return _ranked(pairs.withColumn("score", score), k)
+
+
+def _ranked(scored: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+    others = scored.where("query_id != vec_id")
+    return others.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
 def _point_type(dimensions: int) -> np.dtype:
@@ -238,12 +322,9 @@ def _compared(meetings: Iterable[tuple[np.ndarray, np.ndarray]], k: int, own: bo
         yield pa.record_batch({"vec_id": ids[sizes > 0], "hits": offers})
 
 
-def _offers_within_cells(
-    points: DataFrame, dimensions: int, k: int, tables: int, bits: int, size: int, seed: int
-) -> DataFrame:
-    """The last table deals by id, so that no node is left alone. Crowded cells are cut up."""
-    kind = _point_type(dimensions)
-    planes = np.random.default_rng(seed).normal(size=(tables, dimensions, _CODE_BITS))
+def _located(points: DataFrame, planes: np.ndarray, bits: int) -> DataFrame:
+    """Each point in one ``cell`` per table. A last table deals by id, so no node is left alone."""
+    kind = _point_type(planes.shape[1])
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,6 +336,13 @@ def _offers_within_cells(
                 cell = code >> (_CODE_BITS - bits)
                 yield pa.record_batch({"cell": cell, "code": code, "point": batch["point"]})
 
+    return map_arrow(points.select("point"), locate, "cell long, code long, point binary")
+
+
+def _offers_within_cells(located: DataFrame, dimensions: int, k: int, size: int) -> DataFrame:
+    """Crowded cells are cut up."""
+    kind = _point_type(dimensions)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = flat_bytes(batch["point"])[0].view(kind)
@@ -262,7 +350,6 @@ def _offers_within_cells(
             parts = [x for cell in cells for x in np.array_split(cell, len(cell) // (2 * size) + 1)]
             yield from _compared(zip(parts, parts), k, own=False)
 
-    located = map_arrow(points.select("point"), locate, "cell long, code long, point binary")
     cells = located.hint("rebalance", "cell").sortWithinPartitions("code")
     return map_arrow(cells, compare, _OFFERS)
 
@@ -305,13 +392,13 @@ def _stored_by_hub(neighbourhoods: DataFrame, buckets: int) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _met(visits: DataFrame, graph: NeighbourGraph) -> DataFrame:
+def _met(visits: DataFrame, graph: _Space) -> DataFrame:
     """Each hub's ``members`` and ``visitors``, who go to the bucket where it is stored."""
     by_hub = visits.select("hub", "point").repartition(graph.buckets, "hub").groupBy("hub")
     return by_hub.agg(F.collect_list("point").alias("visitors")).join(graph.neighbourhoods, "hub")
 
 
-def _spread(visits: DataFrame, graph: NeighbourGraph, limit: int) -> DataFrame:
+def _spread(visits: DataFrame, graph: _Space, limit: int) -> DataFrame:
     """Like ``_met``, but a hub with over ``limit`` visitors goes to them, in parts of that size."""
     busy = materialize(visits.groupBy("hub").count().where(F.col("count") > limit))
     if busy.isEmpty():

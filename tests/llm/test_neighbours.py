@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from lendlake.llm.neighbour_graph import build_graph, recall, search
+from lendlake.llm.neighbour_graph import build_graph, exact_search, recall, search
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -38,7 +38,7 @@ def test_nodes_that_all_queries_visit_are_shared_among_tasks_with_the_same_resul
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("neighbourhoods")]
 
     whole, shared = (
-        sorted(search(graph, table, k=3, beam=8, max_steps=2, visitors_at_once=limit).collect())
+        sorted(search(graph, table, k=3, beam=8, visitors_at_once=limit).collect())
         for limit in (400, 50)
     )
     assert len(whole) == 1200
@@ -59,6 +59,29 @@ def test_few_candidates_are_all_returned_with_ties_by_id(spark):
     ]
 
 
+def test_new_vectors_find_their_cluster_and_the_exact_search_is_exact(spark):
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(100, 32))
+    vectors = (centres[np.arange(12_200) % 100] + 0.2 * draw.normal(size=(12_200, 32))).astype("f4")
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    graph, queries = build_graph(table.where("vec_id < 12000")), table.where("vec_id >= 12000")
+
+    scores = vectors[12_000:].astype(float) @ vectors[:12_000].astype(float).T
+    best = {(12_000 + q, n) for q, row in enumerate(scores) for n in np.argsort(-row)[:20]}
+    found, exact = (
+        {(row.query_id, row.vec_id) for row in result.collect()}
+        for result in (search(graph, queries), exact_search(graph, queries, queries_at_once=150))
+    )
+    assert exact == best and len(found & best) >= 0.95 * len(best)
+
+
+def test_vectors_of_each_length_find_one_another(spark):
+    rows = [(1, [1.0, 2.0]), (2, [2.0, 1.0]), (3, [1.0, 1.0]), (4, [3.0]), (5, [-2.0])]
+    table = spark.createDataFrame(rows, VECTORS)
+    found = search(build_graph(table, passes=0), table.where("vec_id > 2"), k=1).collect()
+    assert sorted(found) == [(3, 1, 1, 3.0), (4, 1, 5, -6.0), (5, 1, 4, -6.0)]
+
+
 def test_no_vectors_give_no_rows(spark):
     table = spark.createDataFrame([], VECTORS)
     assert search(build_graph(table, passes=1), table).count() == 0
