@@ -119,13 +119,15 @@ def identify_languages(
 
     ``text_language`` is what the text alone suggests. Every level of the prior adds the text-only
     posteriors of its other rows to ``prior_strength`` rows' worth of the level above; a row is
-    never evidence for itself. A declared language is right with ``markup_reliability``.
+    never evidence for itself, and a level that equals the one above, as with a name without dots,
+    does not count again. A declared language is right with ``markup_reliability``.
 
     The language is "und" if the text has no letters, or fits no known language better than chance.
     A row is accepted if it has a known language with at least ``min_probability``; a model that
     knows none accepts every row with letters. A null address or declaration is no evidence, and
     neither is a declared language that the model lacks. Ties go to the first language by name.
-    Repeated rows all count, and columns that are not named are ignored.
+    Repeated rows all count, a long text is scored whole, columns that are not named are ignored,
+    and no rows give no rows.
     """
     classes = [*model.languages, UNKNOWN]
     nothing = F.lit(None).cast("string")
@@ -158,8 +160,9 @@ def identify_languages(
     usual = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair])
     hint = naming(F.try_element_at(usual, "suffix"), SUFFIX_WEIGHT, 0.0)
     prior = _normalized(F.zip_with(prior, hint, lambda share, named: share + named))
-    for level in _LEVELS:
-        others = F.zip_with(f"{level}_votes", own, _without)
+    for above, level in zip((nothing, *map(F.col, _LEVELS)), _LEVELS):
+        is_new = ~above.eqNullSafe(F.col(level))
+        others = F.when(is_new, F.zip_with(f"{level}_votes", own, _without))
         prior = _normalized(
             F.zip_with(prior, F.coalesce(others, F.array()), _smoothed(prior_strength))
         )
