@@ -45,7 +45,7 @@ def encode_documents(
     ``token_ids`` is binary: little-endian unsigned 32-bit integers. A text of at most
     ``leaf_bytes`` is a tree of one leaf and is not shuffled. The tokenizer's truncation and
     padding are not used. A null or empty text has no ids. Every row gives one row, also where ids
-    are null or rows repeat; other columns are ignored.
+    are null or rows repeat; no rows give no rows, and other columns are ignored.
     """
     if leaf_bytes < 8:
         raise ValueError("A leaf must hold at least two characters of four bytes.")

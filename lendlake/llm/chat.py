@@ -155,7 +155,8 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     a part goes on in a further ``piece`` after that many records, so no row holds more. In order
     of part and piece the rows add up to the conversation; a row ``is_whole`` if it is part 0 and
     there is no other. Records without a position come last, and records at the same position are
-    ordered by role and text. Records with a null id form one conversation.
+    ordered by role and text. Records with a null id form one conversation. One whose records fit
+    no layout has no turns and gives no row, and no rows give no rows. A long text is kept whole.
     """
     position = F.coalesce("position", F.lit(2**63 - 1))
     part = F.floor(position / turns_per_part).alias("part")

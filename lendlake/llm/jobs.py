@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import bpe, language, neighbour_graph
+from lendlake.llm import bpe, chat, language, neighbour_graph, token_files
 from lendlake.llm.batches import column
 from lendlake.llm.hash_index import exact_duplicates
 from lendlake.llm.jaccard_join import near_duplicate_classes
@@ -22,9 +22,11 @@ from lendlake.llm.periodic_runs import periodic_runs, run_report
 from lendlake.llm.personal_data import find_personal_data, span_report
 from lendlake.llm.tokenizing import TOKEN, tokenizer_file
 from lendlake.llm.turn_repair import repair_conversations, with_digests
+from lendlake.runtime import output_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_TEXT = 50256
 
 _MARKUP = r"(?is)<(script|style)\b.*?</\1>|<[^<>]*>|&\w+;"
 
@@ -47,6 +49,27 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in the chat template, as digests of what is read back from there."""
+    rows = corpus_table(spark, data_dir, "conversations")
+    return chat_digests(rows.withColumn("record", chat.as_record("role", "text")))
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format records of any known layout, by ``conv_id`` and ``turn``, and read them back."""
+    turns = chat.canonical_turns(records, order_column="turn")
+    return chat.read_back(chat.format_conversations(turns))
+
+
+def token_file_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the documents as flat token files, and count each one's tokens from those files."""
+    folder = f"{output_folder(spark)}/tokens"
+    docs = corpus_table(spark, data_dir, "documents")
+    token_files.write_token_files(docs, folder, tokenizer_file(BYTE_TOKENIZER), END_OF_TEXT)
+    lengths = token_files.document_lengths(spark, folder, END_OF_TEXT)
+    return lengths.withColumn("file", F.regexp_extract("file", r"/(part-\d+)[^/]*$", 1))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product."""
     embeddings = corpus_table(spark, data_dir, "embeddings")

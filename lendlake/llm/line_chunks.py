@@ -1,9 +1,9 @@
 """Remove runs of lines that occur more than once in a corpus, found by content-defined chunking.
 
-Each line is hashed once, and a hash rolls over those hashes, in a window that grows over short lines
-until it has enough characters. Where that hash is a multiple of ``spacing``, a chunk begins. This
-depends on the window's own lines alone, so a passage is cut alike wherever it stands. Chunks whose
-hash comes twice are compared byte for byte, and go whole.
+Each line is hashed once, and a hash rolls over those hashes, in a window that grows over short
+lines until it has enough characters. Where that hash is a multiple of ``spacing``, a chunk begins.
+This depends on the window's own lines alone, so a passage is cut alike wherever it stands. Chunks
+whose hash comes twice are compared byte for byte, and go whole.
 
 The ends of a passage, and a passage shorter than a chunk, share their chunks with other text. So
 matches are extended window by window through the chunks that stay, again by comparing bytes.
@@ -47,7 +47,8 @@ def line_chunks(
     )
 
     def rolled(state: Column, line_hash: Column) -> Column:
-        return F.shiftleft(state, 7).bitwiseOR(F.shiftrightunsigned(state, 57)).bitwiseXOR(line_hash)
+        rotated = F.shiftleft(state, 7).bitwiseOR(F.shiftrightunsigned(state, 57))
+        return rotated.bitwiseXOR(line_hash)
 
     def run_of(first_line: Column, n_lines: Column) -> Column:
         hashes = F.slice("hashes", first_line + 1, n_lines)
@@ -67,7 +68,8 @@ def line_chunks(
 
     def chunk(start: Column, at: Column) -> Column:
         end = F.coalesce(F.get("boundaries", at + 1), F.size("runs"))
-        own, first_line = F.slice("runs", start + 1, end - start), F.get("runs", start)["first_line"]
+        own = F.slice("runs", start + 1, end - start)
+        first_line = F.get("runs", start)["first_line"]
         end_line = F.array_max(F.transform(own, lambda run: run["first_line"] + run["n_lines"]))
         return run_of(first_line, end_line - first_line).withField("windows", own)
 

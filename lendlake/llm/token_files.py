@@ -35,7 +35,8 @@ def write_token_files(
 
     Special tokens' strings are encoded as ordinary text, so they cannot end a document. A null or
     empty text is the separator alone. The job fails if an id needs more than ``token_bytes`` or
-    is the separator.
+    is the separator. Repeated rows are written again, other columns are ignored, and no rows give
+    no documents.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
     stored = np.dtype(f"<u{token_bytes}")

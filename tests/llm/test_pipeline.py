@@ -38,3 +38,18 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, prose,
 def test_nothing_to_keep_gives_no_sequences(spark, tmp_path, byte_tokenizer, rows):
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_near_copy_leaves_although_its_lines_were_cut(spark, prose, tmp_path, byte_tokenizer):
+    lines = [prose(60) for _ in range(9)]
+    near_copy = [f"{line} {prose(1)}" if n % 3 == 0 else line for n, line in enumerate(lines)]
+    quoting = [*lines[:2], prose(400)]
+    rows = [(n, "\n".join(x), "en", "web", 0) for n, x in enumerate([lines, near_copy, quoting])]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 2}
+
+
+def test_the_later_stages_keep_null_and_empty_texts(spark, byte_tokenizer):
+    docs = spark.createDataFrame([(1, None, None, None, None), (2, "", "en", "web", 0)], DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        assert sorted(row.doc_id for row in stage(spark, docs, "").collect()) == [1, 2]
