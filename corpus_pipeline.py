@@ -2,7 +2,7 @@
 
 Each stage reads what the one before it kept, from Parquet in the shared folder. All but the last
 return the columns of ``documents``: doc_id, text, lang, source and n_chars. Other columns are left
-behind, and no documents give no rows.
+behind, texts of any length are taken whole, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from lendlake.llm.jobs import BYTE_TOKENIZER, corpus_table, languages_of_documen
 from lendlake.llm.line_chunks import remove_repeated_chunks
 from lendlake.llm.packing import pack_documents
 from lendlake.llm.tokenizing import tokenizer_file
-from lendlake.operators.bitmaps import without_keys
+from lendlake.operators.bitmaps import KeyBitmap, without_keys
 from lendlake.runtime import materialize, output_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -48,10 +48,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% shared five-word shingles, keep the one with the least id.
 
-    Rows without words or without an id link with nothing and stay. Rows that share an id stay or
-    go together.
+    Line dedup has taken from a near copy the very lines that link it. So a shortened document also
+    links by its uncut text, if ``sf_dir`` is given. Rows without words or without an id link with
+    nothing and stay. Rows that share an id stay or go together.
     """
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=5, min_percent=80)
+    docs = docs.select(DOCUMENT_COLUMNS)
+    uncut = None
+    if sf_dir:
+        originals = corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+        now, before = (x.selectExpr("doc_id", "xxhash64(text) AS hash") for x in (docs, originals))
+        cut = materialize(now.join(before, ["doc_id", "hash"], "left_anti").select("doc_id"))
+        likely = KeyBitmap(cut, ["doc_id"]).maybe_wanted(originals)
+        uncut = materialize(likely.join(cut, "doc_id", "left_semi"))
+    return drop_near_duplicates(docs, also_as=uncut, shingle_words=5, min_percent=80)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
