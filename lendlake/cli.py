@@ -162,7 +162,7 @@ def _add_job_size_option(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_buckets_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--buckets", type=int, help="of silver by customer, from now on; 0 for none")
+    parser.add_argument("--buckets", type=int, help="of silver by customer; 0 for none")
 
 
 def _add_backfill_options(parser: argparse.ArgumentParser) -> None:
@@ -301,7 +301,7 @@ def _audit(arguments: argparse.Namespace) -> None:
 
 
 def _profile(arguments: argparse.Namespace) -> None:
-    """Show sample rows, statistics and the ranges of dates, in any layout, of any headered CSV files."""
+    """Show sample rows, statistics, and layouts and ranges of dates, of any headered CSV files."""
     spark = _session()
     names = [PurePosixPath(path).stem for path in arguments.paths]
     names = names if len(set(names)) == len(names) else arguments.paths
@@ -310,8 +310,8 @@ def _profile(arguments: argparse.Namespace) -> None:
     columns.show_samples(tables)
     profile = columns.profile_tables(tables).orderBy("feed", "position")
     profile.show(sum(len(df.columns) for df in tables.values()))
-    ranges = dates.date_layouts(tables).where(f"dated_rows > 0 OR lower(column_name) = '{SNAPSHOT}'")
-    ranges.orderBy("feed", "column_name").show(profile.count())
+    dated = f"dated_rows > 0 OR lower(column_name) = '{SNAPSHOT}'"
+    dates.date_layouts(tables).where(dated).orderBy("feed", "column_name").show(profile.count())
 
 
 def _run(arguments: argparse.Namespace) -> None:

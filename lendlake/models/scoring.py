@@ -33,7 +33,9 @@ def explained_scores(features: DataFrame, card: Scorecard) -> DataFrame:
         f"{' + '.join(['0', *nulls])} AS missing_features",
     )
     names = F.lit([scale.name for scale, _ in terms]).cast("array<string>")
-    raising = F.zip_with("shares", names, lambda x, name: F.when(x > 0, F.struct(-x, name.alias("name"))))
+    raising = F.zip_with(
+        "shares", names, lambda share, name: F.when(share > 0, F.struct(-share, name.alias("name")))
+    )
     return scored.withColumns(
         {
             "log_odds": F.aggregate("shares", F.lit(card.intercept), lambda total, x: total + x),

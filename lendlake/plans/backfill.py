@@ -50,7 +50,7 @@ log = logging.getLogger(__name__)
 LAYERS = ("silver", "features", "labels")
 
 # A month of the feature store is joined anew, not patched, once it has so many patches or they hold
-# this share of its rows. That bounds what its readers pay, at a small multiple of the patches' cost.
+# this share of its rows. That bounds what readers pay, at a few times the patches' own cost.
 MAX_PATCHES = 64
 MAX_PATCHED_SHARE = 0.25
 
@@ -186,12 +186,13 @@ def build_labels(
     staged = mart.store(NEXT_LABEL_STORE, LABEL_STORE_SCHEMA)
     build(staged, lineage.unstaged(months, definition))
     labels.define(definition)
-    saved = labels.replace(staged.read(months), months, run_id=run_id, inputs=inputs, rebalance=False)
+    rows = staged.read(months)
+    saved = labels.replace(rows, months, run_id=run_id, inputs=inputs, rebalance=False)
     return _logged(Step("gold", "label_store", silver.row_counts(months), saved))
 
 
 def update_silver(mart: Datamart, feed: Feed, months: Sequence[date] | None = None) -> list[Step]:
-    """Bring the stale months of a feed's silver, among ``months`` or all, up to date with bronze."""
+    """Bring the stale months of a feed's silver, among ``months`` or all, up to date."""
     bronze, silver = mart.bronze(feed), mart.silver(feed)
 
     def extend(gains: Gains, inputs: Inputs) -> dict[date, int]:
@@ -357,13 +358,16 @@ def _update(
     build: Callable[[list[date]], Step],
     has_room: Callable[[Snapshot], bool] = lambda note: True,
 ) -> list[Step]:
-    """Call ``extend`` for the stale months whose sources have only grown, ``build`` for the rest."""
+    """Call ``extend`` for stale months whose sources have only grown, ``build`` for the rest."""
     mart.named(store).recover()
     lineage, steps = Lineage(mart, months), []
     stale = {month: lineage.growth(store, month) for month in lineage.stale_months(store)}
     grown = {m: gain for m, gain in stale.items() if gain and has_room(lineage.notes(store)[m])}
     if grown:
-        gains = {x: {m: gain.get(x, ()) for m, gain in grown.items()} for x in MONTHLY_SOURCES[store]}
+        gains = {
+            source: {month: gain.get(source, ()) for month, gain in grown.items()}
+            for source in MONTHLY_SOURCES[store]
+        }
         loaded = {m: sum(x.rows for own in gains.values() for x in own[m]) for m in grown}
         saved = extend(gains, lineage.inputs(store, grown))
         steps.append(_logged(Step(*store.split("/"), loaded, saved)))

@@ -68,7 +68,8 @@ class LabelStore(SnapshotStore):
 
     def _finished(self, months: Iterable[date | str] | None) -> dict[date, Snapshot]:
         notes, own = super()._finished(months), str(self.definition())
-        if others := [m for m, x in notes.items() if x.rows and x.inputs.get(DEFINITION, own) != own]:
+        others = [m for m, x in notes.items() if x.rows and x.inputs.get(DEFINITION, own) != own]
+        if others:
             raise StaleTableError(self.root, others)
         return notes
 

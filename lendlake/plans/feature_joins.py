@@ -92,7 +92,8 @@ def colocated_features(mart: Datamart, months: Sequence[date]) -> DataFrame | No
     if n_frequent > MAX_FREQUENT:
         return None
     frequent = union_all(store.read(months) for store in counts)
-    largest = frequent.dropna().orderBy(F.desc("count")).take(SKIPPED_IN_SCANS) if n_frequent else []
+    by_size = frequent.dropna().orderBy(F.desc("count"))
+    largest = by_size.take(SKIPPED_IN_SCANS) if n_frequent else []
     frequent = F.broadcast(frequent.selectExpr(f"{CUSTOMER} AS _id", f"{SNAPSHOT} AS _month"))
 
     def ordinary(feed: Feed, month: date) -> DataFrame:
@@ -105,7 +106,8 @@ def colocated_features(mart: Datamart, months: Sequence[date]) -> DataFrame | No
     def joined(month: date) -> DataFrame:
         tables = [ordinary(feed, month).hint("merge") for feed in stores]
         rows = gold_feature_store(*tables, keys=[CUSTOMER], skewed=False)
-        return rows.selectExpr(CUSTOMER, f"DATE'{month}' AS {SNAPSHOT}", *map(quoted, rows.columns[1:]))
+        features = map(quoted, rows.columns[1:])
+        return rows.selectExpr(CUSTOMER, f"DATE'{month}' AS {SNAPSHOT}", *features)
 
     parts = list(map(joined, months))
     if n_frequent:

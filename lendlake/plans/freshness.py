@@ -83,8 +83,7 @@ class Lineage:
         if sources := MONTHLY_SOURCES.get(store):
             upstream = [set(self.stale_months(source)) for source in sources]
             due = self.inputs(store, {*notes, *self.notes(sources[0]), *upstream[0]})
-            stale |= {m for m, inputs in due.items() if not notes.get(m) or notes[m].inputs != inputs}
-            stale |= due.keys() & set().union(*upstream)
+            stale |= {*_not_built_from(due, notes), *(due.keys() & set().union(*upstream))}
         return sorted(stale)
 
     def growth(self, store: str, month: date) -> dict[str, Sequence[Addition]] | None:
@@ -101,8 +100,8 @@ class Lineage:
 
     def unstaged(self, months: Iterable[date], definition: LabelDefinition) -> list[date]:
         """The months whose labels under a coming definition are not ready."""
-        staged, wanted = self.notes(NEXT_LABEL_STORE), self.inputs(LABEL_STORE, months, definition)
-        return [m for m, inputs in wanted.items() if not staged.get(m) or staged[m].inputs != inputs]
+        wanted = self.inputs(LABEL_STORE, months, definition)
+        return _not_built_from(wanted, self.notes(NEXT_LABEL_STORE))
 
     def origin(self, table: str, months: Sequence[date]) -> dict:
         """What a table published now over ``months`` would come from."""
@@ -129,3 +128,7 @@ class Lineage:
     def require_fresh(self, store: str, excused: Iterable[date] = ()) -> None:
         if stale := sorted(set(self.stale_months(store)) - set(excused)):
             raise StaleTableError(f"{self._mart.root}/{store}", stale)
+
+
+def _not_built_from(wanted: Inputs, notes: Mapping[date, Snapshot | None]) -> list[date]:
+    return [m for m, inputs in wanted.items() if not notes.get(m) or notes[m].inputs != inputs]

@@ -53,7 +53,7 @@ def feature_store_backfill(
 def bucketed_feature_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the feature store over silver that is bucketed by customer, and joins without a shuffle.
+    """Build the feature store over silver bucketed by customer, to join without a shuffle.
 
     A datamart without a layout gets buckets of about ``BUCKET_ROWS`` clickstream rows a month.
     """

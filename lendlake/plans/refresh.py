@@ -83,7 +83,8 @@ def refresh_report(mart: Datamart, months: Sequence[date]) -> DataFrame:
 
     sums = [F.max("stale").alias("stale"), *[F.sum(x).alias(x) for x in ("before", "after")]]
     by_row = union_all([earlier, *digests(0)]).groupBy("name", SNAPSHOT, "digest").agg(*sums)
-    report = by_row.groupBy("name", SNAPSHOT).agg(*sums, F.expr("sum(IF(before = 0, after, 0)) new"))
+    new = F.expr("sum(IF(before = 0, after, 0)) AS new")
+    report = by_row.groupBy("name", SNAPSHOT).agg(*sums, new)
     return report.where("stale IS NOT NULL").selectExpr(
         f"IF({SNAPSHOT} IS NULL, substring_index(name, '/', -1), replace(name, '/', '_')) AS store",
         SNAPSHOT,
@@ -95,7 +96,7 @@ def refresh_report(mart: Datamart, months: Sequence[date]) -> DataFrame:
 
 
 def publish_derived(layers: Layers, mart: Datamart, name: str) -> DataFrame:
-    """Publish one of ``RECIPES``. It is fresh only if it is made from that datamart's own silver."""
+    """Publish one of ``RECIPES``. It is fresh only if made from that datamart's own silver."""
     own = layers.stored and layers.stored.root == mart.root
     origin = Lineage(mart).origin(name, layers.months) if own else None
     return mart.publish(name, _derived(layers, name), origin)

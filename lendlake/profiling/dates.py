@@ -56,7 +56,8 @@ def date_layouts(tables: Mapping[str, DataFrame], layouts: Sequence[str] = LAYOU
             F.expr("sum(IF(day IS NULL, count, 0)) AS undated_rows"),
         )
     )
-    ballot = F.struct("undated_rows", "candidate", "first_date", "last_date", "dated_rows")
+    figures = ("first_date", "last_date", "dated_rows")
+    ballot = F.struct("undated_rows", "candidate", *figures)
     winner, second = F.get("ranked", 0), F.get("ranked", 1)
     any_fit = winner["dated_rows"] > 0
     return (
@@ -66,13 +67,13 @@ def date_layouts(tables: Mapping[str, DataFrame], layouts: Sequence[str] = LAYOU
             *_COLUMN,
             F.when(any_fit, F.get(F.lit(list(layouts)), winner["candidate"])).alias("layout"),
             (any_fit & winner["dated_rows"].eqNullSafe(second["dated_rows"])).alias("ambiguous"),
-            *[winner[x].alias(x) for x in ("first_date", "last_date", "dated_rows", "undated_rows")],
+            *[winner[name].alias(name) for name in (*figures, "undated_rows")],
         )
     )
 
 
 def with_dates(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``table`` with ``columns`` as dates, each by its own layout; null where a cell does not fit."""
+    """``table`` with ``columns`` as dates, each by its own layout; a misfit is null."""
 
     def read(name: str, layout: str | None) -> Column:
         return date_in_layout(F.col(quoted(name)).cast("string"), layout or LAYOUTS[0])

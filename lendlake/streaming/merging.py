@@ -74,9 +74,10 @@ class LabelPairing(SealedStream):
         labels = labels.select(
             key,
             F.pmod(F.hash(*labels.columns), F.lit(self._salts)).alias("salt"),
-            self.sealed("loan_id", CUSTOMER, "label_date", "label", "financials_date").alias("loan"),
+            self.sealed(*self.pairs.columns[: -len(FIGURES)]).alias("loan"),
         )
-        finances = self.cleaned(FINANCIALS, financials).withColumnRenamed(SNAPSHOT, "financials_date")
+        finances = self.cleaned(FINANCIALS, financials)
+        finances = finances.withColumnRenamed(SNAPSHOT, "financials_date")
         finances = finances.select(key, self.sealed(*FIGURES).alias("figures"))
         copies = finances.withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
         return labels.join(copies, ["key", "salt"])

@@ -23,7 +23,7 @@ def upload_types(uploads: DataFrame) -> DataFrame:
     Broken lines have no say. A file's cells are reduced in the task that has cut it into lines.
     """
     padded = F.expr("slice(concat(fields, array_repeat('', size(header))), 1, size(header))")
-    cells = data_lines(uploads).select("file_id", "is_data", F.posexplode(padded).alias("at", "cell"))
+    cells = data_lines(uploads).select("*", F.posexplode(padded).alias("at", "cell"))
     cell, is_data = empty_to_null(F.col("cell")), F.col("is_data")
     value = F.when(is_data, cell)
     columns = (

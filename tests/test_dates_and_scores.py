@@ -48,13 +48,15 @@ def test_the_cells_of_a_column_vote_on_its_layout(spark):
 def test_a_profile_and_an_audit_need_not_be_told_the_layout(spark, tmp_path, capsys):
     rows = [{"age": "30", "Snapshot_Date": day} for day in ("01/02/2023", "25/12/2023")]
     main(["profile", write_csv(tmp_path / "a.csv", rows)])
-    assert "|dd/MM/yyyy|false|2023-02-01|2023-12-25|2|0|" in capsys.readouterr().out.replace(" ", "")
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|dd/MM/yyyy|false|2023-02-01|2023-12-25|2|0|" in shown
     main(["audit", f"{tmp_path}/a.csv"])
     assert "|2|2|0|NULL|NULL|0|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_reasons_are_the_largest_positive_contributions(spark):
-    scales = [Scale(name, mean=1.0, std=2.0) for name in "dcba"] + [Scale("flat", mean=1.0, std=0.0)]
+    scales = [Scale(name, mean=1.0, std=2.0) for name in "dcba"]
+    scales.append(Scale("flat", mean=1.0, std=0.0))
     card = Scorecard(-1.0, tuple(zip(scales, [1.0, 1.0, 2.0, -1.0, 5.0])))
     rows = [("x", 3, 3, 3, -7, 9), ("y", 1, None, 3, 5, None), ("z", -1e38, 1, 1, 1, 1)]
     schema = "customer_id string, d double, c double, b double, a double, flat double"
@@ -70,10 +72,10 @@ def test_every_customer_is_scored_by_the_saved_weights(spark, small_dir, empty_d
     scores = customer_risk_scoring(spark, small_dir, str(tmp_path))
     card = Scorecard.load(spark, f"{tmp_path}/{SCORECARD}")
     features = latest_customer_features(spark, small_dir).toPandas().set_index("customer_id")
-    shares = [w * ((features[x.name].astype(float) - x.mean) / x.std).fillna(0) for x, w in card.terms]
+    shares = [w * ((features[x.name].astype(float) - x.mean) / x.std) for x, w in card.terms]
     found = scores.toPandas().set_index("customer_id").loc[features.index]
     assert len(card.terms) == 39 and scores.count() == len(features)
-    assert np.array(found.log_odds) == pytest.approx(np.array(card.intercept + sum(shares)))
+    assert np.array(found.log_odds) == pytest.approx(card.intercept + np.nansum(shares, 0))
     assert Datamart(spark, tmp_path).origin(SCORES_TABLE)["scorecard"].endswith(SCORECARD)
 
     nobody = customer_risk_scoring(spark, empty_dir)

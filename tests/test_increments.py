@@ -95,7 +95,7 @@ def test_uploads_cost_their_own_keys_and_give_the_gold_of_a_full_rebuild(
         path = inputs / f"{name}.parquet" / f"{rows[0].get('file_id')}.parquet"
         pq.write_table(pa.Table.from_pylist(rows, made_up.SCHEMAS[name]), path)
 
-    def feature_rows_written(*files: dict) -> int:
+    def gold_rows_written(*files: dict) -> int:
         deliver("feed_files", list(files))
         before = data_files(mart.root)
         with settings({END_SETTING: str(FEB)}):
@@ -107,22 +107,22 @@ def test_uploads_cost_their_own_keys_and_give_the_gold_of_a_full_rebuild(
 
     for name, rows in tables.items():
         deliver(name, rows)
-    feature_rows_written(upload(0, LOANS, [row(LOANS, 401)]))
+    gold_rows_written(upload(0, LOANS, [row(LOANS, 401)]))
     unpatched = spark.read.parquet(mart.feature_store.root).collect()
 
     # Customer 7 has 501 rows and gains one. Customer 400 has two, which gain their finances.
     clicks = [row(CLICKSTREAM, 7), row(CLICKSTREAM, None), row(CLICKSTREAM, 401, FEB)]
     finances = [row(FINANCIALS, 400), row(FINANCIALS, 999), row(FINANCIALS, 8, interest_rate="0")]
-    assert feature_rows_written(upload(1, CLICKSTREAM, clicks), upload(2, FINANCIALS, finances)) == 5
+    assert gold_rows_written(upload(1, CLICKSTREAM, clicks), upload(2, FINANCIALS, finances)) == 5
 
     profiles = [row(ATTRIBUTES, 400), row(ATTRIBUTES, 400, age="31"), row(ATTRIBUTES, 401, FEB)]
     clicks = [row(CLICKSTREAM, 400), row(CLICKSTREAM, None)]
-    assert feature_rows_written(upload(3, ATTRIBUTES, profiles), upload(4, CLICKSTREAM, clicks)) == 8
+    assert gold_rows_written(upload(3, ATTRIBUTES, profiles), upload(4, CLICKSTREAM, clicks)) == 8
     assert_follows_from_bronze(mart)
     assert_same_rows(spark.read.parquet(mart.feature_store.root).collect(), unpatched)
 
     monkeypatch.setattr(backfill, "MAX_PATCHES", 2)
-    assert feature_rows_written(upload(5, CLICKSTREAM, [row(CLICKSTREAM, 9, FEB)])) == 302
+    assert gold_rows_written(upload(5, CLICKSTREAM, [row(CLICKSTREAM, 9, FEB)])) == 302
     patched = mart.feature_store.read().collect()
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert mart.feature_store.compact() == [JAN]
