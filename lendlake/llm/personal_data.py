@@ -177,9 +177,14 @@ def fit_span_model(candidates: DataFrame, spans_per_kind: int = SPANS_PER_KIND)
     """
     spans = candidates.select(F.inline("candidates"))
     patterns = sorted(spans.groupBy("kind", "votes").count().collect())
-    labels = fit_label_model(*_kinds_and_votes(patterns), np.array([row[2] for row in patterns]))
+    kinds, votes = _kinds_and_votes(patterns)
+    counts = np.array([row["count"] for row in patterns])
+    labels = fit_label_model(kinds, votes, counts)
 
+    # Thinned by its share first, a kind brings about the sample's size to the task that ranks it.
+    of_kind = F.get(F.lit(np.bincount(kinds, counts, len(KINDS)).tolist()), "kind").cast("long")
     voted = spans.where(F.col("kind") >= len(BASE_KINDS)).select("kind", "votes", "features")
+    voted = voted.where(F.pmod(F.xxhash64("features"), of_kind) < spans_per_kind)
     draw = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("features")))
     sample = voted.distinct().withColumn("draw", draw).where(F.col("draw") <= spans_per_kind)
     sample = sorted(sample.collect())
