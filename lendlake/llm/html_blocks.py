@@ -26,26 +26,38 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies footer menu modal nav navbar navigation newsletter notice popup promo related"
-    " share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies"
+    " footer menu modal nav navbar navigation newsletter notice popup promo related share sidebar"
+    " social sponsor sponsored subscribe widget".split()
 )
+COMMENT_WORDS = frozenset(["comment", "commentlist", "comments", "disqus", "replies"])
 HEADER_WORDS = frozenset(["header", "masthead"])
 
+# A name such as "has-sidebar" or "category-social" describes the content, not the element.
+_DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_A-Z]\S*")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Block(NamedTuple):
+    """``furniture`` is certain. ``hint`` is the innermost element that is only named like it, or 0.
+
+    That, ``parent`` and ``articles`` are numbers of elements.
+    """
+
     text: str
     tag: str
     link_chars: int
     furniture: bool
+    hint: int
+    parent: int
     articles: tuple[int, ...]
 
 
 class _Element(NamedTuple):
-    """An open element, with all that it inherits. ``articles`` and ``hint`` are element numbers."""
+    """An open element, with all that it inherits. ``place`` is its block and the one around."""
 
     tag: str = ""
     block: str = ""
@@ -53,6 +65,8 @@ class _Element(NamedTuple):
     link: bool = False
     furniture: bool = False
     hint: int = 0
+    comments: int = 0
+    place: tuple[int, int] = (0, 0)
     articles: tuple[int, ...] = ()
 
 
@@ -67,7 +81,15 @@ def page_blocks(html: str) -> list[Block]:
     parser.close()
     parser.end_block()
     return [
-        Block(text, at.block, links, at.furniture or at.hint not in parser.wrappers, at.articles)
+        Block(
+            text,
+            at.block,
+            links,
+            at.furniture or at.comments not in parser.wrappers,
+            0 if at.hint in parser.wrappers else at.hint,
+            at.place[1],
+            at.articles,
+        )
         for text, links, at in parser.found
     ]
 
@@ -79,6 +101,7 @@ class _BlockParser(HTMLParser):
         self.wrappers: set[int] = {0}
         self._stack, self._open = [_Element()], Counter()
         self._texts: list[str] = []
+        self._holders: list[_Element] = []
         self._link_chars = self._elements = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -108,33 +131,40 @@ class _BlockParser(HTMLParser):
         if not at.unseen:
             self._texts.append(data)
             self._link_chars += len(data) * at.link
+            if data.strip():
+                self._holders.append(at)
 
     def end_block(self) -> None:
-        if self._texts:
-            if text := " ".join("".join(self._texts).split()):
-                self.found.append((text, self._link_chars, self._stack[-1]))
-            self._texts, self._link_chars = [], 0
+        """The name of an inline element counts only if it holds the block's whole text."""
+        if self._holders:
+            outermost = min(self._holders, key=lambda at: (at.comments, at.hint))
+            self.found.append((" ".join("".join(self._texts).split()), self._link_chars, outermost))
+        self._texts, self._holders, self._link_chars = [], [], 0
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
-        _, block, unseen, link, furniture, hint, articles = self._stack[-1]
+        _, block, unseen, link, furniture, hint, comments, place, articles = self._stack[-1]
         role, words = "", ()
         if attrs and tag not in ("html", "body"):
             role = (attrs.get("role") or "").lower()
-            names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-            words = re.findall("[a-z]+", names.lower())
+            names = _DESCRIPTION.sub("", f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
+            words = [word.lower() for word in _NAME_WORD.findall(names)]
             unseen |= "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
 
         heads_page = not articles and (tag == "header" or not HEADER_WORDS.isdisjoint(words))
         marked = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or heads_page
-        hinted = tag == "form" or not FURNITURE_WORDS.isdisjoint(words)
+        if tag == "form" or not FURNITURE_WORDS.isdisjoint(words):
+            hint = self._elements
+        if not COMMENT_WORDS.isdisjoint(words):
+            comments = self._elements
         if tag not in BLOCKS:
-            unseen |= tag in UNSEEN or marked or (hinted and block not in ("p", "h1"))
-            return _Element(tag, block, unseen, link or tag == "a", furniture, hint, articles)
+            unseen |= tag in UNSEEN or role in FURNITURE_ROLES
+            link |= tag == "a"
+            return _Element(tag, block, unseen, link, furniture, hint, comments, place, articles)
 
-        # A hint on what holds the main content or its title, like "has-sidebar", is not meant so.
-        hint = self._elements if hinted else hint
+        # A name on what holds the main content or its title is not meant so.
         if tag in ("main", "h1") or role == "main":
-            self.wrappers.add(hint)
+            self.wrappers |= {hint, comments}
         if tag in ("article", "main") or role == "main":
             articles = (*articles[-3:], self._elements)
-        return _Element(tag, tag, unseen, link, furniture or marked, hint, articles)
+        place, furniture = (self._elements, place[0]), furniture or marked
+        return _Element(tag, tag, unseen, link, furniture, hint, comments, place, articles)

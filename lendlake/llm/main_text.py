@@ -5,7 +5,9 @@ order share long substrings, and those that come from distinct pages are the hos
 no such substring covers is the page's own, and shows which element holds the article. Markup
 settles what repetition cannot, such as a rotating advert or the menu of a host with one page.
 
-A large host is sorted shard by shard, and each substring's pages are added up over all its shards.
+A large host is sorted shard by shard. The shards exchange only anchors: the substrings that open or
+close a block, and one in eight of those inside a block, chosen by their hash. The choice rests on
+content alone, so every shard that has an anchor reports it, and its pages add up exactly.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import marshal
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, islice, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,10 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from lendlake.llm.batches import column, id_of, map_rows, text_of
+from lendlake.llm.batches import as_rows, column, id_of, map_rows, text_of
 from lendlake.llm.html_blocks import Block, page_blocks
 from lendlake.llm.language import host_of
 
@@ -41,14 +45,16 @@ SHARDS_PER_BUCKET = 8
 TALLY = np.dtype([("hash", "<u8"), ("pages", "<u4")])
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-# A block counts as repeated on as many pages as repeat this share of its tokens.
-COVERED_SHARE = 0.8
+ANCHOR_SPACING = 8
 PROSE_CHARS = 80
 
-# Within an article, a block must be on this many pages and this share of the host to be template.
-SITE_WIDE_PAGES = 8
+# A block is template if this share of the host's pages, copies of its own page apart, have it too.
+# Amid the article's own paragraphs, where it may be a quotation, it takes the larger share.
+TEMPLATE_SHARE = 0.005
 SITE_WIDE_SHARE = 0.6
 
+_RESULT = "page_id long, url string, text string, repeated_chars long, marked_chars long"
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -66,8 +72,8 @@ def extract_main_text(
     the result, for repeats are counted over the whole host, between shards by a 64-bit hash.
 
     A null or empty page gives empty text. Pages without a host are compared with no others. Copies
-    of one article all keep it. Every row gives one row, repeated or not, and other columns are
-    ignored.
+    and near copies of one article all keep it, and a long page is taken whole. Every row gives one
+    row, repeated or not; no rows give no rows, and other columns are ignored.
     """
     url = column(url_column).cast("string")
     pages = pages.select(
@@ -88,31 +94,32 @@ def extract_main_text(
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (host, shard, shards), group in groupby(rows, lambda row: row[:3]):
-            parts = _parts(group, 2 * shard_bytes)
-            first = list(islice(parts, 2))
-            if host is not None and (shards or len(first) > 1):
-                buckets = max(MIN_BUCKETS, (shards or 1) // SHARDS_PER_BUCKET)
-                for held in chain(first, parts):
-                    tally = _Substrings(_blocks(held), min_repeat_tokens).tally()
-                    for bucket, share in _dealt(tally, buckets):
-                        yield host, bucket, shard, _packed(share)
-
-    def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
-        # A shard's totals come before its pages.
-        for _, group in groupby(rows, lambda row: row[:2]):
-            totals = np.empty(0, TALLY)
-            for is_page, run in groupby(group, lambda row: row[-1] is None):
-                if not is_page:
-                    totals = np.concatenate([_unpacked(row[-1]) for row in run])
-                    totals = totals[np.argsort(totals["hash"])]
-                    continue
-                for held in _parts(run, 2 * shard_bytes):
-                    parsed = _blocks(held)
-                    supports = _Substrings(parsed, min_repeat_tokens).block_support(totals)
-                    n_pages = int(totals["pages"][0]) if len(totals) else len(held)
-                    for row, blocks, support in zip(held, parsed, supports):
-                        yield row[4], row[5], *_main_text(blocks, support, n_pages)
+            if shards:
+                tally = _summed([x.tally() for _, _, x in sorted_parts(group)])
+                for bucket, share in _dealt(tally, max(MIN_BUCKETS, shards // SHARDS_PER_BUCKET)):
+                    yield host, bucket, shard, _packed(share)
+
+    def extract(shard: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        def parts() -> Iterator[tuple]:
+            return sorted_parts(as_rows(shard.to_batches()))
+
+        # A shard of the usual size is sorted once, and a larger one twice rather than be held.
+        held = list(parts()) if pc.sum(shard["bytes"]).as_py() <= 2 * shard_bytes else None
+        tallies = [substrings.tally() for _, _, substrings in held or parts()]
+        totals = _summed([*tallies, *map(_unpacked, elsewhere["tally"].to_pylist())])
+        texts = [
+            dict(zip(layout.names, (*row[4:6], *_main_text(blocks, support, totals["pages"][0]))))
+            for rows, parsed, substrings in held or parts()
+            for row, blocks, support in zip(rows, parsed, substrings.block_support(totals))
+        ]
+        return pa.Table.from_pylist(texts, layout)
+
+    def sorted_parts(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for held in _parts(rows, 2 * shard_bytes):
+            parsed = _blocks(held)
+            yield held, parsed, Substrings(parsed, min_repeat_tokens)
 
+    layout = to_arrow_schema(StructType.fromDDL(_RESULT))
     parsed = map_rows(
         pages.select("host", "shard", "shards", "bytes", "page_id", "url", "html"),
         parse,
@@ -123,17 +130,13 @@ def extract_main_text(
         count,
         "host string, bucket long, shard long, tally binary",
     )
-    totals = map_rows(
+    elsewhere = map_rows(
         tallies.repartition("host", "bucket").sortWithinPartitions("host", "bucket"),
-        _host_totals,
-        "host string, shard long, totals binary",
-    )
-    both = parsed.unionByName(totals, allowMissingColumns=True).repartition("host", "shard")
-    return map_rows(
-        both.sortWithinPartitions("host", "shard", F.isnull("totals"), "page_id", "url"),
-        extract,
-        "page_id long, url string, text string, repeated_chars long, marked_chars long",
+        _pages_elsewhere,
+        "host string, shard long, tally binary",
     )
+    both = parsed.groupBy("host", "shard").cogroup(elsewhere.groupBy("host", "shard"))
+    return both.applyInArrow(extract, _RESULT)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,69 +157,85 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = differs.cumsum()
 
 
-class _Substrings:
-    """The distinct substrings of ``depth`` tokens in some pages, and how many pages have each."""
+class Substrings:
+    """The anchors among the substrings of ``depth`` tokens in some pages, and their pages."""
 
     def __init__(self, pages: list[list[Block]], depth: int) -> None:
-        # A block's stream is its tag and then its words. Each page opens with an empty token and
-        # ends in a stretch of its own.
+        # A block's stream is its tag, its words and an end mark; no word holds white space. Each
+        # page ends in a stretch of its own.
         streams = [
             text
             for number, blocks in enumerate(pages)
-            for text in ("", *(f"<{x.tag}> {x.text}" for x in blocks), _stretch(number, depth))
+            for text in (*(f"\n{x.tag} {x.text} \r" for x in blocks), _stretch(number, depth))
         ]
         words = pc.split_pattern(pa.array(streams, pa.large_string()), " ")
-        self._depth, self._words = depth, words.values.dictionary_encode()
-        self._lengths = np.diff(words.offsets.to_numpy())
-        self._counts = np.array([len(blocks) + 2 for blocks in pages])
-        self._block_at = np.arange(len(streams)).repeat(self._lengths)
-        page_at = np.arange(len(pages)).repeat(self._counts)[self._block_at]
-
-        self._order, differs = suffix_array(self._words.indices.to_numpy(), depth)
-        self._interval, self._starts = differs.cumsum() - 1, self._order[differs]
-        new_page = differs | (np.diff(page_at[self._order], prepend=-1) != 0)
-        self._pages = np.bincount(self._interval[new_page])
-        page_ends = self._lengths.cumsum()[self._counts.cumsum() - 1] - depth
-        self._in_page = np.flatnonzero(self._starts + depth <= page_ends[page_at[self._starts]])
+        tokens, edges = words.values.dictionary_encode(), words.offsets.to_numpy()
+        self._counts = np.array([len(blocks) + 1 for blocks in pages])
+        block_at = np.arange(len(streams)).repeat(np.diff(edges))
+        page_at = np.arange(len(pages)).repeat(self._counts)[block_at]
+
+        order, differs = suffix_array(tokens.indices.to_numpy(), depth)
+        new_page = differs | (np.diff(page_at[order], prepend=-1) != 0)
+        substring_at = np.empty(len(order), np.int64)
+        substring_at[order] = differs.cumsum() - 1
+        n_pages = np.bincount(substring_at[order[new_page]])
+
+        page_ends = edges[self._counts.cumsum() - 1]
+        starts = np.flatnonzero(np.arange(len(order)) + depth <= page_ends[page_at])
+        first, last = block_at[starts], block_at[starts + depth - 1]
+        opens, closes = starts == edges[first], starts + depth == edges[last + 1]
+        hashes = _hashes(tokens, depth)[starts]
+        chosen = opens | closes | ((first == last) & (hashes >> 32 < 2**32 // ANCHOR_SPACING))
+        self._hashes, self._short = hashes[chosen], np.diff(edges) < depth
+        self._within = np.where(first == last, first, -1)[chosen]
+        self._covered = (first + ~opens)[chosen], (last + closes)[chosen]
+        distinct, place = np.unique(substring_at[starts[chosen]], return_index=True)
+        self._distinct = self._hashes[place], n_pages[distinct]
 
     def tally(self) -> np.ndarray:
-        """The empty substring, and those that lie within a page."""
-        tally = np.empty(len(self._in_page) + 1, TALLY)
+        """The empty substring, and the anchors."""
+        tally = np.empty(len(self._distinct[0]) + 1, TALLY)
         tally[0] = 0, len(self._counts)
-        tally["hash"][1:], tally["pages"][1:] = self._hashes(), self._pages[self._in_page]
+        tally["hash"][1:], tally["pages"][1:] = self._distinct
         return tally
 
     def block_support(self, totals: np.ndarray) -> list[list[int]]:
-        """For each block, on how many pages the substrings that cover it occur.
+        """For each block, on how many pages it repeats, by the host's ``totals`` in order of hash.
 
-        ``totals``, sorted by hash, has the host's counts of those that other pages have too.
+        That is as many as most of its anchors have. A block that is too short to hold one has the
+        most pages of any anchor that covers it whole.
         """
-        pages = self._pages.copy()
-        if len(totals):
-            hashes = self._hashes()
-            found = totals[np.searchsorted(totals["hash"], hashes).clip(max=len(totals) - 1)]
-            elsewhere = found["hash"] == hashes
-            pages[self._in_page[elsewhere]] = found["pages"][elsewhere]
-        starting = np.empty(len(self._order), np.int64)
-        starting[self._order] = pages[self._interval]
-        covering = starting.copy()
-        for back in range(1, self._depth):
-            np.maximum(covering[back:], starting[:-back], out=covering[back:])
-
-        ascending = np.sort(self._block_at << 32 | covering) & 0xFFFFFFFF
-        reached = self._lengths.cumsum() - np.ceil(COVERED_SHARE * self._lengths).astype(np.int64)
-        parts = np.split(ascending[reached], self._counts.cumsum()[:-1])
-        return [part[1:-1].tolist() for part in parts]
-
-    def _hashes(self) -> np.ndarray:
-        distinct = self._words.dictionary.cast(pa.large_binary()).to_pylist()
-        tokens = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
-        tokens, starts = tokens[self._words.indices.to_numpy()], self._starts[self._in_page]
-        hashes = np.zeros(len(starts), np.uint64)
-        for ahead in range(self._depth):
-            hashes = (hashes ^ tokens[starts + ahead]) * _MIXER
-            hashes ^= hashes >> np.uint64(32)
-        return hashes
+        pages = totals["pages"][np.searchsorted(totals["hash"], self._hashes)].astype(np.int64)
+        support, (block, end) = np.ones(len(self._short), np.int64), self._covered
+        for step in range((end - block).max(initial=0)):
+            np.maximum.at(support, (block + step)[block + step < end], pages[block + step < end])
+
+        ascending = np.sort((self._within << 32 | pages)[self._within >= 0])
+        long = np.flatnonzero(~self._short)
+        low, high = ascending.searchsorted([long << 32, (long + 1) << 32])
+        support[long[low < high]] = ascending[(low + high - 1)[low < high] // 2] & 0xFFFFFFFF
+        return [part[:-1].tolist() for part in np.split(support, self._counts.cumsum()[:-1])]
+
+
+def _hashes(tokens: pa.DictionaryArray, depth: int) -> np.ndarray:
+    """Of the substring that starts at each place."""
+    distinct = tokens.dictionary.cast(pa.large_binary()).to_pylist()
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
+    words = words[tokens.indices.to_numpy()]
+    hashes = np.zeros(len(words) - depth + 1, np.uint64)
+    for ahead in range(depth):
+        hashes = (hashes ^ words[ahead : ahead + len(hashes)]) * _MIXER
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def _summed(tallies: list[np.ndarray]) -> np.ndarray:
+    """One tally of them all, in order of hash."""
+    every = np.concatenate(tallies)
+    _, first, substring = np.unique(every["hash"], return_index=True, return_inverse=True)
+    totals = every[first]
+    totals["pages"] = np.bincount(substring, every["pages"])
+    return totals
 
 
 def _stretch(number: int, depth: int) -> str:
@@ -261,48 +280,60 @@ def _unpacked(data: bytes) -> np.ndarray:
     return tally
 
 
-def _host_totals(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """For each tally of a bucket, the host's counts of the substrings that others have too."""
+def _pages_elsewhere(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """For each shard's tally of a bucket, the pages that the other shards have of its anchors."""
     for (host, _), group in groupby(rows, lambda row: row[:2]):
         shards, tallies = zip(*((row[2], _unpacked(row[3])) for row in group))
-        totals = np.concatenate(tallies)
-        _, substring = np.unique(totals["hash"], return_inverse=True)
-        totals["pages"] = np.bincount(substring, totals["pages"])[substring]
-        ends = np.cumsum([len(own) for own in tallies])
-        for shard, own, total in zip(shards, tallies, np.split(totals, ends[:-1])):
-            if len(shared := total[total["pages"] > own["pages"]]):
+        totals = _summed(list(tallies))
+        hashes = totals["hash"].copy()
+        for shard, own in zip(shards, tallies):
+            own["pages"] = totals["pages"][hashes.searchsorted(own["hash"])] - own["pages"]
+            if len(shared := own[own["pages"] > 0]):
                 yield host, shard, _packed(shared)
 
 
 def _main_text(blocks: list[Block], support: list[int], n_pages: int) -> tuple[str, int, int]:
     """The text, and the characters removed as repeats and for other reasons."""
+
+    def chars(chosen: Iterable[int]) -> int:
+        return sum(len(blocks[at].text) for at in chosen)
+
     # Even its least repeated prose is on several pages if the page has copies.
     prose = (n for x, n in zip(blocks, support) if not x.furniture and len(x.text) >= PROSE_CHARS)
     copies = min(prose, default=1)
-    repeated = [n > copies for n in support]
-    content = [at for at, x in enumerate(blocks) if not x.furniture]
-    unique = [at for at in content if not repeated[at]]
-
-    if article := _article([blocks[at] for at in unique or content]):
-        titles = {at for at in unique if blocks[at].tag == "h1"}
-        run = [at for at in content if article in blocks[at].articles or at in titles]
+    repeated = {at for at, n in enumerate(support) if n - copies >= TEMPLATE_SHARE * n_pages}
+    site_wide = {at for at in repeated if support[at] - copies >= SITE_WIDE_SHARE * n_pages}
+    visible = {at: x for at, x in enumerate(blocks) if not x.furniture}
+    misnamed = _misnamed([x for at, x in visible.items() if at not in repeated or x.articles])
+    content = {at for at, x in visible.items() if x.hint in (0, misnamed)}
+
+    if article := _article([blocks[at] for at in content - repeated or content]):
+        run = {at for at in content if article in blocks[at].articles}
+        run |= {at for at in content - repeated if blocks[at].tag == "h1"}
     else:
-        content = [at for at in content if 2 * blocks[at].link_chars <= len(blocks[at].text)]
-        own = [at for at in content if not repeated[at]]
-        between = range(own[0], own[-1]) if own else ()
-        quotations = {at for at in content if at in between and blocks[at].tag == "p"}
-        run = sorted({*own, *quotations})
-
-    def chars(chosen) -> int:
-        return sum(len(blocks[at].text) for at in chosen)
-
-    site_wide = max(SITE_WIDE_PAGES, SITE_WIDE_SHARE * n_pages)
-    template = {at for at in run if repeated[at] and support[at] >= site_wide}
-    if 2 * chars(template) < chars(run):
-        run = [at for at in run if at not in template]
-    removed = set(range(len(blocks))) - set(run)
-    as_repeats = chars(at for at in removed if repeated[at])
-    return "\n\n".join(blocks[at].text for at in run), as_repeats, chars(removed) - as_repeats
+        content = {at for at in content if 2 * blocks[at].link_chars <= len(blocks[at].text)}
+        own = {(blocks[at].parent, blocks[at].tag) for at in content - repeated}
+        run = {at for at in content if (blocks[at].parent, blocks[at].tag) in own}
+        run -= {at for at in site_wide if blocks[at].tag != "p"}
+        run |= {at for at in content - site_wide if blocks[at].tag == "h1"}
+        run |= (content - site_wide) & set(range(min(run, default=0), max(run, default=0)))
+
+    if 2 * chars(run & site_wide) < chars(run):
+        run -= site_wide
+    removed = set(range(len(blocks))) - run
+    text = "\n\n".join(blocks[at].text for at in sorted(run))
+    return text, chars(removed & repeated), chars(removed - repeated)
+
+
+def _misnamed(unique: list[Block]) -> int:
+    """The element, if any, that is named like furniture but has most of a page's own text."""
+    if any(block.articles and not block.hint for block in unique):
+        unique = [block for block in unique if block.articles]
+    weights: Counter[int] = Counter()
+    for block in unique:
+        weights[block.hint] += max(len(block.text) - block.link_chars, 0)
+    needed = max(weights.total() // 2, PROSE_CHARS if weights[0] else 0)
+    return next((hint for hint, weight in weights.items() if weight > needed), 0)
 
 
 def _article(blocks: list[Block]) -> int | None:

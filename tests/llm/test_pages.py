@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 import html
+import os
+import random
 import re
+from collections import Counter
+from statistics import median_low
+from unittest.mock import patch
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lendlake.llm import jobs
+from lendlake.llm import jobs, main_text
 from lendlake.llm.html_blocks import page_blocks
-from lendlake.llm.language import declared_language, fit_trigrams, identify_languages
-from lendlake.llm.main_text import extract_main_text, suffix_array
+from lendlake.llm.language import (
+    SUFFIX_WEIGHT,
+    TRIGRAM_BITS,
+    declared_language,
+    fit_trigrams,
+    identify_languages,
+)
+from lendlake.llm.main_text import Substrings, extract_main_text, suffix_array
+from tests.tables import plan_of
 
 PAGES = "page_id long, url string, html string"
 
@@ -106,16 +118,92 @@ def test_markup_settles_a_page_without_siblings(spark, prose):
     assert extracted(spark, []) == {}
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.text("ab", min_size=1, max_size=7), max_size=5), min_size=2))
+def test_support_across_shards_equals_a_count_of_pages(paragraphs):
+    pages = [page_blocks("".join(f"<p>{' '.join(x)}" for x in page)) for page in paragraphs]
+    streams, depth = ["".join(f"<{x}>" for x in page) for page in paragraphs], 5
+
+    def support(stream: str, start: int, end: int) -> int:
+        windows = {at: stream[at : at + depth] for at in range(len(stream) - depth + 1)}
+        counts = {at: sum(window in other for other in streams) for at, window in windows.items()}
+        if end - start >= depth:
+            return median_low(counts[at] for at in range(start, end - depth + 1))
+        anchors = [at for at, window in windows.items() if window[0] == "<" or window[-1] == ">"]
+        return max((counts[at] for at in anchors if end - depth <= at <= start), default=1)
+
+    with patch.object(main_text, "ANCHOR_SPACING", 1):
+        shards = [Substrings(pages[:1], depth), Substrings(pages[1:], depth)]
+    totals = main_text._summed([shard.tally() for shard in shards])
+    expected = [[support(x, *block.span()) for block in re.finditer("<.*?>", x)] for x in streams]
+    assert [page for shard in shards for page in shard.block_support(totals)] == expected
+
+
+def test_a_class_word_removes_neither_the_article_nor_a_word_of_it(spark, prose):
+    text, chatter = prose(40), prose(200)
+    pages = [
+        f'<article class="post category-social"><p>{text}</article>',
+        f'<article class="post social"><p>{text}<div class="ad">Buy</div></article>',
+        f'<div class="content has-sidebar"><article><p>{text}</article></div>',
+        f'<div class="sidebar-left"><p>{text}</div><div class="sidebar">{prose(9)}</div>',
+        f"<form><nav>Home</nav><article><p>{text}</article></form>",
+        f'<p>{text}<ul class="commentList"><li>{chatter}</ul><div><span class="ad">Buy</span>',
+        '<li>market <span class="share-price">42</span> up',
+    ]
+    found = extracted(spark, [(n, None, page) for n, page in enumerate(pages)])
+    assert [found[n].text for n in range(len(pages))] == [text] * 6 + ["market 42 up"]
+
+
+def test_near_copies_and_shared_openings_stay_on_hosts_of_any_size(spark, prose):
+    rows, expected = [], []
+    for size, tag in ((2, "p"), (2, "div"), (7, "p"), (8, "p"), (50, "p"), (50, "div")):
+        shared, notice = [prose(30) for _ in range(5)], f"<{tag}>{prose(9)}</{tag}>" * (size > 2)
+        for n in range(size):
+            body = [*shared, prose(30)] if n < 2 else [prose(30), prose(30)]
+            page = "".join(f"<{tag}>{text}</{tag}>" for text in body) + notice
+            rows.append((len(rows), f"http://{tag}{size}.example", page))
+            expected.append("\n\n".join(body))
+    found = extracted(spark, rows)
+    assert [found[n].text for n in range(len(rows))] == expected
+
+
+def article_of(page: str) -> str:
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = (html.unescape(re.sub("<.*?>", "", x)).split() for x in re.split("<p>", article))
+    return "\n\n".join(" ".join(words) for words in blocks if words)
+
+
 def test_the_extraction_job_returns_each_article(spark, medium_dir):
     pages = dict(jobs.corpus_table(spark, medium_dir, "pages").select("page_id", "html").collect())
     for row in jobs.page_texts(spark, medium_dir).collect():
-        article = re.search("<article>(.*)</article>", pages.pop(row.page_id), re.DOTALL)[1]
-        blocks = (html.unescape(re.sub("<.*?>", "", x)).split() for x in re.split("<p>", article))
-        assert row.text == "\n\n".join(" ".join(words) for words in blocks if words)
-        assert row.n_chars == len(row.text)
+        assert (row.text, row.n_chars) == (article_of(pages.pop(row.page_id)), len(row.text))
     assert not pages
 
 
+def test_the_pages_are_parsed_and_shuffled_once(spark, small_dir):
+    texts = extract_main_text(jobs.corpus_table(spark, small_dir, "pages"), shard_bytes=5000)
+    texts.collect()
+    plan = plan_of(texts).partition("Initial Plan")[0]
+    assert plan.count("MapInArrow task(host") == 3 and "ReusedExchange" in plan
+
+
+def test_without_any_telling_markup_what_a_host_repeats_still_goes(spark):
+    pages = jobs.corpus_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "pages")
+    bare = F.regexp_replace("html", r"<(/?)(?:article|div|footer|nav)\b[^>]*>", "<$1div>")
+    found = dict(extract_main_text(pages.withColumn("html", bare))[["page_id", "text"]].collect())
+    surroundings, left, whole = Counter(), Counter(), 0
+    for page in pages.collect():
+        article, kept = article_of(page.html), found[page.page_id].split("\n\n")
+        whole += article in found[page.page_id]
+        for text in {x.text for x in page_blocks(page.html) if x.text not in article}:
+            if len(text.split()) >= 6:
+                surroundings[page.url.split("/")[2].lower(), text] += 1
+                left[page.url.split("/")[2].lower(), text] += text in kept
+    repeated = [block for block, n_pages in surroundings.items() if n_pages > 2]
+    assert whole == len(found) and len(repeated) > 300
+    assert sum(map(left.get, repeated)) <= 0.05 * sum(map(surroundings.get, repeated))
+
+
 def test_held_out_documents_get_their_label(spark, medium_dir):
     docs = jobs.corpus_table(spark, medium_dir, "documents")
     model = fit_trigrams(docs.where("doc_id % 2 = 0"), rows_per_language=30)
@@ -169,6 +257,50 @@ def test_without_labels_only_texts_without_letters_are_rejected(documents):
     assert identify_languages(documents([]), model, ["doc_id"]).count() == 0
 
 
-def test_pages_get_the_language_that_they_declare(spark, small_dir):
-    found = jobs.page_languages(spark, small_dir).collect()
-    assert sum(row.language == row.declared for row in found) >= 0.95 * len(found) > 0
+def test_the_posterior_equals_one_worked_out_with_numpy(spark, model):
+    draw, classes = random.Random(6), np.array(["de", "fr", "und"])
+    hosts = ["a.x.de", "b.x.de", "y.de", "a.z.org", "plain", None]
+    texts = ["mmm", "mmm ab", "mmm rs", "abc rst", "mmm mmm de"]
+    rows = [(n, *map(draw.choice, (texts, hosts, ["de", "fr", "xx", None]))) for n in range(80)]
+
+    def scaled(values: np.ndarray) -> np.ndarray:
+        return values / values.sum()
+
+    def text_posterior(text: str) -> np.ndarray:
+        data = f" {text} ".replace(" ", "\0").encode()
+        codes = [int.from_bytes(data[at - 1 : at + 2], "big") for at, x in enumerate(data) if x]
+        cells = [code * 0x9E3779B1 % 2**32 >> 32 - TRIGRAM_BITS for code in codes]
+        return scaled(np.exp([*model.weights[:, cells].astype(float).sum(axis=1), 0]))
+
+    def posterior(n: int, text: str, host: str | None, declared: str | None) -> np.ndarray:
+        others = [(f".{x[2]}", text_posterior(x[1])) for x in rows if x[0] != n]
+        prior = scaled(sum(votes for _, votes in others) + 1)
+        prior = scaled(prior + SUFFIX_WEIGHT * (classes == str(host).split(".")[-1]))
+        for parts in range(1, host.count(".") + 2) if host else ():
+            level = "." + ".".join(host.split(".")[-parts:])
+            prior = scaled(10 * prior + sum(x for name, x in others if name.endswith(level)))
+        return scaled(prior * np.where(classes == declared, 0.9, 0.05) * text_posterior(text))
+
+    docs = spark.createDataFrame(rows, "n int, text string, url string, declared string")
+    for row in identify_languages(docs, model, ["n"], "text", "url", "declared").collect():
+        expected = posterior(*rows[row.n])
+        assert row.language == classes[expected.argmax()]
+        assert row.probability == pytest.approx(expected.max())
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    twins = spark.createDataFrame([("fr", "same"), ("de", "same")], "lang string, text string")
+    found = identify_languages(twins, fit_trigrams(twins), ["lang"]).collect()
+    assert [row.language for row in found] == ["de", "de"]
+
+
+def test_pages_get_their_language_though_it_is_declared_wrongly_or_not(spark, small_dir, tmp_path):
+    pages = jobs.corpus_table(spark, small_dir, "pages")
+    truth = dict(pages.select("page_id", declared_language(F.col("html"))).collect())
+    opening = F.when(F.col("page_id") % 2 == 0, "<html>").otherwise('<html lang="fr">')
+    pages = pages.withColumn("html", F.regexp_replace("html", F.lit("<html[^>]*>"), opening))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    jobs.corpus_table(spark, small_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.page_languages(spark, str(tmp_path)).collect()
+    assert {row.declared for row in found} == {None, "fr"}
+    assert sum(row.language == truth[row.page_id] for row in found) >= 0.95 * len(truth)
