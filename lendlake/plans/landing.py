@@ -59,7 +59,7 @@ def land_files(
         tallies.append(Tally(dated, records=F.lit(True), landed=in_months(months)))
         return tallies[-1].rows.where(in_months(months))
 
-    def having(verdict: int) -> list[CsvFiles]:
+    def having(verdict: str) -> list[CsvFiles]:
         return [files for files in csvs if files.verdicts.count(verdict)]
 
     def set_aside() -> None:

@@ -108,7 +108,7 @@ class CsvFiles:
             tests = self._signs(field_count(F.col("line"))).items()
             signs = self._lines.agg(*[F.count_if(test).alias(name) for name, test in tests]).first()
         if not self._header or (not signs["irregular"] and signs["headers"] == len(self.files)):
-            nothing = literal_table(self.spark, [], "file string, verdict int, text string")
+            nothing = literal_table(self.spark, [], "file string, verdict string, text string")
             return Verdicts(nothing, {})
         verdicts = judge_lines(self._lines, len(self._header))
         if verdicts.count(WRONG_HEADER):

@@ -17,11 +17,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.bitmaps import KeyBitmap
 from lendlake.operators.joins import skew_join
+from lendlake.operators.rows import union_all
+from lendlake.operators.tallies import Tally
 from lendlake.runtime import materialize
 from lendlake.sources.csv_lines import (
     field_count,
@@ -38,7 +40,8 @@ MAX_RECORD_BYTES = 2**26
 NARROW_EVIDENCE = 4
 
 # What a line turns out to be. ENCLOSED is a plain line that is really part of a value.
-HEADER, WRONG_HEADER, RECORD, BROKEN, ENCLOSED, UNSURE = range(6)
+_VERDICTS = ("header", "wrong_header", "record", "broken", "enclosed", "unsure")
+HEADER, WRONG_HEADER, RECORD, BROKEN, ENCLOSED, UNSURE = _VERDICTS
 
 _BLOCK, _STRETCH = ["file", "block"], ["file", "stretch"]
 
@@ -48,12 +51,12 @@ class Verdicts:
     """The ``file``, ``verdict`` and ``text`` of all but plain records, and how many of each."""
 
     table: DataFrame
-    counts: dict[int, int]
+    counts: dict[str, int]
 
-    def of(self, verdict: int) -> DataFrame:
+    def of(self, verdict: str) -> DataFrame:
         return self.table.where(F.col("verdict") == verdict).select("file", "text")
 
-    def count(self, verdict: int) -> int:
+    def count(self, verdict: str) -> int:
         return self.counts.get(verdict, 0)
 
 
@@ -65,136 +68,140 @@ def judge_lines(lines: DataFrame, width: int) -> Verdicts:
     """
     plain = ~F.col("is_header") & (F.col("line") != "") & (field_count(F.col("line")) == width)
     lines = lines.withColumn("plain", plain.eqNullSafe(True))
-    verdicts = _counted(_judged(_numbered(lines, ~F.col("plain")), width))
+    verdicts = _counted(_judged(_numbered(lines, "NOT plain"), width))
     if not verdicts.count(UNSURE):
         return verdicts
 
     # A value seems to enclose plain lines, which were not kept. Such files are taken whole.
     files = materialize(verdicts.of(UNSURE).select("file").distinct())
     chosen = KeyBitmap(files, ["file"])
-    whole = _judged(_numbered(lines, F.lit(True), chosen), width)
+    whole = _judged(_numbered(lines, "true", chosen), width)
     return _counted(chosen.never_wanted(verdicts.table).unionByName(whole))
 
 
 def _counted(table: DataFrame) -> Verdicts:
-    table = materialize(table)
-    return Verdicts(table, dict(table.groupBy("verdict").count().collect()))
+    tally = Tally(table, **{name: F.col("verdict") == name for name in _VERDICTS})
+    return Verdicts(materialize(tally.rows), tally.counts())
 
 
-def _numbered(lines: DataFrame, wanted: Column, files: KeyBitmap | None = None) -> DataFrame:
+def _numbered(lines: DataFrame, wanted: str, files: KeyBitmap | None = None) -> DataFrame:
     """The ``wanted`` lines with their ``line_no``, and the ``odd_lines`` up to and with them.
 
     All others are only counted, in the same pass, and leave one row per block without a ``line``.
     """
-    lines = lines.withColumns({"place": F.monotonically_increasing_id(), "wanted": wanted})
+    lines = lines.withColumn("place", F.monotonically_increasing_id())
     lines = files.maybe_wanted(lines) if files else lines
-    kept = F.when(F.col("wanted"), F.struct("place", "raw", "line", "plain", "is_header"))
-    groups = lines.groupBy(*_BLOCK, kept.alias("kept")).agg(
-        F.count("*").alias("lines"), F.min("place").alias("place")
-    )
-    marks = groups.select(*_BLOCK, "lines", "place", "kept.raw", "kept.line", "kept.plain", "kept")
-    marks = marks.withColumn("odd", has_odd_quotes(F.col("line")).eqNullSafe(True))
-    block = Window.partitionBy(*_BLOCK).orderBy("place")
-    within = {
-        "is_header": F.col("kept.is_header"),
-        "index": F.col("place") - F.min("place").over(block),
-        "odd_lines": F.count_if("odd").over(block),
-    }
-    marks = materialize(marks.withColumns(within).drop("kept", "place"))
-
-    file = Window.partitionBy("file").orderBy("block")
+    kept = F.expr(f"IF({wanted}, struct(raw, line, plain, is_header, place AS at), NULL) AS kept")
+    marks = lines.groupBy(*_BLOCK, kept).agg(F.expr("count(*) AS n"), F.expr("min(place) AS place"))
+    odd = has_odd_quotes(F.col("kept.line")).eqNullSafe(True).alias("odd")
+    marks = materialize(marks.select(*_BLOCK, "n", "place", "kept.*", odd))
+
     blocks = marks.groupBy(*_BLOCK).agg(
-        F.sum("lines").alias("lines"),
-        F.count_if("odd").alias("odd"),
-        F.min(F.when(~F.col("line").eqNullSafe(""), F.col("index"))).alias("first_filled"),
+        F.expr("sum(n) AS n"),
+        F.expr("count_if(odd) AS n_odd"),
+        F.expr("min(place) AS start"),
+        F.expr("min(IF(line <=> '', NULL, place)) AS filled"),
     )
-    blocks = blocks.select(
+    so_far = "OVER (PARTITION BY file ORDER BY block)"
+    offsets = blocks.selectExpr(
         *_BLOCK,
-        (F.sum("lines").over(file) - F.col("lines")).alias("lines_before"),
-        (F.sum("odd").over(file) - F.col("odd")).alias("odd_before"),
-        F.when(F.count("first_filled").over(file) == 1, F.col("first_filled")).alias("head"),
+        f"sum(n) {so_far} - n - start AS shift",
+        f"sum(n_odd) {so_far} - n_odd AS odd_before",
+        f"IF(count(filled) {so_far} = 1, filled, NULL) AS head",
     )
-    numbered = skew_join(marks, blocks, _BLOCK).selectExpr(
+
+    # A block's offsets have no place, and so come before its lines.
+    so_far = "OVER (PARTITION BY file, block ORDER BY place)"
+    numbered = union_all([marks, offsets]).selectExpr(
         *["file", "raw", "line", "plain", "is_header", "odd"],
-        "lines_before + index AS line_no",
-        "odd_before + odd_lines AS odd_lines",
-        "index <=> head AS heads_file",
+        f"place + first(shift) {so_far} AS line_no",
+        f"first(odd_before) {so_far} + count_if(odd) {so_far} AS odd_lines",
+        f"place <=> first(head) {so_far} AS heads_file",
     )
-    return materialize(numbered)
+    return materialize(numbered.where("line_no IS NOT NULL"))
 
 
 def _judged(numbered: DataFrame, width: int) -> DataFrame:
-    """Each line takes part in the stretch that it lies in; an odd one in the two that it parts."""
-    both = F.expr("IF(odd, array(odd_lines - 1, odd_lines), array(odd_lines))")
-    members = numbered.withColumn("stretch", F.explode(both))
-    members = members.withColumns(
-        {"opens": F.expr("odd AND stretch = odd_lines"), "closes": F.expr("stretch < odd_lines")}
-    )
-    records = _records(members.where("line IS NOT NULL AND stretch > 0"), width)
+    fitting = _fitting_stretches(numbered, width)
+    tally = Tally(_claims(fitting), contested=F.col("claims") > 1)
+    claims = materialize(tally.rows)
+    if tally.counts()["contested"]:
+        claims = _claims(_uncontested(materialize(fitting), width))
 
-    # An odd line belongs to the record that it opens, or else to the one that it closes.
-    claims = records.select(
-        "file",
-        F.col("stretch").alias("record"),
-        "unseen",
-        F.expr("stack(3, stretch, false, stretch, true, stretch + 1, true) AS (odd_lines, odd)"),
-    )
-    lines = skew_join(numbered, claims, ["file", "odd_lines", "odd"], "left")
     verdict = (
         F.when(F.col("heads_file"), F.when(F.col("is_header"), HEADER).otherwise(WRONG_HEADER))
         .when(F.isnotnull("record"), F.when(F.col("plain"), ENCLOSED))
         .when(is_broken(F.col("line")), BROKEN)
         .when(F.expr("line != '' AND NOT plain"), RECORD)
     )
-    singles = lines.select("file", verdict.alias("verdict"), F.col("line").alias("text"))
+    lines = skew_join(numbered, claims, ["file", "odd_lines", "odd"], "left")
 
-    piece = F.struct("line_no", F.expr("IF(odd_lines > record, line, raw) AS text"))
-    joined = lines.where("record IS NOT NULL").groupBy("file", "record").agg(
-        F.when(F.max("unseen") > 0, UNSURE).otherwise(RECORD).alias("verdict"),
-        F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n").alias("text"),
+    # A line has a verdict of its own, or is a piece of a record's, or both if it is enclosed.
+    of_record = f"IF(unseen > 0, '{UNSURE}', '{RECORD}'), IF(odd_lines > record, line, raw)"
+    pieces = lines.withColumn("own", verdict).selectExpr(
+        "file",
+        "line_no",
+        f"stack(2, line_no, own, line, -record, {of_record}) AS (whole, verdict, text)",
     )
-    return singles.where("verdict IS NOT NULL").unionByName(joined.drop("record"))
+    text = F.array_join(F.expr("sort_array(collect_list(struct(line_no, text))).text"), "\n")
+    wholes = pieces.dropna(subset=["whole", "verdict"]).groupBy("file", "whole", "verdict")
+    return wholes.agg(text.alias("text")).drop("whole")
+
 
+def _fitting_stretches(numbered: DataFrame, width: int) -> DataFrame:
+    """The stretches that pass the first two rules, and how many of their lines are ``unseen``.
 
-def _records(members: DataFrame, width: int) -> DataFrame:
-    """The stretches that are records, and how many of their lines are ``unseen``."""
-    by_itself = F.expr("""concat(IF(opens, '', '"'), line, IF(closes, '', '"'))""")
+    A line takes part in the stretch that it lies in, and an odd one in the two that it parts.
+    """
+    both = "explode(IF(odd, array(odd_lines - 1, odd_lines), array(odd_lines))) AS stretch"
+    members = numbered.selectExpr("*", both).where("line IS NOT NULL AND stretch > 0")
+    opens, closes = "odd AND stretch = odd_lines", "stretch < odd_lines"
+    by_itself = F.expr(f"""concat(IF({opens}, '', '"'), line, IF({closes}, '', '"'))""")
     stray = F.col("odd") & is_record_but_for_a_quote(F.col("line"), width)
     measured = members.withColumns({"commas": field_count(by_itself) - 1, "stray": stray})
     unseen = "max(line_no) - min(line_no) + 1 - count(*)"
     stretches = measured.groupBy(*_STRETCH).agg(
-        F.expr("any(closes) AND every(commas IS NOT NULL) AS sound"),
+        F.expr(f"any({closes}) AND every(commas IS NOT NULL) AS sound"),
         F.expr("sum(commas) + 1 AS fields"),
         F.expr("sum(octet_length(raw) + 1) AS bytes"),
         F.expr(f"{unseen} AS unseen"),
+        F.expr(f"{unseen} + count(*) AS lines"),
         F.expr(f"{unseen} + count_if(line != '') AS filled"),
         F.expr(f"{unseen} + count_if(plain OR stray) AS alike"),
-        F.expr("any(opens AND stray) AS opens_astray"),
-        F.expr("any(closes AND stray) AS closes_astray"),
+        F.expr(f"any({opens} AND stray) AS opens_astray"),
+        F.expr(f"any({closes} AND stray) AS closes_astray"),
     )
-    fitting = stretches.where(
-        f"sound AND bytes <= {MAX_RECORD_BYTES} AND filled <= {MAX_RECORD_LINES}"
+    return stretches.where(
+        f"sound AND bytes <= {MAX_RECORD_BYTES} AND lines <= {MAX_RECORD_LINES}"
         f" AND (fields = {width} OR (fields < {width} AND unseen > 0))"
-    )
+    ).where(~_is_damage("alike", width))
 
-    def is_damage(alike: str) -> Column:
-        telling = "true" if width > 2 else f"{width} = 2 AND {alike} >= {NARROW_EVIDENCE}"
-        return F.expr(f"(opens_astray OR closes_astray) AND 2 * ({alike}) > filled AND {telling}")
 
-    def contending(among: DataFrame) -> DataFrame:
-        return among.join(among.selectExpr("file", "stretch + 1 AS stretch"), _STRETCH, "semi")
+def _is_damage(alike: str, width: int) -> Column:
+    telling = "true" if width > 2 else f"{width} = 2 AND {alike} >= {NARROW_EVIDENCE}"
+    return F.expr(f"(opens_astray OR closes_astray) AND 2 * ({alike}) > filled AND {telling}")
+
+
+def _claims(records: DataFrame) -> DataFrame:
+    """Per ``record``: its inner lines, its first and its last; and how many ``claims`` each has."""
+    parts = "stack(3, stretch, false, stretch, true, stretch + 1, true) AS (odd_lines, odd)"
+    return (
+        records.selectExpr("file", "stretch", "unseen", parts)
+        .groupBy("file", "odd_lines", "odd")
+        .agg(*map(F.expr, ("min(stretch) record", "max(unseen) unseen", "count(*) claims")))
+    )
 
-    fitting = materialize(fitting.where(~is_damage("alike")))
-    if contending(fitting).isEmpty():
-        return fitting
 
+def _uncontested(fitting: DataFrame, width: int) -> DataFrame:
+    """Settle it where neighbours claim one line, which is rare."""
     # A last line that begins a record of its own looks like a record too.
     followed = fitting.where(f"fields = {width}").selectExpr("file", "stretch - 1 AS stretch")
-    doubtful = F.expr("opens_astray AND NOT closes_astray") & is_damage("alike + 1")
+    doubtful = F.expr("opens_astray AND NOT closes_astray") & _is_damage("alike + 1", width)
     valid = fitting.where(~doubtful).union(fitting.where(doubtful).join(followed, _STRETCH, "anti"))
 
-    # Of neighbours that contend for lines, which are rare, every second one gives way.
-    rank = F.row_number().over(Window.partitionBy("file").orderBy("stretch"))
-    place = F.row_number().over(Window.partitionBy("file", "run").orderBy("stretch"))
-    runs = contending(valid).select(*_STRETCH, (F.col("stretch") - rank).alias("run"))
-    return valid.join(runs.withColumn("place", place).where("place % 2 = 1"), _STRETCH, "anti")
+    # In a chain of neighbours, every second one gives way.
+    later = valid.join(valid.selectExpr("file", "stretch + 1 AS stretch"), _STRETCH, "semi")
+    chain = "stretch - row_number() OVER (PARTITION BY file ORDER BY stretch) AS chain"
+    place = "row_number() OVER (PARTITION BY file, chain ORDER BY stretch) AS place"
+    giving_way = later.selectExpr(*_STRETCH, chain).selectExpr("*", place).where("place % 2 = 1")
+    return valid.join(giving_way, _STRETCH, "anti")
