@@ -27,6 +27,7 @@ from lendlake.plans.datamart import Datamart
 from lendlake.plans.freshness import Lineage
 from lendlake.plans.layers import Layers
 from lendlake.profiling import columns, dates, validity
+from lendlake.runtime import SESSION_SETTINGS
 from lendlake.sources.csv_files import (
     csv_export,
     csv_scan,
@@ -182,7 +183,7 @@ def _backfill_options(arguments: argparse.Namespace) -> dict:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("lendlake").config("spark.ui.enabled", False).getOrCreate()
+    return SparkSession.builder.appName("lendlake").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _features(arguments: argparse.Namespace) -> None:

@@ -15,6 +15,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,8 +50,8 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("silver", "features", "labels")
 
-# A month of the feature store is joined anew, not patched, once it has so many patches or they hold
-# this share of its rows. That bounds what readers pay, at a few times the patches' own cost.
+# A month of the feature store is joined anew, not patched, once it has so many patches or they
+# would hold this share of its rows. That bounds what readers pay, at a few times their own cost.
 MAX_PATCHES = 64
 MAX_PATCHED_SHARE = 0.25
 
@@ -212,19 +213,19 @@ def update_silver(mart: Datamart, feed: Feed, months: Sequence[date] | None = No
 
 def update_features(mart: Datamart, months: Sequence[date] | None = None) -> list[Step]:
     """Bring the stale months of the feature store up to date, and its silver before it."""
-    chains = run_concurrently(mart.spark, lambda x: update_silver(mart, x, months), JOINED_FEEDS)
+    below = run_concurrently(mart.spark, lambda x: update_silver(mart, x, months), JOINED_FEEDS)
 
     def extend(gains: Gains, inputs: Inputs) -> dict[date, int]:
         silver = {feed: mart.silver(feed).read(inputs) for feed in JOINED_FEEDS}
         added = {feed: mart.silver(feed).added(gains[silver_name(feed)]) for feed in JOINED_FEEDS}
         return mart.feature_store.patch(*changed_features(silver, added), inputs)
 
-    def has_room(note: Snapshot) -> bool:
-        patched = sum(patch.rows for patch in note.additions)
+    def has_room(note: Snapshot, new_rows: int) -> bool:
+        patched = new_rows + sum(patch.rows for patch in note.additions)
         return len(note.additions) < MAX_PATCHES and patched <= MAX_PATCHED_SHARE * note.rows
 
     own = _update(mart, FEATURE_STORE, months, extend, lambda x: build_features(mart, x), has_room)
-    return [step for chain in (*chains, own) for step in chain]
+    return list(chain(*below, own))
 
 
 def update_labels(mart: Datamart, months: Sequence[date] | None = None) -> list[Step]:
@@ -292,7 +293,7 @@ def feature_backfill(
     def refine(feed: Feed) -> list[Step]:
         return refine_feed(mart, feed, locations[feed.name], months, run_id, months_per_job)
 
-    steps = [step for chain in run_concurrently(spark, refine, FEATURE_FEEDS) for step in chain]
+    steps = list(chain(*run_concurrently(spark, refine, FEATURE_FEEDS)))
     if due := _due(mart.feature_store, months, run_id, steps):
         steps.append(build_features(mart, due, run_id, months_per_job))
     return _report(mart.feature_store, steps)
@@ -356,21 +357,17 @@ def _update(
     months: Sequence[date] | None,
     extend: Callable[[Gains, Inputs], dict[date, int]],
     build: Callable[[list[date]], Step],
-    has_room: Callable[[Snapshot], bool] = lambda note: True,
+    has_room: Callable[[Snapshot, int], bool] = lambda note, new_rows: True,
 ) -> list[Step]:
     """Call ``extend`` for stale months whose sources have only grown, ``build`` for the rest."""
     mart.named(store).recover()
     lineage, steps = Lineage(mart, months), []
     stale = {month: lineage.growth(store, month) for month in lineage.stale_months(store)}
-    grown = {m: gain for m, gain in stale.items() if gain and has_room(lineage.notes(store)[m])}
-    if grown:
-        gains = {
-            source: {month: gain.get(source, ()) for month, gain in grown.items()}
-            for source in MONTHLY_SOURCES[store]
-        }
-        loaded = {m: sum(x.rows for own in gains.values() for x in own[m]) for m in grown}
+    new_rows = {m: sum(x.rows for x in chain(*gain.values())) for m, gain in stale.items() if gain}
+    if grown := {m: n for m, n in new_rows.items() if has_room(lineage.notes(store)[m], n)}:
+        gains = {x: {m: stale[m].get(x, ()) for m in grown} for x in MONTHLY_SOURCES[store]}
         saved = extend(gains, lineage.inputs(store, grown))
-        steps.append(_logged(Step(*store.split("/"), loaded, saved)))
+        steps.append(_logged(Step(*store.split("/"), grown, saved)))
     if others := [month for month in stale if month not in grown]:
         steps.append(build(others))
     return steps

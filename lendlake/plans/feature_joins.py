@@ -30,10 +30,11 @@ JOINED_FEEDS = (CLICKSTREAM, FINANCIALS, ATTRIBUTES)
 # A customer with more rows in a month of a feed is frequent. Any other makes a tile at most.
 ORDINARY_ROWS = round(TILE_ROWS ** (1 / len(JOINED_FEEDS)))
 
-# So many frequent customer-months are broadcast at most, and so many are named to the scans, which
-# then skip their row groups.
+# So many frequent customer-months are broadcast at most.
 MAX_FREQUENT = 200_000
-SKIPPED_IN_SCANS = 256
+
+# So many customers are named to a scan at most. Buckets are sorted, so it then skips whole pages.
+NAMED_IN_SCANS = 256
 
 
 def changed_features(
@@ -48,8 +49,12 @@ def changed_features(
     keys = list(CUSTOMER_MONTH)
     sides = union_all(added[feed].select(keys) for feed in (FINANCIALS, ATTRIBUTES))
     replaced = materialize(sides.dropna().distinct())
-    wanted = KeyBitmap(replaced.union(added[CLICKSTREAM].select(keys)), keys)
-    clickstream, *others = [wanted.maybe_wanted(silver[feed]) for feed in JOINED_FEEDS]
+    wanted, tables = replaced.union(added[CLICKSTREAM].select(keys)), map(silver.get, JOINED_FEEDS)
+    ids = [x for x, in wanted.select(CUSTOMER).dropna().distinct().take(NAMED_IN_SCANS + 1)]
+    if len(ids) <= NAMED_IN_SCANS:
+        clickstream, *others = [rows.where(F.col(CUSTOMER).isin(ids)) for rows in tables]
+    else:
+        clickstream, *others = map(KeyBitmap(wanted, keys).maybe_wanted, tables)
     spine = [
         skew_join(clickstream, replaced, keys, "left_semi"),
         skew_join(added[CLICKSTREAM], replaced, keys, "left_anti"),
@@ -93,7 +98,7 @@ def colocated_features(mart: Datamart, months: Sequence[date]) -> DataFrame | No
         return None
     frequent = union_all(store.read(months) for store in counts)
     by_size = frequent.dropna().orderBy(F.desc("count"))
-    largest = by_size.take(SKIPPED_IN_SCANS) if n_frequent else []
+    largest = by_size.take(NAMED_IN_SCANS) if n_frequent else []
     frequent = F.broadcast(frequent.selectExpr(f"{CUSTOMER} AS _id", f"{SNAPSHOT} AS _month"))
 
     def ordinary(feed: Feed, month: date) -> DataFrame:

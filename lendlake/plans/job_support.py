@@ -16,8 +16,9 @@ from lendlake.sources.feeds import FEATURE_FEEDS, LOANS, Feed
 
 
 def open_job(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Layers, Datamart]:
-    """A job's inputs, and the datamart that it writes to."""
-    return Layers(spark, data_dir), Datamart(spark, output_folder(spark, output_dir))
+    """A job's inputs, without erased customers, and the datamart that it writes to."""
+    mart = Datamart(spark, output_folder(spark, output_dir))
+    return Layers(spark, data_dir, mart.without_erased), mart
 
 
 def store_silver(layers: Layers, mart: Datamart, feeds: Sequence[Feed]) -> None:

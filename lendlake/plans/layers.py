@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.months import Period
-from lendlake.operators.rows import union_all
+from lendlake.operators.rows import Filter, union_all
 from lendlake.plans.bronze import bronze_ingest
 from lendlake.plans.datamart import FEATURE_STORE, Datamart
 from lendlake.plans.freshness import Lineage, silver_name
@@ -27,11 +27,12 @@ class Layers(InputTables):
     If ``folder`` holds input tables, these are lazy views with the rows that a backfill would
     store. If it is the root of a datamart instead, they are the stored tables, so that a report
     need not clean the feeds again. Months that only a stream has stored there count too, and
-    stale months are refused.
+    stale months are refused. Rows of input tables pass through ``admit`` as they land.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, admit: Filter = lambda rows: rows) -> None:
         super().__init__(spark, folder)
+        self._admit = admit
         self.period = Period.of(spark)
         self.months = self.period.months
         has_feeds = any(name.startswith("raw_") for name in self._names)
@@ -41,7 +42,7 @@ class Layers(InputTables):
     def bronze(self, feed: Feed) -> DataFrame:
         if self.stored:
             return self.stored.bronze(feed).read(self.months).drop(UPLOAD_BATCH)
-        return bronze_ingest(self.raw(feed), self.months)
+        return self._admit(bronze_ingest(self.raw(feed), self.months))
 
     def silver(self, feed: Feed) -> DataFrame:
         if self.stored:

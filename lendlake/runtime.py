@@ -20,6 +20,15 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_TASKS = 8
 
+# For a session that runs these jobs; results do not depend on them. A backfill generates more
+# classes than Spark keeps compiled by default, and noting where each column was built in Python
+# takes several calls into the JVM.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.

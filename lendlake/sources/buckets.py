@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from json import loads
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.operators.rows import quoted
+from lendlake.operators.rows import Filter, quoted
 from lendlake.sources.feeds import CUSTOMER, SNAPSHOT
 from lendlake.sources.snapshots import Snapshot, SnapshotStore
 
@@ -30,7 +30,7 @@ class BucketedStore(SnapshotStore):
         root: str,
         schema: str,
         buckets: int,
-        admit: Callable[[DataFrame], DataFrame],
+        admit: Filter,
     ) -> None:
         super().__init__(spark, root, schema, admit=admit)
         self.buckets = buckets
@@ -40,6 +40,8 @@ class BucketedStore(SnapshotStore):
 
     def by_bucket(self, month: date, note: Snapshot) -> DataFrame:
         """A month that :meth:`is_bucketed`, without its date, as a scan with a task per bucket."""
+        if not note.rows:
+            return self.read([month]).drop(SNAPSHOT)
         schema = StructType.fromJson(loads(note.schema))
         with self._declared(self.path(month), schema, by_month=False) as name:
             return self.spark.table(name)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from json import loads
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from lendlake.folders import Folder
 from lendlake.months import as_date
-from lendlake.operators.rows import quoted, union_all
+from lendlake.operators.rows import Filter, quoted, union_all
 from lendlake.runtime import run_concurrently
 from lendlake.sources.csv_files import STORED_CSV
 from lendlake.sources.feeds import SNAPSHOT
@@ -112,7 +112,7 @@ class SnapshotStore:
         root: str,
         schema: str,
         fmt: str = "parquet",
-        admit: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        admit: Filter = lambda rows: rows,
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lendlake.folders import Folder
 from lendlake.months import as_date
-from lendlake.operators.rows import union_all
+from lendlake.operators.rows import Filter, union_all
 from lendlake.operators.versions import greatest_per_key
 from lendlake.sources.csv_files import STORED_CSV
 from lendlake.sources.feeds import SNAPSHOT
@@ -23,8 +23,6 @@ FOLD_EVERY = 32
 _TABLE_NOTE = "_TABLE"
 _START_NOTE = "_START"
 
-Filter = Callable[[DataFrame], DataFrame]
-
 
 class AppendTable:
     """Rows in one folder per batch, within one per ``snapshot_date`` if ``by_month``.

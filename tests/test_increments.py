@@ -11,7 +11,7 @@ import pytest
 
 from lendlake.folders import Folder
 from lendlake.months import END_SETTING
-from lendlake.plans import backfill
+from lendlake.plans import backfill, feature_joins
 from lendlake.plans.datamart import Datamart
 from lendlake.plans.freshness import Lineage
 from lendlake.sources import snapshots
@@ -115,6 +115,7 @@ def test_uploads_cost_their_own_keys_and_give_the_gold_of_a_full_rebuild(
     finances = [row(FINANCIALS, 400), row(FINANCIALS, 999), row(FINANCIALS, 8, interest_rate="0")]
     assert gold_rows_written(upload(1, CLICKSTREAM, clicks), upload(2, FINANCIALS, finances)) == 5
 
+    monkeypatch.setattr(feature_joins, "NAMED_IN_SCANS", 1)
     profiles = [row(ATTRIBUTES, 400), row(ATTRIBUTES, 400, age="31"), row(ATTRIBUTES, 401, FEB)]
     clicks = [row(CLICKSTREAM, 400), row(CLICKSTREAM, None)]
     assert gold_rows_written(upload(3, ATTRIBUTES, profiles), upload(4, CLICKSTREAM, clicks)) == 8

@@ -151,18 +151,21 @@ def test_a_change_log_is_folded_and_ignores_a_replay(spark, tmp_path):
         "stream_gold_features",
         "stream_financials_upsert",
         "stream_label_feature_join",
+        "stream_uploads_to_gold",
     ],
 )
 def test_a_small_batch_costs_the_same_after_a_longer_history(spark, medium_dir, tmp_path, name):
+    streamed = STREAMED_TABLES.get(name, ["feed_files"])
+
     def cost(history_rows: int) -> tuple[int, int]:
         inputs, output = tmp_path / f"in{history_rows}", tmp_path / f"out{history_rows}"
         tables = {x: pq.read_table(f"{medium_dir}/{x}.parquet") for x in made_up.SCHEMAS}
         for table, rows in tables.items():
             (inputs / f"{table}.parquet").mkdir(parents=True)
-            history = rows.slice(20, history_rows) if table in STREAMED_TABLES[name] else rows
+            history = rows.slice(20, history_rows) if table in streamed else rows
             pq.write_table(history, inputs / f"{table}.parquet" / "history.parquet")
         getattr(jobs, name)(spark, str(inputs), str(output))
-        for table in STREAMED_TABLES[name]:
+        for table in streamed:
             pq.write_table(tables[table].slice(0, 20), inputs / f"{table}.parquet" / "new.parquet")
         read, before = bytes_read(spark), files_under(output)
         getattr(jobs, name)(spark, str(inputs), str(output))
