@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -47,6 +47,10 @@ class Folder:
         with ThreadPoolExecutor(PARALLEL_NOTES) as pool:
             list(pool.map(self.write_note, notes, notes.values()))
 
+    def read_notes(self, names: Iterable[str]) -> list[dict[str, Any] | None]:
+        with ThreadPoolExecutor(PARALLEL_NOTES) as pool:
+            return list(pool.map(self.read_note, names))
+
     def read_note(self, name: str) -> dict[str, Any] | None:
         """The note, or ``None`` if it is absent or its writer stopped halfway."""
         path = self._locate(name)

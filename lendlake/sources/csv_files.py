@@ -6,7 +6,9 @@ import os
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import starmap
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -193,11 +195,14 @@ def csv_stream(spark: SparkSession, path: str, schema: str, **options: str) -> D
     rows = spark.readStream.schema(schema).options(**_DIALECT, **options).csv(path)
     *others, last = map(F.col, StructType.fromDDL(schema).names)
 
-    def holds_record(cell: Column) -> Column:
-        return cell.rlike(rf"\n(?:[^,\n]*+,){{{len(others)}}}")
+    def joins_two_lines(place: int, cell: Column) -> Column:
+        rest, start = (rf"(?:[^,\n]*+,){{{n}}}" for n in (len(others) - place, place))
+        seam = rf"^{rest}[^,\n]*+\n(?s:.*\n)?{start}[^,\n]*+\z"
+        return cell.contains("\n") & cell.rlike(seam)
 
-    # The value that swallows the records is the last that its row has.
-    swallowed = holds_record(F.coalesce(last, *reversed(others)))
+    # A lone quote makes the last value of its row, and two in one column make a row of full width.
+    swallowed = F.coalesce(last, *reversed(others)).rlike(rf"\n(?:[^,\n]*+,){{{len(others)}}}")
+    swallowed = reduce(or_, starmap(joins_two_lines, enumerate([*others, last])), swallowed)
     message = F.concat(F.col("_metadata.file_path"), F.lit(" has a stray quote."))
     return rows.where(F.when(swallowed, F.raise_error(message)).isNull())
 

@@ -289,8 +289,8 @@ class SnapshotStore:
         present = {date.fromisoformat(name.removeprefix(prefix)) for name in names}
         if months is not None:
             present &= set(map(as_date, months))
-        notes = {month: self._folder.read_note(_note_name(month)) for month in sorted(present)}
-        return {month: Snapshot.from_note(x) if x else None for month, x in notes.items()}
+        notes = zip(sorted(present), self._folder.read_notes(map(_note_name, sorted(present))))
+        return {month: Snapshot.from_note(note) if note else None for month, note in notes}
 
     def pending(self, months: Iterable[date], run_id: str | None) -> list[date]:
         """Those of ``months`` that the run ``run_id`` has not finished; without an id, all."""

@@ -47,9 +47,10 @@ def test_columns_are_found_by_name_and_absent_ones_are_null(spark, tmp_path):
     assert raw.collect() == [("7", None, "30", None, None, "2023-01-01")]
 
 
-def test_a_stream_stops_at_a_stray_quote(spark, tmp_path):
+@pytest.mark.parametrize("closing", ["", 'LN2",7,,0,0,0,0,0,\n'], ids=["alone", "paired"])
+def test_a_stream_stops_at_a_stray_quote(spark, tmp_path, closing):
     line = "LN1,7,2023-01-01,0,0,0,0,0,2023-01-01\n"
-    (tmp_path / "raw_loans.csv").write_text(f'{",".join(LOANS.columns)}\n"{line * 3}')
+    (tmp_path / "raw_loans.csv").write_text(f'{",".join(LOANS.columns)}\n"{line * 3}{closing}')
     with pytest.raises(StreamingQueryException, match="stray quote"):
         stream_bad_rate_curve(spark, str(tmp_path))
 
