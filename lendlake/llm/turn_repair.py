@@ -293,7 +293,7 @@ def _edited(rows: DataFrame, planned: DataFrame) -> DataFrame:
         "conv_id long, position long, turn long, action string, initial string, digest binary",
     )
     # An insert has no digest, and makes a group of its own.
-    alone = F.when(F.isnull("digest"), F.col("position")).alias("alone")
+    alone = F.when(F.isnull("digest"), F.struct("conv_id", "position")).alias("alone")
     edit = F.struct("conv_id", "position", "turn", "action", "initial").alias("edit")
     said = F.struct("role", "text").alias("said")
     both = union_all([edits.select("digest", alone, edit), rows.select("digest", said)])
