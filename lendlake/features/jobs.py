@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.credit.panel import vintage
 from lendlake.features import derived, point_in_time, stability, strength
-from lendlake.plans.freshness import OCCUPATION_TABLE, SERVING_TABLE, TRAINING_TABLE
+from lendlake.plans.freshness import (
+    CARRIED_FORWARD,
+    OCCUPATION_TABLE,
+    SERVING_TABLE,
+    TRAINING_TABLE,
+)
 from lendlake.plans.gold import NUMERIC_FEATURES
 from lendlake.plans.job_support import open_job
 from lendlake.plans.layers import Layers
-from lendlake.plans.refresh import current_table, publish_derived
+from lendlake.plans.refresh import current_table, publish_derived, store_derived
 from lendlake.sources.feeds import (
     ATTRIBUTES,
     CLICKSTREAM,
@@ -45,9 +50,7 @@ def features_carried_forward(
     rows = point_in_time.features_carried_forward(
         *map(layers.silver, (CLICKSTREAM, FINANCIALS, ATTRIBUTES))
     )
-    store = mart.store("gold/features_carried_forward", rows.schema.toDDL())
-    store.replace(rows, layers.months)
-    return store.read()
+    return store_derived(layers, mart, CARRIED_FORWARD, rows)
 
 
 def latest_customer_features(

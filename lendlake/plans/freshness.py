@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from hashlib import sha256
 
 from lendlake.plans.datamart import (
     DEFINITION,
@@ -25,6 +26,7 @@ from lendlake.sources.snapshots import Addition, Inputs, Snapshot
 TRAINING_TABLE = "gold/labelled_features"
 SERVING_TABLE = "gold/latest_customer_features"
 OCCUPATION_TABLE = "gold/occupation_history"
+CARRIED_FORWARD = "gold/features_carried_forward"
 
 
 def bronze_name(feed: Feed) -> str:
@@ -35,6 +37,10 @@ def silver_name(feed: Feed) -> str:
     return f"silver/{feed.name}"
 
 
+def quarantine_name(feed: Feed) -> str:
+    return f"quarantine/{feed.name}"
+
+
 # A month of a store comes from the same month of these. It is due once the first of them has it.
 MONTHLY_SOURCES: dict[str, tuple[str, ...]] = {
     **{silver_name(feed): (bronze_name(feed),) for feed in ALL_FEEDS},
@@ -42,6 +48,13 @@ MONTHLY_SOURCES: dict[str, tuple[str, ...]] = {
     LABEL_STORE: (silver_name(LOANS),),
 }
 
+# These stores have only the months that their jobs were run for.
+OPTIONAL_SOURCES: dict[str, tuple[str, ...]] = {
+    **{quarantine_name(feed): (bronze_name(feed),) for feed in ALL_FEEDS},
+    CARRIED_FORWARD: MONTHLY_SOURCES[FEATURE_STORE],
+}
+_SOURCES = MONTHLY_SOURCES | OPTIONAL_SOURCES
+
 # A published table comes from the silver of these feeds, in all months of its period.
 PUBLISHED_FEEDS: dict[str, tuple[Feed, ...]] = {
     TRAINING_TABLE: (LOANS, FINANCIALS, ATTRIBUTES, CLICKSTREAM),
@@ -66,24 +79,35 @@ class Lineage:
     def inputs(
         self, store: str, months: Iterable[date], definition: LabelDefinition | None = None
     ) -> Inputs:
-        """What ``months`` of a store would be built from now. Labels have their definition too."""
+        """What ``months`` of a store would be built from now.
+
+        Labels have their definition too, and what is carried forward the earlier of these months.
+        """
         rules = {}
         if store == LABEL_STORE:
             rules[DEFINITION] = str(definition or self._mart.label_definition())
-        sources = {name: self.notes(name) for name in MONTHLY_SOURCES[store]}
-        return {
-            month: rules | {name: x[month].version for name, x in sources.items() if x.get(month)}
-            for month in months
-        }
+        sources = {name: self.notes(name) for name in _SOURCES[store]}
+        inputs, history = {}, sha256()
+        for month in sorted(months):
+            versions = {name: x[month].version for name, x in sources.items() if x.get(month)}
+            if store == CARRIED_FORWARD:
+                history.update(repr([versions.get(name) for name in _SOURCES[store][1:]]).encode())
+                rules["history"] = history.hexdigest()
+            inputs[month] = rules | versions
+        return inputs
 
     def stale_months(self, store: str) -> list[date]:
         """The months that are unfinished, missing, or built from what has changed or is stale."""
         notes = self.notes(store)
         stale = {month for month, note in notes.items() if note is None}
-        if sources := MONTHLY_SOURCES.get(store):
+        if sources := _SOURCES.get(store):
             upstream = [set(self.stale_months(source)) for source in sources]
-            due = self.inputs(store, {*notes, *self.notes(sources[0]), *upstream[0]})
+            coming = {*self.notes(sources[0]), *upstream[0]} if store in MONTHLY_SOURCES else ()
+            due = self.inputs(store, {*notes, *coming})
             stale |= {*_not_built_from(due, notes), *(due.keys() & set().union(*upstream))}
+            if store == CARRIED_FORWARD:
+                first = min(set().union(*upstream[1:]), default=date.max)
+                stale |= {month for month in notes if month >= first}
         return sorted(stale)
 
     def growth(self, store: str, month: date) -> dict[str, Sequence[Addition]] | None:
@@ -122,7 +146,7 @@ class Lineage:
 
     def everything_stale(self) -> Mapping[str, list[date | None]]:
         """By store, in the order of building; a published table has ``None`` for its month."""
-        stores = {name: months for name in MONTHLY_SOURCES if (months := self.stale_months(name))}
+        stores = {name: months for name in _SOURCES if (months := self.stale_months(name))}
         return stores | {name: [None] for name in self.stale_tables()}
 
     def require_fresh(self, store: str, excused: Iterable[date] = ()) -> None:

@@ -19,10 +19,12 @@ from lendlake.plans import accounting, backfill, closing, corrections, gold
 from lendlake.plans.accounting import ROWS, ROWS_WITH_FINANCIALS
 from lendlake.plans.bronze import bronze_ingest, landing_account
 from lendlake.plans.datamart import Datamart
+from lendlake.plans.freshness import quarantine_name
 from lendlake.plans.job_support import load_datamart, open_job, store_silver
 from lendlake.plans.landing import Landing, land_files
 from lendlake.plans.layers import Layers
 from lendlake.plans.quarantine import rejected_rows
+from lendlake.plans.refresh import store_derived
 from lendlake.plans.silver import CLEANING
 from lendlake.runtime import materialize, run_concurrently
 from lendlake.sources.feeds import (
@@ -126,9 +128,8 @@ def financials_quarantine(
 ) -> DataFrame:
     """Store the financial rows that silver rejects, with every rule that each one broke."""
     layers, mart = open_job(spark, data_dir, output_dir)
-    quarantine = mart.quarantine(FINANCIALS)
-    quarantine.replace(rejected_rows(FINANCIALS, layers.bronze(FINANCIALS)), layers.months)
-    return quarantine.read()
+    rejected = rejected_rows(FINANCIALS, layers.bronze(FINANCIALS))
+    return store_derived(layers, mart, quarantine_name(FINANCIALS), rejected)
 
 
 def gold_feature_month(

@@ -9,21 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.features.derived import occupation_history
-from lendlake.features.point_in_time import labelled_features, latest_features
+from lendlake.features.point_in_time import (
+    features_carried_forward,
+    labelled_features,
+    latest_features,
+)
 from lendlake.operators.rows import quoted, union_all
 from lendlake.plans.backfill import Step, update_features, update_labels, update_silver
 from lendlake.plans.datamart import Datamart
 from lendlake.plans.freshness import (
+    CARRIED_FORWARD,
     MONTHLY_SOURCES,
     OCCUPATION_TABLE,
     PUBLISHED_FEEDS,
     SERVING_TABLE,
     TRAINING_TABLE,
     Lineage,
+    quarantine_name,
 )
 from lendlake.plans.layers import Layers
+from lendlake.plans.quarantine import rejected_rows
 from lendlake.runtime import materialize, run_concurrently
-from lendlake.sources.feeds import ALL_FEEDS, ARRIVAL, SNAPSHOT
+from lendlake.sources.feeds import ALL_FEEDS, ARRIVAL, ATTRIBUTES, CLICKSTREAM, FINANCIALS, SNAPSHOT
 from lendlake.sources.literals import literal_table
 
 # How each published table is made from the silver of its ``PUBLISHED_FEEDS``.
@@ -47,7 +54,7 @@ def refresh(mart: Datamart) -> list[Step]:
     steps = run_concurrently(spark, lambda feed: update_silver(mart, feed), ALL_FEEDS)
     steps += run_concurrently(spark, lambda update: update(mart), golds)
     run_concurrently(spark, lambda name: _republish(mart, name), Lineage(mart).stale_tables())
-    return [step for chain in steps for step in chain]
+    return [step for chain in (*steps, _update_optional(mart)) for step in chain]
 
 
 def refresh_report(mart: Datamart, months: Sequence[date]) -> DataFrame:
@@ -97,11 +104,18 @@ def refresh_report(mart: Datamart, months: Sequence[date]) -> DataFrame:
 
 def publish_derived(layers: Layers, mart: Datamart, name: str) -> DataFrame:
     """Publish one of ``RECIPES``. It is fresh only if made from that datamart's own silver."""
-    own = layers.stored and layers.stored.root == mart.root
-    origin = Lineage(mart).origin(name, layers.months) if own else None
+    origin = Lineage(mart).origin(name, layers.months) if _reads_itself(layers, mart) else None
     return mart.publish(name, _derived(layers, name), origin)
 
 
+def store_derived(layers: Layers, mart: Datamart, name: str, rows: DataFrame) -> DataFrame:
+    """Likewise for the period's months of an optional store, with ``rows`` from ``layers``."""
+    inputs = Lineage(mart).inputs(name, layers.months) if _reads_itself(layers, mart) else None
+    store = mart.store(name, rows.schema.toDDL())
+    store.replace(rows, layers.months, inputs=inputs)
+    return store.read()
+
+
 def current_table(layers: Layers, name: str) -> DataFrame:
     """One of ``RECIPES``: as a datamart has published it if that is fresh, or else from silver."""
     if layers.stored and Lineage(layers.stored).is_fresh(name, layers.months):
@@ -109,6 +123,31 @@ def current_table(layers: Layers, name: str) -> DataFrame:
     return _derived(layers, name)
 
 
+def _reads_itself(layers: Layers, mart: Datamart) -> bool:
+    return bool(layers.stored) and layers.stored.root == mart.root
+
+
+def _update_optional(mart: Datamart) -> list[Step]:
+    lineage, steps = Lineage(mart), []
+
+    def carried_forward(due: list[date]) -> DataFrame:
+        earlier = [month for month in lineage.notes(CARRIED_FORWARD) if month <= due[-1]]
+        sides = [mart.silver(feed).read(earlier) for feed in (FINANCIALS, ATTRIBUTES)]
+        return features_carried_forward(mart.silver(CLICKSTREAM).read(due), *sides)
+
+    quarantines = {quarantine_name(feed): feed for feed in ALL_FEEDS}
+    for name in (*quarantines, CARRIED_FORWARD):
+        if due := lineage.stale_months(name):
+            if feed := quarantines.get(name):
+                rows = rejected_rows(feed, mart.bronze(feed).read(due))
+            else:
+                rows = carried_forward(due)
+            inputs = lineage.inputs(name, lineage.notes(name))
+            saved = mart.named(name).replace(rows, due, inputs=inputs)
+            steps.append(Step(*name.split("/"), saved, saved))
+    return steps
+
+
 def _derived(layers: Layers, name: str) -> DataFrame:
     return RECIPES[name](*map(layers.silver, PUBLISHED_FEEDS[name]))
 

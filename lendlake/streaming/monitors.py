@@ -11,9 +11,10 @@ from lendlake.functions.arithmetic import months_apart
 from lendlake.functions.parsing import parse_date
 from lendlake.operators.rows import union_all, union_tagged
 from lendlake.plans.gold import BAD_DPD
-from lendlake.sources.feeds import FINANCIALS, LOANS, SNAPSHOT
+from lendlake.sources.feeds import CUSTOMER, FINANCIALS, LOANS, SNAPSHOT
 from lendlake.streaming.base import Stream, cached
-from lendlake.streaming.sinks import ChangeLog
+from lendlake.streaming.sealing import SealedStream
+from lendlake.streaming.sinks import AppendTable, ChangeLog
 
 
 class Monitor(Stream):
@@ -46,17 +47,18 @@ class BadRateMonitor(Monitor):
         return bad_rates(self.cleaned(LOANS, loans), [vintage(), "mob"])
 
 
-class LoanStatusMonitor(Monitor):
+class LoanStatusMonitor(Monitor, SealedStream):
     """Each loan's current and worst delinquency and its running streak, in any order of arrival.
 
     The state is the highest days past due for each month of the period, so it has a fixed size per
     loan, and a late row that fills a gap can still lengthen a streak. A checkpoint therefore
-    belongs to one period: choose one that reaches far enough ahead.
+    belongs to one period: choose one that reaches far enough ahead. The log also names a customer
+    of each loan, by whom an erasure finds it.
     """
 
     schema = (
         "loan_id string, latest_month date, current_dpd int, worst_dpd int, first_bad_month date,"
-        " months_seen int, streak int"
+        f" months_seen int, streak int, {CUSTOMER} string"
     )
     keys = ("loan_id",)
 
@@ -65,13 +67,19 @@ class LoanStatusMonitor(Monitor):
         slots = ", ".join(f"max(IF({SNAPSHOT} = DATE'{m}', dpd, NULL))" for m in self.months)
         until_latest = F.slice("dpds", 1, months_apart("latest_month", first) + 1)
         bad_slots = F.transform("dpds", lambda dpd, slot: F.when(dpd >= BAD_DPD, slot))
+        named = F.struct(F.isnotnull(CUSTOMER), self.sealed("loan_id", CUSTOMER).alias("loan"))
         return (
             identified(self.cleaned(LOANS, loans))
-            .groupBy("loan_id")
-            .agg(F.max(SNAPSHOT).alias("latest_month"), F.expr(f"array({slots}) AS dpds"))
+            .withColumns({"key": self.pseudonym("loan_id"), "named": named})
+            .groupBy("key")
+            .agg(
+                F.max("named").alias("named"),
+                F.max(SNAPSHOT).alias("latest_month"),
+                F.expr(f"array({slots}) AS dpds"),
+            )
             .withColumn("dpds", until_latest)
             .select(
-                "loan_id",
+                "named.loan",
                 "latest_month",
                 F.element_at("dpds", -1).alias("current_dpd"),
                 F.array_max("dpds").alias("worst_dpd"),
@@ -81,6 +89,15 @@ class LoanStatusMonitor(Monitor):
             )
         )
 
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        super().write(self.unsealed(batch, loan=f"loan_id string, {CUSTOMER} string"), batch_id)
+
+    def start_over(self) -> AppendTable:
+        return self.changes
+
+    def current(self) -> DataFrame:
+        return super().current().drop(CUSTOMER)
+
 
 class LateArrivalMonitor(Monitor):
     """How many late records arrive each week, and how far back they reach.

@@ -42,7 +42,7 @@ def files_naming_the_customer(root: str) -> list[str]:
         return path.read_bytes().decode(errors="replace")
 
     files = [x for x in Path(root).rglob("*") if x.is_file() and "erased_customers" not in x.parts]
-    marks = [f"CUS_{ERASED}", f"{ERASED},", f"'{ERASED}'", f"Up {ERASED}"]
+    marks = [f"CUS_{ERASED}", f"{ERASED},", f"'{ERASED}'", f"Up {ERASED}", f"LN{ERASED % 1000}"]
     texts = {str(path.relative_to(root)): content(path) for path in files}
     return [name for name, text in texts.items() if any(mark in text for mark in marks)]
 
@@ -86,7 +86,7 @@ def test_no_table_keeps_an_erased_customer_and_no_job_brings_them_back(spark, tm
         assert files_naming_the_customer(mart.root) == []
         assert Lineage(mart).everything_stale() == stale
         assert Layers(spark, mart.root).feature_store().select("fe_1").distinct().count() == 4
-        assert [note.read_text() for note in notes] == ["{}", "{}"]
+        assert [note.read_text() for note in notes] == ["{}"] * 3
         for note, secret in zip(notes, secrets):
             side = {"joinSide": "left"} if "pairs" in note.parent.name else {}
             state = spark.read.load(f"{note.parent}/{secret['checkpoint']}", "statestore", **side)

@@ -8,16 +8,22 @@ from datetime import datetime
 import pytest
 
 from lendlake.cli import main
-from lendlake.features.jobs import labelled_features, latest_customer_features, training_table
+from lendlake.features.jobs import (
+    features_carried_forward,
+    labelled_features,
+    latest_customer_features,
+    training_table,
+)
 from lendlake.folders import Folder
 from lendlake.months import END_SETTING
 from lendlake.plans import backfill, corrections
 from lendlake.plans.datamart import FEATURE_STORE, LABEL_STORE, Datamart, StaleTableError
-from lendlake.plans.freshness import SERVING_TABLE, TRAINING_TABLE, Lineage
+from lendlake.plans.freshness import CARRIED_FORWARD, SERVING_TABLE, TRAINING_TABLE, Lineage
 from lendlake.plans.job_support import load_datamart
+from lendlake.plans.jobs import financials_quarantine
 from lendlake.plans.layers import Layers
 from lendlake.plans.refresh import refresh
-from lendlake.sources.feeds import FINANCIALS, LOANS, Feed
+from lendlake.sources.feeds import CLICKSTREAM, FINANCIALS, LOANS, Feed
 from lendlake.sources.literals import literal_table
 from lendlake.sources.snapshots import SnapshotStore
 from tests import made_up
@@ -80,6 +86,23 @@ def test_after_a_landing_all_below_it_is_refused_until_it_is_refreshed(spark, ma
     assert_follows_from_bronze(mart)
 
 
+def test_the_quarantine_follows_bronze_and_carried_features_their_earlier_months(spark, mart):
+    for job in (financials_quarantine, features_carried_forward):
+        job(spark, mart.root, mart.root)
+    assert not Lineage(mart).everything_stale()
+    added = late(spark, FINANCIALS, row(FINANCIALS, 1, interest_rate="0"), row(FINANCIALS, 77))
+    corrections.add_late_rows(mart, FINANCIALS, added, "finances", MONTHS)
+    stale = Lineage(mart).everything_stale()
+    assert (stale["quarantine/financials"], stale[CARRIED_FORWARD]) == ([JAN], [JAN, FEB])
+
+    visit = late(spark, CLICKSTREAM, row(CLICKSTREAM, 77, FEB))
+    corrections.add_late_rows(mart, CLICKSTREAM, visit, "visit", MONTHS)
+    refresh(mart)
+    assert not Lineage(mart).everything_stale()
+    assert mart.quarantine(FINANCIALS).read().first().failed_rules == "interest_rate"
+    assert mart.named(CARRIED_FORWARD).read([FEB]).where("fe_1 = 77").first().interest_rate == 12.5
+
+
 def test_models_never_train_on_the_table_from_before_a_merge(spark, mart):
     assert corrections.merge_corrections(mart, LOANS, late(spark, LOANS, row(LOANS, 77))) == [JAN]
     assert Lineage(mart).everything_stale() == {TRAINING_TABLE: [None]}
