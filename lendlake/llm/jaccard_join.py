@@ -12,7 +12,7 @@ which loses no link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import blake2b
 from itertools import groupby
@@ -63,13 +63,13 @@ def near_duplicate_classes(
     texts = docs.select(id_of(id_column).alias("doc_id"), text.alias("text"))
     commonness = spark.sparkContext.broadcast(word_commonness(texts))
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices(batches, "text"):
-            sets = shingle_sets(batch["text"], shingle_words, commonness.value)
-            yield from zip(batch["doc_id"].to_pylist(), sets)
+            others = [values.to_pylist() for values in batch.drop_columns("text").columns]
+            yield from zip(*others, shingle_sets(batch["text"], shingle_words, commonness.value))
 
     def profiles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for doc_id, keys in sets_of(batches):
+        for doc_id, keys in with_sets(batches):
             digest = blake2b(keys, digest_size=16).digest()
             yield doc_id, len(keys), digest, keys[: _rarest_count(len(keys), min_percent)].copy()
 
@@ -84,10 +84,8 @@ def near_duplicate_classes(
     members = _first_regions(without_keys(linkable, copies, ["doc_id", "digest"]), min_percent)
     release_finished_steps(spark)
 
-    candidates = KeyBitmap(members, ["doc_id"]).maybe_wanted(texts)
-    sets = map_batches(candidates, sets_of, "doc_id long, shingles array<long>")
-    sets = materialize(sets.where("size(shingles) > 0"))
-    links = _join_regions(members, sets, min_percent, region_shingles or task_bytes(spark) // 32)
+    limit = region_shingles or task_bytes(spark) // 32
+    links = _join_regions(members, texts, with_sets, min_percent, limit)
 
     components = connected_components(links.union(copies.select("doc_id", "original")))
     components = components.select(F.col("node").alias("doc_id"), "component")
@@ -137,26 +135,35 @@ def _first_regions(profiles: DataFrame, min_percent: int) -> DataFrame:
     Partners have such a shingle in common, so they meet. Near copies name the same few pivots again
     and again, while a chance match names its pivot once and is covered by the document's spare.
     """
-    shingles = profiles.select("doc_id", "n_shingles", F.explode("rarest").alias("shingle"))
+    shingles = profiles.select("doc_id", F.explode("rarest").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(
-        F.min("doc_id").alias("region"), F.max("doc_id").alias("last")
-    )
-    pivots = materialize(holders.where("region != last").drop("last"))
-    named = (
-        skew_join(KeyBitmap(pivots, ["shingle"]).maybe_wanted(shingles), pivots, ["shingle"])
-        .groupBy("doc_id", "region")
-        .agg(F.count("*").alias("times"), F.min("n_shingles").alias("n_shingles"))
+        F.min("doc_id").alias("region"), F.max("doc_id").alias("last"), F.count("*").alias("count")
     )
+    pivots = materialize(holders.where("region != last"))
+
+    # Most shingles that recur have just the two holders that are known by now.
+    pairs = pivots.where("count = 2").selectExpr("stack(2, region, last) AS doc_id", "region")
+    common = pivots.where("count > 2").select("shingle", "region")
+    others = skew_join(KeyBitmap(common, ["shingle"]).maybe_wanted(shingles), common, ["shingle"])
+    times = pairs.union(others.select("doc_id", "region")).groupBy("doc_id", "region").count()
+    sizes = profiles.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"))
+    named = times.withColumnRenamed("count", "times").join(sizes, "doc_id")
     own = Window.partitionBy("doc_id")
     spent = F.sum("times").over(own.orderBy("times", F.desc("region")))
-    needed = spent > _spare(F.min("n_shingles").over(own), min_percent)
+    needed = spent > _spare(F.col("n_shingles"), min_percent)
     named = named.withColumn("needed", needed).where("needed")
     return materialize(named.select("region", "doc_id", "n_shingles"))
 
 
-def _join_regions(members: DataFrame, sets: DataFrame, min_percent: int, limit: int) -> DataFrame:
-    """Links that connect all that any region connects, with the regions cut down to ``limit``."""
-    ready, links = [], []
+def _join_regions(
+    members: DataFrame, texts: DataFrame, with_sets: Callable, min_percent: int, limit: int
+) -> DataFrame:
+    """Links that connect all that any region connects, with the regions cut down to ``limit``.
+
+    A text is half the size of its set, so it travels as text until ``with_sets`` replaces it.
+    """
+    texts = KeyBitmap(members, ["doc_id"]).maybe_wanted(texts)
+    ready, links, sets = [], [], None
     while True:
         sizes = members.groupBy("region").agg(
             F.count("*").alias("count"), F.sum("n_shingles").alias("load")
@@ -164,32 +171,32 @@ def _join_regions(members: DataFrame, sets: DataFrame, min_percent: int, limit:
         members = materialize(skew_join(members, sizes.where("count > 1"), ["region"]))
         fits = (F.col("load") <= limit) | (F.col("count") <= PIVOTS)
         ready.append(members.where(fits).select("region", "doc_id"))
-        if members.where(~fits).isEmpty():
+        if (large := members.where(~fits)).isEmpty():
             break
-        placed = materialize(_voronoi(members.where(~fits), sets, min_percent))
+        if sets is None:
+            needed = KeyBitmap(large, ["doc_id"]).maybe_wanted(texts)
+            sets = map_batches(needed, with_sets, "doc_id long, shingles array<long>")
+            sets = materialize(sets.where("size(shingles) > 0"))
+        placed = materialize(_voronoi(large, sets, min_percent))
         links.append(placed.select("doc_id", F.explode("linked_pivots")))
         members, stuck = _split(placed.where("NOT is_pivot"))
         ready.append(_tiles(stuck, limit))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = (
-            row
-            for batch in batches
-            for row in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2].to_numpy(False))
-        )
+        rows = (row for row in with_sets(batches) if len(row[-1]))
         for _, region in groupby(rows, itemgetter(0)):
             _, ids, shingles = zip(*region)
             labels = _Region(shingles, min_percent).components()
             yield from ((ids[row], ids[label]) for row, label in enumerate(labels) if row != label)
 
-    regions = skew_join(reduce(DataFrame.union, ready), sets, ["doc_id"]).repartition("region")
+    regions = skew_join(reduce(DataFrame.union, ready), texts, ["doc_id"]).repartition("region")
     regions = regions.sortWithinPartitions("region", F.xxhash64("doc_id"))
-    within = map_batches(regions.select("region", "doc_id", "shingles"), join, "a long, b long")
+    within = map_batches(regions.select("region", "doc_id", "text"), join, "a long, b long")
     return reduce(DataFrame.union, links, within)
 
 
 def _with_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Only large regions are cut again, so the sets of all others stay out of these shuffles."""
+    """The sets of regions that fit by now stay out of these shuffles."""
     return skew_join(members, KeyBitmap(members, ["doc_id"]).maybe_wanted(sets), ["doc_id"])
 
 
