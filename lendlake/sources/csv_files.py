@@ -104,12 +104,7 @@ class CsvFiles:
     @cached_property
     def verdicts(self) -> Verdicts:
         """A file whose header differs from the others fails here, rather than shift its columns."""
-        if self._tally:
-            signs = self._tally.counts()
-        else:
-            tests = self._signs(field_count(F.col("line"))).items()
-            signs = self._lines.agg(*[F.count_if(test).alias(name) for name, test in tests]).first()
-        if not self._header or (not signs["irregular"] and signs["headers"] == len(self.files)):
+        if not self._header or self._are_plain():
             nothing = literal_table(self.spark, [], "file string, verdict string, text string")
             return Verdicts(nothing, {})
         verdicts = judge_lines(self._lines, len(self._header))
@@ -118,6 +113,15 @@ class CsvFiles:
             raise BrokenLinesError(f"In {file}, the header does not conform to {self._header}.")
         return verdicts
 
+    def _are_plain(self) -> bool:
+        """Whether the files hold nothing but one header each, and records on a line each."""
+        if self._tally:
+            signs = self._tally.counts()
+        else:
+            tests = self._signs(field_count(F.col("line"))).items()
+            signs = self._lines.agg(*[F.count_if(test).alias(name) for name, test in tests]).first()
+        return not signs["irregular"] and signs["headers"] == len(self.files)
+
     def _signs(self, width: Column) -> dict[str, Column]:
         irregular = (F.col("line") != "") & ~width.eqNullSafe(len(self._header))
         return {"irregular": irregular, "headers": F.col("is_header")}

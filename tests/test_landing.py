@@ -16,6 +16,7 @@ from lendlake.plans.datamart import Datamart
 from lendlake.plans.landing import Landing
 from lendlake.sources.csv_files import BrokenLinesError
 from lendlake.sources.feeds import ATTRIBUTES
+from lendlake.sources.literals import literal_table
 from tests.comparing import assert_same_rows
 from tests.marts import FEB, JAN
 from tests.tables import bytes_read, files_under
@@ -52,6 +53,20 @@ def test_new_and_stored_months_land_alike_and_a_repair_clears_the_list(mart, tmp
     assert mart.broken_lines(ATTRIBUTES).collect() == []
 
 
+@pytest.mark.parametrize("text", ["", "\n", HEADER])
+def test_a_file_without_records_lands_an_empty_month(mart, tmp_path, text):
+    (tmp_path / "feed.csv").write_text(text)
+    assert land(mart, ATTRIBUTES, tmp_path / "feed.csv", JAN, JAN) == Landing(0, 0, 0, 0)
+    assert mart.bronze(ATTRIBUTES).row_counts() == {JAN: 0}
+
+
+def test_erased_customers_count_as_landed_but_are_not_stored(spark, mart, tmp_path, many_tasks):
+    mart.record_erased(literal_table(spark, [("CUS_2",)], "customer_id string"))
+    (tmp_path / "feed.csv").write_text(f'{HEADER}1,A,30,{JAN}\n2,B,30,{JAN}\n2,"B\nC",30,{JAN}\n')
+    assert land(mart, ATTRIBUTES, tmp_path / "feed.csv", JAN, JAN) == Landing(3, 3, 0, 0)
+    assert mart.bronze(ATTRIBUTES).read().collect() == [("1", "A", "30", JAN)]
+
+
 def test_a_wrong_header_replaces_no_stored_month(mart, tmp_path):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed/a.csv").write_text(f"{HEADER}1,A,30,never\n")
