@@ -160,6 +160,10 @@ def test_a_small_batch_costs_the_same_after_a_longer_history(spark, medium_dir,
     def cost(history_rows: int) -> tuple[int, int]:
         inputs, output = tmp_path / f"in{history_rows}", tmp_path / f"out{history_rows}"
         tables = {x: pq.read_table(f"{medium_dir}/{x}.parquet") for x in made_up.SCHEMAS}
+        for table in streamed:
+            # The first rows lie before the reporting period, and would cost nothing.
+            rows, middle = tables[table], len(tables[table]) // 2
+            tables[table] = pa.concat_tables([rows[middle:], rows[:middle]])
         for table, rows in tables.items():
             (inputs / f"{table}.parquet").mkdir(parents=True)
             history = rows.slice(20, history_rows) if table in streamed else rows
@@ -174,7 +178,7 @@ def test_a_small_batch_costs_the_same_after_a_longer_history(spark, medium_dir,
         return bytes_read(spark) - read, written
 
     for short, long in zip(cost(20), cost(10**6)):
-        assert long <= 1.2 * short + 10_000
+        assert 0 < long <= 1.2 * short + 10_000
 
 
 def test_a_backlog_is_taken_in_bounded_batches(spark, odd_dir, settings, tmp_path):
