@@ -15,6 +15,9 @@ from lendlake.features.jobs import (
     training_table,
 )
 from lendlake.folders import Folder
+from lendlake.models.scaling import Scale
+from lendlake.models.scorecard import Scorecard
+from lendlake.models.scoring import SCORES_TABLE
 from lendlake.months import END_SETTING
 from lendlake.plans import backfill, corrections
 from lendlake.plans.datamart import FEATURE_STORE, LABEL_STORE, Datamart, StaleTableError
@@ -150,6 +153,23 @@ def test_a_stopped_relabel_never_shows_two_definitions(mart, monkeypatch):
     assert definitions(mart) == {mart.label_definition()} == {(60, 7)}
 
 
+def test_rows_are_added_compacted_and_scored_from_the_command_line(spark, mart, tmp_path, capsys):
+    late(spark, CLICKSTREAM, row(CLICKSTREAM, 77)).write.parquet(f"{tmp_path}/late")
+    Scorecard(0.0, ((Scale("fe_1", mean=50.0, std=1.0), 1.0),)).save(spark, f"{tmp_path}/card")
+    for command in (
+        ["add", "clickstream", f"{tmp_path}/late", "--delivery=one"],
+        ["refresh"],
+        ["compact"],
+        ["score", f"--scorecard={tmp_path}/card"],
+        ["status"],
+    ):
+        main([*command, f"--output={mart.root}"])
+    shown = capsys.readouterr().out
+    assert shown.startswith("1 rows added") and shown.count(": 1 months compacted") == 3
+    assert shown.endswith("11 customers scored\n0 tables are stale\n")
+    assert mart.table(SCORES_TABLE).where("reason_1 = 'fe_1'").first().customer_id == "CUS_77"
+
+
 def test_a_table_whose_origin_was_not_noted_is_stale(spark, mart, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Folder, "write_note", stop)
