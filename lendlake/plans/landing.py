@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from lendlake.functions.parsing import parse_date
 from lendlake.operators.rows import union_all
 from lendlake.operators.tallies import Tally
 from lendlake.plans.datamart import Datamart
+from lendlake.runtime import run_concurrently
 from lendlake.sources.csv_files import CsvFiles, Location, as_feed_text, is_parquet, paths_of
 from lendlake.sources.csv_records import BROKEN, ENCLOSED, RECORD
 from lendlake.sources.feeds import SNAPSHOT, UPLOAD_BATCH, Feed
@@ -69,7 +71,9 @@ def land_files(
 
     def land_unchecked() -> dict[date, int] | None:
         rows = landed([*tables, *(files.plain_rows() for files in csvs)])
-        saved = bronze.draft(rows, months)
+        checks = [partial(getattr, files, "verdicts") for files in csvs if files.begins_irregular]
+        jobs = [partial(bronze.draft, rows, months), *checks]
+        saved, *_ = run_concurrently(spark, lambda job: job(), jobs)
         if having(ENCLOSED):
             tallies.clear()
             return None

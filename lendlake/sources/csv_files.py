@@ -18,7 +18,7 @@ from lendlake.functions.cell_types import fitting_types, narrowest_type, read_as
 from lendlake.operators.bitmaps import KeyBitmap
 from lendlake.operators.rows import cells, keep_where, quoted, union_all
 from lendlake.operators.tallies import Tally
-from lendlake.sources.csv_lines import field_count, split_fields, split_record
+from lendlake.sources.csv_lines import field_count, is_broken, split_fields, split_record
 from lendlake.sources.csv_records import (
     BROKEN,
     ENCLOSED,
@@ -48,6 +48,8 @@ _DIALECT = {
 # rewriting carriage returns inside a value.
 STORED_CSV = {**_DIALECT, "multiLine": "true", "lineSep": "\n", "emptyValue": ""}
 
+_HEAD_LINES = 8192
+
 
 class BrokenLinesError(ValueError):
     """A CSV file has a stray quote, and the caller has no place for the lines that it spoils."""
@@ -101,10 +103,16 @@ class CsvFiles:
         """The ``file`` and ``line`` of each line that is neither a record nor part of one."""
         return self.verdicts.of(BROKEN).withColumnRenamed("text", "line")
 
+    @cached_property
+    def begins_irregular(self) -> bool:
+        """Whether the first lines show already that the ``verdicts`` need a pass of their own."""
+        head = self._lines.select(is_broken(F.col("line"))).limit(_HEAD_LINES)
+        return any(broken for broken, in head.collect())
+
     @cached_property
     def verdicts(self) -> Verdicts:
         """A file whose header differs from the others fails here, rather than shift its columns."""
-        if not self._header or self._are_plain():
+        if not self._header or (not self.begins_irregular and self._are_plain()):
             nothing = literal_table(self.spark, [], "file string, verdict string, text string")
             return Verdicts(nothing, {})
         verdicts = judge_lines(self._lines, len(self._header))
