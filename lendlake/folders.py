@@ -17,7 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._temporary = False
+        self._temporary, self._gateway = False, spark.sparkContext._gateway
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._locate().getFileSystem(configuration)
@@ -75,6 +75,14 @@ class Folder:
         if self._files.exists(path) or not self._files.rename(self._locate(name), path):
             raise OSError(f"Cannot move {name} to {target} in {self.path}.")
 
+    def revise(self, name: str, draft: str) -> None:
+        """Make a file that has just been written, ``draft``, the content of ``name`` in one step."""
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._locate(draft), self._locate(name), options)
+
     def create_temporary(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

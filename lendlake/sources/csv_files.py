@@ -6,13 +6,10 @@ import os
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import starmap
-from operator import or_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lendlake.functions.cell_types import fitting_types, narrowest_type, read_as
 from lendlake.operators.bitmaps import KeyBitmap
@@ -56,7 +53,7 @@ class BrokenLinesError(ValueError):
 
 
 class CsvFiles:
-    """A headered CSV file, or a folder of files that share a header, read by many tasks each.
+    """A headered CSV file, or a folder or list of files with one header, read by many tasks each.
 
     Lines end at LF or CRLF and empty ones are skipped. A quoted value may span lines, and a stray
     quote costs its own line; :mod:`lendlake.sources.csv_records` tells the two apart. A short line
@@ -64,9 +61,9 @@ class CsvFiles:
     repeats in the header gets its position appended.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str | list[str]) -> None:
         self.spark = spark
-        self._lines, self._header = _lines_and_header(spark, path)
+        self._lines, self._header, self.line_end = _lines_and_header(spark, path)
         taken = Counter(name.lower() for name in self._header)
         self.names = [
             name if name and taken[name.lower()] == 1 else f"{name or '_c'}{position}"
@@ -197,28 +194,6 @@ def with_inferred_types(texts: DataFrame) -> DataFrame:
     return texts.withColumns({name: read_as(F.col(quoted(name)), kind) for name, kind in types})
 
 
-def csv_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
-    """Headered CSV files as they appear, each read by one task.
-
-    A file whose header is not ``schema`` stops the stream, and so does one in which a stray quote
-    has drawn later records into a value.
-    """
-    options = {"multiLine": True, "enforceSchema": False, **options}
-    rows = spark.readStream.schema(schema).options(**_DIALECT, **options).csv(path)
-    *others, last = map(F.col, StructType.fromDDL(schema).names)
-
-    def joins_two_lines(place: int, cell: Column) -> Column:
-        rest, start = (rf"(?:[^,\n]*+,){{{n}}}" for n in (len(others) - place, place))
-        seam = rf"^{rest}[^,\n]*+\n(?s:.*\n)?{start}[^,\n]*+\z"
-        return cell.contains("\n") & cell.rlike(seam)
-
-    # A lone quote makes the last value of its row, and two in one column make a row of full width.
-    swallowed = F.coalesce(last, *reversed(others)).rlike(rf"\n(?:[^,\n]*+,){{{len(others)}}}")
-    swallowed = reduce(or_, starmap(joins_two_lines, enumerate([*others, last])), swallowed)
-    message = F.concat(F.col("_metadata.file_path"), F.lit(" has a stray quote."))
-    return rows.where(F.when(swallowed, F.raise_error(message)).isNull())
-
-
 def csv_export(df: DataFrame, path: str) -> str:
     """Write a table as a new folder of headered CSV files, and return its path."""
     df.write.options(**STORED_CSV).csv(path)
@@ -260,9 +235,9 @@ def as_feed_text(df: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _lines_and_header(
-    spark: SparkSession, path: str, line_end: str = "\n"
-) -> tuple[DataFrame, list[str]]:
-    """The lines as :func:`judge_lines` takes them, and the header's fields; none without lines."""
+    spark: SparkSession, path: str | list[str], line_end: str = "\n"
+) -> tuple[DataFrame, list[str], str]:
+    """The lines as :func:`judge_lines` takes them, the header's fields if any, and the line end."""
     lines = spark.read.text(path, lineSep=line_end).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
@@ -282,4 +257,4 @@ def _lines_and_header(
     openings = [F.lower(F.lit(text[:2])) for text in (bare, f'"{bare}', '""', ',"')]
     alike = F.lower(F.array_join(fields, "\n")) == F.lower(F.lit("\n".join(header)))
     is_header = F.lower(F.substring("line", 1, 2)).isin(*openings) & alike.eqNullSafe(True)
-    return lines.withColumn("is_header", is_header), header
+    return lines.withColumn("is_header", is_header), header, line_end

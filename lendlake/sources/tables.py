@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.folders import Folder
-from lendlake.sources.csv_files import csv_stream, read_feed
+from lendlake.sources.csv_files import read_feed
+from lendlake.sources.deliveries import arriving_files
 from lendlake.sources.feeds import Feed
 
 UPLOADS_SCHEMA = (
@@ -18,11 +19,16 @@ BATCH_BYTES_SETTING = "spark.lendlake.batchBytes"
 BATCH_BYTES = 16 * 2**30
 
 
+def batch_size(spark: SparkSession) -> dict[str, str]:
+    """The option that holds a stream of Parquet files to the session's batch size."""
+    return {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))}
+
+
 class InputTables:
     """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with a declared schema.
 
     A raw feed may lie there as headered CSV instead, named ``raw_<feed>.csv``. With ``streaming``
-    every table is read as a stream of the files that appear in its place.
+    every Parquet table is read as a stream of the files that appear in its place.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, streaming: bool = False) -> None:
@@ -40,12 +46,17 @@ class InputTables:
         if name.endswith(".parquet"):
             return self._parquet(name, feed.raw_schema)
         if self._streaming:
-            return csv_stream(self.spark, self._glob(name), feed.raw_schema, **self._batch_size())
+            raise ValueError(f"{name} is CSV: stream its files through a CsvIntake.")
         rows = read_feed(self.spark, feed, self.location(feed))
         return rows.selectExpr(
             *[c if c in rows.columns else f"CAST(NULL AS string) AS {c}" for c in feed.columns]
         )
 
+    def files(self, feed: Feed) -> DataFrame:
+        """A stream with the ``feed`` and ``path`` of each of a raw feed's files."""
+        files = arriving_files(self.spark, self._glob(self._file_name(feed)))
+        return files.selectExpr(f"'{feed.name}' AS feed", "path")
+
     def late(self, feed: Feed) -> DataFrame:
         """Rows that came after their month was processed. A record may be handed over twice."""
         return self._parquet(f"late_{feed.name}.parquet", feed.late_schema)
@@ -63,13 +74,10 @@ class InputTables:
 
     def _parquet(self, name: str, schema: str) -> DataFrame:
         if self._streaming:
-            reader = self.spark.readStream.schema(schema).options(**self._batch_size())
+            reader = self.spark.readStream.schema(schema).options(**batch_size(self.spark))
             return reader.parquet(self._glob(name))
         return self.spark.read.schema(schema).parquet(f"{self._folder}/{name}")
 
-    def _batch_size(self) -> dict[str, str]:
-        return {"maxBytesPerTrigger": self.spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))}
-
     def _glob(self, name: str) -> str:
         """A stream takes a plain path only if it is a folder; as a glob it may name a file too."""
         return f"{self._folder}/{{{name}}}"

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.plans.accounting import datamart_counts
 from lendlake.plans.job_support import load_datamart, open_job, store_silver
 from lendlake.runtime import output_folder
-from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
+from lendlake.sources.csv_files import is_parquet
+from lendlake.sources.feeds import ALL_FEEDS, ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, Feed
 from lendlake.sources.tables import InputTables
+from lendlake.streaming.base import Stream
+from lendlake.streaming.intake import CsvIntake
 from lendlake.streaming.layers import (
     FeatureWidening,
+    FeedRefinement,
     FinancialsValidation,
     UploadLanding,
     UploadRefinement,
@@ -43,12 +47,24 @@ def stream_uploads_to_gold(
     return datamart_counts(mart, layers.months)
 
 
+def stream_feeds_to_gold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry each new file of the four feeds into gold, and count the stores per month.
+
+    It takes the place of the backfills: rows that one of them has landed would be added again.
+    """
+    stream = FeedRefinement(spark, _folder(spark, output_dir, "feeds_to_gold"))
+    stream.catch_up(*map(_arrivals(spark, data_dir).files, ALL_FEEDS))
+    return datamart_counts(stream.mart, stream.months)
+
+
 def stream_silver_financials(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate financial rows into silver or the quarantine, and count both per month."""
     stream = FinancialsValidation(spark, _folder(spark, output_dir, "silver_financials"))
-    stream.catch_up(_arrivals(spark, data_dir).raw(FINANCIALS))
+    stream.catch_up(_raw(stream, data_dir, FINANCIALS))
     return stream.summary()
 
 
@@ -59,7 +75,7 @@ def stream_gold_features(
     layers, mart = open_job(spark, data_dir, output_dir)
     store_silver(layers, mart, [FINANCIALS, ATTRIBUTES])
     stream = FeatureWidening(spark, _folder(spark, mart.root, "gold_features"), mart)
-    stream.catch_up(_arrivals(spark, data_dir).raw(CLICKSTREAM))
+    stream.catch_up(_raw(stream, data_dir, CLICKSTREAM))
     return stream.gold.read()
 
 
@@ -76,9 +92,8 @@ def stream_label_feature_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each loan label paired with the finances reported in the month that the loan started."""
-    arrivals = _arrivals(spark, data_dir)
     stream = LabelPairing(spark, _folder(spark, output_dir, "label_pairs"))
-    stream.catch_up(arrivals.raw(LOANS), arrivals.raw(FINANCIALS))
+    stream.catch_up(_raw(stream, data_dir, LOANS), _raw(stream, data_dir, FINANCIALS))
     return stream.pairs.read()
 
 
@@ -87,7 +102,7 @@ def stream_bad_rate_curve(
 ) -> DataFrame:
     """The bad rate by start month and month on book, kept current as loan rows arrive."""
     monitor = BadRateMonitor(spark, _folder(spark, output_dir, "bad_rate_curve"))
-    monitor.catch_up(_arrivals(spark, data_dir).raw(LOANS))
+    monitor.catch_up(_raw(monitor, data_dir, LOANS))
     return monitor.current()
 
 
@@ -96,7 +111,7 @@ def stream_loan_status(
 ) -> DataFrame:
     """Each loan's current delinquency, worst delinquency and running streak."""
     monitor = LoanStatusMonitor(spark, _folder(spark, output_dir, "loan_status"))
-    monitor.catch_up(_arrivals(spark, data_dir).raw(LOANS))
+    monitor.catch_up(_raw(monitor, data_dir, LOANS))
     return monitor.current()
 
 
@@ -110,6 +125,16 @@ def stream_late_arrivals(
     return monitor.current()
 
 
+def _raw(stream: Stream, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's rows as they arrive. New CSV files are first taken in, below the stream's folder."""
+    arrivals = _arrivals(stream.spark, data_dir)
+    if is_parquet(arrivals.location(feed)):
+        return arrivals.raw(feed)
+    intake = CsvIntake(stream.spark, f"{stream.folder}/intake/{feed.name}", feed, stream.mart)
+    intake.catch_up(arrivals.files(feed))
+    return intake.records.stream()
+
+
 def _arrivals(spark: SparkSession, data_dir: str) -> InputTables:
     return InputTables(spark, data_dir, streaming=True)
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.bitmaps import KeyBitmap
-from lendlake.operators.rows import union_tagged
+from lendlake.operators.rows import union_all, union_tagged
 from lendlake.plans.accounting import ROWS, monthly_counts
 from lendlake.plans.bronze import bronze_ingest
 from lendlake.plans.corrections import refresh_gold
@@ -18,6 +18,7 @@ from lendlake.plans.landing import add_to_bronze
 from lendlake.plans.quarantine import quarantine_schema, rejected_rows
 from lendlake.plans.silver import CLEANING, to_silver
 from lendlake.runtime import run_concurrently
+from lendlake.sources.deliveries import read_delivery
 from lendlake.sources.feeds import (
     ALL_FEEDS,
     ATTRIBUTES,
@@ -85,30 +86,61 @@ class UploadLanding(Stream):
         )
 
 
-class UploadRefinement(Stream):
-    """Carries uploaded CSV files into the bronze, silver and gold stores that batch jobs use.
+class Refinement(Stream):
+    """Carries arriving files into the bronze, silver and gold stores that batch jobs use.
 
     A batch is added to bronze under its own name, so a replay adds nothing. Silver and the labels
     then take in what bronze has gained, and the feature store joins only the keys that it changes.
     """
 
+    def refine(self, batch_id: int, rows_of: Callable[[Feed], DataFrame | None]) -> None:
+        def land(feed: Feed) -> None:
+            if (rows := rows_of(feed)) is not None:
+                landed = bronze_ingest(rows, self.months)
+                add_to_bronze(self.mart, feed, landed, self.months, self.delivery(batch_id))
+
+        run_concurrently(self.spark, land, ALL_FEEDS)
+        stored = [self.mart.bronze(feed).snapshots(self.months) for feed in ALL_FEEDS]
+        added_to = {month for notes in stored for month, x in notes.items() if x and x.additions}
+        refresh_gold(self.mart, sorted(added_to))
+
+    def delivery(self, batch_id: int) -> str:
+        return f"{self.folder.rpartition('/')[2]}-{batch_id}"
+
+
+class UploadRefinement(Refinement):
+    """For small CSV files that come as rows of a table, each once however often it is sent."""
+
     def prepare(self, uploads: DataFrame) -> DataFrame:
         return _distinct_files(uploads)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = f"{self.folder.rpartition('/')[2]}-{batch_id}"
-
-        def land(feed: Feed) -> list[date]:
-            files = batch.where(F.col("feed") == feed.name)
-            self.mart.set_aside(feed, broken_lines(files).withColumn("file", F.lit(delivery)))
-            lines = bronze_ingest(scan_uploads(files, feed.columns), self.months)
-            add_to_bronze(self.mart, feed, lines.select(*feed.columns), self.months, delivery)
-            stored = self.mart.bronze(feed).snapshots(self.months)
-            return [month for month, note in stored.items() if note.additions]
+        def rows_of(feed: Feed) -> DataFrame:
+            files, name = batch.where(F.col("feed") == feed.name), F.lit(self.delivery(batch_id))
+            self.mart.set_aside(feed, broken_lines(files).withColumn("file", name))
+            return scan_uploads(files, feed.columns).select(*feed.columns)
 
         with cached(batch):
-            added_to = run_concurrently(self.spark, land, ALL_FEEDS)
-        refresh_gold(self.mart, [month for months in added_to for month in months])
+            self.refine(batch_id, rows_of)
+
+
+class FeedRefinement(Refinement):
+    """For files of any size that appear in the feeds' folders, each read by many tasks."""
+
+    def prepare(self, *files: DataFrame) -> DataFrame:
+        return union_all(files).select("feed", "path")
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.collect()
+
+        def rows_of(feed: Feed) -> DataFrame | None:
+            if not (files := [path for name, path in arrived if name == feed.name]):
+                return None
+            delivery = read_delivery(self.spark, feed, files)
+            self.mart.set_aside(feed, delivery.broken_lines)
+            return delivery.rows
+
+        self.refine(batch_id, rows_of)
 
 
 class FinancialsValidation(Stream):

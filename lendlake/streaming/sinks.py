@@ -16,12 +16,14 @@ from lendlake.operators.versions import greatest_per_key
 from lendlake.sources.csv_files import STORED_CSV
 from lendlake.sources.feeds import SNAPSHOT
 from lendlake.sources.literals import literal_table
+from lendlake.sources.tables import batch_size
 
 BATCH = "batch_id"
 COMMITS = "_commits"
 FOLD_EVERY = 32
 _TABLE_NOTE = "_TABLE"
 _START_NOTE = "_START"
+_DRAFT = "draft"
 
 
 class AppendTable:
@@ -69,9 +71,7 @@ class AppendTable:
             return
         if not self._folder.read_note(_TABLE_NOTE):
             self._folder.write_note(_TABLE_NOTE, self._description)
-        rows = self._admit(rows.selectExpr(*self.columns))
-        rows = rows.hint("rebalance", *self._month) if rebalance else rows
-        self._replace_folders(rows.withColumn(BATCH, F.lit(batch_id)))
+        self._store(self._admit(rows.selectExpr(*self.columns)), batch_id, rebalance)
         self._folder.write_note(f"{COMMITS}/{batch_id}", {})
 
     def start_over(self) -> None:
@@ -112,6 +112,10 @@ class AppendTable:
         """Those batches of a table that is not split by month, with their ``batch_id``."""
         return self._scan([name for n in ids if self._folder.exists(name := f"{BATCH}={n}")])
 
+    def _store(self, rows: DataFrame, batch_id: int, rebalance: bool) -> None:
+        rows = rows.hint("rebalance", *self._month) if rebalance else rows
+        self._replace_folders(rows.withColumn(BATCH, F.lit(batch_id)))
+
     def _replace_folders(self, rows: DataFrame) -> None:
         writer = self._writer(rows).partitionBy(*self._month, BATCH)
         writer.save(self.root, partitionOverwriteMode="dynamic")
@@ -181,11 +185,68 @@ class ChangeLog(AppendTable):
         return -1, 1
 
 
+class RelayTable(AppendTable):
+    """Rows that another stream follows, in a file for each task that has read them.
+
+    A stream knows files by their names. So a batch appears whole and is never written again, and
+    an erasure revises a file under the name that it has.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, admit: Filter = lambda rows: rows
+    ) -> None:
+        super().__init__(spark, root, schema, admit=admit)
+        self._description = {"schema": schema, "relayed": True}
+
+    def stream(self) -> DataFrame:
+        # By default Spark forgets a file after a week, and would then take its revision for new.
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
+        return reader.options(**batch_size(self.spark)).parquet(f"{self.root}/{BATCH}=*")
+
+    def rewrite_holding(self, unwanted: Filter) -> None:
+        """The draft of a batch that was stopped is emptied: that batch will come again anyway."""
+        folders = [f"{self.root}/{name}" for name in self._folder.names() if "=" in name]
+        nothing = literal_table(self.spark, [], self.schema)
+        if self._data_files(_DRAFT) and not self._read([f"{self.root}/{_DRAFT}"]).isEmpty():
+            self._draft(nothing)
+        if not folders:
+            return
+        holding = unwanted(self._read(folders)).select(BATCH, "file").distinct().collect()
+        if names := [f"{BATCH}={batch_id}/{file}" for batch_id, file in holding]:
+            kept = self._admit(self._read([f"{self.root}/{name}" for name in names]))
+            self._draft(kept.repartition(BATCH, "file"), BATCH, "file")
+            drafts = {name: f"{_DRAFT}/{name.replace('/', '/file=')}" for name in names}
+            emptied = [name for name in names if not self._folder.exists(drafts[name])]
+            for name in drafts.keys() - emptied:
+                self._folder.revise(name, *self._data_files(drafts[name]))
+            for name in emptied:
+                self._draft(nothing)
+                self._folder.revise(name, *self._data_files(_DRAFT))
+
+    def _store(self, rows: DataFrame, batch_id: int, rebalance: bool) -> None:
+        if not self._folder.exists(name := f"{BATCH}={batch_id}"):
+            self._draft(rows)
+            self._folder.move(_DRAFT, name)
+
+    def _draft(self, rows: DataFrame, *partitions: str) -> None:
+        writer = self._writer(rows).option("maxRecordsPerFile", 0).partitionBy(list(partitions))
+        writer.save(f"{self.root}/{_DRAFT}", partitionOverwriteMode="static")
+
+    def _data_files(self, folder: str) -> list[str]:
+        return [f"{folder}/{x}" for x in self._folder.names(folder) if x.endswith(".parquet")]
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        batch = f"regexp_extract(_metadata.file_path, '([0-9]+)/[^/]*$') AS {BATCH}"
+        return rows.selectExpr("*", batch, "_metadata.file_name AS file")
+
+
 def tables_under(spark: SparkSession, path: str, admit: Filter) -> Iterator[AppendTable]:
     """Every table that a stream has written anywhere below ``path``, by the note that it left."""
     folder = Folder(spark, path)
     if note := folder.read_note(_TABLE_NOTE):
-        yield (ChangeLog if "keys" in note else AppendTable)(spark, path, **note, admit=admit)
+        kind = ChangeLog if "keys" in note else AppendTable
+        yield (RelayTable if note.pop("relayed", False) else kind)(spark, path, **note, admit=admit)
         return
     for name in folder.subfolders():
         if not name.startswith(("_", ".")):

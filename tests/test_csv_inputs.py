@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from lendlake.catalog import all_jobs
 from lendlake.sources.csv_files import csv_export
 from lendlake.sources.feeds import ALL_FEEDS, ATTRIBUTES, LOANS
 from lendlake.sources.tables import InputTables
-from lendlake.streaming.jobs import stream_bad_rate_curve
+from lendlake.streaming.jobs import stream_loan_status
 from tests.comparing import assert_matches_sql
 from tests.made_up import write_csv
+from tests.marts import row
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,7 @@ def csv_dir(spark, odd_dir, tmp_path_factory) -> str:
         "feed_profile",
         "labelled_features",
         "stream_silver_financials",
+        "stream_label_feature_join",
     ],
 )
 def test_a_job_on_csv_feeds_matches_its_statement(spark, csv_dir, odd_dir, name):
@@ -47,15 +48,18 @@ def test_columns_are_found_by_name_and_absent_ones_are_null(spark, tmp_path):
     assert raw.collect() == [("7", None, "30", None, None, "2023-01-01")]
 
 
-@pytest.mark.parametrize("closing", ["", 'LN2",7,,0,0,0,0,0,\n'], ids=["alone", "paired"])
-def test_a_stream_stops_at_a_stray_quote(spark, tmp_path, closing):
-    line = "LN1,7,2023-01-01,0,0,0,0,0,2023-01-01\n"
-    (tmp_path / "raw_loans.csv").write_text(f'{",".join(LOANS.columns)}\n"{line * 3}{closing}')
-    with pytest.raises(StreamingQueryException, match="stray quote"):
-        stream_bad_rate_curve(spark, str(tmp_path))
+@pytest.mark.parametrize("closing", [[], ['LN2",7,,0,0,0,0,0,']], ids=["alone", "paired"])
+def test_a_stray_quote_costs_a_stream_only_its_line(spark, tmp_path, closing):
+    lines = [f"{loan},7,2023-01-01,0,0,0,0,0,2023-01-01" for loan in ('"LN1', "LN3", "LN4")]
+    (tmp_path / "raw_loans.csv").write_text("\n".join([",".join(LOANS.columns), *lines, *closing]))
+    loans = stream_loan_status(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert sorted(loan.loan_id for loan in loans) == ["LN3", "LN4"]
+    broken = spark.read.parquet(f"{tmp_path}/out/streams/loan_status/intake/loans/broken_lines")
+    assert sorted(each.line for each in broken.collect()) == [lines[0], *closing]
 
 
-def test_a_stream_stops_at_a_file_whose_columns_have_moved(spark, tmp_path):
-    write_csv(tmp_path / "raw_loans.csv", [{"snapshot_date": "2023-01-01", "loan_id": "LN1"}])
-    with pytest.raises(StreamingQueryException, match="(?i)header"):
-        stream_bad_rate_curve(spark, str(tmp_path))
+def test_a_stream_finds_columns_that_have_moved(spark, tmp_path):
+    loan = row(LOANS, 7)
+    write_csv(tmp_path / "raw_loans.csv", [dict(reversed(loan.items()))])
+    [status] = stream_loan_status(spark, str(tmp_path)).collect()
+    assert status.loan_id == loan["loan_id"]
