@@ -12,8 +12,6 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.catalog import all_jobs
-from lendlake.models.jobs import SCORECARD
-from lendlake.models.scoring import score_customers
 from lendlake.months import (
     END_SETTING,
     FIRST_MONTH,
@@ -24,7 +22,7 @@ from lendlake.months import (
 )
 from lendlake.plans import backfill, closing, corrections, erasure, refresh
 from lendlake.plans.datamart import Datamart
-from lendlake.plans.freshness import Lineage
+from lendlake.plans.freshness import SCORECARD, SCORES_TABLE, Lineage
 from lendlake.plans.layers import Layers
 from lendlake.profiling import columns, dates, validity
 from lendlake.runtime import SESSION_SETTINGS
@@ -220,15 +218,18 @@ def _rebuild(arguments: argparse.Namespace) -> None:
 
 
 def _status(arguments: argparse.Namespace) -> None:
-    """List the months and published tables that are stale, and change nothing."""
-    stale = Lineage(_datamart(arguments)).everything_stale()
+    """List the months and tables that are stale and the outdated models, and change nothing."""
+    lineage = Lineage(_datamart(arguments))
+    for name in lineage.outdated_models():
+        print(f"{name} was fitted on loans or features that have changed since")
+    stale = lineage.everything_stale()
     for name, months in stale.items():
         print(name, *filter(None, months))
     print(f"{len(stale)} tables are stale")
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    """Rebuild whatever is stale from its stored inputs, up to the training and serving tables."""
+    """Rebuild whatever is stale from its stored inputs, up to the published tables and scores."""
     _print_steps(refresh.refresh(_datamart(arguments)))
 
 
@@ -249,8 +250,9 @@ def _add(arguments: argparse.Namespace) -> None:
 def _score(arguments: argparse.Namespace) -> None:
     """Score every customer of a stored datamart with a saved scorecard."""
     mart = _datamart(arguments)
-    card = arguments.scorecard or f"{mart.root}/{SCORECARD}"
-    print(f"{score_customers(Layers(mart.spark, mart.root), mart, card).count()} customers scored")
+    card = arguments.scorecard or mart.path_of(SCORECARD)
+    scores = refresh.publish_scores(Layers(mart.spark, mart.root), mart, SCORES_TABLE, card)
+    print(f"{scores.count()} customers scored")
 
 
 def _scan(arguments: argparse.Namespace) -> None:

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendlake.credit.panel import started_before
 from lendlake.features.jobs import training_table
 from lendlake.models import behaviour, scorecard, scoring, search, unusual
+from lendlake.plans.freshness import (
+    DEFAULT_MODEL,
+    LOAN_SCORES_TABLE,
+    SCORECARD,
+    SCORES_TABLE,
+    TRAINING_TABLE,
+)
 from lendlake.plans.gold import NUMERIC_FEATURES
 from lendlake.plans.job_support import open_job
 from lendlake.plans.layers import Layers
+from lendlake.plans.refresh import publish_scores, silver_origin
 from lendlake.runtime import materialize
 from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, CUSTOMER, FINANCIALS
 from lendlake.sources.literals import literal_table
 
-SCORECARD = "models/scorecard"
-
 
 def default_scorecard_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -32,8 +37,8 @@ def default_scorecard_fit(
     if card is None:
         weights = literal_table(spark, [], scorecard.SCORECARD_SCHEMA)
     else:
-        path = f"{mart.root}/{SCORECARD}"
-        card.save(spark, path)
+        path = mart.path_of(SCORECARD)
+        card.save(spark, path, silver_origin(layers, mart, TRAINING_TABLE))
         weights = scorecard.scorecard_table(spark, path)
     return weights.select("term", "mean", "std", "weight")
 
@@ -46,20 +51,18 @@ def customer_risk_scoring(
     if default_scorecard_fit(spark, data_dir, mart.root).isEmpty():
         nobody = literal_table(spark, [], f"{CUSTOMER} string")
         return scoring.explained_scores(nobody, scorecard.Scorecard(0.0))
-    return scoring.score_customers(layers, mart, f"{mart.root}/{SCORECARD}")
+    return publish_scores(layers, mart, SCORES_TABLE, mart.path_of(SCORECARD))
 
 
 def default_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on completed loans, and score every later loan with the model as it was saved."""
     layers, mart = open_job(spark, data_dir, output_dir)
-    keys, cutoff = ["loan_id", CUSTOMER, "label"], layers.period.cutoff
-    loans = materialize(training_table(layers).select(*keys, "loan_start_date", *NUMERIC_FEATURES))
-    path = f"{mart.root}/models/default_model"
-    scorecard.fit_default_model(started_before(loans, cutoff), NUMERIC_FEATURES).save(spark, path)
-
-    probability = scorecard.Scorecard.load(spark, path).probability().alias("default_probability")
-    scores = loans.where(F.col("loan_start_date") >= cutoff).select(*keys, probability)
-    return mart.publish("gold/default_scores", scores)
+    columns = ["loan_id", CUSTOMER, "label", "loan_start_date", *NUMERIC_FEATURES]
+    loans, path = materialize(training_table(layers).select(*columns)), mart.path_of(DEFAULT_MODEL)
+    completed = started_before(loans, layers.period.cutoff)
+    card = scorecard.fit_default_model(completed, NUMERIC_FEATURES)
+    card.save(spark, path, silver_origin(layers, mart, TRAINING_TABLE))
+    return publish_scores(layers, mart, LOAN_SCORES_TABLE, path, loans)
 
 
 def default_model_search(spark: SparkSession, data_dir: str) -> DataFrame:

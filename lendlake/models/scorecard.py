@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from hashlib import sha256
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.folders import Folder
 from lendlake.models.scaling import Scale, feature_vector, fit_scales, quantile_bounds
+from lendlake.plans.freshness import MODEL_NOTE
 from lendlake.sources.literals import literal_table
 
 INTERCEPT = "intercept"
@@ -37,11 +40,14 @@ class Scorecard:
         parts = [f"{weight!r}D * {scale.standardised}" for scale, weight in self.terms]
         return 1 / (1 + F.exp(-F.expr(" + ".join([f"{self.intercept!r}D", *parts]))))
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, path: str, fitted_on: dict | None = None) -> None:
+        """Store the weights as a table, and note their digest and the origin of the loans."""
         terms = [(Scale(INTERCEPT), self.intercept), *self.terms]
         rows = [(*astuple(scale), weight) for scale, weight in terms]
         table = literal_table(spark, rows, SCORECARD_SCHEMA)
         table.coalesce(1).write.mode("overwrite").parquet(path)
+        note = {"sha256": sha256(repr(rows).encode()).hexdigest(), "fitted_on": fitted_on}
+        Folder(spark, path).write_note(MODEL_NOTE, note)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scorecard:

@@ -1,21 +1,16 @@
-"""The scoring run: a saved scorecard applied to every customer, with the reasons for each score."""
+"""A scorecard applied to customers, with the reasons for each score, and to loans."""
 
 from __future__ import annotations
 
-from hashlib import sha256
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.models.scorecard import Scorecard
 from lendlake.operators.rows import quoted
-from lendlake.plans.datamart import Datamart
-from lendlake.plans.freshness import SERVING_TABLE
-from lendlake.plans.layers import Layers
-from lendlake.plans.refresh import current_table
 from lendlake.sources.feeds import CUSTOMER
 
-SCORES_TABLE = "gold/customer_scores"
 REASONS = 3
 
 
@@ -50,12 +45,8 @@ def explained_scores(features: DataFrame, card: Scorecard) -> DataFrame:
     )
 
 
-def score_customers(layers: Layers, mart: Datamart, scorecard_path: str) -> DataFrame:
-    """Publish the scores of every customer's current features, noting the model that gave them.
-
-    Neither loans nor labels are read.
-    """
-    card = Scorecard.load(mart.spark, scorecard_path)
-    model = {"scorecard": scorecard_path, "sha256": sha256(repr(card).encode()).hexdigest()}
-    scores = explained_scores(current_table(layers, SERVING_TABLE), card)
-    return mart.publish(SCORES_TABLE, scores, model)
+def later_loan_scores(loans: DataFrame, card: Scorecard, cutoff: date) -> DataFrame:
+    """The chance of default of each labelled loan that started at ``cutoff`` or later."""
+    probability = card.probability().alias("default_probability")
+    later = loans.where(F.col("loan_start_date") >= cutoff)
+    return later.select("loan_id", CUSTOMER, "label", probability)

@@ -141,6 +141,15 @@ class Datamart:
     def has(self, name: str) -> bool:
         return self._folder.exists(name)
 
+    def name_of(self, path: str) -> str:
+        """A path relative to the root if it lies below it, or else in full, with its scheme."""
+        in_full = Folder(self.spark, path).qualified(path)
+        return in_full.removeprefix(f"{self._folder.qualified(self.root)}/")
+
+    def path_of(self, name: str) -> str:
+        """The reverse of :meth:`name_of`."""
+        return name if ":/" in name else f"{self.root}/{name}"
+
     def buckets(self) -> int:
         """How many buckets by customer a month of silver is written in; 0 for none."""
         return (self._folder.read_note(_LAYOUT_NOTE) or {}).get("buckets", 0)

@@ -11,6 +11,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from hashlib import sha256
 
+from lendlake.folders import Folder
+from lendlake.months import as_date
 from lendlake.plans.datamart import (
     DEFINITION,
     FEATURE_STORE,
@@ -27,6 +29,13 @@ TRAINING_TABLE = "gold/labelled_features"
 SERVING_TABLE = "gold/latest_customer_features"
 OCCUPATION_TABLE = "gold/occupation_history"
 CARRIED_FORWARD = "gold/features_carried_forward"
+SCORES_TABLE = "gold/customer_scores"
+LOAN_SCORES_TABLE = "gold/default_scores"
+SCORECARD = "models/scorecard"
+DEFAULT_MODEL = "models/default_model"
+
+# Beside a saved model: a digest of its weights, and what it was fitted on.
+MODEL_NOTE = "_MODEL"
 
 
 def bronze_name(feed: Feed) -> str:
@@ -60,6 +69,8 @@ PUBLISHED_FEEDS: dict[str, tuple[Feed, ...]] = {
     TRAINING_TABLE: (LOANS, FINANCIALS, ATTRIBUTES, CLICKSTREAM),
     SERVING_TABLE: (FINANCIALS, ATTRIBUTES, CLICKSTREAM),
     OCCUPATION_TABLE: (ATTRIBUTES,),
+    SCORES_TABLE: (FINANCIALS, ATTRIBUTES, CLICKSTREAM),
+    LOAN_SCORES_TABLE: (LOANS, FINANCIALS, ATTRIBUTES, CLICKSTREAM),
 }
 
 
@@ -135,10 +146,34 @@ class Lineage:
         }
         return {"months": list(map(str, months)), "inputs": versions}
 
+    def model_origin(self, path: str) -> dict:
+        """How scores name their model. The datamart's own go by name, so that it can be moved."""
+        digest = self._model_note(path).get("sha256")
+        return {"scorecard": self._mart.name_of(path), "sha256": digest}
+
+    def model_of(self, table: str) -> str | None:
+        """The path of the model that gave a table of scores, if that was noted."""
+        name = (self._mart.origin(table) or {}).get("scorecard")
+        return name and self._mart.path_of(name)
+
     def is_fresh(self, table: str, months: Sequence[date]) -> bool:
-        """Whether a table is published over these very months, from silver that is itself fresh."""
+        """Whether a table is published over these very months, from silver that is itself fresh.
+
+        Scores must also be from the weights that their model has now.
+        """
         stale = (m for feed in PUBLISHED_FEEDS[table] for m in self.stale_months(silver_name(feed)))
-        return self._mart.origin(table) == self.origin(table, months) and not {*stale} & {*months}
+        model = self.model_of(table)
+        origin = self.origin(table, months) | (self.model_origin(model) if model else {})
+        return self._mart.origin(table) == origin and not {*stale} & {*months}
+
+    def outdated_models(self) -> list[str]:
+        """The models whose silver has changed since the fit. No refresh ever refits one."""
+        outdated = []
+        for name in (SCORECARD, DEFAULT_MODEL):
+            then = self._model_note(self._mart.path_of(name)).get("fitted_on")
+            if then and then != self.origin(TRAINING_TABLE, list(map(as_date, then["months"]))):
+                outdated.append(name)
+        return outdated
 
     def stale_tables(self) -> list[str]:
         published = [name for name in PUBLISHED_FEEDS if self._mart.has(name)]
@@ -153,6 +188,9 @@ class Lineage:
         if stale := sorted(set(self.stale_months(store)) - set(excused)):
             raise StaleTableError(f"{self._mart.root}/{store}", stale)
 
+    def _model_note(self, path: str) -> dict:
+        return Folder(self._mart.spark, path).read_note(MODEL_NOTE) or {}
+
 
 def _not_built_from(wanted: Inputs, notes: Mapping[date, Snapshot | None]) -> list[date]:
     return [m for m, inputs in wanted.items() if not notes.get(m) or notes[m].inputs != inputs]

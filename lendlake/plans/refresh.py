@@ -1,7 +1,8 @@
-"""Rebuild exactly what is stale in a stored datamart, from silver up to the published tables."""
+"""Rebuild exactly what is stale in a stored datamart, from silver up to the scores."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -14,14 +15,20 @@ from lendlake.features.point_in_time import (
     labelled_features,
     latest_features,
 )
+from lendlake.models.scorecard import Scorecard
+from lendlake.models.scoring import explained_scores, later_loan_scores
+from lendlake.months import Period
 from lendlake.operators.rows import quoted, union_all
 from lendlake.plans.backfill import Step, update_features, update_labels, update_silver
 from lendlake.plans.datamart import Datamart
 from lendlake.plans.freshness import (
     CARRIED_FORWARD,
+    DEFAULT_MODEL,
+    LOAN_SCORES_TABLE,
     MONTHLY_SOURCES,
     OCCUPATION_TABLE,
     PUBLISHED_FEEDS,
+    SCORES_TABLE,
     SERVING_TABLE,
     TRAINING_TABLE,
     Lineage,
@@ -33,6 +40,8 @@ from lendlake.runtime import materialize, run_concurrently
 from lendlake.sources.feeds import ALL_FEEDS, ARRIVAL, ATTRIBUTES, CLICKSTREAM, FINANCIALS, SNAPSHOT
 from lendlake.sources.literals import literal_table
 
+log = logging.getLogger(__name__)
+
 # How each published table is made from the silver of its ``PUBLISHED_FEEDS``.
 RECIPES: dict[str, Callable[..., DataFrame]] = {
     TRAINING_TABLE: labelled_features,
@@ -40,6 +49,9 @@ RECIPES: dict[str, Callable[..., DataFrame]] = {
     OCCUPATION_TABLE: occupation_history,
 }
 
+# A table of scores is a saved model applied to one of those.
+SCORED = {SCORES_TABLE: SERVING_TABLE, LOAN_SCORES_TABLE: TRAINING_TABLE}
+
 # Columns that say where a row came from, not what it holds.
 _TRAIL = (*ARRIVAL, "previous_label")
 
@@ -48,12 +60,15 @@ def refresh(mart: Datamart) -> list[Step]:
     """Bring everything stale up to date from its stored inputs, and touch nothing else.
 
     A month whose inputs have only been added to takes in those additions. Merged corrections and
-    the label definition stay. After a stop, the next refresh finds what is left.
+    the label definition stay, and so do the models: scores are renewed by the one that gave them.
+    After a stop, the next refresh finds what is left.
     """
     spark, golds = mart.spark, (update_features, update_labels)
     steps = run_concurrently(spark, lambda feed: update_silver(mart, feed), ALL_FEEDS)
     steps += run_concurrently(spark, lambda update: update(mart), golds)
-    run_concurrently(spark, lambda name: _republish(mart, name), Lineage(mart).stale_tables())
+    stale = Lineage(mart).stale_tables()
+    run_concurrently(spark, lambda name: _republish(mart, name), RECIPES.keys() & stale)
+    run_concurrently(spark, lambda name: _rescore(mart, name), SCORED.keys() & stale)
     return [step for chain in (*steps, _update_optional(mart)) for step in chain]
 
 
@@ -102,12 +117,29 @@ def refresh_report(mart: Datamart, months: Sequence[date]) -> DataFrame:
     )
 
 
+def silver_origin(layers: Layers, mart: Datamart, name: str) -> dict:
+    """What to note of a table made from ``layers``: nothing, unless they are the datamart's own."""
+    return Lineage(mart).origin(name, layers.months) if _reads_itself(layers, mart) else {}
+
+
 def publish_derived(layers: Layers, mart: Datamart, name: str) -> DataFrame:
     """Publish one of ``RECIPES``. It is fresh only if made from that datamart's own silver."""
-    origin = Lineage(mart).origin(name, layers.months) if _reads_itself(layers, mart) else None
+    origin = silver_origin(layers, mart, name)
     return mart.publish(name, _derived(layers, name), origin)
 
 
+def publish_scores(
+    layers: Layers, mart: Datamart, name: str, model: str, rows: DataFrame | None = None
+) -> DataFrame:
+    """The scoring run: publish one of ``SCORED`` from a saved model, and note which one it was.
+
+    Nothing is fitted, and the customers' scores read neither loans nor labels. A caller who has
+    the ``rows`` of the scored table at hand may pass them.
+    """
+    rows = current_table(layers, SCORED[name]) if rows is None else rows
+    return _score(mart, name, rows, model, layers.period, silver_origin(layers, mart, name))
+
+
 def store_derived(layers: Layers, mart: Datamart, name: str, rows: DataFrame) -> DataFrame:
     """Likewise for the period's months of an optional store, with ``rows`` from ``layers``."""
     inputs = Lineage(mart).inputs(name, layers.months) if _reads_itself(layers, mart) else None
@@ -155,8 +187,32 @@ def _derived(layers: Layers, name: str) -> DataFrame:
 def _republish(mart: Datamart, name: str) -> None:
     months = mart.period_of(name)
     origin = Lineage(mart).origin(name, months)
-    silver = [mart.silver(feed).read(months) for feed in PUBLISHED_FEEDS[name]]
-    mart.publish(name, RECIPES[name](*silver), origin)
+    mart.publish(name, _from_stored_silver(mart, name, months), origin)
+
+
+def _from_stored_silver(mart: Datamart, name: str, months: Sequence[date]) -> DataFrame:
+    return RECIPES[name](*[mart.silver(feed).read(months) for feed in PUBLISHED_FEEDS[name]])
+
+
+def _rescore(mart: Datamart, name: str) -> None:
+    lineage, months, scored = Lineage(mart), mart.period_of(name), SCORED[name]
+    model = mart.path_of(DEFAULT_MODEL) if name == LOAN_SCORES_TABLE else lineage.model_of(name)
+    if not model:
+        log.warning("%s stays stale: its scoring run stopped before it noted its model", name)
+        return
+    is_published = lineage.is_fresh(scored, months)
+    rows = mart.table(scored) if is_published else _from_stored_silver(mart, scored, months)
+    _score(mart, name, rows, model, Period(months[0], months[-1]), lineage.origin(name, months))
+
+
+def _score(
+    mart: Datamart, name: str, rows: DataFrame, model: str, period: Period, origin: dict
+) -> DataFrame:
+    origin = origin | Lineage(mart).model_origin(model)
+    card = Scorecard.load(mart.spark, model)
+    if name == SCORES_TABLE:
+        return mart.publish(name, explained_scores(rows, card), origin)
+    return mart.publish(name, later_loan_scores(rows, card, period.cutoff), origin)
 
 
 def _digests(name: str, rows: DataFrame, month: str, before: int) -> DataFrame:

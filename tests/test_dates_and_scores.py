@@ -10,11 +10,12 @@ import pytest
 
 from lendlake.cli import main
 from lendlake.features.jobs import latest_customer_features
-from lendlake.models.jobs import SCORECARD, customer_risk_scoring
+from lendlake.models.jobs import customer_risk_scoring
 from lendlake.models.scaling import Scale
 from lendlake.models.scorecard import Scorecard
-from lendlake.models.scoring import SCORES_TABLE, explained_scores
+from lendlake.models.scoring import explained_scores
 from lendlake.plans.datamart import Datamart
+from lendlake.plans.freshness import SCORECARD, SCORES_TABLE
 from lendlake.profiling.dates import date_layouts, with_dates
 from lendlake.sources.literals import literal_table
 from tests.comparing import assert_same_rows

@@ -15,17 +15,26 @@ from lendlake.features.jobs import (
     training_table,
 )
 from lendlake.folders import Folder
+from lendlake.models.jobs import default_scores
 from lendlake.models.scaling import Scale
 from lendlake.models.scorecard import Scorecard
-from lendlake.models.scoring import SCORES_TABLE
 from lendlake.months import END_SETTING
 from lendlake.plans import backfill, corrections
 from lendlake.plans.datamart import FEATURE_STORE, LABEL_STORE, Datamart, StaleTableError
-from lendlake.plans.freshness import CARRIED_FORWARD, SERVING_TABLE, TRAINING_TABLE, Lineage
+from lendlake.plans.freshness import (
+    CARRIED_FORWARD,
+    DEFAULT_MODEL,
+    LOAN_SCORES_TABLE,
+    SCORECARD,
+    SCORES_TABLE,
+    SERVING_TABLE,
+    TRAINING_TABLE,
+    Lineage,
+)
 from lendlake.plans.job_support import load_datamart
 from lendlake.plans.jobs import financials_quarantine
 from lendlake.plans.layers import Layers
-from lendlake.plans.refresh import refresh
+from lendlake.plans.refresh import publish_scores, refresh
 from lendlake.sources.feeds import CLICKSTREAM, FINANCIALS, LOANS, Feed
 from lendlake.sources.literals import literal_table
 from lendlake.sources.snapshots import SnapshotStore
@@ -170,6 +179,50 @@ def test_rows_are_added_compacted_and_scored_from_the_command_line(spark, mart,
     assert mart.table(SCORES_TABLE).where("reason_1 = 'fe_1'").first().customer_id == "CUS_77"
 
 
+def test_scores_follow_their_features_and_their_model_also_in_a_copy(spark, mart, tmp_path):
+    def save_model(place: Datamart, weight: float) -> None:
+        term = Scale("fe_1", mean=0.0, std=1.0), weight
+        Scorecard(0.0, (term,)).save(spark, place.path_of(SCORECARD))
+
+    def log_odds(place: Datamart) -> list[float]:
+        return sorted(score.log_odds for score in place.table(SCORES_TABLE).collect())
+
+    save_model(mart, 1.0)
+    publish_scores(Layers(spark, mart.root), mart, SCORES_TABLE, mart.path_of(SCORECARD))
+    save_model(mart, 1.0)
+    assert not Lineage(mart).everything_stale()
+
+    visit = late(spark, CLICKSTREAM, row(CLICKSTREAM, 11))
+    corrections.add_late_rows(mart, CLICKSTREAM, visit, "visit", MONTHS)
+    assert SCORES_TABLE in Lineage(mart).stale_tables()
+    refresh(mart)
+    assert log_odds(mart) == list(range(1, 12))
+
+    copy = Datamart(spark, shutil.copytree(mart.root, tmp_path / "copy"))
+    save_model(copy, 2.0)
+    assert Lineage(copy).everything_stale() == {SCORES_TABLE: [None]}
+    before = data_files(copy.root)
+    refresh(copy)
+    assert changed_folders(before, data_files(copy.root)) == {f"{SCORES_TABLE}/edition=current"}
+    assert log_odds(copy) == list(range(2, 24, 2))
+    assert not Lineage(copy).everything_stale() and not Lineage(mart).everything_stale()
+
+
+def test_a_refresh_scores_new_loans_but_leaves_an_outdated_model_as_it_is(spark, mart, capsys):
+    assert default_scores(spark, mart.root, mart.root).count() == 10
+    assert not Lineage(mart).everything_stale() and not Lineage(mart).outdated_models()
+    model = files_under(mart.path_of(DEFAULT_MODEL))
+
+    corrections.merge_corrections(mart, LOANS, late(spark, LOANS, row(LOANS, 77)))
+    assert Lineage(mart).stale_tables() == [TRAINING_TABLE, LOAN_SCORES_TABLE]
+    refresh(mart)
+    assert mart.table(LOAN_SCORES_TABLE).count() == 11
+    assert files_under(mart.path_of(DEFAULT_MODEL)) == model
+    main(["status", f"--output={mart.root}"])
+    shown = capsys.readouterr().out
+    assert shown.startswith(f"{DEFAULT_MODEL} was fitted") and shown.endswith("0 tables are stale\n")
+
+
 def test_a_table_whose_origin_was_not_noted_is_stale(spark, mart, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Folder, "write_note", stop)
