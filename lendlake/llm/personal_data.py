@@ -15,9 +15,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendlake.folders import Folder
 from lendlake.llm.batches import id_of, map_rows, text_of
 from lendlake.llm.span_labelers import (
     BASE_KINDS,
@@ -43,6 +44,8 @@ EM_STEPS = 200
 TRAINING_STEPS = 150
 RIDGE = 2.0
 
+_MODEL_FILE = "span_model.json"
+_MODEL_LAYOUT = [[labeler.__name__ for labeler in LABELERS], list(KINDS), FEATURE_CELLS]
 _CANDIDATES = "array<struct<start long, kind int, end long, votes array<int>, features array<int>>>"
 
 
@@ -70,6 +73,21 @@ class SpanModel:
     def reliabilities(self) -> dict[str, float]:
         return {x.__name__: float(p) for x, p in zip(LABELERS, self.labels.accuracy)}
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model for later corpora. It holds only numbers, and no word of any text."""
+        arrays = {**vars(self.labels), "weights": self.weights}
+        numbers = {name: values.tolist() for name, values in arrays.items()}
+        Folder(spark, folder).write_note(_MODEL_FILE, {"layout": _MODEL_LAYOUT, **numbers})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SpanModel:
+        """A model of other labelers or kinds is refused: its weights would mean something else."""
+        saved = Folder(spark, folder).read_note(_MODEL_FILE) or {}
+        if saved.get("layout") != _MODEL_LAYOUT:
+            raise ValueError(f"{folder} holds no span model of these labelers and kinds.")
+        labels = LabelModel(np.array(saved["accuracy"]), np.array(saved["share"]))
+        return cls(labels, np.array(saved["weights"]))
+
 
 def find_personal_data(
     docs: DataFrame,

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from lendlake.llm.jobs import personal_data_spans
 from lendlake.llm.personal_data import (
+    SpanModel,
     find_personal_data,
     fit_label_model,
     fit_span_model,
@@ -186,3 +187,21 @@ def test_the_job_keeps_every_base_span_and_leaves_plain_prose_alone(spark, mediu
         assert all(f"{KINDS[k]}:{a}:{b}" in row.spans.split(",") for a, k, b in plain_spans(text))
         assert not row.spans or re.search("[0-9@]", text)
     assert not texts
+
+
+def test_a_saved_model_finds_the_same_spans_and_one_of_other_labelers_is_refused(spark, tmp_path):
+    # A person and a number that are made up for the test.
+    text = "Dear Maria Weber, please call 555-010-4477."
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    fitted = fit_span_model(voted_candidates(docs))
+    fitted.save(spark, str(tmp_path))
+    loaded = SpanModel.load(spark, str(tmp_path))
+    before, after = (find_personal_data(docs, model).first() for model in (fitted, loaded))
+    assert len(before.spans) == 2 and after == before
+
+    saved = (tmp_path / "span_model.json").read_text()
+    assert "maria" not in saved.lower()
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other/span_model.json").write_text(saved.replace("context_cue", "another"))
+    with pytest.raises(ValueError, match="no span model"):
+        SpanModel.load(spark, f"{tmp_path}/other")
