@@ -76,7 +76,7 @@ class Folder:
             raise OSError(f"Cannot move {name} to {target} in {self.path}.")
 
     def revise(self, name: str, draft: str) -> None:
-        """Make a file that has just been written, ``draft``, the content of ``name`` in one step."""
+        """Make the newly written file ``draft`` the content of ``name`` in one step."""
         hadoop = self._gateway.jvm.org.apache.hadoop.fs
         options = self._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE

@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,35 +46,39 @@ def arriving_files(spark: SparkSession, path: str, per_batch: int = FILES_PER_BA
 
 
 def read_delivery(spark: SparkSession, feed: Feed, files: Sequence[str]) -> Delivery:
-    """Read CSV and Parquet ``files`` by column name. Those with equal headers share one scan.
+    """Read CSV and Parquet ``files`` by column name. Those with equal columns share one scan.
 
     Declared columns that a file lacks are null, and others are kept. A CSV file whose header is
     damaged or has no ``snapshot_date`` could land no row, so all of its lines count as broken.
     """
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
-    texts, by_header = [path for path in paths if not is_parquet(path)], defaultdict(list)
-    for path, header in zip(texts, run_concurrently(spark, lambda x: _header(spark, x), texts)):
-        by_header[header].append(path)
-
-    parts, broken = [spark.read.parquet(path) for path in paths if is_parquet(path)], []
-    if refused := by_header.pop(None, None):
-        log.warning("%s: %d files have no usable header", feed.name, len(refused))
-        lines = spark.read.text(refused).selectExpr("_metadata.file_path AS file", "value AS line")
-        broken.append(lines.where("line != ''"))
-    for alike in by_header.values():
-        scan = CsvFiles(spark, alike)
-        parts.append(scan.rows())
-        if count := scan.verdicts.count(BROKEN):
-            log.warning("%s: %d lines are broken", feed.name, count)
-            broken.append(scan.broken_lines())
+    alike, parts, broken = defaultdict(list), [], []
+    for path, layout in zip(paths, run_concurrently(spark, partial(_layout, spark), paths)):
+        alike[layout].append(path)
+
+    for layout, group in alike.items():
+        if layout is None:
+            log.warning("%s: %d files have no usable header", feed.name, len(group))
+            lines = spark.read.text(group).where("value != ''")
+            broken.append(lines.selectExpr("_metadata.file_path AS file", "value AS line"))
+        elif is_parquet(group[0]):
+            parts.append(spark.read.parquet(*group))
+        else:
+            scan = CsvFiles(spark, group)
+            parts.append(scan.rows())
+            if count := scan.verdicts.count(BROKEN):
+                log.warning("%s: %d lines are broken", feed.name, count)
+                broken.append(scan.broken_lines())
 
     declared = literal_table(spark, [], feed.raw_schema)
     rows = union_all([declared, *(as_feed_text(part, feed) for part in parts)])
     return Delivery(rows, union_all(broken) if broken else None)
 
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
+def _layout(spark: SparkSession, path: str) -> tuple[str, ...] | None:
     """What files must share to be scanned together, or ``None`` if the header is of no use."""
+    if is_parquet(path):
+        return (spark.read.parquet(path).schema.json(),)
     try:
         scan = CsvFiles(spark, path)
     except BrokenLinesError:

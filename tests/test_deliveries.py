@@ -20,6 +20,7 @@ from lendlake.streaming import layers
 from lendlake.streaming.intake import CsvIntake
 from lendlake.streaming.jobs import stream_feeds_to_gold, stream_silver_financials
 from tests.comparing import assert_same_rows
+from tests.made_up import write_csv
 from tests.marts import FEB, JAN, assert_follows_from_bronze, row, stop, upload
 from tests.tables import data_files
 
@@ -86,7 +87,8 @@ def test_an_erasure_revises_the_files_that_were_taken_in_and_none_is_read_twice(
     for name, customers in {"mixed.csv": [1, 99], "alone.csv": [99], "other.csv": [2]}.items():
         deliver(tmp_path, FINANCIALS, name, customers, '"99,broken')
     stream_silver_financials(spark, str(tmp_path), mart.root)
-    intake = CsvIntake(spark, f"{mart.root}/streams/silver_financials/intake/financials", FINANCIALS)
+    folder = mart.path_of("streams/silver_financials/intake/financials")
+    intake = CsvIntake(spark, folder, FINANCIALS)
     before = data_files(intake.records.root)
     intake.records.read().write.parquet(f"{intake.records.root}/draft")
 
@@ -107,7 +109,7 @@ def test_feeds_reach_gold_in_any_order_and_across_a_stop(spark, tmp_path, settin
         stream_feeds_to_gold(spark, str(tmp_path), mart.root)
         landed = data_files(f"{mart.root}/bronze")
         deliver(tmp_path, FINANCIALS, "b.csv", [2, 4])
-        deliver(tmp_path, CLICKSTREAM, "b.csv", [4])
+        write_csv(tmp_path / "raw_clickstream.csv/b.csv", [row(CLICKSTREAM, 4, device="phone")])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(layers, "refresh_gold", stop)
             stream_feeds_to_gold(spark, str(tmp_path), mart.root)

@@ -31,7 +31,8 @@ LAYER_JOBS = (
     "stream_uploads_to_gold feature_store_backfill bucketed_feature_store label_store_backfill"
     " bronze_feature_ingest bronze_loans silver_attributes silver_financials silver_clickstream"
     " silver_loans gold_feature_month gold_label_store store_inventory late_rows_rerun"
-    " snapshot_replace financials_upsert label_store_merge datamart_month_close stream_feeds_to_gold"
+    " snapshot_replace financials_upsert label_store_merge datamart_month_close"
+    " stream_feeds_to_gold"
 ).split()
 
 

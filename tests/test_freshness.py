@@ -220,7 +220,8 @@ def test_a_refresh_scores_new_loans_but_leaves_an_outdated_model_as_it_is(spark,
     assert files_under(mart.path_of(DEFAULT_MODEL)) == model
     main(["status", f"--output={mart.root}"])
     shown = capsys.readouterr().out
-    assert shown.startswith(f"{DEFAULT_MODEL} was fitted") and shown.endswith("0 tables are stale\n")
+    assert shown.startswith(f"{DEFAULT_MODEL} was fitted")
+    assert shown.endswith("0 tables are stale\n")
 
 
 def test_a_table_whose_origin_was_not_noted_is_stale(spark, mart, monkeypatch):
