@@ -2,7 +2,8 @@
 
 NN-descent is from Dong et al., "Efficient K-Nearest Neighbor Graph Construction" (2011): a
 neighbour's neighbour is likely a neighbour. Each pass joins every node's neighbours in both
-directions into its neighbourhood, whose members are then compared with one another. A query walks
+directions into its neighbourhood, whose members are then compared with one another. A node brings a
+Bloom filter of the neighbours that it has, so that only new ones are sent back to it. A query walks
 the finished graph greedily, with a beam. One step of all queries is one join with the stored
 neighbourhoods, which are bucketed so that only the queries move.
 """
@@ -29,15 +30,24 @@ from lendlake.runtime import materialize, output_folder, release_finished_steps
 # A query that is no node itself starts among so many nodes of each hyperplane cell that it lies in.
 ENTRY_NODES = 64
 
+# The cells of a node together propose so many candidates for each place in its first list.
+CANDIDATES_PER_PLACE = 3
+
 _CODE_BITS = 40
 _GROUPS_AT_ONCE = 512
 
+# Scores of 16-bit codes have only noise in the lower half of a double. Zeros there compress.
+_SCORE_MASK = -(2**32)
+
+# Odd multipliers, one for each bit that an id sets in a Bloom filter.
+_BLOOM_HASHES = np.array([0x1E3779B97F4A7C15, 0x3F58476D1CE4E5B9, 0x14D049BB133111EB])
+
 # A candidate neighbour. It is open until a query has looked at its neighbourhood.
 _HIT = np.dtype([("id", "<i8"), ("score", "<f8"), ("open", "?")])
 _OFFERS = "vec_id long, hits binary"
 _HELD = (
     "vec_id long, point binary, hits binary, ids array<long>, scores array<double>,"
-    " open array<long>"
+    " open array<long>, known binary"
 )
 
 
@@ -107,15 +117,15 @@ def build_graph(
         planes = np.random.default_rng(seed).normal(size=(tables, dimensions, _CODE_BITS))
         bits = min(max((count // cell_size).bit_length() - 1, 0), _CODE_BITS)
         locate = partial(_located, planes=planes, bits=bits)
-        offers = _offers_within_cells(locate(points), dimensions, neighbours, cell_size)
-        graph = _merged(points.withColumn("hits", F.lit(b"")), offers, dimensions, neighbours)
-        for _ in range(passes):
+        share = min(CANDIDATES_PER_PLACE * neighbours // (tables + 1) + 1, neighbours)
+        offers = _offers_within_cells(locate(points), dimensions, share, cell_size)
+        graph = points.withColumn("hits", F.lit(b""))
+        for _ in range(1 + passes):
+            graph = _merged(graph, offers, dimensions, neighbours)
             meetings = _neighbourhoods(graph, 2 * neighbours, buckets)
             offers = _offers(meetings, dimensions, neighbours, own=False)
-            graph = _merged(graph, offers, dimensions, neighbours)
-            del meetings, offers
             release_finished_steps(spark)
-        hubs = _neighbourhoods(graph, 2 * neighbours, buckets).select("hub", "members")
+        hubs = meetings.select("hub", "members")
         return _Space(dimensions, vectors, points, locate, _stored_by_hub(hubs, buckets), buckets)
 
     lengths = usable.groupBy(F.size("vector")).count().collect() or [(1, 0)]
@@ -265,10 +275,19 @@ def _ranked(scored: DataFrame, k: int) -> DataFrame:
     return others.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
-def _point_type(dimensions: int) -> np.dtype:
-    """A vector as it travels. ``bar`` is the score that a new neighbour of it has to beat."""
-    code = ("code", "<i2", (dimensions,))
-    return np.dtype([("id", "<i8"), ("bar", "<f8"), ("scale", "<f8"), code])
+def _point_type(dimensions: int, known: int = 0) -> np.dtype:
+    """A vector as it travels. ``bar`` is the score that a new neighbour of it has to beat.
+
+    A Bloom filter of so many ``known`` neighbours may follow, at a byte for each.
+    """
+    arrays = [("code", "<i2", (dimensions,)), ("known", "u1", (known,))]
+    return np.dtype([("id", "<i8"), ("bar", "<f8"), ("scale", "<f8"), *arrays])
+
+
+def _bloom_bits(ids: np.ndarray, size: int) -> np.ndarray:
+    """Per id, a row with the places of its bits in a filter of ``size`` bytes."""
+    mixed = ids[:, None] * _BLOOM_HASHES
+    return ((mixed ^ mixed >> 31) * _BLOOM_HASHES >> 32) % (8 * size)
 
 
 def _binary(records: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
@@ -301,25 +320,36 @@ def _points(vectors: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _compared(meetings: Iterable[tuple[np.ndarray, np.ndarray]], k: int, own: bool) -> Iterator:
-    """Offer each asking point the ``k`` best of the others it meets, if they beat its bar."""
-    askers, counts, hits = [], [], []
+    """Offer each asking point the ``k`` best of the others it meets, if they beat its bar.
+
+    Those that it seems to know are left out; for a few in a hundred, its filter is mistaken.
+    """
+    found, asked = [], 0
     for asking, others in meetings:
         scores = asking["code"].astype(np.float32) @ others["code"].astype(np.float32).T
         scores = scores * others["scale"] * asking["scale"][:, None]
+        scores = (scores.view(np.int64) & _SCORE_MASK).view(np.float64)
         good = scores > asking["bar"][:, None]
         if not own:
             good &= asking["id"][:, None] != others["id"]
         if len(others) > 2 * k + 1:
             good &= scores >= np.partition(scores, -k - 1, axis=1)[:, [-k - 1]]
         rows, columns = np.nonzero(good)
-        offered = np.ones(len(rows), _HIT)
-        offered["id"], offered["score"] = others["id"][columns], scores[rows, columns]
-        askers.append(asking["id"]), counts.append(good.sum(axis=1)), hits.append(offered)
-    if askers:
-        ids, sizes = np.concatenate(askers), np.concatenate(counts)
-        offsets = np.append(0, sizes[sizes > 0].cumsum())
-        offers = _binary(np.frombuffer(b"".join(x.tobytes() for x in hits), _HIT), offsets)
-        yield pa.record_batch({"vec_id": ids[sizes > 0], "hits": offers})
+        pairs = asked + rows, others["id"][columns], scores[rows, columns]
+        found.append((asking["id"], asking["known"], *pairs))
+        asked += len(asking)
+    if not found:
+        return
+
+    askers, known, owner, ids, scores = map(np.concatenate, zip(*found))
+    if size := known.shape[1]:
+        new = ~np.unpackbits(known, axis=1)[owner[:, None], _bloom_bits(ids, size)].all(axis=1)
+        owner, ids, scores = owner[new], ids[new], scores[new]
+    hits = np.ones(len(ids), _HIT)
+    hits["id"], hits["score"] = ids, scores
+    firsts = np.flatnonzero(np.diff(owner, prepend=-1))
+    offers = _binary(hits, np.append(firsts, len(hits)))
+    yield pa.record_batch({"vec_id": askers[owner[firsts]], "hits": offers})
 
 
 def _located(points: DataFrame, planes: np.ndarray, bits: int) -> DataFrame:
@@ -360,24 +390,23 @@ def _neighbourhoods(graph: DataFrame, degree: int, buckets: int) -> DataFrame:
     Any number of hubs can have one member. It is among the ``visitors``, who look for better
     neighbours, only at those that it has as members too, so what it is offered stays bounded.
     """
-    edges = graph.select("vec_id", F.inline(F.arrays_zip("ids", "scores")))
-    both = edges.selectExpr("stack(2, vec_id, ids, ids, vec_id) AS (vec_id, other)", "scores")
-    rank = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("scores"), "other"))
+    edges = graph.selectExpr("vec_id other", "inline(arrays_zip(ids, scores)) AS (vec_id, score)")
+    by_score = Window.partitionBy("vec_id").orderBy(F.desc("score"), F.desc("other"))
+    ranked = edges.withColumn("rank", F.row_number().over(by_score)).where(f"rank <= {degree}")
+    incoming = F.expr("collect_list(struct(score AS scores, other AS ids)) AS incoming")
+    nodes = graph.join(ranked.groupBy("vec_id").agg(incoming), "vec_id", "left")
 
     # An edge that both of its ends list comes twice.
-    ranked = both.withColumn("rank", rank).where(f"rank <= {2 * degree}")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "other")))["other"]
-    best = ranked.groupBy("vec_id").agg(F.slice(F.array_distinct(in_order), 1, degree).alias("ids"))
-    nodes = graph.select("vec_id", "point").join(best, "vec_id", "left")
-    nodes = nodes.withColumn("ids", F.array_append(F.coalesce("ids", F.array()), F.col("vec_id")))
-
-    members = nodes.select(F.col("vec_id").alias("hub"), F.explode("ids").alias("vec_id"))
-    located = skew_join(members, nodes, ["vec_id"]).select(
-        "hub", "point", F.array_contains("ids", F.col("hub")).alias("mutual")
-    )
+    both = "sort_array(concat(arrays_zip(scores, ids), coalesce(incoming, array())), false).ids"
+    best = f"array_append(slice(array_distinct({both}), 1, {degree}), vec_id) AS ids"
+    nodes = nodes.selectExpr("vec_id", "point", "known", best)
+
+    members = nodes.select(F.col("vec_id").alias("hub"), F.explode_outer("ids").alias("vec_id"))
+    visiting = F.when(F.array_contains("ids", F.col("hub")), F.col("known")).alias("known")
+    located = skew_join(members, nodes, ["vec_id"]).select("hub", "point", visiting)
     return located.repartition(buckets, "hub").groupBy("hub").agg(
         F.collect_list("point").alias("members"),
-        F.collect_list(F.when(F.col("mutual"), F.col("point"))).alias("visitors"),
+        F.collect_list(F.concat("point", "known")).alias("visitors"),
     )
 
 
@@ -411,18 +440,21 @@ def _spread(visits: DataFrame, graph: _Space, limit: int) -> DataFrame:
 
 
 def _offers(meetings: DataFrame, dimensions: int, k: int, own: bool) -> DataFrame:
-    """Compare each row's ``visitors`` with its ``members``; with ``own``, also with themselves."""
-    kind = _point_type(dimensions)
+    """Compare each row's ``visitors`` with its ``members``.
+
+    Queries may find their ``own`` node. Nodes do not, and come with the neighbours that they know.
+    """
 
-    def groups(lists: pa.Array) -> list[np.ndarray]:
-        points, offsets = _records(lists, kind)
+    def groups(lists: pa.Array, known: int = 0) -> list[np.ndarray]:
+        points, offsets = _records(lists, _point_type(dimensions, known))
         return [points[start:end] for start, end in pairwise(offsets)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _GROUPS_AT_ONCE):
                 part = batch.slice(start, _GROUPS_AT_ONCE)
-                yield from _compared(zip(groups(part["visitors"]), groups(part["members"])), k, own)
+                visitors = groups(part["visitors"], 0 if own else k)
+                yield from _compared(zip(visitors, groups(part["members"])), k, own)
 
     return map_arrow(meetings.select("visitors", "members"), compare, _OFFERS)
 
@@ -447,6 +479,8 @@ def _merged(held: DataFrame, offers: DataFrame, dimensions: int, k: int) -> Data
         points["bar"][full] = hits["score"][offsets[1:][full] - 1]
         new = np.flatnonzero(hits["open"])
         hits["open"] = False
+        bits = np.zeros((len(batch), 8 * k), bool)
+        bits[owner[order, None], _bloom_bits(hits["id"], k)] = True
         lists = {
             "ids": (offsets, hits["id"]),
             "scores": (offsets, hits["score"]),
@@ -455,6 +489,7 @@ def _merged(held: DataFrame, offers: DataFrame, dimensions: int, k: int) -> Data
         return pa.record_batch(
             {"vec_id": batch["vec_id"], "point": _binary(points), "hits": _binary(hits, offsets)}
             | {name: pa.ListArray.from_arrays(*parts) for name, parts in lists.items()}
+            | {"known": _binary(np.packbits(bits), np.arange(len(batch) + 1) * k)}
         )
 
     def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
