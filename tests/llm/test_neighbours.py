@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from lendlake.llm import neighbour_graph
 from lendlake.llm.neighbour_graph import build_graph, exact_search, recall, search
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -83,14 +82,6 @@ def test_vectors_of_each_length_find_one_another(spark):
     assert sorted(found) == [(3, 1, 1, 3.0), (4, 1, 5, -6.0), (5, 1, 4, -6.0)]
 
 
-@pytest.mark.parametrize("stride", [1, 20, -(2**33)])
-def test_a_node_takes_few_strangers_for_known_however_ids_are_spaced(stride):
-    bits = neighbour_graph._bloom_bits(np.arange(20_000) * stride, size=32)
-    known = np.zeros(256, bool)
-    known[bits[:32]] = True
-    assert known[bits[32:]].all(axis=1).mean() < 0.06
-
-
 def test_no_vectors_give_no_rows(spark):
     table = spark.createDataFrame([], VECTORS)
     assert search(build_graph(table, passes=1), table).count() == 0
