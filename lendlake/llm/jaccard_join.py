@@ -7,7 +7,8 @@ task, and within the task until they are trivial.
 
 Unrelated texts are all at distance one, where pivots drawn from the whole corpus tell nothing
 apart. The first regions are therefore those of pivots that share a document's rarest shingles,
-which loses no link.
+which loses no link. Rarity is guessed from the words, so a passage of rare words that many texts
+quote still draws a crowd. A crowd's shingles are therefore counted, which ranks that passage last.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from lendlake.runtime import materialize, release_finished_steps
 
 PIVOTS = 8
 
+# Counting a region's shingles is cheaper than tiles once it would fill more than so many tasks.
+CROWD_TASKS = 2
+
 # Distances are rounded, so windows are wider by this much. Links are decided in integers.
 _ROUNDING = 1e-9
 
@@ -114,18 +118,22 @@ def drop_near_duplicates(
     return without_keys(rows, dropped, ["doc_id"]).select("row.*")
 
 
+def _quotient(amount, divisor: int):
+    """Rounded down; for numbers and for columns."""
+    return F.floor(amount / divisor) if isinstance(amount, Column) else amount // divisor
+
+
 def _spare(size, min_percent: int):
-    """How many of its rarest shingles a document may disregard; for numbers and for columns."""
-    share = size * min_percent
-    return F.floor(share / 5000) if isinstance(size, Column) else share // 5000
+    """How many of its rarest shingles a document may disregard."""
+    return _quotient(size * min_percent, 5000)
 
 
-def _rarest_count(size: int, min_percent: int) -> int:
+def _rarest_count(size, min_percent: int):
     """So many first shingles that partners have one in common after both disregard their spare.
 
     A partner lacks at most ``size - overlap`` of them, and is at most ``largest`` in size.
     """
-    overlap, largest = -(-size * min_percent // 100), size * 100 // min_percent
+    overlap, largest = _quotient(size * min_percent + 99, 100), _quotient(size * 100, min_percent)
     return size - overlap + 1 + _spare(size, min_percent) + _spare(largest, min_percent)
 
 
@@ -155,6 +163,20 @@ def _first_regions(profiles: DataFrame, min_percent: int) -> DataFrame:
     return materialize(named.select("region", "doc_id", "n_shingles"))
 
 
+def _recounted_regions(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Like the first regions, with the shingles ranked by how many of these ``sets`` hold them."""
+    held = sets.select("doc_id", F.xxhash64("shingles").alias("version"), "shingles")
+    held = held.select("doc_id", "version", F.explode("shingles").alias("shingle"))
+    counted = skew_join(held, held.groupBy("shingle").count(), ["shingle"])
+    in_order = F.sort_array(F.collect_set(F.struct("count", "shingle")))["shingle"]
+    ranked = counted.groupBy("doc_id", "version").agg(in_order.alias("shingles"))
+    size = F.size("shingles").cast("long")
+    rarest = F.slice("shingles", 1, _rarest_count(size, min_percent).cast("int"))
+    profiles = ranked.select("doc_id", size.alias("n_shingles"), rarest.alias("rarest"))
+    members = _first_regions(materialize(profiles), min_percent)
+    return members.withColumn("region", F.xxhash64("region"))
+
+
 def _join_regions(
     members: DataFrame, texts: DataFrame, with_sets: Callable, min_percent: int, limit: int
 ) -> DataFrame:
@@ -163,7 +185,7 @@ def _join_regions(
     A text is half the size of its set, so it travels as text until ``with_sets`` replaces it.
     """
     texts = KeyBitmap(members, ["doc_id"]).maybe_wanted(texts)
-    ready, links, sets = [], [], None
+    ready, links, sets, recounted = [], [], None, False
     while True:
         sizes = members.groupBy("region").agg(
             F.count("*").alias("count"), F.sum("n_shingles").alias("load")
@@ -180,6 +202,12 @@ def _join_regions(
         placed = materialize(_voronoi(large, sets, min_percent))
         links.append(placed.select("doc_id", F.explode("linked_pivots")))
         members, stuck = _split(placed.where("NOT is_pivot"))
+        stuck = _with_settled(stuck)
+        if not recounted and (crowds := _crowds(stuck, limit)) is not None:
+            crowded = skew_join(stuck, crowds, ["region"], "left_semi").select("doc_id").distinct()
+            regrouped = _recounted_regions(_with_sets(crowded, sets), min_percent)
+            members, recounted = members.unionByName(regrouped), True
+            stuck = skew_join(stuck, crowds, ["region"], "left_anti")
         ready.append(_tiles(stuck, limit))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -264,15 +292,26 @@ def _split(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cells, placed.where("NOT halved")
 
 
+def _with_settled(stuck: DataFrame) -> DataFrame:
+    """Members linked to their region's busiest pivot are ``settled``: they are connected."""
+    hubs = stuck.groupBy("region").agg(F.mode(F.get("linked_pivots", 0), True).alias("hub"))
+    settled = F.coalesce(F.array_contains("linked_pivots", F.col("hub")), F.lit(False))
+    return materialize(skew_join(stuck, hubs, ["region"]).withColumn("settled", settled))
+
+
+def _crowds(stuck: DataFrame, limit: int) -> DataFrame | None:
+    """The regions whose unsettled members would be copied to many tiles, if there are any."""
+    loads = stuck.where("NOT settled").groupBy("region").agg(F.sum("n_shingles").alias("load"))
+    crowds = materialize(loads.where(F.col("load") > CROWD_TASKS * limit).select("region"))
+    return None if crowds.isEmpty() else crowds
+
+
 def _tiles(stuck: DataFrame, limit: int) -> DataFrame:
     """Cut a region that is too dense for pivots into blocks, and pair the blocks.
 
-    Members linked to the region's busiest pivot are connected already, so their blocks are not
-    paired with one another; a crowd of close copies costs no more than its size.
+    The blocks of settled members are not paired with one another, so a crowd of close copies costs
+    no more than its size.
     """
-    hubs = stuck.groupBy("region").agg(F.mode(F.get("linked_pivots", 0), True).alias("hub"))
-    settled = F.coalesce(F.array_contains("linked_pivots", F.col("hub")), F.lit(False))
-    stuck = skew_join(stuck, hubs, ["region"]).withColumn("settled", settled)
 
     def blocks(among: Column) -> Column:
         load = F.sum(F.when(among, F.col("n_shingles")).otherwise(0))
@@ -307,6 +346,7 @@ class _Region:
         self.shared = pa.LargeListArray.from_arrays(offsets, codes[recurring])
         self.linkable = np.flatnonzero(100 * np.diff(offsets) >= min_percent * self.sizes)
         self._marks = np.zeros(len(counts), bool)
+        self._rarity = counts * len(counts) + np.arange(len(counts))
 
     def components(self) -> np.ndarray:
         cells = [self.linkable]
@@ -326,13 +366,35 @@ class _Region:
         return self.labels
 
     def _compare_within_rings(self, members: np.ndarray, distances: np.ndarray) -> None:
-        """Partners are at nearly the same distance from every pivot."""
-        radius = _window(self.min_percent) / 2
+        """Partners are at nearly the same distance from every pivot, and share a rare shingle.
+
+        The smaller partner can lack less of the other, so fewer of its shingles are listed.
+        """
+        by_size = np.argsort(self.sizes[members], kind="stable")
+        members, distances, percent = members[by_size], distances[by_size], self.min_percent
+        listed = [self._rarest(member, 2 * percent, 100 + percent) for member in members]
+        shingles = np.concatenate(listed)
+        order = np.argsort(shingles)
+        holders = np.arange(len(members)).repeat(list(map(len, listed)))[order]
+        shingles, radius = shingles[order], _window(percent) / 2
         for row, member in enumerate(members):
-            near = (abs(distances[:row] - distances[row]) <= radius).all(axis=1)
-            others = members[:row][near & (self.labels[members[:row]] != self.labels[member])]
-            if len(others):
-                self._compare(member, others)
+            apart = self.labels[members[:row]] != self.labels[member]
+            if not apart.any():
+                continue
+            asked, met = self._rarest(member, percent, 100), np.zeros(len(members), bool)
+            starts, ends = (shingles.searchsorted(asked, side) for side in ("left", "right"))
+            for start, end in zip(starts[starts < ends], ends[starts < ends]):
+                met[holders[start:end]] = True
+            rows = np.flatnonzero(apart & met[:row])
+            rows = rows[(abs(distances[rows] - distances[row]) <= radius).all(axis=1)]
+            if len(rows):
+                self._compare(member, members[rows])
+
+    def _rarest(self, member: int, part: int, whole: int) -> np.ndarray:
+        """So many of its rarest shingles that a set with this part of the member's holds one."""
+        shared = np.sort(self._rarity[self.shared[member].values.to_numpy()])
+        overlap = -(-self.sizes[member] * part // whole)
+        return shared[: max(len(shared) - overlap + 1, 0)]
 
     def _compare(self, member: int, others: np.ndarray) -> np.ndarray:
         """The exact distances to ``others``; those close enough join the member's component."""

@@ -4,7 +4,8 @@ NN-descent is from Dong et al., "Efficient K-Nearest Neighbor Graph Construction
 neighbour's neighbour is likely a neighbour. Each pass joins every node's neighbours in both
 directions into its neighbourhood, whose members are then compared with one another. A query walks
 the finished graph greedily, with a beam. One step of all queries is one join with the stored
-neighbourhoods, which are bucketed so that only the queries move.
+neighbourhoods, which are bucketed so that only the queries move. A step that visits few nodes reads
+only the ids of the neighbourhoods, and fetches the vectors that it needs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import column, flat_bytes, from_flat_bytes, id_of, map_arrow
+from lendlake.llm.batches import column, flat_bytes, from_flat_bytes, id_of, map_arrow, task_bytes
 from lendlake.operators.bitmaps import KeyBitmap, without_keys
 from lendlake.operators.joins import skew_join
 from lendlake.operators.rows import union_all
@@ -29,6 +30,14 @@ from lendlake.runtime import materialize, output_folder, release_finished_steps
 # A query that is no node itself starts among so many nodes of each hyperplane cell that it lies in.
 ENTRY_NODES = 64
 
+# A step with so many nodes for each of its visits fetches their neighbours one by one.
+NODES_PER_SPARSE_VISIT = 16
+
+# A Python task is costly to start, so it takes several partitions if they hold less than this.
+NODES_PER_TASK = 2048
+VISITS_PER_TASK = 32768
+
+_BROADCAST_VISITS = 2048
 _CODE_BITS = 40
 _GROUPS_AT_ONCE = 512
 
@@ -50,6 +59,7 @@ class _Space:
     """
 
     dimensions: int
+    n_nodes: int
     vectors: DataFrame
     points: DataFrame
     locate: Callable[[DataFrame], DataFrame]
@@ -101,24 +111,28 @@ def build_graph(
     nodes = usable.groupBy("vector").agg(F.min("vec_id").alias("node"))
     usable = materialize(skew_join(usable, nodes, ["vector"]))
 
-    def space(dimensions: int, count: int) -> _Space:
-        vectors = usable.where(F.size("vector") == dimensions)
+    def space(dimensions: int, count: int, n_nodes: int) -> _Space:
+        tasks = _tasks(usable, count)
+        vectors = usable.where(F.size("vector") == dimensions).coalesce(tasks)
         points = materialize(_points(vectors.where("vec_id = node"), dimensions))
         planes = np.random.default_rng(seed).normal(size=(tables, dimensions, _CODE_BITS))
         bits = min(max((count // cell_size).bit_length() - 1, 0), _CODE_BITS)
         locate = partial(_located, planes=planes, bits=bits)
-        offers = _offers_within_cells(locate(points), dimensions, neighbours, cell_size)
-        graph = _merged(points.withColumn("hits", F.lit(b"")), offers, dimensions, neighbours)
+        offers = _offers_within_cells(locate(points), dimensions, neighbours, cell_size, tasks)
+        graph = points.withColumn("hits", F.lit(b""))
+        graph = _merged(graph, offers, dimensions, neighbours, tasks)
         for _ in range(passes):
-            meetings = _neighbourhoods(graph, 2 * neighbours, buckets)
+            meetings = _neighbourhoods(graph, 2 * neighbours, buckets, tasks).coalesce(tasks)
             offers = _offers(meetings, dimensions, neighbours, own=False)
-            graph = _merged(graph, offers, dimensions, neighbours)
+            graph = _merged(graph, offers, dimensions, neighbours, tasks)
             del meetings, offers
             release_finished_steps(spark)
-        hubs = _neighbourhoods(graph, 2 * neighbours, buckets).select("hub", "members")
-        return _Space(dimensions, vectors, points, locate, _stored_by_hub(hubs, buckets), buckets)
+        hubs = _neighbourhoods(graph, 2 * neighbours, buckets, tasks).drop("visitors")
+        stored = _stored_by_hub(hubs, buckets)
+        return _Space(dimensions, n_nodes, vectors, points, locate, stored, buckets)
 
-    lengths = usable.groupBy(F.size("vector")).count().collect() or [(1, 0)]
+    counts = F.count("*"), F.count_if(F.col("vec_id") == F.col("node"))
+    lengths = usable.groupBy(F.size("vector")).agg(*counts).collect() or [(1, 0, 0)]
     return NeighbourGraph(tuple(space(*length) for length in sorted(lengths)))
 
 
@@ -219,6 +233,11 @@ def _distinct_queries(queries: DataFrame, id_column: str, vector_column: str) ->
     return materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
+def _tasks(rows: DataFrame, nodes: int, visits: int = 0) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, nodes // NODES_PER_TASK, visits // VISITS_PER_TASK)
+
+
 def _walked(space: _Space, queries: DataFrame, beam: int, visitors_at_once: int) -> DataFrame:
     """Each query's best nodes. A walk that has come to rest takes no part in later steps."""
     dimensions, spark = space.dimensions, queries.sparkSession
@@ -226,21 +245,27 @@ def _walked(space: _Space, queries: DataFrame, beam: int, visitors_at_once: int)
     walks = skew_join(queries, nodes, ["vector"], "left").withColumns(
         {"open": F.array("node"), "ids": F.array("node"), "hits": F.lit(b"")}
     )
-    walks = materialize(_points(walks, dimensions))
+    tasks = _tasks(walks, max(space.n_nodes, queries.count()))
+    walks = materialize(_points(walks.coalesce(tasks), dimensions))
     n_walking, n_indexed = walks.agg(F.count("*"), F.count("node")).first()
     entering = [_at_entrances(space, walks.where("node IS NULL"))] if n_indexed < n_walking else []
 
-    at_rest = [walks.limit(0)]
+    at_rest, n_visits = [walks.limit(0)], n_walking
     while n_walking:
         visits = walks.select(F.explode("open").alias("hub"), "vec_id", "point").dropna()
         crowded = n_walking > visitors_at_once
-        meetings = _spread(visits, space, visitors_at_once) if crowded else _met(visits, space)
-        offers = _offers(union_all([meetings, *entering]), dimensions, beam, own=True)
-        walks, entering = _merged(walks, offers, dimensions, beam), []
+        if crowded:
+            meetings = _spread(visits, space, n_visits, visitors_at_once)
+        else:
+            meetings = _met(visits, space, n_visits)
+        meetings = union_all([meetings, *entering]).coalesce(_tasks(walks, space.n_nodes, n_visits))
+        offers = _offers(meetings, dimensions, beam, own=True)
+        tasks = _tasks(walks, n_walking, n_visits)
+        walks, entering = _merged(walks, offers, dimensions, beam, tasks), []
         release_finished_steps(spark)
         at_rest.append(walks.where("size(open) = 0"))
         walks = walks.where("size(open) > 0")
-        n_walking = walks.count()
+        n_walking, n_visits = walks.agg(F.count("*"), F.sum(F.size("open"))).first()
     return union_all(part.select("vec_id", "ids") for part in at_rest)
 
 
@@ -339,7 +364,9 @@ def _located(points: DataFrame, planes: np.ndarray, bits: int) -> DataFrame:
     return map_arrow(points.select("point"), locate, "cell long, code long, point binary")
 
 
-def _offers_within_cells(located: DataFrame, dimensions: int, k: int, size: int) -> DataFrame:
+def _offers_within_cells(
+    located: DataFrame, dimensions: int, k: int, size: int, tasks: int
+) -> DataFrame:
     """Crowded cells are cut up."""
     kind = _point_type(dimensions)
 
@@ -351,11 +378,11 @@ def _offers_within_cells(located: DataFrame, dimensions: int, k: int, size: int)
             yield from _compared(zip(parts, parts), k, own=False)
 
     cells = located.hint("rebalance", "cell").sortWithinPartitions("code")
-    return map_arrow(cells, compare, _OFFERS)
+    return map_arrow(cells.coalesce(tasks), compare, _OFFERS)
 
 
-def _neighbourhoods(graph: DataFrame, degree: int, buckets: int) -> DataFrame:
-    """Per ``hub``, the points of its ``members``: itself and its best neighbours, either way.
+def _neighbourhoods(graph: DataFrame, degree: int, buckets: int, tasks: int) -> DataFrame:
+    """Per ``hub``, the ``ids`` and points of its ``members``: it and its best neighbours each way.
 
     Any number of hubs can have one member. It is among the ``visitors``, who look for better
     neighbours, only at those that it has as members too, so what it is offered stays bounded.
@@ -370,12 +397,14 @@ def _neighbourhoods(graph: DataFrame, degree: int, buckets: int) -> DataFrame:
     best = ranked.groupBy("vec_id").agg(F.slice(F.array_distinct(in_order), 1, degree).alias("ids"))
     nodes = graph.select("vec_id", "point").join(best, "vec_id", "left")
     nodes = nodes.withColumn("ids", F.array_append(F.coalesce("ids", F.array()), F.col("vec_id")))
+    nodes = materialize(nodes.coalesce(tasks))
 
     members = nodes.select(F.col("vec_id").alias("hub"), F.explode("ids").alias("vec_id"))
     located = skew_join(members, nodes, ["vec_id"]).select(
-        "hub", "point", F.array_contains("ids", F.col("hub")).alias("mutual")
+        "hub", "vec_id", "point", F.array_contains("ids", F.col("hub")).alias("mutual")
     )
-    return located.repartition(buckets, "hub").groupBy("hub").agg(
+    return located.coalesce(tasks).repartition(buckets, "hub").groupBy("hub").agg(
+        F.collect_list("vec_id").alias("ids"),
         F.collect_list("point").alias("members"),
         F.collect_list(F.when(F.col("mutual"), F.col("point"))).alias("visitors"),
     )
@@ -392,22 +421,44 @@ def _stored_by_hub(neighbourhoods: DataFrame, buckets: int) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _met(visits: DataFrame, graph: _Space) -> DataFrame:
-    """Each hub's ``members`` and ``visitors``, who go to the bucket where it is stored."""
+def _met(visits: DataFrame, graph: _Space, n_visits: int) -> DataFrame:
+    """Each hub's ``members`` and ``visitors``, who go to the bucket where it is stored.
+
+    If a bucket's visitors fit a task, they are hashed, which spares sorting the whole index.
+    """
+    if n_visits * NODES_PER_SPARSE_VISIT <= graph.n_nodes:
+        return _fetched(visits, graph, n_visits)
     by_hub = visits.select("hub", "point").repartition(graph.buckets, "hub").groupBy("hub")
-    return by_hub.agg(F.collect_list("point").alias("visitors")).join(graph.neighbourhoods, "hub")
+    visitors = by_hub.agg(F.collect_list("point").alias("visitors"))
+    visitor_bytes = n_visits * _point_type(graph.dimensions).itemsize
+    if visitor_bytes <= graph.buckets * task_bytes(visits.sparkSession):
+        visitors = visitors.hint("shuffle_hash")
+    return visitors.join(graph.neighbourhoods.drop("ids"), "hub")
+
+
+def _fetched(visits: DataFrame, graph: _Space, n_visits: int) -> DataFrame:
+    """Like ``_met``, without reading the copy of each vector that all its neighbourhoods hold."""
+    sent = F.broadcast if n_visits <= _BROADCAST_VISITS else lambda rows: rows
+    hubs = graph.neighbourhoods.join(sent(visits.select("hub")), "hub", "left_semi")
+    wanted = hubs.select("hub", F.explode("ids").alias("vec_id"))
+    members = skew_join(graph.points.select("vec_id", "point"), sent(wanted), ["vec_id"])
+    sides = [members.selectExpr("hub", "point AS member"), visits.select("hub", "point")]
+    return union_all(sides).groupBy("hub").agg(
+        F.collect_list("point").alias("visitors"), F.collect_list("member").alias("members")
+    )
 
 
-def _spread(visits: DataFrame, graph: _Space, limit: int) -> DataFrame:
+def _spread(visits: DataFrame, graph: _Space, n_visits: int, limit: int) -> DataFrame:
     """Like ``_met``, but a hub with over ``limit`` visitors goes to them, in parts of that size."""
     busy = materialize(visits.groupBy("hub").count().where(F.col("count") > limit))
     if busy.isEmpty():
-        return _met(visits, graph)
+        return _met(visits, graph, n_visits)
     crowds = skew_join(KeyBitmap(busy, ["hub"]).maybe_wanted(visits), busy, ["hub"])
     part = F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("count") / limit)).alias("part")
     parts = crowds.groupBy("hub", part).agg(F.collect_list("point").alias("visitors")).drop("part")
-    apart = skew_join(parts, graph.neighbourhoods.join(busy, "hub", "left_semi"), ["hub"])
-    return _met(without_keys(visits, busy, ["hub"]), graph).unionByName(apart)
+    apart = graph.neighbourhoods.drop("ids").join(busy, "hub", "left_semi")
+    calm = _met(without_keys(visits, busy, ["hub"]), graph, n_visits)
+    return calm.unionByName(skew_join(parts, apart, ["hub"]))
 
 
 def _offers(meetings: DataFrame, dimensions: int, k: int, own: bool) -> DataFrame:
@@ -427,7 +478,7 @@ def _offers(meetings: DataFrame, dimensions: int, k: int, own: bool) -> DataFram
     return map_arrow(meetings.select("visitors", "members"), compare, _OFFERS)
 
 
-def _merged(held: DataFrame, offers: DataFrame, dimensions: int, k: int) -> DataFrame:
+def _merged(held: DataFrame, offers: DataFrame, dimensions: int, k: int, tasks: int) -> DataFrame:
     """Each point's ``k`` best of what it held and was offered, and which of them are new."""
     kind = _point_type(dimensions)
 
@@ -465,4 +516,4 @@ def _merged(held: DataFrame, offers: DataFrame, dimensions: int, k: int) -> Data
     gathered = rows.groupBy("vec_id").agg(
         F.max("point").alias("point"), F.collect_list("hits").alias("hits")
     )
-    return materialize(map_arrow(gathered, merge_all, _HELD))
+    return materialize(map_arrow(gathered.coalesce(tasks), merge_all, _HELD))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.bitmaps import KeyBitmap, without_keys
@@ -15,6 +15,9 @@ from lendlake.runtime import materialize
 # A key whose repeats multiply to more rows than this is joined in tiles of at most this many.
 TILE_ROWS = 1_000_000
 
+# A key with no more rows than this is never hot, however small the table.
+HOT_ROWS = 10_000
+
 _ROUTE = "_route"
 
 
@@ -81,7 +84,8 @@ def spine_left_join(
 
     Spark splits a hot key by its input and only on the left, so it cannot see the output that
     repeats on several sides make. The keys are counted first, and such keys are joined in tiles.
-    Tables that are known not to be ``skewed`` are joined as they lie, without that count.
+    Tables that are known not to be ``skewed`` are joined as they lie, without that count. Where no
+    key is hot, all joins share one layout, and every row is shuffled once.
     """
     columns = [*keys, *[name for name in spine.columns if name not in keys]]
     renamed = []
@@ -96,25 +100,43 @@ def spine_left_join(
     def chained(tables: Sequence[DataFrame]) -> DataFrame:
         return reduce(lambda left, right: skew_join(left, right, keys, "left"), tables)
 
+    def in_one_layout(tables: Sequence[DataFrame]) -> DataFrame:
+        return reduce(lambda left, right: left.join(right, list(keys), "left"), tables)
+
     tables = [spine, *sorted(renamed, key=lambda df: len(df.columns))]
     if not skewed:
-        joined = reduce(lambda left, right: left.join(right, list(keys), "left"), tables)
-        return joined.selectExpr(*map(quoted, columns))
-    crowded = _crowded_keys(tables, keys)
-    if crowded.isEmpty():
-        return chained(tables).selectExpr(*map(quoted, columns))
+        return in_one_layout(tables).selectExpr(*map(quoted, columns))
+    counts = _key_counts(tables, keys)
+    summary = counts.agg(F.max("_joined"), F.sum("_joined"), F.max("_crowded"))
+    most, total, any_crowded = summary.first()
+    if not any_crowded:
+        join = chained if _is_hot(spine.sparkSession, most or 0, total or 0) else in_one_layout
+        return join(tables).selectExpr(*map(quoted, columns))
+    crowded = materialize(counts.where("_crowded").select(*keys, "_rows"))
     ordinary = chained([without_keys(table, crowded, keys) for table in tables])
     parts = (ordinary, _tiled_join(tables, crowded, keys))
     return union_all(part.selectExpr(*map(quoted, columns)) for part in parts)
 
 
-def _crowded_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The keys that left joins of ``tables`` multiply beyond a tile, and their ``_rows``."""
-    tagged = union_all(df.select(*keys, F.lit(n).alias("_table")) for n, df in enumerate(tables))
+def _key_counts(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Per key, its ``_rows`` in each table, and whether the ``_joined`` rows are ``_crowded``."""
+    matching = [tables[0], *(side.dropna(subset=list(keys)) for side in tables[1:])]
+    tagged = union_all(df.select(*keys, F.lit(n).alias("_table")) for n, df in enumerate(matching))
     counts = F.array(*[F.count_if(F.col("_table") == n) for n in range(len(tables))])
     matches = " * ".join(["1D", *[f"greatest(_rows[{n}], 1)" for n in range(1, len(tables))]])
-    crowded = f"{matches} > 1 AND _rows[0] * {matches} > {TILE_ROWS}"
-    return materialize(tagged.dropna().groupBy(*keys).agg(counts.alias("_rows")).where(crowded))
+    counted = tagged.groupBy(*keys).agg(counts.alias("_rows"))
+    return counted.selectExpr(
+        "*",
+        f"_rows[0] * {matches} AS _joined",
+        f"{matches} > 1 AND _rows[0] * {matches} > {TILE_ROWS} AS _crowded",
+    )
+
+
+def _is_hot(spark: SparkSession, key_rows: float, all_rows: float) -> bool:
+    """Whether so many rows of one key make a partition that adaptive execution takes for skewed."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    factor = float(spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor"))
+    return key_rows > max((factor - 1) * all_rows / tasks, HOT_ROWS)
 
 
 def _tiled_join(tables: Sequence[DataFrame], crowded: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import skew_join
+from lendlake.operators.joins import anti_join, skew_join
 from lendlake.operators.rows import quoted, union_all
 
 
@@ -29,3 +29,8 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``updates``, which has one row per key, and the ``stored`` rows of all other keys."""
     return union_all([skew_join(stored, updates.select(*keys), keys, "left_anti"), updates])
+
+
+def upsert_in_place(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`upsert` for ``updates`` without null keys; rows that stay are not shuffled."""
+    return union_all([anti_join(stored, updates, keys), updates])

@@ -55,6 +55,9 @@ LAYERS = ("silver", "features", "labels")
 MAX_PATCHES = 64
 MAX_PATCHED_SHARE = 0.25
 
+# Up to so many feature rows are shuffled once more after their join, to spare readers tiny files.
+REBALANCED_ROWS = 500_000
+
 # By source store and month, the additions that a store has yet to take in.
 Gains = Mapping[str, Mapping[date, Sequence[Addition]]]
 
@@ -148,7 +151,8 @@ def build_features(
         if (rows := colocated_features(mart, part)) is not None:
             return mart.feature_store.replace(rows, part, rebalance=False, **options)
         rows = gold_feature_store(*[store.read(part) for store in silver])
-        return mart.feature_store.replace(rows, part, **options)
+        few = sum(silver[0].row_counts(part).values()) <= REBALANCED_ROWS
+        return mart.feature_store.replace(rows, part, rebalance=few, **options)
 
     return _build("gold", "feature_store", silver[0], months, write, months_per_job)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendlake.months import REPORTING_MONTHS
 from lendlake.operators.joins import skew_join
 from lendlake.operators.rows import union_all
-from lendlake.operators.versions import greatest_per_key, upsert
+from lendlake.operators.versions import greatest_per_key, upsert_in_place
 from lendlake.plans.backfill import Step, land_feed, update_features, update_labels, update_silver
 from lendlake.plans.bronze import bronze_ingest
 from lendlake.plans.datamart import LABEL_STORE, Datamart
@@ -101,7 +101,7 @@ def merge_into_silver(
     winners = greatest_per_key(candidates, feed.key, [*ARRIVAL, "_stored"])
     winners = materialize(winners.where("NOT _stored").drop("_stored"))
     touched = months_of(winners)
-    store.rewrite(upsert(store.read(touched), winners, feed.key), touched)
+    store.rewrite(upsert_in_place(store.read(touched), winners, feed.key), touched, rebalance=False)
     return touched
 
 

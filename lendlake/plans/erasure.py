@@ -49,7 +49,7 @@ def erase_customers(mart: Datamart, requests: DataFrame) -> DataFrame:
         by_month = matches(rows).groupBy(SNAPSHOT)
         found = by_month.agg(F.count("*"), F.count_distinct(CUSTOMER)).collect()
         months = [row[SNAPSHOT] for row in found]
-        store.rewrite(store.read(months), months, same_version=True)
+        store.rewrite(store.read(months), months, same_version=True, rebalance=False)
         return [(store.root.removeprefix(f"{mart.root}/"), *row) for row in found]
 
     def erase_from_stream(table: AppendTable) -> None:

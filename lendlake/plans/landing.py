@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.parsing import parse_date
+from lendlake.operators.joins import is_small
 from lendlake.operators.rows import union_all
 from lendlake.operators.tallies import Tally
 from lendlake.plans.datamart import Datamart
@@ -48,6 +49,9 @@ def land_files(
     away, and that same pass tells whether a file has more than plain lines: only then is it looked
     at again, for the rest. Months that are stored already are not replaced before that check.
 
+    Only a small feed is shuffled into one file per month. The tasks of a larger one write what they
+    have read, a file for each month.
+
     Broken lines are set aside, in place of what was listed for their files before.
     """
     spark, bronze, paths = mart.spark, mart.bronze(feed), paths_of(location)
@@ -72,7 +76,7 @@ def land_files(
     def land_unchecked() -> dict[date, int] | None:
         rows = landed([*tables, *(files.plain_rows() for files in csvs)])
         checks = [partial(getattr, files, "verdicts") for files in csvs if files.begins_irregular]
-        jobs = [partial(bronze.draft, rows, months), *checks]
+        jobs = [partial(bronze.draft, rows, months, rebalance=is_small(rows)), *checks]
         saved, *_ = run_concurrently(spark, lambda job: job(), jobs)
         if having(ENCLOSED):
             tallies.clear()
@@ -108,8 +112,8 @@ def replace_bronze(
     bronze = mart.bronze(feed)
     uploaded = bronze.marked_rows(UPLOAD_BATCH, months)
     if uploaded is None:
-        return bronze.replace(rows, months, run_id=run_id)
-    return bronze.rewrite(union_all([rows, uploaded]), months, run_id)
+        return bronze.replace(rows, months, run_id=run_id, rebalance=is_small(rows))
+    return bronze.rewrite(union_all([rows, uploaded]), months, run_id, rebalance=is_small(rows))
 
 
 def add_to_bronze(

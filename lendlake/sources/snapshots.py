@@ -30,6 +30,10 @@ STAGING = "_staging"
 # A month that has so many additions is compacted before it takes another.
 MAX_ADDITIONS = 256
 
+# With a file open for each of its months, a task need not sort its rows by month, and spill them.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 32
+
 # Per month, the version of each table that it was built from.
 Inputs = Mapping[date, Mapping[str, str]]
 
@@ -183,6 +187,7 @@ class SnapshotStore:
         *,
         inputs: Inputs | None = None,
         same_version: bool = False,
+        rebalance: bool = True,
     ) -> dict[date, int]:
         """Like :meth:`replace`, for ``rows`` that come from those very months.
 
@@ -199,7 +204,7 @@ class SnapshotStore:
         for month, old in before.items() if same_version else ():
             notes[month] = replace(notes[month], version=old.version, run_id=old.run_id)
         self._folder.write_note(_REWRITE_NOTE, _spelled(notes))
-        counts = self.draft(rows, months)
+        counts = self.draft(rows, months, rebalance=rebalance)
         self._write_notes({m: replace(note, rows=counts[m]) for m, note in notes.items()})
         self._folder.write_note(_REWRITE_NOTE, {})
         return counts
@@ -383,6 +388,8 @@ class SnapshotStore:
         return {date.fromisoformat(month): count for month, count in written.get.items()}
 
     def _save(self, rows: DataFrame, mode: str, path: str | None) -> None:
+        if self.spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            self.spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
         writer = self._writer(rows).mode(mode).partitionBy(SNAPSHOT)
         writer.save(path or self.root, partitionOverwriteMode="static" if path else "dynamic")
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from lendlake.llm import jobs
+from lendlake.llm import jaccard_join, jobs
 from lendlake.llm.hash_index import KEY_BITS, Directory, exact_duplicates
 from lendlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from lendlake.llm.line_chunks import line_chunks, remove_repeated_chunks, repeated_chunks
@@ -181,6 +181,37 @@ def test_a_crowd_of_form_letters_loses_no_link(documents, prose, many_tasks):
     assert set(map(tuple, found)) == brute_force_classes(rows, 4, 85)
 
 
+def test_texts_that_only_quote_one_passage_are_not_paired(documents, prose, monkeypatch):
+    # Every text has two versions. Their own words are common, so the passage seems to be rarest.
+    draw, passage, words = random.Random(5), prose(80), prose(12).split()
+    texts = [f"{passage} {' '.join(draw.choices(words, k=120))}" for _ in range(150)]
+    rows = list(enumerate([*texts, *(f"{text} {words[0]}" for text in texts)]))
+    tiles, copies = jaccard_join._tiles, []
+
+    def counted(*arguments):
+        copies.append((tiled := tiles(*arguments)).count())
+        return tiled
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    found = near_duplicate_classes(documents(rows), region_shingles=5000).collect()
+    assert set(map(tuple, found)) == brute_force_classes(rows, 5, 80)
+    assert sum(copies) <= len(rows)
+
+
+def test_a_task_compares_only_texts_that_share_a_rare_shingle(monkeypatch):
+    sets = [np.append(np.arange(80), 1000 * (n // 2 + 1) + np.arange(120)) for n in range(600)]
+    compare, pairs = jaccard_join._Region._compare, []
+
+    def counted(region, member, others):
+        pairs.append(len(others))
+        return compare(region, member, others)
+
+    monkeypatch.setattr(jaccard_join._Region, "_compare", counted)
+    labels = jaccard_join._Region(sets, 80).components()
+    assert (labels[::2] == labels[1::2]).all() and len(set(labels)) == 300
+    assert sum(pairs) < 20 * len(sets)
+
+
 def test_a_link_at_exactly_the_threshold_counts(documents):
     words = [f"w{n}" for n in range(100)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:85])), (3, " ".join(words[16:]))]

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
+from lendlake.llm import neighbour_graph
 from lendlake.llm.neighbour_graph import build_graph, exact_search, recall, search
+from tests.tables import plan_of
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -46,6 +50,24 @@ def test_nodes_that_all_queries_visit_are_shared_among_tasks_with_the_same_resul
     assert {row.vec_id for row in whole} <= set(range(5))
 
 
+def test_a_step_with_few_visits_leaves_the_stored_vectors_unread(spark, settings, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(600, 8)).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    graph, queries = build_graph(table, neighbours=8, passes=0), table.where("vec_id < 2")
+    offers, plans = neighbour_graph._offers, []
+
+    def recorded(meetings, *arguments, **options):
+        plans.append(plan_of(meetings))
+        return offers(meetings, *arguments, **options)
+
+    monkeypatch.setattr(neighbour_graph, "_offers", recorded)
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        sparse = sorted(search(graph, queries, k=4, beam=8).collect())
+    assert plans and not any(re.search("ReadSchema: .*members", plan) for plan in plans)
+    monkeypatch.setattr(neighbour_graph, "NODES_PER_SPARSE_VISIT", 601)
+    assert len(sparse) == 8 and sparse == sorted(search(graph, queries, k=4, beam=8).collect())
+
+
 def test_few_candidates_are_all_returned_with_ties_by_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (1, [2.0, -1.0]), (2, [-3e38, 1.0]), (4, [1.0, 0.0])]

@@ -44,6 +44,16 @@ def test_every_join_of_a_chain_splits_a_hot_key(spark, hot):
     assert plan_of(totals).count("SortMergeJoin(skew=true)") == 2
 
 
+def test_tables_without_a_hot_key_are_shuffled_once_each(spark):
+    spine = spark.range(3000).selectExpr("nullif(id % 2000, 7) AS key", "id AS own")
+    a = spark.range(1000).selectExpr("nullif(id % 900, 7) AS key", "id AS a")
+    b = spark.range(500, 1500).selectExpr("id AS key", "id AS b")
+    joined = joins.spine_left_join(spine, {"a": a, "b": b}, ["key"])
+    assert plan_of(joined).count("Exchange hashpartitioning") == 3
+    expected = spine.join(a, "key", "left").join(b, "key", "left")
+    assert_same_rows(joined.collect(), expected.collect())
+
+
 def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark):
     spine = spark.range(5100).selectExpr("IF(id < 5000, 0, nullif(id, 5099)) AS key", "1 AS same")
     side = spark.range(5050).selectExpr("IF(id < 5000, 0, id) AS key", "id % 7 AS value")
