@@ -47,6 +47,7 @@ def near_duplicate_classes(
     region_shingles: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
+    also_as: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
 
@@ -59,12 +60,13 @@ def near_duplicate_classes(
     with nothing, as does a row with a null id, whose component is null. Rows that share an id
     share a component. A long text is taken whole, at 8 bytes a shingle. Other columns are ignored,
     and no rows give no rows.
+
+    ``also_as`` has further rows, with other texts of some of these ids, such as earlier versions.
     """
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("min_percent must be from 1 to 100, and shingle_words at least 1.")
     spark = docs.sparkSession
-    text = F.coalesce(column(text_column).cast("string"), F.lit(""))
-    texts = docs.select(id_of(id_column).alias("doc_id"), text.alias("text"))
+    texts = _texts(docs, also_as, id_column, text_column)
     commonness = spark.sparkContext.broadcast(word_commonness(texts))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -73,11 +75,11 @@ def near_duplicate_classes(
             yield from zip(*others, shingle_sets(batch["text"], shingle_words, commonness.value))
 
     def profiles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for doc_id, keys in with_sets(batches):
+        for *ids, keys in with_sets(batches):
             digest = blake2b(keys, digest_size=16).digest()
-            yield doc_id, len(keys), digest, keys[: _rarest_count(len(keys), min_percent)].copy()
+            yield *ids, len(keys), digest, keys[: _rarest_count(len(keys), min_percent)].copy()
 
-    layout = "doc_id long, n_shingles long, digest binary, rarest array<long>"
+    layout = "doc_id long, text_id long, n_shingles long, digest binary, rarest array<long>"
     profiles = materialize(map_batches(texts, profiles_of, layout))
 
     # Documents with equal sets are joined as one.
@@ -110,14 +112,30 @@ def drop_near_duplicates(
 
     ``also_as`` has other texts of some of these ids, such as earlier versions, which link them too.
     """
-    texts = docs if also_as is None else docs.unionByName(also_as, allowMissingColumns=True)
     columns = {"id_column": id_column, "text_column": text_column}
-    classes = near_duplicate_classes(texts, **columns, **settings)
+    classes = near_duplicate_classes(docs, also_as=also_as, **columns, **settings)
     dropped = materialize(classes.where("doc_id != component_id").select("doc_id"))
     rows = docs.select(id_of(id_column).alias("doc_id"), F.struct("*").alias("row"))
     return without_keys(rows, dropped, ["doc_id"]).select("row.*")
 
 
+def _texts(
+    docs: DataFrame, also_as: DataFrame | None, id_column: str, text_column: str
+) -> DataFrame:
+    """Links are between values of ``doc_id``, while regions list their members by ``text_id``.
+
+    Were a version taken along to the regions of another, it would be far from all pivots there, and
+    a crowd of close copies would be paired in tiles. Texts that share a ``text_id`` only cost time.
+    """
+    doc_id, text = id_of(id_column), F.coalesce(column(text_column).cast("string"), F.lit(""))
+
+    def named(rows: DataFrame, text_id: Column) -> DataFrame:
+        return rows.select(doc_id.alias("doc_id"), text_id.alias("text_id"), text.alias("text"))
+
+    texts = named(docs, doc_id)
+    return texts if also_as is None else texts.union(named(also_as, F.xxhash64(doc_id, text)))
+
+
 def _quotient(amount, divisor: int):
     """Rounded down; for numbers and for columns."""
     return F.floor(amount / divisor) if isinstance(amount, Column) else amount // divisor
@@ -143,36 +161,38 @@ def _first_regions(profiles: DataFrame, min_percent: int) -> DataFrame:
     Partners have such a shingle in common, so they meet. Near copies name the same few pivots again
     and again, while a chance match names its pivot once and is covered by the document's spare.
     """
-    shingles = profiles.select("doc_id", F.explode("rarest").alias("shingle"))
+    shingles = profiles.select("text_id", F.explode("rarest").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(
-        F.min("doc_id").alias("region"), F.max("doc_id").alias("last"), F.count("*").alias("count")
+        F.min("text_id").alias("region"),
+        F.max("text_id").alias("last"),
+        F.count("*").alias("count"),
     )
     pivots = materialize(holders.where("region != last"))
 
     # Most shingles that recur have just the two holders that are known by now.
-    pairs = pivots.where("count = 2").selectExpr("stack(2, region, last) AS doc_id", "region")
+    pairs = pivots.where("count = 2").selectExpr("stack(2, region, last) AS text_id", "region")
     common = pivots.where("count > 2").select("shingle", "region")
     others = skew_join(KeyBitmap(common, ["shingle"]).maybe_wanted(shingles), common, ["shingle"])
-    times = pairs.union(others.select("doc_id", "region")).groupBy("doc_id", "region").count()
-    sizes = profiles.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"))
-    named = times.withColumnRenamed("count", "times").join(sizes, "doc_id")
-    own = Window.partitionBy("doc_id")
+    times = pairs.union(others.select("text_id", "region")).groupBy("text_id", "region").count()
+    sizes = profiles.groupBy("text_id").agg(F.min("n_shingles").alias("n_shingles"))
+    named = times.withColumnRenamed("count", "times").join(sizes, "text_id")
+    own = Window.partitionBy("text_id")
     spent = F.sum("times").over(own.orderBy("times", F.desc("region")))
     needed = spent > _spare(F.col("n_shingles"), min_percent)
     named = named.withColumn("needed", needed).where("needed")
-    return materialize(named.select("region", "doc_id", "n_shingles"))
+    return materialize(named.select("region", "text_id", "n_shingles"))
 
 
 def _recounted_regions(sets: DataFrame, min_percent: int) -> DataFrame:
     """Like the first regions, with the shingles ranked by how many of these ``sets`` hold them."""
-    held = sets.select("doc_id", F.xxhash64("shingles").alias("version"), "shingles")
-    held = held.select("doc_id", "version", F.explode("shingles").alias("shingle"))
+    held = sets.select("text_id", F.xxhash64("shingles").alias("version"), "shingles")
+    held = held.select("text_id", "version", F.explode("shingles").alias("shingle"))
     counted = skew_join(held, held.groupBy("shingle").count(), ["shingle"])
     in_order = F.sort_array(F.collect_set(F.struct("count", "shingle")))["shingle"]
-    ranked = counted.groupBy("doc_id", "version").agg(in_order.alias("shingles"))
+    ranked = counted.groupBy("text_id", "version").agg(in_order.alias("shingles"))
     size = F.size("shingles").cast("long")
     rarest = F.slice("shingles", 1, _rarest_count(size, min_percent).cast("int"))
-    profiles = ranked.select("doc_id", size.alias("n_shingles"), rarest.alias("rarest"))
+    profiles = ranked.select("text_id", size.alias("n_shingles"), rarest.alias("rarest"))
     members = _first_regions(materialize(profiles), min_percent)
     return members.withColumn("region", F.xxhash64("region"))
 
@@ -184,7 +204,7 @@ def _join_regions(
 
     A text is half the size of its set, so it travels as text until ``with_sets`` replaces it.
     """
-    texts = KeyBitmap(members, ["doc_id"]).maybe_wanted(texts)
+    texts = KeyBitmap(members, ["text_id"]).maybe_wanted(texts)
     ready, links, sets, recounted = [], [], None, False
     while True:
         sizes = members.groupBy("region").agg(
@@ -192,19 +212,19 @@ def _join_regions(
         )
         members = materialize(skew_join(members, sizes.where("count > 1"), ["region"]))
         fits = (F.col("load") <= limit) | (F.col("count") <= PIVOTS)
-        ready.append(members.where(fits).select("region", "doc_id"))
+        ready.append(members.where(fits).select("region", "text_id"))
         if (large := members.where(~fits)).isEmpty():
             break
         if sets is None:
-            needed = KeyBitmap(large, ["doc_id"]).maybe_wanted(texts)
-            sets = map_batches(needed, with_sets, "doc_id long, shingles array<long>")
+            needed = KeyBitmap(large, ["text_id"]).maybe_wanted(texts)
+            sets = map_batches(needed, with_sets, "doc_id long, text_id long, shingles array<long>")
             sets = materialize(sets.where("size(shingles) > 0"))
         placed = materialize(_voronoi(large, sets, min_percent))
         links.append(placed.select("doc_id", F.explode("linked_pivots")))
         members, stuck = _split(placed.where("NOT is_pivot"))
         stuck = _with_settled(stuck)
         if not recounted and (crowds := _crowds(stuck, limit)) is not None:
-            crowded = skew_join(stuck, crowds, ["region"], "left_semi").select("doc_id").distinct()
+            crowded = skew_join(stuck, crowds, ["region"], "left_semi").select("text_id").distinct()
             regrouped = _recounted_regions(_with_sets(crowded, sets), min_percent)
             members, recounted = members.unionByName(regrouped), True
             stuck = skew_join(stuck, crowds, ["region"], "left_anti")
@@ -217,26 +237,23 @@ def _join_regions(
             labels = _Region(shingles, min_percent).components()
             yield from ((ids[row], ids[label]) for row, label in enumerate(labels) if row != label)
 
-    regions = skew_join(reduce(DataFrame.union, ready), texts, ["doc_id"]).repartition("region")
-    regions = regions.sortWithinPartitions("region", F.xxhash64("doc_id"))
+    regions = skew_join(reduce(DataFrame.union, ready), texts, ["text_id"]).repartition("region")
+    regions = regions.sortWithinPartitions("region", F.xxhash64("text_id"))
     within = map_batches(regions.select("region", "doc_id", "text"), join, "a long, b long")
     return reduce(DataFrame.union, links, within)
 
 
 def _with_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets of regions that fit by now stay out of these shuffles."""
-    return skew_join(members, KeyBitmap(members, ["doc_id"]).maybe_wanted(sets), ["doc_id"])
+    return skew_join(members, KeyBitmap(members, ["text_id"]).maybe_wanted(sets), ["text_id"])
 
 
 def _voronoi(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Compare each member with its region's pivots, for its links to them and its ``cells``."""
-    drawn = Window.partitionBy("region").orderBy(F.xxhash64("region", "doc_id"), "doc_id")
+    drawn = Window.partitionBy("region").orderBy(F.xxhash64("region", "text_id"), "text_id")
     chosen = members.withColumn("rank", F.row_number().over(drawn)).where(f"rank <= {PIVOTS}")
-    pivots = (
-        _with_sets(materialize(chosen), sets)
-        .groupBy("region")
-        .agg(F.array_sort(F.collect_set(F.struct("doc_id", "shingles"))).alias("pivots"))
-    )
+    in_order = F.array_sort(F.collect_set(F.struct("text_id", "doc_id", "shingles")))
+    pivots = _with_sets(materialize(chosen), sets).groupBy("region").agg(in_order.alias("pivots"))
 
     def compared(pivot: Column) -> Column:
         overlap = F.size(F.array_intersect("shingles", pivot.shingles)).cast("long")
@@ -252,8 +269,10 @@ def _voronoi(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     measured = skew_join(_with_sets(members, sets), pivots, ["region"]).select(
         "region",
         "doc_id",
+        "text_id",
         "n_shingles",
         "load",
+        F.array_contains("pivots.text_id", F.col("text_id")).alias("is_pivot"),
         F.explode(F.array(F.transform("pivots", compared))).alias("pairs"),
     )
     measured = measured.withColumn("distances", F.transform("pairs", distance))
@@ -264,9 +283,10 @@ def _voronoi(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     return measured.select(
         "region",
         "doc_id",
+        "text_id",
         "n_shingles",
         "load",
-        F.array_contains("pairs.id", F.col("doc_id")).alias("is_pivot"),
+        "is_pivot",
         F.filter("pairs", links)["id"].alias("linked_pivots"),
         F.array_compact(cells).alias("cells"),
     )
@@ -288,7 +308,7 @@ def _split(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
     verdicts = shares.groupBy("region").agg(F.expr("sum(share * share) <= 0.5").alias("halved"))
     placed = materialize(skew_join(placed, verdicts, ["region"]))
     cells = placed.where("halved").withColumn("cell", F.explode("cells"))
-    cells = cells.select(F.xxhash64("region", "cell").alias("region"), "doc_id", "n_shingles")
+    cells = cells.select(F.xxhash64("region", "cell").alias("region"), "text_id", "n_shingles")
     return cells, placed.where("NOT halved")
 
 
@@ -320,17 +340,17 @@ def _tiles(stuck: DataFrame, limit: int) -> DataFrame:
     counts = stuck.groupBy("region").agg(
         blocks(~F.col("settled")).alias("open"), blocks(F.col("settled")).alias("closed")
     )
-    draw = F.xxhash64("doc_id")
+    draw = F.xxhash64("text_id")
     block = F.when(F.col("settled"), F.col("open") + F.pmod(draw, "closed"))
     partners = F.when(F.col("settled"), F.col("open")).otherwise(F.col("open") + F.col("closed"))
     paired = skew_join(stuck, counts.where("open > 0"), ["region"]).select(
         "region",
-        "doc_id",
+        "text_id",
         block.otherwise(F.pmod(draw, "open")).alias("block"),
         F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"),
     )
     tile = F.xxhash64("region", F.least("block", "partner"), F.greatest("block", "partner"))
-    return paired.select(tile.alias("region"), "doc_id")
+    return paired.select(tile.alias("region"), "text_id")
 
 
 class _Region:

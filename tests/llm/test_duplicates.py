@@ -198,6 +198,23 @@ def test_texts_that_only_quote_one_passage_are_not_paired(documents, prose, monk
     assert sum(copies) <= len(rows)
 
 
+def test_a_crowd_of_earlier_versions_costs_no_more_than_its_size(documents, prose, monkeypatch):
+    # Only its ending is left of each text. 201 links by such an ending alone, and 200 by nothing.
+    body, endings = prose(200), [" ".join(f"own{n}-{i}" for i in range(8)) for n in range(201)]
+    docs = documents([*enumerate(endings), (201, f"{endings[7]} more")])
+    earlier = documents([(n, f"{body} {ending}") for n, ending in enumerate(endings[:200])])
+    tiles, copies = jaccard_join._tiles, []
+
+    def counted(*arguments):
+        copies.append((tiled := tiles(*arguments)).count())
+        return tiled
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    kept = drop_near_duplicates(docs, also_as=earlier, region_shingles=500).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 200]
+    assert sum(copies) <= 2 * earlier.count()
+
+
 def test_a_task_compares_only_texts_that_share_a_rare_shingle(monkeypatch):
     sets = [np.append(np.arange(80), 1000 * (n // 2 + 1) + np.arange(120)) for n in range(600)]
     compare, pairs = jaccard_join._Region._compare, []
