@@ -6,6 +6,9 @@ directions into its neighbourhood, whose members are then compared with one anot
 the finished graph greedily, with a beam. One step of all queries is one join with the stored
 neighbourhoods, which are bucketed so that only the queries move. A step that visits few nodes reads
 only the ids of the neighbourhoods, and fetches the vectors that it needs.
+
+While the graph is built, its nodes lie in blocks of a bounded size. Edges and vectors move between
+the blocks in parcels, and a vector goes to a block once, however many nodes there ask for it.
 """
 
 from __future__ import annotations
@@ -18,10 +21,12 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.llm.batches import column, flat_bytes, from_flat_bytes, id_of, map_arrow, task_bytes
+from lendlake.llm.parcels import PARCELS, Blocks
 from lendlake.operators.bitmaps import KeyBitmap, without_keys
 from lendlake.operators.joins import skew_join
 from lendlake.operators.rows import union_all
@@ -37,17 +42,22 @@ NODES_PER_SPARSE_VISIT = 16
 NODES_PER_TASK = 2048
 VISITS_PER_TASK = 32768
 
+# A block has so many nodes that the vectors of their neighbourhoods take about this much at most.
+BLOCK_BYTES = 32 * 2**20
+
 _BROADCAST_VISITS = 2048
 _CODE_BITS = 40
 _GROUPS_AT_ONCE = 512
+_PAIRS_AT_ONCE = 2**17
+
+_EDGE = np.dtype([("id", "<i8"), ("other", "<i8"), ("score", "<f8")])
+_LINK = np.dtype([("id", "<i8"), ("other", "<i8")])
+_REQUEST = np.dtype([("id", "<i8"), ("block", "<i8")])
 
 # A candidate neighbour. It is open until a query has looked at its neighbourhood.
 _HIT = np.dtype([("id", "<i8"), ("score", "<f8"), ("open", "?")])
 _OFFERS = "vec_id long, hits binary"
-_HELD = (
-    "vec_id long, point binary, hits binary, ids array<long>, scores array<double>,"
-    " open array<long>"
-)
+_HELD = "vec_id long, point binary, hits binary, ids array<long>, open array<long>"
 
 
 @dataclass(frozen=True)
@@ -118,17 +128,14 @@ def build_graph(
         planes = np.random.default_rng(seed).normal(size=(tables, dimensions, _CODE_BITS))
         bits = min(max((count // cell_size).bit_length() - 1, 0), _CODE_BITS)
         locate = partial(_located, planes=planes, bits=bits)
-        offers = _offers_within_cells(locate(points), dimensions, neighbours, cell_size, tasks)
-        graph = points.withColumn("hits", F.lit(b""))
-        graph = _merged(graph, offers, dimensions, neighbours, tasks)
+        descent = _Descent(_blocks(points, n_nodes, dimensions, neighbours), neighbours)
+        graph = descent.first_graph(points, locate(points), cell_size, tasks)
         for _ in range(passes):
-            meetings = _neighbourhoods(graph, 2 * neighbours, buckets, tasks).coalesce(tasks)
-            offers = _offers(meetings, dimensions, neighbours, own=False)
-            graph = _merged(graph, offers, dimensions, neighbours, tasks)
-            del meetings, offers
             release_finished_steps(spark)
-        hubs = _neighbourhoods(graph, 2 * neighbours, buckets, tasks).drop("visitors")
-        stored = _stored_by_hub(hubs, buckets)
+            graph = descent.improved(graph)
+        release_finished_steps(spark)
+        stored = _stored_by_hub(descent.neighbourhoods(graph), buckets)
+        release_finished_steps(spark)
         return _Space(dimensions, n_nodes, vectors, points, locate, stored, buckets)
 
     counts = F.count("*"), F.count_if(F.col("vec_id") == F.col("node"))
@@ -364,56 +371,157 @@ def _located(points: DataFrame, planes: np.ndarray, bits: int) -> DataFrame:
     return map_arrow(points.select("point"), locate, "cell long, code long, point binary")
 
 
-def _offers_within_cells(
-    located: DataFrame, dimensions: int, k: int, size: int, tasks: int
-) -> DataFrame:
-    """Crowded cells are cut up."""
+def _blocks(points: DataFrame, n_nodes: int, dimensions: int, neighbours: int) -> Blocks:
     kind = _point_type(dimensions)
+    needed = n_nodes * (2 * neighbours + 1) * (kind.itemsize + _EDGE.itemsize) // BLOCK_BYTES + 1
+    labels = {"nodes": kind, "members": kind, "edges": _EDGE, "reversed": _EDGE}
+    labels |= {"links": _LINK, "visits": _LINK, "requests": _REQUEST}
+    return Blocks(max(needed, _tasks(points, n_nodes // 2)), labels)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = flat_bytes(batch["point"])[0].view(kind)
-            cells = np.split(held, np.flatnonzero(np.diff(batch["cell"].to_numpy())) + 1)
-            parts = [x for cell in cells for x in np.array_split(cell, len(cell) // (2 * size) + 1)]
-            yield from _compared(zip(parts, parts), k, own=False)
 
-    cells = located.hint("rebalance", "cell").sortWithinPartitions("code")
-    return map_arrow(cells.coalesce(tasks), compare, _OFFERS)
+def _filled(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
+    records = np.empty(len(fields[0]), kind)
+    for name, values in zip(kind.names, fields):
+        records[name] = values
+    return records
+
 
+def _best(edges: np.ndarray, k: int) -> np.ndarray:
+    """Each node's ``k`` best edges to different others, in the order of the nodes."""
+    ends = (pa.array(edges[end]).dictionary_encode() for end in ("id", "other"))
+    node, other = (x.dictionary.to_numpy().argsort().argsort()[x.indices.to_numpy()] for x in ends)
+    keys = node << 32 | other
+    order = np.argsort(keys)
+    order = order[np.diff(keys[order], prepend=-1) != 0]
+    order = order[np.argsort(-edges["score"][order])]
+    narrow = node[order].astype(np.min_scalar_type(node.max(initial=0)))
+    order, sizes = order[np.argsort(narrow, kind="stable")], np.bincount(narrow)
+    return edges.take(order[np.arange(len(order)) - (sizes.cumsum() - sizes).repeat(sizes) < k])
 
-def _neighbourhoods(graph: DataFrame, degree: int, buckets: int, tasks: int) -> DataFrame:
-    """Per ``hub``, the ``ids`` and points of its ``members``: it and its best neighbours each way.
 
-    Any number of hubs can have one member. It is among the ``visitors``, who look for better
-    neighbours, only at those that it has as members too, so what it is offered stays bounded.
+@dataclass(frozen=True)
+class _Descent:
+    """The steps of NN-descent. A graph is the parcels of its ``nodes`` and of ``k`` edges each.
+
+    A hub links to itself and to its best neighbours each way, the members of its neighbourhood. Any
+    number of hubs can have one member. It visits, to look for better neighbours, only those that it
+    has as members too, so what it is offered stays bounded.
     """
-    edges = graph.select("vec_id", F.inline(F.arrays_zip("ids", "scores")))
-    both = edges.selectExpr("stack(2, vec_id, ids, ids, vec_id) AS (vec_id, other)", "scores")
-    rank = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("scores"), "other"))
-
-    # An edge that both of its ends list comes twice.
-    ranked = both.withColumn("rank", rank).where(f"rank <= {2 * degree}")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "other")))["other"]
-    best = ranked.groupBy("vec_id").agg(F.slice(F.array_distinct(in_order), 1, degree).alias("ids"))
-    nodes = graph.select("vec_id", "point").join(best, "vec_id", "left")
-    nodes = nodes.withColumn("ids", F.array_append(F.coalesce("ids", F.array()), F.col("vec_id")))
-    nodes = materialize(nodes.coalesce(tasks))
-
-    members = nodes.select(F.col("vec_id").alias("hub"), F.explode("ids").alias("vec_id"))
-    located = skew_join(members, nodes, ["vec_id"]).select(
-        "hub", "vec_id", "point", F.array_contains("ids", F.col("hub")).alias("mutual")
-    )
-    return located.coalesce(tasks).repartition(buckets, "hub").groupBy("hub").agg(
-        F.collect_list("vec_id").alias("ids"),
-        F.collect_list("point").alias("members"),
-        F.collect_list(F.when(F.col("mutual"), F.col("point"))).alias("visitors"),
-    )
+
+    blocks: Blocks
+    k: int
+
+    def first_graph(self, nodes: DataFrame, located: DataFrame, size: int, tasks: int) -> DataFrame:
+        """Edges to the best of those that a node meets in its cells. Crowded cells are cut up."""
+        kind, send = self.blocks.labels["nodes"], self.blocks.send
+
+        def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (send("nodes", flat_bytes(batch["point"])[0].view(kind)) for batch in batches)
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                held = flat_bytes(batch["point"])[0].view(kind)
+                cells = np.split(held, np.flatnonzero(np.diff(batch["cell"].to_numpy())) + 1)
+                parts = [x for c in cells for x in np.array_split(c, len(c) // (2 * size) + 1)]
+                for offers in _compared(zip(parts, parts), self.k, own=False):
+                    data, offsets = flat_bytes(offers["hits"])
+                    ids = offers["vec_id"].to_numpy().repeat(np.diff(offsets) // _HIT.itemsize)
+                    hits = data.view(_HIT)
+                    yield send("edges", _filled(_EDGE, ids, hits["id"], hits["score"]))
+
+        cells = located.hint("rebalance", "cell").sortWithinPartitions("code")
+        offers = map_arrow(cells.coalesce(tasks), compare, PARCELS)
+        parcels = map_arrow(nodes.select("point"), dealt, PARCELS).union(offers)
+        return materialize(self.blocks.deliver(parcels, self._keep_best))
+
+    def improved(self, graph: DataFrame) -> DataFrame:
+        """One pass."""
+        offers = self.blocks.deliver(self._gathered(graph), self._compare_members)
+        return materialize(self.blocks.deliver(graph.union(offers), self._keep_best))
+
+    def neighbourhoods(self, graph: DataFrame) -> DataFrame:
+        """Per ``hub``, the ``ids`` and points of its ``members``."""
+        layout = "hub long, ids array<long>, members array<binary>"
+        return self.blocks.deliver(self._gathered(graph), self._list_members, layout)
+
+    def _gathered(self, graph: DataFrame) -> DataFrame:
+        """For each block its hubs' ``links``, their ``members`` and the ``visits`` of those."""
+        both_ways = map_arrow(graph, self._reverse, PARCELS)
+        return self.blocks.deliver(self.blocks.deliver(both_ways, self._link), self._answer)
+
+    def _keep_best(self, held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        nodes, edges = _by_id(held["nodes"]), _best(held["edges"], self.k)
+        starts, ends = (edges["id"].searchsorted(nodes["id"], side) for side in ("left", "right"))
+        full = ends - starts == self.k
+        nodes["bar"][full] = edges["score"][ends[full] - 1]
+        yield self.blocks.send("nodes", nodes)
+        yield self.blocks.send("edges", edges)
+
+    def _reverse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A node that all others list hears only of the best of each sender."""
+        for batch in batches:
+            yield batch
+            if len(parcels := batch["records"].filter(pc.equal(batch["label"], "edges"))):
+                edges = flat_bytes(parcels)[0].view(_EDGE)
+                edges = _filled(_EDGE, edges["other"], edges["id"], edges["score"])
+                yield self.blocks.send("reversed", _best(edges, 2 * self.k))
+
+    def _link(self, held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        edges = _best(np.concatenate([held["edges"], held["reversed"]]), 2 * self.k)
+        ids = held["nodes"]["id"]
+        links = _by_id(_filled(_LINK, np.append(edges["id"], ids), np.append(edges["other"], ids)))
+        wanted = pc.unique(pa.array(links["other"])).to_numpy()
+        yield self.blocks.send("nodes", held["nodes"])
+        yield self.blocks.send("links", links)
+        yield self.blocks.send("requests", _filled(_REQUEST, wanted, self.blocks.of(ids[:1])))
+
+    def _answer(self, held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        nodes, links, requests, blocks = held["nodes"], held["links"], held["requests"], self.blocks
+        wanted, linking = (nodes["id"].searchsorted(x["id"]) for x in (requests, links))
+        trips = linking * blocks.count + blocks.of(links["other"])
+        going = np.isin(trips, wanted * blocks.count + requests["block"])
+        yield blocks.send("links", links)
+        yield blocks.send("members", nodes.take(wanted), requests["block"])
+        yield blocks.send("visits", _filled(_LINK, links["other"][going], links["id"][going]))
+
+    def _compare_members(self, held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Offer each visitor the members that beat its bar. Hubs of one size are done together."""
+        points, offers = _by_id(held["members"]), [np.empty(0, _EDGE)]
+        ids, bars, scales, codes = (np.ascontiguousarray(points[x]) for x in points.dtype.names)
+        hub, member = (ids.searchsorted(held["links"][end]) for end in _LINK.names)
+        host, visitor = (ids.searchsorted(held["visits"][end]) for end in _LINK.names)
+        visiting = np.isin(hub << 32 | member, host << 32 | visitor, assume_unique=True)
+        bars = np.where(visiting, bars[member], np.inf)
+        _, starts, sizes = np.unique(hub, return_index=True, return_counts=True)
+        for size in np.unique(sizes):
+            alike = starts[sizes == size, None] + np.arange(size)
+            for links in np.array_split(alike, alike.size * size // _PAIRS_AT_ONCE + 1):
+                met = member[links]
+                code, scale = codes[met].astype(np.float32), scales[met]
+                scores = (code @ code.transpose(0, 2, 1)) * scale[:, None, :] * scale[:, :, None]
+                good = (scores > bars[links][:, :, None]) & ~np.eye(size, dtype=bool)
+                at, row, other = np.unravel_index(np.flatnonzero(good), good.shape)
+                offers.append(_filled(_EDGE, ids[met[at, row]], ids[met[at, other]], scores[good]))
+        yield self.blocks.send("edges", np.concatenate(offers))
+
+    def _list_members(self, held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        points, links = _by_id(held["members"]), held["links"]
+        hubs, starts = np.unique(links["id"], return_index=True)
+        offsets = np.append(starts, len(links))
+        members = _binary(points.take(points["id"].searchsorted(links["other"])), offsets)
+        ids = pa.ListArray.from_arrays(offsets, links["other"])
+        members = pa.ListArray.from_arrays(np.arange(len(offsets)), members)
+        yield pa.record_batch({"hub": hubs, "ids": ids, "members": members})
+
+
+def _by_id(records: np.ndarray) -> np.ndarray:
+    return records.take(np.argsort(records["id"], kind="stable"))
 
 
 def _stored_by_hub(neighbourhoods: DataFrame, buckets: int) -> DataFrame:
     """Only a catalog table can have buckets. The DataFrame keeps them once the name is dropped."""
     spark, name = neighbourhoods.sparkSession, f"neighbourhoods_{uuid.uuid4().hex}"
-    writer = neighbourhoods.write.bucketBy(buckets, "hub")
+    writer = neighbourhoods.repartition(buckets, "hub").write.bucketBy(buckets, "hub")
     writer.saveAsTable(name, format="parquet", path=f"{output_folder(spark)}/neighbourhoods")
     try:
         return spark.table(name)
@@ -500,7 +608,6 @@ def _merged(held: DataFrame, offers: DataFrame, dimensions: int, k: int, tasks:
         hits["open"] = False
         lists = {
             "ids": (offsets, hits["id"]),
-            "scores": (offsets, hits["score"]),
             "open": (new.searchsorted(offsets), hits["id"][new]),
         }
         return pa.record_batch(

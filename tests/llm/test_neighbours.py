@@ -68,6 +68,29 @@ def test_a_step_with_few_visits_leaves_the_stored_vectors_unread(spark, settings
     assert len(sparse) == 8 and sparse == sorted(search(graph, queries, k=4, beam=8).collect())
 
 
+def test_a_vector_goes_once_to_a_block_however_many_nodes_there_list_it(spark, monkeypatch):
+    vectors = abs(np.random.default_rng(5).normal(size=(2000, 8))).astype(np.float32)
+    vectors[:5] *= 100
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    gathered, parcels = neighbour_graph._Descent._gathered, []
+
+    def recorded(descent, graph):
+        parcels.extend((sent := gathered(descent, graph)).collect())
+        return sent
+
+    monkeypatch.setattr(neighbour_graph._Descent, "_gathered", recorded)
+    (space,) = build_graph(table, neighbours=4, passes=0, tables=1, cell_size=2048).spaces
+    kind, members = neighbour_graph._point_type(8), [x for x in parcels if x.label == "members"]
+    trips = [(x.block, node) for x in members for node in np.frombuffer(x.records, kind)["id"]]
+    assert len(set(trips)) == len(trips) < 2 * len(vectors)
+
+    hubs = space.neighbourhoods.collect()
+    assert sorted(row.hub for row in hubs) == list(range(2000))
+    for hub, ids, points in hubs:
+        assert np.frombuffer(b"".join(points), kind)["id"].tolist() == ids and hub in ids
+        assert len(ids) <= 9 if hub < 5 else len(ids) == 5 and set(ids) < {hub, *range(5)}
+
+
 def test_few_candidates_are_all_returned_with_ties_by_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (1, [2.0, -1.0]), (2, [-3e38, 1.0]), (4, [1.0, 0.0])]
