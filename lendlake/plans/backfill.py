@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlake.months import as_month, month_starts
-from lendlake.operators.joins import anti_join
+from lendlake.operators.joins import anti_join, is_small
 from lendlake.operators.versions import upsert
 from lendlake.plans.bronze import bronze_ingest
 from lendlake.plans.datamart import (
@@ -201,10 +201,11 @@ def update_silver(mart: Datamart, feed: Feed, months: Sequence[date] | None = No
     bronze, silver = mart.bronze(feed), mart.silver(feed)
 
     def extend(gains: Gains, inputs: Inputs) -> dict[date, int]:
-        rows = to_silver(feed, bronze.added(gains[bronze_name(feed)]).drop(UPLOAD_BATCH))
+        added = bronze.added(gains[bronze_name(feed)])
+        rows = to_silver(feed, added.drop(UPLOAD_BATCH))
         if (merged := silver.marked_rows("record_id", inputs)) is not None:
             rows = anti_join(rows, merged, feed.key)
-        return silver.append(rows, list(inputs), inputs=inputs)
+        return silver.append(rows, list(inputs), inputs=inputs, rebalance=is_small(added))
 
     def build(due: list[date]) -> Step:
         # An unfinished month without bronze has nothing to be built from, and is refused here.

@@ -117,11 +117,17 @@ def replace_bronze(
 
 
 def add_to_bronze(
-    mart: Datamart, feed: Feed, rows: DataFrame, months: Sequence[date], delivery: str
+    mart: Datamart,
+    feed: Feed,
+    rows: DataFrame,
+    months: Sequence[date],
+    delivery: str,
+    *,
+    rebalance: bool = True,
 ) -> dict[date, int]:
     """Add landed ``rows`` to a feed, once for each name of a ``delivery``. They replace nothing.
 
     They carry that name, which lets them outlast a later landing of their months.
     """
     marked = rows.withColumn(UPLOAD_BATCH, F.lit(delivery))
-    return mart.bronze(feed).append(marked, months, delivery)
+    return mart.bronze(feed).append(marked, months, delivery, rebalance=rebalance)

@@ -216,6 +216,7 @@ class SnapshotStore:
         name: str | None = None,
         *,
         inputs: Inputs | None = None,
+        rebalance: bool = True,
     ) -> dict[date, int]:
         """Add ``rows`` to ``months`` in new files, and return how many each month got.
 
@@ -223,8 +224,9 @@ class SnapshotStore:
         written aside; one note then commits all months, and :meth:`recover` can move them in after
         a stop. Rows that come again under the same ``name`` are ignored, whatever has happened to
         their months since. A month without rows changes only if it is given ``inputs``.
+        ``rebalance`` is as in :meth:`replace`.
         """
-        return self._add(rows, months, name, inputs or {}, {})
+        return self._add(rows, months, name, inputs or {}, {}, rebalance)
 
     def compact(self, months: Iterable[date] | None = None, additions: int = 1) -> list[date]:
         """Write the months that have so many ``additions`` anew, in few files, and return them."""
@@ -330,11 +332,13 @@ class SnapshotStore:
         name: str | None,
         inputs: Inputs,
         superseded: Mapping[date, int],
+        rebalance: bool = True,
     ) -> dict[date, int]:
         self.compact(months, MAX_ADDITIONS)
         if not months or (name and self._folder.exists(f"{_ADDED}/{name}")):
             return {}
-        arranged = _rebalanced(self._admit(rows), months)
+        admitted = self._admit(rows)
+        arranged = _rebalanced(admitted, months) if rebalance else admitted
         counts = self._write(arranged, list(months), path=f"{self.root}/{STAGING}")
         before, notes = self._finished(months), {}
         for month, new in self._new_notes(counts, rows.schema, None, inputs).items():

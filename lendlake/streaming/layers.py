@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.bitmaps import KeyBitmap
+from lendlake.operators.joins import is_small
 from lendlake.operators.rows import union_all, union_tagged
 from lendlake.plans.accounting import ROWS, monthly_counts
 from lendlake.plans.bronze import bronze_ingest
@@ -96,14 +97,19 @@ class Refinement(Stream):
     def refine(self, batch_id: int, rows_of: Callable[[Feed], DataFrame | None]) -> None:
         def land(feed: Feed) -> None:
             if (rows := rows_of(feed)) is not None:
-                landed = bronze_ingest(rows, self.months)
-                add_to_bronze(self.mart, feed, landed, self.months, self.delivery(batch_id))
+                landed, name = bronze_ingest(rows, self.months), self.delivery(batch_id)
+                by_month = self.groups_by_month(rows)
+                add_to_bronze(self.mart, feed, landed, self.months, name, rebalance=by_month)
 
         run_concurrently(self.spark, land, ALL_FEEDS)
         stored = [self.mart.bronze(feed).snapshots(self.months) for feed in ALL_FEEDS]
         added_to = {month for notes in stored for month, x in notes.items() if x and x.additions}
         refresh_gold(self.mart, sorted(added_to))
 
+    def groups_by_month(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` are worth a shuffle, which spares bronze many tiny files."""
+        return True
+
     def delivery(self, batch_id: int) -> str:
         return f"{self.folder.rpartition('/')[2]}-{batch_id}"
 
@@ -130,6 +136,9 @@ class FeedRefinement(Refinement):
     def prepare(self, *files: DataFrame) -> DataFrame:
         return union_all(files).select("feed", "path")
 
+    def groups_by_month(self, rows: DataFrame) -> bool:
+        return is_small(rows)
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.collect()
 
