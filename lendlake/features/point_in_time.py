@@ -15,6 +15,7 @@ from lendlake.credit.panel import identified
 from lendlake.operators.bitmaps import KeyBitmap
 from lendlake.operators.history import as_of_join, latest, timeline
 from lendlake.operators.joins import skew_join
+from lendlake.operators.rows import union_all
 from lendlake.operators.versions import greatest_per_key
 from lendlake.plans.gold import BAD_DPD, LABEL_MOB, delinquent
 from lendlake.plans.silver import feature_columns
@@ -54,25 +55,22 @@ def labelled_features(
 ) -> DataFrame:
     """Each loan's label next to the features known when the loan started: the training table.
 
-    The clickstream is by far the largest input and few of its months are needed. A pass over its
-    two key columns finds them, and only those are averaged.
+    Few of a customer's months are needed. A pass over the two key columns of each feed finds them,
+    and the rows of most other months are never shuffled.
     """
-    labels = loan_labels(loans)
+    labels, sides = loan_labels(loans), {FINANCIALS: financials, ATTRIBUTES: attributes}
     start = F.trunc("loan_start_date", "month").alias("start_month")
-    months_seen = (
-        clickstream.where(F.col(CUSTOMER).isNotNull())
-        .groupBy(CUSTOMER)
-        .agg(F.collect_set(SNAPSHOT).alias("months"))
-    )
-    wanted = (
-        labels.select(CUSTOMER, start)
-        .distinct()
-        .join(months_seen, CUSTOMER)
-        .withColumn(SNAPSHOT, F.expr("array_max(filter(months, month -> month <= start_month))"))
-        .drop("months")
-    )
-    activity = _mean_activity(clickstream, wanted).withColumnRenamed(SNAPSHOT, "clickstream_date")
-    known = with_known(labels, {FINANCIALS: financials, ATTRIBUTES: attributes}, "loan_start_date")
+    deadlines = dict.fromkeys(sides, "loan_start_date") | {CLICKSTREAM: "start_month"}
+    asked = labels.select(CUSTOMER, "loan_start_date", start).distinct()
+    dates = _last_dates(asked, sides | {CLICKSTREAM: clickstream}, deadlines)
+
+    def wanted(feed: Feed) -> DataFrame:
+        return dates.select(CUSTOMER, "start_month", F.col(feed.name).alias(SNAPSHOT))
+
+    activity = _mean_activity(clickstream, wanted(CLICKSTREAM).distinct())
+    activity = activity.withColumnRenamed(SNAPSHOT, "clickstream_date")
+    needed = {x: KeyBitmap(wanted(x), CUSTOMER_MONTH).maybe_wanted(sides[x]) for x in sides}
+    known = with_known(labels, needed, "loan_start_date")
     return skew_join(known.select("*", start), activity, [CUSTOMER, "start_month"], "left").drop(
         "start_month"
     )
@@ -104,6 +102,20 @@ def latest_features(
     return latest(_histories(silver), CUSTOMER, SNAPSHOT).selectExpr(CUSTOMER, *_unpacked(silver))
 
 
+def _last_dates(
+    asked: DataFrame, silver: Mapping[Feed, DataFrame], deadlines: Mapping[Feed, str]
+) -> DataFrame:
+    """Under each feed's name, a customer's last date in it up to the column in ``deadlines``."""
+    names = [feed.name for feed in silver]
+    dated = union_all(silver[x].selectExpr(CUSTOMER, f"{SNAPSHOT} AS {x.name}") for x in silver)
+    seen = dated.groupBy(CUSTOMER).agg(*[F.collect_set(name).alias(name) for name in names])
+    last = {
+        feed.name: F.expr(f"array_max(filter({feed.name}, month -> month <= {deadline}))")
+        for feed, deadline in deadlines.items()
+    }
+    return materialize(asked.join(seen, CUSTOMER).withColumns(last))
+
+
 def _mean_activity(clickstream: DataFrame, wanted: DataFrame) -> DataFrame:
     """The feature means of each ``wanted`` row's customer and month; other rows stay unshuffled."""
     wanted = materialize(wanted)

@@ -99,8 +99,9 @@ def refresh_report(mart: Datamart, months: Sequence[date]) -> DataFrame:
     notes = {name: mart.named(name).snapshots(months) for name in MONTHLY_SOURCES}
     spine = [outline(n, m, x[m].rows if x.get(m) else 0) for n, x in notes.items() for m in months]
     spine += [outline(x, None, 0 if x in stale else mart.table(x).count()) for x in tables]
-    layout = f"name string, {SNAPSHOT} date, stale boolean, before long, after long, digest string"
-    earlier = materialize(union_all([literal_table(mart.spark, spine, layout), *digests(1)]))
+    layout = f"name string, {SNAPSHOT} date, stale boolean, before long, after long"
+    outlines = literal_table(mart.spark, spine, layout).selectExpr("*", "binary(NULL) AS digest")
+    earlier = materialize(union_all([outlines, *digests(1)]))
     refresh(mart)
 
     sums = [F.max("stale").alias("stale"), *[F.sum(x).alias(x) for x in ("before", "after")]]
@@ -222,5 +223,5 @@ def _digests(name: str, rows: DataFrame, month: str, before: int) -> DataFrame:
         f"{month} AS {SNAPSHOT}",
         f"{before}L AS before",
         f"{1 - before}L AS after",
-        f"sha2(to_json(struct({content})), 256) AS digest",
+        f"unhex(sha2(to_json(struct({content})), 256)) AS digest",
     )

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from lendlake.plans import backfill, corrections
+from lendlake.features import point_in_time
+from lendlake.plans import backfill, corrections, refresh
 from lendlake.plans.datamart import Datamart
 from lendlake.plans.erasure import erase_customers
 from lendlake.plans.layers import Layers
-from lendlake.sources.feeds import CLICKSTREAM, FEATURE_FEEDS, FINANCIALS
+from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FEATURE_FEEDS, FINANCIALS
 from lendlake.sources.literals import literal_table
 from lendlake.sources.snapshots import OPEN_FILES_SETTING, SnapshotStore
+from lendlake.streaming.layers import FeedRefinement
 from tests import made_up, marts
 from tests.marts import FEB, JAN, MONTHS
 from tests.tables import plan_of
@@ -19,7 +21,7 @@ from tests.tables import plan_of
 @pytest.fixture
 def layers(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("feeds")
-    return Layers(spark, made_up.write_tables(folder, marts.feeds(range(30))))
+    return Layers(spark, made_up.write_tables(folder, marts.feeds(range(1, 31))))
 
 
 @pytest.fixture
@@ -48,6 +50,16 @@ def test_landing_and_erasing_shuffle_no_whole_feed(spark, layers, mart, plans, m
     assert int(spark.conf.get(OPEN_FILES_SETTING)) >= 24
 
 
+def test_a_large_delivery_reaches_silver_without_a_shuffle(spark, layers, mart, plans, many_tasks):
+    stream = FeedRefinement(spark, f"{mart.root}/streams/feeds", mart)
+    files = [(CLICKSTREAM.name, layers.raw(CLICKSTREAM).inputFiles()[0])]
+    for batch_id in (0, 1):
+        stream.write(literal_table(spark, files, "feed string, path string"), batch_id)
+    assert mart.silver(CLICKSTREAM).row_counts() == {JAN: 60, FEB: 60}
+    below_gold = [plan for plan in plans if "annual_income" not in plan and "fe_1" in plan]
+    assert len(below_gold) >= 4 and sum("REBALANCE" not in plan for plan in below_gold) == 4
+
+
 def test_a_merge_shuffles_only_the_rows_that_it_may_replace(layers, mart, plans, many_tasks):
     backfill.refine_feed(mart, FINANCIALS, layers.location(FINANCIALS), MONTHS)
     stamps = "1L AS record_id", "TIMESTAMP_NTZ'2023-03-01 00:00:00' AS received_at"
@@ -63,3 +75,26 @@ def test_many_feature_rows_are_written_as_they_are_joined(spark, layers, mart, p
     locations = {feed.name: layers.location(feed) for feed in FEATURE_FEEDS}
     assert backfill.feature_backfill(spark, locations, mart.root, JAN, FEB).row_count == 60
     assert "Join" in plans[-1] and "REBALANCE" not in plans[-1]
+
+
+def test_a_refresh_compares_rows_by_the_bare_bytes_of_their_digests(spark):
+    rows = spark.range(3).selectExpr("id % 2 AS value")
+    digests = [bytes(row.digest) for row in refresh._digests("table", rows, "NULL", 1).collect()]
+    assert list(map(len, digests)) == [32] * 3 and len(set(digests)) == 2
+
+
+def test_the_training_table_shuffles_only_the_months_that_a_loan_needs(spark, layers, monkeypatch):
+    layout = "loan_id string, customer_id string, loan_start_date date, mob int, dpd int"
+    started = [("a", "CUS_7", JAN.replace(day=20), 6, 0), ("b", "CUS_8", FEB, 6, 90)]
+    with_known, sizes = point_in_time.with_known, []
+
+    def counted(spine, silver, at):
+        sizes.extend(rows.count() for rows in silver.values())
+        return with_known(spine, silver, at)
+
+    monkeypatch.setattr(point_in_time, "with_known", counted)
+    feeds = map(layers.silver, (FINANCIALS, ATTRIBUTES, CLICKSTREAM))
+    table = point_in_time.labelled_features(literal_table(spark, started, layout), *feeds)
+    dates = table.select("loan_id", "financials_date", "attributes_date", "clickstream_date")
+    assert sorted(dates.collect()) == [("a", JAN, JAN, JAN), ("b", FEB, FEB, FEB)]
+    assert sizes == [2, 2]
