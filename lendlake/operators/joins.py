@@ -106,18 +106,25 @@ def spine_left_join(
     tables = [spine, *sorted(renamed, key=lambda df: len(df.columns))]
     if not skewed:
         return in_one_layout(tables).selectExpr(*map(quoted, columns))
-    counts = _key_counts(tables, keys)
-    summary = counts.agg(F.max("_joined"), F.sum("_joined"), F.max("_crowded"))
-    most, total, any_crowded = summary.first()
-    if not any_crowded:
-        join = chained if _is_hot(spine.sparkSession, most or 0, total or 0) else in_one_layout
+    crowded, others_are_hot = _crowded_keys(tables, keys)
+    join = chained if others_are_hot else in_one_layout
+    if crowded is None:
         return join(tables).selectExpr(*map(quoted, columns))
-    crowded = materialize(counts.where("_crowded").select(*keys, "_rows"))
-    ordinary = chained([without_keys(table, crowded, keys) for table in tables])
+    ordinary = join([without_keys(table, crowded, keys) for table in tables])
     parts = (ordinary, _tiled_join(tables, crowded, keys))
     return union_all(part.selectExpr(*map(quoted, columns)) for part in parts)
 
 
+def _crowded_keys(
+    tables: Sequence[DataFrame], keys: Sequence[str]
+) -> tuple[DataFrame | None, bool]:
+    """Any keys that multiply beyond a tile, with their ``_rows``, and whether another is hot."""
+    counts, ordinary = _key_counts(tables, keys), F.expr("IF(_crowded, 0, _joined)")
+    most, total, found = counts.agg(F.max(ordinary), F.sum(ordinary), F.max("_crowded")).first()
+    crowded = materialize(counts.where("_crowded").select(*keys, "_rows")) if found else None
+    return crowded, _is_hot(counts.sparkSession, most or 0, total or 0)
+
+
 def _key_counts(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Per key, its ``_rows`` in each table, and whether the ``_joined`` rows are ``_crowded``."""
     matching = [tables[0], *(side.dropna(subset=list(keys)) for side in tables[1:])]

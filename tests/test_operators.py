@@ -54,6 +54,15 @@ def test_tables_without_a_hot_key_are_shuffled_once_each(spark):
     assert_same_rows(joined.collect(), expected.collect())
 
 
+def test_one_crowded_key_does_not_cost_the_others_a_second_shuffle(spark, many_tasks):
+    spine = spark.range(1200).selectExpr("IF(id < 1100, 0, id) AS key")
+    a, b = spine.selectExpr("key", "key AS a"), spark.range(1150).selectExpr("id AS key", "id AS b")
+    joined = joins.spine_left_join(spine, {"a": a, "b": b}, ["key"])
+    outer_joins = [line for line in plan_of(joined).splitlines() if "LeftOuter" in line]
+    assert outer_joins and not any("_route" in line for line in outer_joins)
+    assert joined.agg(F.count("a"), F.count("b")).first() == (1100**2 + 100, 1100**2 + 50)
+
+
 def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark):
     spine = spark.range(5100).selectExpr("IF(id < 5000, 0, nullif(id, 5099)) AS key", "1 AS same")
     side = spark.range(5050).selectExpr("IF(id < 5000, 0, id) AS key", "id % 7 AS value")
