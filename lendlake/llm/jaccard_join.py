@@ -29,7 +29,7 @@ from lendlake.llm.shingles import shingle_sets, word_commonness
 from lendlake.operators.bitmaps import KeyBitmap, without_keys
 from lendlake.operators.components import connected_components
 from lendlake.operators.joins import skew_join
-from lendlake.runtime import materialize, release_finished_steps
+from lendlake.runtime import materialize, release_finished_steps, short_lived_shuffles
 
 PIVOTS = 8
 
@@ -67,7 +67,8 @@ def near_duplicate_classes(
         raise ValueError("min_percent must be from 1 to 100, and shingle_words at least 1.")
     spark = docs.sparkSession
     texts = _texts(docs, also_as, id_column, text_column)
-    commonness = spark.sparkContext.broadcast(word_commonness(texts))
+    with short_lived_shuffles(spark):
+        commonness = spark.sparkContext.broadcast(word_commonness(texts))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices(batches, "text"):
@@ -85,15 +86,16 @@ def near_duplicate_classes(
     # Documents with equal sets are joined as one.
     linkable = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    copies = skew_join(linkable.select("doc_id", "digest"), originals, ["digest"])
-    copies = materialize(copies.where("doc_id != original"))
-    members = _first_regions(without_keys(linkable, copies, ["doc_id", "digest"]), min_percent)
-    release_finished_steps(spark)
-
     limit = region_shingles or task_bytes(spark) // 32
-    links = _join_regions(members, texts, with_sets, min_percent, limit)
+    with short_lived_shuffles(spark):
+        copies = skew_join(linkable.select("doc_id", "digest"), originals, ["digest"])
+        copies = materialize(copies.where("doc_id != original"))
+        members = _first_regions(without_keys(linkable, copies, ["doc_id", "digest"]), min_percent)
+        release_finished_steps(spark)
+
+        links = _join_regions(members, texts, with_sets, min_percent, limit)
+        components = connected_components(links.union(copies.select("doc_id", "original")))
 
-    components = connected_components(links.union(copies.select("doc_id", "original")))
     components = components.select(F.col("node").alias("doc_id"), "component")
     sizes = profiles.select("doc_id", "n_shingles")
     return skew_join(sizes, components, ["doc_id"], "left").select(

@@ -18,6 +18,7 @@ from lendlake.folders import Folder
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_TASKS = 8
 
 # For a session that runs these jobs; results do not depend on them. A backfill generates more
@@ -84,6 +85,21 @@ def release_finished_steps(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each action in the block as soon as that action ends.
+
+    A chain of materialized steps then needs the disk of its largest step, not that of all of them.
+    A DataFrame that will be computed more than once should be built after the block.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def run_concurrently(spark: SparkSession, work: Callable[..., T], items: Iterable) -> list[T]:
     """Call ``work`` on every item at once, so that one job's tail overlaps with the next job.
 

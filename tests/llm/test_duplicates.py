@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from lendlake.llm import jaccard_join, jobs
 from lendlake.llm.hash_index import KEY_BITS, Directory, exact_duplicates
 from lendlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from lendlake.llm.line_chunks import line_chunks, remove_repeated_chunks, repeated_chunks
+from lendlake.runtime import SHUFFLE_CLEANUP_SETTING
 from tests.comparing import assert_matches_sql
 
 
@@ -215,6 +217,31 @@ def test_a_crowd_of_earlier_versions_costs_no_more_than_its_size(documents, pros
     assert sum(copies) <= 2 * earlier.count()
 
 
+def test_shuffle_files_of_finished_steps_do_not_pile_up(spark, documents, prose, monkeypatch):
+    body = prose(200)
+    docs = documents([(n, f"{body} own{n}") for n in range(40)])
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        files = (x for top in disk.localDirsString() for x in Path(top).glob("*/shuffle_*"))
+        return {file.name.split("_")[1] for file in files}
+
+    earlier, materialize, left, steps = shuffles(), jaccard_join.materialize, [], []
+
+    def recorded(step):
+        # Holding on to each step keeps a garbage collection from doing the work by chance.
+        steps.append(step)
+        left.append(len(shuffles() - earlier))
+        return materialize(step)
+
+    monkeypatch.setattr(jaccard_join, "materialize", recorded)
+    settings = spark.conf.getAll
+    kept = drop_near_duplicates(docs, region_shingles=500)
+    assert len(left) > 8 and left[-1] <= 5
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == settings.get(SHUFFLE_CLEANUP_SETTING, "false")
+
+
 def test_a_task_compares_only_texts_that_share_a_rare_shingle(monkeypatch):
     sets = [np.append(np.arange(80), 1000 * (n // 2 + 1) + np.arange(120)) for n in range(600)]
     compare, pairs = jaccard_join._Region._compare, []
