@@ -34,6 +34,12 @@ MAX_ADDITIONS = 256
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 OPEN_FILES = 32
 
+# Readers tell the codec from the file, so months that were written without these still read.
+COMPRESSION = {
+    "csv": {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"},
+    "parquet": {},
+}
+
 # Per month, the version of each table that it was built from.
 Inputs = Mapping[date, Mapping[str, str]]
 
@@ -402,7 +408,8 @@ class SnapshotStore:
         self._writer(literal_table(self.spark, [], schema.toNullable()).drop(SNAPSHOT)).save(path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").format(self._format).options(**self._options)
+        options = self._options | COMPRESSION[self._format]
+        writer = rows.write.mode("overwrite").format(self._format).options(**options)
         # Unquoted, a null in a file's only column would be an empty line, which readers skip.
         lone_column = self._format == "csv" and len(set(rows.columns) - {SNAPSHOT}) == 1
         return writer.option("quoteAll", True) if lone_column else writer

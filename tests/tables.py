@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -45,7 +46,12 @@ def changed_folders(before: dict[str, int], after: dict[str, int]) -> set[str]:
 def data_files(folder: str | Path) -> dict[str, int]:
     """Like :func:`files_under`, without notes and checksums."""
     files = files_under(folder).items()
-    return {path: time for path, time in files if path.endswith((".csv", ".parquet"))}
+    return {path: time for path, time in files if path.endswith((".csv", ".csv.gz", ".parquet"))}
+
+
+def unpacked(path: Path) -> bytes:
+    """A file's content, so that a search for some text also finds it in compressed CSV."""
+    return gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes()
 
 
 def bytes_read(spark: SparkSession) -> int:

@@ -25,7 +25,7 @@ from lendlake.sources.feeds import ALL_FEEDS, ARRIVAL, ATTRIBUTES, FINANCIALS, L
 from lendlake.sources.literals import literal_table
 from tests import made_up
 from tests.comparing import assert_same_rows
-from tests.tables import changed_folders, files_under
+from tests.tables import changed_folders, files_under, unpacked
 
 JAN, FEB, MAR = date(2023, 1, 1), date(2023, 2, 1), date(2023, 3, 1)
 
@@ -157,7 +157,7 @@ def test_an_erasure_survives_a_stop_and_leaves_no_trace(spark, layers, mart, tmp
         f'"CUS_5,Other,30,{FEB}',
     }
     files = [path for path in Path(mart.root).rglob("*") if path.is_file()]
-    assert not [path for path in files if b"Made Up" in path.read_bytes()]
+    assert not [path for path in files if b"Made Up" in unpacked(path)]
 
 
 def test_a_failed_publish_leaves_the_old_table(spark, mart):

@@ -22,7 +22,7 @@ from lendlake.streaming.sinks import ChangeLog
 from tests import made_up
 from tests.comparing import assert_same_rows
 from tests.marts import FEB, JAN, feeds, row, upload
-from tests.tables import files_under
+from tests.tables import files_under, unpacked
 
 ERASED = 987654
 
@@ -40,7 +40,7 @@ def files_naming_the_customer(root: str) -> list[str]:
     def content(path: Path) -> str:
         if path.suffix == ".parquet":
             return str(pq.ParquetFile(path).read().to_pylist())
-        return path.read_bytes().decode(errors="replace")
+        return unpacked(path).decode(errors="replace")
 
     files = [x for x in Path(root).rglob("*") if x.is_file() and "erased_customers" not in x.parts]
     marks = [f"CUS_{ERASED}", f"{ERASED},", f"'{ERASED}'", f"Up {ERASED}", f"LN{ERASED % 1000}"]

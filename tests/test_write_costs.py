@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from lendlake.features import point_in_time
@@ -11,11 +13,11 @@ from lendlake.plans.erasure import erase_customers
 from lendlake.plans.layers import Layers
 from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FEATURE_FEEDS, FINANCIALS
 from lendlake.sources.literals import literal_table
-from lendlake.sources.snapshots import OPEN_FILES_SETTING, SnapshotStore
+from lendlake.sources.snapshots import COMPRESSION, OPEN_FILES_SETTING, SnapshotStore
 from lendlake.streaming.layers import FeedRefinement
 from tests import made_up, marts
 from tests.marts import FEB, JAN, MONTHS
-from tests.tables import plan_of
+from tests.tables import plan_of, unpacked
 
 
 @pytest.fixture
@@ -50,6 +52,26 @@ def test_landing_and_erasing_shuffle_no_whole_feed(spark, layers, mart, plans, m
     assert int(spark.conf.get(OPEN_FILES_SETTING)) >= 24
 
 
+def test_bronze_stays_compressed_through_an_erasure(spark, layers, mart):
+    backfill.land(mart, FINANCIALS, layers.location(FINANCIALS), JAN, FEB)
+    erase_customers(mart, literal_table(spark, [("7",)], "customer_id string"))
+    files = list(Path(mart.bronze(FINANCIALS).root).glob("*/part-*"))
+    texts = list(map(unpacked, files))
+    assert sum(len(text.splitlines()) - 1 for text in texts) == 58
+    assert 2 * sum(path.stat().st_size for path in files) < sum(map(len, texts))
+
+
+def test_a_month_of_plain_csv_is_read_with_its_compressed_additions(spark, mart, monkeypatch):
+    store = mart.store("bronze/notes", "note string, snapshot_date date")
+    rows = literal_table(spark, [('two\r\n"lines"', JAN)], "note string, snapshot_date date")
+    with monkeypatch.context() as earlier:
+        earlier.setitem(COMPRESSION, "csv", {})
+        store.replace(rows, [JAN])
+    store.append(rows, [JAN])
+    assert {path.suffix for path in Path(store.path(JAN)).glob("[ap]*")} == {".csv", ".gz"}
+    assert store.read().collect() == rows.collect() * 2
+
+
 def test_a_large_delivery_reaches_silver_without_a_shuffle(spark, layers, mart, plans, many_tasks):
     stream = FeedRefinement(spark, f"{mart.root}/streams/feeds", mart)
     files = [(CLICKSTREAM.name, layers.raw(CLICKSTREAM).inputFiles()[0])]
