@@ -37,7 +37,7 @@ OPEN_FILES = 32
 # Readers tell the codec from the file, so months that were written without these still read.
 COMPRESSION = {
     "csv": {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"},
-    "parquet": {},
+    "parquet": {"compression": "zstd"},
 }
 
 # Per month, the version of each table that it was built from.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lendlake.features import point_in_time
@@ -72,6 +73,14 @@ def test_a_month_of_plain_csv_is_read_with_its_compressed_additions(spark, mart,
     assert store.read().collect() == rows.collect() * 2
 
 
+def test_silver_and_gold_are_stored_with_zstandard(spark, layers, mart):
+    locations = {feed.name: layers.location(feed) for feed in FEATURE_FEEDS}
+    backfill.feature_backfill(spark, locations, mart.root, JAN, FEB)
+    for store in (mart.silver(FINANCIALS), mart.feature_store):
+        footers = map(pq.read_metadata, Path(store.root).glob("*/part-*"))
+        assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
 def test_a_large_delivery_reaches_silver_without_a_shuffle(spark, layers, mart, plans, many_tasks):
     stream = FeedRefinement(spark, f"{mart.root}/streams/feeds", mart)
     files = [(CLICKSTREAM.name, layers.raw(CLICKSTREAM).inputFiles()[0])]
