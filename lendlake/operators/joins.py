@@ -101,11 +101,12 @@ def spine_left_join(
         return reduce(lambda left, right: skew_join(left, right, keys, "left"), tables)
 
     def in_one_layout(tables: Sequence[DataFrame]) -> DataFrame:
-        return reduce(lambda left, right: left.join(right, list(keys), "left"), tables)
+        return reduce(lambda left, right: _grouped_left_join(left, right, keys), tables)
 
     tables = [spine, *sorted(renamed, key=lambda df: len(df.columns))]
     if not skewed:
-        return in_one_layout(tables).selectExpr(*map(quoted, columns))
+        joined = reduce(lambda left, right: left.join(right, list(keys), "left"), tables)
+        return joined.selectExpr(*map(quoted, columns))
     crowded, others_are_hot = _crowded_keys(tables, keys)
     join = chained if others_are_hot else in_one_layout
     if crowded is None:
@@ -115,6 +116,26 @@ def spine_left_join(
     return union_all(part.selectExpr(*map(quoted, columns)) for part in parts)
 
 
+def _grouped_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join whose tasks give the rows of each value of the last key one after the other.
+
+    Spark sorts by the first eight bytes of the first key, and compares whole rows where those tie,
+    as ids with a common prefix do. A number made of the keys' hashes seldom ties, and is computed
+    after the shuffle. With the month as the last key, a task then fills one file at a time.
+    """
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        return left.join(right, list(keys), "left")
+
+    def order(*names: str) -> str:
+        group, spread = f"bigint(hash({names[-1]}))", f"xxhash64({', '.join(names)})"
+        return f"(shiftleft({group}, 32) | shiftrightunsigned({spread}, 32))"
+
+    twins = {key: f"_right{key}" for key in keys}
+    pairs = [(order(*keys), order(*twins.values())), *twins.items()]
+    condition = F.expr(" AND ".join(f"{own} = {twin}" for own, twin in pairs))
+    return left.join(right.withColumnsRenamed(twins), condition, "left").drop(*twins.values())
+
+
 def _crowded_keys(
     tables: Sequence[DataFrame], keys: Sequence[str]
 ) -> tuple[DataFrame | None, bool]:

@@ -6,7 +6,7 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
@@ -54,6 +54,18 @@ def test_tables_without_a_hot_key_are_shuffled_once_each(spark):
     assert_same_rows(joined.collect(), expected.collect())
 
 
+def test_a_task_gives_its_joined_rows_month_by_month(spark):
+    keys = ["nullif(concat('CUS_', id DIV 6), 'CUS_7') AS customer", "id % 6 AS month"]
+    spine = spark.range(3000).selectExpr(*keys)
+    a, b = (spark.range(0, 3000, n).selectExpr(*keys, f"id AS by_{n}") for n in (5, 7))
+    joined = joins.spine_left_join(spine, {"a": a, "b": b}, ["customer", "month"])
+    assert plan_of(joined).count("Exchange hashpartitioning") == 3
+    places = joined.select(F.spark_partition_id(), "month").collect()
+    assert len(list(groupby(places))) == len(set(places)) > 6
+    expected = spine.join(a, spine.columns, "left").join(b, spine.columns, "left")
+    assert_same_rows(joined.collect(), expected.collect())
+
+
 def test_one_crowded_key_does_not_cost_the_others_a_second_shuffle(spark, many_tasks):
     spine = spark.range(1200).selectExpr("IF(id < 1100, 0, id) AS key")
     a, b = spine.selectExpr("key", "key AS a"), spark.range(1150).selectExpr("id AS key", "id AS b")
