@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,25 @@ TILE_ROWS = 1_000_000
 # A key with no more rows than this is never hot, however small the table.
 HOT_ROWS = 10_000
 
+# So many spine rows without a match are worth a bitmap that keeps them out of the shuffle.
+BYPASSED_ROWS = 500_000
+
+# That bitmap has a 64-bit word for every four keys of the sides, up to so many words.
+MAX_BYPASS_WORDS = 2**20
+
 _ROUTE = "_route"
 
 
+class _KeySummary(NamedTuple):
+    """What counting a join's keys tells about it."""
+
+    crowded: DataFrame | None
+    others_are_hot: bool
+    spine_rows: int
+    unmatched_rows: int
+    side_keys: int
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -85,7 +102,8 @@ def spine_left_join(
     Spark splits a hot key by its input and only on the left, so it cannot see the output that
     repeats on several sides make. The keys are counted first, and such keys are joined in tiles.
     Tables that are known not to be ``skewed`` are joined as they lie, without that count. Where no
-    key is hot, all joins share one layout, and every row is shuffled once.
+    key is hot, all joins share one layout, and every row is shuffled once at most: if most rows of
+    a large spine match nothing, a bitmap lets them pass by the shuffle and its sort.
     """
     columns = [*keys, *[name for name in spine.columns if name not in keys]]
     renamed = []
@@ -107,13 +125,33 @@ def spine_left_join(
     if not skewed:
         joined = reduce(lambda left, right: left.join(right, list(keys), "left"), tables)
         return joined.selectExpr(*map(quoted, columns))
-    crowded, others_are_hot = _crowded_keys(tables, keys)
-    join = chained if others_are_hot else in_one_layout
-    if crowded is None:
-        return join(tables).selectExpr(*map(quoted, columns))
-    ordinary = join([without_keys(table, crowded, keys) for table in tables])
-    parts = (ordinary, _tiled_join(tables, crowded, keys))
-    return union_all(part.selectExpr(*map(quoted, columns)) for part in parts)
+    summary, ordinary, parts = _crowded_keys(tables, keys), tables, []
+    if (bitmap := _bypass_bitmap(tables, keys, summary)) is not None:
+        ordinary = [bitmap.maybe_wanted(spine), *tables[1:]]
+        added = [field for side in renamed for field in side.schema if field.name not in keys]
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in added]
+        parts.append(bitmap.never_wanted(spine).select("*", *nulls))
+    if summary.crowded is not None:
+        ordinary = [without_keys(table, summary.crowded, keys) for table in ordinary]
+        parts.append(_tiled_join(tables, summary.crowded, keys))
+    join = chained if summary.others_are_hot else in_one_layout
+    return union_all(part.selectExpr(*map(quoted, columns)) for part in (join(ordinary), *parts))
+
+
+def _bypass_bitmap(
+    tables: Sequence[DataFrame], keys: Sequence[str], summary: _KeySummary
+) -> KeyBitmap | None:
+    """The keys of the sides, if the spine rows without one are worth a second scan of the spine.
+
+    Sides that are broadcast need no bitmap, and equal keys of different types hash differently.
+    """
+    spine, *sides = tables
+    if summary.unmatched_rows < max(BYPASSED_ROWS, summary.spine_rows / 2):
+        return None
+    side_keys = [side.select(*keys) for side in sides]
+    if all(map(is_small, sides)) or any(x.dtypes != spine.select(*keys).dtypes for x in side_keys):
+        return None
+    return KeyBitmap(union_all(side_keys), keys, min(summary.side_keys // 4 + 1, MAX_BYPASS_WORDS))
 
 
 def _grouped_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -136,14 +174,21 @@ def _grouped_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
     return left.join(right.withColumnsRenamed(twins), condition, "left").drop(*twins.values())
 
 
-def _crowded_keys(
-    tables: Sequence[DataFrame], keys: Sequence[str]
-) -> tuple[DataFrame | None, bool]:
-    """Any keys that multiply beyond a tile, with their ``_rows``, and whether another is hot."""
+def _crowded_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> _KeySummary:
+    """Any keys that multiply beyond a tile, with their ``_rows``, and how the others are spread."""
     counts, ordinary = _key_counts(tables, keys), F.expr("IF(_crowded, 0, _joined)")
-    most, total, found = counts.agg(F.max(ordinary), F.sum(ordinary), F.max("_crowded")).first()
+    side_rows = " + ".join(["0", *[f"_rows[{n}]" for n in range(1, len(tables))]])
+    most, total, found, *sizes = counts.agg(
+        F.max(ordinary),
+        F.sum(ordinary),
+        F.max("_crowded"),
+        F.expr("sum(_rows[0])"),
+        F.expr(f"sum(IF({side_rows} = 0, _rows[0], 0))"),
+        F.expr(f"count_if({side_rows} > 0)"),
+    ).first()
     crowded = materialize(counts.where("_crowded").select(*keys, "_rows")) if found else None
-    return crowded, _is_hot(counts.sparkSession, most or 0, total or 0)
+    others_are_hot = _is_hot(counts.sparkSession, most or 0, total or 0)
+    return _KeySummary(crowded, others_are_hot, *(size or 0 for size in sizes))
 
 
 def _key_counts(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
