@@ -98,7 +98,7 @@ class Refinement(Stream):
         def land(feed: Feed) -> None:
             if (rows := rows_of(feed)) is not None:
                 landed, name = bronze_ingest(rows, self.months), self.delivery(batch_id)
-                by_month = self.groups_by_month(rows)
+                landed, by_month = self.arranged(landed), self.groups_by_month(rows)
                 add_to_bronze(self.mart, feed, landed, self.months, name, rebalance=by_month)
 
         run_concurrently(self.spark, land, ALL_FEEDS)
@@ -106,6 +106,10 @@ class Refinement(Stream):
         added_to = {month for notes in stored for month, x in notes.items() if x and x.additions}
         refresh_gold(self.mart, sorted(added_to))
 
+    def arranged(self, landed: DataFrame) -> DataFrame:
+        """The ``landed`` rows, dealt to tasks as they are handed to bronze."""
+        return landed
+
     def groups_by_month(self, rows: DataFrame) -> bool:
         """Whether ``rows`` are worth a shuffle, which spares bronze many tiny files."""
         return True
@@ -120,6 +124,18 @@ class UploadRefinement(Refinement):
     def prepare(self, uploads: DataFrame) -> DataFrame:
         return _distinct_files(uploads)
 
+    def arranged(self, landed: DataFrame) -> DataFrame:
+        """A stream with state runs without adaptive execution, and so ignores a rebalance.
+
+        Every task would write a file for every month. Ranges give each task few months, and still
+        spread a large month over many tasks.
+        """
+        tasks = self.spark.sparkContext.defaultParallelism
+        return landed.repartitionByRange(tasks, SNAPSHOT, F.xxhash64(*landed.columns))
+
+    def groups_by_month(self, rows: DataFrame) -> bool:
+        return False
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         def rows_of(feed: Feed) -> DataFrame:
             files, name = batch.where(F.col("feed") == feed.name), F.lit(self.delivery(batch_id))
