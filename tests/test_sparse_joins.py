@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from lendlake.features.jobs import feature_correlations
 from lendlake.operators import joins
+from lendlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS
+from tests import made_up, marts
 from tests.comparing import assert_same_rows
 
 
@@ -40,3 +43,18 @@ def test_keys_of_different_types_still_find_their_few_matches(spark, shuffled):
     side = spark.range(50).selectExpr("int(id) AS key", "id AS value")
     joined = joins.spine_left_join(spine, {"side": side}, ["key"])
     assert_same_rows(joined.collect(), spine.join(side, "key", "left").collect())
+
+
+def test_correlations_count_the_rows_that_pass_by_the_shuffle(spark, shuffled, tmp_path):
+    # The customers are made up for the test.
+    feeds = {
+        "raw_clickstream": [marts.row(CLICKSTREAM, n, fe_2=str(-n)) for n in range(1, 201)],
+        "raw_attributes": [marts.row(ATTRIBUTES, n, age=str(20 + n)) for n in range(1, 21)],
+        "raw_financials": [marts.row(FINANCIALS, n) for n in range(11, 31)],
+    }
+    rows = feature_correlations(spark, made_up.write_tables(tmp_path, feeds)).collect()
+    pairs = {(row.feature_a, row.feature_b): (row.pair_rows, row.correlation) for row in rows}
+    assert pairs["fe_1", "fe_2"] == (200, pytest.approx(-1))
+    assert pairs["age", "fe_1"] == (20, pytest.approx(1))
+    assert pairs["age", "annual_income"] == (10, None)
+    assert 30 <= max(shuffled) < 100
